@@ -1,0 +1,99 @@
+"""The few file-system calls that Spark's readers and writers do not cover."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on any file system that the session is configured for."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self.uri: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._path.getParent().toString())
+
+    @property
+    def depth(self) -> int:
+        """The number of names in the path."""
+        return self._path.depth()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this path or lies under it."""
+        return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
+
+    def names(self) -> list[str]:
+        """The entries that Spark's readers would see here, sorted; none if the folder is absent."""
+        if not self.exists():
+            return []
+        found = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that does not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        target.parent.make_folder()
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        with self.staged() as draft:
+            stream = self._files.create(draft._path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def scratch(self) -> Iterator["Location"]:
+        """A new folder in here, hidden from readers and removed again on leaving the block."""
+        made = self / f"_staging-{uuid.uuid4().hex}"
+        made.make_folder()
+        try:
+            yield made
+        finally:
+            self._files.delete(made._path, True)
+
+    @contextmanager
+    def staged(self) -> Iterator["Location"]:
+        """A hidden path to write to, which is renamed to this one if the block succeeds.
+
+        Like Spark's streaming checkpoints, this relies on a file system with atomic renames.
+        """
+        with self.parent.scratch() as scratch:
+            draft = scratch / "draft"
+            yield draft
+            draft.move_to(self)

@@ -1,0 +1,110 @@
+"""Upserts into a partitioned Parquet table, for clusters without a table format."""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sunledger.sources.files import Location
+
+# Stored tables depend on this number; changing it means rebuilding them.
+_BACKTEST_BUCKETS = 256
+
+
+def by_month(time: str) -> dict[str, Column]:
+    """Slice by the calendar month of a time or date column."""
+    return {"month": F.year(time) * 100 + F.month(time)}
+
+
+def by_backtest() -> dict[str, Column]:
+    """Slice by a fixed number of backtest buckets, so that one backtest leaves the others alone."""
+    return {"bucket": F.pmod("backtest_id", F.lit(_BACKTEST_BUCKETS))}
+
+
+class SlicedTable:
+    """A table that is updated by writing the slices that change to a new folder.
+
+    The newest file in ``versions/`` says which folder holds each slice. It is written last, so
+    readers see an update whole or not at all, and a failed update leaves the table as it was.
+    Folders that are no longer listed are left in place. One writer at a time.
+
+    ``slicing`` maps folder names to integer expressions. Slices are named like
+    ``month=202203/bucket=7``; their number is bounded by the calendar, not by the data.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, slicing: Mapping[str, Column]
+    ) -> None:
+        self._spark = spark
+        self._root = Location(spark, path)
+        self._versions = self._root / "versions"
+        self._schema = schema
+        self._slicing = dict(slicing)
+
+    @property
+    def version(self) -> int:
+        """The number of updates so far."""
+        return max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+
+    def folders(self) -> dict[str, str]:
+        """For each slice, the name of the folder that holds its current rows."""
+        version = self.version
+        return json.loads(self._listing(version).read_text()) if version else {}
+
+    def slices_of(self, rows: DataFrame) -> set[str]:
+        """The slices that ``rows`` fall in."""
+        found = rows.select(*self._slicing.values()).distinct().collect()
+        return {
+            "/".join(f"{name}={value}" for name, value in zip(self._slicing, row)) for row in found
+        }
+
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+        """The current rows: all, or those in some slices or under their leading name."""
+        paths = [
+            f"{self._root.uri}/{folder}/{name}"
+            for name, folder in self.folders().items()
+            if slices is None or name in slices or name.split("/")[0] in slices
+        ]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def replace(self, slices: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``slices``."""
+        folder = self._root / f"data-{uuid.uuid4().hex}"
+        (
+            rows.select(*self._schema.names)
+            .withColumns(self._slicing)
+            .hint("rebalance", *self._slicing)
+            .write.partitionBy(*self._slicing)
+            .parquet(folder.uri)
+        )
+        written = _slices_in(folder, len(self._slicing))
+        if strays := set(written) - set(slices):
+            raise ValueError(f"rows fall outside the slices being replaced: {sorted(strays)}")
+        listing = {name: held for name, held in self.folders().items() if name not in slices}
+        listing |= dict.fromkeys(written, folder.name)
+        self._listing(self.version + 1).write_text(json.dumps(listing, sort_keys=True))
+
+    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Add ``rows``, let ``settle`` decide among old and new, and return the slices touched.
+
+        If settling gives the same result when a row is seen twice, so does repeating a merge,
+        which is what makes a replayed micro-batch harmless.
+        """
+        slices = self.slices_of(rows)
+        if slices:
+            both = self.read(slices).unionByName(rows, allowMissingColumns=True)
+            self.replace(slices, settle(both.select(*self._schema.names)))
+        return slices
+
+    def _listing(self, version: int) -> Location:
+        return self._versions / f"{version:08d}.json"
+
+
+def _slices_in(folder: Location, levels: int) -> list[str]:
+    names = folder.names()
+    if levels == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in _slices_in(folder / name, levels - 1)]
