@@ -1,6 +1,8 @@
 """Blending a short-range model, the *overlay*, into a longer-range one, the *base*.
 
-Both inputs hold one row per run and horizon. The base decides which runs exist.
+The two are first *paired*: one row per run and horizon, with ``base_pred``, ``overlay_pred`` and so
+on, and with a ``base_run_id`` and ``overlay_run_id`` that are null where that model has no row.
+The base decides which runs exist.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,12 +12,14 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment, instant, minutes_between
 from sunledger.operators.forecasts import quantiles_of
-from sunledger.operators.joins import lookup, side_by_side
+from sunledger.operators.joins import lookup, stack
 from sunledger.operators.series import with_previous
-from sunledger.schemas import PERIOD_MINS
+from sunledger.schemas import OUTPUT_LABELS, PERIOD_MINS
 
 Weights = Mapping[int, float]
 
+SIDES = ("base", "overlay")
+
 # The overlay's weight by horizon in minutes, as it hands over to the base, which takes the rest.
 HANDOVER_WEIGHTS: Weights = {420: 0.75, 450: 0.5, 480: 0.25}
 
@@ -39,34 +43,71 @@ def blended_value(quantile: str, weight: Column) -> Column:
     return F.when(overlay.isNull(), base).otherwise(mix(base, overlay, weight))
 
 
-def _as_side(forecasts: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
-    values = [F.col(name).alias(f"{side}_{name}") for name in quantiles_of(forecasts)]
-    return forecasts.select(*keys, "init_time", "horizon_mins", *values)
+def as_sides(forecasts: DataFrame, base: str, overlay: str) -> DataFrame:
+    """The rows of two models, each with its ``run_id`` and values in its own side's columns."""
+    model = F.col("model")
+    return forecasts.filter(model.isin(base, overlay)).withColumns(
+        {
+            f"{side}_{name}": F.when(model == side_model, F.col(name))
+            for side, side_model in zip(SIDES, (base, overlay))
+            for name in ("run_id", *quantiles_of(forecasts))
+        }
+    )
+
+
+def settle_sides(sided: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per run and horizon, in which each side has its row of lowest run id, whole."""
+    return sided.groupBy(*keys, "init_time", "horizon_mins").agg(
+        *[
+            F.min_by(f"{side}_{name}", f"{side}_run_id").alias(f"{side}_{name}")
+            for side in SIDES
+            for name in ("run_id", *quantiles_of(sided, "base_"))
+        ]
+    )
 
 
 def pair_models(
-    base: DataFrame, overlay: DataFrame, keys: Sequence[str] = (), how: str = "inner"
+    forecasts: DataFrame, base: str, overlay: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Join both models on run and horizon, as ``base_pred``, ``overlay_pred`` and so on."""
-    base = _as_side(base, "base", keys).withColumn("in_base", F.lit(True))
-    overlay = _as_side(overlay, "overlay", keys).hint("merge")
-    return base.join(overlay, [*keys, "init_time", "horizon_mins"], how)
+    """Pair two models of a forecast table. One aggregate drops repeats and replaces a join."""
+    return settle_sides(as_sides(forecasts, base, overlay), keys)
 
 
-def align_models(base: DataFrame, overlay: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Both models side by side, for the base's runs and each horizon that either has there."""
-    run = Window.partitionBy(*keys, "init_time")
+def pair_cube_models(
+    cube: DataFrame, base: str, overlay: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Pair two models straight from cube cells. A rerun only fills what earlier files lack."""
+    model, label, file = F.col("model"), F.col("output_label"), F.col("file_id")
+    columns = []
+    for side, side_model in zip(SIDES, (base, overlay)):
+        source = F.when(model == side_model, file)
+        columns.append(F.min(source).alias(f"{side}_run_id"))
+        columns += [
+            F.min_by("hindcast", F.when(label == wanted, source)).alias(f"{side}_{name}")
+            for name, wanted in OUTPUT_LABELS.items()
+        ]
     return (
-        pair_models(base, overlay, keys, "full")
-        .withColumn("in_base", F.max("in_base").over(run))
-        .filter("in_base")
-        .drop("in_base")
+        cube.filter(model.isin(base, overlay) & label.isin(*OUTPUT_LABELS.values()))
+        .filter(F.col("hindcast").isNotNull())
+        .groupBy(*keys, "init_time", "horizon_mins")
+        .agg(*columns)
     )
 
 
+def has_row(side: str) -> Column:
+    """Whether the ``base`` or the ``overlay`` has a row in a pair, even one of nulls."""
+    return F.col(f"{side}_run_id").isNotNull()
+
+
+def align_models(paired: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Keep the base's runs, with every horizon that either model has in them."""
+    is_base_run = F.bool_or(has_row("base")).over(Window.partitionBy(*keys, "init_time"))
+    return paired.withColumn("_keep", is_base_run).filter("_keep").drop("_keep")
+
+
 def missing_after_alignment(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and horizon, in how many of its ``runs`` each model's value is null or absent."""
-    values = [name for name in aligned.columns if name.startswith(("base_", "overlay_"))]
+    values = [f"{side}_{name}" for side in SIDES for name in quantiles_of(aligned, "base_")]
     runs = aligned.groupBy(*keys).agg(F.count_distinct("init_time").alias("runs"))
     present = aligned.groupBy(*keys, "horizon_mins").agg(*[F.count(c).alias(c) for c in values])
     missing = [(F.col("runs") - F.col(name)).alias(f"{name}_missing") for name in values]
@@ -74,7 +115,7 @@ def missing_after_alignment(aligned: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def blend_schedule(
-    base: DataFrame,
+    paired: DataFrame,
     keys: Sequence[str] = (),
     weights: Weights = HANDOVER_WEIGHTS,
     needs_value: bool = False,
@@ -86,11 +127,11 @@ def blend_schedule(
     """
     weight = scheduled_weight(weights)
     in_force = {
-        name: F.when(F.col(name).isNotNull(), weight) if needs_value else weight
-        for name in quantiles_of(base)
+        name: F.when(F.col(f"base_{name}").isNotNull(), weight) if needs_value else weight
+        for name in quantiles_of(paired, "base_")
     }
     return (
-        base.filter(F.col("horizon_mins").isin(list(weights)))
+        paired.filter(has_row("base") & F.col("horizon_mins").isin(list(weights)))
         .groupBy(*keys, "horizon_mins")
         .agg(*[F.max(value).alias(f"weight_{name}") for name, value in in_force.items()])
     )
@@ -149,29 +190,25 @@ def blend_audit(
     return blended.select(*keys, "init_time", "horizon_mins", F.inline(explained))
 
 
-def horizon_layout(base: DataFrame, overlay: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def horizon_layout(paired: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per series, the list of horizon 0 and all horizons of either model, with who has them."""
-    horizon = [*keys, "horizon_mins"]
-    owners = side_by_side(
-        base.select(*horizon, F.lit(True).alias("base_has")),
-        overlay.select(*horizon, F.lit(True).alias("overlay_has")),
-        base.select(*keys, F.lit(0).alias("horizon_mins")),
-        keys=horizon,
+    owners = [F.bool_or(has_row(side)).alias(f"{side}_has") for side in SIDES]
+    return (
+        stack(paired, paired.select(*keys, F.lit(0).alias("horizon_mins")))
+        .groupBy(*keys, "horizon_mins")
+        .agg(F.struct("horizon_mins", *owners).alias("horizon"))
+        .groupBy(*keys)
+        .agg(F.collect_list("horizon").alias("horizons"))
     )
-    owned = F.struct("horizon_mins", "base_has", "overlay_has")
-    return owners.groupBy(*keys).agg(F.collect_list(owned).alias("horizons"))
 
 
-def align_densely(
-    base: DataFrame, overlay: DataFrame, layout: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
+def align_densely(paired: DataFrame, layout: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Like ``align_models``, but every run gets every horizon of its ``horizon_layout``."""
-    cell = [*keys, "init_time", "horizon_mins"]
+    runs = paired.filter(has_row("base")).select(*keys, "init_time").distinct()
     return (
-        lookup(base.select(*keys, "init_time").distinct(), layout, keys)
+        lookup(runs, layout, keys)
         .select(*keys, "init_time", F.inline("horizons"))
-        .join(_as_side(base, "base", keys).hint("merge"), cell, "left")
-        .join(_as_side(overlay, "overlay", keys).hint("merge"), cell, "left")
+        .join(paired.hint("merge"), [*keys, "init_time", "horizon_mins"], "left")
     )
 
 
@@ -226,8 +263,14 @@ def _replace_zero_horizon(
     return forecasts.filter(horizon != 0).select(*zero.columns).unionByName(zero)
 
 
+def one_side(paired: DataFrame, side: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``base`` or the ``overlay`` of paired models as a plain forecast table."""
+    values = [F.col(f"{side}_{name}").alias(name) for name in quantiles_of(paired, "base_")]
+    return paired.select(*keys, "init_time", "horizon_mins", *values)
+
+
 def splice_at_cutover(history: DataFrame, blended: DataFrame, cutover: Moment) -> DataFrame:
     """``history`` strictly before the cutover and ``blended`` from it on, flagged ``blended``."""
     before = F.col("init_time") < instant(cutover)
-    spliced = history.filter(before).select(*blended.columns).unionByName(blended.filter(~before))
+    spliced = history.filter(before).unionByName(blended.filter(~before))
     return spliced.withColumn("blended", ~before)

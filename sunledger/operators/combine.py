@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.forecasts import drop_empty_rows, quantiles_of
@@ -54,8 +54,14 @@ def concat_disjoint(earlier: DataFrame, later: DataFrame, keys: Sequence[str] =
     return batches.drop("batch_no")
 
 
-def union_distinct(runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Drop the runs that repeat one of lower ``run_id`` in every value, whatever their model.
+def _precedence(preferred: str | None) -> list[Column]:
+    return [*([] if preferred is None else [F.col("model") != preferred]), F.col("run_id")]
+
+
+def union_distinct(
+    runs: DataFrame, keys: Sequence[str] = (), preferred: str | None = None
+) -> DataFrame:
+    """Of runs equal in every value keep one: of the ``preferred`` model, else of lowest id.
 
     A null and an absent row are equal. Runs of one init that differ anywhere all stay, whole.
     Runs are compared by their values, not by a hash, at one list element per horizon.
@@ -65,7 +71,7 @@ def union_distinct(runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     values = F.filter(
         "cells", lambda cell: F.coalesce(*[cell[name] for name in quantiles]).isNotNull()
     )
-    twins = Window.partitionBy(*keys, "init_time", "values").orderBy("run_id")
+    twins = Window.partitionBy(*keys, "init_time", "values").orderBy(*_precedence(preferred))
     return (
         runs.groupBy(*run)
         .agg(F.sort_array(F.collect_set(F.struct("horizon_mins", *quantiles))).alias("cells"))
@@ -76,12 +82,12 @@ def union_distinct(runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def preferred_runs(runs: DataFrame, models: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Of merged variants, one run with values per init: by order of ``models``, then ``run_id``."""
-    preference = Window.partitionBy(*keys, "init_time").orderBy(
-        F.array_position(F.lit(list(models)), F.col("model")), "run_id"
-    )
-    ranked = drop_empty_rows(runs).withColumn("rank", F.rank().over(preference))
+def one_run_per_init(
+    runs: DataFrame, keys: Sequence[str] = (), preferred: str | None = None
+) -> DataFrame:
+    """Of the runs with values at an init keep one: of the ``preferred`` model, then lowest id."""
+    rivals = Window.partitionBy(*keys, "init_time").orderBy(*_precedence(preferred))
+    ranked = drop_empty_rows(runs).withColumn("rank", F.rank().over(rivals))
     return ranked.filter(F.col("rank") == 1).drop("rank")
 
 
@@ -97,9 +103,9 @@ def model_counts(deliveries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def common_inits(runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Of ``model_runs``, the creation times that every model of the backtest has."""
-    per_init = runs.filter(F.col(CREATED).isNotNull()).groupBy(*keys, CREATED).count()
-    counted = lookup(per_init, model_counts(runs, keys), keys)
-    return counted.filter(F.col("count") == F.col("models")).select(*keys, CREATED)
+    per_init = runs.filter(F.col(CREATED).isNotNull()).groupBy(*keys, CREATED)
+    counted = per_init.agg(F.count("*").alias("models"))
+    return counted.join(model_counts(runs, keys), [*keys, "models"]).select(*keys, CREATED)
 
 
 def restrict_common_inits(

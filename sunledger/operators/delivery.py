@@ -87,7 +87,7 @@ def format_delivery(
 def runs_without_capacity(
     forecasts: DataFrame, actuals: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The runs that ``format_delivery`` drops because no capacity is known at their init."""
+    """The runs that ``format_delivery`` would drop because no capacity is known at their init."""
     runs = attach_capacity(forecasts.select(*keys, "init_time").distinct(), actuals, how="left")
     return runs.filter(F.col("capacity_mwp").isNull()).drop("capacity_mwp")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.columns import ColumnOrName, as_column
@@ -25,16 +25,21 @@ def drop_empty_rows(forecasts: DataFrame) -> DataFrame:
     return forecasts.filter(F.coalesce(*quantiles_of(forecasts)).isNotNull())
 
 
+def init_within(start: Moment | None, end: Moment | None, include_end: bool = False) -> Column:
+    """Whether a run was made from ``start`` until ``end``; ``None`` leaves that side open."""
+    init, within = F.col("init_time"), F.lit(True)
+    if start is not None:
+        within &= init >= instant(start)
+    if end is not None:
+        within &= init <= instant(end) if include_end else init < instant(end)
+    return within
+
+
 def filter_init_window(
     forecasts: DataFrame, start: Moment | None, end: Moment | None, include_end: bool = False
 ) -> DataFrame:
-    """Keep the runs made from ``start`` until ``end``; ``None`` leaves that side open."""
-    init = F.col("init_time")
-    if start is not None:
-        forecasts = forecasts.filter(init >= instant(start))
-    if end is not None:
-        forecasts = forecasts.filter(init <= instant(end) if include_end else init < instant(end))
-    return forecasts
+    """Keep the runs for which ``init_within`` holds."""
+    return forecasts.filter(init_within(start, end, include_end))
 
 
 def first_stored(

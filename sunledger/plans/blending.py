@@ -3,13 +3,18 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment
 from sunledger.operators import blend, combine
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
-from sunledger.operators.forecasts import drop_empty_rows, filter_init_window, strip_quantiles
+from sunledger.operators.forecasts import (
+    drop_empty_rows,
+    filter_init_window,
+    init_within,
+    strip_quantiles,
+)
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, DAY_AHEAD, INTRADAY, INTRADAY_NOSAT, LONG_RANGE
@@ -24,41 +29,52 @@ POINT_CUTOVER = "2020-01-01 03:00"
 HISTORY_END = "2022-08-08 08:00"
 
 RUN_ORDER = ("init_time", "horizon_mins")
-VARIANTS = (INTRADAY, INTRADAY_NOSAT)
+
+
+def align_for_blend(
+    paired: DataFrame, keys: Sequence[str], wanted: Column, weights: Weights
+) -> DataFrame:
+    """Align the ``wanted`` runs and store them, so that the input is scanned only once.
+
+    Where a weight applies is judged on all runs, so the weighted horizons of the others stay too.
+    """
+    needed = paired.filter(wanted | F.col("horizon_mins").isin(list(weights)))
+    return materialise(blend.align_models(needed, keys))
 
 
 def blend_runs(
-    base: DataFrame, overlay: DataFrame, schedule: DataFrame, keys: Sequence[str], outputs: Outputs
+    aligned: DataFrame, schedule: DataFrame, keys: Sequence[str], outputs: Outputs
 ) -> DataFrame:
-    """Align two models, report what each lacks, blend them and fill the zero horizon."""
-    aligned = materialise(blend.align_models(base, overlay, keys))
+    """Report what each model lacks, blend them and fill the zero horizon."""
     outputs.reports(missing_before_blend=blend.missing_after_alignment(aligned, keys))
     blended = blend.blend_forecasts(aligned, schedule, keys)
     return drop_empty_rows(blend.backfill_zero_horizon(blended, keys))
 
 
 def blend_after_cutover(
-    base: DataFrame,
-    overlay: DataFrame,
-    cutover: Moment,
-    end: Moment,
-    weights: Weights,
-    outputs: Outputs,
+    paired: DataFrame, cutover: Moment, end: Moment, weights: Weights, outputs: Outputs
 ) -> DataFrame:
     """The base alone before ``cutover``, and blended with the overlay from then through ``end``."""
-    schedule = blend.blend_schedule(base, BACKTEST, weights)
-    recent = [filter_init_window(side, cutover, end, include_end=True) for side in (base, overlay)]
-    history = drop_empty_rows(filter_init_window(base, None, end, include_end=True))
-    blended = blend_runs(*recent, schedule, BACKTEST, outputs)
+    wanted = init_within(None, end, include_end=True)
+    aligned = align_for_blend(paired, BACKTEST, wanted, weights)
+    schedule = blend.blend_schedule(aligned, BACKTEST, weights)
+    runs = aligned.filter(wanted)
+    history = drop_empty_rows(blend.one_side(runs, "base", BACKTEST))
+    blended = blend_runs(filter_init_window(runs, cutover, None), schedule, BACKTEST, outputs)
     return blend.splice_at_cutover(history, blended, cutover)
 
 
-def merged_variants(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """The distinct runs of both intraday variants. Inits that both have are reported."""
-    runs = inputs.table("model_forecasts").filter(F.col("model").isin(*VARIANTS))
+def variant_runs(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    """The runs of both intraday variants. Inits that both have are reported."""
+    runs = inputs.table("model_forecasts").filter(F.col("model").isin(INTRADAY, INTRADAY_NOSAT))
     shared = combine.overlapping_inits(runs, BACKTEST, batch="model", init="init_time")
     outputs.findings("inits_in_both_variants", shared.select(*BACKTEST, "init_time"), logging.INFO)
-    return combine.union_distinct(runs, BACKTEST)
+    return runs
+
+
+def _with_intraday(spark: SparkSession, input_dir: str, base: str) -> DataFrame:
+    forecasts = Inputs(spark, input_dir).table("model_forecasts")
+    return blend.pair_models(forecasts, base, INTRADAY, BACKTEST)
 
 
 def blend_intraday_day_ahead(
@@ -76,10 +92,10 @@ def blend_intraday_day_ahead(
     comes from the previous run. Rows left without any value are dropped.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    models = Inputs(spark, input_dir).models(DAY_AHEAD, INTRADAY)
-    schedule = blend.blend_schedule(models[0], BACKTEST, weights)
-    in_window = [filter_init_window(model, start, end) for model in models]
-    blended = blend_runs(*in_window, schedule, BACKTEST, outputs)
+    paired, wanted = _with_intraday(spark, input_dir, DAY_AHEAD), init_within(start, end)
+    aligned = align_for_blend(paired, BACKTEST, wanted, weights)
+    schedule = blend.blend_schedule(aligned, BACKTEST, weights)
+    blended = blend_runs(aligned.filter(wanted), schedule, BACKTEST, outputs)
     return outputs.export("blended", blended, BACKTEST, RUN_ORDER, "gzip")
 
 
@@ -94,8 +110,8 @@ def blend_with_history(
 ) -> DataFrame:
     """Blend intraday into the long-range model from a cutover on, keeping its earlier history."""
     outputs = Outputs(spark, input_dir, output_dir)
-    base, overlay = Inputs(spark, input_dir).models(LONG_RANGE, INTRADAY)
-    spliced = blend_after_cutover(base, overlay, cutover, end, weights, outputs)
+    paired = _with_intraday(spark, input_dir, LONG_RANGE)
+    spliced = blend_after_cutover(paired, cutover, end, weights, outputs)
     return outputs.export("blended", spliced, BACKTEST, RUN_ORDER, "gzip")
 
 
@@ -114,18 +130,14 @@ def blend_with_history_strict(
     show. Every run has a row for every horizon of its backtest.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    base, overlay = map(strip_quantiles, Inputs(spark, input_dir).models(LONG_RANGE, INTRADAY))
-    dense = materialise(
-        blend.align_densely(
-            filter_init_window(base, None, end, include_end=True),
-            filter_init_window(overlay, cutover, end, include_end=True),
-            blend.horizon_layout(base, overlay, BACKTEST),
-            BACKTEST,
-        )
-    )
+    central = strip_quantiles(Inputs(spark, input_dir).table("model_forecasts"))
+    paired = materialise(blend.pair_models(central, LONG_RANGE, INTRADAY, BACKTEST))
+    wanted = filter_init_window(paired, None, end, include_end=True)
+    layout = blend.horizon_layout(paired, BACKTEST)
+    dense = materialise(blend.align_densely(wanted, layout, BACKTEST))
     recent = blend.blend_strict(filter_init_window(dense, cutover, None), weights)
     spliced = blend.splice_at_cutover(
-        dense.withColumnRenamed("base_pred", "pred"),
+        blend.one_side(dense, "base", BACKTEST),
         blend.overwrite_zero_horizon(recent, BACKTEST),
         cutover,
     )
@@ -134,7 +146,7 @@ def blend_with_history_strict(
 
 def overlay_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine the models without weights: intraday where it has a value, otherwise day-ahead."""
-    aligned = blend.align_models(*Inputs(spark, input_dir).models(DAY_AHEAD, INTRADAY), BACKTEST)
+    aligned = blend.align_models(_with_intraday(spark, input_dir, DAY_AHEAD), BACKTEST)
     return blend.overlay_forecasts(aligned, BACKTEST)
 
 
@@ -142,9 +154,9 @@ def audit_blend(
     spark: SparkSession, input_dir: str, *, weights: Weights = HANDOVER_WEIGHTS
 ) -> DataFrame:
     """Show every blended value beside both of its inputs, and say where it came from."""
-    base, overlay = Inputs(spark, input_dir).models(DAY_AHEAD, INTRADAY)
-    schedule = blend.blend_schedule(base, BACKTEST, weights)
-    blended = blend.blend_forecasts(blend.align_models(base, overlay, BACKTEST), schedule, BACKTEST)
+    paired = _with_intraday(spark, input_dir, DAY_AHEAD)
+    schedule = blend.blend_schedule(paired, BACKTEST, weights)
+    blended = blend.blend_forecasts(blend.align_models(paired, BACKTEST), schedule, BACKTEST)
     return blend.blend_audit(blended, BACKTEST, DAY_AHEAD, INTRADAY)
 
 
@@ -153,5 +165,5 @@ def merge_model_variants(
 ) -> DataFrame:
     """Merge the intraday runs made with and without satellite input, dropping identical runs."""
     outputs = Outputs(spark, input_dir, output_dir)
-    merged = merged_variants(Inputs(spark, input_dir), outputs)
+    merged = combine.union_distinct(variant_runs(Inputs(spark, input_dir), outputs), BACKTEST)
     return outputs.export("merged", merged, BACKTEST, ["init_time", "run_id", "horizon_mins"])

@@ -3,42 +3,63 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import NIGHT_THRESHOLD
 from sunledger.functions.times import Moment, instant
-from sunledger.operators import combine, delivery, hourly, wide
-from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, blend_schedule
-from sunledger.operators.cube import cube_to_forecasts, select_region_quantiles
-from sunledger.operators.forecasts import filter_init_window, pivot_quantiles
+from sunledger.operators import blend, combine, delivery, hourly, wide
+from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
+from sunledger.operators.cube import select_region_quantiles
+from sunledger.operators.forecasts import init_within, pivot_quantiles
+from sunledger.operators.joins import broadcast_if_few, lookup, stack
+from sunledger.operators.observations import normalise_actuals
 from sunledger.plans import blending
 from sunledger.plans.hourly_model import shards_in_mw
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
-from sunledger.schemas import BACKTEST, CREATED, DAY_AHEAD, END, HOURLY, INTRADAY, QUANTILES, SERIES
+from sunledger.schemas import (
+    BACKTEST,
+    CREATED,
+    DAY_AHEAD,
+    END,
+    HOURLY,
+    INTRADAY,
+    QUANTILES,
+    REGION,
+    SERIES,
+)
 from sunledger.sources.publishing import publish_versioned
-from sunledger.workspace import materialise
+from sunledger.workspace import pin
 
 DELIVERY_ORDER = (CREATED, END)
 
 
-def blend_cube(
-    cells: DataFrame,
-    keys: Sequence[str],
-    start: Moment,
-    end: Moment,
-    weights: Weights,
-    outputs: Outputs,
+def _blend_cube(
+    cells: DataFrame, keys: Sequence[str], wanted: Column, weights: Weights, outputs: Outputs
+) -> tuple[DataFrame, DataFrame]:
+    """The ``wanted`` day-ahead runs of a cube, and their blend with its intraday runs."""
+    paired = blend.pair_cube_models(cells, DAY_AHEAD, INTRADAY, keys)
+    aligned = blending.align_for_blend(paired, keys, wanted, weights)
+    schedule = blend.blend_schedule(aligned, keys, weights, needs_value=True)
+    runs = aligned.filter(wanted).select(*keys, "init_time").distinct()
+    return runs, blending.blend_runs(aligned.filter(wanted), schedule, keys, outputs)
+
+
+def national_delivery(
+    inputs: Inputs, start: Moment, end: Moment, weights: Weights, outputs: Outputs
 ) -> DataFrame:
-    """Blended forecasts from the intraday and day-ahead cells of a cube."""
-    models = [
-        cube_to_forecasts(cells.filter(F.col("model") == name), keys)
-        for name in (DAY_AHEAD, INTRADAY)
-    ]
-    schedule = blend_schedule(models[0], keys, weights, needs_value=True)
-    in_window = [filter_init_window(model, start, end) for model in models]
-    return blending.blend_runs(*in_window, schedule, keys, outputs)
+    """The blended national delivery of the raw runs made from ``start`` until before ``end``."""
+    cells, actuals = select_region_quantiles(inputs.cube()), inputs.national_actuals()
+    _, blended = _blend_cube(cells, BACKTEST, init_within(start, end), weights, outputs)
+    return delivery.format_delivery(blended, actuals, BACKTEST)
+
+
+def _actuals_at_inits(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The regional periods that end at an init of ``runs``; other readings are never shuffled."""
+    inits = runs.select(*REGION, F.col("init_time").alias("datetime_gmt")).distinct()
+    actuals = pin(normalise_actuals(lookup(readings, inits, inits.columns, "left_semi"), REGION))
+    return broadcast_if_few(actuals, actuals.count())
 
 
 def _wide_forecasts(lines: DataFrame) -> DataFrame:
@@ -61,9 +82,7 @@ def backtest_to_delivery(
     capacity or without any value are dropped. Each backtest is written as gzip CSV.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    cells, actuals = select_region_quantiles(inputs.cube()), inputs.national_actuals()
-    blended = blend_cube(cells, BACKTEST, start, end, weights, outputs)
-    formatted = delivery.format_delivery(blended, actuals, BACKTEST)
+    formatted = national_delivery(inputs, start, end, weights, outputs)
     return outputs.export("delivery", formatted, BACKTEST, DELIVERY_ORDER, "gzip")
 
 
@@ -81,10 +100,11 @@ def regional_backtest_to_delivery(
     It is stored as a table. Runs dropped for lack of capacity are listed in a report.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    keys = [*BACKTEST, "gsp_id"]
-    cells, actuals = select_region_quantiles(inputs.cube(), gsp_ids=None), inputs.regional_actuals()
-    blended = blend_cube(cells, keys, start, end, weights, outputs)
-    outputs.reports(runs_without_capacity=delivery.runs_without_capacity(blended, actuals, keys))
+    cube, readings, keys = inputs.cube(), inputs.table("region_readings"), [*BACKTEST, *REGION]
+    runs, blended = _blend_cube(cube, keys, init_within(start, end), weights, outputs)
+    runs = pin(runs)
+    actuals = _actuals_at_inits(readings, runs)
+    outputs.reports(runs_without_capacity=delivery.runs_without_capacity(runs, actuals, keys))
     return outputs.table("delivery", delivery.format_delivery(blended, actuals, keys))
 
 
@@ -158,10 +178,14 @@ def legacy_shards_to_delivery(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     actuals = inputs.national_actuals()
     shards = hourly.identify_shards(inputs.table("shard_rows"))
-    base = materialise(shards_in_mw(shards, actuals, night_threshold).drop("actual_mw"))
-    variants = blending.merged_variants(inputs, outputs)
-    overlay = combine.preferred_runs(variants, blending.VARIANTS, BACKTEST)
-    spliced = blending.blend_after_cutover(base, overlay, cutover, end, weights, outputs)
+    base = shards_in_mw(shards, actuals, night_threshold)
+    merged = combine.union_distinct(blending.variant_runs(inputs, outputs), BACKTEST, INTRADAY)
+    forecasts = stack(
+        base.withColumns({"model": F.lit(HOURLY), "run_id": F.lit(0)}),
+        combine.one_run_per_init(merged, BACKTEST, INTRADAY).withColumn("model", F.lit(INTRADAY)),
+    )
+    paired = blend.pair_models(forecasts, HOURLY, INTRADAY, BACKTEST)
+    spliced = blending.blend_after_cutover(paired, cutover, end, weights, outputs)
     formatted = delivery.format_probabilistic(spliced, actuals, BACKTEST)
     flagged = formatted.withColumn("blended", F.col(CREATED) >= instant(cutover))
     return outputs.export("delivery", flagged, BACKTEST, DELIVERY_ORDER, "gzip")

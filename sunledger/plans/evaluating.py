@@ -139,9 +139,10 @@ def blend_error_by_horizon(
 ) -> DataFrame:
     """Show by horizon whether the blend beats the two models that it is made from."""
     inputs = Inputs(spark, input_dir)
-    base, overlay = map(strip_quantiles, inputs.models(DAY_AHEAD, INTRADAY))
-    aligned = materialise(blend.align_models(base, overlay, BACKTEST))
-    schedule = blend.blend_schedule(base, BACKTEST, weights)
+    central = strip_quantiles(inputs.table("model_forecasts"))
+    paired = blend.pair_models(central, DAY_AHEAD, INTRADAY, BACKTEST)
+    aligned = materialise(blend.align_models(paired, BACKTEST))
+    schedule = blend.blend_schedule(aligned, BACKTEST, weights)
     blended = blend.blend_forecasts(aligned, schedule, BACKTEST)
     blended = blend.backfill_zero_horizon(blended, BACKTEST).withColumn("series", F.lit("blended"))
     sources = [F.col("base_pred").alias(DAY_AHEAD), F.col("overlay_pred").alias(INTRADAY)]

@@ -73,7 +73,7 @@ def learn_blend_weights(
     inputs = Inputs(spark, input_dir)
     observed = inputs.national_actuals().select(END, F.col("generation_mw").alias("observed_mw"))
     cases = (
-        pair_models(*map(strip_quantiles, inputs.models(DAY_AHEAD, INTRADAY)), BACKTEST)
+        pair_models(strip_quantiles(inputs.table("model_forecasts")), DAY_AHEAD, INTRADAY, BACKTEST)
         .withColumn(END, add_minutes("init_time", "horizon_mins"))
         .join(observed, END)
         .select("horizon_mins", "base_pred", "overlay_pred", "observed_mw")

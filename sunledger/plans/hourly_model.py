@@ -82,7 +82,7 @@ def interpolate_half_hours(
 ) -> DataFrame:
     """Make hourly forecasts half-hourly by averaging neighbouring horizons; written as wide CSV."""
     outputs = Outputs(spark, input_dir, output_dir)
-    (forecasts,) = Inputs(spark, input_dir).models(HOURLY)
+    forecasts = Inputs(spark, input_dir).model(HOURLY)
     return _export_wide(hourly.interpolate_half_hour(forecasts, BACKTEST), outputs)
 
 
@@ -95,7 +95,7 @@ def unnormalise_forecasts(
 ) -> DataFrame:
     """Convert the hourly model to MW with the capacity installed at each init time."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    in_mw = unnormalise(*inputs.models(HOURLY), inputs.national_actuals(), night_threshold)
+    in_mw = unnormalise(inputs.model(HOURLY), inputs.national_actuals(), night_threshold)
     return outputs.export("forecasts", in_mw, BACKTEST, RUN_ORDER)
 
 
@@ -104,5 +104,5 @@ def lagged_mae(
 ) -> DataFrame:
     """A quick error check of the hourly model that counts runs instead of matching times."""
     inputs = Inputs(spark, input_dir)
-    in_mw = unnormalise(*inputs.models(HOURLY), inputs.national_actuals())
+    in_mw = unnormalise(inputs.model(HOURLY), inputs.national_actuals())
     return scoring.lagged_mae(in_mw, BACKTEST, hours)

@@ -66,10 +66,9 @@ class Inputs:
             return read_cube(self._spark, path).select(*CUBE.names)
         return derive_horizon_mins(self.table("run_cells")).select(*CUBE.names)
 
-    def models(self, *names: str) -> list[DataFrame]:
-        """The national forecasts of some models, each with one row per run and horizon."""
-        forecasts = self.table("model_forecasts")
-        return [first_stored(forecasts.filter(F.col("model") == name), BACKTEST) for name in names]
+    def model(self, name: str) -> DataFrame:
+        """The national forecasts of one model, with one row per run and horizon."""
+        return first_stored(self.table("model_forecasts").filter(F.col("model") == name), BACKTEST)
 
     def region_readings(self) -> DataFrame:
         """The valid reading of every region and period."""

@@ -11,7 +11,6 @@ from sunledger.operators.joins import side_by_side
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import END, REGION
-from sunledger.sources.cubes import read_cube, write_cube
 from sunledger.workspace import materialise, pin
 
 # A table without readings has no time range. Any will do, as no region gets rows.
@@ -60,9 +59,7 @@ def build_region_grid(
     unusable = statuses.filter(~F.col("status").isin(*observations.USABLE_STATUSES))
     outputs.findings("unusable_regions", unusable)
 
-    grid = observations.build_region_grid(readings, statuses, start, end)
-    write_cube(grid, outputs.path("grid"), time="datetime_gmt")
-    return read_cube(spark, outputs.path("grid"), grid.schema).drop("year_month")
+    return outputs.table("grid", observations.build_region_grid(readings, statuses, start, end))
 
 
 def reading_outages(spark: SparkSession, input_dir: str) -> DataFrame:

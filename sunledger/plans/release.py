@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from sunledger.functions.times import Moment, as_utc
 from sunledger.operators import combine, quality, scoring
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
-from sunledger.operators.cube import select_region_quantiles
-from sunledger.operators.delivery import format_delivery
 from sunledger.operators.joins import lookup, side_by_side
 from sunledger.plans.blending import WINDOW_END, WINDOW_START
-from sunledger.plans.delivering import blend_cube
+from sunledger.plans.delivering import national_delivery
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, CREATED, SERIES
@@ -89,6 +87,10 @@ def _score(delivery: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
     return scores
 
 
+def _publish(delivery: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
+    return publish_versioned(delivery, inputs.table("model_releases"), outputs.path("published"))[0]
+
+
 def _summary(
     published: DataFrame, delivery: DataFrame, gaps: DataFrame, scores: DataFrame
 ) -> DataFrame:
@@ -134,17 +136,9 @@ def release_backtest(
     }
     stages = _Stages(spark, input_dir, outputs.folder, settings)
 
-    def blend(stage: Outputs) -> DataFrame:
-        cells, actuals = select_region_quantiles(inputs.cube()), inputs.national_actuals()
-        blended = blend_cube(cells, BACKTEST, start, end, weights, stage)
-        return format_delivery(blended, actuals, BACKTEST)
-
-    def publish(stage: Outputs) -> DataFrame:
-        releases = inputs.table("model_releases")
-        return publish_versioned(delivery, releases, outputs.path("published"))[0]
-
-    new = stages.run("1_blend", blend)
+    new = stages.run("1_blend", lambda stage: national_delivery(inputs, start, end, weights, stage))
     delivery = stages.run("2_extend", lambda stage: _extend(new, inputs, model, stage))
     gaps = stages.run("3_check_gaps", lambda stage: _check_gaps(delivery, stage))
     scores = stages.run("4_score", lambda stage: _score(delivery, inputs, stage))
-    return _summary(stages.run("5_publish", publish), delivery, gaps, scores)
+    published = stages.run("5_publish", lambda _: _publish(delivery, inputs, outputs))
+    return _summary(published, delivery, gaps, scores)

@@ -1,4 +1,4 @@
-"""Cubes and grids stored as Parquet, with a folder per month."""
+"""Forecast cubes stored as Parquet, with a folder per month."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,29 +7,27 @@ from pyspark.sql.types import StructField, StructType
 from sunledger.functions.times import year_month
 from sunledger.schemas import CUBE, TEXT
 
-_COORDINATES = ("backtest_id", "model", "gsp_id", "output_label", "horizon_mins")
+_ORDER = ("init_time", "backtest_id", "model", "gsp_id")
+_STORED = StructType([*CUBE.fields, StructField("year_month", TEXT)])
 
 
-def write_cube(cube: DataFrame, path: str, time: str = "init_time") -> None:
-    """Store a cube, or a grid, ordered by ``time``.
+def write_cube(cube: DataFrame, path: str) -> None:
+    """Store a cube ordered by init time.
 
     The ranges given to tasks extend over the other coordinates, so a crowded month or init is
     split. The same order makes Parquet's statistics useful for picking runs and regions.
     """
-    order = [time, *[name for name in _COORDINATES if name in cube.columns]]
     (
-        cube.repartitionByRange(*order)
-        .withColumn("year_month", year_month(time))
-        .sortWithinPartitions("year_month", *order)
+        cube.select(*CUBE.names)
+        .repartitionByRange(*_ORDER, "horizon_mins")
+        .withColumn("year_month", year_month("init_time"))
+        .sortWithinPartitions("year_month", *_ORDER)
         .write.partitionBy("year_month")
         .parquet(path)
     )
 
 
-def read_cube(
-    spark: SparkSession, path: str, schema: StructType = CUBE, month: str | None = None
-) -> DataFrame:
-    """Open a stored cube or grid, with its ``year_month``. Given a ``month``, only that is read."""
-    stored = StructType([*schema.fields, StructField("year_month", TEXT)])
-    cube = spark.read.schema(stored).parquet(path).select(*stored.names)
+def read_cube(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
+    """Open a stored cube, with its ``year_month``. Given a ``month``, only that is read."""
+    cube = spark.read.schema(_STORED).parquet(path).select(*_STORED.names)
     return cube if month is None else cube.filter(F.col("year_month") == month)

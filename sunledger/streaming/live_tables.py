@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from sunledger.functions.times import date_of
-from sunledger.operators import quality
-from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, blended_value, scheduled_weight
+from sunledger.operators import blend, quality
+from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
 from sunledger.operators.cube import settle_cells
 from sunledger.operators.joins import lookup
 from sunledger.operators.observations import latest_readings
@@ -62,46 +62,30 @@ class LiveReadings:
 class LiveBlend:
     """Blended forecasts, stored with both inputs so that either can arrive or be replaced later."""
 
-    _SIDES = {"base": DAY_AHEAD, "overlay": INTRADAY}
-    _CELL = (*BACKTEST, "init_time", "horizon_mins")
-
     def __init__(self, spark: SparkSession, path: str, weights: Weights = HANDOVER_WEIGHTS) -> None:
         schema = layout(
             backtest_id=LONG,
             init_time=TIME,
             horizon_mins=INT,
-            **{f"{side}_run_id": LONG for side in self._SIDES},
-            **{f"{side}_{name}": DOUBLE for side in self._SIDES for name in QUANTILES},
+            **{f"{side}_run_id": LONG for side in blend.SIDES},
+            **{f"{side}_{name}": DOUBLE for side in blend.SIDES for name in QUANTILES},
             **dict.fromkeys(QUANTILES, DOUBLE),
         )
         self._rows = SlicedTable(spark, path, schema, by_month("init_time") | by_backtest())
-        self._weight = scheduled_weight(weights)
+        self._weight = blend.scheduled_weight(weights)
 
     def absorb(self, forecasts: DataFrame) -> None:
-        model = F.col("model")
-        sided = forecasts.filter(model.isin(*self._SIDES.values())).withColumns(
-            {
-                f"{side}_{name}": F.when(model == model_name, F.col(name))
-                for side, model_name in self._SIDES.items()
-                for name in ("run_id", *QUANTILES)
-            }
-        )
-        self._rows.merge(sided, self._settle)
+        self._rows.merge(blend.as_sides(forecasts, DAY_AHEAD, INTRADAY), self._settle)
 
     def _settle(self, rows: DataFrame) -> DataFrame:
-        first_of_each = [
-            F.min_by(f"{side}_{name}", f"{side}_run_id").alias(f"{side}_{name}")
-            for side in self._SIDES
-            for name in ("run_id", *QUANTILES)
-        ]
-        aligned = rows.groupBy(*self._CELL).agg(*first_of_each)
-        return aligned.withColumns({name: blended_value(name, self._weight) for name in QUANTILES})
+        blended = {name: blend.blended_value(name, self._weight) for name in QUANTILES}
+        return blend.settle_sides(rows, BACKTEST).withColumns(blended)
 
     def read(self) -> DataFrame:
         """The rows whose day-ahead forecast has come; intraday ones alone are still waiting."""
-        has_intraday = F.col("overlay_run_id").isNotNull().alias("has_intraday")
-        ready = self._rows.read().filter(F.col("base_run_id").isNotNull())
-        return ready.select(*self._CELL, *QUANTILES, has_intraday)
+        has_intraday = blend.has_row("overlay").alias("has_intraday")
+        ready = self._rows.read().filter(blend.has_row("base"))
+        return ready.select(*BACKTEST, "init_time", "horizon_mins", *QUANTILES, has_intraday)
 
 
 class LiveScores:

@@ -71,7 +71,7 @@ def csv_rows(folder: Path) -> list[list[str]]:
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {name: table[name] for name in table.column_names if table[name].type != pa.float64()}
-    rounded = {name: pc.round(table[name], 5) for name in table.column_names if name not in exact}
+    rounded = {name: pc.round(table[name], 8) for name in table.column_names if name not in exact}
     keys = pa.table(exact | rounded)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
