@@ -14,6 +14,7 @@ from sunledger.plans import (
     exchange,
     fitting,
     hourly_model,
+    legacy,
     observing,
     profiling,
     release,
@@ -29,6 +30,7 @@ _MODULES = (
     blending,
     delivering,
     release,
+    legacy,
     evaluating,
     auditing,
     observing,

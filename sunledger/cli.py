@@ -10,6 +10,7 @@ from sunledger.functions.times import Moment, as_utc
 from sunledger.operators.blend import Weights
 from sunledger.session import build_session
 from sunledger.sources.csv_files import write_csv
+from sunledger.workspace import temporary_workspace
 
 
 def weights(text: str) -> Weights:
@@ -24,6 +25,7 @@ _FLAG_STYLES = {
     int: {"type": int, "metavar": "N"},
     int | None: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},
+    str: {"metavar": "NAME"},
     str | None: {"metavar": "NAME"},
     Moment: {"type": as_utc, "metavar": "TIME"},
     Moment | None: {"type": as_utc, "metavar": "TIME"},
@@ -41,7 +43,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument(
         "--save",
         metavar="PATH",
-        help="store the result as Parquet, or as CSV if PATH ends in .csv, instead of previewing it",
+        help="store the result instead of showing it: as Parquet, or CSV if PATH ends in .csv",
     )
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
@@ -59,7 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
-        _add_arguments(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        _add_arguments(command, job)
     return parser
 
 
@@ -70,10 +73,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sunledger").setLevel(logging.INFO)
 
-    result = job(build_session(), **arguments)
-    if save is None:
-        result.show(truncate=False)
-    elif save.endswith(".csv"):
-        write_csv(result, save)
-    else:
-        result.write.parquet(save)
+    spark = build_session()
+    with temporary_workspace(spark):
+        result = job(spark, **arguments)
+        if save is None:
+            result.show(truncate=False)
+        elif save.endswith(".csv"):
+            write_csv(result, save)
+        else:
+            result.write.parquet(save)

@@ -1,5 +1,7 @@
 """Parsing, cleaning and guarded arithmetic for measures."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ _NUMBER_TEXT = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?\z"
 
 def to_number(text: ColumnOrName) -> Column:
     """Parse a decimal with optional sign and exponent; ``nan``, ``inf`` and the like are null."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_TEXT) & (F.abs(number) < float("inf")), number)
+    # Only valid text reaches the cast: a failing one raises internally, which is slow.
+    number = F.when(as_column(text).rlike(_NUMBER_TEXT), as_column(text)).cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def nan_to_null(value: ColumnOrName) -> Column:

@@ -58,11 +58,17 @@ def horizon_hours(init: ColumnOrName, target: ColumnOrName) -> Column:
 def to_utc(text: ColumnOrName) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` with an optional ``T``, ``Z`` or offset; null if unreadable."""
     text = as_column(text)
+    sign = text.substr(20, 1)
+    hours, minutes = (F.concat(sign, text.substr(place, 2)).cast("int") for place in (21, 24))
+    offset = F.when(F.length(text) > 20, hours * 60 + minutes).otherwise(0)
     clock_time = text.substr(1, 19).try_cast("timestamp_ntz")
-    offset = text.substr(21, 2).try_cast("int") * 60 + text.substr(24, 2).try_cast("int")
-    correction = F.when(text.substr(20, 1) == "+", -offset).otherwise(offset)
-    in_utc = F.when(F.length(text) <= 20, clock_time).otherwise(add_minutes(clock_time, correction))
-    return F.when(text.rlike(_TIME_TEXT), in_utc)
+    return F.when(text.rlike(_TIME_TEXT), add_minutes(clock_time, -offset))
+
+
+def without_zone(instant_column: ColumnOrName) -> Column:
+    """A zoned ``timestamp`` as the zone-less UTC time of the same instant."""
+    one_microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return instant("1970-01-01") + one_microsecond * F.unix_micros(instant_column)
 
 
 def utc_text(time: ColumnOrName) -> Column:

@@ -240,27 +240,46 @@ def overwrite_zero_horizon(forecasts: DataFrame, keys: Sequence[str] = ()) -> Da
     return _replace_zero_horizon(forecasts, keys, keep_own=False, max_gap_mins=None)
 
 
-def _replace_zero_horizon(
-    forecasts: DataFrame, keys: Sequence[str], keep_own: bool, max_gap_mins: int | None
-) -> DataFrame:
-    quantiles = quantiles_of(forecasts)
-    horizon = F.col("horizon_mins")
+def stale_zero_horizons(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The runs whose horizon 0 would be backfilled with a forecast made for another period."""
+    source = F.col("previous.init_time")
+    return (
+        _handovers(forecasts, keys)
+        .select(
+            *keys,
+            "init_time",
+            source.alias("source_init_time"),
+            minutes_between(source, "init_time").alias("age_mins"),
+            "previous.pred",
+        )
+        .filter((F.col("age_mins") != PERIOD_MINS) & F.col("pred").isNotNull())
+    )
+
+
+def _handovers(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per run: its ``own_`` horizon 0 values and the ``previous`` run's 30-minute ones."""
+    quantiles, horizon = quantiles_of(forecasts), F.col("horizon_mins")
     runs = forecasts.groupBy(*keys, "init_time").agg(
         *[F.max(F.when(horizon == 0, F.col(name))).alias(f"own_{name}") for name in quantiles],
         *[F.max(F.when(horizon == PERIOD_MINS, F.col(name))).alias(name) for name in quantiles],
     )
+    return with_previous(runs, keys, "init_time", ["init_time", *quantiles])
+
+
+def _replace_zero_horizon(
+    forecasts: DataFrame, keys: Sequence[str], keep_own: bool, max_gap_mins: int | None
+) -> DataFrame:
     previous = F.col("previous")
     if max_gap_mins is not None:
         gap = minutes_between(previous["init_time"], "init_time")
         previous = F.when(gap <= max_gap_mins, previous)
     filled = [
         (F.coalesce(previous[name], f"own_{name}") if keep_own else previous[name]).alias(name)
-        for name in quantiles
+        for name in quantiles_of(forecasts)
     ]
-    zero = with_previous(runs, keys, "init_time", ["init_time", *quantiles]).select(
-        *keys, "init_time", F.lit(0).alias("horizon_mins"), *filled
-    )
-    return forecasts.filter(horizon != 0).select(*zero.columns).unionByName(zero)
+    horizon = F.lit(0).alias("horizon_mins")
+    zero = _handovers(forecasts, keys).select(*keys, "init_time", horizon, *filled)
+    return forecasts.filter(F.col("horizon_mins") != 0).select(*zero.columns).unionByName(zero)
 
 
 def one_side(paired: DataFrame, side: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -65,14 +65,9 @@ def pivot_quantiles(
 
     A run and horizon without any value gives no row.
     """
-    quantile = F.col("quantile_name")
-    return (
-        stacked.filter(F.col("value").isNotNull() & quantile.isin(*QUANTILES))
-        .groupBy(*keys, "init_time", "horizon_mins")
-        .agg(
-            *[
-                F.min_by("value", F.when(quantile == name, as_column(order))).alias(name)
-                for name in QUANTILES
-            ]
-        )
-    )
+    place = F.when(F.col("value").isNotNull(), as_column(order))
+    firsts = [
+        F.min_by("value", F.when(F.col("quantile_name") == name, place)).alias(name)
+        for name in QUANTILES
+    ]
+    return drop_empty_rows(stacked.groupBy(*keys, "init_time", "horizon_mins").agg(*firsts))

@@ -7,7 +7,7 @@ like any other unless it is filtered out first or an option says otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import for_ranking, percent_of
@@ -65,14 +65,21 @@ def region_summary(regions: DataFrame) -> DataFrame:
 
 def top_regions(summary: DataFrame, count: int = 10) -> DataFrame:
     """The regions of ``region_summary`` with the highest mean generation, ranked from 1."""
-    order = [for_ranking("mean_generation_mw").desc_nulls_last(), F.col("gsp_id")]
-    rank_no = F.row_number().over(Window.orderBy(*order)).alias("rank_no")
-    leaders = summary.orderBy(*order).limit(count)
-    return leaders.select(rank_no, "gsp_id", "mean_generation_mw", "capacity_factor")
+    mean = for_ranking("mean_generation_mw")
+    order = F.struct(mean.isNull(), -mean, "gsp_id").alias("order")
+    figures = ["gsp_id", "mean_generation_mw", "capacity_factor"]
+    return (
+        summary.select(order, *figures)
+        .orderBy("order")
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("leaders"))
+        .select(F.posexplode("leaders"))
+        .select((F.col("pos") + 1).alias("rank_no"), *[f"col.{name}" for name in figures])
+    )
 
 
 def top_n_contribution(
-    summary: DataFrame, sizes: Sequence[int] = TOP_GROUPS, include_national: bool = True
+    summary: DataFrame, include_national: bool = True, sizes: Sequence[int] = TOP_GROUPS
 ) -> DataFrame:
     """The share of summed mean generation that the top regions hold, for each group size."""
     mean = F.col("mean_generation_mw")
@@ -163,7 +170,7 @@ def grid_monthly_profile(times: DataFrame) -> DataFrame:
 def grid_yearly_profile(times: DataFrame) -> DataFrame:
     """The mean of ``total_by_time`` in each year present, and its change from the one before."""
     years = _mean_totals(times, F.year("datetime_gmt").alias("year_no"))
-    return year_on_year(years, "mean_total_mw", "change_mw", "change_pct")
+    return year_on_year(years, {"mean_total_mw": ("change_mw", "change_pct")})
 
 
 def grid_extremes(times: DataFrame) -> DataFrame:

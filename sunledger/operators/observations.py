@@ -4,14 +4,20 @@ A reading's ``datetime_gmt`` is the end of its period.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import percent_of
-from sunledger.functions.times import Moment, add_minutes, as_utc, date_of, instant, minutes_between
-from sunledger.operators.series import asof_join, with_next, with_position
+from sunledger.functions.times import (
+    Moment,
+    add_minutes,
+    date_of,
+    instant,
+    minutes_between,
+    week_index,
+)
+from sunledger.operators.series import with_next, with_position
 from sunledger.schemas import (
     END,
     NATIONAL_GSP_ID,
@@ -21,11 +27,6 @@ from sunledger.schemas import (
     REGION,
     START,
 )
-from sunledger.session import shuffle_partitions
-
-USABLE_STATUSES = ("ok", "seeded")
-
-_STEPS_PER_CHUNK = 1024
 
 
 def latest_readings(readings: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
@@ -40,14 +41,6 @@ def latest_readings(readings: DataFrame, keys: Sequence[str] = REGION) -> DataFr
     )
 
 
-def latest_readings_with_copies(readings: DataFrame) -> DataFrame:
-    """``latest_readings`` per region, with the number of ``copies`` in which each landed."""
-    revisions = readings.groupBy(*REGION, "datetime_gmt", "updated_gmt").agg(
-        *[F.max(name).alias(name) for name in READING_MEASURES], F.count("*").alias("copies")
-    )
-    return latest_readings(revisions).drop("updated_gmt")
-
-
 def normalise_actuals(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Landed readings as observed periods with a start and an end."""
     return latest_readings(readings, keys).select(
@@ -58,82 +51,43 @@ def normalise_actuals(readings: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
-def region_status(readings: DataFrame, start: Moment) -> DataFrame:
-    """Whether each region of ``latest_readings_with_copies`` can fill a grid from ``start``.
+def trim_unbroken_stretches(readings: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
+    """Drop the readings inside unbroken stretches of known generation, which are most of them.
 
-    ``repeated``: a valid reading landed twice, so the feed is not trusted. ``ok``: it has a
-    reading at the start. ``seeded``: it has one a period later. ``unseeded``: it has neither.
+    What is left says whether it ``is_good`` and whether a good reading ``follows`` in time.
     """
-    time = F.col("datetime_gmt")
-    status = (
-        F.when(F.max("copies") > 1, "repeated")
-        .when(F.bool_or(time == instant(start)), "ok")
-        .when(F.bool_or(time == add_minutes(instant(start), PERIOD_MINS)), "seeded")
-        .otherwise("unseeded")
-    )
-    return readings.groupBy(*REGION).agg(status.alias("status"))
-
-
-def seed_grid_start(readings: DataFrame, start: Moment) -> DataFrame:
-    """Where a region has no reading at ``start``, copy back the one a period later."""
-    first, second = instant(start), add_minutes(instant(start), PERIOD_MINS)
-    seeds = (
-        readings.filter(F.col("datetime_gmt").isin(first, second))
-        .withColumn("_earliest", F.min("datetime_gmt").over(Window.partitionBy(*REGION)))
-        .filter(F.col("_earliest") == second)
-        .withColumn("datetime_gmt", first)
-    )
-    return readings.unionByName(seeds.drop("_earliest"))
+    good_time = F.when(F.col("generation_mw").isNotNull(), F.col("datetime_gmt"))
+    week = Window.partitionBy(*keys, "_week").orderBy("datetime_gmt")
 
+    def adjoin(earlier: Column, later: Column) -> Column:
+        return F.coalesce(minutes_between(earlier, later) <= PERIOD_MINS, F.lit(False))
 
-def region_time_grid(
-    regions: DataFrame, start: Moment, end: Moment, step_mins: int = PERIOD_MINS
-) -> DataFrame:
-    """Each row of ``regions`` at every ``datetime_gmt`` from ``start`` through ``end``.
-
-    Chunks of time are spread over tasks before they are expanded into steps.
-    """
-    last_step = (as_utc(end) - as_utc(start)) // timedelta(minutes=step_mins)
-    if last_step < 0:
-        raise ValueError(f"the grid would end at {end}, before its start at {start}")
-    chunks = F.sequence(F.lit(0), F.lit(last_step), F.lit(_STEPS_PER_CHUNK))
-    steps = F.sequence("_chunk", F.least(F.col("_chunk") + _STEPS_PER_CHUNK - 1, F.lit(last_step)))
-    time = add_minutes(instant(start), F.col("_step").cast("long") * step_mins)
     return (
-        regions.withColumn("_chunk", F.explode(chunks))
-        .repartition(shuffle_partitions(regions.sparkSession), *REGION, "_chunk")
-        .withColumn("_step", F.explode(steps))
-        .select(time.alias("datetime_gmt"), *regions.columns)
+        readings.withColumn("_week", week_index("datetime_gmt"))
+        .select(
+            *keys,
+            "datetime_gmt",
+            good_time.isNotNull().alias("is_good"),
+            adjoin(good_time, F.lead(good_time).over(week)).alias("follows"),
+            adjoin(F.lag(good_time).over(week), good_time).alias("_preceded"),
+        )
+        .filter(~(F.col("follows") & F.col("_preceded")))
+        .drop("_preceded")
     )
 
 
-def asof_fill_grid(readings: DataFrame, grid: DataFrame) -> DataFrame:
-    """Give each grid cell the measures of its region's latest reading at or before it."""
-    return asof_join(grid, readings, REGION, "datetime_gmt", READING_MEASURES)
-
-
-def build_region_grid(
-    readings: DataFrame, statuses: DataFrame, start: Moment, end: Moment
-) -> DataFrame:
-    """A dense half-hourly grid of the regions in ``statuses``; unusable ones are all 0."""
-    grid = asof_fill_grid(seed_grid_start(readings, start), region_time_grid(statuses, start, end))
-    usable = F.col("status").isin(*USABLE_STATUSES)
-    measures = [F.when(usable, F.col(name)).otherwise(0.0).alias(name) for name in READING_MEASURES]
-    return grid.select("datetime_gmt", *REGION, *measures, "status")
-
-
-def outages(readings: DataFrame, until: Moment, keys: Sequence[str] = REGION) -> DataFrame:
+def outages(trimmed: DataFrame, until: Moment, keys: Sequence[str] = REGION) -> DataFrame:
     """The stretches of more than a period without known generation, watched ``until`` some time.
 
-    ``null_readings`` counts the readings inside a stretch that came without a value. The valid
-    ``readings`` are read twice.
+    ``null_readings`` counts the readings inside a stretch that came without a value. The input
+    comes from ``trim_unbroken_stretches`` and is read twice.
     """
-    numbered = with_position(readings, keys, "datetime_gmt")
-    good = numbered.filter(F.col("generation_mw").isNotNull()).drop("generation_mw")
+    good = with_position(trimmed, keys, "datetime_gmt").filter("is_good")
     resumed = F.col("next.datetime_gmt")
     resumed_position = F.coalesce("next.position", F.col("positions") + 1)
     return (
         with_next(good, keys, "datetime_gmt", ["datetime_gmt", "position"])
+        .filter(~F.col("follows"))
         .select(
             *keys,
             F.col("datetime_gmt").alias("last_good_time"),

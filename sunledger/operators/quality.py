@@ -16,7 +16,7 @@ EXPECTED_HOURS = (0, 48)
 def find_gaps(
     inits: DataFrame, keys: Sequence[str] = (), cadence_mins: int = PERIOD_MINS
 ) -> DataFrame:
-    """Of distinct inits, those not followed exactly one cadence later, each series' last included."""
+    """Of distinct inits, those not followed one cadence later, each series' last included."""
     following = F.col("next.init_time")
     return (
         with_next(inits, keys, "init_time", ["init_time"])

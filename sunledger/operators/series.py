@@ -2,7 +2,7 @@
 
 A plain window over a series would put the main backtest in a single task. These operators run
 their windows inside weekly blocks and connect the blocks through one or two rows of each.
-Times must be non-null and, unless stated otherwise, unique within a series.
+Times must be non-null and unique within a series.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import week_index
-from sunledger.operators.joins import stack
 
 
 def with_previous(
@@ -71,36 +70,3 @@ def with_position(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return blocked.join(offsets, [*keys, "_block"]).select(
         *rows.columns, (F.col("_before") + in_block).alias("position"), "positions"
     )
-
-
-def asof_join(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
-) -> DataFrame:
-    """Give each probe ``columns`` of its series' latest event at or before it, however old.
-
-    The event counts as a whole: a null in it is not repaired from an earlier one. Probes may
-    share a time. Both inputs are read twice.
-    """
-    events = events.select(*keys, time, F.col(time).alias("_at"), *columns)
-    timeline = stack(probes, events).withColumn("_block", week_index(time))
-    event = F.when(F.col("_at").isNotNull(), F.struct("_at", *columns))
-
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*keys, "_block")
-        .agg(*[F.max_by(name, "_at").alias(name) for name in ("_at", *columns)])
-        .select(*keys, "_block", F.last(event, ignorenulls=True).over(earlier).alias("_event"))
-        .filter(F.col("_event").isNotNull())
-        .select(*keys, "_block", F.col("_event._at").alias(time), "_event.*")
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(time, F.col("_at").asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        stack(timeline, carried_in)
-        .withColumn("_event", F.last(event, ignorenulls=True).over(so_far))
-        .filter(F.col("_at").isNull())
-        .select(*probes.columns, *[F.col("_event")[name].alias(name) for name in columns])
-    )

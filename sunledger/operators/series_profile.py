@@ -4,7 +4,7 @@ The input is valid readings. Calendar fields come from the period's end, so a pe
 midnight belongs to the new day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def coverage() -> list[Column]:
 
 
 def capacity_growth() -> Column:
-    """Aggregate: compound growth per calendar year from the first installed capacity to the last."""
+    """Aggregate: growth per calendar year, from the first installed capacity to the last."""
     ratio = F.try_divide(
         F.max_by("installedcapacity_mwp", "datetime_gmt"),
         F.min_by("installedcapacity_mwp", "datetime_gmt"),
@@ -97,20 +97,33 @@ def yearly_energy(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def year_on_year(
-    yearly: DataFrame, figure: str, change: str, change_pct: str, keys: Sequence[str] = ()
+    yearly: DataFrame, changes: Mapping[str, tuple[str, str]], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the absolute and percentage change of ``figure`` from the previous year present."""
-    before = F.lag(figure).over(Window.partitionBy(*keys).orderBy("year_no"))
-    difference = F.col(figure) - before
-    return yearly.withColumns({change: difference, change_pct: percent_of(difference, before)})
+    """Add the changes of some figures from the previous year present.
+
+    ``changes`` maps each figure to the names of its absolute and its percentage change.
+    """
+    figures = [name for name in yearly.columns if name not in (*keys, "year_no")]
+    added = []
+    for figure, (change, change_pct) in changes.items():
+        before = F.get("years", F.col("place") - 1)[figure]
+        difference = F.col("year")[figure] - before
+        added += [difference.alias(change), percent_of(difference, before).alias(change_pct)]
+    return (
+        yearly.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("year_no", *figures))).alias("years"))
+        .select("*", F.posexplode("years").alias("place", "year"))
+        .select(*keys, "year.*", *added)
+    )
 
 
 def energy_changes(yearly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add to ``yearly_energy`` the year-on-year changes of energy and installed capacity."""
-    energy = year_on_year(yearly, "energy_gwh", "energy_change_gwh", "energy_change_pct", keys)
-    return year_on_year(
-        energy, "max_installed_mwp", "capacity_change_mwp", "capacity_change_pct", keys
-    )
+    changes = {
+        "energy_gwh": ("energy_change_gwh", "energy_change_pct"),
+        "max_installed_mwp": ("capacity_change_mwp", "capacity_change_pct"),
+    }
+    return year_on_year(yearly, changes, keys)
 
 
 def _is_lowest(figure: Column, bucket: str, keys: Sequence[str]) -> Column:

@@ -34,6 +34,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("line_no") > 0) & (F.col("line_text") != ""))
 
 
+def pick_fields(lines: DataFrame) -> DataFrame:
+    """Add ``texts``: each line's fields at its ``places``, null where it has no such field."""
+    # A generator keeps the split out of the lambda, where it would be redone for every field.
+    split = lines.withColumn("texts", F.explode(F.array(line_fields())))
+    return split.withColumn("texts", F.transform("places", lambda place: F.get("texts", place)))
+
+
 def bind_by_header(
     lines: DataFrame, headers: DataFrame, keys: Sequence[str], schema: StructType
 ) -> DataFrame:
@@ -43,17 +50,19 @@ def bind_by_header(
     that cannot be read; ``unreadable_fields`` counts those of the latter that are not empty.
     """
     places = [F.array_position(line_fields(), name).cast("int") - 1 for name in schema.names]
-    located = lookup(
-        data_lines(lines), headers.select(*keys, F.array(*places).alias("_places")), keys
-    ).withColumn("_fields", line_fields())
-    texts = {name: F.get("_fields", F.col("_places")[i]) for i, name in enumerate(schema.names)}
-    typed = located.withColumns(
-        {field.name: _PARSERS[field.dataType](texts[field.name]) for field in schema}
-    )
-    unreadable = sum(
-        F.when(F.col(name).isNull() & (text != ""), 1).otherwise(0) for name, text in texts.items()
+    layouts = headers.select(*keys, F.array(*places).alias("places"))
+    texts = F.col("texts")
+    parsed = [
+        _PARSERS[field.dataType](texts[place]).alias(field.name)
+        for place, field in enumerate(schema)
+    ]
+    filled = F.array_size(F.filter(texts, lambda text: text != ""))
+    read = sum(F.col(name).isNotNull().cast("int") for name in schema.names)
+    return (
+        pick_fields(lookup(data_lines(lines), layouts, keys))
+        .select(*keys, "line_no", *parsed, filled.alias("unreadable_fields"))
+        .withColumn("unreadable_fields", F.col("unreadable_fields") - read)
     )
-    return typed.select(*keys, "line_no", *schema.names, unreadable.alias("unreadable_fields"))
 
 
 def parse_model_set(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

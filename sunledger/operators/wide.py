@@ -20,16 +20,20 @@ from sunledger.functions.headers import (
 from sunledger.functions.numbers import to_number
 from sunledger.functions.times import to_utc, utc_text
 from sunledger.operators.joins import lookup
-from sunledger.operators.text_tables import data_lines, header_lines, line_fields
+from sunledger.operators.text_tables import data_lines, header_lines, line_fields, pick_fields
 from sunledger.schemas import QUANTILES
 from sunledger.workspace import pin
 
 
 class WideText(NamedTuple):
-    """Wide files ready to be written. Both frames have the file's keys and ``line_text``."""
+    """Wide files ready to be written: the ``line_text`` of each file's header and of its runs.
+
+    ``inits`` has the keys and ``init_time`` of the runs too, but is far cheaper to compute.
+    """
 
     headers: DataFrame
     runs: DataFrame
+    inits: DataFrame
 
 
 def _with_init(lines: DataFrame) -> DataFrame:
@@ -96,13 +100,8 @@ def strip_wide_quantiles(lines: DataFrame, keys: Sequence[str] = ()) -> DataFram
     layouts = header_lines(lines).select(
         *keys, F.array_compact(F.transform(line_fields(), kept_place)).alias("places")
     )
-    kept = F.transform("places", lambda place: F.get("fields", place))
-    return (
-        lookup(lines.filter(F.col("line_text") != ""), layouts, keys)
-        # A generator keeps the split out of the lambda, where it would be redone for every field.
-        .withColumn("fields", F.explode(F.array(line_fields())))
-        .select(*keys, "line_no", F.array_join(kept, ",", "").alias("line_text"))
-    )
+    kept = pick_fields(lookup(lines.filter(F.col("line_text") != ""), layouts, keys))
+    return kept.select(*keys, "line_no", F.array_join("texts", ",", "").alias("line_text"))
 
 
 def order_wide_columns(
@@ -154,7 +153,7 @@ def pivot_to_wide(
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .select(*keys, "init_time", line.alias("line_text"))
     )
-    return WideText(headers, runs)
+    return WideText(headers, runs, stacked.select(*keys, "init_time"))
 
 
 def pivot_to_wide_strict(stacked: DataFrame, keys: Sequence[str]) -> tuple[WideText, DataFrame]:

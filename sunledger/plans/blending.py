@@ -1,75 +1,23 @@
 """Jobs that combine the forecasts of two models."""
 
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.times import Moment
 from sunledger.operators import blend, combine
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
-from sunledger.operators.forecasts import (
-    drop_empty_rows,
-    filter_init_window,
-    init_within,
-    strip_quantiles,
+from sunledger.operators.forecasts import filter_init_window, strip_quantiles
+from sunledger.plans.blend_steps import (
+    HISTORY_END,
+    POINT_CUTOVER,
+    QUANTILE_CUTOVER,
+    WINDOW_END,
+    WINDOW_START,
+    Blender,
+    variant_runs,
 )
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
-from sunledger.schemas import BACKTEST, DAY_AHEAD, INTRADAY, INTRADAY_NOSAT, LONG_RANGE
-from sunledger.workspace import materialise
-
-# The init window of the current backtest.
-WINDOW_START = "2019-01-01 00:00"
-WINDOW_END = "2024-01-01 00:00"
-# The older releases: from when each blended the intraday model in, and their last init.
-QUANTILE_CUTOVER = "2018-01-01 03:00"
-POINT_CUTOVER = "2020-01-01 03:00"
-HISTORY_END = "2022-08-08 08:00"
-
-RUN_ORDER = ("init_time", "horizon_mins")
-
-
-def align_for_blend(
-    paired: DataFrame, keys: Sequence[str], wanted: Column, weights: Weights
-) -> DataFrame:
-    """Align the ``wanted`` runs and store them, so that the input is scanned only once.
-
-    Where a weight applies is judged on all runs, so the weighted horizons of the others stay too.
-    """
-    needed = paired.filter(wanted | F.col("horizon_mins").isin(list(weights)))
-    return materialise(blend.align_models(needed, keys))
-
-
-def blend_runs(
-    aligned: DataFrame, schedule: DataFrame, keys: Sequence[str], outputs: Outputs
-) -> DataFrame:
-    """Report what each model lacks, blend them and fill the zero horizon."""
-    outputs.reports(missing_before_blend=blend.missing_after_alignment(aligned, keys))
-    blended = blend.blend_forecasts(aligned, schedule, keys)
-    return drop_empty_rows(blend.backfill_zero_horizon(blended, keys))
-
-
-def blend_after_cutover(
-    paired: DataFrame, cutover: Moment, end: Moment, weights: Weights, outputs: Outputs
-) -> DataFrame:
-    """The base alone before ``cutover``, and blended with the overlay from then through ``end``."""
-    wanted = init_within(None, end, include_end=True)
-    aligned = align_for_blend(paired, BACKTEST, wanted, weights)
-    schedule = blend.blend_schedule(aligned, BACKTEST, weights)
-    runs = aligned.filter(wanted)
-    history = drop_empty_rows(blend.one_side(runs, "base", BACKTEST))
-    blended = blend_runs(filter_init_window(runs, cutover, None), schedule, BACKTEST, outputs)
-    return blend.splice_at_cutover(history, blended, cutover)
-
-
-def variant_runs(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """The runs of both intraday variants. Inits that both have are reported."""
-    runs = inputs.table("model_forecasts").filter(F.col("model").isin(INTRADAY, INTRADAY_NOSAT))
-    shared = combine.overlapping_inits(runs, BACKTEST, batch="model", init="init_time")
-    outputs.findings("inits_in_both_variants", shared.select(*BACKTEST, "init_time"), logging.INFO)
-    return runs
+from sunledger.schemas import BACKTEST, DAY_AHEAD, INTRADAY, LONG_RANGE, RUN_ORDER
 
 
 def _with_intraday(spark: SparkSession, input_dir: str, base: str) -> DataFrame:
@@ -85,17 +33,17 @@ def blend_intraday_day_ahead(
     start: Moment = WINDOW_START,
     end: Moment = WINDOW_END,
     weights: Weights = HANDOVER_WEIGHTS,
+    max_gap_mins: int | None = None,
 ) -> DataFrame:
     """Blend intraday into day-ahead forecasts, for the runs from ``start`` until before ``end``.
 
     Intraday is used where it has a value and hands over to day-ahead by ``weights``. Horizon 0
-    comes from the previous run. Rows left without any value are dropped.
+    comes from the previous run, unless that is older than ``max_gap_mins``. Rows left without any
+    value are dropped.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    paired, wanted = _with_intraday(spark, input_dir, DAY_AHEAD), init_within(start, end)
-    aligned = align_for_blend(paired, BACKTEST, wanted, weights)
-    schedule = blend.blend_schedule(aligned, BACKTEST, weights)
-    blended = blend_runs(aligned.filter(wanted), schedule, BACKTEST, outputs)
+    paired = _with_intraday(spark, input_dir, DAY_AHEAD)
+    blended = Blender(outputs, weights, max_gap_mins=max_gap_mins).within(paired, start, end)
     return outputs.export("blended", blended, BACKTEST, RUN_ORDER, "gzip")
 
 
@@ -111,7 +59,7 @@ def blend_with_history(
     """Blend intraday into the long-range model from a cutover on, keeping its earlier history."""
     outputs = Outputs(spark, input_dir, output_dir)
     paired = _with_intraday(spark, input_dir, LONG_RANGE)
-    spliced = blend_after_cutover(paired, cutover, end, weights, outputs)
+    spliced = Blender(outputs, weights).after_cutover(paired, cutover, end)
     return outputs.export("blended", spliced, BACKTEST, RUN_ORDER, "gzip")
 
 
@@ -131,16 +79,8 @@ def blend_with_history_strict(
     """
     outputs = Outputs(spark, input_dir, output_dir)
     central = strip_quantiles(Inputs(spark, input_dir).table("model_forecasts"))
-    paired = materialise(blend.pair_models(central, LONG_RANGE, INTRADAY, BACKTEST))
-    wanted = filter_init_window(paired, None, end, include_end=True)
-    layout = blend.horizon_layout(paired, BACKTEST)
-    dense = materialise(blend.align_densely(wanted, layout, BACKTEST))
-    recent = blend.blend_strict(filter_init_window(dense, cutover, None), weights)
-    spliced = blend.splice_at_cutover(
-        blend.one_side(dense, "base", BACKTEST),
-        blend.overwrite_zero_horizon(recent, BACKTEST),
-        cutover,
-    )
+    paired = blend.pair_models(central, LONG_RANGE, INTRADAY, BACKTEST)
+    spliced = Blender(outputs, weights).strictly_after_cutover(paired, cutover, end)
     return outputs.export("blended", spliced, BACKTEST, RUN_ORDER)
 
 
@@ -160,6 +100,18 @@ def audit_blend(
     return blend.blend_audit(blended, BACKTEST, DAY_AHEAD, INTRADAY)
 
 
+def stale_zero_horizons(
+    spark: SparkSession, input_dir: str, *, start: Moment = WINDOW_START, end: Moment = WINDOW_END
+) -> DataFrame:
+    """List the blended runs whose horizon 0 is borrowed from a run that is not 30 minutes old.
+
+    After a gap the borrowed value was forecast for another time, perhaps for noon instead of
+    midnight. The list shows whether a backtest needs ``max_gap_mins``.
+    """
+    combined = filter_init_window(overlay_forecasts(spark, input_dir), start, end)
+    return blend.stale_zero_horizons(strip_quantiles(combined), BACKTEST)
+
+
 def merge_model_variants(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from sunledger.operators.joins import lookup
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import SERIES
-from sunledger.sources.cube_loads import LatestRunCube, ResumableCube
+from sunledger.sources.cube_loads import GrowingCube
 from sunledger.sources.cubes import read_cube, write_cube
 from sunledger.sources.run_files import ingest_run_files
 
@@ -51,12 +51,12 @@ def resume_cube_compile(
     files and stops; the load is over when one finds nothing to do. The same happens after a crash
     or when the job is run again on the same output. Returns the cell totals of each stored file.
     """
-    path = Outputs(spark, input_dir, output_dir).path("cube")
+    path = Outputs(spark, input_dir, output_dir).path("loads")
     cube = Inputs(spark, input_dir).cube()
-    while ResumableCube(spark, path).load(cube, instalments=max(sittings, 1), stop_after=1):
+    while GrowingCube(spark, path).load(cube, instalments=max(sittings, 1), stop_after=1):
         sittings -= 1
         log.info("stored an instalment in %s", path)
-    return cube_ops.cell_totals(ResumableCube(spark, path).read(), cube_ops.RUN_FILE)
+    return cube_ops.cell_totals(GrowingCube(spark, path).read(), cube_ops.RUN_FILE)
 
 
 def upsert_rerun_files(
@@ -67,14 +67,15 @@ def upsert_rerun_files(
     Nothing of a replaced file survives, not even cells that the rerun lacks. Returns, per run,
     the surviving file, the number of files it replaced and its cell totals.
     """
-    stored = LatestRunCube(spark, Outputs(spark, input_dir, output_dir).path("cube"))
+    stored = GrowingCube(spark, Outputs(spark, input_dir, output_dir).path("loads"))
     cube = Inputs(spark, input_dir).cube()
     run = [*SERIES, "init_time"]
     marked = lookup(cube, cube.groupBy(*run).agg(F.min("file_id").alias("original")), run)
     is_original = F.col("file_id") == F.col("original")
     stored.merge(marked.filter(is_original))
     stored.merge(marked.filter(~is_original))
-    return stored.run_totals()
+    totals = cube_ops.cell_totals(stored.read_latest(), cube_ops.RUN_FILE)
+    return stored.latest_files().join(totals, [*run, "file_id"])
 
 
 def flatten_cube_slabs(

@@ -1,28 +1,24 @@
 """Jobs that produce, extend and publish deliveries."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.numbers import NIGHT_THRESHOLD
-from sunledger.functions.times import Moment, instant
-from sunledger.operators import blend, combine, delivery, hourly, wide
-from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
+from sunledger.functions.times import Moment
+from sunledger.operators import combine, delivery, wide
+from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, pair_cube_models
 from sunledger.operators.cube import select_region_quantiles
 from sunledger.operators.forecasts import init_within, pivot_quantiles
-from sunledger.operators.joins import broadcast_if_few, lookup, stack
+from sunledger.operators.joins import broadcast_if_few, lookup
 from sunledger.operators.observations import normalise_actuals
-from sunledger.plans import blending
-from sunledger.plans.hourly_model import shards_in_mw
+from sunledger.plans.blend_steps import WINDOW_END, WINDOW_START, Blender
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import (
     BACKTEST,
-    CREATED,
     DAY_AHEAD,
-    END,
+    DELIVERY_ORDER,
     HOURLY,
     INTRADAY,
     QUANTILES,
@@ -32,26 +28,11 @@ from sunledger.schemas import (
 from sunledger.sources.publishing import publish_versioned
 from sunledger.workspace import pin
 
-DELIVERY_ORDER = (CREATED, END)
 
-
-def _blend_cube(
-    cells: DataFrame, keys: Sequence[str], wanted: Column, weights: Weights, outputs: Outputs
-) -> tuple[DataFrame, DataFrame]:
-    """The ``wanted`` day-ahead runs of a cube, and their blend with its intraday runs."""
-    paired = blend.pair_cube_models(cells, DAY_AHEAD, INTRADAY, keys)
-    aligned = blending.align_for_blend(paired, keys, wanted, weights)
-    schedule = blend.blend_schedule(aligned, keys, weights, needs_value=True)
-    runs = aligned.filter(wanted).select(*keys, "init_time").distinct()
-    return runs, blending.blend_runs(aligned.filter(wanted), schedule, keys, outputs)
-
-
-def national_delivery(
-    inputs: Inputs, start: Moment, end: Moment, weights: Weights, outputs: Outputs
-) -> DataFrame:
+def national_delivery(inputs: Inputs, blender: Blender, start: Moment, end: Moment) -> DataFrame:
     """The blended national delivery of the raw runs made from ``start`` until before ``end``."""
     cells, actuals = select_region_quantiles(inputs.cube()), inputs.national_actuals()
-    _, blended = _blend_cube(cells, BACKTEST, init_within(start, end), weights, outputs)
+    blended = blender.within(pair_cube_models(cells, DAY_AHEAD, INTRADAY, BACKTEST), start, end)
     return delivery.format_delivery(blended, actuals, BACKTEST)
 
 
@@ -71,9 +52,10 @@ def backtest_to_delivery(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    start: Moment = blending.WINDOW_START,
-    end: Moment = blending.WINDOW_END,
+    start: Moment = WINDOW_START,
+    end: Moment = WINDOW_END,
     weights: Weights = HANDOVER_WEIGHTS,
+    max_gap_mins: int | None = None,
 ) -> DataFrame:
     """Turn raw intraday and day-ahead runs into the blended national delivery.
 
@@ -82,7 +64,8 @@ def backtest_to_delivery(
     capacity or without any value are dropped. Each backtest is written as gzip CSV.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    formatted = national_delivery(inputs, start, end, weights, outputs)
+    blender = Blender(outputs, weights, needs_value=True, max_gap_mins=max_gap_mins)
+    formatted = national_delivery(inputs, blender, start, end)
     return outputs.export("delivery", formatted, BACKTEST, DELIVERY_ORDER, "gzip")
 
 
@@ -91,9 +74,10 @@ def regional_backtest_to_delivery(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    start: Moment = blending.WINDOW_START,
-    end: Moment = blending.WINDOW_END,
+    start: Moment = WINDOW_START,
+    end: Moment = WINDOW_END,
     weights: Weights = HANDOVER_WEIGHTS,
+    max_gap_mins: int | None = None,
 ) -> DataFrame:
     """Produce the blended delivery of every region at once, each with its own capacity.
 
@@ -101,11 +85,15 @@ def regional_backtest_to_delivery(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     cube, readings, keys = inputs.cube(), inputs.table("region_readings"), [*BACKTEST, *REGION]
-    runs, blended = _blend_cube(cube, keys, init_within(start, end), weights, outputs)
-    runs = pin(runs)
+    blender = Blender(outputs, weights, keys, needs_value=True, max_gap_mins=max_gap_mins)
+    paired = pair_cube_models(cube, DAY_AHEAD, INTRADAY, keys)
+    aligned, schedule = blender.align(paired, init_within(start, end))
+
+    runs = pin(aligned.select(*keys, "init_time").distinct())
     actuals = _actuals_at_inits(readings, runs)
-    outputs.reports(runs_without_capacity=delivery.runs_without_capacity(runs, actuals, keys))
-    return outputs.table("delivery", delivery.format_delivery(blended, actuals, keys))
+    outputs.findings("runs_without_capacity", delivery.runs_without_capacity(runs, actuals, keys))
+    formatted = delivery.format_delivery(blender.blend(aligned, schedule), actuals, keys)
+    return outputs.table("delivery", formatted)
 
 
 def format_wide_delivery(
@@ -159,38 +147,6 @@ def format_quantile_delivery(
     return outputs.export("delivery", formatted, SERIES, DELIVERY_ORDER, "gzip")
 
 
-def legacy_shards_to_delivery(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    cutover: Moment = blending.QUANTILE_CUTOVER,
-    end: Moment = blending.HISTORY_END,
-    weights: Weights = HANDOVER_WEIGHTS,
-    night_threshold: float = NIGHT_THRESHOLD,
-) -> DataFrame:
-    """Rebuild the older release: the hourly model, blended with intraday from a cutover on.
-
-    The shards become half-hourly MW. Both intraday variants are merged, and where they differ the
-    run with satellite input is used. The result is the older quantile delivery, with a flag for
-    the runs from the cutover on.
-    """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    actuals = inputs.national_actuals()
-    shards = hourly.identify_shards(inputs.table("shard_rows"))
-    base = shards_in_mw(shards, actuals, night_threshold)
-    merged = combine.union_distinct(blending.variant_runs(inputs, outputs), BACKTEST, INTRADAY)
-    forecasts = stack(
-        base.withColumns({"model": F.lit(HOURLY), "run_id": F.lit(0)}),
-        combine.one_run_per_init(merged, BACKTEST, INTRADAY).withColumn("model", F.lit(INTRADAY)),
-    )
-    paired = blend.pair_models(forecasts, HOURLY, INTRADAY, BACKTEST)
-    spliced = blending.blend_after_cutover(paired, cutover, end, weights, outputs)
-    formatted = delivery.format_probabilistic(spliced, actuals, BACKTEST)
-    flagged = formatted.withColumn("blended", F.col(CREATED) >= instant(cutover))
-    return outputs.export("delivery", flagged, BACKTEST, DELIVERY_ORDER, "gzip")
-
-
 def append_delivery_batches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,10 +10,9 @@ from sunledger.operators.delivery import unnormalise
 from sunledger.operators.forecasts import stack_quantiles, strip_quantiles
 from sunledger.operators.hourly import FOLD_YEARS, HORIZON_HOURS
 from sunledger.operators.wide import pivot_to_wide
-from sunledger.plans.blending import RUN_ORDER
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
-from sunledger.schemas import BACKTEST, HOURLY
+from sunledger.schemas import BACKTEST, HOURLY, RUN_ORDER
 from sunledger.sources.text_files import write_wide_csv
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.files import Location
 from sunledger.operators.cube import central_forecasts, derive_horizon_mins
 from sunledger.operators.forecasts import first_stored
 from sunledger.operators.joins import broadcast_if_few
@@ -13,7 +14,6 @@ from sunledger.operators.scoring import forecast_errors, join_actuals, known_err
 from sunledger.schemas import BACKTEST, CREATED, CUBE, END, INPUT_TABLES, NATIONAL_GSP_ID, REGION
 from sunledger.sources import landed
 from sunledger.sources.cubes import read_cube
-from sunledger.sources.files import Location
 from sunledger.sources.tables import conform, read_table, table_path
 
 
@@ -74,10 +74,6 @@ class Inputs:
         """The valid reading of every region and period."""
         return latest_readings(self.table("region_readings")).drop("updated_gmt")
 
-    def national_readings(self) -> DataFrame:
-        """The valid national reading of every period."""
-        return latest_readings(self.table("national_readings"), keys=()).drop("updated_gmt")
-
     def national_actuals(self) -> DataFrame:
         """Observed national periods for joining; broadcast if the landed row count allows it."""
         readings = self.table("national_readings")

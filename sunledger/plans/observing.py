@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment
-from sunledger.operators import observations
+from sunledger.operators import grid, observations
 from sunledger.operators.joins import side_by_side
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
@@ -47,19 +47,19 @@ def build_region_grid(
     """
     outputs = Outputs(spark, input_dir, output_dir)
     landed = Inputs(spark, input_dir).table("region_readings")
-    readings = materialise(observations.latest_readings_with_copies(landed))
+    readings = materialise(grid.latest_readings_with_copies(landed))
     first, last = _time_range(readings)
     start, end = start or first, end or last
 
-    statuses = observations.region_status(readings, start)
+    statuses = grid.region_status(readings, start)
     if expected_regions:
         expected = spark.createDataFrame([(region,) for region in expected_regions], "gsp_id long")
         statuses = side_by_side(statuses, expected, keys=REGION).fillna({"status": "unseeded"})
     statuses = pin(statuses)
-    unusable = statuses.filter(~F.col("status").isin(*observations.USABLE_STATUSES))
+    unusable = statuses.filter(~F.col("status").isin(*grid.USABLE_STATUSES))
     outputs.findings("unusable_regions", unusable)
 
-    return outputs.table("grid", observations.build_region_grid(readings, statuses, start, end))
+    return outputs.table("grid", grid.build_region_grid(readings, statuses, start, end))
 
 
 def reading_outages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def reading_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     A region that stops before the table's last time has an open stretch up to then.
     """
     readings = Inputs(spark, input_dir).region_readings()
-    readings = materialise(readings.select(*REGION, "datetime_gmt", "generation_mw"))
-    return observations.outages(readings, until=_time_range(readings)[1])
+    trimmed = materialise(observations.trim_unbroken_stretches(readings))
+    return observations.outages(trimmed, until=_time_range(trimmed)[1])
 
 
 def national_against_regions(spark: SparkSession, input_dir: str) -> DataFrame:

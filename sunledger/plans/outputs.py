@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.files import Location
+from sunledger.session import run_together
 from sunledger.sources.csv_files import read_csv, write_csv
-from sunledger.sources.files import Location
-from sunledger.workspace import fresh_folder, pin, save_table
+from sunledger.workspace import fresh_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,10 @@ class Outputs:
 
     def quarantine(self, rows: DataFrame) -> DataFrame:
         """Set rows aside as a table, so that they can be repaired and loaded again."""
-        return self.table("quarantine", rows)
+        stored = self.table("quarantine", rows)
+        if not stored.isEmpty():
+            log.warning("some input was set aside; see %s", self.path("quarantine.parquet"))
+        return stored
 
     def csv(
         self,
@@ -75,21 +78,16 @@ class Outputs:
 
     def reports(self, **tables: DataFrame) -> None:
         """Write each table as CSV under ``reports/``. They are independent, so they run at once."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            running = [
-                pool.submit(
-                    inheritable_thread_target(self._spark)(write_csv),
-                    rows,
-                    self.path(f"reports/{name}"),
-                )
-                for name, rows in tables.items()
-            ]
-            for report in running:
-                report.result()
+        writes = [partial(self._report, name, rows) for name, rows in tables.items()]
+        run_together(self._spark, *writes)
 
     def findings(self, name: str, rows: DataFrame, level: int = logging.WARNING) -> None:
         """Write a report of things that need attention, and log it unless it is empty."""
-        rows, path = pin(rows), self.path(f"reports/{name}")
-        write_csv(rows, path)
-        if example := rows.first():
+        path = self._report(name, rows)
+        if example := read_csv(self._spark, path, rows.schema).first():
             log.log(level, "%s, such as %s; see %s", name.replace("_", " "), example.asDict(), path)
+
+    def _report(self, name: str, rows: DataFrame) -> str:
+        path = self.path(f"reports/{name}")
+        write_csv(rows, path)
+        return path

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sunledger.functions.numbers import capacity_utilisation
 from sunledger.operators import grid_profile, series_profile
 from sunledger.operators.joins import side_by_side, stack
+from sunledger.operators.observations import latest_readings
 from sunledger.plans.inputs import Inputs
+from sunledger.plans.observing import build_region_grid
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import NATIONAL_GSP_ID, READING_MEASURES, REGION
 from sunledger.workspace import materialise, pin
@@ -28,13 +30,15 @@ def _require_rows(rows: DataFrame, what: str) -> DataFrame:
     return rows
 
 
-def _grid_report(grid: DataFrame, outputs: Outputs) -> DataFrame:
+def _grid_report(grid: DataFrame, include_national: bool, outputs: Outputs) -> DataFrame:
+    if not include_national:
+        grid = grid.filter(F.col("gsp_id") != NATIONAL_GSP_ID)
     regions = _require_rows(pin(grid_profile.region_totals(grid)), "regional readings")
     times = pin(grid_profile.total_by_time(grid))
     summary = grid_profile.region_summary(regions)
     outputs.reports(
         top_regions=grid_profile.top_regions(summary),
-        top_region_shares=grid_profile.top_n_contribution(summary),
+        top_region_shares=grid_profile.top_n_contribution(summary, include_national),
         yearly_change=grid_profile.grid_yearly_profile(times),
     )
     return grid_profile.grid_overview(regions, times)
@@ -47,14 +51,17 @@ def national_generation_report(
 
     Returns one row. Summary statistics and yearly energy are written as reports.
     """
-    readings = materialise(Inputs(spark, input_dir).national_readings())
-    _require_rows(readings, "national readings")
+    landed = _require_rows(Inputs(spark, input_dir).table("national_readings"), "national readings")
+    valid = latest_readings(landed, keys=()).withColumn("gsp_id", F.lit(NATIONAL_GSP_ID))
+    readings = materialise(valid.drop("updated_gmt"))
+    yearly = series_profile.yearly_energy(readings, REGION)
     Outputs(spark, input_dir, output_dir).reports(
-        summary_statistics=series_profile.describe_series(readings),
-        yearly_energy=series_profile.energy_changes(series_profile.yearly_energy(readings)),
+        summary_statistics=series_profile.describe_series(readings, REGION),
+        yearly_energy=series_profile.energy_changes(yearly, REGION),
     )
-    extremes = series_profile.series_extremes(readings)
-    return side_by_side(series_profile.series_overview(readings), extremes).select(
+    overview = series_profile.series_overview(readings)
+    extremes = series_profile.series_extremes(readings, REGION).drop(*REGION)
+    return side_by_side(overview, extremes).select(
         "first_start", "last_end", "periods", "annual_growth", *extremes.columns, "daylight_hours"
     )
 
@@ -71,10 +78,25 @@ def regional_generation_report(
     Returns one row. The leading regions and yearly totals are written as reports. Region 0 is the
     national estimate, so with ``include_national`` totals count generation about twice.
     """
-    readings = _readings(spark, input_dir)
-    if not include_national:
-        readings = readings.filter(F.col("gsp_id") != NATIONAL_GSP_ID)
-    return _grid_report(materialise(readings), Outputs(spark, input_dir, output_dir))
+    outputs = Outputs(spark, input_dir, output_dir)
+    return _grid_report(materialise(_readings(spark, input_dir)), include_national, outputs)
+
+
+def filled_grid_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    include_national: bool = True,
+) -> DataFrame:
+    """Build and store the regional grid, then profile it as its users will find it.
+
+    The figures are those of ``regional_generation_report``. Set beside each other, the two show
+    what carrying readings forward and zeroing unusable regions does to the data.
+    """
+    outputs = Outputs(spark, input_dir, output_dir)
+    grid = build_region_grid(spark, input_dir, outputs.folder)
+    return _grid_report(grid, include_national, outputs)
 
 
 def reading_calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -100,11 +122,12 @@ def region_capacity_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 def yearly_energy_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give yearly energy, utilisation and capacity with their changes, for both feeds."""
     inputs, keys = Inputs(spark, input_dir), ["feed", *REGION]
-    readings = stack(
-        inputs.national_readings().withColumn("feed", F.lit("national")),
-        inputs.region_readings().withColumn("feed", F.lit("regional")),
+    landed = stack(
+        inputs.table("national_readings").withColumn("feed", F.lit("national")),
+        inputs.table("region_readings").withColumn("feed", F.lit("regional")),
     )
-    return series_profile.energy_changes(series_profile.yearly_energy(readings, keys), keys)
+    yearly = series_profile.yearly_energy(latest_readings(landed, keys), keys)
+    return series_profile.energy_changes(yearly, keys)
 
 
 def region_monthly_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -133,8 +156,8 @@ def top_region_shares(
     """Give the leading regions' share of generation, with and without the national estimate."""
     summary = pin(_summary(_readings(spark, input_dir)))
     return stack(
-        grid_profile.top_n_contribution(summary, sizes, include_national=True),
-        grid_profile.top_n_contribution(summary, sizes, include_national=False),
+        grid_profile.top_n_contribution(summary, include_national=True, sizes=sizes),
+        grid_profile.top_n_contribution(summary, include_national=False, sizes=sizes),
     )
 
 

@@ -7,16 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.files import Location
 from sunledger.functions.times import Moment, as_utc
 from sunledger.operators import combine, quality, scoring
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
 from sunledger.operators.joins import lookup, side_by_side
-from sunledger.plans.blending import WINDOW_END, WINDOW_START
+from sunledger.plans.blend_steps import WINDOW_END, WINDOW_START, Blender
 from sunledger.plans.delivering import national_delivery
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, CREATED, SERIES
-from sunledger.sources.files import Location
 from sunledger.sources.publishing import publish_versioned
 from sunledger.workspace import pin
 
@@ -117,6 +117,7 @@ def release_backtest(
     start: Moment = WINDOW_START,
     end: Moment = WINDOW_END,
     weights: Weights = HANDOVER_WEIGHTS,
+    max_gap_mins: int | None = None,
 ) -> DataFrame:
     """Blend raw runs, extend the earlier delivery with them, then check, score and publish it.
 
@@ -133,10 +134,15 @@ def release_backtest(
         "model": model,
         "window": [as_utc(start).isoformat(), as_utc(end).isoformat()],
         "weights": sorted(weights.items()),
+        "max_gap_mins": max_gap_mins,
     }
     stages = _Stages(spark, input_dir, outputs.folder, settings)
 
-    new = stages.run("1_blend", lambda stage: national_delivery(inputs, start, end, weights, stage))
+    def blend(stage: Outputs) -> DataFrame:
+        blender = Blender(stage, weights, needs_value=True, max_gap_mins=max_gap_mins)
+        return national_delivery(inputs, blender, start, end)
+
+    new = stages.run("1_blend", blend)
     delivery = stages.run("2_extend", lambda stage: _extend(new, inputs, model, stage))
     gaps = stages.run("3_check_gaps", lambda stage: _check_gaps(delivery, stage))
     scores = stages.run("4_score", lambda stage: _score(delivery, inputs, stage))

@@ -1,4 +1,10 @@
--- uses: national, regional
+WITH valid AS (
+    SELECT feed, gsp_id, datetime_gmt, nullif(COLUMNS('_mw'), 'NaN')
+    FROM (SELECT 'national' AS feed, * FROM national_readings
+          UNION ALL SELECT 'regional', * FROM region_readings)
+    QUALIFY row_number() OVER (PARTITION BY feed, gsp_id, datetime_gmt
+                               ORDER BY updated_gmt DESC) = 1
+)
 SELECT *, energy_gwh - lag(energy_gwh) OVER series AS energy_change_gwh,
        100 * energy_change_gwh / nullif(lag(energy_gwh) OVER series, 0) AS energy_change_pct,
        max_installed_mwp - lag(max_installed_mwp) OVER series AS capacity_change_mwp,
@@ -8,7 +14,5 @@ FROM (SELECT feed, gsp_id, year(datetime_gmt)::INT AS year_no,
              avg(generation_mw) AS mean_generation_mw,
              avg(100 * generation_mw / nullif(capacity_mwp, 0)) AS mean_utilisation,
              max(installedcapacity_mwp) AS max_installed_mwp
-      FROM (SELECT 'national' AS feed, * FROM national
-            UNION ALL BY NAME SELECT 'regional' AS feed, * FROM regional)
-      GROUP BY feed, gsp_id, year_no)
+      FROM valid GROUP BY feed, gsp_id, year_no)
 WINDOW series AS (PARTITION BY feed, gsp_id ORDER BY year_no)

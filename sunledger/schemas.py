@@ -38,6 +38,10 @@ DELIVERY_MEASURES = ("capacity_mwp", *DELIVERY_NAMES.values())
 DELIVERY_COLUMNS = (*DELIVERY_TIMES, *DELIVERY_MEASURES)
 READING_MEASURES = ("generation_mw", "capacity_mwp", "installedcapacity_mwp")
 
+# The row order of written forecast tables and deliveries.
+RUN_ORDER = ("init_time", "horizon_mins")
+DELIVERY_ORDER = (CREATED, END)
+
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()

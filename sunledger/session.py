@@ -1,9 +1,10 @@
-"""Creating a Spark session and sending code to its workers."""
+"""Creating a Spark session and giving it work."""
 
 import sys
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -37,6 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that one's last stages do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def shipped(function: Callable) -> Callable:
     """Have ``function`` and its module's helpers travel with the task.
 

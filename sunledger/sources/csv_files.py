@@ -4,16 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from sunledger.schemas import TEXT
+from sunledger.schemas import TEXT, TIME, layout
+from sunledger.sources.tables import conform
 
-_FORMAT = {
-    "header": True,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss'+00:00'",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_FORMAT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss'+00:00'"
 
 
 def _text_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -51,17 +48,21 @@ def write_csv(
     rows = encode_keys(rows, keys)
     if order:
         rows = sort_forecasts(rows, keys, order)
-    rows.write.partitionBy(*keys).options(**_FORMAT, compression=compression).csv(path)
+    writer = rows.write.partitionBy(*keys).options(**_FORMAT, timestampNTZFormat=_TIME_FORMAT)
+    writer.csv(path, compression=compression)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
     """Scan files in this library's CSV format. A wrong header or a malformed line is an error."""
+    # Times are read as zoned ones, for which Spark has a far faster parser than for a pattern.
+    zoned = {field.name: TimestampType() for field in schema if field.dataType == TIME}
+    stored = layout(**{field.name: field.dataType for field in schema} | zoned)
     strict = {"mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**_FORMAT, **strict, **options).csv(path)
+    return conform(spark.read.options(**_FORMAT, **strict, **options).csv(path, stored), schema)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Read back what ``write_csv`` wrote; ``schema`` includes the keys."""
-    return decode_keys(scan_csv(spark, path, schema), keys).select(*schema.names)
+    return decode_keys(scan_csv(spark, path, schema), keys)

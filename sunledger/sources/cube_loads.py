@@ -1,112 +1,99 @@
-"""Stored cubes that are added to over time: by resumable loads, or by reruns."""
+"""A stored cube that grows by loads: resumable ones, and late reruns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.cube import RUN_FILE, cell_totals
+from sunledger.files import Location
+from sunledger.operators.cube import RUN_FILE
 from sunledger.operators.joins import lookup
-from sunledger.schemas import CUBE, LONG, SERIES, layout
-from sunledger.sources.cubes import read_cube, write_cube
-from sunledger.sources.files import Location
-from sunledger.sources.sliced_table import SlicedTable, by_backtest, by_month
+from sunledger.schemas import CUBE, SERIES, layout
+from sunledger.sources.tables import read_folders
 from sunledger.workspace import pin
 
 _RUN = (*SERIES, "init_time")
+_FILES = layout(**{name: CUBE[name].dataType for name in RUN_FILE})
 
 
-class ResumableCube:
-    """An append-only cube in which every run file is stored exactly once.
+class GrowingCube:
+    """A cube in which every run file is stored at most once, and never rewritten.
 
-    ``cells/load=N`` holds the cells of one instalment and ``files/load=N`` the record of its
-    files. Each appears by a rename, cells first, so readers never see part of a file, and a stop
-    between the two is repaired by recording the instalment afterwards. One writer at a time.
+    Each ``load-N`` folder holds the ``cells`` of some files and the record of those ``files``. It
+    appears by one rename, so readers never see part of a file, and cells and record always agree.
+    A rerun supersedes its run through the record alone, so merging costs only as much as the
+    reruns themselves. To shed superseded cells, pass ``read_latest`` to ``write_cube``.
+
+    There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._cells = Location(spark, f"{path}/cells")
-        self._record = Location(spark, f"{path}/files")
+        self._root = Location(spark, path)
+
+    def files(self) -> DataFrame:
+        """The record: every file taken in so far, with its run."""
+        return read_folders(self._spark, self._folders("files"), _FILES)
+
+    def latest_files(self) -> DataFrame:
+        """Per run, the file that landed last and the number of others, its ``replaced_files``."""
+        return (
+            self.files()
+            .groupBy(*_RUN)
+            .agg(F.max("file_id").alias("file_id"), (F.count("*") - 1).alias("replaced_files"))
+        )
 
     def read(self) -> DataFrame:
-        """The cells stored so far."""
-        return read_cube(self._spark, self._cells.uri)
+        """All stored cells, reruns beside the runs that they repeat."""
+        return read_folders(self._spark, self._folders("cells"), CUBE)
 
-    def stored_files(self) -> DataFrame:
-        """The ``file_id`` of every recorded file."""
-        record = self._spark.read.schema(layout(file_id=LONG)).parquet(self._record.uri)
-        return record.select("file_id")
+    def read_latest(self) -> DataFrame:
+        """The cells of each run's last file only."""
+        return lookup(self.read(), _superseded(self.files()), RUN_FILE, "left_anti")
 
     def load(self, cube: DataFrame, instalments: int = 1, stop_after: int | None = None) -> int:
-        """Store the files of ``cube`` that are not stored yet; return the instalments written.
+        """Store the files of ``cube`` that are not on record; return the instalments written.
 
         The files are taken in landing order and committed in about ``instalments`` equal steps,
         which bounds the work that a failure loses. ``stop_after`` ends the sitting early.
         """
-        self._cells.make_folder()
-        self._record.make_folder()
-        self._record_new_loads()
-        pending = pin(
-            cube.select("file_id").distinct().join(self.stored_files(), "file_id", "left_anti")
-        )
+        pending = self._unrecorded(cube)
         shares = [step / instalments for step in range(instalments + 1)]
         edges = pending.agg(F.percentile_approx("file_id", shares)).first()[0]
         if edges is None:
             return 0
         lowest, ends = edges[0], sorted(set(edges[1:]))[:stop_after]
         for highest in ends:
-            in_range = cube.filter(F.col("file_id").between(lowest, highest))
-            self._commit(lookup(in_range, pending, ["file_id"], "left_semi"))
+            in_range = F.col("file_id").between(lowest, highest)
+            files = pending.filter(in_range)
+            self._commit(lookup(cube.filter(in_range), files, RUN_FILE, "left_semi"), files)
             lowest = highest + 1
         return len(ends)
 
-    def _commit(self, cells: DataFrame) -> None:
-        with (self._cells / f"load={len(self._cells.names()) + 1}").staged() as draft:
-            write_cube(cells.select(*CUBE.names).distinct(), draft.uri)
-        self._record_new_loads()
+    def merge(self, cube: DataFrame) -> None:
+        """Let each new file replace its run, whole, unless a later one is known.
 
-    def _record_new_loads(self) -> None:
-        for load in set(self._cells.names()) - set(self._record.names()):
-            cells = read_cube(self._spark, (self._cells / load).uri)
-            with (self._record / load).staged() as draft:
-                cells.select("file_id").distinct().write.parquet(draft.uri)
+        A file that is superseded on arrival is only recorded. Merges may come in any order, and
+        repeating one changes nothing.
+        """
+        pending = self._unrecorded(cube)
+        if not pending.isEmpty():
+            losers = _superseded(self.files().unionByName(pending))
+            winners = pending.join(losers, list(RUN_FILE), "left_anti")
+            self._commit(lookup(cube, winners, RUN_FILE, "left_semi"), pending)
 
+    def _folders(self, part: str) -> list[str]:
+        return [f"{self._root.uri}/{load}/{part}" for load in self._root.names()]
 
-class LatestRunCube:
-    """A cube that keeps, for each run, only the file that landed last."""
+    def _unrecorded(self, cube: DataFrame) -> DataFrame:
+        offered = cube.select(*RUN_FILE).distinct()
+        return pin(offered.join(self.files(), list(RUN_FILE), "left_anti"))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        month = by_month("init_time")
-        files = layout(**{name: CUBE[name].dataType for name in RUN_FILE})
-        self.cells = SlicedTable(spark, f"{path}/cells", CUBE, month | by_backtest())
-        self.files_seen = SlicedTable(spark, f"{path}/files", files, month)
+    def _commit(self, cells: DataFrame, files: DataFrame) -> None:
+        with (self._root / f"load-{len(self._root.names()) + 1:06d}").staged() as draft:
+            once = cells.select(*CUBE.names).distinct()
+            once.sortWithinPartitions("file_id").write.parquet((draft / "cells").uri)
+            files.select(*RUN_FILE).write.parquet((draft / "files").uri)
 
-    def merge(self, cube: DataFrame) -> None:
-        """Let each file of ``cube`` replace its run, whole, if it outranks the stored one.
 
-        Only slices in which a run changes are rewritten, and merges may come in any order. Files
-        are recorded last, so a merge that stopped early is simply repeated.
-        """
-        files = pin(cube.select(*RUN_FILE).distinct())
-        stored = self.cells.read(self.cells.slices_of(files))
-        winners = pin(
-            files.groupBy(*_RUN)
-            .agg(F.max("file_id").alias("file_id"))
-            .join(stored.groupBy(*_RUN).agg(F.max("file_id").alias("held")), list(_RUN), "left")
-            .filter(F.col("held").isNull() | (F.col("file_id") > F.col("held")))
-            .drop("held")
-        )
-        if slices := self.cells.slices_of(winners):
-            kept = lookup(self.cells.read(slices), winners.select(*_RUN), _RUN, "left_anti")
-            arrived = lookup(cube.select(*CUBE.names), winners, RUN_FILE, "left_semi").distinct()
-            self.cells.replace(slices, kept.unionByName(arrived))
-        unseen = files.join(self.files_seen.read(), list(RUN_FILE), "left_anti")
-        self.files_seen.merge(unseen, lambda rows: rows)
-
-    def run_totals(self) -> DataFrame:
-        """Per run: the surviving file, how many others it replaced, and its cells."""
-        others = (F.count("*") - 1).alias("replaced_files")
-        return (
-            cell_totals(self.cells.read(), RUN_FILE)
-            .join(self.files_seen.read().groupBy(*_RUN).agg(others), list(_RUN))
-            .select(*_RUN, "file_id", "replaced_files", "cells", "missing_cells", "hindcast_sum")
-        )
+def _superseded(files: DataFrame) -> DataFrame:
+    ranked = files.withColumn("last_id", F.max("file_id").over(Window.partitionBy(*_RUN)))
+    return ranked.filter(F.col("file_id") < F.col("last_id")).drop("last_id")

@@ -7,6 +7,7 @@ CSV files may be plain or gzip, or a folder of parts under the file's name.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sunledger.files import Location
 from sunledger.operators.joins import lookup
 from sunledger.operators.text_tables import bind_by_header, header_lines, parse_model_set
 from sunledger.schemas import (
@@ -19,7 +20,6 @@ from sunledger.schemas import (
     TIME,
     layout,
 )
-from sunledger.sources.files import Location
 from sunledger.sources.text_files import number_lines
 
 _FILE = ("backtest_id", "file_name")
@@ -88,7 +88,7 @@ def read_cv_shards(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_header(lines, headers, _FILE, schema).select(*INPUT_TABLES["shard_rows"].names)
 
 
-def read_run_files(spark: SparkSession, path: str, pattern: str = "*.npz") -> DataFrame:
+def read_run_files(spark: SparkSession, path: str, pattern: str = "*.{npz,nc}") -> DataFrame:
     """Per-run array files, undecoded, from a folder per model.
 
     ``file_id`` rises with a file's modification time, so that a rerun outranks the original.

@@ -1,13 +1,13 @@
 """Publishing deliveries under names that say what they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.files import Location
 from sunledger.functions.times import date_of
 from sunledger.operators.joins import lookup
 from sunledger.schemas import CREATED, DELIVERY, DELIVERY_COLUMNS, END, SERIES
 from sunledger.sources.csv_files import scan_csv, write_csv
-from sunledger.sources.files import Location
 from sunledger.sources.landed import path_names
 from sunledger.workspace import pin
 
@@ -64,15 +64,19 @@ def _catalogue(deliveries: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
-def _folder_of(file_uri: str, root: Location) -> Column:
-    names = path_names(F.col(file_uri), root.depth)
-    return F.array_join(F.slice(names, 1, 3), "/").alias("folder")
+def _file_key() -> Column:
+    """A number for the scanned file; grouping rows by their long path costs more than parsing."""
+    return F.xxhash64("_metadata.file_path").alias("file")
+
+
+def _published_files(spark: SparkSession, root: Location) -> DataFrame:
+    names = path_names(F.col("_metadata.file_path"), root.depth)
+    listing = spark.read.format("binaryFile").load(root.uri, recursiveFileLookup=True)
+    return listing.select(_file_key(), F.array_join(F.slice(names, 1, 3), "/").alias("folder"))
 
 
 def _write_missing(deliveries: DataFrame, wanted: DataFrame, root: Location) -> None:
-    files = wanted.sparkSession.read.format("binaryFile").load(root.uri, recursiveFileLookup=True)
-    present = files.select(_folder_of("_metadata.file_path", root)).distinct()
-    missing = wanted.join(present, "folder", "left_anti")
+    missing = wanted.join(_published_files(wanted.sparkSession, root), "folder", "left_anti")
     missing = pin(missing.select(*SERIES, "folder", F.sha1("folder").alias("draft")))
     with root.scratch() as drafts:
         rows = lookup(deliveries, missing, SERIES).select("draft", *DELIVERY_COLUMNS)
@@ -85,9 +89,10 @@ def _write_missing(deliveries: DataFrame, wanted: DataFrame, root: Location) ->
 def _read_back(wanted: DataFrame, root: Location) -> DataFrame:
     found = (
         scan_csv(wanted.sparkSession, root.uri, DELIVERY, recursiveFileLookup=True)
-        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .groupBy(_file_key())
         .agg(*_contents())
-        .groupBy(_folder_of("file", root))
+        .join(_published_files(wanted.sparkSession, root), "file")
+        .groupBy("folder")
         .agg(F.sum("row_count").alias("rows_found"), F.sum("checksum").alias("checksum_found"))
     )
     intact = F.col("rows_found").eqNullSafe(F.col("row_count")) & (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from sunledger.operators.cube import flatten_cube
+from sunledger.functions.numbers import nan_to_null
 from sunledger.schemas import CUBE, DOUBLE, INT, LONG, TEXT, TIME, layout
 from sunledger.session import shipped
 from sunledger.workspace import materialise
@@ -26,11 +26,14 @@ _DECODED = layout(
     **_FILE,
     reason=TEXT,
     init_time=TIME,
-    gsp_id=LONG,
-    output_label=TEXT,
+    gsp_id=ArrayType(LONG),
+    output_label=ArrayType(TEXT),
     horizon_mins=ArrayType(INT),
     hindcast=ArrayType(DOUBLE),
 )
+# The first bytes of classic NetCDF and of NetCDF-4 files.
+_NETCDF_MARKS = (b"CDF\x01", b"CDF\x02", b"\x89HDF\r\n\x1a\n")
+_CELLS_PER_BLOCK = 2048
 _CELLS_PER_BATCH = 1 << 20
 
 
@@ -40,7 +43,24 @@ def decode_npz(content: bytes) -> dict[str, np.ndarray]:
         return {name: archive[name] for name in (*AXES, "hindcast")}
 
 
-def _checked(arrays: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+def decode_netcdf(content: bytes) -> dict[str, np.ndarray]:
+    """The axes and values in a NetCDF file. Executors need the ``netcdf`` extra installed."""
+    import xarray
+
+    with xarray.open_dataset(io.BytesIO(content)) as dataset:
+        values = dataset["hindcast"].transpose(*AXES)
+        arrays = {name: values[name].to_numpy() for name in AXES}
+        labels = np.array(arrays["output_label"].tolist())
+        return arrays | {"output_label": labels, "hindcast": values.to_numpy()}
+
+
+def decode_run(content: bytes) -> dict[str, np.ndarray]:
+    """Decode NetCDF or NPZ, whichever the first bytes announce."""
+    return decode_netcdf(content) if content.startswith(_NETCDF_MARKS) else decode_npz(content)
+
+
+def _checked(arrays: Mapping[str, np.ndarray]) -> dict:
+    """A run with its values by region, label and horizon. Anything inconsistent is an error."""
     axes = [np.atleast_1d(arrays[name]) for name in AXES]
     for (name, kinds), axis in zip(AXES.items(), axes):
         if axis.ndim != 1 or axis.dtype.kind not in kinds:
@@ -52,69 +72,67 @@ def _checked(arrays: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     if len(inits) != 1:
         raise ValueError(f"a run has one init time, this file has {len(inits)}")
     if values.shape != shape or values.dtype.kind not in "fiu":
-        raise ValueError(f"hindcast is {values.dtype} of shape {values.shape}, the axes say {shape}")
+        raise ValueError(f"hindcast is {values.dtype} of shape {values.shape}; its axes: {shape}")
     if values.size == 0:
         raise ValueError("the file holds no cells")
-    texts = pa.array(labels.tolist(), pa.string()).to_numpy(zero_copy_only=False)
     return {
-        "init": inits.astype("datetime64[us]"),
-        "horizons": np.trunc((targets - inits[0]) / np.timedelta64(1, "m")).astype(np.int32),
-        "regions": np.repeat(regions.astype(np.int64), len(labels)),
-        "labels": np.tile(texts, len(regions)),
-        "values": values[0].reshape(len(targets), -1).T,
+        "init_time": inits.astype("datetime64[us]")[0],
+        "horizon_mins": np.trunc((targets - inits[0]) / np.timedelta64(1, "m")).astype(np.int32),
+        "gsp_id": regions.astype(np.int64),
+        "output_label": pa.array(labels.tolist(), pa.string()).to_pylist(),
+        "hindcast": values[0].transpose(1, 2, 0),
     }
 
 
-def _slabs(run: Mapping[str, np.ndarray]) -> Iterator[dict[str, pa.Array]]:
-    """A run as batches of rows, one per region and label, each with its lists over horizons."""
-    width = len(run["horizons"])
-    step = max(1, _CELLS_PER_BATCH // width)
-    for first in range(0, len(run["values"]), step):
-        rows = slice(first, first + step)
-        values = run["values"][rows].astype(np.float64, order="C")
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * width
-        horizons = np.tile(run["horizons"], len(values))
-        yield {
-            "init_time": pa.array(np.repeat(run["init"], len(values))),
-            "gsp_id": pa.array(run["regions"][rows]),
-            "output_label": pa.array(run["labels"][rows], pa.string()),
-            "horizon_mins": pa.ListArray.from_arrays(offsets, horizons),
-            "hindcast": pa.ListArray.from_arrays(offsets, values.ravel()),
-        }
-
-
-def _batch(file: Mapping, columns: Mapping[str, pa.Array], schema: pa.Schema) -> pa.RecordBatch:
-    rows = len(next(iter(columns.values())))
-    arrays = [
-        columns[field.name]
-        if field.name in columns
-        else pa.repeat(pa.scalar(file.get(field.name), field.type), rows)
-        for field in schema
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+def _blocks(file: dict, decode: Decoder) -> Iterator[dict]:
+    """A file as rows that each hold the cells of some regions, or as one row with a ``reason``."""
+    try:
+        content = file.pop("file_bytes")
+        if not content:
+            raise ValueError("the file is empty")
+        run = _checked(decode(content))
+    except Exception as error:
+        # Damaged bytes make a codec fail in any number of ways; each means "set it aside".
+        yield file | {"reason": f"{type(error).__name__}: {error}", "hindcast": []}
+        return
+    step = max(1, _CELLS_PER_BLOCK // run["hindcast"][0].size)
+    for first in range(0, len(run["gsp_id"]), step):
+        regions = slice(first, first + step)
+        values = run["hindcast"][regions].astype(np.float64).ravel()
+        yield file | run | {"gsp_id": run["gsp_id"][regions], "hindcast": values}
 
 
 def _decode_files(
     decode: Decoder, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            try:
-                if not file["file_bytes"]:
-                    raise ValueError("the file is empty")
-                parts = _slabs(_checked(decode(file["file_bytes"])))
-            except Exception as error:
-                # Damaged bytes make a codec fail in any number of ways; each means "set it aside".
-                parts = [{"reason": pa.array([f"{type(error).__name__}: {error}"])}]
-            for columns in parts:
-                yield _batch(file, columns, schema)
-
-
-def ingest_run_files(files: DataFrame, decode: Decoder = decode_npz) -> tuple[DataFrame, DataFrame]:
+    files = (file for batch in batches for file in batch.to_pylist())
+    waiting, cells = [], 0
+    for block in (block for file in files for block in _blocks(file, decode)):
+        waiting.append(block)
+        cells += len(block["hindcast"]) + 1
+        if cells >= _CELLS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, cells = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def _cells(blocks: DataFrame) -> DataFrame:
+    """Spread each block's values over its three axes."""
+    place = F.lit(0)
+    for axis in ("gsp_id", "output_label", "horizon_mins"):
+        others = [name for name in blocks.columns if name not in (axis, "place", "index")]
+        blocks = blocks.select(
+            *others, (place * F.size(axis)).alias("place"), F.posexplode(axis).alias("index", axis)
+        )
+        place = F.col("place") + F.col("index")
+    return blocks.withColumn("hindcast", nan_to_null(F.get("hindcast", place))).select(*CUBE.names)
+
+
+def ingest_run_files(files: DataFrame, decode: Decoder = decode_run) -> tuple[DataFrame, DataFrame]:
     """The cube cells of all readable files, and the other files with a ``reason``.
 
     A file is checked in full before any of it is emitted, and is decoded once. ``decode`` turns
-    a file's bytes into named arrays; pass another to read a different format, such as NetCDF.
+    a file's bytes into named arrays; pass another to read a different format.
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < tasks:
@@ -122,7 +140,5 @@ def ingest_run_files(files: DataFrame, decode: Decoder = decode_npz) -> tuple[Da
     work = partial(shipped(_decode_files), decode, to_arrow_schema(_DECODED))
     decoded = materialise(files.mapInArrow(work, _DECODED))
     is_readable = F.col("reason").isNull()
-    return (
-        flatten_cube(decoded.filter(is_readable)).select(*CUBE.names),
-        decoded.filter(~is_readable).select(*_FILE, "reason"),
-    )
+    unreadable = decoded.filter(~is_readable).select(*_FILE, "reason")
+    return _cells(decoded.filter(is_readable)), unreadable

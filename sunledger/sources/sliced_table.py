@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunledger.sources.files import Location
+from sunledger.files import Location
+from sunledger.sources.tables import read_folders
 
 # Stored tables depend on this number; changing it means rebuilding them.
 _BACKTEST_BUCKETS = 256
@@ -68,7 +69,7 @@ class SlicedTable:
             for name, folder in self.folders().items()
             if slices is None or name in slices or name.split("/")[0] in slices
         ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return read_folders(self._spark, paths, self._schema)
 
     def replace(self, slices: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``slices``."""
@@ -87,13 +88,19 @@ class SlicedTable:
         listing |= dict.fromkeys(written, folder.name)
         self._listing(self.version + 1).write_text(json.dumps(listing, sort_keys=True))
 
-    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def merge(
+        self,
+        rows: DataFrame,
+        settle: Callable[[DataFrame], DataFrame],
+        outline: DataFrame | None = None,
+    ) -> set[str]:
         """Add ``rows``, let ``settle`` decide among old and new, and return the slices touched.
 
         If settling gives the same result when a row is seen twice, so does repeating a merge,
-        which is what makes a replayed micro-batch harmless.
+        which is what makes a replayed micro-batch harmless. An ``outline``, a few rows that fall
+        in the same slices, saves a pass over ``rows``.
         """
-        slices = self.slices_of(rows)
+        slices = self.slices_of(rows if outline is None else outline)
         if slices:
             both = self.read(slices).unionByName(rows, allowMissingColumns=True)
             self.replace(slices, settle(both.select(*self._schema.names)))

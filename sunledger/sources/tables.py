@@ -1,14 +1,22 @@
 """The Parquet input tables, checked against their expected layouts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from sunledger.functions.numbers import nan_to_null
+from sunledger.functions.times import without_zone
 from sunledger.schemas import DOUBLE, INPUT_TABLES
 
 # Stored types that can be read as the expected type without loss.
-_WIDENINGS = {("int", "bigint"), ("float", "double"), ("array<float>", "array<double>")}
+_WIDENINGS = {
+    ("int", "bigint"),
+    ("float", "double"),
+    ("array<float>", "array<double>"),
+    ("timestamp", "timestamp_ntz"),
+}
 
 
 class SchemaError(ValueError):
@@ -31,9 +39,22 @@ def check_schema(found: StructType, expected: StructType, source: str) -> None:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Just the columns of ``schema``, in its order and types, with NaN turned into null."""
-    typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
-    measures = [field.name for field in schema if field.dataType == DOUBLE]
-    return typed.withColumns({name: nan_to_null(name) for name in measures})
+
+    def converted(field: StructField) -> Column:
+        if rows.schema[field.name].dataType == TimestampType():
+            return without_zone(field.name)
+        typed = F.col(field.name).cast(field.dataType)
+        return nan_to_null(typed) if field.dataType == DOUBLE else typed
+
+    return rows.select(*[converted(field).alias(field.name) for field in schema])
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet files in any number of folders as one table."""
+    if not folders:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(0).select(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def table_path(input_dir: str, name: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,12 +66,14 @@ def number_lines(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _write_parts(
-    text: WideText, path: str, keys: Sequence[str], part: Column, order: str, compression: str
+    headers: DataFrame, body: DataFrame, parts: DataFrame, order: str, path: str, compression: str
 ) -> None:
-    body = text.runs.withColumn("part", F.format_string("%04d", part))
-    headers = body.select(*keys, "part").distinct().join(text.headers, list(keys) or F.lit(True))
+    """Write one file for each row of ``parts``: its header, then its lines of ``body``."""
+    keys = [name for name in parts.columns if name != "part"]
+    headed = stack(parts.distinct().join(headers, keys or F.lit(True)), body)
     (
-        encode_keys(stack(headers, body), keys)
+        encode_keys(headed, keys)
+        .withColumn("part", F.format_string("%04d", "part"))
         .repartition(*keys, "part")
         .sortWithinPartitions(*keys, "part", F.col(order).asc_nulls_first())
         .select(*keys, "part", "line_text")
@@ -85,16 +87,18 @@ def write_wide_csv(
     text: WideText, path: str, keys: Sequence[str] = (), compression: str = "none"
 ) -> None:
     """Write each series in init order, in one part per calendar year, each with the header."""
-    _write_parts(text, path, keys, F.year("init_time"), "init_time", compression)
+    part = F.year("init_time").alias("part")
+    runs, parts = text.runs.select("*", part), text.inits.select(*keys, part)
+    _write_parts(text.headers, runs, parts, "init_time", path, compression)
 
 
 def write_lines(
     lines: DataFrame, path: str, keys: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> None:
     """Write each file of a table of lines in line order, in parts that each have the header."""
-    text = WideText(header_lines(lines), lines.filter(F.col("line_no") > 0))
-    part = F.floor(F.col("line_no") / lines_per_part)
-    _write_parts(text, path, keys, part, "line_no", "none")
+    cut = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    body, parts = cut.filter(F.col("line_no") > 0), cut.select(*keys, "part")
+    _write_parts(header_lines(lines), body, parts, "line_no", path, "none")
 
 
 def read_lines(spark: SparkSession, path: str, keys: StructType) -> DataFrame:

@@ -1,8 +1,8 @@
 """What each job returns, stated as plain DuckDB SQL over the input tables.
 
 The statements lie in ``sql/`` beside the jobs, under the job's name. They are written for clarity,
-not speed, and share no code with the jobs, so the tests can hold one against the other. A first line
-``-- uses: a, b`` names the shared subqueries that a statement builds on.
+not speed, and share no code with the jobs, so the tests can hold one against the other. A first
+line ``-- uses: a, b`` names the shared subqueries that a statement builds on.
 """
 
 import re
@@ -22,7 +22,8 @@ def _subqueries(text: str) -> dict[str, str]:
     return found
 
 
-def _standalone(text: str) -> str:
+def with_subqueries(text: str) -> str:
+    """A statement together with the shared subqueries that it uses."""
     named = [f"{name} AS (\n{subquery})" for name, subquery in _subqueries(text).items()]
     return f"WITH {', '.join(named)}\nSELECT * FROM (\n{text})" if named else text
 
@@ -30,4 +31,4 @@ def _standalone(text: str) -> str:
 def sql_statements() -> dict[str, str]:
     """A self-contained statement for every job whose result SQL can express."""
     files = sorted(_PACKAGE.glob("*/sql/*.sql"))
-    return {file.stem: _standalone(file.read_text()) for file in files}
+    return {file.stem: with_subqueries(file.read_text()) for file in files}

@@ -1,14 +1,15 @@
 """Input tables as streams of files."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sunledger.files import Location
 from sunledger.functions.times import instant, seconds_between
 from sunledger.schemas import CREATED, INPUT_TABLES, TIME
-from sunledger.sources.files import Location
 from sunledger.sources.tables import check_schema, conform, table_path
 
 # The column of each table that rises as its rows arrive.
@@ -24,7 +25,7 @@ _NO_FILE_IS_TOO_OLD = "36500d"
 
 
 class Feed:
-    """An input table read as a stream, in about ``batches`` micro-batches.
+    """An input table as a stream, in about ``batches`` micro-batches, less ``unused`` columns.
 
     A folder is followed where it lies, and files that land in it later are picked up by the next
     run. Spark cannot spread one file over batches, so a table that came as a single file is cut
@@ -32,26 +33,34 @@ class Feed:
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, name: str, work_dir: str, batches: int
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        name: str,
+        work_dir: str,
+        batches: int,
+        unused: Collection[str] = (),
     ) -> None:
         source = Location(spark, table_path(input_dir, name))
         table = spark.read.parquet(source.uri)
         check_schema(table.schema, INPUT_TABLES[name], source.uri)
+        schema = StructType([field for field in INPUT_TABLES[name] if field.name not in unused])
         self._drops = Location(spark, f"{work_dir}/{name}/drops")
         self._inbox = Location(spark, f"{work_dir}/{name}/inbox")
 
-        reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxFileAge=_NO_FILE_IS_TOO_OLD)
+        reader = spark.readStream.schema(schema).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
         if source.is_folder():
             files = min(math.ceil(len(table.inputFiles()) / batches), _MAX_FILES_PER_BATCH)
             raw = reader.option("maxFilesPerTrigger", files).parquet(source.uri)
         else:
             if not self._drops.exists():
+                table = conform(table, INPUT_TABLES[name])
+                cut = table.select(*schema.names, _drop_no(table, _ARRIVAL_ORDER[name], batches))
                 with self._drops.staged() as draft:
-                    drop_no = _drop_no(table, _ARRIVAL_ORDER[name], batches)
-                    table.withColumn("drop", drop_no).write.partitionBy("drop").parquet(draft.uri)
+                    cut.write.partitionBy("drop").parquet(draft.uri)
             self._inbox.make_folder()
             raw = reader.option("recursiveFileLookup", True).parquet(self._inbox.uri)
-        self.rows = conform(raw, INPUT_TABLES[name])
+        self.rows = conform(raw, schema)
 
     def deliver(self) -> bool:
         """Move the next drop, if there is one, into the inbox. True if more are waiting."""
@@ -67,7 +76,7 @@ def _drop_no(table: DataFrame, arrival: str, drops: int) -> Column:
         order = seconds_between(instant("1970-01-01"), order)
     first, last = table.agg(F.min(order), F.max(order)).first()
     bucket = F.width_bucket(order, F.lit(first or 0), F.lit((last or 0) + 1.0), drops)
-    return F.coalesce(bucket, F.lit(drops))
+    return F.coalesce(bucket, F.lit(drops)).alias("drop")
 
 
 def follow(

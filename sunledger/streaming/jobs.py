@@ -81,8 +81,9 @@ def stream_init_gaps(
 ) -> DataFrame:
     """Keep a live list of missing runs, closing or splitting gaps as late runs arrive."""
     outputs = Outputs(spark, input_dir, output_dir)
-    feed = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
-    inits = cube_ops.canonical_init_column(feed.rows).select(*SERIES, "init_time")
+    unused = ["file_id", "target_datetime_utc", "gsp_id", "output_label", "hindcast"]
+    feed = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches, unused)
+    inits = cube_ops.canonical_init_column(feed.rows)
     gaps = live_tables.LiveGaps(spark, outputs.path("gaps"))
     follow(inits, [feed], outputs.path("checkpoint"), gaps.absorb)
     return gaps.read()
@@ -97,7 +98,8 @@ def stream_regional_daily_error(
     """
     outputs = Outputs(spark, input_dir, output_dir)
     runs = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
-    readings = Feed(spark, input_dir, "region_readings", outputs.path("feeds"), batches)
+    capacities = ["capacity_mwp", "installedcapacity_mwp"]
+    readings = Feed(spark, input_dir, "region_readings", outputs.path("feeds"), batches, capacities)
     forecasts = (
         cube_ops.select_region_quantiles(runs.rows, gsp_ids=None, quantiles=["pred"])
         .filter(F.col("hindcast").isNotNull())
@@ -105,7 +107,7 @@ def stream_regional_daily_error(
         .withColumnRenamed("target_datetime_utc", "datetime_gmt")
         .drop("output_label")
     )
-    both = stack(forecasts, readings.rows.drop("capacity_mwp", "installedcapacity_mwp"))
+    both = stack(forecasts, readings.rows)
     errors = live_tables.LiveDailyErrors(spark, outputs.path("daily_errors"))
     follow(both, [runs, readings], outputs.path("checkpoint"), errors.absorb)
     return errors.read()

@@ -1,6 +1,9 @@
 """The tables that streams maintain. Each can ``absorb`` a batch and be ``read`` at any time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -26,6 +29,7 @@ from sunledger.schemas import (
     TIME,
     layout,
 )
+from sunledger.session import run_together
 from sunledger.sources.sliced_table import SlicedTable, by_backtest, by_month
 from sunledger.workspace import pin
 
@@ -146,9 +150,21 @@ class LiveDailyErrors:
 
     def absorb(self, rows: DataFrame) -> None:
         is_forecast = F.col("file_id").isNotNull()
-        self._forecasts.merge(rows.filter(is_forecast), settle_cells)
-        self._readings.merge(rows.filter(~is_forecast), latest_readings)
-        days = pin(self._dated(rows).select(*self._DAY).distinct())
+        outline = pin(
+            self._dated(rows)
+            .groupBy(*BACKTEST, *self._DAY)
+            .agg(F.max("file_id").alias("file_id"), F.max("datetime_gmt").alias("datetime_gmt"))
+        )
+
+        def merge(table: SlicedTable, side: Column, settle: Callable) -> Callable[[], object]:
+            return partial(table.merge, rows.filter(side), settle, outline.filter(side))
+
+        run_together(
+            rows.sparkSession,
+            merge(self._forecasts, is_forecast, settle_cells),
+            merge(self._readings, ~is_forecast, latest_readings),
+        )
+        days = outline.select(*self._DAY).distinct()
         if months := self._scores.slices_of(days):
             untouched = self._scores.read(months).join(days, list(self._DAY), "left_anti")
             self._scores.replace(months, untouched.unionByName(self._score(days, months)))

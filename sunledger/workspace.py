@@ -7,11 +7,18 @@ executor never loses an intermediate result.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the open ``temporary_workspace`` blocks, innermost last.
+_temporary_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -26,9 +33,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Put scratch tables in a new folder that is removed when the block ends.
+
+    Outside such a block they are kept, because a lazy result may still need them.
+    """
+    with Location(spark, shared_folder(spark)).scratch() as folder:
+        _temporary_folders.append(folder.uri)
+        try:
+            yield
+        finally:
+            _temporary_folders.pop()
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = _temporary_folders[-1] if _temporary_folders else shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

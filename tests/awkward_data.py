@@ -24,8 +24,9 @@ ANCHORS = [
 OFFSETS = [-90, -60, -30, -15, 0, 30, 60, 150]
 HORIZONS = [-30, 0, 20, 30, 60, 90, 120, 420, 450, 480, 510]
 DELIVERED_MODELS = ["a", "A", "trial β", "x/y=1 %2B+*", "", "007"]
-BAD_TIMES = ["NaT", "", "2022-02-30 00:00:00", "2022-01-01 24:00:00", " 2022-01-01 00:00:00", "2022"]
-NUMBER_TEXTS = ["1", "-7e-05", "+2.5", ".5", "3.", "0.000234", "0.00024", "1E2", "0.000245", "12.25"]
+BAD_TIMES = ["NaT", "", "2022-02-30 00:00:00", "2022-01-01 24:00:00", " 2022-01-01 00:00:00"]
+BAD_TIMES += ["2022", "2022-01-01 00:00", "2022-01-01 00:00:00+0100"]
+NUMBER_TEXTS = "1 -7e-05 +2.5 .5 3. 0.000234 0.00024 1E2 0.000245 12.25".split()
 BAD_NUMBERS = ["", "nan", "inf", " 1", "1d", "0x10", "1e999", "--1", "1_0"]
 HEADERS = [
     *[f"{prefix}{hours} Hour Forecast" for prefix in ("", "p10 ", "p90 ") for hours in (0, 0.5, 7)],
@@ -133,9 +134,10 @@ class Maker:
             for init in self.inits(0.7) + self.inits(0.15):
                 run = [(h, *[self.value(scale) for _ in range(3)]) for h in self.some(horizons)]
                 twins = self.some(["intraday", "intraday_nosat"], 0.2 * (model == "intraday"))
-                for name, padding in [(model, [])] + [(twin, [(999, None, NAN, None)]) for twin in twins]:
+                padded = [*run, (999, None, NAN, None)]
+                for name, cells in [(model, run), *[(twin, padded) for twin in twins]]:
                     run_id = next(self.ids)
-                    rows += [(run_id, backtest, name, init, *cell) for cell in run + padding]
+                    rows += [(run_id, backtest, name, init, *cell) for cell in cells]
         return self.with_copies(rows)
 
     def shard_rows(self) -> list[tuple]:
@@ -182,8 +184,9 @@ class Maker:
         rows, names = [], ("a.csv", "a.csv.gz", "b.csv", "β.csv.gz", "a.csv.csv", "c.csv.gz.tmp")
         for backtest, name in product(range(1, 7), names):
             columns = self.random.sample([*DELIVERY_COLUMNS, "generation_mw", "Generation_mw"], 7)
+            is_time = [column in DELIVERY_TIMES for column in columns]
             body = [
-                [self.time_text(init) if c in DELIVERY_TIMES else self.number_text() for c in columns]
+                [self.time_text(init) if time else self.number_text() for time in is_time]
                 for init in self.inits(0.3)
             ]
             rows += [(backtest, name, *line) for line in self.lines(columns, body)]

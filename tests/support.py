@@ -2,7 +2,9 @@
 
 import csv
 import gzip
+import io
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sunledger.schemas import INPUT_TABLES
 
@@ -33,13 +36,47 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Store rows as input tables, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
     return str(folder)
 
 
-def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
-    schema = to_arrow_schema(INPUT_TABLES[name])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+def arrow_table(schema: StructType, rows: list[tuple]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame with columns given in DDL."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def forecasts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A central-only forecast table from (init time, horizon, value)."""
+    return frame(spark, "init_time timestamp_ntz, horizon_mins int, pred double", rows)
+
+
+def reading(time: datetime, generation: float | None = 1.0, region: int = 0, **more) -> tuple:
+    """A landed reading; ``capacity``, ``installed`` and ``updated`` may be given."""
+    given = {"capacity": 100.0, "installed": 1000.0, "updated": time} | more
+    return (region, time, generation, *given.values())
+
+
+def delivered(
+    model: str, created: datetime, horizon: int, value: float | None, batch: int = 1
+) -> tuple:
+    """A delivered row of backtest 1 with a capacity of 100 and no percentiles."""
+    end = created + timedelta(minutes=horizon)
+    start = end - timedelta(minutes=30)
+    return (1, model, batch, created, start, end, 100.0, None, None, value)
+
+
+def cell(
+    file_id: int, model: str, init: datetime, horizon: int, value: float | None, region: int = 0
+) -> tuple:
+    """A raw cell of the central forecast in backtest 1."""
+    target = init + timedelta(minutes=horizon)
+    return (file_id, 1, model, init, target, region, "forecast_mw", value)
 
 
 def run_sql(input_dir: str, statement: str) -> pa.Table:
@@ -52,9 +89,9 @@ def run_sql(input_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """A small frame's rows as sorted tuples, nulls last."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    rows = (table.select(*columns) if columns else table).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
@@ -88,3 +125,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-8, err_msg=name)
         else:
             assert found.equals(wanted), f"{name} differs"
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
