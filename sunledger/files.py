@@ -1,9 +1,11 @@
 """The few file-system calls that Spark's readers and writers do not cover."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,14 +13,22 @@ class Location:
     """A path on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
-        self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{name}")
+        return self._at(self._new_path(f"{self.uri}/{name}"))
+
+    def _at(self, path: JavaObject) -> "Location":
+        other = copy.copy(self)
+        other._path = path
+        return other
+
+    @property
+    def uri(self) -> str:
+        return self._path.toString()
 
     @property
     def name(self) -> str:
@@ -26,7 +36,7 @@ class Location:
 
     @property
     def parent(self) -> "Location":
-        return Location(self._spark, self._path.getParent().toString())
+        return self._at(self._path.getParent())
 
     @property
     def depth(self) -> int:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.functions.columns import ColumnOrName
 from sunledger.operators.forecasts import drop_empty_rows, quantiles_of
 from sunledger.operators.joins import lookup, stack
 from sunledger.schemas import CREATED
@@ -23,7 +24,7 @@ def distinct_inits(rows: DataFrame, keys: Sequence[str] = (), init: str = CREATE
 
 
 def overlapping_inits(
-    rows: DataFrame, keys: Sequence[str] = (), batch: str = "batch_no", init: str = CREATED
+    rows: DataFrame, keys: Sequence[str] = (), batch: ColumnOrName = "batch_no", init: str = CREATED
 ) -> DataFrame:
     """The init times that a series has in more than one ``batch``."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.numbers import nan_to_null
 from sunledger.functions.times import add_minutes, horizon_mins
 from sunledger.operators.forecasts import pivot_quantiles
-from sunledger.schemas import NATIONAL_GSP_ID, OUTPUT_LABELS, QUANTILES, SERIES
+from sunledger.schemas import NATIONAL_GSP_ID, OUTPUT_LABELS, PERIOD_MINS, QUANTILES, SERIES
 
 # Names that model output gives to the init time, in order of preference.
 INIT_COLUMNS = ("forecast_init_time", "init_time_utc", "Init Time")
@@ -138,29 +138,38 @@ def cube_inventory(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def file_completeness(cube: DataFrame) -> DataFrame:
-    """Compare each run file's cells with its regions x its labels x its model's horizons."""
-    files = (
-        cube.groupBy(*RUN_FILE, "gsp_id", "output_label", "horizon_mins")
-        .agg(F.count("*").alias("copies"), F.max("hindcast").alias("hindcast"))
-        .transform(
-            cell_totals, [*RUN_FILE, "gsp_id", "output_label"], F.sum("copies").alias("copies")
-        )
-        .groupBy(*RUN_FILE)
+def slab_counts(cube: DataFrame) -> DataFrame:
+    """Distinct ``cells``, ``missing_cells`` and ``repeated_rows``, by file, region and label.
+
+    The counts are exact, yet cells are not shuffled one by one: horizons half an hour apart share
+    a 64-bit word in which each sets its own bit. A slab has one row for each word that it uses.
+    """
+    horizon = F.col("horizon_mins")
+    step = F.floor(horizon / PERIOD_MINS)
+    word = [F.floor(step / 64).alias("word"), F.pmod(horizon, PERIOD_MINS).alias("phase")]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(step, 64).cast("int"))
+    missing_bit = F.when(F.col("hindcast").isNull(), bit).otherwise(0)
+    return (
+        cube.groupBy(*RUN_FILE, "gsp_id", "output_label", *word)
         .agg(
-            F.sum("cells").alias("cells"),
-            F.sum(F.col("copies") - F.col("cells")).alias("repeated_rows"),
-            F.sum("missing_cells").alias("missing_cells"),
-            (F.count_distinct("gsp_id") * F.count_distinct("output_label")).alias("slabs"),
+            F.bit_count(F.bit_or(bit)).alias("cells"),
+            F.bit_count(F.bit_or(missing_bit)).alias("missing_cells"),
+            (F.count("*") - F.bit_count(F.bit_or(bit))).alias("repeated_rows"),
         )
+        .drop("word", "phase")
     )
+
+
+def file_completeness(cube: DataFrame) -> DataFrame:
+    """Compare each run file's cells with its regions x its labels x its model's horizons."""
+    counts = ["cells", "repeated_rows", "missing_cells"]
+    slabs = (F.count_distinct("gsp_id") * F.count_distinct("output_label")).alias("slabs")
+    files = slab_counts(cube).groupBy(*RUN_FILE).agg(*[F.sum(c).alias(c) for c in counts], slabs)
     horizons = cube.groupBy(*SERIES).agg(F.count_distinct("horizon_mins").alias("horizons"))
     expected = F.col("slabs") * F.col("horizons")
     return files.join(horizons, list(SERIES)).select(
         *RUN_FILE,
-        "cells",
-        "repeated_rows",
-        "missing_cells",
+        *counts,
         expected.alias("expected_cells"),
         ((F.col("cells") == expected) & (F.col("missing_cells") == 0)).alias("is_complete"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import week_index
+from sunledger.workspace import pin
 
 
 def with_previous(
@@ -39,7 +40,8 @@ def _with_neighbour(
     marked = rows.withColumn("_block", week_index(time)).withColumns(
         {name: neighbour.over(block), "_far_edge": away(time).over(block).isNull()}
     )
-    marked = marked.withColumn("_near_edge", F.col(name).isNull())
+    # Both halves of the result come from these rows, which must not be computed twice.
+    marked = pin(marked.withColumn("_near_edge", F.col(name).isNull()))
     across_blocks = (
         marked.filter(F.col("_near_edge") | F.col("_far_edge"))
         .withColumn(name, neighbour.over(Window.partitionBy(*keys).orderBy(time)))

@@ -85,6 +85,7 @@ class Blender:
 def variant_runs(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """The runs of both intraday variants. Inits that both have are reported."""
     runs = inputs.table("model_forecasts").filter(F.col("model").isin(INTRADAY, INTRADAY_NOSAT))
-    shared = combine.overlapping_inits(runs, BACKTEST, batch="model", init="init_time")
+    variant = F.col("model") == INTRADAY
+    shared = combine.overlapping_inits(runs, BACKTEST, batch=variant, init="init_time")
     outputs.findings("inits_in_both_variants", shared.select(*BACKTEST, "init_time"), logging.INFO)
     return runs

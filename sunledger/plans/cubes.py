@@ -13,6 +13,7 @@ from sunledger.schemas import SERIES
 from sunledger.sources.cube_loads import GrowingCube
 from sunledger.sources.cubes import read_cube, write_cube
 from sunledger.sources.run_files import ingest_run_files
+from sunledger.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ def upsert_rerun_files(
     marked = lookup(cube, cube.groupBy(*run).agg(F.min("file_id").alias("original")), run)
     is_original = F.col("file_id") == F.col("original")
     stored.merge(marked.filter(is_original))
-    stored.merge(marked.filter(~is_original))
+    stored.merge(materialise(marked.filter(~is_original)))
     totals = cube_ops.cell_totals(stored.read_latest(), cube_ops.RUN_FILE)
     return stored.latest_files().join(totals, [*run, "file_id"])
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
-from sunledger.operators.cube import RUN_FILE
+from sunledger.operators.cube import RUN_FILE, slab_counts
 from sunledger.operators.joins import lookup
 from sunledger.schemas import CUBE, SERIES, layout
 from sunledger.sources.tables import read_folders
@@ -64,7 +64,7 @@ class GrowingCube:
         for highest in ends:
             in_range = F.col("file_id").between(lowest, highest)
             files = pending.filter(in_range)
-            self._commit(lookup(cube.filter(in_range), files, RUN_FILE, "left_semi"), files)
+            self._commit(cube.filter(in_range), to_store=files, to_record=files)
             lowest = highest + 1
         return len(ends)
 
@@ -76,22 +76,25 @@ class GrowingCube:
         """
         pending = self._unrecorded(cube)
         if not pending.isEmpty():
-            losers = _superseded(self.files().unionByName(pending))
+            losers = _superseded(self.files().unionByName(pending.select(*RUN_FILE)))
             winners = pending.join(losers, list(RUN_FILE), "left_anti")
-            self._commit(lookup(cube, winners, RUN_FILE, "left_semi"), pending)
+            self._commit(cube, to_store=winners, to_record=pending)
 
     def _folders(self, part: str) -> list[str]:
         return [f"{self._root.uri}/{load}/{part}" for load in self._root.names()]
 
     def _unrecorded(self, cube: DataFrame) -> DataFrame:
-        offered = cube.select(*RUN_FILE).distinct()
+        has_repeats = (F.sum("repeated_rows") > 0).alias("has_repeats")
+        offered = slab_counts(cube).groupBy(*RUN_FILE).agg(has_repeats)
         return pin(offered.join(self.files(), list(RUN_FILE), "left_anti"))
 
-    def _commit(self, cells: DataFrame, files: DataFrame) -> None:
+    def _commit(self, cube: DataFrame, to_store: DataFrame, to_record: DataFrame) -> None:
+        # Few files hold a row twice. The others go straight to storage, without a shuffle.
+        cells, has_repeats = lookup(cube, to_store, RUN_FILE), F.col("has_repeats")
+        once = cells.filter(~has_repeats).unionByName(cells.filter(has_repeats).distinct())
         with (self._root / f"load-{len(self._root.names()) + 1:06d}").staged() as draft:
-            once = cells.select(*CUBE.names).distinct()
-            once.sortWithinPartitions("file_id").write.parquet((draft / "cells").uri)
-            files.select(*RUN_FILE).write.parquet((draft / "files").uri)
+            once.select(*CUBE.names).write.parquet((draft / "cells").uri)
+            to_record.select(*RUN_FILE).write.parquet((draft / "files").uri)
 
 
 def _superseded(files: DataFrame) -> DataFrame:

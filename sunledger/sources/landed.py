@@ -4,11 +4,12 @@ Files lie in ``<folder>/<backtest_id>/``, or directly in the folder, which makes
 CSV files may be plain or gzip, or a folder of parts under the file's name.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
-from sunledger.operators.joins import lookup
+from sunledger.operators.joins import lookup, stack
 from sunledger.operators.text_tables import bind_by_header, header_lines, parse_model_set
 from sunledger.schemas import (
     ACTUALS,
@@ -34,20 +35,25 @@ def path_names(uri: Column, skip: int) -> Column:
     return F.slice(names, skip + 1, F.array_size(names))
 
 
-def _with_backtest(scan: DataFrame, root: Location) -> DataFrame:
+def _with_backtest(files: DataFrame, uri: str, root: Location) -> DataFrame:
     """Add ``backtest_id`` and ``names``, the rest of each file's path below the backtest."""
     is_one_file = root.name.endswith((".csv", ".csv.gz")) or not root.is_folder()
-    names = path_names(F.col("_metadata.file_path"), root.depth - is_one_file)
-    numbered = F.when(F.array_size(names) > 1, names[0].try_cast("long"))
+    names = path_names(F.col(uri), root.depth - is_one_file)
+    numbered = F.when((F.array_size(names) > 1) & names[0].rlike(r"\A-?\d{1,18}\z"), names[0])
     rest = F.when(numbered.isNull(), names).otherwise(F.slice(names, 2, F.array_size(names)))
-    return scan.withColumns({"backtest_id": F.coalesce(numbered, F.lit(0)), "names": rest})
+    backtest = F.coalesce(numbered.cast("long"), F.lit(0))
+    return files.withColumns({"backtest_id": backtest, "names": rest})
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of one CSV file, or of all in a folder, by backtest and file name."""
+    root = Location(spark, path)
+
+    def identify(blocks: DataFrame) -> DataFrame:
+        return _with_backtest(blocks, "uri", root).withColumn("file_name", F.col("names")[0])
+
     scan = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
-    named = _with_backtest(scan, Location(spark, path)).withColumn("file_name", F.col("names")[0])
-    return number_lines(named, _FILE)
+    return number_lines(scan, _FILE, identify)
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +61,8 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     lines = read_csv_lines(spark, path).withColumn(
         "model", F.regexp_replace("file_name", _CSV_ENDING, "")
     )
-    chosen = lines.groupBy(*BACKTEST, "model").agg(F.max("file_name").alias("file_name"))
+    files = lines.select(*_FILE, "model").distinct()
+    chosen = files.groupBy(*BACKTEST, "model").agg(F.max("file_name").alias("file_name"))
     current = lookup(lines, chosen, chosen.columns, "left_semi")
     return current.select(*INPUT_TABLES["wide_lines"].names)
 
@@ -95,15 +102,22 @@ def read_run_files(spark: SparkSession, path: str, pattern: str = "*.{npz,nc}")
     """
     root = Location(spark, path)
     reader = spark.read.format("binaryFile")
-    scan = _with_backtest(reader.load(path, recursiveFileLookup=True, pathGlobFilter=pattern), root)
-    second = F.unix_seconds("modificationTime")
-    in_second = F.row_number().over(Window.partitionBy(second).orderBy("modificationTime", "path"))
-    ids = scan.select("path", (second * _FILES_PER_SECOND + in_second).alias("file_id"))
-    model = F.when(F.array_size("names") > 1, F.col("names")[0]).otherwise(root.name)
-    return lookup(scan, ids, ["path"]).select(
-        "file_id",
-        "backtest_id",
-        model.alias("model"),
-        F.col("path").alias("file_path"),
+    scan = reader.load(path, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("modificationTime").alias("landed"),
         F.col("content").alias("file_bytes"),
     )
+    second = F.unix_seconds("landed")
+    in_second = F.row_number().over(Window.partitionBy(second).orderBy("landed", "file_path"))
+    ids = scan.select("file_path", (second * _FILES_PER_SECOND + in_second).alias("file_id"))
+
+    # A scan skips files of length 0. They are taken from its listing, to be quarantined later.
+    paths = pa.array(scan.inputFiles(), pa.string())
+    listed = spark.createDataFrame(pa.table({"file_path": paths}))
+    names = path_names(F.col("file_path"), 0).alias("names")
+    empty = listed.select("file_path", names).join(scan.select(names), "names", "left_anti")
+
+    files = stack(lookup(scan, ids, ["file_path"]), empty.select("file_path"))
+    model = F.when(F.array_size("names") > 1, F.col("names")[0]).otherwise(root.name)
+    named = _with_backtest(files, "file_path", root).withColumn("model", model)
+    return named.select(*INPUT_TABLES["run_files"].names)

@@ -1,6 +1,9 @@
 """Publishing deliveries under names that say what they are."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
@@ -11,6 +14,8 @@ from sunledger.sources.csv_files import scan_csv, write_csv
 from sunledger.sources.landed import path_names
 from sunledger.workspace import pin
 
+_RENAMES_AT_ONCE = 8
+
 
 class PublicationError(RuntimeError):
     """What lies under a published name is not the delivery that the name stands for."""
@@ -81,10 +86,15 @@ def _write_missing(deliveries: DataFrame, wanted: DataFrame, root: Location) ->
     with root.scratch() as drafts:
         rows = lookup(deliveries, missing, SERIES).select("draft", *DELIVERY_COLUMNS)
         write_csv(rows, (drafts / "all").uri, ["draft"], [CREATED, END], "gzip")
+
         # Spark escapes "=" in the folder names it makes, so each series takes one rename.
-        for series in missing.select("draft", "folder").toLocalIterator():
+        def rename(series: Row) -> None:
             (drafts / f"all/draft={series.draft}").move_to(root / series.folder)
 
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            for some in batched(missing.toLocalIterator(), 100 * _RENAMES_AT_ONCE):
+                list(pool.map(rename, some))
+
 
 def _read_back(wanted: DataFrame, root: Location) -> DataFrame:
     found = (

@@ -49,12 +49,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[converted(field).alias(field.name) for field in schema])
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The Parquet files in any number of folders as one table."""
-    if not folders:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*nulls).limit(0)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
 def table_path(input_dir: str, name: str) -> str:

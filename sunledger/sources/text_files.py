@@ -1,16 +1,18 @@
 """CSV files as tables of numbered lines, for files that each have their own layout."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sunledger.files import Location
 from sunledger.operators.joins import lookup, stack
 from sunledger.operators.text_tables import header_lines
 from sunledger.operators.wide import WideText
 from sunledger.schemas import LONG, TEXT, layout
 from sunledger.sources.csv_files import decode_keys, encode_keys
+from sunledger.sources.tables import empty_table
 from sunledger.workspace import materialise
 
 LINES_PER_PART = 20_000
@@ -27,41 +29,47 @@ _VERBATIM = {
 }
 
 
-def number_lines(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number the lines of a text scan from 0 within each file that ``keys`` identifies.
+def number_lines(
+    scan: DataFrame, keys: Sequence[str], identify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Number the lines of a text scan from 0 within each file.
 
     A file may have been split over tasks, and may itself consist of parts, which are taken by name
     and whose repeated headers are dropped. Lines are not shuffled: each block of a file is
-    counted, and the counts say where in the file the block begins.
+    counted, and the counts say where in the file the block begins. ``identify`` adds the file's
+    ``keys`` to the blocks, from their ``uri`` or from the scan's partition columns.
     """
     lines = materialise(
-        scan.select(
-            *keys,
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
+        scan.withColumns(
+            {
+                "uri": F.col("_metadata.file_path"),
+                "offset": F.col("_metadata.file_block_start"),
+                "row_id": F.monotonically_increasing_id(),
+            }
         )
     )
-    file = Window.partitionBy(*keys).orderBy("part", "offset")
+    sizes = lines.groupBy(lines.drop("value", "row_id").columns).agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("lines")
+    )
+    file = Window.partitionBy(*keys).orderBy("uri", "offset")
     repeated_header = ((F.col("offset") == 0) & (F.row_number().over(file) > 1)).cast("int")
     blocks = (
-        lines.groupBy(*keys, "part", "offset")
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
+        identify(sizes)
         .withColumn("skipped", repeated_header)
         .withColumn("lines", F.col("lines") - F.col("skipped"))
         .select(
-            "part",
+            *keys,
+            "uri",
             "offset",
-            (F.col("first_id") + F.col("skipped")).alias("first_id"),
+            (F.col("row_id") + F.col("skipped")).alias("first_id"),
             (F.sum("lines").over(file) - F.col("lines")).alias("first_line"),
         )
     )
     line_no = F.col("first_line") + F.col("row_id") - F.col("first_id")
     return (
-        lookup(lines, blocks, ["part", "offset"])
+        lookup(lines.select("uri", "offset", "row_id", "value"), blocks, ["uri", "offset"])
         .filter(F.col("row_id") >= F.col("first_id"))
-        .select(*keys, line_no.alias("line_no"), "line_text")
+        .select(*keys, line_no.alias("line_no"), F.col("value").alias("line_text"))
     )
 
 
@@ -103,6 +111,8 @@ def write_lines(
 
 def read_lines(spark: SparkSession, path: str, keys: StructType) -> DataFrame:
     """Read back, as a table of lines, what ``write_wide_csv`` or ``write_lines`` wrote."""
-    schema = layout(value=TEXT, **{key.name: key.dataType for key in keys}, part=LONG)
-    scan = spark.read.schema(schema).text(path)
-    return number_lines(decode_keys(scan, keys.names), keys.names)
+    key_types = {key.name: key.dataType for key in keys}
+    if not Location(spark, path).names():
+        return empty_table(spark, layout(**key_types, line_no=LONG, line_text=TEXT))
+    scan = spark.read.schema(layout(value=TEXT, **key_types, part=LONG)).text(path)
+    return number_lines(scan, keys.names, lambda blocks: decode_keys(blocks, keys.names))

@@ -67,4 +67,5 @@ def materialise(rows: DataFrame) -> DataFrame:
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once, as a reliable checkpoint; for few rows that beats a table."""
     shared_folder(summary.sparkSession)
-    return summary.checkpoint()
+    # Renewing the columns lets Spark tell them from those of the frame that was summarised.
+    return summary.toDF(*summary.columns).checkpoint()

@@ -22,9 +22,8 @@ def blended(spark, base, overlay, **options):
 def test_the_overlay_hands_over_to_the_base_between_7_and_8_hours(spark):
     base = [(at(), horizon, 200.0) for horizon in (390, 420, 450, 480, 510)]
     overlay = [(at(), horizon, 100.0) for horizon in (390, 420, 450, 480)]
-    assert rows_of(blended(spark, base, overlay), "horizon_mins", "pred") == [
-        (390, 100), (420, 125), (450, 150), (480, 175), (510, 200)
-    ]
+    expected = [(390, 100), (420, 125), (450, 150), (480, 175), (510, 200)]
+    assert rows_of(blended(spark, base, overlay), "horizon_mins", "pred") == expected
     unweighted = blended(spark, base, overlay, weights={})
     assert rows_of(unweighted, "pred") == [(100,)] * 4 + [(200,)]
 
@@ -79,12 +78,15 @@ def test_the_blend_job_reports_missing_values_and_honours_its_options(spark, tmp
     ]
     folder = write_tables(tmp_path / "in", model_forecasts=rows)
 
-    result = blend_intraday_day_ahead(spark, folder, tmp_path / "out", end=at(60), weights={30: 0.1})
+    result = blend_intraday_day_ahead(
+        spark, folder, tmp_path / "out", end=at(60), weights={30: 0.1}
+    )
 
     expected = [(at(0), 30, 190), (at(30), 0, 190), (at(30), 30, 200)]
     assert rows_of(result, "init_time", "horizon_mins", "pred") == expected
     report = dict(zip(*csv_rows(tmp_path / "out/reports/missing_before_blend")))
-    assert (report["runs"], report["base_pred_missing"], report["base_p90_missing"]) == ("2", "0", "1")
+    assert report["runs"] == "2"
+    assert (report["base_pred_missing"], report["base_p90_missing"]) == ("0", "1")
     assert (report["overlay_pred_missing"], report["overlay_p10_missing"]) == ("1", "2")
 
 

@@ -5,9 +5,9 @@ import logging
 import pytest
 
 from sunledger.operators import combine, delivery, quality
-from sunledger.operators.observations import normalise_actuals
 from sunledger.plans import auditing
 from sunledger.plans.delivering import append_delivery_batches, publish_versioned_deliveries
+from sunledger.plans.inputs import Inputs
 from sunledger.schemas import END, START
 from sunledger.sources.publishing import PublicationError
 from sunledger.sources.tables import read_table
@@ -25,10 +25,10 @@ def test_a_period_ends_or_starts_at_the_target_time(spark):
 
 def test_delivered_rows_need_a_capacity_and_some_value(spark, tmp_path):
     readings = [reading(at(0)), reading(at(30), capacity=None)]
-    landed = read_table(spark, write_tables(tmp_path, national_readings=readings), "national_readings")
+    actuals = Inputs(spark, write_tables(tmp_path, national_readings=readings)).national_actuals()
     rows = [(at(0), 30, None, None, None), (at(0), 60, 1.0, None, 3.0)]
     rows += [(at(30), 30, 1.0, 1.0, 1.0), (at(60), 30, 1.0, 1.0, 1.0)]
-    formatted = delivery.format_delivery(frame(spark, QUANTILE_ROWS, rows), normalise_actuals(landed))
+    formatted = delivery.format_delivery(frame(spark, QUANTILE_ROWS, rows), actuals)
     assert rows_of(formatted) == [(at(0), at(30), at(60), 100.0, None, 3.0, 1.0)]
 
 
@@ -100,7 +100,8 @@ def test_the_checks_write_their_reports(spark, tmp_path):
 
 def test_the_clean_table_is_valid_input_for_the_next_job(spark, tmp_path):
     rows = [delivered("a", at(), 30, value) for value in (50.0, 101.0, None)]
-    auditing.validate_deliveries(spark, write_tables(tmp_path / "in", deliveries=rows), tmp_path / "out")
+    folder = write_tables(tmp_path / "in", deliveries=rows)
+    auditing.validate_deliveries(spark, folder, tmp_path / "out")
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine.parquet"))
     assert rows_of(quarantine, "verdict") == [("missing_value",), ("out_of_range",)]
     assert rows_of(auditing.validate_deliveries(spark, tmp_path / "out")) == [(1, "a", "ok", 1)]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.operators import wide
-from sunledger.plans import delivering, evaluating, exchange, hourly_model
+from sunledger.plans import cubes, delivering, evaluating, exchange, hourly_model
 from sunledger.sources import landed
 from sunledger.sources.csv_files import read_csv, write_csv
 from sunledger.sources.tables import SchemaError, read_table
@@ -141,8 +141,32 @@ def test_delivery_files_are_read_and_scored_from_a_folder(spark, tmp_path):
 
 
 def test_shards_are_read_from_a_folder(spark, tmp_path):
-    put(tmp_path / "shards/Backtest_horizon_0_year_2022.csv", ",pred,p10,p90", f"{at()},2,1,3")
-    put(tmp_path / "shards/Backtest_test_horizon_1_year_2022.csv", ",p90,x,p10,pred", f"{at()},6,,4,5")
-    put(tmp_path / "shards/notes.csv", "something,else", "1,2")
+    shards = tmp_path / "shards"
+    put(shards / "Backtest_horizon_0_year_2022.csv", ",pred,p10,p90", f"{at()},2,1,3")
+    put(shards / "Backtest_test_horizon_1_year_2022.csv", ",p90,x,p10,pred", f"{at()},6,,4,5")
+    put(shards / "notes.csv", "something,else", "1,2")
     assembled = hourly_model.assemble_cv_shards(spark, tmp_path)
     assert rows_of(assembled) == [(0, at(), 0, 2, 1, 3), (0, at(), 60, 5, 4, 6)]
+
+
+def test_a_backtest_with_a_repeated_cell_is_refused_and_gets_no_file(spark, tmp_path, caplog):
+    slabs = [(slab_id, 1, at(), None, 0, b"forecast_mw", [30], [1.0]) for slab_id in (1, 2)]
+    folder = write_tables(tmp_path / "in", cube_slabs=slabs)
+    assert exchange.export_point_wide_strict(spark, folder, tmp_path / "out").isEmpty()
+    assert csv_rows(tmp_path / "out/wide") == []
+    assert "backtests refused for repeated cells" in caplog.text
+
+
+def test_malformed_slabs_are_quarantined_with_their_reason(spark, tmp_path):
+    slabs = {
+        "no init time": (None, None, 0, b"a", [30], [1.0]),
+        "label is not UTF-8": (at(), None, 0, b"\xff", [30], [1.0]),
+        "a list is null": (None, at(), 0, b"a", [30], None),
+        "lists differ in length": (at(), at(), 0, b"a", [30], []),
+        "lists are empty": (at(), at(), 0, b"a", [], []),
+    }
+    rows = [(slab_id, 1, *slab) for slab_id, slab in enumerate(slabs.values())]
+    folder = write_tables(tmp_path / "in", cube_slabs=rows)
+    assert cubes.flatten_cube_slabs(spark, folder, tmp_path / "out").isEmpty()
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine.parquet"))
+    assert rows_of(quarantine, "slab_id", "reason") == list(enumerate(slabs))

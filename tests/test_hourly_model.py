@@ -22,7 +22,8 @@ def test_midpoints_need_both_neighbours_and_an_empty_place(spark):
 
 
 def test_a_run_needs_a_value_at_every_horizon_of_its_series(spark):
-    rows = [(at(0), 0, 1.0), (at(0), 60, 1.0), (at(30), 0, 1.0), (at(60), 0, 1.0), (at(60), 60, None)]
+    rows = [(at(0), 0, 1.0), (at(0), 60, 1.0), (at(30), 0, 1.0)]
+    rows += [(at(60), 0, 1.0), (at(60), 60, None)]
     assert rows_of(drop_incomplete_runs(forecasts(spark, rows))) == rows[:2]
 
 

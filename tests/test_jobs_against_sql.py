@@ -1,5 +1,6 @@
 """Every job that has a SQL statement must return exactly what the statement does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from sunledger.catalogue import JOBS
 from sunledger.sql_statements import sql_statements
 from tests.awkward_data import write_awkward_tables
-from tests.support import assert_same_rows, run_sql, sample_data
+from tests.support import assert_same_rows, plan_of, run_sql, sample_data
 
 STATEMENTS = sql_statements()
 
@@ -25,7 +26,8 @@ def results(request, settings):
     """The selected jobs, started ahead of their tests; one small job alone leaves Spark idle."""
 
     def run(name, data):
-        return JOBS[name](*settings[data]).toArrow()
+        result = JOBS[name](*settings[data])
+        return plan_of(result), result.toArrow()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -46,4 +48,6 @@ def test_every_statement_belongs_to_a_job():
 def test_job_matches_its_statement(settings, results, name, data):
     expected = run_sql(settings[data][1], STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(results[name, data].result(), expected)
+    plan, rows = results[name, data].result()
+    assert_same_rows(rows, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -68,7 +68,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         folder,
         """SELECT gsp_id, count(*), count(DISTINCT (backtest_id, model, init_time_utc)),
                   count(DISTINCT target_datetime_utc),
-                  count(DISTINCT (backtest_id, model, init_time_utc, target_datetime_utc, output_label))
+                  count(DISTINCT (backtest_id, model, init_time_utc, target_datetime_utc,
+                                  output_label))
            FROM run_cells GROUP BY gsp_id ORDER BY gsp_id""",
     )
     estimates = rows_of(cubes.approx_cube_coverage(spark, folder))
@@ -86,11 +87,15 @@ def test_error_quantiles_are_within_half_a_percent_in_rank(spark, folder):
         misses = groups.get_group((model, region))
         assert n == len(misses)
         for level, estimate in zip([0.5, 0.9, 0.99], quantiles):
-            assert (misses < estimate).mean() - 0.005 <= level <= (misses <= estimate).mean() + 0.005
+            assert (misses < estimate).mean() <= level + 0.005
+            assert (misses <= estimate).mean() >= level - 0.005
 
 
 def test_the_bootstrap_matches_the_exact_resampling_distribution(spark):
-    days = {"six": [(10, 1.0), (3, 9.0), (40, 2.0), (7, 0.0), (1, 30.0), (12, 4.0)], "one": [(3, 0.7)]}
+    days = {
+        "one": [(3, 0.7)],
+        "six": [(10, 1.0), (3, 9.0), (40, 2.0), (7, 0.0), (1, 30.0), (12, 4.0)],
+    }
     rows = [
         (name, date(2022, 1, 1) + timedelta(offset), *day)
         for name, held in days.items()
@@ -163,7 +168,7 @@ def test_quantile_lines_are_within_a_percent_of_the_best_on_hard_shapes(spark):
 
 
 def test_the_quantile_job_fits_every_model(spark, folder):
-    cases = query(folder, "-- uses: errors\nFROM errors WHERE generation_mw > 0 AND error IS NOT NULL")
+    cases = query(folder, "-- uses: errors\nFROM errors WHERE generation_mw > 0 AND error NOTNULL")
     fits = fitting.fit_quantile_lines(spark, folder).collect()
     assert len(fits) == 3 * cases["model"].nunique()
     for model, pct, n, intercept, slope, loss in fits:
@@ -174,7 +179,8 @@ def test_the_quantile_job_fits_every_model(spark, folder):
 
 
 def spread(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * sum(labels == label) for label in set(labels))
+    clusters = [points[labels == label] for label in set(labels)]
+    return sum(members.var(axis=0).sum() * len(members) for members in clusters)
 
 
 @pytest.mark.parametrize(("regions", "sample_size"), [(8, 512), (120, 30)])
@@ -212,7 +218,8 @@ def test_the_regional_correction_helps_on_days_it_never_saw(spark, tmp_path):
     cases = held_out.toPandas()
     expected = query(sample_data(), "-- uses: regional_cases\nFROM regional_cases")
     expected = expected.loc[expected["target"].dt.day % 2 == 0, "error"]
-    before, after = ((cases[c] - cases["observed_mw"]).abs() for c in ("forecast_mw", "corrected_mw"))
+    before = (cases["forecast_mw"] - cases["observed_mw"]).abs()
+    after = (cases["corrected_mw"] - cases["observed_mw"]).abs()
     assert (len(cases), before.mean()) == pytest.approx((len(expected), expected.abs().mean()))
     assert after.mean() < 0.8 * before.mean()
     assert cases["corrected_mw"].min() == 0
@@ -222,7 +229,8 @@ def test_the_regional_correction_helps_on_days_it_never_saw(spark, tmp_path):
 
     readings = pq.read_table(f"{sample_data()}/region_readings.parquet")
     is_even = pc.equal(pc.bit_wise_and(pc.day(readings["datetime_gmt"]), 1), 0)
-    spoilt = readings.set_column(2, "generation_mw", pc.multiply(readings[2], pc.if_else(is_even, 5, 1)))
+    inflated = pc.multiply(readings["generation_mw"], pc.if_else(is_even, 5, 1))
+    spoilt = readings.drop_columns("generation_mw").append_column("generation_mw", inflated)
     (tmp_path / "in").mkdir()
     (tmp_path / "in/run_cells.parquet").symlink_to(f"{sample_data()}/run_cells.parquet")
     pq.write_table(spoilt, tmp_path / "in/region_readings.parquet")

@@ -13,7 +13,8 @@ def test_a_revision_replaces_a_reading_even_with_null(spark, tmp_path):
     rows = [reading(at(60), 0.1 + 0.2), reading(at(30), 5.0), reading(at(30), NAN, updated=at(999))]
     folder = write_tables(tmp_path / "in", national_readings=rows)
     actuals = observing.prepare_national_actuals(spark, folder, tmp_path / "out")
-    assert rows_of(actuals, "end_datetime_utc", "generation_mw") == [(at(30), None), (at(60), 0.1 + 0.2)]
+    expected = [(at(30), None), (at(60), 0.1 + 0.2)]
+    assert rows_of(actuals, "end_datetime_utc", "generation_mw") == expected
     first_line = [f"{at(0)}+00:00", f"{at(30)}+00:00", "", "100.0", "1000.0"]
     assert csv_rows(tmp_path / "out/actuals")[1] == first_line
 
@@ -26,8 +27,8 @@ def test_the_grid_seeds_carries_nulls_and_zeroes_unusable_regions(spark, tmp_pat
 
     grid = observing.build_region_grid(spark, folder, tmp_path / "out", expected_regions=[0, 4])
 
-    series = {}
-    for region, status, _, value in rows_of(grid, "gsp_id", "status", "datetime_gmt", "generation_mw"):
+    series, cells = {}, rows_of(grid, "gsp_id", "status", "datetime_gmt", "generation_mw")
+    for region, status, _, value in cells:
         series.setdefault((region, status), []).append(value)
     assert series == {
         (0, "ok"): [1, 1, 3, 3, 3],
@@ -76,7 +77,8 @@ def test_the_national_report(spark, tmp_path):
     assert (report.peak_hour, report.daylight_hours) == (12, 0.5)
     header, *lines = csv_rows(tmp_path / "out/reports/yearly_energy")
     years = [dict(zip(header, line)) for line in sorted(lines)]
-    assert [(y["energy_gwh"], y["energy_change_pct"]) for y in years] == [("1.0", ""), ("0.0", "-100.0")]
+    assert [year["energy_gwh"] for year in years] == ["1.0", "0.0"]
+    assert [year["energy_change_pct"] for year in years] == ["", "-100.0"]
     assert len(csv_rows(tmp_path / "out/reports/summary_statistics")) == 1 + 2
 
 

@@ -15,7 +15,16 @@ from sunledger.schemas import CUBE
 from sunledger.sources.cubes import read_cube
 from sunledger.sources.run_files import ingest_run_files
 from sunledger.sources.tables import read_table
-from tests.support import arrow_table, assert_same_rows, at, cell, plan_of, rows_of, sample_data, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    cell,
+    plan_of,
+    rows_of,
+    sample_data,
+    write_tables,
+)
 
 
 def run_arrays(regions=2, init=at()):
@@ -46,7 +55,8 @@ def cells_by_hand(file_id, backtest_id, model, _path, content):
     axes = [enumerate(run[name]) for name in ("target_datetime_utc", "gsp_id", "output_label")]
     rows = []
     for (t, target), (g, region), (q, label) in product(*axes):
-        value, minutes = float(run["hindcast"][0, t, g, q]), (target - init) // np.timedelta64(1, "m")
+        value = float(run["hindcast"][0, t, g, q])
+        minutes = (target - init) // np.timedelta64(1, "m")
         place = (init.item(), int(minutes), int(region), str(label))
         rows.append((file_id, backtest_id, model, *place, None if np.isnan(value) else value))
     return rows
@@ -93,7 +103,7 @@ def test_every_file_is_compiled_whole_or_quarantined(harsh_spark, tmp_path):
 
 def test_a_folder_of_runs_compiles_into_input_for_the_next_job(spark, tmp_path):
     rerun = run_arrays() | {"hindcast": np.full((1, 3, 2, 2), 9, np.float32)}
-    landed = {"7/day ahead+/z.npz": run_arrays(), "7/day ahead+/a.npz": rerun, "intraday/a.npz": rerun}
+    landed = {"7/a b+c/z.npz": run_arrays(), "7/a b+c/a.npz": rerun, "intraday/a.npz": rerun}
     for landed_at, (name, arrays) in enumerate(landed.items(), 1_700_000_000):
         path = tmp_path / "in/runs" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -105,7 +115,7 @@ def test_a_folder_of_runs_compiles_into_input_for_the_next_job(spark, tmp_path):
 
     first = cubes.pivot_region_quantiles(spark, tmp_path / "out")
     first = first.filter("gsp_id = 0 AND horizon_mins = 30")
-    assert rows_of(first, "backtest_id", "model", "pred") == [(0, "intraday", 9), (7, "day ahead+", 0)]
+    assert rows_of(first, "backtest_id", "model", "pred") == [(0, "intraday", 9), (7, "a b+c", 0)]
     (set_aside,) = spark.read.parquet(str(tmp_path / "out/quarantine.parquet")).collect()
     assert set_aside.file_path.endswith("empty.npz")
 

@@ -53,7 +53,7 @@ def test_series_operators_work_without_keys(ragged):
 def test_lookup_equals_a_plain_join_with_and_without_broadcast(spark, harsh_spark, how):
     for session, strategy in [(spark, "BroadcastHashJoin"), (harsh_spark, "SortMergeJoin")]:
         rows = session.range(200).select("id", F.greatest(F.col("id") % 9, F.lit(4)).alias("key"))
-        summary = frame(session, "key long, label string", [(4, "hot"), (5, "cold"), (99, "unused")])
+        summary = frame(session, "key long, label string", [(4, "hot"), (5, "cold"), (99, "idle")])
         joined = lookup(rows, summary, ["key"], how)
         assert strategy in plan_of(joined)
         assert rows_of(joined) == rows_of(rows.join(summary, "key", how))
@@ -65,6 +65,14 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(harsh_spark):
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_rows_can_look_up_their_own_summary_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(4).select("id", (F.col("id") % 2).alias("key"))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert rows_of(joined, "count") == [(2,)] * 4
+
+
 def test_broadcast_depends_on_the_row_bound(spark):
     rows = spark.range(10)
     assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_few(spark.range(5), 5), "id"))

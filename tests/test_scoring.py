@@ -17,7 +17,8 @@ def test_bands_weigh_horizons_and_not_rows(spark, tmp_path):
     folder = tables(tmp_path, [*rows, delivered("a", at(0), 120, 19.0)])
     by_horizon = rows_of(evaluating.compare_models(spark, folder), "horizon_mins", "mae", "mbe")
     assert by_horizon == [(60, 3, -1), (120, 9, 9)]
-    assert rows_of(evaluating.error_by_band(spark, folder), "band", "mae") == [("0-36", 6), ("0-8", 6)]
+    by_band = rows_of(evaluating.error_by_band(spark, folder), "band", "mae")
+    assert by_band == [("0-36", 6), ("0-8", 6)]
 
 
 def test_comparison_can_be_limited_to_shared_runs_and_late_periods(spark, tmp_path):
@@ -35,7 +36,8 @@ def test_comparison_can_be_limited_to_shared_runs_and_late_periods(spark, tmp_pa
 
 
 def test_the_observed_series_runs_to_the_end_of_the_next_date(spark, tmp_path):
-    series = evaluating.comparison_series(spark, tables(tmp_path, [delivered("a", at(360), 30, 1.0)]))
+    folder = tables(tmp_path, [delivered("a", at(360), 30, 1.0)])
+    series = evaluating.comparison_series(spark, folder)
     ends = rows_of(series.filter("series = 'observed'"), "end_datetime_utc")
     assert ends == [(at(minute),) for minute in range(390, 2880, 30)]
 
