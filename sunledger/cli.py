@@ -19,6 +19,12 @@ def weights(text: str) -> Weights:
     return {int(minutes): float(weight) for minutes, weight in pairs}
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Parse ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # How an option is read, by the annotation of the job's parameter.
 _FLAG_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -37,7 +43,7 @@ _FLAG_STYLES = {
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
     folder = {"required": True, "metavar": "DIR"}
-    command.add_argument("--input", dest="input_dir", help="folder of input tables", **folder)
+    command.add_argument("--input", dest="input_dir", help="comma-separated folders", **folder)
     if "output_dir" in parameters:
         command.add_argument("--output", dest="output_dir", help="folder to write to", **folder)
     command.add_argument(
@@ -45,6 +51,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         metavar="PATH",
         help="store the result instead of showing it: as Parquet, or CSV if PATH ends in .csv",
     )
+    command.add_argument(
+        "--conf",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which wins over the library's own; may be repeated",
+    )
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(
@@ -67,13 +81,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. The cluster and its settings come from ``spark-submit``."""
+    """Run one job. It runs on this machine unless ``spark-submit`` names a cluster."""
     arguments = vars(build_parser().parse_args(argv))
     job, save = JOBS[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sunledger").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(settings=dict(arguments.pop("conf")))
     with temporary_workspace(spark):
         result = job(spark, **arguments)
         if save is None:

@@ -47,12 +47,12 @@ def split_disjoint(batches: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 
 
 def concat_disjoint(earlier: DataFrame, later: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Append one delivery to another, raising ``ValueError`` if they share any init."""
+    """Like ``compile_runs`` for two deliveries, but a shared init is a ``ValueError``."""
     batches = compile_runs(earlier, later)
     overlap = overlapping_inits(batches, keys).select(*keys, "init_time").first()
     if overlap is not None:
         raise ValueError(f"the deliveries overlap, for example at {overlap.asDict()}")
-    return batches.drop("batch_no")
+    return batches
 
 
 def _precedence(preferred: str | None) -> list[Column]:

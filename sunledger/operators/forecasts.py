@@ -59,15 +59,19 @@ def stack_quantiles(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 
 def pivot_quantiles(
-    stacked: DataFrame, keys: Sequence[str] = (), order: ColumnOrName = "value"
+    stacked: DataFrame,
+    keys: Sequence[str] = (),
+    order: ColumnOrName = "value",
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Turn stacked values into quantile columns; of repeats, the first non-null by ``order``.
 
-    A run and horizon without any value gives no row.
+    A run and horizon without any value gives no row, unless ``keep_empty`` is set.
     """
     place = F.when(F.col("value").isNotNull(), as_column(order))
     firsts = [
         F.min_by("value", F.when(F.col("quantile_name") == name, place)).alias(name)
         for name in QUANTILES
     ]
-    return drop_empty_rows(stacked.groupBy(*keys, "init_time", "horizon_mins").agg(*firsts))
+    pivoted = stacked.groupBy(*keys, "init_time", "horizon_mins").agg(*firsts)
+    return pivoted if keep_empty else drop_empty_rows(pivoted)

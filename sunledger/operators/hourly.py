@@ -15,21 +15,25 @@ from sunledger.schemas import PERIOD_MINS
 # The held-out years, the horizons in hours and the file names of a full cross-validation.
 FOLD_YEARS = range(2016, 2023)
 HORIZON_HOURS = range(41)
-_SHARD_NAME = r"\ABacktest(?:_test)?_horizon_(?:0|[1-9]\d{0,5})_year_\d{4}\.csv\z"
+SHARD_NAMES = ("Backtest_horizon_%d_year_%d.csv", "Backtest_test_horizon_%d_year_%d.csv")
+
+
+def _with_every_shard(rows: DataFrame, years: Sequence[int], horizons: Sequence[int]) -> DataFrame:
+    folds = rows.withColumn("fold_year", F.explode(F.lit(sorted(set(years)))))
+    return folds.withColumn("horizon_hours", F.explode(F.lit(sorted(set(horizons)))))
 
 
 def identify_shards(
     rows: DataFrame, years: Sequence[int] = FOLD_YEARS, horizons: Sequence[int] = HORIZON_HOURS
 ) -> DataFrame:
-    """Add ``horizon_hours`` and ``fold_year`` from the file name, dropping stray files."""
-    name = F.col("file_name")
-    hours = F.substring_index(F.substring_index(name, "_", -3), "_", 1).try_cast("int")
-    year = F.substring(name, -8, 4).try_cast("int")
-    return (
-        rows.filter(name.rlike(_SHARD_NAME))
-        .withColumns({"horizon_hours": hours, "fold_year": year})
-        .filter(F.col("horizon_hours").isin(list(horizons)) & F.col("fold_year").isin(list(years)))
-    )
+    """Add ``horizon_hours``, ``fold_year`` and ``name_no`` by file name, dropping stray files.
+
+    The valid names are few, two per year and horizon, so they are looked up instead of parsed.
+    """
+    spellings = [F.format_string(name, "horizon_hours", "fold_year") for name in SHARD_NAMES]
+    shards = _with_every_shard(rows.sparkSession.range(0, 1, numPartitions=1), years, horizons)
+    names = shards.select("*", F.posexplode(F.array(*spellings)).alias("name_no", "file_name"))
+    return rows.join(F.broadcast(names.drop("id")), "file_name")
 
 
 def _is_held_out() -> Column:
@@ -53,10 +57,8 @@ def assemble_horizons(shards: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     and then line.
     """
     shards = shards.withColumn("horizon_mins", F.col("horizon_hours") * 60)
-    # A shard has only two possible names. Folding the name into one number keeps the aggregate
-    # hash-based, where ordering by a struct would make it sort.
-    later_name = F.col("file_name").startswith("Backtest_test").cast("long")
-    order = F.shiftleft(later_name, 62) + F.col("line_no")
+    # One number for name and line keeps the aggregate hash-based; a struct would make it sort.
+    order = F.shiftleft(F.col("name_no").cast("long"), 62) + F.col("line_no")
     return drop_incomplete_runs(first_stored(filter_cv_year(shards), keys, order), keys, shards)
 
 
@@ -114,12 +116,7 @@ def shard_coverage(
     """For every expected shard of every series, what it holds and which inits it lacks."""
     shard = [*keys, "fold_year", "horizon_hours"]
     shards = identify_shards(rows, years, horizons)
-    expected = (
-        rows.select(*keys)
-        .distinct()
-        .withColumn("fold_year", F.explode(F.lit(list(years))))
-        .withColumn("horizon_hours", F.explode(F.lit(list(horizons))))
-    )
+    expected = _with_every_shard(rows.select(*keys).distinct(), years, horizons)
     contents = shards.groupBy(*shard).agg(
         F.count_distinct("file_name").alias("files"),
         F.count("*").alias("row_count"),

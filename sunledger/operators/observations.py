@@ -51,6 +51,20 @@ def normalise_actuals(readings: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
+def as_readings(actuals: DataFrame) -> DataFrame:
+    """National readings from observed periods, which have no revision time.
+
+    Of a period that is listed twice, the row with the higher generation is kept.
+    """
+    return (
+        actuals.filter(F.col(END).isNotNull())
+        .groupBy(F.col(END).alias("datetime_gmt"))
+        .agg(F.max(F.struct(*READING_MEASURES)).alias("measures"))
+        .select(F.lit(NATIONAL_GSP_ID).alias("gsp_id"), "datetime_gmt", "measures.*")
+        .withColumn("updated_gmt", F.col("datetime_gmt"))
+    )
+
+
 def trim_unbroken_stretches(readings: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
     """Drop the readings inside unbroken stretches of known generation, which are most of them.
 

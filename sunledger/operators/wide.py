@@ -19,9 +19,10 @@ from sunledger.functions.headers import (
 )
 from sunledger.functions.numbers import to_number
 from sunledger.functions.times import to_utc, utc_text
+from sunledger.operators.forecasts import pivot_quantiles
 from sunledger.operators.joins import lookup
 from sunledger.operators.text_tables import data_lines, header_lines, line_fields, pick_fields
-from sunledger.schemas import QUANTILES
+from sunledger.schemas import QUANTILES, SERIES
 from sunledger.workspace import pin
 
 
@@ -91,6 +92,18 @@ def melt_wide(
     )
 
 
+def wide_to_runs(lines: DataFrame) -> DataFrame:
+    """A forecast table from each backtest's wide file per model. Every line is a run of its own.
+
+    ``run_id`` rises through a file. Its low bits come from the model, so that two models' runs of
+    one init have a fixed order even if they stand on the same line.
+    """
+    run_id = F.shiftleft("line_no", 32) + F.crc32(F.col("model").cast("binary"))
+    cells = melt_wide(lines, SERIES, QUANTILES)
+    runs = pivot_quantiles(cells, [*SERIES, "line_no"], order="column_no", keep_empty=True)
+    return runs.withColumn("run_id", run_id).drop("line_no")
+
+
 def strip_wide_quantiles(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rewrite lines without their p10 and p90 columns, padded or cut to the header's width."""
 

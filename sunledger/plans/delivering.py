@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment
 from sunledger.operators import combine, delivery, wide
-from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, pair_cube_models
+from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, pair_cube_models, pair_models
 from sunledger.operators.cube import select_region_quantiles
 from sunledger.operators.forecasts import init_within, pivot_quantiles
 from sunledger.operators.joins import broadcast_if_few, lookup
@@ -96,6 +96,30 @@ def regional_backtest_to_delivery(
     return outputs.table("delivery", formatted)
 
 
+def blend_wide_to_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: Moment = WINDOW_START,
+    end: Moment = WINDOW_END,
+    weights: Weights = HANDOVER_WEIGHTS,
+    max_gap_mins: int | None = None,
+) -> DataFrame:
+    """Produce the blended national delivery from the two models' wide files instead of raw runs.
+
+    The rules are those of ``backtest_to_delivery``. Of lines with the same init the first counts.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
+    lines = inputs.table("wide_lines").filter(F.col("model").isin(DAY_AHEAD, INTRADAY))
+    outputs.quarantine(wide.unreadable_init_lines(lines))
+    paired = pair_models(wide.wide_to_runs(lines), DAY_AHEAD, INTRADAY, BACKTEST)
+    blender = Blender(outputs, weights, needs_value=True, max_gap_mins=max_gap_mins)
+    blended = blender.within(paired, start, end)
+    formatted = delivery.format_delivery(blended, inputs.national_actuals(), BACKTEST)
+    return outputs.export("delivery", formatted, BACKTEST, DELIVERY_ORDER, "gzip")
+
+
 def format_wide_delivery(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import cube as cube_ops
 from sunledger.operators import text_tables, wide
+from sunledger.operators.combine import compile_runs
 from sunledger.operators.forecasts import stack_quantiles
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
@@ -93,11 +94,12 @@ def melt_wide_forecasts(
 def load_model_set(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read delivery CSV files of differing layouts and time styles into one typed table.
 
-    Fields that cannot be read become null and are counted per file in a report.
+    Fields that cannot be read become null and are counted per file in a report. The table is
+    stored as ``deliveries``, so that later jobs need not parse the files again.
     """
     outputs = Outputs(spark, input_dir, output_dir)
     lines = Inputs(spark, input_dir).table("delivery_lines")
-    parsed = outputs.table("model_set", text_tables.parse_model_set(lines, BACKTEST))
+    parsed = outputs.table("deliveries", compile_runs(text_tables.parse_model_set(lines, BACKTEST)))
     faults = text_tables.unreadable_field_counts(parsed, [*BACKTEST, "file_name"])
     outputs.reports(unreadable_fields=faults)
-    return parsed.drop("file_name", "unreadable_fields")
+    return parsed.drop("file_name", "unreadable_fields", "batch_no")

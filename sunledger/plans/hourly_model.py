@@ -3,23 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import NIGHT_THRESHOLD
 from sunledger.operators import hourly, scoring
 from sunledger.operators.delivery import unnormalise
 from sunledger.operators.forecasts import stack_quantiles, strip_quantiles
 from sunledger.operators.hourly import FOLD_YEARS, HORIZON_HOURS
-from sunledger.operators.wide import pivot_to_wide
+from sunledger.operators.wide import WideText, pivot_to_wide
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
-from sunledger.schemas import BACKTEST, HOURLY, RUN_ORDER
+from sunledger.schemas import BACKTEST, HOURLY, HOURLY_IN_MW, RUN_ORDER, SERIES
 from sunledger.sources.text_files import write_wide_csv
 
 
-def _export_wide(forecasts: DataFrame, outputs: Outputs) -> DataFrame:
+def _export_wide(forecasts: DataFrame, model: str, outputs: Outputs) -> DataFrame:
     stored = outputs.table("forecasts", forecasts)
     text = pivot_to_wide(stack_quantiles(stored, BACKTEST), BACKTEST, bare_hours=True)
-    write_wide_csv(text, outputs.path("wide"), BACKTEST)
+    named = WideText(*[part.withColumn("model", F.lit(model)) for part in text])
+    write_wide_csv(named, outputs.path("wide"), SERIES)
     return stored
 
 
@@ -41,7 +43,8 @@ def hourly_shards_to_mw(
     """Turn cross-validation shards into half-hourly MW forecasts, written as wide CSV."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     shards = hourly.identify_shards(inputs.table("shard_rows"), years, horizons)
-    return _export_wide(shards_in_mw(shards, inputs.national_actuals(), night_threshold), outputs)
+    in_mw = shards_in_mw(shards, inputs.national_actuals(), night_threshold)
+    return _export_wide(in_mw, HOURLY_IN_MW, outputs)
 
 
 def assemble_cv_shards(
@@ -61,7 +64,7 @@ def assemble_cv_shards(
     shards = hourly.identify_shards(Inputs(spark, input_dir).table("shard_rows"), years, horizons)
     if central_only:
         shards = strip_quantiles(shards)
-    return _export_wide(hourly.assemble_horizons(shards, BACKTEST), outputs)
+    return _export_wide(hourly.assemble_horizons(shards, BACKTEST), HOURLY, outputs)
 
 
 def cv_shard_coverage(
@@ -82,7 +85,7 @@ def interpolate_half_hours(
     """Make hourly forecasts half-hourly by averaging neighbouring horizons; written as wide CSV."""
     outputs = Outputs(spark, input_dir, output_dir)
     forecasts = Inputs(spark, input_dir).model(HOURLY)
-    return _export_wide(hourly.interpolate_half_hour(forecasts, BACKTEST), outputs)
+    return _export_wide(hourly.interpolate_half_hour(forecasts, BACKTEST), HOURLY, outputs)
 
 
 def unnormalise_forecasts(

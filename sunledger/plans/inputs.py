@@ -6,64 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
+from sunledger.operators.combine import compile_runs
 from sunledger.operators.cube import central_forecasts, derive_horizon_mins
 from sunledger.operators.forecasts import first_stored
 from sunledger.operators.joins import broadcast_if_few
-from sunledger.operators.observations import latest_readings, normalise_actuals
+from sunledger.operators.observations import as_readings, latest_readings, normalise_actuals
 from sunledger.operators.scoring import forecast_errors, join_actuals, known_errors
-from sunledger.schemas import BACKTEST, CREATED, CUBE, END, INPUT_TABLES, NATIONAL_GSP_ID, REGION
+from sunledger.operators.wide import wide_to_runs
+from sunledger.schemas import BACKTEST, CREATED, CUBE, END, INPUT_TABLES, REGION
 from sunledger.sources import landed
 from sunledger.sources.cubes import read_cube
-from sunledger.sources.tables import conform, read_table, table_path
-
-
-def _delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    return landed.read_model_set(spark, path).withColumn("batch_no", F.lit(1))
-
-
-def _actuals_file(spark: SparkSession, path: str) -> DataFrame:
-    actuals = landed.read_actuals_csv(spark, path).filter(F.col(END).isNotNull())
-    return actuals.dropDuplicates([END]).withColumns(
-        {"gsp_id": F.lit(NATIONAL_GSP_ID), "datetime_gmt": F.col(END), "updated_gmt": F.col(END)}
-    )
-
+from sunledger.sources.tables import conform, read_table
 
 # For each table that may come as files instead: the folder to look for and its reader.
 _FILE_SOURCES: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] = {
     "run_files": ("runs", landed.read_run_files),
     "shard_rows": ("shards", landed.read_cv_shards),
     "wide_lines": ("wide", landed.read_wide_csv),
-    "delivery_lines": ("delivered", landed.read_csv_lines),
-    "deliveries": ("delivered", _delivered_files),
-    "national_readings": ("actuals", _actuals_file),
+    "model_forecasts": ("wide", lambda *place: wide_to_runs(landed.read_wide_csv(*place))),
+    "delivery_lines": ("delivery", landed.read_csv_lines),
+    "national_readings": ("actuals", lambda *place: as_readings(landed.read_actuals_csv(*place))),
 }
 
 
+def input_folders(spark: SparkSession, input_dir: str) -> list[Location]:
+    """The folders of a job's input. Commas separate several, such as earlier jobs' outputs."""
+    return [Location(spark, folder) for folder in str(input_dir).split(",")]
+
+
 class Inputs:
-    """An input folder. It holds ``<table>.parquet``, or else the table's folder of files."""
+    """A job's input. A table is the first ``<table>.parquet`` found, or else a folder of files."""
 
     def __init__(self, spark: SparkSession, input_dir: str) -> None:
         self._spark = spark
-        self._folder = str(input_dir)
+        self._input_dir = input_dir
+        self._folders = input_folders(spark, input_dir)
 
-    def _instead_of(self, table: str, folder: str) -> str | None:
-        if Location(self._spark, table_path(self._folder, table)).exists():
-            return None
-        files = Location(self._spark, f"{self._folder}/{folder}")
-        return files.uri if files.exists() else None
+    def _find(self, entry: str) -> list[Location]:
+        candidates = [folder / entry for folder in self._folders]
+        return [candidate for candidate in candidates if candidate.exists()]
+
+    def locate(self, name: str) -> Location:
+        """Where a Parquet table lies."""
+        if found := self._find(f"{name}.parquet"):
+            return found[0]
+        raise FileNotFoundError(f"there is no {name}.parquet in {self._input_dir}")
 
     def table(self, name: str) -> DataFrame:
         """One of ``INPUT_TABLES``, with its schema checked and NaN turned into null."""
+        if not self._find(f"{name}.parquet") and (rows := self._from_files(name)) is not None:
+            return conform(rows, INPUT_TABLES[name])
+        return read_table(self._spark, self.locate(name).parent.uri, name)
+
+    def _from_files(self, name: str) -> DataFrame | None:
+        if name == "deliveries" and (batches := self._find("delivery")):
+            return compile_runs(*[landed.read_model_set(self._spark, one.uri) for one in batches])
         if name in _FILE_SOURCES:
             folder, read_files = _FILE_SOURCES[name]
-            if path := self._instead_of(name, folder):
-                return conform(read_files(self._spark, path), INPUT_TABLES[name])
-        return read_table(self._spark, self._folder, name)
+            if found := self._find(folder):
+                return read_files(self._spark, found[0].uri)
+        return None
 
     def cube(self) -> DataFrame:
         """Model output by horizon: ``run_cells``, or else a stored cube in ``cube/``."""
-        if path := self._instead_of("run_cells", "cube"):
-            return read_cube(self._spark, path).select(*CUBE.names)
+        if not self._find("run_cells.parquet") and (stored := self._find("cube")):
+            return read_cube(self._spark, stored[0].uri).select(*CUBE.names)
         return derive_horizon_mins(self.table("run_cells")).select(*CUBE.names)
 
     def model(self, name: str) -> DataFrame:

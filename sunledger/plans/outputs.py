@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.files import Location
+from sunledger.plans.inputs import input_folders
 from sunledger.session import run_together
-from sunledger.sources.csv_files import read_csv, write_csv
+from sunledger.sources.csv_files import read_csv, scan_csv, write_csv
 from sunledger.workspace import fresh_folder, save_table
 
 log = logging.getLogger(__name__)
@@ -20,12 +21,14 @@ class Outputs:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None) -> None:
         if output_dir is None:
             output_dir = fresh_folder(spark, "output")
-        elif Location(spark, str(input_dir)).contains(Location(spark, str(output_dir))):
-            raise ValueError(f"the output {output_dir} must lie outside the input {input_dir}")
+            log.info("writing to %s", output_dir)
+        else:
+            output = Location(spark, str(output_dir))
+            if any(folder.contains(output) for folder in input_folders(spark, input_dir)):
+                raise ValueError(f"the output {output_dir} must lie outside the input {input_dir}")
         self._spark = spark
         self._input_dir = input_dir
         self.folder = str(output_dir).rstrip("/")
-        log.info("writing to %s", self.folder)
 
     def path(self, name: str) -> str:
         """The path of one product."""
@@ -44,7 +47,7 @@ class Outputs:
         """Set rows aside as a table, so that they can be repaired and loaded again."""
         stored = self.table("quarantine", rows)
         if not stored.isEmpty():
-            log.warning("some input was set aside; see %s", self.path("quarantine.parquet"))
+            log.warning("some input was set aside in quarantine.parquet")
         return stored
 
     def csv(
@@ -84,8 +87,9 @@ class Outputs:
     def findings(self, name: str, rows: DataFrame, level: int = logging.WARNING) -> None:
         """Write a report of things that need attention, and log it unless it is empty."""
         path = self._report(name, rows)
-        if example := read_csv(self._spark, path, rows.schema).first():
-            log.log(level, "%s, such as %s; see %s", name.replace("_", " "), example.asDict(), path)
+        if example := scan_csv(self._spark, path, rows.schema, multiLine=True).first():
+            fields = ", ".join(f"{key} {value}" for key, value in example.asDict().items())
+            log.log(level, "%s, such as %s; see reports/%s", name.replace("_", " "), fields, name)
 
     def _report(self, name: str, rows: DataFrame) -> str:
         path = self.path(f"reports/{name}")

@@ -13,6 +13,7 @@ from sunledger.plans.inputs import Inputs
 from sunledger.plans.observing import build_region_grid
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import NATIONAL_GSP_ID, READING_MEASURES, REGION
+from sunledger.session import run_together
 from sunledger.workspace import materialise, pin
 
 
@@ -33,9 +34,12 @@ def _require_rows(rows: DataFrame, what: str) -> DataFrame:
 def _grid_report(grid: DataFrame, include_national: bool, outputs: Outputs) -> DataFrame:
     if not include_national:
         grid = grid.filter(F.col("gsp_id") != NATIONAL_GSP_ID)
-    regions = _require_rows(pin(grid_profile.region_totals(grid)), "regional readings")
-    times = pin(grid_profile.total_by_time(grid))
-    summary = grid_profile.region_summary(regions)
+    regions, times = run_together(
+        grid.sparkSession,
+        lambda: pin(grid_profile.region_totals(grid)),
+        lambda: pin(grid_profile.total_by_time(grid)),
+    )
+    summary = grid_profile.region_summary(_require_rows(regions, "regional readings"))
     outputs.reports(
         top_regions=grid_profile.top_regions(summary),
         top_region_shares=grid_profile.top_n_contribution(summary, include_national),

@@ -40,6 +40,7 @@ class _Stages:
         if stage.exists():
             log.info("%s is finished already", name)
         else:
+            log.info("starting %s", name)
             with stage.staged() as draft:
                 outputs = Outputs(self._spark, self._input_dir, draft.uri)
                 outputs.table("result", build(outputs))
@@ -52,26 +53,28 @@ def _newest_model() -> Column:
     return F.max_by("model", F.struct(number, "forecast_version", "model")).alias("model")
 
 
-def _extend(new: DataFrame, inputs: Inputs, model: str | None, outputs: Outputs) -> DataFrame:
-    deliveries, releases = inputs.table("deliveries"), inputs.table("model_releases")
+def _series_to_extend(new: DataFrame, inputs: Inputs, model: str | None) -> DataFrame:
+    """For each backtest with new runs, the model under which they are released."""
+    releases = inputs.table("model_releases")
     if model is not None:
         releases = releases.filter(F.col("model") == model)
     newest = releases.agg(_newest_model()).first().model
     if newest is None:
         raise ValueError(f"model_releases does not list {model or 'any model'}")
-
-    delivered = deliveries.select(*SERIES).distinct().join(releases, "model")
-    series = pin(
+    delivered = inputs.table("deliveries").select(*SERIES).distinct().join(releases, "model")
+    return pin(
         new.select(*BACKTEST)
         .distinct()
         .join(delivered.groupBy(*BACKTEST).agg(_newest_model()), list(BACKTEST), "left")
         .fillna({"model": newest})
     )
-    earlier = lookup(deliveries, series, SERIES, "left_semi").drop("batch_no")
+
+
+def _not_yet_delivered(new: DataFrame, earlier: DataFrame, outputs: Outputs) -> DataFrame:
     taken = earlier.select(*SERIES, CREATED, F.lit(True).alias("taken")).distinct()
-    new = lookup(lookup(new, series, BACKTEST), taken, [*SERIES, CREATED], "left")
+    new = lookup(new, taken, [*SERIES, CREATED], "left")
     outputs.findings("runs_delivered_before", combine.distinct_inits(new.filter("taken"), SERIES))
-    return combine.compile_runs(earlier, new.filter(F.col("taken").isNull()).drop("taken"))
+    return new.filter(F.col("taken").isNull()).drop("taken")
 
 
 def _check_gaps(delivery: DataFrame, outputs: Outputs) -> DataFrame:
@@ -114,6 +117,7 @@ def release_backtest(
     output_dir: str | None = None,
     *,
     model: str | None = None,
+    refuse_overlap: bool = False,
     start: Moment = WINDOW_START,
     end: Moment = WINDOW_END,
     weights: Weights = HANDOVER_WEIGHTS,
@@ -123,7 +127,8 @@ def release_backtest(
 
     Each backtest with new runs extends its delivery of ``model``, by default of the newest release
     that it has delivered; without one it starts a delivery under the newest release of all. What
-    has been delivered never changes, so new runs whose init is taken are reported and left out.
+    has been delivered never changes, so new runs whose init is taken are reported and left out,
+    or with ``refuse_overlap`` stop the release.
 
     Every stage is stored when it finishes. Run the job again with the same output and options,
     and it carries on from the first unfinished stage. Returns one summary row per publication.
@@ -142,8 +147,16 @@ def release_backtest(
         blender = Blender(stage, weights, needs_value=True, max_gap_mins=max_gap_mins)
         return national_delivery(inputs, blender, start, end)
 
+    def extend(stage: Outputs) -> DataFrame:
+        series = _series_to_extend(new, inputs, model)
+        earlier = lookup(inputs.table("deliveries"), series, SERIES, "left_semi")
+        added = lookup(new, series, BACKTEST)
+        if refuse_overlap:
+            return combine.concat_disjoint(earlier, added, SERIES)
+        return combine.compile_runs(earlier, _not_yet_delivered(added, earlier, stage))
+
     new = stages.run("1_blend", blend)
-    delivery = stages.run("2_extend", lambda stage: _extend(new, inputs, model, stage))
+    delivery = stages.run("2_extend", extend)
     gaps = stages.run("3_check_gaps", lambda stage: _check_gaps(delivery, stage))
     scores = stages.run("4_score", lambda stage: _score(delivery, inputs, stage))
     published = stages.run("5_publish", lambda _: _publish(delivery, inputs, outputs))

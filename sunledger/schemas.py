@@ -20,6 +20,8 @@ INTRADAY_NOSAT = "intraday_nosat"
 DAY_AHEAD = "day_ahead"
 LONG_RANGE = "long_range"
 HOURLY = "hourly"
+# The hourly model is in fractions of capacity. Once converted, it is written under this name.
+HOURLY_IN_MW = "hourly_mw"
 
 # The central forecast and its percentiles, with their names in model output and in deliveries.
 QUANTILES = ("pred", "p10", "p90")

@@ -1,7 +1,8 @@
 """Folders of files as models and earlier releases left them.
 
 Files lie in ``<folder>/<backtest_id>/``, or directly in the folder, which makes them backtest 0.
-CSV files may be plain or gzip, or a folder of parts under the file's name.
+CSV files may be plain or gzip, or a folder of parts under the file's name. The
+``backtest_id=…/model=…`` folders that this library writes are understood too.
 """
 
 import pyarrow as pa
@@ -39,18 +40,31 @@ def _with_backtest(files: DataFrame, uri: str, root: Location) -> DataFrame:
     """Add ``backtest_id`` and ``names``, the rest of each file's path below the backtest."""
     is_one_file = root.name.endswith((".csv", ".csv.gz")) or not root.is_folder()
     names = path_names(F.col(uri), root.depth - is_one_file)
-    numbered = F.when((F.array_size(names) > 1) & names[0].rlike(r"\A-?\d{1,18}\z"), names[0])
+    digits = F.regexp_extract(names[0], r"\A(?:backtest_id=)?(-?\d{1,18})\z", 1)
+    numbered = F.when((F.array_size(names) > 1) & (digits != ""), digits)
     rest = F.when(numbered.isNull(), names).otherwise(F.slice(names, 2, F.array_size(names)))
     backtest = F.coalesce(numbered.cast("long"), F.lit(0))
     return files.withColumns({"backtest_id": backtest, "names": rest})
 
 
+def _file_name(root: Location) -> Column:
+    """The name of the CSV file that a part belongs to; bare parts are named after the folder."""
+    name = F.col("names")[0]
+    # A partition folder's name was encoded twice: by ``encode_keys``, then by Spark.
+    model = F.url_decode(F.replace(F.substring_index(name, "=", -1), F.lit("%25"), F.lit("%")))
+    return (
+        F.when(name.rlike(r"\Amodel=[^=]*\z"), F.concat(model, F.lit(".csv")))
+        .when(name.rlike(r"\Apart[-=]\d"), f"{root.name}.csv")
+        .otherwise(name)
+    )
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of one CSV file, or of all in a folder, by backtest and file name."""
     root = Location(spark, path)
 
     def identify(blocks: DataFrame) -> DataFrame:
-        return _with_backtest(blocks, "uri", root).withColumn("file_name", F.col("names")[0])
+        return _with_backtest(blocks, "uri", root).withColumn("file_name", _file_name(root))
 
     scan = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
     return number_lines(scan, _FILE, identify)

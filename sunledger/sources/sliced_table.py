@@ -13,6 +13,8 @@ from sunledger.sources.tables import read_folders
 
 # Stored tables depend on this number; changing it means rebuilding them.
 _BACKTEST_BUCKETS = 256
+# A task writes one file per slice it holds. Beyond this many, a shuffle is worth the fewer files.
+_MAX_FILES_PER_TASK = 8
 
 
 def by_month(time: str) -> dict[str, Column]:
@@ -55,6 +57,11 @@ class SlicedTable:
         version = self.version
         return json.loads(self._listing(version).read_text()) if version else {}
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current slice; they can go once no job is using the table."""
+        current = {"versions", *self.folders().values()}
+        return [f"{self._root.uri}/{name}" for name in self._root.names() if name not in current]
+
     def slices_of(self, rows: DataFrame) -> set[str]:
         """The slices that ``rows`` fall in."""
         found = rows.select(*self._slicing.values()).distinct().collect()
@@ -74,13 +81,10 @@ class SlicedTable:
     def replace(self, slices: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``slices``."""
         folder = self._root / f"data-{uuid.uuid4().hex}"
-        (
-            rows.select(*self._schema.names)
-            .withColumns(self._slicing)
-            .hint("rebalance", *self._slicing)
-            .write.partitionBy(*self._slicing)
-            .parquet(folder.uri)
-        )
+        rows = rows.select(*self._schema.names).withColumns(self._slicing)
+        if len(slices) > _MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", *self._slicing)
+        rows.write.partitionBy(*self._slicing).parquet(folder.uri)
         written = _slices_in(folder, len(self._slicing))
         if strays := set(written) - set(slices):
             raise ValueError(f"rows fall outside the slices being replaced: {sorted(strays)}")

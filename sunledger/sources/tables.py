@@ -60,14 +60,9 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
-def table_path(input_dir: str, name: str) -> str:
-    """Where an input table lies, as one Parquet file or a folder of them."""
-    return f"{str(input_dir).rstrip('/')}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Open one of ``INPUT_TABLES``, failing early if its schema is not usable."""
-    path = table_path(input_dir, name)
+    path = f"{input_dir}/{name}.parquet"
     stored = spark.read.parquet(path)
     check_schema(stored.schema, INPUT_TABLES[name], path)
     return conform(stored, INPUT_TABLES[name])

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from sunledger.files import Location
 from sunledger.functions.times import instant, seconds_between
+from sunledger.plans.inputs import Inputs
 from sunledger.schemas import CREATED, INPUT_TABLES, TIME
-from sunledger.sources.tables import check_schema, conform, table_path
+from sunledger.sources.tables import check_schema, conform
 
 # The column of each table that rises as its rows arrive.
 _ARRIVAL_ORDER = {
@@ -41,7 +42,7 @@ class Feed:
         batches: int,
         unused: Collection[str] = (),
     ) -> None:
-        source = Location(spark, table_path(input_dir, name))
+        source = Inputs(spark, input_dir).locate(name)
         table = spark.read.parquet(source.uri)
         check_schema(table.schema, INPUT_TABLES[name], source.uri)
         schema = StructType([field for field in INPUT_TABLES[name] if field.name not in unused])

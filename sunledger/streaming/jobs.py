@@ -25,7 +25,7 @@ def stream_runs_to_cube(
     """Keep the cube up to date as runs land, and say what it holds per model and region."""
     outputs = Outputs(spark, input_dir, output_dir)
     feed = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
-    cube = live_tables.LiveCube(spark, outputs.path("cube"))
+    cube = live_tables.LiveCube(spark, outputs.path("live_cube"))
     follow(cube_ops.derive_horizon_mins(feed.rows), [feed], outputs.path("checkpoint"), cube.absorb)
     keys = [*SERIES, "gsp_id"]
     return cube_ops.cube_inventory(cube.read(), keys).select(

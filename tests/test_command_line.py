@@ -27,6 +27,7 @@ def test_options_are_typed():
     assert found["weights"] == {420: 0.9, 450: 0.1}
     found = parse("assemble_cv_shards --input a --output b --years 2019 2020 --central-only")
     assert (found["years"], found["central_only"]) == ([2019, 2020], True)
+    assert parse("gap_histogram --input a --conf b=c=d")["conf"] == [("b", "c=d")]
 
 
 def test_a_job_that_writes_needs_an_output(capsys):
@@ -36,7 +37,7 @@ def test_a_job_that_writes_needs_an_output(capsys):
 
 
 def test_a_result_is_shown_or_saved(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     rows = [delivered("a", at(minute), 30, 1.0) for minute in (0, 60, 90)]
     command = ["gap_histogram", "--input", write_tables(tmp_path / "in", deliveries=rows)]
 

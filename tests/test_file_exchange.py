@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.operators import wide
-from sunledger.plans import cubes, delivering, evaluating, exchange, hourly_model
+from sunledger.plans import blending, cubes, delivering, evaluating, exchange, hourly_model
 from sunledger.sources import landed
 from sunledger.sources.csv_files import read_csv, write_csv
 from sunledger.sources.tables import SchemaError, read_table
 from sunledger.sources.text_files import read_lines, write_lines, write_wide_csv
-from tests.support import at, csv_rows, frame, reading, rows_of, write_tables
+from tests.support import at, cell, csv_rows, frame, reading, rows_of, write_tables
 
 ODD_NAMES = ["", "007", "A", "a", "trial β", "x/y=1 %2B+*", "_hidden", " "]
 ACTUALS = [
@@ -120,7 +120,7 @@ def test_wide_files_are_read_from_a_folder(spark, tmp_path):
 
 def test_delivery_files_are_read_and_scored_from_a_folder(spark, tmp_path):
     header = "generation_mw,end_datetime_utc,forecasting_creation_datetime_utc"
-    files = tmp_path / "in/delivered"
+    files = tmp_path / "in/delivery"
     put(files / "forecast_v=9.csv.gz", header, f"13,{at(30)},{at()}", f"nan,,{at()}")
     put(files / "forecast_v=9.csv", header, f"99,{at(30)},{at()}")
     put(files / "forecast_v=9.csv.gz.tmp", header, f"99,{at(30)},{at()}")
@@ -170,3 +170,27 @@ def test_malformed_slabs_are_quarantined_with_their_reason(spark, tmp_path):
     assert cubes.flatten_cube_slabs(spark, folder, tmp_path / "out").isEmpty()
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine.parquet"))
     assert rows_of(quarantine, "slab_id", "reason") == list(enumerate(slabs))
+
+
+def test_folders_written_per_series_are_read_as_their_models(spark, tmp_path):
+    rows = [(-3, name, 1.0) for name in ODD_NAMES if name]
+    table = frame(spark, "backtest_id long, model string, generation_mw double", rows)
+    write_csv(table, str(tmp_path / "csv"), ["backtest_id", "model"])
+    read = landed.read_model_set(spark, str(tmp_path / "csv"))
+    assert rows_of(read, *table.columns) == sorted(rows)
+
+
+def test_one_jobs_files_are_the_next_jobs_input(spark, tmp_path):
+    cells = [cell(1, "day_ahead", at(0), 420, 200.0), cell(2, "intraday", at(0), 420, 100.0)]
+    cells.append(cell(3, "day_ahead", at(30), 420, 50.0))
+    readings = [reading(at(0)), reading(at(30))]
+    raw = write_tables(tmp_path / "raw", run_cells=cells, national_readings=readings)
+    exported, first, second = (tmp_path / name for name in ("exported", "first", "second"))
+
+    exchange.export_national_wide(spark, raw, exported)
+    delivering.blend_wide_to_delivery(spark, f"{exported},{raw}", first, end=at(30))
+    delivering.backtest_to_delivery(spark, raw, second, start=at(30))
+    appended = delivering.append_delivery_batches(spark, f"{first},{second}")
+
+    assert rows_of(appended, "backtest_id", "generation_mw") == [(1, 50), (1, 125)]
+    assert rows_of(blending.overlay_forecasts(spark, exported), "pred") == [(50,), (100,)]

@@ -50,3 +50,9 @@ def test_a_failed_release_resumes_and_extends_the_newest_delivery(
 def test_an_unknown_model_is_refused(spark, folder):
     with pytest.raises(ValueError, match="does not list other"):
         release.release_backtest(spark, folder, model="other")
+
+
+def test_an_overlap_can_stop_the_release(spark, folder, tmp_path):
+    with pytest.raises(ValueError, match="overlap"):
+        release.release_backtest(spark, folder, tmp_path / "out", refuse_overlap=True)
+    assert not (tmp_path / "out/published").exists()

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from sunledger.plans import cubes
 from sunledger.schemas import CUBE
 from sunledger.sources.cubes import read_cube
-from sunledger.sources.run_files import ingest_run_files
+from sunledger.sources.run_files import AXES, decode_run, ingest_run_files
 from sunledger.sources.tables import read_table
 from tests.support import (
     arrow_table,
@@ -127,6 +127,15 @@ def test_another_format_needs_only_a_decoder(spark, tmp_path):
     assert_same_rows(cells.toArrow(), cube_by_hand([(1, 1, "m", "", archive(run_arrays()))]))
 
 
+def test_netcdf_decodes_like_npz(tmp_path):
+    xarray = pytest.importorskip("xarray")
+    arrays = run_arrays()
+    axes = {name: arrays[name] for name in AXES}
+    dataset = xarray.Dataset({"hindcast": (list(AXES), arrays["hindcast"])}, axes)
+    dataset.transpose("gsp_id", ...).to_netcdf(tmp_path / "run.nc")
+    np.testing.assert_equal(decode_run((tmp_path / "run.nc").read_bytes()), arrays)
+
+
 def test_the_cube_is_stored_by_month_in_init_order_and_never_replaced(spark, tmp_path):
     inits = [at(day * 1440) for day in (40, 3, 35, 1, 2)]
     rows = [cell(file_id, "intraday", init, 30, 1.0) for file_id, init in enumerate(inits)]

@@ -96,6 +96,9 @@ def test_an_update_rewrites_only_its_slices_and_is_all_or_nothing(spark, tmp_pat
 
     table.replace({"month=202203"}, rows())
     assert rows_of(table.read()) == [(april, 2.0)]
+    superseded = {folder.rpartition("/")[2] for folder in table.superseded_folders()}
+    assert before["month=202203"] in superseded
+    assert superseded.isdisjoint(table.folders().values())
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(spark):
