@@ -15,6 +15,7 @@ from sunledger.functions.numbers import to_number
 from sunledger.functions.times import to_utc
 from sunledger.operators.joins import lookup
 from sunledger.schemas import DELIVERY, DOUBLE, TIME
+from sunledger.session import spread
 
 _PARSERS = {TIME: to_utc, DOUBLE: to_number}
 
@@ -59,7 +60,7 @@ def bind_by_header(
     filled = F.array_size(F.filter(texts, lambda text: text != ""))
     read = sum(F.col(name).isNotNull().cast("int") for name in schema.names)
     return (
-        pick_fields(lookup(data_lines(lines), layouts, keys))
+        pick_fields(lookup(spread(data_lines(lines), *keys, "line_no"), layouts, keys))
         .select(*keys, "line_no", *parsed, filled.alias("unreadable_fields"))
         .withColumn("unreadable_fields", F.col("unreadable_fields") - read)
     )

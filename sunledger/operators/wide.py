@@ -23,6 +23,7 @@ from sunledger.operators.forecasts import pivot_quantiles
 from sunledger.operators.joins import lookup
 from sunledger.operators.text_tables import data_lines, header_lines, line_fields, pick_fields
 from sunledger.schemas import QUANTILES, SERIES
+from sunledger.session import spread
 from sunledger.workspace import pin
 
 
@@ -74,8 +75,9 @@ def melt_wide(
         F.array_size(line_fields()).alias("width"),
         F.filter(F.transform(line_fields(), describe), is_wanted).alias("columns"),
     )
+    runs = _with_init(spread(lines, *keys, "line_no")).filter(F.col("init_time").isNotNull())
     return (
-        lookup(_with_init(lines).filter(F.col("init_time").isNotNull()), layouts, keys)
+        lookup(runs, layouts, keys)
         .withColumn("fields", line_fields())
         .select(*keys, "line_no", "init_time", "width", "fields", F.inline("columns"))
         .select(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +38,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Give every core some of the rows, if they come in fewer partitions than there are cores.
+
+    For rows that are small to read but costly to unpack. Large inputs are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's last stages do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

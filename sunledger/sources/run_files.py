@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from sunledger.functions.numbers import nan_to_null
 from sunledger.schemas import CUBE, DOUBLE, INT, LONG, TEXT, TIME, layout
-from sunledger.session import shipped
+from sunledger.session import shipped, spread
 from sunledger.workspace import materialise
 
 Decoder = Callable[[bytes], Mapping[str, np.ndarray]]
@@ -134,11 +134,8 @@ def ingest_run_files(files: DataFrame, decode: Decoder = decode_run) -> tuple[Da
     A file is checked in full before any of it is emitted, and is decoded once. ``decode`` turns
     a file's bytes into named arrays; pass another to read a different format.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < tasks:
-        files = files.repartition(tasks, "file_id")
     work = partial(shipped(_decode_files), decode, to_arrow_schema(_DECODED))
-    decoded = materialise(files.mapInArrow(work, _DECODED))
+    decoded = materialise(spread(files, "file_id").mapInArrow(work, _DECODED))
     is_readable = F.col("reason").isNull()
     unreadable = decoded.filter(~is_readable).select(*_FILE, "reason")
     return _cells(decoded.filter(is_readable)), unreadable

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from sunledger.operators import blend, hourly, wide
 from sunledger.operators.cube import select_region_quantiles
 from sunledger.plans import auditing, evaluating
@@ -33,9 +35,12 @@ def test_a_check_reads_only_the_columns_it_needs(spark):
     assert re.findall(r"(\w+):\w", schema) == [*SERIES, CREATED]
 
 
-def test_melting_does_not_shuffle(spark):
-    lines = Inputs(spark, sample_data()).table("wide_lines")
-    assert steps(plan_of(wide.melt_wide(lines, SERIES)), "Exchange") == 0
+@pytest.mark.parametrize(("split_bytes", "shuffles"), [("128m", 1), ("256b", 0)])
+def test_melting_shuffles_only_an_input_too_small_to_fill_the_cores(spark, split_bytes, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = Inputs(session, sample_data()).table("wide_lines")
+    assert steps(plan_of(wide.melt_wide(lines, SERIES)), "Exchange") == shuffles
 
 
 def test_interpolation_reuses_the_partitioning_of_the_assembly(spark):
