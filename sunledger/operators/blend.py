@@ -114,41 +114,53 @@ def missing_after_alignment(aligned: DataFrame, keys: Sequence[str]) -> DataFram
     return present.join(runs, list(keys)).select(*keys, "horizon_mins", "runs", *missing)
 
 
-def blend_schedule(
+def unweighted_horizons(
     paired: DataFrame,
     keys: Sequence[str] = (),
     weights: Weights = HANDOVER_WEIGHTS,
     needs_value: bool = False,
 ) -> DataFrame:
-    """The weights in force per series, horizon and quantile.
+    """The exceptions to the weights: scheduled horizons that only a series' overlay has.
 
-    There is nothing to hand over to at a horizon that a series' base never has, so no weight
-    applies there. With ``needs_value``, rows in which the quantile is null do not count as having.
+    There is nothing to hand over to there. With ``needs_value``, each quantile is judged on its
+    own, and rows in which it is null do not count as having. Exceptions are rare, so this table
+    stays small however many series there are.
     """
-    weight = scheduled_weight(weights)
-    in_force = {
-        name: F.when(F.col(f"base_{name}").isNotNull(), weight) if needs_value else weight
+
+    def ever_has(side: str, name: str) -> Column:
+        return F.bool_or(F.col(f"{side}_{name}").isNotNull() if needs_value else has_row(side))
+
+    flags = {
+        f"unweighted_{name}": ever_has("overlay", name) & ~ever_has("base", name)
         for name in quantiles_of(paired, "base_")
     }
     return (
-        paired.filter(has_row("base") & F.col("horizon_mins").isin(list(weights)))
+        paired.filter(F.col("horizon_mins").isin(list(weights)))
         .groupBy(*keys, "horizon_mins")
-        .agg(*[F.max(value).alias(f"weight_{name}") for name, value in in_force.items()])
+        .agg(*[flag.alias(name) for name, flag in flags.items()])
+        .filter(" OR ".join(flags))
     )
 
 
-def blend_forecasts(aligned: DataFrame, schedule: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def blend_forecasts(
+    aligned: DataFrame,
+    keys: Sequence[str] = (),
+    weights: Weights = HANDOVER_WEIGHTS,
+    unweighted: DataFrame | None = None,
+) -> DataFrame:
     """Blend aligned models. The inputs and weights stay beside each blended quantile.
 
     The overlay replaces the base where it has a value. At a scheduled horizon the two are mixed,
-    which gives null if the base is missing.
+    which gives null if the base is missing. The exceptions are ``unweighted``, by default the
+    ``unweighted_horizons`` of ``aligned`` itself.
     """
-    return lookup(aligned, schedule, [*keys, "horizon_mins"], "left").withColumns(
-        {
-            name: blended_value(name, F.col(f"weight_{name}"))
-            for name in quantiles_of(aligned, "base_")
-        }
-    )
+    if unweighted is None:
+        unweighted = unweighted_horizons(aligned, keys, weights)
+    columns = {}
+    for name in quantiles_of(aligned, "base_"):
+        weight = F.when(F.col(f"unweighted_{name}"), None).otherwise(scheduled_weight(weights))
+        columns |= {f"weight_{name}": weight, name: blended_value(name, weight)}
+    return lookup(aligned, unweighted, [*keys, "horizon_mins"], "left").withColumns(columns)
 
 
 def overlay_forecasts(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

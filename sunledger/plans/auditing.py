@@ -62,7 +62,10 @@ def find_init_gaps(
 def gap_histogram(
     spark: SparkSession, input_dir: str, *, cadence_mins: int = PERIOD_MINS
 ) -> DataFrame:
-    """Count each series' breaks in run cadence by length."""
+    """Count each series' breaks in run cadence by length.
+
+    Many breaks of one length point to a model on another cadence, a few long ones to outages.
+    """
     return quality.gap_histogram(_gaps(_deliveries(spark, input_dir), cadence_mins), SERIES)
 
 
@@ -72,12 +75,18 @@ def rows_per_year(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def horizon_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each series' rows per horizon."""
+    """Count each series' rows per horizon.
+
+    Every horizon should have about as many rows as there are runs.
+    """
     return quality.horizon_histogram(_deliveries(spark, input_dir), SERIES)
 
 
 def daily_counts_and_capacity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each series' rows and mean capacity for every day, showing days without forecasts."""
+    """Give each series' rows and mean capacity for every day, showing days without forecasts.
+
+    Capacity should only creep upwards, so a jump points to a bad join.
+    """
     return _filled_days(_deliveries(spark, input_dir))
 
 
@@ -100,7 +109,10 @@ def overlapping_inits(spark: SparkSession, input_dir: str) -> DataFrame:
 def spot_check_run(
     spark: SparkSession, input_dir: str, *, run_no: int = 11, tail_rows: int = 20
 ) -> DataFrame:
-    """Pull one run out of each series, numbered by period and with its last rows marked."""
+    """Pull one run out of each series, numbered by period and with its last rows marked.
+
+    The run is the ``run_no``-th earliest; a series with fewer gives no rows.
+    """
     deliveries = _deliveries(spark, input_dir)
     rows = pin(spot_checks.run_slice(deliveries, spot_checks.nth_init(deliveries, run_no, SERIES)))
     return spot_checks.run_preview(rows, SERIES, tail_rows).select(

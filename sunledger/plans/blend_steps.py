@@ -30,7 +30,7 @@ HISTORY_END = "2022-08-08 08:00"
 class Blender:
     """Blends paired models by one set of rules, and reports to ``outputs`` what each model lacks.
 
-    See ``blend_schedule`` for ``needs_value`` and ``backfill_zero_horizon`` for ``max_gap_mins``.
+    See ``unweighted_horizons`` for ``needs_value``, ``backfill_zero_horizon`` for ``max_gap_mins``.
     """
 
     outputs: Outputs
@@ -45,9 +45,9 @@ class Blender:
 
     def after_cutover(self, paired: DataFrame, cutover: Moment, end: Moment) -> DataFrame:
         """The base alone before ``cutover``, and the blend from then through ``end``."""
-        aligned, schedule = self.align(paired, init_within(None, end, include_end=True))
+        aligned, unweighted = self.align(paired, init_within(None, end, include_end=True))
         history = drop_empty_rows(blend.one_side(aligned, "base", self.keys))
-        blended = self.blend(filter_init_window(aligned, cutover, None), schedule)
+        blended = self.blend(filter_init_window(aligned, cutover, None), unweighted)
         return blend.splice_at_cutover(history, blended, cutover)
 
     def strictly_after_cutover(self, paired: DataFrame, cutover: Moment, end: Moment) -> DataFrame:
@@ -61,23 +61,23 @@ class Blender:
         return blend.splice_at_cutover(blend.one_side(dense, "base", self.keys), blended, cutover)
 
     def align(self, paired: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame]:
-        """The ``wanted`` runs aligned, and the schedule for them, from one scan of the input.
+        """The ``wanted`` runs aligned, and the unweighted horizons, from one scan of the input.
 
         Where a weight applies is judged on all runs, so the weighted horizons of the others are
         stored too.
         """
         needed = paired.filter(wanted | F.col("horizon_mins").isin(list(self.weights)))
         stored = materialise(blend.align_models(needed, self.keys))
-        schedule = blend.blend_schedule(stored, self.keys, self.weights, self.needs_value)
-        return stored.filter(wanted), schedule
+        unweighted = blend.unweighted_horizons(stored, self.keys, self.weights, self.needs_value)
+        return stored.filter(wanted), unweighted
 
-    def blend(self, aligned: DataFrame, schedule: DataFrame) -> DataFrame:
+    def blend(self, aligned: DataFrame, unweighted: DataFrame) -> DataFrame:
         """Report missing values, blend, fill the zero horizon and drop rows without a value."""
         missing = blend.missing_after_alignment(aligned, self.keys)
         _, blended = run_together(
             aligned.sparkSession,
             lambda: self.outputs.reports(missing_before_blend=missing),
-            lambda: blend.blend_forecasts(aligned, schedule, self.keys),
+            lambda: blend.blend_forecasts(aligned, self.keys, self.weights, unweighted),
         )
         return drop_empty_rows(blend.backfill_zero_horizon(blended, self.keys, self.max_gap_mins))
 

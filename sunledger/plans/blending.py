@@ -56,7 +56,11 @@ def blend_with_history(
     end: Moment = HISTORY_END,
     weights: Weights = HANDOVER_WEIGHTS,
 ) -> DataFrame:
-    """Blend intraday into the long-range model from a cutover on, keeping its earlier history."""
+    """Blend intraday into the long-range model from a cutover on, keeping its earlier history.
+
+    The rules are those of ``blend_intraday_day_ahead``. Runs after ``end`` are dropped, and
+    ``blended`` tells the two parts apart.
+    """
     outputs = Outputs(spark, input_dir, output_dir)
     paired = _with_intraday(spark, input_dir, LONG_RANGE)
     spliced = Blender(outputs, weights).after_cutover(paired, cutover, end)
@@ -93,10 +97,16 @@ def overlay_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
 def audit_blend(
     spark: SparkSession, input_dir: str, *, weights: Weights = HANDOVER_WEIGHTS
 ) -> DataFrame:
-    """Show every blended value beside both of its inputs, and say where it came from."""
+    """Show every blended value beside both of its inputs, and say where it came from.
+
+    The ``origin`` is a model's name, ``weighted``, ``missing``, or ``lost`` where an intraday value
+    was mixed with a missing day-ahead one. All day-ahead runs are shown, without the zero horizon
+    fill.
+    """
     paired = _with_intraday(spark, input_dir, DAY_AHEAD)
-    schedule = blend.blend_schedule(paired, BACKTEST, weights)
-    blended = blend.blend_forecasts(blend.align_models(paired, BACKTEST), schedule, BACKTEST)
+    aligned = blend.align_models(paired, BACKTEST)
+    unweighted = blend.unweighted_horizons(paired, BACKTEST, weights)
+    blended = blend.blend_forecasts(aligned, BACKTEST, weights, unweighted)
     return blend.blend_audit(blended, BACKTEST, DAY_AHEAD, INTRADAY)
 
 
@@ -115,7 +125,11 @@ def stale_zero_horizons(
 def merge_model_variants(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the intraday runs made with and without satellite input, dropping identical runs."""
+    """Merge the intraday runs made with and without satellite input, dropping identical runs.
+
+    Of runs that agree in every value the first stored stays. Runs of one init that differ anywhere
+    all stay, whole. Inits that both variants have are reported.
+    """
     outputs = Outputs(spark, input_dir, output_dir)
     merged = combine.union_distinct(variant_runs(Inputs(spark, input_dir), outputs), BACKTEST)
     return outputs.export("merged", merged, BACKTEST, ["init_time", "run_id", "horizon_mins"])

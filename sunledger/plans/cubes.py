@@ -36,7 +36,11 @@ def compile_run_files(
 def store_forecast_cube(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store decoded runs as a cube indexed by horizon, and say what each stored month holds."""
+    """Store decoded runs as a cube indexed by horizon, and say what each stored month holds.
+
+    Every row is stored, reruns and repeats included. The totals come from the cube as read back, so
+    they can be held against the input to show that nothing was lost.
+    """
     path = Outputs(spark, input_dir, output_dir).path("cube")
     write_cube(Inputs(spark, input_dir).cube(), path)
     months = cube_ops.cube_inventory(read_cube(spark, path), [*SERIES, "year_month"])
@@ -82,7 +86,11 @@ def upsert_rerun_files(
 def flatten_cube_slabs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten older array-valued cubes to one row per cell, quarantining malformed slabs."""
+    """Flatten older array-valued cubes to one row per cell, quarantining malformed slabs.
+
+    A slab is malformed if it has no init, its label is not UTF-8, or its two lists are null, empty
+    or of unequal length. Slabs that repeat others stay.
+    """
     sound, malformed = cube_ops.split_slabs(Inputs(spark, input_dir).table("cube_slabs"))
     Outputs(spark, input_dir, output_dir).quarantine(malformed)
     return cube_ops.flatten_cube(sound).select(
@@ -98,22 +106,37 @@ def flatten_cube_slabs(
 
 
 def pivot_region_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn the cells of all regions into forecast rows with ``pred``, ``p10`` and ``p90``."""
+    """Turn the cells of all regions into forecast rows with ``pred``, ``p10`` and ``p90``.
+
+    Each value comes from the earliest file that has one. Rows without any value are left out.
+    """
     cells = cube_ops.select_region_quantiles(Inputs(spark, input_dir).cube(), gsp_ids=None)
     return cube_ops.cube_to_forecasts(cells, [*SERIES, "gsp_id"])
 
 
 def run_file_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find run files that are cut short, hold missing values or landed twice."""
+    """Find run files that are cut short, hold missing values or landed twice.
+
+    Returns a row per file. It is complete if it has a value for each of its regions and labels at
+    every horizon that its model has anywhere in the backtest.
+    """
     return cube_ops.file_completeness(Inputs(spark, input_dir).cube())
 
 
 def approx_cube_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate cheaply how many distinct runs, target times and cells each region has."""
+    """Estimate cheaply how many distinct runs, target times and cells each region has.
+
+    It needs one scan and almost no shuffle, which makes it a first look at a large landing. The row
+    count is exact and the estimates are good to a few percent.
+    """
     return cube_ops.estimate_coverage(Inputs(spark, input_dir).table("run_cells"))
 
 
 def forecast_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure, per model and region, how much the forecast for a period jumps between runs."""
+    """Measure, per model and region, how much the forecast for a period jumps between runs.
+
+    A revision is a central forecast minus that of the run before for the same target. A reversal is
+    a revision against the direction of the last one; many of them mean a nervous model.
+    """
     central = cube_ops.central_forecasts(Inputs(spark, input_dir).cube())
     return cube_ops.revision_summary(central, [*SERIES, "gsp_id"])

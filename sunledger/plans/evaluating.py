@@ -75,7 +75,10 @@ def error_by_band(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def common_init_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each model's runs and those that all models of its backtest share."""
+    """Count each model's runs and those that all models of its backtest share.
+
+    A low share warns that a comparison on common inits rests on few runs.
+    """
     runs, common = _shared_runs(Inputs(spark, input_dir).table("deliveries"))
     return combine.init_counts(runs, common, BACKTEST)
 
@@ -93,18 +96,29 @@ def comparison_series(spark: SparkSession, input_dir: str, *, run_no: int = 121)
 
 
 def forecast_errors(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Attach the observed generation, the horizon and the error to every delivered row."""
+    """Attach the observed generation, the horizon and the error to every delivered row.
+
+    Rows whose period has no reading are dropped. A missing value on either side gives a null error.
+    """
     figures = ["horizon_hours", scoring.FORECAST, scoring.OBSERVED, "error_mw", "absolute_error_mw"]
     return Inputs(spark, input_dir).delivery_errors().select(*SERIES, CREATED, END, *figures)
 
 
 def quantile_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score p10 and p90 by horizon: how often they are crossed, their width and pinball loss."""
+    """Score p10 and p90 by horizon: how often they are crossed, their width and pinball loss.
+
+    Only periods with observed generation above 0 count, since every band is right at night. A
+    calibrated model has about 0.1 in both ``below_p10`` and ``above_p90``.
+    """
     return scoring.quantile_scores(Inputs(spark, input_dir).delivery_errors(), SERIES)
 
 
 def skill_against_persistence(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each model with repeating the last known day; a ratio below 1 means skill."""
+    """Compare each model with repeating the last known day; a ratio below 1 means skill.
+
+    The baseline is the same period as many whole days earlier as the horizon needs. Both are scored
+    on the same rows, by horizon.
+    """
     inputs = Inputs(spark, input_dir)
     actuals = inputs.national_actuals()
     errors = scoring.forecast_errors(scoring.join_actuals(inputs.table("deliveries"), actuals))
@@ -117,7 +131,10 @@ def error_by_month_and_hour(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def model_head_to_head(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each two models of a backtest on exactly the forecasts that both made."""
+    """Compare each two models of a backtest on exactly the forecasts that both made.
+
+    Unlike ``compare_models``, a pair loses no runs because a third model lacks them.
+    """
     cases = scoring.errors_by_case(Inputs(spark, input_dir).delivery_errors(), BACKTEST)
     return scoring.head_to_head(cases, BACKTEST)
 
@@ -129,7 +146,10 @@ def worst_forecast_days(spark: SparkSession, input_dir: str, *, days: int = 5) -
 
 
 def rolling_error_trend(spark: SparkSession, input_dir: str, *, days: int = 7) -> DataFrame:
-    """Track each model's daily and trailing error, to spot drift in a long backtest."""
+    """Track each model's daily and trailing error, to spot drift in a long backtest.
+
+    The trailing figures cover ``days`` calendar dates and weigh rows, not days.
+    """
     daily = scoring.error_by_day(Inputs(spark, input_dir).delivery_errors(), SERIES)
     return scoring.trailing_errors(daily, SERIES, days)
 
@@ -137,13 +157,15 @@ def rolling_error_trend(spark: SparkSession, input_dir: str, *, days: int = 7) -
 def blend_error_by_horizon(
     spark: SparkSession, input_dir: str, *, weights: Weights = HANDOVER_WEIGHTS
 ) -> DataFrame:
-    """Show by horizon whether the blend beats the two models that it is made from."""
+    """Show by horizon whether the blend beats the two models that it is made from.
+
+    All three series are scored on the day-ahead model's runs, by their central forecast.
+    """
     inputs = Inputs(spark, input_dir)
     central = strip_quantiles(inputs.table("model_forecasts"))
     paired = blend.pair_models(central, DAY_AHEAD, INTRADAY, BACKTEST)
     aligned = materialise(blend.align_models(paired, BACKTEST))
-    schedule = blend.blend_schedule(aligned, BACKTEST, weights)
-    blended = blend.blend_forecasts(aligned, schedule, BACKTEST)
+    blended = blend.blend_forecasts(aligned, BACKTEST, weights)
     blended = blend.backfill_zero_horizon(blended, BACKTEST).withColumn("series", F.lit("blended"))
     sources = [F.col("base_pred").alias(DAY_AHEAD), F.col("overlay_pred").alias(INTRADAY)]
     unblended = aligned.unpivot([*BACKTEST, "init_time", "horizon_mins"], sources, "series", "pred")
@@ -153,12 +175,19 @@ def blend_error_by_horizon(
 
 
 def regional_error_by_horizon(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score each region's raw forecasts by horizon, in MW and as a percentage of its capacity."""
+    """Score each region's raw forecasts by horizon, in MW and as a percentage of its capacity.
+
+    Backtests are pooled. ``nmae_pct`` makes small and large regions comparable.
+    """
     errors = Inputs(spark, input_dir).regional_errors()
     groups = ["model", "gsp_id", "horizon_mins"]
     return scoring.error_scores(errors, groups, scoring.normalised_mae())
 
 
 def approx_error_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the typical and the tail daylight error of every model and region."""
+    """Estimate the typical and the tail daylight error of every model and region.
+
+    The median and the 90th and 99th percentile of the absolute error come from sketches that are
+    within 0.1 percent in rank.
+    """
     return scoring.error_quantiles(Inputs(spark, input_dir).regional_errors(), ["model", "gsp_id"])

@@ -38,13 +38,21 @@ def bootstrap_mae_interval(
     resamples: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
-    """Put a confidence interval on each model's mean absolute error by resampling whole days."""
+    """Put a confidence interval on each model's mean absolute error by resampling whole days.
+
+    Errors within a day share their weather, so the interval is honest about a short backtest. The
+    same input and ``seed`` give the same result.
+    """
     daily = scoring.error_by_day(Inputs(spark, input_dir).delivery_errors(), SERIES)
     return mae_interval(daily, SERIES, confidence, resamples, seed)
 
 
 def fit_ensemble_weights(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the mix of each backtest's models with the least squared error."""
+    """Find the mix of each backtest's models with the least squared error.
+
+    The weights are not negative and sum to 1. They are fitted on the periods that every model
+    forecast, and ``ensemble_rmse`` is their error on those same periods.
+    """
     inputs = Inputs(spark, input_dir)
     cases = scoring.errors_by_case(inputs.delivery_errors(), BACKTEST)
     models = combine.model_counts(inputs.table("deliveries"), BACKTEST)
@@ -54,13 +62,21 @@ def fit_ensemble_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 def fit_quantile_lines(
     spark: SparkSession, input_dir: str, *, levels_pct: Sequence[int] = (10, 50, 90)
 ) -> DataFrame:
-    """Fit percentiles as lines of the central forecast, which gives any model calibrated bands."""
+    """Fit percentiles as lines of the central forecast, which gives any model calibrated bands.
+
+    Rows with a positive forecast are pooled over backtests and horizons. Each line's
+    ``pinball_loss`` is within half a percent of the least possible.
+    """
     cases = materialise(_daylight_cases(spark, input_dir).select("model", "x", "y"))
     return quantile_lines(cases, levels_pct)
 
 
 def learn_bias_correction(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn a linear correction per model, and test it by holding out one year at a time."""
+    """Learn a linear correction per model, and test it by holding out one year at a time.
+
+    Each year's line is fitted to the other years only. Corrected values are raised to 0 if
+    negative.
+    """
     cases = _daylight_cases(spark, input_dir).filter(F.col(CREATED).isNotNull())
     folds = cases.select("model", F.year(CREATED).alias("fold_year"), "x", "y")
     return cross_validate_correction(folds, ["model"])
@@ -69,7 +85,11 @@ def learn_bias_correction(spark: SparkSession, input_dir: str) -> DataFrame:
 def learn_blend_weights(
     spark: SparkSession, input_dir: str, *, weights: Weights = HANDOVER_WEIGHTS
 ) -> DataFrame:
-    """Learn the best intraday weight at each horizon, and compare it with the fixed ``weights``."""
+    """Learn the best intraday weight at each horizon, and compare it with the fixed ``weights``.
+
+    Backtests are pooled. The weight, from 0 to 1, minimises the squared error of the central
+    forecast.
+    """
     inputs = Inputs(spark, input_dir)
     observed = inputs.national_actuals().select(END, F.col("generation_mw").alias("observed_mw"))
     cases = (
@@ -115,12 +135,20 @@ def learn_regional_correction(
 def cluster_region_profiles(
     spark: SparkSession, input_dir: str, *, clusters: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Group the regions by the shape of their daily generation curve."""
+    """Group the regions by the shape of their daily generation curve.
+
+    A shape is the 24 hourly means as shares of their sum, so size does not matter. Region 0 and
+    regions that never produce are left out.
+    """
     profiles = pin(daily_shapes(Inputs(spark, input_dir).region_readings()))
     return cluster_profiles(profiles, clusters, seed=seed)
 
 
 def impute_missing_generation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate missing regional generation from how each region follows the national series."""
+    """Estimate missing regional generation from how each region follows the national series.
+
+    Returns a row for each reading that has a capacity but no generation, where the national yield
+    is known. Absent readings get no estimate.
+    """
     readings = Inputs(spark, input_dir).region_readings().drop("installedcapacity_mwp")
     return impute_from_national(materialise(readings))

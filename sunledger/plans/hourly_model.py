@@ -40,7 +40,11 @@ def hourly_shards_to_mw(
     horizons: Sequence[int] = HORIZON_HOURS,
     night_threshold: float = NIGHT_THRESHOLD,
 ) -> DataFrame:
-    """Turn cross-validation shards into half-hourly MW forecasts, written as wide CSV."""
+    """Turn cross-validation shards into half-hourly MW forecasts, written as wide CSV.
+
+    Complete held-out runs are interpolated, zeroed at night and scaled by the capacity installed at
+    their init time. Runs without a reading then are dropped; ``actual_mw`` is its generation.
+    """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     shards = hourly.identify_shards(inputs.table("shard_rows"), years, horizons)
     in_mw = shards_in_mw(shards, inputs.national_actuals(), night_threshold)
@@ -74,7 +78,11 @@ def cv_shard_coverage(
     years: Sequence[int] = FOLD_YEARS,
     horizons: Sequence[int] = HORIZON_HOURS,
 ) -> DataFrame:
-    """Show which shards are absent or incomplete, and so would cost runs at assembly."""
+    """Show which shards are absent or incomplete, and so would cost runs at assembly.
+
+    Returns a row for every backtest, year and horizon. ``absent_inits`` counts the held-out inits
+    of horizon 0 that the shard lacks.
+    """
     rows = Inputs(spark, input_dir).table("shard_rows")
     return hourly.shard_coverage(rows, BACKTEST, years, horizons)
 
@@ -95,7 +103,11 @@ def unnormalise_forecasts(
     *,
     night_threshold: float = NIGHT_THRESHOLD,
 ) -> DataFrame:
-    """Convert the hourly model to MW with the capacity installed at each init time."""
+    """Convert the hourly model to MW with the capacity installed at each init time.
+
+    Fractions up to ``night_threshold`` become 0 first. Runs without a reading are dropped, and a
+    reading without capacity gives nulls.
+    """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     in_mw = unnormalise(inputs.model(HOURLY), inputs.national_actuals(), night_threshold)
     return outputs.export("forecasts", in_mw, BACKTEST, RUN_ORDER)
@@ -104,7 +116,11 @@ def unnormalise_forecasts(
 def lagged_mae(
     spark: SparkSession, input_dir: str, *, hours: Sequence[int] = scoring.LAGGED_HOURS
 ) -> DataFrame:
-    """A quick error check of the hourly model that counts runs instead of matching times."""
+    """A quick error check of the hourly model that counts runs instead of matching times.
+
+    For each of ``hours``, a run's observed generation is compared with the forecast made twice that
+    many runs earlier, whatever gaps lie between.
+    """
     inputs = Inputs(spark, input_dir)
     in_mw = unnormalise(inputs.model(HOURLY), inputs.national_actuals())
     return scoring.lagged_mae(in_mw, BACKTEST, hours)

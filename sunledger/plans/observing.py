@@ -25,7 +25,11 @@ def _time_range(readings: DataFrame) -> tuple[Moment, Moment]:
 def prepare_national_actuals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the valid national readings as a CSV of observed periods, and read it back."""
+    """Write the valid national readings as a CSV of observed periods, and read it back.
+
+    The latest revision of a period counts, even where its values are missing. Absent periods stay
+    absent.
+    """
     actuals = observations.normalise_actuals(Inputs(spark, input_dir).table("national_readings"))
     return Outputs(spark, input_dir, output_dir).csv("actuals", actuals, order=[END])
 
@@ -73,5 +77,9 @@ def reading_outages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def national_against_regions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reconcile the national estimate with the sum of the regions, day by day."""
+    """Reconcile the national estimate with the sum of the regions, day by day.
+
+    The two are estimated separately. Only periods in which both report are compared; where regions
+    are missing, utilisation stays comparable while energy does not.
+    """
     return observations.reconcile_national(Inputs(spark, input_dir).region_readings())

@@ -104,7 +104,10 @@ def filled_grid_report(
 
 
 def reading_calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Add calendar fields and capacity utilisation to every observed regional period."""
+    """Add calendar fields and capacity utilisation to every observed regional period.
+
+    The fields come from the period's end, so a period that ends at midnight belongs to the new day.
+    """
     return (
         series_profile.calendar_features(_readings(spark, input_dir))
         .withColumn("capacity_utilisation", capacity_utilisation())
@@ -119,12 +122,20 @@ def describe_generation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def region_capacity_growth(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each region's coverage, annual growth of installed capacity and daylight hours."""
+    """Give each region's coverage, annual growth of installed capacity and daylight hours.
+
+    Growth compares the last reading with the first over the difference of their calendar years, and
+    is null within one year.
+    """
     return series_profile.series_overview(_readings(spark, input_dir), REGION)
 
 
 def yearly_energy_change(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give yearly energy, utilisation and capacity with their changes, for both feeds."""
+    """Give yearly energy, utilisation and capacity with their changes, for both feeds.
+
+    ``feed`` tells the national series from the regional ones. A change is from the previous year
+    that the series has.
+    """
     inputs, keys = Inputs(spark, input_dir), ["feed", *REGION]
     landed = stack(
         inputs.table("national_readings").withColumn("feed", F.lit("national")),
@@ -135,7 +146,10 @@ def yearly_energy_change(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def region_monthly_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each region's seasonal profile, marking its best and worst month."""
+    """Give each region's seasonal profile, marking its best and worst month.
+
+    Months are ranked by utilisation, so that growing capacity does not favour the later ones.
+    """
     return series_profile.monthly_profile(_readings(spark, input_dir), REGION)
 
 
@@ -145,7 +159,10 @@ def region_hourly_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def region_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each region's means, its capacity factor and whether it ever produces."""
+    """Give each region's means, its capacity factor and whether it ever produces.
+
+    The capacity factor is mean generation as a percentage of mean capacity, and 0 without capacity.
+    """
     return _summary(_readings(spark, input_dir))
 
 
@@ -157,7 +174,10 @@ def top_regions(spark: SparkSession, input_dir: str, *, count: int = 10) -> Data
 def top_region_shares(
     spark: SparkSession, input_dir: str, *, sizes: Sequence[int] = grid_profile.TOP_GROUPS
 ) -> DataFrame:
-    """Give the leading regions' share of generation, with and without the national estimate."""
+    """Give the leading regions' share of generation, with and without the national estimate.
+
+    Region 0 is about as large as all others together, so it dominates the shares that include it.
+    """
     summary = pin(_summary(_readings(spark, input_dir)))
     return stack(
         grid_profile.top_n_contribution(summary, include_national=True, sizes=sizes),
@@ -166,12 +186,19 @@ def top_region_shares(
 
 
 def total_generation_by_time(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sum generation over the regions at every time."""
+    """Sum generation over the regions at every time.
+
+    ``total_mw`` includes the national estimate and ``regional_mw`` does not. Absent readings are
+    not filled in; ``reporting_regions`` shows how many there were.
+    """
     return grid_profile.total_by_time(_readings(spark, input_dir))
 
 
 def grid_calendar_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the mean total generation in each hour of the day and each month of the year."""
+    """Give the mean total generation in each hour of the day and each month of the year.
+
+    There are always 36 rows; an hour or month without data has 0.
+    """
     times = pin(grid_profile.total_by_time(_readings(spark, input_dir)))
     return stack(
         grid_profile.grid_hourly_profile(times).select(F.lit("hour").alias("grain"), "*"),

@@ -89,7 +89,7 @@ class GrowingCube:
         return pin(offered.join(self.files(), list(RUN_FILE), "left_anti"))
 
     def _commit(self, cube: DataFrame, to_store: DataFrame, to_record: DataFrame) -> None:
-        # Few files hold a row twice. The others go straight to storage, without a shuffle.
+        # Few files hold a row twice, and only those need the shuffle that drops repeats.
         cells, has_repeats = lookup(cube, to_store, RUN_FILE), F.col("has_repeats")
         once = cells.filter(~has_repeats).unionByName(cells.filter(has_repeats).distinct())
         with (self._root / f"load-{len(self._root.names()) + 1:06d}").staged() as draft:

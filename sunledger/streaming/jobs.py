@@ -22,7 +22,10 @@ BATCHES = 3
 def stream_runs_to_cube(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the cube up to date as runs land, and say what it holds per model and region."""
+    """Keep the cube up to date as runs land, and say what it holds per model and region.
+
+    Each cell holds the value of the earliest file that has one, whichever file came first.
+    """
     outputs = Outputs(spark, input_dir, output_dir)
     feed = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
     cube = live_tables.LiveCube(spark, outputs.path("live_cube"))
@@ -41,7 +44,11 @@ def stream_blend_runs(
     batches: int = BATCHES,
     weights: Weights = HANDOVER_WEIGHTS,
 ) -> DataFrame:
-    """Blend intraday and day-ahead runs as they arrive, whichever comes first."""
+    """Blend intraday and day-ahead runs as they arrive, whichever comes first.
+
+    A row appears with its day-ahead forecast and is updated when intraday follows. No init window
+    or zero horizon fill applies.
+    """
     outputs = Outputs(spark, input_dir, output_dir)
     feed = Feed(spark, input_dir, "model_forecasts", outputs.path("feeds"), batches)
     blended = live_tables.LiveBlend(spark, outputs.path("blended"), weights)
@@ -52,7 +59,10 @@ def stream_blend_runs(
 def stream_reading_upserts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Maintain the current reading of every region and period as late ones and revisions arrive."""
+    """Maintain the current reading of every region and period as late ones and revisions arrive.
+
+    A revision replaces all measures together, even with nulls; an older one changes nothing.
+    """
     outputs = Outputs(spark, input_dir, output_dir)
     feed = Feed(spark, input_dir, "region_readings", outputs.path("feeds"), batches)
     readings = live_tables.LiveReadings(spark, outputs.path("readings"))
@@ -79,7 +89,11 @@ def stream_error_by_horizon(
 def stream_init_gaps(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep a live list of missing runs, closing or splitting gaps as late runs arrive."""
+    """Keep a live list of missing runs, closing or splitting gaps as late runs arrive.
+
+    A run counts as soon as any of its rows has come. A gap is two neighbouring inits more than 30
+    minutes apart.
+    """
     outputs = Outputs(spark, input_dir, output_dir)
     unused = ["file_id", "target_datetime_utc", "gsp_id", "output_label", "hindcast"]
     feed = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches, unused)

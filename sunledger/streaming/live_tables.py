@@ -150,6 +150,7 @@ class LiveDailyErrors:
 
     def absorb(self, rows: DataFrame) -> None:
         is_forecast = F.col("file_id").isNotNull()
+        # One row per side, backtest, region and date says which slices and scores are touched.
         outline = pin(
             self._dated(rows)
             .groupBy(*BACKTEST, *self._DAY)

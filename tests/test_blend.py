@@ -15,8 +15,7 @@ def paired(spark, base, overlay):
 
 
 def blended(spark, base, overlay, **options):
-    pairs = paired(spark, base, overlay)
-    return blend.blend_forecasts(blend.align_models(pairs), blend.blend_schedule(pairs, **options))
+    return blend.blend_forecasts(blend.align_models(paired(spark, base, overlay)), **options)
 
 
 def test_the_overlay_hands_over_to_the_base_between_7_and_8_hours(spark):

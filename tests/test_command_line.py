@@ -1,5 +1,8 @@
 """The command line."""
 
+import inspect
+from pathlib import Path
+
 import pytest
 
 from sunledger import cli
@@ -18,6 +21,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(name in listing and job.__doc__ for name, job in JOBS.items())
 
 
+def test_the_guide_describes_every_job_as_its_docstring_does():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    for name, job in JOBS.items():
+        assert f"## {name}\n\n{inspect.getdoc(job).replace('``', '`')}\n" in guide
+
+
 def test_options_are_typed():
     found = parse(
         "backtest_to_delivery --input a --output b --start 2022-03-01T01:00+01:00 "
