@@ -1,4 +1,4 @@
-"""Accepting either a column or its name."""
+"""General helpers for columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def copy_separator() -> Column:
+    """A last shuffle key that parts even exact copies of a row: the partition they are read from.
+
+    Unlike a random number, it sends a row the same way when its task is retried.
+    """
+    return F.spark_partition_id()

@@ -35,9 +35,14 @@ def add_minutes(time: ColumnOrName, minutes: ColumnOrName | int) -> Column:
     return as_column(time) + F.expr("INTERVAL '1' MINUTE") * count
 
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Seconds since 1970. For a zone-less timestamp this is one division, in any session zone."""
+    return F.unix_timestamp(time)
+
+
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """``later`` minus ``earlier`` in whole seconds."""
-    return (as_column(later) - as_column(earlier)).cast("long")
+    """``later`` minus ``earlier`` in whole seconds; several times faster than an interval."""
+    return epoch_seconds(later) - epoch_seconds(earlier)
 
 
 def minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

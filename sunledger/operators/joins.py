@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.columns import copy_separator
 from sunledger.session import shuffle_partitions
 from sunledger.workspace import pin
 
@@ -45,8 +46,7 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
 
     tasks = shuffle_partitions(spark)
     salts = max(_MIN_SALTS, min(tasks, tasks * _SUMMARY_BYTES_PER_TASK // size))
-    # A hash, unlike a random number, sends a row the same way when its task is retried.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, copy_separator()), F.lit(salts)))
     repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -58,9 +58,11 @@ def resume_cube_compile(
     """
     path = Outputs(spark, input_dir, output_dir).path("loads")
     cube = Inputs(spark, input_dir).cube()
-    while GrowingCube(spark, path).load(cube, instalments=max(sittings, 1), stop_after=1):
-        sittings -= 1
-        log.info("stored an instalment in %s", path)
+    for left in [*range(sittings, 0, -1), 1]:
+        if not GrowingCube(spark, path).load(cube, instalments=left, stop_after=1):
+            log.info("every file is stored")
+            break
+        log.info("stored an instalment and stopped")
     return cube_ops.cell_totals(GrowingCube(spark, path).read(), cube_ops.RUN_FILE)
 
 

@@ -3,7 +3,8 @@ WITH chosen AS (
     SELECT *, dense_rank() OVER (PARTITION BY backtest_id ORDER BY init_time) AS run_no
     FROM blend_values WHERE model = 'day_ahead' AND quantile_name = 'pred'
 ), candidates AS (
-    SELECT backtest_id, run_no, horizon_mins, unnest(['day_ahead', 'intraday', 'blended']) AS series,
+    SELECT backtest_id, run_no, horizon_mins,
+           unnest(['day_ahead', 'intraday', 'blended']) AS series,
            unnest([base_mw, intraday_mw, blended_mw]) AS mw, 2 AS choice
     FROM chosen
     UNION ALL

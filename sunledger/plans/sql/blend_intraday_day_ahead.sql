@@ -6,7 +6,8 @@ WITH chosen AS (
 ), candidates AS (
     SELECT backtest_id, run_no, horizon_mins, quantile_name, blended_mw, 2 AS choice FROM chosen
     UNION ALL
-    SELECT backtest_id, run_no + 1, 0, quantile_name, blended_mw, 1 FROM chosen WHERE horizon_mins = 30
+    SELECT backtest_id, run_no + 1, 0, quantile_name, blended_mw, 1
+    FROM chosen WHERE horizon_mins = 30
 )
 SELECT backtest_id, init_time, horizon_mins,
        arg_min(blended_mw, choice) FILTER (quantile_name = 'pred') AS pred,

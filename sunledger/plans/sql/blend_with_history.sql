@@ -16,5 +16,6 @@ SELECT backtest_id, init_time, horizon_mins,
        arg_min(mw, choice) FILTER (quantile_name = 'p10') AS p10,
        arg_min(mw, choice) FILTER (quantile_name = 'p90') AS p90, blended
 FROM candidates
-JOIN (SELECT DISTINCT backtest_id, run_no, init_time, blended FROM chosen) USING (backtest_id, run_no)
+JOIN (SELECT DISTINCT backtest_id, run_no, init_time, blended FROM chosen)
+     USING (backtest_id, run_no)
 WHERE mw IS NOT NULL GROUP BY ALL

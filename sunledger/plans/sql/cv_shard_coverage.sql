@@ -15,7 +15,8 @@ WITH held_out AS (
 SELECT backtest_id, fold_year, horizon_hours, count(DISTINCT file_name) AS files,
        count(file_name) AS row_count,
        count(DISTINCT init_time) FILTER (year(init_time) = fold_year) AS held_out_inits,
-       count(*) FILTER (year(init_time) = fold_year AND pred + p10 + p90 IS NULL) AS incomplete_rows,
+       count(*) FILTER (year(init_time) = fold_year AND pred + p10 + p90 IS NULL)
+           AS incomplete_rows,
        coalesce(max(absent), 0) AS absent_inits
 FROM expected
 LEFT JOIN shards USING (backtest_id, fold_year, horizon_hours)

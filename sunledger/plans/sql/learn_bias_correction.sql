@@ -10,6 +10,7 @@ WITH cases AS (
     LEFT JOIN cases c ON c.model = f.model AND c.fold_year <> f.fold_year
     GROUP BY f.model, f.fold_year
 )
-SELECT model, fold_year, n_train, count(*) AS n_test, intercept, slope, avg(abs(x - y)) AS mae_before,
+SELECT model, fold_year, n_train, count(*) AS n_test, intercept, slope,
+       avg(abs(x - y)) AS mae_before,
        avg(abs(greatest(intercept + slope * x, 0) - y)) AS mae_after
 FROM cases JOIN fits USING (model, fold_year) GROUP BY model, fold_year, n_train, intercept, slope

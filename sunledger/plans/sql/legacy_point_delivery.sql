@@ -18,7 +18,8 @@ WITH complete AS (
     JOIN national ON datetime_gmt = init_time
 ), intraday AS (SELECT * FROM forecasts WHERE model = 'intraday'),
 horizons AS (
-    SELECT backtest_id, horizon_mins, bool_or(is_base) AS in_base, bool_or(NOT is_base) AS in_intraday
+    SELECT backtest_id, horizon_mins, bool_or(is_base) AS in_base,
+           bool_or(NOT is_base) AS in_intraday
     FROM (SELECT backtest_id, horizon_mins, true AS is_base FROM base
           UNION SELECT backtest_id, horizon_mins, false FROM intraday)
     GROUP BY ALL

@@ -3,7 +3,8 @@ WITH fields AS (
     SELECT * FROM text_fields f
     WHERE kind = 'delivery'
       AND (file LIKE '%.csv.gz' OR file LIKE '%.csv' AND NOT EXISTS (
-          SELECT 1 FROM delivery_lines WHERE backtest_id = f.backtest_id AND file_name = file || '.gz'))
+          SELECT 1 FROM delivery_lines
+          WHERE backtest_id = f.backtest_id AND file_name = file || '.gz'))
 ), headers AS (
     SELECT backtest_id, file, field AS header, min(column_no) AS column_no
     FROM fields WHERE line_no = 0 GROUP BY ALL

@@ -6,7 +6,8 @@ runs AS (
     FROM (SELECT DISTINCT backtest_id, gsp_id, init_time FROM base)
     WHERE init_time >= '2019-01-01' AND init_time < '2024-01-01'
 ), weights AS (
-    SELECT DISTINCT backtest_id, gsp_id, horizon_mins, quantile_name, (510 - horizon_mins) / 120 AS w
+    SELECT DISTINCT backtest_id, gsp_id, horizon_mins, quantile_name,
+           (510 - horizon_mins) / 120 AS w
     FROM base WHERE horizon_mins IN (420, 450, 480)
 ), mixed AS (
     SELECT backtest_id, gsp_id, init_time, horizon_mins, quantile_name,

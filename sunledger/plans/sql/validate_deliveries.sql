@@ -5,7 +5,8 @@ SELECT backtest_id, model,
             WHEN horizon_mins NOT BETWEEN 0 AND 2880 THEN 'bad_horizon'
             WHEN generation_mw IS NULL THEN 'missing_value'
             WHEN generation_mw < 0 OR generation_mw > capacity_mwp THEN 'out_of_range'
-            WHEN generation_mw < generation_mw_p10 OR generation_mw > generation_mw_p90 THEN 'crossed'
+            WHEN generation_mw < generation_mw_p10 OR generation_mw > generation_mw_p90
+            THEN 'crossed'
             ELSE 'ok' END AS verdict,
        count(*) AS row_count
 FROM delivered GROUP BY ALL

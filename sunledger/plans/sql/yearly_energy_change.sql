@@ -8,7 +8,8 @@ WITH valid AS (
 SELECT *, energy_gwh - lag(energy_gwh) OVER series AS energy_change_gwh,
        100 * energy_change_gwh / nullif(lag(energy_gwh) OVER series, 0) AS energy_change_pct,
        max_installed_mwp - lag(max_installed_mwp) OVER series AS capacity_change_mwp,
-       100 * capacity_change_mwp / nullif(lag(max_installed_mwp) OVER series, 0) AS capacity_change_pct
+       100 * capacity_change_mwp / nullif(lag(max_installed_mwp) OVER series, 0)
+           AS capacity_change_pct
 FROM (SELECT feed, gsp_id, year(datetime_gmt)::INT AS year_no,
              coalesce(sum(generation_mw), 0) / 2000 AS energy_gwh,
              avg(generation_mw) AS mean_generation_mw,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sunledger.functions.columns import copy_separator
 from sunledger.schemas import TEXT
 
 _FORMAT = {
@@ -34,7 +35,7 @@ def decode_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sort_forecasts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Order rows for writing. Ranges of equal size go to the tasks, however uneven the series."""
-    return rows.orderBy(*keys, *[F.col(name).asc_nulls_last() for name in order])
+    return rows.orderBy(*keys, *[F.col(name).asc_nulls_last() for name in order], copy_separator())
 
 
 def write_csv(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sunledger.functions.columns import copy_separator
 from sunledger.functions.times import year_month
 from sunledger.schemas import CUBE, TEXT
 
@@ -19,7 +20,7 @@ def write_cube(cube: DataFrame, path: str) -> None:
     """
     (
         cube.select(*CUBE.names)
-        .repartitionByRange(*_ORDER, "horizon_mins")
+        .repartitionByRange(*_ORDER, copy_separator())
         .withColumn("year_month", year_month("init_time"))
         .sortWithinPartitions("year_month", *_ORDER)
         .write.partitionBy("year_month")

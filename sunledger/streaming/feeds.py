@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.files import Location
-from sunledger.functions.times import instant, seconds_between
+from sunledger.functions.times import epoch_seconds
 from sunledger.plans.inputs import Inputs
 from sunledger.schemas import CREATED, INPUT_TABLES, TIME
 from sunledger.sources.tables import check_schema, conform
@@ -74,7 +74,7 @@ class Feed:
 def _drop_no(table: DataFrame, arrival: str, drops: int) -> Column:
     order = F.col(arrival)
     if table.schema[arrival].dataType == TIME:
-        order = seconds_between(instant("1970-01-01"), order)
+        order = epoch_seconds(order)
     first, last = table.agg(F.min(order), F.max(order)).first()
     bucket = F.width_bucket(order, F.lit(first or 0), F.lit((last or 0) + 1.0), drops)
     return F.coalesce(bucket, F.lit(drops)).alias("drop")

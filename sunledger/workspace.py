@@ -4,7 +4,6 @@ Both ways of cutting lineage write to the folder named by ``spark.checkpoint.dir
 executor never loses an intermediate result.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,12 +22,13 @@ _temporary_folders: list[str] = []
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="sunledger-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or not Location(spark, folder).contains(Location(spark, in_use)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -67,6 +67,13 @@ def test_a_large_series_is_split_into_parts_that_keep_its_order(harsh_spark, tmp
     assert csv_rows(tmp_path / "csv") == [["place"], *[[str(place)] for place in range(3000)]]
 
 
+def test_even_copies_of_one_row_are_split_into_parts(harsh_spark, tmp_path):
+    rows = harsh_spark.range(0, 3000, numPartitions=6).selectExpr("1 AS series", "id * 0 AS place")
+    write_csv(rows, str(tmp_path / "csv"), ["series"], ["place"])
+    assert len(list((tmp_path / "csv/series=1").glob("part-*"))) > 1
+    assert len(csv_rows(tmp_path / "csv")) == 1 + 3000
+
+
 def test_lines_round_trip_verbatim_through_parts(harsh_spark, tmp_path):
     texts = ["Init Time,x", '#a,"b",c\\', " spaces , kept ", ",", "é,β", *map(str, range(20))]
     rows = [(name, *line) for name in ODD_NAMES[:2] for line in enumerate(texts)]

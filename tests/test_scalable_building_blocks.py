@@ -59,8 +59,9 @@ def test_lookup_equals_a_plain_join_with_and_without_broadcast(spark, harsh_spar
         assert rows_of(joined) == rows_of(rows.join(summary, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(harsh_spark):
-    rows = harsh_spark.range(3000).select("id", (F.col("id") * 0).alias("key"))
+@pytest.mark.parametrize("payload", ["id", "'the same in every row' AS text"])
+def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(harsh_spark, payload):
+    rows = harsh_spark.range(0, 3000, numPartitions=12).selectExpr(payload, "id * 0 AS key")
     joined = lookup(rows, frame(harsh_spark, "key long", [(0,)]), ["key"])
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
