@@ -1,6 +1,8 @@
 WITH variants AS (
     SELECT DISTINCT run_id, backtest_id, model, init_time, horizon_mins,
-           nullif(pred, 'NaN') AS pred, nullif(p10, 'NaN') AS p10, nullif(p90, 'NaN') AS p90
+           if(isnan(pred), NULL, pred) AS pred,
+           if(isnan(p10), NULL, p10) AS p10,
+           if(isnan(p90), NULL, p90) AS p90
     FROM model_forecasts WHERE model IN ('intraday', 'intraday_nosat')
 ), runs AS (
     SELECT run_id, backtest_id, model, init_time,

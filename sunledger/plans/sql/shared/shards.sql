@@ -1,6 +1,8 @@
 -- The rows of the files that are shards.
 SELECT backtest_id, file_name, line_no, init_time,
-       nullif(pred, 'NaN') AS pred, nullif(p10, 'NaN') AS p10, nullif(p90, 'NaN') AS p90,
+       if(isnan(pred), NULL, pred) AS pred,
+       if(isnan(p10), NULL, p10) AS p10,
+       if(isnan(p90), NULL, p90) AS p90,
        horizon_hours, fold_year
 FROM shard_rows
 JOIN (SELECT h::INT AS horizon_hours, y::INT AS fold_year,

@@ -1,5 +1,8 @@
 WITH valid AS (
-    SELECT feed, gsp_id, datetime_gmt, nullif(COLUMNS('_mw'), 'NaN')
+    SELECT feed, gsp_id, datetime_gmt,
+           if(isnan(generation_mw), NULL, generation_mw) AS generation_mw,
+           if(isnan(capacity_mwp), NULL, capacity_mwp) AS capacity_mwp,
+           if(isnan(installedcapacity_mwp), NULL, installedcapacity_mwp) AS installedcapacity_mwp
     FROM (SELECT 'national' AS feed, * FROM national_readings
           UNION ALL SELECT 'regional', * FROM region_readings)
     QUALIFY row_number() OVER (PARTITION BY feed, gsp_id, datetime_gmt

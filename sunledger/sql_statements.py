@@ -3,6 +3,9 @@
 The statements lie in ``sql/`` beside the jobs, under the job's name. They are written for clarity,
 not speed, and share no code with the jobs, so the tests can hold one against the other. A first
 line ``-- uses: a, b`` names the shared subqueries that a statement builds on.
+
+NaN is found with ``isnan``. A comparison with NaN would be optimised away, because the statistics
+in a Parquet file leave NaN out.
 """
 
 import re

@@ -85,7 +85,7 @@ def run_sql(input_dir: str, statement: str) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(input_dir) / f"{name}.parquet"
             if path.exists():
-                connection.register(name, pq.read_table(path))
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
