@@ -11,28 +11,33 @@ corpus, so the sets are first dealt into blocks such that every similar pair mee
 4. Each block is joined by a tree. A crowded block is cut into chunks that all get one pivot set.
    Sets that reach the pivot are connected already, so only the others are compared across chunks.
 
-No step drops a pair that could link. Shingles are compared by 64-bit hashes.
+No step drops a pair that could link. A sample of the sets names the hot shingles beforehand; it
+decides only where they are sent and that they come last. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from sunledger.llm.batches import map_slices
 from sunledger.llm.bloom import rows_with_keys, rows_without_keys
 from sunledger.llm.components import connected_components
 from sunledger.llm.count_tree import similar_classes
 from sunledger.llm.frames import skewed_join
-from sunledger.llm.shingles import fingerprint, shared_shingles, shingler
+from sunledger.llm.shingles import HotShingles, fingerprint, hot_shingles, shared_shingles, shingler
 from sunledger.workspace import materialise
 
 # The part of the hash space that step 2 counts, as a multiple of the share a set may have alone.
 _SCREENING_MARGIN = 1.5
 # When chunks are sized, a set takes one more row for every so many shingles.
 _SHINGLES_PER_ROW = 8192
+# One set in so many is sampled, and a shingle that so many of those hold is hot.
+_SAMPLING_STEP, _HOT_IN_SAMPLE = 127, 8
 _SET = ["tag", "check"]
 
 
@@ -48,16 +53,19 @@ def near_duplicate_classes(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    rows = materialise(_describe(texts, width, percent, with_shingles=False).drop("shingles"))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select("doc_id", text.alias("text"))
+    rows = materialise(_describe(texts, width, percent))
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     distinct = rows.filter(linkable).groupBy(*_SET, "size", "screened")
     distinct = materialise(distinct.agg(F.min("doc_id").alias("node")))
 
-    candidates = materialise(_screen(texts, distinct, width, percent))
-    sets = _describe(rows_with_keys(texts, candidates, "doc_id"), width, percent, with_shingles=True)
-    sets = materialise(sets.select(F.col("doc_id").alias("node"), "tag", "size", "shingles"))
-    components = connected_components(_links(sets, _blocks(sets, percent), percent, chunk_rows))
+    sample = rows.filter(F.col("hashes").isNotNull()).select("tag", "hashes").distinct()
+    hot = hot_shingles(sample, _HOT_IN_SAMPLE)
+    candidates = materialise(_screen(texts, distinct, hot, width, percent))
+    sets = materialise(_whole_sets(rows_with_keys(texts, candidates, "doc_id"), width))
+    members = _blocks(sets, hot, percent)
+    components = connected_components(_links(sets, members, percent, chunk_rows))
 
     classes = distinct.join(components, "node", "left")
     classes = classes.select(*_SET, F.coalesce("component", "node").alias("component"))
@@ -85,27 +93,43 @@ def _screened_part(shingles: np.ndarray, percent: int) -> np.ndarray:
     return shingles[: np.searchsorted(shingles, last, side="right")]
 
 
-def _describe(texts: DataFrame, width: int, percent: int, with_shingles: bool) -> DataFrame:
-    """Per text, its set's fingerprint, size, number of screened shingles and, if asked, hashes."""
-    shingles_of = shingler(width)
-    numbers = [*_SET, "size", "screened"]
-    record = pa.struct([*((name, pa.int64()) for name in numbers), ("shingles", pa.binary())])
-
-    def described(text: bytes) -> tuple:
-        shingles = shingles_of(text)
-        sizes = len(shingles), len(_screened_part(shingles, percent))
-        return *fingerprint(shingles), *sizes, shingles.tobytes() if with_shingles else None
+def _per_set(
+    texts: DataFrame, width: int, compute: Callable[[np.ndarray], tuple], fields: str
+) -> DataFrame:
+    """``doc_id`` and the fields that ``compute`` makes of each text's shingles."""
+    shingles_of, record = shingler(width), to_arrow_type(StructType.fromDDL(fields))
 
-    def describe(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices:
-            yield pa.array([described(text) for text in part.to_pylist()], record)
+            yield pa.array([compute(shingles_of(text)) for text in part.to_pylist()], record)
 
-    result = ", ".join([*(f"{name} long" for name in numbers), "shingles binary"])
-    sets = texts.select("doc_id", map_slices(describe, F.col("text"), result).alias("set"))
+    sets = texts.select("doc_id", map_slices(run, F.col("text"), fields).alias("set"))
     return sets.select("doc_id", "set.*")
 
 
-def _screen(texts: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
+def _describe(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per text, its set's fingerprint and sizes, and its hashes if it is in the sample."""
+
+    def describe(shingles: np.ndarray) -> tuple:
+        tag, check = fingerprint(shingles)
+        hashes = None if check % _SAMPLING_STEP else shingles.view(np.int64)
+        return tag, check, len(shingles), len(_screened_part(shingles, percent)), hashes
+
+    fields = "tag long, check long, size long, screened long, hashes array<long>"
+    return _per_set(texts, width, describe, fields)
+
+
+def _whole_sets(texts: DataFrame, width: int) -> DataFrame:
+    def pack(shingles: np.ndarray) -> tuple:
+        return fingerprint(shingles)[0], len(shingles), shingles.tobytes()
+
+    sets = _per_set(texts, width, pack, "tag long, size long, shingles binary")
+    return sets.withColumnRenamed("doc_id", "node")
+
+
+def _screen(
+    texts: DataFrame, distinct: DataFrame, hot: HotShingles, width: int, percent: int
+) -> DataFrame:
     """The ``doc_id`` of one document for each set that could have a similar, different set."""
     shingles_of = shingler(width)
 
@@ -114,14 +138,14 @@ def _screen(texts: DataFrame, distinct: DataFrame, width: int, percent: int) ->
         return fingerprint(shingles)[0], _screened_part(shingles, percent)
 
     total = distinct.agg(F.sum("screened")).first()[0] or 0
-    shared = shared_shingles(texts.select("text"), read, total)
+    shared = shared_shingles(texts.select("text"), read, total, hot)
     shared = shared.groupBy("tag").agg(F.sum("shingles").alias("shared"))
     alone = F.col("screened") - F.coalesce("shared", F.lit(0))
     possible = 100 * (F.col("size") - alone) >= percent * F.col("size")
-    return distinct.join(shared, "tag", "left").filter(possible).select(F.col("node").alias("doc_id"))
+    return distinct.join(shared, "tag", "left").filter(possible).select("node").toDF("doc_id")
 
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+def _blocks(sets: DataFrame, hot: HotShingles, percent: int) -> DataFrame:
     """``block, tag, size``: the blocks that each set joins.
 
     Shingles are ordered by holders, then leader. A partner shares at least ``percent`` of the set,
@@ -134,7 +158,7 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
 
     total = sets.agg(F.sum("size")).first()[0] or 0
     from_the_back = Window.partitionBy("tag").orderBy(F.desc("holders"), F.desc("leader"))
-    shared = shared_shingles(sets.select("shingles"), read, total)
+    shared = shared_shingles(sets.select("shingles"), read, total, hot)
     shared = shared.withColumn("behind", F.sum("shingles").over(from_the_back))
     reach = shared.groupBy("tag", "leader").agg(F.max("behind").alias("behind"))
     sizes = sets.groupBy("tag").agg(F.min("size").alias("size"))

@@ -1,16 +1,29 @@
-"""Word shingles as 64-bit hashes, and exact counts of the distinct sets that hold each one."""
+"""Word shingles as 64-bit hashes, and which of them each set shares with other sets."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunledger.llm.batches import cut_bytes, flat_bytes, offsets_of, slice_bounds
 
 _POSTINGS_PER_BUCKET = 1 << 20
 _MAX_REMEMBERED_SETS = 1 << 18
+_MAX_HOT_SHINGLES = 1 << 21
+# Added to a hot shingle's count, to rank it behind all others.
+_HOT_RANK = 1 << 48
+
+
+class HotShingles(NamedTuple):
+    """Shingles that too many sets hold to meet in one task, sorted by hash."""
+
+    hashes: np.ndarray
+    holders: np.ndarray
+    leaders: np.ndarray
 
 
 def shingler(width: int) -> Callable[[bytes], np.ndarray]:
@@ -37,8 +50,18 @@ def fingerprint(shingles: np.ndarray) -> list[int]:
     return np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64).tolist()
 
 
+def hot_shingles(sets: DataFrame, least_holders: int) -> HotShingles:
+    """The commonest shingles of some distinct sets, given as ``tag, hashes``; at most 48 MB."""
+    counts = sets.select("tag", F.explode("hashes").alias("hash")).groupBy("hash")
+    counts = counts.agg(F.count("*").alias("holders"), F.min("tag"))
+    hot = counts.filter(F.col("holders") >= least_holders).orderBy(F.desc("holders"), "hash")
+    hashes, holders, leaders = map(np.array, hot.limit(_MAX_HOT_SHINGLES).toArrow().columns)
+    order = np.argsort(hashes.view(np.uint64))
+    return HotShingles(hashes.view(np.uint64)[order], _HOT_RANK + holders[order], leaders[order])
+
+
 def shared_shingles(
-    values: DataFrame, read: Callable[[bytes], tuple[int, np.ndarray]], total: int
+    values: DataFrame, read: Callable[[bytes], tuple[int, np.ndarray]], total: int, hot: HotShingles
 ) -> DataFrame:
     """Partial counts ``tag, holders, leader, shingles`` of the shingles that sets share.
 
@@ -48,8 +71,12 @@ def shared_shingles(
 
     Hashes travel in packed arrays, as a bucket and 32 more bits. Two shingles that agree in these
     are counted as one, which can only make a set look more shared than it is.
+
+    The ``hot`` shingles are known to be shared, and bring their own holders and leader. They go to
+    a second range of buckets by the tag of their set, which spreads each of them over all tasks.
     """
-    buckets = max(values.sparkSession.sparkContext.defaultParallelism, total // _POSTINGS_PER_BUCKET)
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, total // _POSTINGS_PER_BUCKET)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         posted: set[int] = set()
@@ -61,22 +88,37 @@ def shared_shingles(
                     posted.clear()
                 posted.update(new)
                 if any(map(len, new.values())):
-                    yield _postings(new, buckets)
+                    yield _postings(new, buckets, hot.hashes)
+
+    def count(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tags, runs, codes = _distinct_runs(batches)
+        if key[0].as_py() < buckets:
+            columns = _holders(tags, runs, codes)
+        else:
+            columns = [np.repeat(tags, runs), hot.holders[codes], hot.leaders[codes]]
+        cases = pa.table(columns, ["tag", "holders", "leader"])
+        counts = cases.group_by(cases.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "shingles"}).to_batches()
 
     postings = values.mapInArrow(post, "bucket long, tags binary, runs binary, codes binary")
     result = "tag long, holders long, leader long, shingles long"
-    return postings.groupBy("bucket").applyInArrow(_count_holders, result)
+    return postings.groupBy("bucket").applyInArrow(count, result)
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
 
-def _postings(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
+def _postings(sets: dict[int, np.ndarray], buckets: int, hot: np.ndarray) -> pa.RecordBatch:
     """A row per bucket: a run of codes for each set that has shingles there."""
-    hashes = np.concatenate(list(sets.values()))
+    tags, hashes = np.array(list(sets), np.int64), np.concatenate(list(sets.values()))
     owner = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets.values()])
-    bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
+    bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(2 * buckets))
+    codes = hashes.astype(np.uint32)
+    if len(hot):
+        places = np.searchsorted(hot[:-1], hashes)
+        is_hot = hot[places] == hashes
+        bucket[is_hot], codes[is_hot] = buckets + tags[owner[is_hot]] % buckets, places[is_hot]
     order = np.argsort(bucket, kind="stable")
     bucket, owner = bucket[order].astype(np.int64), owner[order]
     runs = _run_starts(bucket * len(sets) + owner)
@@ -85,9 +127,9 @@ def _postings(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "bucket": bucket[runs[first_runs[:-1]]],
-            "tags": cut_bytes(np.array(list(sets), np.int64)[owner[runs]], first_runs),
+            "tags": cut_bytes(tags[owner[runs]], first_runs),
             "runs": cut_bytes(np.diff(run_offsets).astype(np.int32), first_runs),
-            "codes": cut_bytes(hashes[order].astype(np.uint32), run_offsets[first_runs]),
+            "codes": cut_bytes(codes[order], run_offsets[first_runs]),
         }
     )
 
@@ -107,20 +149,16 @@ def _distinct_runs(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.nd
     return tags, runs, codes
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tags, runs, codes = _distinct_runs(batches)
+def _holders(tags: np.ndarray, runs: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
+    """The tag, the number of holders and the leader for each posting of a shared code."""
     tags, owners = np.unique(tags, return_inverse=True)
     postings = np.sort(codes.astype(np.int64) << 31 | np.repeat(owners, runs))
     owners = postings & (1 << 31) - 1
     starts = _run_starts(postings >> 31)
     holders = np.diff(starts, append=len(postings))
     shared = holders > 1
-    cases = pa.table(
-        {
-            "tag": tags[owners[np.repeat(shared, holders)]],
-            "holders": np.repeat(holders[shared], holders[shared]),
-            "leader": np.repeat(tags[owners[starts[shared]]], holders[shared]),
-        }
-    )
-    counts = cases.group_by(cases.column_names, use_threads=False).aggregate([([], "count_all")])
-    yield from counts.rename_columns({"count_all": "shingles"}).to_batches()
+    return [
+        tags[owners[np.repeat(shared, holders)]],
+        np.repeat(holders[shared], holders[shared]),
+        np.repeat(tags[owners[starts[shared]]], holders[shared]),
+    ]

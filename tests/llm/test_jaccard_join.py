@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sunledger.llm import jaccard_join
 from sunledger.llm.count_tree import similar_classes
 from sunledger.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tests.llm import brute_force
@@ -57,8 +58,9 @@ def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     ]
 
 
-@pytest.mark.parametrize("chunk_rows", [256, 6])
-def test_crowds_chains_and_shared_passages(harsh_spark, chunk_rows):
+@pytest.mark.parametrize("chunk_rows, sampling_step", [(256, 10**9), (6, 10**9), (40, 3)])
+def test_crowds_chains_and_shared_passages(harsh_spark, monkeypatch, chunk_rows, sampling_step):
+    monkeypatch.setattr(jaccard_join, "_SAMPLING_STEP", sampling_step)
     crowd, passage, chain, long = words(90, 1), words(60, 2), words(300, 3), words(30_000, 4)
     texts = [edited(crowd, 1 + seed % 4, seed) for seed in range(120)] + [crowd] * 60
     texts += [passage + words(5 + seed % 20, 100 + seed) for seed in range(80)]
@@ -71,7 +73,8 @@ def test_crowds_chains_and_shared_passages(harsh_spark, chunk_rows):
 
 
 @pytest.mark.parametrize("width, percent", [(1, 75), (2, 30), (1, 100)])
-def test_dense_overlaps_at_other_settings(spark, width, percent):
+def test_dense_overlaps_at_other_settings(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard_join, "_SAMPLING_STEP", 11)
     texts = {key: " ".join(words(3 + key % 9, key, vocabulary=16)) for key in range(250)}
     found = near_duplicate_classes(documents(spark, texts), width, percent, chunk_rows=20)
     assert rows_of(found) == brute_force.shingle_classes(texts, width, percent)
