@@ -1,7 +1,7 @@
 """Near-duplicate vectors by random-hyperplane hashing and exact cosines.
 
-Equal vectors are first reduced to one. In each of several tables a vector's bucket is the pattern of
-its signs on a few hyperplanes. A task compares a bucket, or one tile of a crowded bucket, by a
+Equal vectors are first reduced to one. In each of several tables a vector's bucket is the pattern
+of its signs on a few hyperplanes. A task compares a bucket, or one tile of a crowded bucket, by a
 matrix product. A pair counts only in the first table in which it meets, so tasks report link counts
 and a spanning forest, and the pairs themselves never leave a task.
 """

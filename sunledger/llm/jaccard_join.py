@@ -47,9 +47,10 @@ def near_duplicate_classes(
     """One row per row of ``doc_id, text``: ``doc_id, n_shingles, component_id``.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at
-    least ``percent``. ``component_id`` is the smallest id that links lead to. A text that is null or
-    has no word links with nothing, and so does a row with a null id. Rows that share an id are one
-    node of the graph. No task holds more than about two chunks of ``chunk_rows`` sets at a time.
+    least ``percent``. ``component_id`` is the smallest id that links lead to. A text that is null
+    or has no word links with nothing, and so does a row with a null id. Rows that share an id are
+    one node of the graph. No task holds more than about two chunks of ``chunk_rows`` sets at a
+    time.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")

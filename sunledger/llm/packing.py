@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sunledger.session import shuffle_partitions
 from sunledger.workspace import materialise
 
-_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "slot_length first_rank end_rank copies first_sequence first_offset".split()
 
 
 def _fill_greedily(stock: np.ndarray, room: int) -> Counter:

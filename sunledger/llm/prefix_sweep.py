@@ -37,14 +37,14 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     salted_place = F.concat(place, F.hex(F.xxhash64("point")))
     fences = _fences(points.select(salted_place).union(prefixes.select(place)))
 
-    touched = F.sequence(_block(place, fences), _block(F.concat(place, F.lit(_AFTER_DIGITS)), fences))
+    last_place = F.concat(place, F.lit(_AFTER_DIGITS))
+    touched = F.sequence(_block(place, fences), _block(last_place, fences))
     push = F.struct(key.alias("at"), F.lit(1).alias("step"))
     pop = F.struct(F.concat(key, F.lit(_AFTER_BYTES)).alias("at"), F.lit(-1).alias("step"))
     ends = prefixes.withColumn("block", F.explode(touched))
     ends = ends.select("block", F.inline(F.array(push, pop)), "entry")
-    visits = points.select(
-        _block(salted_place, fences).alias("block"), key.alias("at"), F.lit(0).alias("step"), "point"
-    )
+    own_block = _block(salted_place, fences).alias("block")
+    visits = points.select(own_block, key.alias("at"), F.lit(0).alias("step"), "point")
 
     sweep = Window.partitionBy("block").orderBy("at", F.desc("step"))
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -32,7 +32,7 @@ def shingler(width: int) -> Callable[[bytes], np.ndarray]:
     Words end at ASCII white space, and A-Z is read in lower case. A text with fewer words is one
     shingle, and a text without words has none.
     """
-    factors = np.array([xxhash.xxh64_intdigest(b"", place) | 1 for place in range(width)], np.uint64)
+    factors = np.array([xxhash.xxh64_intdigest(b"", seed) | 1 for seed in range(width)], np.uint64)
 
     def shingles(text: bytes) -> np.ndarray:
         words = text.lower().split()
@@ -96,8 +96,9 @@ def shared_shingles(
             columns = _holders(tags, runs, codes)
         else:
             columns = [np.repeat(tags, runs), hot.holders[codes], hot.leaders[codes]]
-        cases = pa.table(columns, ["tag", "holders", "leader"])
-        counts = cases.group_by(cases.column_names, use_threads=False).aggregate([([], "count_all")])
+        names = ["tag", "holders", "leader"]
+        cases = pa.table(columns, names).group_by(names, use_threads=False)
+        counts = cases.aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "shingles"}).to_batches()
 
     postings = values.mapInArrow(post, "bucket long, tags binary, runs binary, codes binary")

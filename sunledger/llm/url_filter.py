@@ -2,7 +2,8 @@
 
 With the labels of a host reversed (``org.example.www.``), "this host and its subdomains" is a key
 prefix, just as "this path and below" is. One sweep finds the ruled hosts above each address, and a
-second one the fitting paths under each of them. Rules are never broadcast, so there may be millions.
+second one the fitting paths under each of them. Rules are never broadcast, so there may be
+millions.
 """
 
 import string
@@ -74,9 +75,8 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
     decided = rules.filter(F.col("verdict").isNotNull())
     strictest = F.max_by("verdict", F.struct(F.col("verdict") == BLOCK, "verdict"))
     distinct = decided.groupBy(host, path).agg(strictest.alias("verdict"))
-    return distinct.select(
-        _host_key("host").alias("host_key"), "path", F.concat("host", "path").alias("rule"), "verdict"
-    )
+    rule = F.concat("host", "path").alias("rule")
+    return distinct.select(_host_key("host").alias("host_key"), "path", rule, "verdict")
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -81,6 +81,6 @@ def test_the_round_trip_and_the_offsets_on_odd_rows(spark, ranks):
 
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark, ranks):
     assert decode_tokens(frame(spark, "token_ids binary", [(None,)]), ranks).first().decoded == b""
-    gapped = {b"a": 0, b"b": 2}
+    unknown = frame(spark, "token_ids binary", [(brute_force.packed([1]),)])
     with pytest.raises(PythonException, match="ids of this vocabulary"):
-        decode_tokens(frame(spark, "token_ids binary", [(brute_force.packed([1]),)]), gapped).first()
+        decode_tokens(unknown, {b"a": 0, b"b": 2}).first()

@@ -32,7 +32,8 @@ def test_the_digest_covers_the_whole_text(spark):
 
 
 def test_repeated_rows_and_null_ids(spark):
-    docs = frame(spark, "doc_id long, text string", [(1, "a"), (1, "a"), (None, "a"), (None, "b")] * 2)
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b")]
+    docs = frame(spark, "doc_id long, text string", rows * 2)
     found = rows_of(exact_copies(docs).distinct(), "doc_id", "keep_id", "group_size", "kept")
     assert found == [(1, 1, 6, True), (None, 1, 6, False), (None, None, 2, True)]
     kept = drop_exact_copies(with_clashes(docs, "row", "digest", "bloom_word"))

@@ -11,7 +11,7 @@ BSD = """/* Copyright (c) 2020 Nobody. All rights reserved.
  * 2. Redistributions in binary form must
  *    reproduce the above copyright notice.
 """
-NO_ENDORSEMENT = """ * 3. Neither the name of Nobody nor the names of its contributors may be used to
+NO_ENDORSEMENT = """ * 3. The names of its contributors may not be used to
  *    endorse or promote products derived from this software.
  * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS". */"""
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it.\n"
@@ -33,7 +33,7 @@ def test_single_sentence_notices(spark):
         "Released under GPLv2 or any later version.": ("GPL-2.0-or-later", "copyleft"),
         "Released under the GPL.": ("GPL", "copyleft"),
         "Available under the LGPL v2.1.": ("LGPL-2.1", "copyleft"),
-        "It is subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "copyleft"),
+        "Subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "copyleft"),
         "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "restricted"),
         "Licensed under Creative Commons Attribution-ShareAlike 3.0.": ("CC-BY-SA-3.0", "copyleft"),
         "Published under CC0.": ("CC0-1.0", "public-domain"),

@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    """Eight clean documents, then an exact copy, a near copy, a secret and three without letters."""
+    """Eight clean documents, an exact copy, a near copy, a secret and three without letters."""
     by_language = {}
     for text, lang in sample_rows("documents", "text", "lang"):
         by_language.setdefault(lang, []).extend(word for word in text.split() if word.isalpha())

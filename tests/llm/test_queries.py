@@ -59,7 +59,8 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_word_piece_counts(spark, texts):
-    found = rows_of(queries.word_piece_counts(spark, sample_data()), "doc_id", "n_words", "n_tokens")
+    counted = queries.word_piece_counts(spark, sample_data())
+    found = rows_of(counted, "doc_id", "n_words", "n_tokens")
     assert [row[0] for row in found] == list(texts)
     for key, words, tokens in found:
         assert len(texts[key].split()) <= words <= tokens <= len("".join(texts[key].split()))

@@ -46,7 +46,8 @@ def test_many_nested_rules_and_a_crowded_address(harsh_spark):
     judged = judge_urls(
         frame(harsh_spark, PAGES, list(enumerate(urls))), frame(harsh_spark, RULES, rules)
     )
-    assert rows_of(judged) == [(key, *brute_force.judge_url(url, rules)) for key, url in enumerate(urls)]
+    expected = [(key, *brute_force.judge_url(url, rules)) for key, url in enumerate(urls)]
+    assert rows_of(judged) == expected
 
 
 def test_repeated_rows_null_ids_and_odd_rules(spark):
