@@ -3,18 +3,16 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.columns import copy_separator
 from sunledger.session import shuffle_partitions
-from sunledger.workspace import pin
+from sunledger.workspace import pin, pinned_bytes
 
 BROADCAST_SETTING = "spark.sunledger.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_SUMMARY_BYTES_PER_TASK = 16 << 20
-_MIN_SALTS = 4
 _NARROW_ROW_BYTES = 64
 
 
@@ -35,20 +33,33 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     """Join many rows to a summary of their series without gathering a series in one task.
 
     The summary is computed now and measured. If it fits the broadcast limit, ``rows`` is not
-    shuffled at all. Otherwise each key is spread over salts, as many as keep a task's share of
-    the repeated summary modest. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    shuffled at all. Otherwise the keys of ``rows`` are counted, and only those with more than a
+    task's share are spread over salts. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
-    spark = rows.sparkSession
     summary = pin(summary)
-    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
-    if size <= _broadcast_limit(spark):
+    if pinned_bytes(summary) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(summary), list(on) or F.lit(True), how)
 
-    tasks = shuffle_partitions(spark)
-    salts = max(_MIN_SALTS, min(tasks, tasks * _SUMMARY_BYTES_PER_TASK // size))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, copy_separator()), F.lit(salts)))
-    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    key = F.xxhash64(F.lit(0), *[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    hot = F.broadcast(_hot_keys(rows, key))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(hot, key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    spread = salted(rows, F.pmod(F.hash(*rows.columns, copy_separator()), salts))
+    repeated = salted(summary, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The keys with more than one task's share of the rows; so there are fewer than tasks."""
+    counts = pin(rows.groupBy(key.alias("_hot_key")).count())
+    share = (counts.agg(F.sum("count")).first()[0] or 1) / shuffle_partitions(rows.sparkSession)
+    salts = F.ceil(F.col("count") / share).alias("_salts")
+    return counts.filter(F.col("count") > share).select("_hot_key", salts)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from sunledger.files import Location
 
@@ -17,6 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folders of the open ``temporary_workspace`` blocks, innermost last.
 _temporary_folders: list[str] = []
+# The size of each frame that ``pin`` has returned.
+_pinned_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +71,26 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once, as a reliable checkpoint; for few rows that beats a table."""
+    if summary in _pinned_bytes:
+        return summary
     shared_folder(summary.sparkSession)
+    size, row_bytes = Observation(), " + ".join(map(_value_bytes, summary.schema))
+    measured = summary.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
     # Renewing the columns lets Spark tell them from those of the frame that was summarised.
-    return summary.toDF(*summary.columns).checkpoint()
+    pinned = measured.toDF(*summary.columns).checkpoint()
+    _pinned_bytes[pinned] = size.get["bytes"]
+    return pinned
+
+
+def pinned_bytes(summary: DataFrame) -> int:
+    """About how much memory the result of ``pin`` takes. It was measured on the way, so is free."""
+    return _pinned_bytes[summary]
+
+
+def _value_bytes(field: StructField) -> str:
+    name = f"`{field.name.replace('`', '``')}`"
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({name}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8"
+    return f"8 + coalesce(octet_length(string({name})), 0)"

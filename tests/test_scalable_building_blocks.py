@@ -66,6 +66,13 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(harsh_spark, payload)
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_lookup_leaves_all_other_keys_in_one_task_each(harsh_spark):
+    rows = harsh_spark.range(3000).selectExpr("id", "if(id < 2000, 0, id % 50) AS key")
+    joined = lookup(rows, harsh_spark.range(50).toDF("key"), ["key"])
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert rows_of(tasks.filter("count > 1"), "key") == [(0,)]
+
+
 def test_rows_can_look_up_their_own_summary_without_adaptive_execution(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
