@@ -6,7 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that Spark listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text), spark).toDF("file_path")
 
 
 class Location:
@@ -30,6 +39,17 @@ class Location:
     def uri(self) -> str:
         return self._path.toString()
 
+    @property
+    def store(self) -> str:
+        """The URI of the file system's root."""
+        uri = self._path.toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}/"
+
+    @property
+    def path(self) -> str:
+        """The path within the file system."""
+        return self._path.toUri().getPath()
+
     @property
     def name(self) -> str:
         return self._path.getName()
@@ -71,6 +91,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def remove(self) -> None:
+        """Delete this path with all that is under it. Only for what the same run has made."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -95,7 +119,7 @@ class Location:
         try:
             yield made
         finally:
-            self._files.delete(made._path, True)
+            made.remove()
 
     @contextmanager
     def staged(self) -> Iterator["Location"]:

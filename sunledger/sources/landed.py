@@ -5,11 +5,10 @@ CSV files may be plain or gzip, or a folder of parts under the file's name. The
 ``backtest_id=…/model=…`` folders that this library writes are understood too.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.files import Location
+from sunledger.files import Location, listed_files
 from sunledger.operators.joins import lookup, stack
 from sunledger.operators.text_tables import bind_by_header, header_lines, parse_model_set
 from sunledger.schemas import (
@@ -24,9 +23,11 @@ from sunledger.schemas import (
 )
 from sunledger.sources.text_files import number_lines
 
+CSV_ENDING = r"\.csv(\.gz)?\z"
+CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
+
 _FILE = ("backtest_id", "file_name")
-_CSV_ENDING = r"\.csv(\.gz)?\z"
-_FILES_PER_SECOND = 10**9
+_TIE_BITS = 21
 
 
 def path_names(uri: Column, skip: int) -> Column:
@@ -36,7 +37,7 @@ def path_names(uri: Column, skip: int) -> Column:
     return F.slice(names, skip + 1, F.array_size(names))
 
 
-def _with_backtest(files: DataFrame, uri: str, root: Location) -> DataFrame:
+def with_backtest(files: DataFrame, uri: str, root: Location) -> DataFrame:
     """Add ``backtest_id`` and ``names``, the rest of each file's path below the backtest."""
     is_one_file = root.name.endswith((".csv", ".csv.gz")) or not root.is_folder()
     names = path_names(F.col(uri), root.depth - is_one_file)
@@ -64,16 +65,16 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     root = Location(spark, path)
 
     def identify(blocks: DataFrame) -> DataFrame:
-        return _with_backtest(blocks, "uri", root).withColumn("file_name", _file_name(root))
+        return with_backtest(blocks, "uri", root).withColumn("file_name", _file_name(root))
 
-    scan = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
+    scan = spark.read.text(path, **CSV_FILES)
     return number_lines(scan, _FILE, identify)
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """The lines of wide forecast files named after their model; gzip wins over a plain twin."""
     lines = read_csv_lines(spark, path).withColumn(
-        "model", F.regexp_replace("file_name", _CSV_ENDING, "")
+        "model", F.regexp_replace("file_name", CSV_ENDING, "")
     )
     files = lines.select(*_FILE, "model").distinct()
     chosen = files.groupBy(*BACKTEST, "model").agg(F.max("file_name").alias("file_name"))
@@ -112,26 +113,26 @@ def read_cv_shards(spark: SparkSession, path: str) -> DataFrame:
 def read_run_files(spark: SparkSession, path: str, pattern: str = "*.{npz,nc}") -> DataFrame:
     """Per-run array files, undecoded, from a folder per model.
 
-    ``file_id`` rises with a file's modification time, so that a rerun outranks the original.
+    ``file_id`` rises with a file's modification time, so that a rerun outranks the original. A
+    hash of the path in its low bits parts the files of one run that landed in the same millisecond.
+    It depends on the file alone, so it needs no shuffle and stays the same as more files land.
     """
     root = Location(spark, path)
     reader = spark.read.format("binaryFile")
+    file_path = F.col("_metadata.file_path")
+    tie_break = F.pmod(F.xxhash64(path_names(file_path, root.depth)), F.lit(1 << _TIE_BITS))
     scan = reader.load(path, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("modificationTime").alias("landed"),
+        (F.shiftleft(F.unix_millis("modificationTime"), _TIE_BITS) + tie_break).alias("file_id"),
+        file_path.alias("file_path"),
         F.col("content").alias("file_bytes"),
     )
-    second = F.unix_seconds("landed")
-    in_second = F.row_number().over(Window.partitionBy(second).orderBy("landed", "file_path"))
-    ids = scan.select("file_path", (second * _FILES_PER_SECOND + in_second).alias("file_id"))
 
     # A scan skips files of length 0. They are taken from its listing, to be quarantined later.
-    paths = pa.array(scan.inputFiles(), pa.string())
-    listed = spark.createDataFrame(pa.table({"file_path": paths}))
     names = path_names(F.col("file_path"), 0).alias("names")
-    empty = listed.select("file_path", names).join(scan.select(names), "names", "left_anti")
+    listed = listed_files(scan).select("file_path", names)
+    empty = listed.join(scan.select(names), "names", "left_anti")
 
-    files = stack(lookup(scan, ids, ["file_path"]), empty.select("file_path"))
+    files = stack(scan, empty.select("file_path"))
     model = F.when(F.array_size("names") > 1, F.col("names")[0]).otherwise(root.name)
-    named = _with_backtest(files, "file_path", root).withColumn("model", model)
+    named = with_backtest(files, "file_path", root).withColumn("model", model)
     return named.select(*INPUT_TABLES["run_files"].names)

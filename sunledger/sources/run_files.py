@@ -1,11 +1,14 @@
 """Decoding per-run array files on the executors."""
 
 import io
+import math
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,10 +40,21 @@ _CELLS_PER_BLOCK = 2048
 _CELLS_PER_BATCH = 1 << 20
 
 
+def _read_array(member: bytes) -> np.ndarray:
+    """An NPY array. Memory is reserved only if the data are as long as the header claims."""
+    stream = io.BytesIO(member)
+    is_first_version = npy.read_magic(stream) == (1, 0)
+    read_header = npy.read_array_header_1_0 if is_first_version else npy.read_array_header_2_0
+    shape, _, kind = read_header(stream)
+    if math.prod(shape) * max(kind.itemsize, 1) > len(member) - stream.tell():
+        raise ValueError(f"an array of shape {shape} is declared in {len(member)} bytes")
+    return npy.read_array(io.BytesIO(member), allow_pickle=False)
+
+
 def decode_npz(content: bytes) -> dict[str, np.ndarray]:
     """The axes and values in an NPZ archive. Pickled objects are never loaded."""
-    with np.lib.npyio.NpzFile(io.BytesIO(content), allow_pickle=False) as archive:
-        return {name: archive[name] for name in (*AXES, "hindcast")}
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        return {name: _read_array(archive.read(f"{name}.npy")) for name in (*AXES, "hindcast")}
 
 
 def decode_netcdf(content: bytes) -> dict[str, np.ndarray]:
@@ -84,13 +98,18 @@ def _checked(arrays: Mapping[str, np.ndarray]) -> dict:
     }
 
 
-def _blocks(file: dict, decode: Decoder) -> Iterator[dict]:
+def _blocks(file: dict, decode: Decoder | None) -> Iterator[dict]:
     """A file as rows that each hold the cells of some regions, or as one row with a ``reason``."""
+    if decode is None:
+        decode = decode_npz if (file["file_path"] or "").endswith(".npz") else decode_run
     try:
         content = file.pop("file_bytes")
         if not content:
             raise ValueError("the file is empty")
         run = _checked(decode(content))
+    except (ImportError, MemoryError):
+        # These are faults of the executor. The file may be sound, so the task must fail.
+        raise
     except Exception as error:
         # Damaged bytes make a codec fail in any number of ways; each means "set it aside".
         yield file | {"reason": f"{type(error).__name__}: {error}", "hindcast": []}
@@ -103,7 +122,7 @@ def _blocks(file: dict, decode: Decoder) -> Iterator[dict]:
 
 
 def _decode_files(
-    decode: Decoder, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    decode: Decoder | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files = (file for batch in batches for file in batch.to_pylist())
     waiting, cells = [], 0
@@ -128,11 +147,14 @@ def _cells(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("hindcast", nan_to_null(F.get("hindcast", place))).select(*CUBE.names)
 
 
-def ingest_run_files(files: DataFrame, decode: Decoder = decode_run) -> tuple[DataFrame, DataFrame]:
+def ingest_run_files(
+    files: DataFrame, decode: Decoder | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The cube cells of all readable files, and the other files with a ``reason``.
 
     A file is checked in full before any of it is emitted, and is decoded once. ``decode`` turns
-    a file's bytes into named arrays; pass another to read a different format.
+    a file's bytes into named arrays; by default a ``.npz`` file must be such an archive, and any
+    other may also be NetCDF. Lack of memory or of a library fails the job, not the file.
     """
     work = partial(shipped(_decode_files), decode, to_arrow_schema(_DECODED))
     decoded = materialise(spread(files, "file_id").mapInArrow(work, _DECODED))

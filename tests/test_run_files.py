@@ -2,17 +2,19 @@
 
 import io
 import os
+import zipfile
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from sunledger.plans import cubes
 from sunledger.schemas import CUBE
 from sunledger.sources.cubes import read_cube
+from sunledger.sources.landed import read_run_files
 from sunledger.sources.run_files import AXES, decode_run, ingest_run_files
 from sunledger.sources.tables import read_table
 from tests.support import (
@@ -46,6 +48,17 @@ def archive(arrays):
     return buffer.getvalue()
 
 
+def with_lying_header(content):
+    """The archive with values that claim to fill terabytes."""
+    header, buffer = io.BytesIO(), io.BytesIO()
+    claim = {"descr": "<f4", "fortran_order": False, "shape": (10**13,)}
+    np.lib.format.write_array_header_1_0(header, claim)
+    with zipfile.ZipFile(io.BytesIO(content)) as sound, zipfile.ZipFile(buffer, "w") as lying:
+        for name in sound.namelist():
+            lying.writestr(name, header.getvalue() if "hindcast" in name else sound.read(name))
+    return buffer.getvalue()
+
+
 def cells_by_hand(file_id, backtest_id, model, _path, content):
     try:
         run = dict(np.load(io.BytesIO(content)))
@@ -80,7 +93,8 @@ def test_every_file_is_compiled_whole_or_quarantined(harsh_spark, tmp_path):
         "cut short": archive(good)[:-40],
         "flipped bits": archive(good).replace(good["hindcast"].tobytes(), bytes(48)),
         "not an archive": b"<html>not found</html>",
-        "false signature": b"\x89HDF\r\n\x1a\n",
+        "false signature.npz": b"\x89HDF\r\n\x1a\n",
+        "lying header": with_lying_header(archive(good)),
         "no values": archive(good | {"hindcast": None}),
         "wrong shape": archive(good | {"hindcast": good["hindcast"].reshape(1, 2, 3, 2)}),
         "region twice": archive(good | {"gsp_id": np.array([1, 1])}),
@@ -151,3 +165,30 @@ def test_the_cube_is_stored_by_month_in_init_order_and_never_replaced(spark, tmp
     assert "PartitionFilters" in plan_of(april)
     with pytest.raises(AnalysisException, match="already exists"):
         cubes.store_forecast_cube(spark, folder, tmp_path / "out")
+
+
+@pytest.mark.parametrize("fault", [MemoryError, ModuleNotFoundError])
+def test_a_fault_of_the_executor_fails_the_job_and_not_the_file(spark, tmp_path, fault):
+    def decode(_):
+        raise fault("made-up failure")
+
+    folder = write_tables(tmp_path, run_files=[(1, 1, "m", "run", archive(run_arrays()))])
+    with pytest.raises(PythonException, match=fault.__name__):
+        ingest_run_files(read_table(spark, folder, "run_files"), decode)
+
+
+def test_files_of_one_moment_get_their_own_stable_ids_without_a_join_of_contents(spark, tmp_path):
+    def land(name, second):
+        (tmp_path / f"{name}.npz").write_bytes(b"never decoded")
+        os.utime(tmp_path / f"{name}.npz", (second, second))
+
+    for name in range(20):
+        land(name, 10**9)
+    earlier = rows_of(read_run_files(spark, str(tmp_path)), "file_id", "file_path")
+    land("a rerun", 10**9 + 1)
+    files = read_run_files(spark, str(tmp_path))
+
+    assert len(dict(earlier)) == 20
+    assert rows_of(files, "file_id", "file_path")[:-1] == earlier
+    plan = plan_of(files.filter("file_bytes IS NOT NULL"))
+    assert "Exchange" not in plan and "Window" not in plan
