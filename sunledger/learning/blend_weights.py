@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, mix, scheduled_weight
 from sunledger.operators.joins import lookup
 
+_ROUNDING = 1e-11
+
 
 def best_blend_weights(cases: DataFrame, schedule: Weights = HANDOVER_WEIGHTS) -> DataFrame:
     """Per horizon, the best ``weight`` from 0 to 1, its RMSE and that of the fixed schedule.
@@ -23,15 +25,16 @@ def best_blend_weights(cases: DataFrame, schedule: Weights = HANDOVER_WEIGHTS) -
         error = mix(base, overlay, overlay_weight) - observed
         return F.sqrt(F.avg(error * error))
 
-    scheduled = rmse(scheduled_weight(schedule))
+    learned, scheduled = rmse(F.col("weight")), rmse(scheduled_weight(schedule))
+    # Where both weights are the same, rounding must not rank the optimum second.
+    is_rounding = learned.between(scheduled, scheduled + _ROUNDING * (1 + scheduled))
     return (
         lookup(cases, weights, ["horizon_mins"])
         .groupBy("horizon_mins")
         .agg(
             F.count("*").alias("n"),
             F.max("weight").alias("weight"),
-            # Where both weights are the same, rounding must not rank the optimum second.
-            F.least(rmse(F.col("weight")), scheduled).alias("learned_rmse"),
+            F.when(is_rounding, scheduled).otherwise(learned).alias("learned_rmse"),
             scheduled.alias("schedule_rmse"),
         )
     )

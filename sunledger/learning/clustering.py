@@ -1,13 +1,14 @@
 """Grouping regions by the shape of their day with k-means.
 
-k-means needs many restarts to avoid poor local optima, and each would take many passes over the
-data. So the restarts run on a fixed-size weighted sample, a lightweight coreset (Bachem, Lucic and
-Krause, 2018), and only the winner is refined on all regions with Spark.
+k-means needs many restarts to avoid poor local optima. All of them are carried through the same
+passes over all profiles: one for each k-means++ seed, then one for each Lloyd step. Only centres
+and their costs come back from a pass.
 """
 
+import json
+from itertools import groupby
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +16,20 @@ from sunledger.schemas import NATIONAL_GSP_ID
 
 HOURS = 24
 
+Centres = list[list[float]]
+
+# A restart takes no further step once one lowers its cost by less than this share.
+_SLOW_PROGRESS = 0.01
+# The best restart goes on until no share of any centre moves by this much.
 _SETTLED = 1e-7
-_MAX_ITERATIONS = 300
 
 
-class _Cluster(NamedTuple):
-    first_region: int
-    centre: np.ndarray
+class _Step(NamedTuple):
+    """The clusters that some centres form: their means, lowest regions and the centres' cost."""
+
+    means: Centres
+    first_regions: list[int]
+    cost: float
 
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
@@ -45,101 +53,99 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
     return hourly.filter(F.col("total") > 0).select("gsp_id", profile.alias("profile"))
 
 
-def _squared_distance(centre: np.ndarray) -> Column:
-    squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    options = [
-        F.struct(_squared_distance(centre).alias("squared"), F.lit(index).alias("cluster"))
-        for index, centre in enumerate(centres)
-    ]
-    nearest = profiles.withColumn("nearest", F.array_min(F.array(*options)))
-    return nearest.select(*profiles.columns, "nearest.*")
+def _literal(value: list, kind: str) -> Column:
+    """A large constant, handed to Spark in one call instead of one per number."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _mean_profile() -> Column:
-    return F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])
+def _assign(profiles: DataFrame, restarts: dict[int, Centres]) -> DataFrame:
+    """Per profile and ``restart``, the nearest ``cluster`` and the ``squared`` distance to it."""
+    listed = [{"restart": restart, "centres": centres} for restart, centres in restarts.items()]
+    table = _literal(listed, "array<struct<restart: int, centres: array<array<double>>>>")
 
+    def option(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("squared"), index.alias("cluster"))
 
-def _coreset(profiles: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct profiles and their weights, favouring those far from the mean."""
-    mean = np.array(profiles.agg(_mean_profile()).first()[0])
-    spread = profiles.agg(F.avg(_squared_distance(mean))).first()[0] or 1.0
-    luck = (F.pmod(F.xxhash64("first_region", F.lit(seed)), F.lit(2**52)) + 1) / 2**52
-    drawn = (
-        profiles.groupBy("profile")
-        .agg(F.count("*").alias("regions"), F.min("gsp_id").alias("first_region"))
-        .withColumn("importance", F.col("regions") * (1 + _squared_distance(mean) / spread))
-        .withColumn("priority", F.col("importance") / luck)
-        .orderBy(F.desc("priority"))
-        .take(size + 1)
-    )
-    cutoff = drawn.pop().priority if len(drawn) > size else 0.0
-    weights = [row.regions * max(1.0, cutoff / row.importance) for row in drawn]
-    return np.array([row.profile for row in drawn]), np.array(weights)
-
-
-def _restart(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ start on the coreset, run to convergence: its cost and centres."""
-
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < count:
-        odds = weights * squared(centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-    for _ in range(_MAX_ITERATIONS):
-        members = (squared(centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
-        mass = members.sum(axis=1, keepdims=True)
-        moved = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(moved, centres):
+    each = profiles.select("gsp_id", "profile", F.inline(table))
+    nearest = each.withColumn("nearest", F.array_min(F.transform("centres", option)))
+    return nearest.select("gsp_id", "profile", "restart", "nearest.*")
+
+
+def _seeded(
+    profiles: DataFrame, restarts: dict[int, Centres], count: int, seed: int
+) -> dict[int, Centres]:
+    """Fill each restart up to ``count`` centres, or to as many as there are distinct profiles.
+
+    A profile is drawn in proportion to its squared distance: it wins a race with that speed.
+    """
+    restarts = dict(restarts)
+    for draw in range(count):
+        if not (short := {key: own for key, own in restarts.items() if len(own) < count}):
             break
-        centres = moved
-    return float(weights @ squared(centres).min(axis=1)), centres
-
-
-def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[DataFrame, list[_Cluster]]:
-    """Lloyd's iteration on all profiles: the last assignment and the clusters that it forms."""
-    for _ in range(_MAX_ITERATIONS):
-        assigned = _assign(profiles, centres)
-        means = assigned.groupBy("cluster").agg(F.min("gsp_id"), _mean_profile()).collect()
-        found = {index: _Cluster(first, np.array(centre)) for index, first, centre in means}
-        if empty := set(range(len(centres))) - set(found):
-            centres[min(empty)] = assigned.orderBy(F.desc("squared"), "gsp_id").first().profile
-            continue
-        clusters = [found[index] for index in range(len(centres))]
-        moved = np.array([cluster.centre for cluster in clusters])
-        if np.abs(moved - centres).max() < _SETTLED:
-            return assigned, clusters
-        centres = moved
-    raise RuntimeError(f"k-means did not settle in {_MAX_ITERATIONS} iterations")
+        ticket = F.xxhash64("gsp_id", "restart", F.lit(draw), F.lit(seed))
+        speed = F.coalesce("squared", F.lit(1.0))
+        time = F.try_divide(-F.log((F.pmod(ticket, F.lit(2**52)) + 1) / 2**52), speed)
+        winners = _assign(profiles, short).groupBy("restart").agg(F.min_by("profile", time))
+        restarts |= {key: [*short[key], centre] for key, centre in winners.collect() if centre}
+    return restarts
+
+
+def _lloyd_step(profiles: DataFrame, restarts: dict[int, Centres]) -> dict[int, _Step]:
+    """One step of all restarts. A centre that attracts no profile is left out."""
+    mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
+    figures = [mean.alias("mean"), F.min("gsp_id").alias("first"), F.sum("squared").alias("cost")]
+    clusters = _assign(profiles, restarts).groupBy("restart", "cluster").agg(*figures).collect()
+    steps = {}
+    for restart, own in groupby(sorted(clusters), key=lambda cluster: cluster.restart):
+        _, _, means, firsts, costs = map(list, zip(*own, strict=True))
+        steps[restart] = _Step(means, firsts, sum(costs))
+    return steps
+
+
+def _best_start(profiles: DataFrame, running: dict[int, Centres]) -> Centres:
+    """Step all restarts while they improve briskly, and return the one of lowest cost."""
+    reached: dict[int, _Step] = {}
+    while running:
+        steps = _lloyd_step(profiles, running)
+        running = {
+            restart: step.means
+            for restart, step in steps.items()
+            if restart not in reached or step.cost < (1 - _SLOW_PROGRESS) * reached[restart].cost
+        }
+        reached |= steps
+    return min(reached.values(), key=lambda step: step.cost).means
+
+
+def _is_settled(centres: Centres, means: Centres) -> bool:
+    moves = (abs(a - b) for pair in zip(centres, means) for a, b in zip(*pair, strict=True))
+    return len(means) == len(centres) and max(moves) < _SETTLED
 
 
 def cluster_profiles(
-    profiles: DataFrame, count: int = 4, restarts: int = 40, sample_size: int = 512, seed: int = 0
+    profiles: DataFrame, count: int = 4, restarts: int = 24, seed: int = 0
 ) -> DataFrame:
     """Each region's ``cluster_no`` and its ``distance`` from that cluster's mean.
 
     There are ``count`` clusters, or one per distinct profile if those are fewer, numbered from 1
-    by their lowest region. ``profiles`` is read once per iteration.
+    by their lowest region. ``profiles`` is read once per pass.
     """
-    if profiles.isEmpty():
+    starts = _seeded(profiles, {restart: [] for restart in range(restarts)}, count, seed)
+    if not (count := len(starts[0])):
         return profiles.select("gsp_id", F.lit(1).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    points, weights = _coreset(profiles, max(sample_size, count), seed)
-    random = np.random.default_rng(seed)
-    starts = (_restart(points, weights, min(count, len(points)), random) for _ in range(restarts))
-    assigned, clusters = _refine(profiles, min(starts, key=lambda start: start[0])[1])
-
-    firsts = sorted(cluster.first_region for cluster in clusters)
-    numbers = F.lit([firsts.index(cluster.first_region) + 1 for cluster in clusters])
-    squares = F.array(*[_squared_distance(cluster.centre) for cluster in clusters])
-    return assigned.select(
+    centres, means = [], _best_start(profiles, starts)
+    while not _is_settled(centres, means):
+        centres = _seeded(profiles, {0: means}, count, seed)[0]
+        means, firsts, _ = _lloyd_step(profiles, {0: centres})[0]
+
+    numbers = F.lit([sorted(firsts).index(first) + 1 for first in firsts])
+    own_mean = F.get(_literal(means, "array<array<double>>"), "cluster")
+    return _assign(profiles, {0: centres}).select(
         "gsp_id",
         F.get(numbers, "cluster").alias("cluster_no"),
-        F.sqrt(F.get(squares, "cluster")).alias("distance"),
+        F.sqrt(_squared_distance(own_mean)).alias("distance"),
     )

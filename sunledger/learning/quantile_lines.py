@@ -7,7 +7,6 @@ along the fitted line, which makes that line's loss exact and raises the bound.
 a line's loss is provably close to the best.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,8 +19,6 @@ from sunledger.schemas import DOUBLE, INT, LONG, TEXT, layout
 from sunledger.session import shipped
 from sunledger.workspace import pin
 
-log = logging.getLogger(__name__)
-
 _FIT = {"model": TEXT, "level_pct": INT, "n": LONG} | dict.fromkeys(
     ["intercept", "slope", "pinball_loss"], DOUBLE
 )
@@ -99,15 +96,15 @@ def _split_cells(cases: DataFrame, tried: DataFrame, lines_per_model: int) -> Da
 
 
 def quantile_lines(
-    cases: DataFrame,
-    levels_pct: Sequence[int] = (10, 50, 90),
-    tolerance: float = 0.005,
-    max_passes: int = 25,
+    cases: DataFrame, levels_pct: Sequence[int] = (10, 50, 90), tolerance: float = 0.005
 ) -> DataFrame:
     """Per ``model`` and level, a line of ``y`` on ``x`` within ``tolerance`` of the least loss.
 
-    ``cases`` is read once per pass, usually two or three times. The returned loss is exact.
+    Passes over ``cases`` go on until every line is proven, usually two or three. They must end,
+    because each one that proves nothing splits a cell. The returned loss is exact.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be above 0, or rounding could keep a line unproven")
 
     def fit(rows: DataFrame) -> DataFrame:
         work = shipped(lambda model_rows: _fit_model(model_rows, levels_pct))
@@ -116,9 +113,6 @@ def quantile_lines(
     is_open = F.col("pinball_loss") > F.col("loss_bound") * (1 + tolerance) + _NEGLIGIBLE_LOSS_MW
     fits, finished, proposals = fit(_cells(cases)), [], []
     while not (unproven := fits.filter(is_open).select("model")).isEmpty():
-        if len(proposals) + 1 >= max_passes:
-            log.warning("some quantile lines were not proven best within %d passes", max_passes)
-            break
         finished.append(fits.join(unproven, "model", "left_anti"))
         proposals.append(fits.selectExpr("model", "next_intercept intercept", "next_slope slope"))
         tried = stack(*proposals).join(unproven, "model", "left_semi")

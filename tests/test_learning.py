@@ -183,14 +183,14 @@ def spread(points, labels):
     return sum(members.var(axis=0).sum() * len(members) for members in clusters)
 
 
-@pytest.mark.parametrize(("regions", "sample_size"), [(8, 512), (120, 30)])
-def test_clusters_are_stable_and_near_the_best(spark, regions, sample_size):
+@pytest.mark.parametrize("regions", [8, 120, 3000])
+def test_clusters_are_stable_and_near_the_best(spark, regions):
     dice = np.random.default_rng(5)
     planted = np.arange(regions) % 4
     points = dice.random((4, 24))[planted] + dice.normal(0, 0.3, (regions, 24))
     profiles = frame(spark, "gsp_id long, profile array<double>", list(enumerate(points.tolist())))
 
-    _, labels, distances = np.array(rows_of(cluster_profiles(profiles, sample_size=sample_size))).T
+    _, labels, distances = np.array(rows_of(cluster_profiles(profiles))).T
 
     assert list(dict.fromkeys(labels)) == [1, 2, 3, 4]
     centres = np.array([points[labels == label].mean(axis=0) for label in (1, 2, 3, 4)])
