@@ -2,18 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators import cube as cube_ops
-from sunledger.operators.joins import lookup
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import SERIES
 from sunledger.sources.cube_loads import GrowingCube
 from sunledger.sources.cubes import read_cube, write_cube
 from sunledger.sources.run_files import ingest_run_files
-from sunledger.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +56,9 @@ def resume_cube_compile(
     """
     path = Outputs(spark, input_dir, output_dir).path("loads")
     cube = Inputs(spark, input_dir).cube()
+    offered = GrowingCube(spark, path).new_files(cube)
     for left in [*range(sittings, 0, -1), 1]:
-        if not GrowingCube(spark, path).load(cube, instalments=left, stop_after=1):
+        if not GrowingCube(spark, path).load(cube, offered, instalments=left, stop_after=1):
             log.info("every file is stored")
             break
         log.info("stored an instalment and stopped")
@@ -77,10 +76,11 @@ def upsert_rerun_files(
     stored = GrowingCube(spark, Outputs(spark, input_dir, output_dir).path("loads"))
     cube = Inputs(spark, input_dir).cube()
     run = [*SERIES, "init_time"]
-    marked = lookup(cube, cube.groupBy(*run).agg(F.min("file_id").alias("original")), run)
-    is_original = F.col("file_id") == F.col("original")
-    stored.merge(marked.filter(is_original))
-    stored.merge(materialise(marked.filter(~is_original)))
+    offered = stored.new_files(cube)
+    landing_order = Window.partitionBy(*run).orderBy("file_id")
+    numbered = offered.withColumn("file_no", F.rank().over(landing_order))
+    stored.merge(cube, numbered.filter(F.col("file_no") == 1))
+    stored.merge(cube, offered)
     totals = cube_ops.cell_totals(stored.read_latest(), cube_ops.RUN_FILE)
     return stored.latest_files().join(totals, [*run, "file_id"])
 

@@ -49,13 +49,33 @@ class GrowingCube:
         """The cells of each run's last file only."""
         return lookup(self.read(), _superseded(self.files()), RUN_FILE, "left_anti")
 
-    def load(self, cube: DataFrame, instalments: int = 1, stop_after: int | None = None) -> int:
+    def new_files(self, cube: DataFrame) -> DataFrame:
+        """The files of ``cube`` that are not on record, and whether each ``has_repeats``.
+
+        No value is read. If all files are on record, only the columns that name a file are.
+        """
+        if self._root.names():
+            unknown = pin(self._unrecorded(cube.select(*RUN_FILE).distinct()))
+            if unknown.isEmpty():
+                return unknown.withColumn("has_repeats", F.lit(False))
+            cube = lookup(cube, unknown, RUN_FILE, "left_semi")
+        has_repeats = (F.sum("repeated_rows") > 0).alias("has_repeats")
+        return pin(slab_counts(cube).groupBy(*RUN_FILE).agg(has_repeats))
+
+    def load(
+        self,
+        cube: DataFrame,
+        files: DataFrame | None = None,
+        instalments: int = 1,
+        stop_after: int | None = None,
+    ) -> int:
         """Store the files of ``cube`` that are not on record; return the instalments written.
 
         The files are taken in landing order and committed in about ``instalments`` equal steps,
-        which bounds the work that a failure loses. ``stop_after`` ends the sitting early.
+        which bounds the work that a failure loses. ``stop_after`` ends the sitting early. Passing
+        ``files``, some or all rows of an earlier ``new_files``, saves looking for them again.
         """
-        pending = self._unrecorded(cube)
+        pending = self._pending(cube, files)
         shares = [step / instalments for step in range(instalments + 1)]
         edges = pending.agg(F.percentile_approx("file_id", shares)).first()[0]
         if edges is None:
@@ -63,18 +83,18 @@ class GrowingCube:
         lowest, ends = edges[0], sorted(set(edges[1:]))[:stop_after]
         for highest in ends:
             in_range = F.col("file_id").between(lowest, highest)
-            files = pending.filter(in_range)
-            self._commit(cube.filter(in_range), to_store=files, to_record=files)
+            share = pending.filter(in_range)
+            self._commit(cube.filter(in_range), to_store=share, to_record=share)
             lowest = highest + 1
         return len(ends)
 
-    def merge(self, cube: DataFrame) -> None:
+    def merge(self, cube: DataFrame, files: DataFrame | None = None) -> None:
         """Let each new file replace its run, whole, unless a later one is known.
 
         A file that is superseded on arrival is only recorded. Merges may come in any order, and
-        repeating one changes nothing.
+        repeating one changes nothing. ``files`` is as for ``load``.
         """
-        pending = self._unrecorded(cube)
+        pending = self._pending(cube, files)
         if not pending.isEmpty():
             losers = _superseded(self.files().unionByName(pending.select(*RUN_FILE)))
             winners = pending.join(losers, list(RUN_FILE), "left_anti")
@@ -83,17 +103,23 @@ class GrowingCube:
     def _folders(self, part: str) -> list[str]:
         return [f"{self._root.uri}/{load}/{part}" for load in self._root.names()]
 
-    def _unrecorded(self, cube: DataFrame) -> DataFrame:
-        has_repeats = (F.sum("repeated_rows") > 0).alias("has_repeats")
-        offered = slab_counts(cube).groupBy(*RUN_FILE).agg(has_repeats)
-        return pin(offered.join(self.files(), list(RUN_FILE), "left_anti"))
+    def _unrecorded(self, files: DataFrame) -> DataFrame:
+        return files.join(self.files(), list(RUN_FILE), "left_anti")
+
+    def _pending(self, cube: DataFrame, files: DataFrame | None) -> DataFrame:
+        return self.new_files(cube) if files is None else pin(self._unrecorded(files))
 
     def _commit(self, cube: DataFrame, to_store: DataFrame, to_record: DataFrame) -> None:
-        # Few files hold a row twice, and only those need the shuffle that drops repeats.
-        cells, has_repeats = lookup(cube, to_store, RUN_FILE), F.col("has_repeats")
-        once = cells.filter(~has_repeats).unionByName(cells.filter(has_repeats).distinct())
-        with (self._root / f"load-{len(self._root.names()) + 1:06d}").staged() as draft:
-            once.select(*CUBE.names).write.parquet((draft / "cells").uri)
+        """Scan the input once. Few files hold a row twice, and only those are shuffled after it."""
+        cells = lookup(cube, to_store, RUN_FILE).select(*CUBE.names, "has_repeats")
+        load = self._root / f"load-{len(self._root.names()) + 1:06d}"
+        with load.staged() as draft, self._root.scratch() as scratch:
+            sorted_out, stored = scratch / "cells", draft / "cells"
+            cells.write.partitionBy("has_repeats").parquet(sorted_out.uri)
+            if (clean := sorted_out / "has_repeats=false").exists():
+                clean.move_to(stored)
+            repeating = read_folders(self._spark, [sorted_out.uri], CUBE)
+            repeating.distinct().write.mode("append").parquet(stored.uri)
             to_record.select(*RUN_FILE).write.parquet((draft / "files").uri)
 
 

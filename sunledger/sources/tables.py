@@ -56,8 +56,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """The Parquet files in any number of folders as one table."""
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+    """The Parquet files under any number of folders as one table."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
