@@ -1,20 +1,24 @@
 """Publishing deliveries under names that say what they are."""
 
-from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
 from sunledger.functions.times import date_of
 from sunledger.operators.joins import lookup
 from sunledger.schemas import CREATED, DELIVERY, DELIVERY_COLUMNS, END, SERIES
+from sunledger.session import shipped
 from sunledger.sources.csv_files import scan_csv, write_csv
 from sunledger.sources.landed import path_names
 from sunledger.workspace import pin
 
-_RENAMES_AT_ONCE = 8
+# The stores on which tasks can rename a folder. Others are reached only through the session.
+_ARROW_STORES = ("file:", "hdfs:")
 
 
 class PublicationError(RuntimeError):
@@ -80,6 +84,20 @@ def _published_files(spark: SparkSession, root: Location) -> DataFrame:
     return listing.select(_file_key(), F.array_join(F.slice(names, 1, 3), "/").alias("folder"))
 
 
+def _rename_drafts(
+    store: str, root: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give drafts their names. A retried task passes over those that it has moved already."""
+    files, _ = fs.FileSystem.from_uri(store)
+    for batch in batches:
+        for series in batch.to_pylist():
+            target = f"{root}/{series['folder']}"
+            if files.get_file_info(target).type == fs.FileType.NotFound:
+                files.create_dir(target.rpartition("/")[0])
+                files.move(f"{root}/{series['draft']}", target)
+        yield batch
+
+
 def _write_missing(deliveries: DataFrame, wanted: DataFrame, root: Location) -> None:
     missing = wanted.join(_published_files(wanted.sparkSession, root), "folder", "left_anti")
     missing = pin(missing.select(*SERIES, "folder", F.sha1("folder").alias("draft")))
@@ -88,12 +106,14 @@ def _write_missing(deliveries: DataFrame, wanted: DataFrame, root: Location) ->
         write_csv(rows, (drafts / "all").uri, ["draft"], [CREATED, END], "gzip")
 
         # Spark escapes "=" in the folder names it makes, so each series takes one rename.
-        def rename(series: Row) -> None:
-            (drafts / f"all/draft={series.draft}").move_to(root / series.folder)
-
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            for some in batched(missing.toLocalIterator(), 100 * _RENAMES_AT_ONCE):
-                list(pool.map(rename, some))
+        draft = F.concat(F.lit(f"{drafts.name}/all/draft="), "draft").alias("draft")
+        moves = missing.select(draft, "folder")
+        if root.store.startswith(_ARROW_STORES):
+            rename = partial(shipped(_rename_drafts), root.store, root.path)
+            moves.mapInArrow(rename, moves.schema).write.format("noop").mode("append").save()
+        else:
+            for move in moves.toLocalIterator():
+                (root / move.draft).move_to(root / move.folder)
 
 
 def _read_back(wanted: DataFrame, root: Location) -> DataFrame:
