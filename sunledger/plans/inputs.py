@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
-from sunledger.operators.combine import compile_runs
+from sunledger.functions.times import Moment, as_utc
 from sunledger.operators.cube import central_forecasts, derive_horizon_mins
 from sunledger.operators.forecasts import first_stored
-from sunledger.operators.joins import broadcast_if_few
+from sunledger.operators.joins import broadcast_if_few, stack
 from sunledger.operators.observations import as_readings, latest_readings, normalise_actuals
 from sunledger.operators.scoring import forecast_errors, join_actuals, known_errors
 from sunledger.operators.wide import wide_to_runs
-from sunledger.schemas import BACKTEST, CREATED, CUBE, END, INPUT_TABLES, REGION
+from sunledger.schemas import BACKTEST, CREATED, CUBE, END, GRID, INPUT_TABLES, REGION, SERIES
 from sunledger.sources import landed
 from sunledger.sources.cubes import read_cube
-from sunledger.sources.tables import conform, read_table
+from sunledger.sources.published import holds_publications, list_publications, read_publications
+from sunledger.sources.tables import check_schema, conform, read_table
 
 # For each table that may come as files instead: the folder to look for and its reader.
 _FILE_SOURCES: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] = {
@@ -24,9 +25,18 @@ _FILE_SOURCES: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] =
     "shard_rows": ("shards", landed.read_cv_shards),
     "wide_lines": ("wide", landed.read_wide_csv),
     "model_forecasts": ("wide", lambda *place: wide_to_runs(landed.read_wide_csv(*place))),
+    "deliveries": ("delivery", landed.read_model_set),
     "delivery_lines": ("delivery", landed.read_csv_lines),
     "national_readings": ("actuals", lambda *place: as_readings(landed.read_actuals_csv(*place))),
 }
+# The Parquet products of earlier jobs that can stand for a table.
+_PRODUCTS = {"deliveries": ("delivery",), "model_forecasts": ("forecasts", "merged", "blended")}
+# What may lie in only one input folder, because two versions of it could not be told apart.
+_IN_ONE_FOLDER = {
+    "wide_lines": SERIES,
+    "delivery_lines": (*BACKTEST, "file_name"),
+    "shard_rows": (*BACKTEST, "file_name"),
+}
 
 
 def input_folders(spark: SparkSession, input_dir: str) -> list[Location]:
@@ -34,44 +44,138 @@ def input_folders(spark: SparkSession, input_dir: str) -> list[Location]:
     return [Location(spark, folder) for folder in str(input_dir).split(",")]
 
 
+def _completed(rows: DataFrame, name: str, model: str) -> DataFrame:
+    """An earlier job's rows as a table. They are one batch, and one ``model`` unless they say."""
+    schema = INPUT_TABLES[name]
+    own_model = F.col("model") if "model" in rows.columns else F.lit(model)
+    defaults = {"model": own_model, "batch_no": 1, "run_id": F.crc32(own_model.cast("binary"))}
+    absent = [column for column in schema.names if column not in rows.columns]
+    return conform(rows.withColumns({key: F.lit(defaults.get(key)) for key in absent}), schema)
+
+
+def _combined(name: str, parts: list[DataFrame]) -> DataFrame:
+    """One table from its parts in several folders."""
+    if name == "deliveries":
+        batches, numbered = 0, []
+        for part in parts:
+            first, last = part.agg(F.min("batch_no"), F.max("batch_no")).first()
+            shift = batches + 1 - (1 if first is None else first)
+            numbered.append(part.withColumn("batch_no", F.col("batch_no") + shift))
+            batches = (last or 0) + shift
+        return stack(*numbered)
+    if name == "model_releases":
+        releases = stack(*parts).distinct()
+        _refuse_repeats(name, releases.select("model"))
+        return releases
+    if key := _IN_ONE_FOLDER.get(name):
+        _refuse_repeats(name, stack(*[part.select(*key).distinct() for part in parts]))
+    return stack(*parts)
+
+
+def _refuse_repeats(name: str, keys: DataFrame) -> None:
+    repeats = keys.groupBy(keys.columns).count().filter(F.col("count") > 1).drop("count")
+    if repeat := repeats.first():
+        raise ValueError(f"several input folders have {name} for {repeat.asDict()}")
+
+
 class Inputs:
-    """A job's input. A table is the first ``<table>.parquet`` found, or else a folder of files."""
+    """A job's input. Every folder that holds a table adds its rows.
+
+    A folder holds a table as ``<table>.parquet``, or else as the Parquet product of an earlier job,
+    or else as a folder of files. Deliveries of later folders become later batches.
+    """
 
     def __init__(self, spark: SparkSession, input_dir: str) -> None:
         self._spark = spark
         self._input_dir = input_dir
-        self._folders = input_folders(spark, input_dir)
-
-    def _find(self, entry: str) -> list[Location]:
-        candidates = [folder / entry for folder in self._folders]
-        return [candidate for candidate in candidates if candidate.exists()]
-
-    def locate(self, name: str) -> Location:
-        """Where a Parquet table lies."""
-        if found := self._find(f"{name}.parquet"):
-            return found[0]
-        raise FileNotFoundError(f"there is no {name}.parquet in {self._input_dir}")
+        distinct = {folder.uri: folder for folder in input_folders(spark, input_dir)}
+        self._folders = list(distinct.values())
+        self._opened: dict[tuple[str, str], list[DataFrame]] = {}
+        if absent := [folder.uri for folder in self._folders if not folder.exists()]:
+            raise FileNotFoundError(f"there is no input folder {absent[0]}")
+
+    def _found(self, what: str, found: list) -> list:
+        if not found:
+            raise FileNotFoundError(f"there is no {what} in {self._input_dir}")
+        return found
+
+    def locate(self, name: str) -> list[Location]:
+        """Every place where a Parquet table lies."""
+        places = [folder / f"{name}.parquet" for folder in self._folders]
+        return self._found(f"{name}.parquet", [place for place in places if place.exists()])
+
+    def has(self, name: str) -> bool:
+        """Whether any folder holds the table."""
+        return any(self._parts(folder, name) for folder in self._folders)
 
     def table(self, name: str) -> DataFrame:
         """One of ``INPUT_TABLES``, with its schema checked and NaN turned into null."""
-        if not self._find(f"{name}.parquet") and (rows := self._from_files(name)) is not None:
-            return conform(rows, INPUT_TABLES[name])
-        return read_table(self._spark, self.locate(name).parent.uri, name)
-
-    def _from_files(self, name: str) -> DataFrame | None:
-        if name == "deliveries" and (batches := self._find("delivery")):
-            return compile_runs(*[landed.read_model_set(self._spark, one.uri) for one in batches])
-        if name in _FILE_SOURCES:
-            folder, read_files = _FILE_SOURCES[name]
-            if found := self._find(folder):
-                return read_files(self._spark, found[0].uri)
-        return None
-
-    def cube(self) -> DataFrame:
-        """Model output by horizon: ``run_cells``, or else a stored cube in ``cube/``."""
-        if not self._find("run_cells.parquet") and (stored := self._find("cube")):
-            return read_cube(self._spark, stored[0].uri).select(*CUBE.names)
-        return derive_horizon_mins(self.table("run_cells")).select(*CUBE.names)
+        parts = [part for folder in self._folders for part in self._parts(folder, name)]
+        first, *others = self._found(f"{name}.parquet", parts)
+        return _combined(name, parts) if others else first
+
+    def _parts(self, folder: Location, name: str) -> list[DataFrame]:
+        if (folder.uri, name) not in self._opened:
+            self._opened[folder.uri, name] = self._open(folder, name)
+        return self._opened[folder.uri, name]
+
+    def _open(self, folder: Location, name: str) -> list[DataFrame]:
+        if (folder / f"{name}.parquet").exists():
+            return [read_table(self._spark, folder.uri, name)]
+        places = [folder / f"{product}.parquet" for product in _PRODUCTS.get(name, ())]
+        if products := [place for place in places if place.exists()]:
+            return [self._product(place, name) for place in products]
+        if name == "deliveries" and (roots := self._publications_in(folder)):
+            return [read_publications(roots, list_publications(self._spark, roots))]
+        entry, read_files = _FILE_SOURCES.get(name, (None, None))
+        if entry and (folder / entry).exists():
+            return [_completed(read_files(self._spark, (folder / entry).uri), name, entry)]
+        return []
+
+    def _product(self, place: Location, name: str) -> DataFrame:
+        rows = self._spark.read.parquet(place.uri)
+        if "gsp_id" in rows.columns:
+            raise ValueError(f"{place.uri} is regional, but {name} are national")
+        return _completed(rows, name, place.name.removesuffix(".parquet"))
+
+    @staticmethod
+    def _publications_in(folder: Location) -> list[Location]:
+        if (folder / "published").exists():
+            return [folder / "published"]
+        return [folder] if folder.name == "published" or holds_publications(folder) else []
+
+    def published_folders(self) -> list[Location]:
+        """The input folders that hold published deliveries, or their ``published/``."""
+        roots = [root for folder in self._folders for root in self._publications_in(folder)]
+        return self._found("published delivery", roots)
+
+    def cube(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+        """Model output by horizon: each folder's ``run_cells``, or else its stored ``cube/``.
+
+        Of a stored cube, only the months from ``start`` through ``end`` are opened.
+        """
+        wanted, parts = F.lit(True), []
+        if start is not None:
+            wanted &= F.col("year_month") >= as_utc(start).isoformat()[:7]
+        if end is not None:
+            wanted &= F.col("year_month") <= as_utc(end).isoformat()[:7]
+        for folder in self._folders:
+            if raw := self._parts(folder, "run_cells"):
+                parts += map(derive_horizon_mins, raw)
+            elif (folder / "cube").exists():
+                parts.append(read_cube(self._spark, (folder / "cube").uri).filter(wanted))
+        return stack(*self._found("run_cells.parquet", parts)).select(*CUBE.names)
+
+    def grid(self) -> DataFrame:
+        """The stored regional grid, ``grid.parquet``. One without rows is a ``ValueError``."""
+        parts = []
+        for place in filter(Location.names, self.locate("grid")):
+            stored = self._spark.read.parquet(place.uri)
+            check_schema(stored.schema, GRID, place.uri)
+            parts.append(conform(stored, GRID))
+        if not parts or stack(*parts).isEmpty():
+            raise ValueError(f"the grid in {self._input_dir} is empty")
+        return stack(*parts)
 
     def model(self, name: str) -> DataFrame:
         """The national forecasts of one model, with one row per run and horizon."""

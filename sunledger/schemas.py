@@ -62,6 +62,7 @@ _DELIVERY = dict.fromkeys(DELIVERY_TIMES, TIME) | dict.fromkeys(DELIVERY_MEASURE
 
 DELIVERY = layout(**_DELIVERY)
 ACTUALS = layout(start_datetime_utc=TIME, end_datetime_utc=TIME, **_MEASURES)
+GRID = layout(datetime_gmt=TIME, gsp_id=LONG, **_MEASURES)
 READINGS = layout(gsp_id=LONG, datetime_gmt=TIME, **_MEASURES, updated_gmt=TIME)
 CUBE = layout(
     file_id=LONG,

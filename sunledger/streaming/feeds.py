@@ -1,105 +1,99 @@
 """Input tables as streams of files."""
 
-import math
-from collections.abc import Callable, Collection, Sequence
+import re
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.files import Location
-from sunledger.functions.times import epoch_seconds
+from sunledger.operators.joins import stack
 from sunledger.plans.inputs import Inputs
-from sunledger.schemas import CREATED, INPUT_TABLES, TIME
+from sunledger.schemas import INPUT_TABLES
 from sunledger.sources.tables import check_schema, conform
 
-# The column of each table that rises as its rows arrive.
-_ARRIVAL_ORDER = {
-    "run_cells": "file_id",
-    "model_forecasts": "run_id",
-    "region_readings": "updated_gmt",
-    "deliveries": CREATED,
-}
-_MAX_FILES_PER_BATCH = 10_000
+_MAX_BATCH_BYTES = 256 << 30
 # By default Spark ignores a file that was written a week before the newest one it has seen.
 _NO_FILE_IS_TOO_OLD = "36500d"
 
 
-class Feed:
-    """An input table as a stream, in about ``batches`` micro-batches, less ``unused`` columns.
+class SourceChangedError(RuntimeError):
+    """A file that a stream has already been given was rewritten."""
 
-    A folder is followed where it lies, and files that land in it later are picked up by the next
-    run. Spark cannot spread one file over batches, so a table that came as a single file is cut
-    into drops in arrival order, which ``deliver`` moves into an inbox one at a time.
+
+def open_feed(
+    spark: SparkSession,
+    input_dir: str,
+    name: str,
+    work_dir: str,
+    batches: int,
+    unused: Collection[str] = (),
+) -> DataFrame:
+    """An input table, in every input folder, as one stream without the ``unused`` columns.
+
+    A file is the unit of arrival, whether the table is one file or a folder of them. A micro-batch
+    takes whole files, up to about a ``batches``-th of the table's bytes. Files that land later are
+    picked up by the next run. Spark never reads a file twice, so one that has changed since an
+    earlier run is a ``SourceChangedError``: new rows and revisions must come in new files.
     """
+    sources = Inputs(spark, input_dir).locate(name)
+    for source in sources:
+        check_schema(spark.read.parquet(source.uri).schema, INPUT_TABLES[name], source.uri)
+    files = _listing(spark, sources)
+    _refuse_changes(files, Location(spark, f"{work_dir}/{name}"))
+
+    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    schema = StructType([field for field in INPUT_TABLES[name] if field.name not in unused])
+    reader = spark.readStream.schema(schema).options(
+        maxFileAge=_NO_FILE_IS_TOO_OLD,
+        maxBytesPerTrigger=min(total_bytes // batches + 1, _MAX_BATCH_BYTES),
+    )
+    return stack(*[conform(reader.parquet(_stream_path(source)), schema) for source in sources])
+
+
+def _stream_path(source: Location) -> str:
+    """Spark follows folders and patterns, so a single file becomes a pattern that only it fits."""
+    if source.is_folder():
+        return source.uri
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", source.uri[:-1]) + f"[{source.uri[-1]}]"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        name: str,
-        work_dir: str,
-        batches: int,
-        unused: Collection[str] = (),
-    ) -> None:
-        source = Inputs(spark, input_dir).locate(name)
-        table = spark.read.parquet(source.uri)
-        check_schema(table.schema, INPUT_TABLES[name], source.uri)
-        schema = StructType([field for field in INPUT_TABLES[name] if field.name not in unused])
-        self._drops = Location(spark, f"{work_dir}/{name}/drops")
-        self._inbox = Location(spark, f"{work_dir}/{name}/inbox")
-
-        reader = spark.readStream.schema(schema).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
-        if source.is_folder():
-            files = min(math.ceil(len(table.inputFiles()) / batches), _MAX_FILES_PER_BATCH)
-            raw = reader.option("maxFilesPerTrigger", files).parquet(source.uri)
-        else:
-            if not self._drops.exists():
-                table = conform(table, INPUT_TABLES[name])
-                cut = table.select(*schema.names, _drop_no(table, _ARRIVAL_ORDER[name], batches))
-                with self._drops.staged() as draft:
-                    cut.write.partitionBy("drop").parquet(draft.uri)
-            self._inbox.make_folder()
-            raw = reader.option("recursiveFileLookup", True).parquet(self._inbox.uri)
-        self.rows = conform(raw, schema)
-
-    def deliver(self) -> bool:
-        """Move the next drop, if there is one, into the inbox. True if more are waiting."""
-        waiting = self._drops.names()
-        if waiting:
-            (self._drops / waiting[0]).move_to(self._inbox / waiting[0])
-        return len(waiting) > 1
-
-
-def _drop_no(table: DataFrame, arrival: str, drops: int) -> Column:
-    order = F.col(arrival)
-    if table.schema[arrival].dataType == TIME:
-        order = epoch_seconds(order)
-    first, last = table.agg(F.min(order), F.max(order)).first()
-    bucket = F.width_bucket(order, F.lit(first or 0), F.lit((last or 0) + 1.0), drops)
-    return F.coalesce(bucket, F.lit(drops)).alias("drop")
+
+def _listing(spark: SparkSession, sources: list[Location]) -> DataFrame:
+    files = spark.read.format("binaryFile").load(
+        [source.uri for source in sources], recursiveFileLookup=True
+    )
+    return files.select("path", "length", "modificationTime")
+
+
+def _refuse_changes(files: DataFrame, record: Location) -> None:
+    """Hold the files against the record of earlier runs, and add the new ones to it."""
+    record.make_folder()
+    known = files.sparkSession.read.schema(files.schema).parquet(record.uri)
+    unknown = files.join(known, files.columns, "left_anti")
+    if changed := unknown.join(known, "path", "left_semi").first():
+        raise SourceChangedError(
+            f"{changed.path} has changed since this stream was given it; "
+            "land new rows as new files, or start again with a new output folder"
+        )
+    unknown.write.mode("append").parquet(record.uri)
 
 
 def follow(
     stream: DataFrame,
-    feeds: Sequence[Feed],
     checkpoint: str,
     absorb: Callable[[DataFrame], object],
     output_mode: str = "append",
 ) -> None:
-    """Pass every micro-batch of ``stream`` to ``absorb`` until the feeds have nothing new.
+    """Pass every micro-batch of ``stream`` to ``absorb``, and stop when there is nothing new.
 
-    The query stops whenever it has caught up, and resumes from its checkpoint for the next drop.
     After a failure ``absorb`` may see a batch again, so it must be idempotent.
     """
-    more = True
-    while more:
-        more = any([feed.deliver() for feed in feeds])
-        (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, _: absorb(batch))
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
+    (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: absorb(batch))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )

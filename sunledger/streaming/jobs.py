@@ -14,7 +14,7 @@ from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import SERIES
 from sunledger.streaming import live_tables
-from sunledger.streaming.feeds import Feed, follow
+from sunledger.streaming.feeds import follow, open_feed
 
 BATCHES = 3
 
@@ -27,9 +27,9 @@ def stream_runs_to_cube(
     Each cell holds the value of the earliest file that has one, whichever file came first.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    feed = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
+    feed = open_feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
     cube = live_tables.LiveCube(spark, outputs.path("live_cube"))
-    follow(cube_ops.derive_horizon_mins(feed.rows), [feed], outputs.path("checkpoint"), cube.absorb)
+    follow(cube_ops.derive_horizon_mins(feed), outputs.path("checkpoint"), cube.absorb)
     keys = [*SERIES, "gsp_id"]
     return cube_ops.cube_inventory(cube.read(), keys).select(
         *keys, "inits", "last_init", "cells", "missing_cells", "hindcast_sum"
@@ -50,9 +50,9 @@ def stream_blend_runs(
     or zero horizon fill applies.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    feed = Feed(spark, input_dir, "model_forecasts", outputs.path("feeds"), batches)
+    feed = open_feed(spark, input_dir, "model_forecasts", outputs.path("feeds"), batches)
     blended = live_tables.LiveBlend(spark, outputs.path("blended"), weights)
-    follow(feed.rows, [feed], outputs.path("checkpoint"), blended.absorb)
+    follow(feed, outputs.path("checkpoint"), blended.absorb)
     return blended.read()
 
 
@@ -64,9 +64,9 @@ def stream_reading_upserts(
     A revision replaces all measures together, even with nulls; an older one changes nothing.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    feed = Feed(spark, input_dir, "region_readings", outputs.path("feeds"), batches)
+    feed = open_feed(spark, input_dir, "region_readings", outputs.path("feeds"), batches)
     readings = live_tables.LiveReadings(spark, outputs.path("readings"))
-    follow(feed.rows, [feed], outputs.path("checkpoint"), readings.absorb)
+    follow(feed, outputs.path("checkpoint"), readings.absorb)
     return readings.read()
 
 
@@ -78,11 +78,11 @@ def stream_error_by_horizon(
     The running totals are Spark's streaming state: one row per series and horizon.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    feed = Feed(spark, input_dir, "deliveries", outputs.path("feeds"), batches)
-    joined = scoring.join_actuals(feed.rows, Inputs(spark, input_dir).national_actuals())
+    feed = open_feed(spark, input_dir, "deliveries", outputs.path("feeds"), batches)
+    joined = scoring.join_actuals(feed, Inputs(spark, input_dir).national_actuals())
     totals = scoring.error_by_horizon(scoring.known_errors(scoring.forecast_errors(joined)), SERIES)
     scores = live_tables.LiveScores(spark, outputs.path("scores"))
-    follow(totals, [feed], outputs.path("checkpoint"), scores.absorb, output_mode="update")
+    follow(totals, outputs.path("checkpoint"), scores.absorb, output_mode="update")
     return scores.read()
 
 
@@ -96,10 +96,10 @@ def stream_init_gaps(
     """
     outputs = Outputs(spark, input_dir, output_dir)
     unused = ["file_id", "target_datetime_utc", "gsp_id", "output_label", "hindcast"]
-    feed = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches, unused)
-    inits = cube_ops.canonical_init_column(feed.rows)
+    feed = open_feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches, unused)
+    inits = cube_ops.canonical_init_column(feed)
     gaps = live_tables.LiveGaps(spark, outputs.path("gaps"))
-    follow(inits, [feed], outputs.path("checkpoint"), gaps.absorb)
+    follow(inits, outputs.path("checkpoint"), gaps.absorb)
     return gaps.read()
 
 
@@ -111,17 +111,17 @@ def stream_regional_daily_error(
     Either side may come first, and a revised reading corrects the scores that it had entered.
     """
     outputs = Outputs(spark, input_dir, output_dir)
-    runs = Feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
-    capacities = ["capacity_mwp", "installedcapacity_mwp"]
-    readings = Feed(spark, input_dir, "region_readings", outputs.path("feeds"), batches, capacities)
+    runs = open_feed(spark, input_dir, "run_cells", outputs.path("feeds"), batches)
+    unused = ["capacity_mwp", "installedcapacity_mwp"]
+    actuals = open_feed(spark, input_dir, "region_readings", outputs.path("feeds"), batches, unused)
     forecasts = (
-        cube_ops.select_region_quantiles(runs.rows, gsp_ids=None, quantiles=["pred"])
+        cube_ops.select_region_quantiles(runs, gsp_ids=None, quantiles=["pred"])
         .filter(F.col("hindcast").isNotNull())
         .transform(cube_ops.canonical_init_column)
         .withColumnRenamed("target_datetime_utc", "datetime_gmt")
         .drop("output_label")
     )
-    both = stack(forecasts, readings.rows)
+    both = stack(forecasts, actuals)
     errors = live_tables.LiveDailyErrors(spark, outputs.path("daily_errors"))
-    follow(both, [runs, readings], outputs.path("checkpoint"), errors.absorb)
+    follow(both, outputs.path("checkpoint"), errors.absorb)
     return errors.read()

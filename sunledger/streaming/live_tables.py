@@ -1,19 +1,17 @@
 """The tables that streams maintain. Each can ``absorb`` a batch and be ``read`` at any time."""
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import ArrayType, DateType
 
-from sunledger.functions.times import date_of
+from sunledger.functions.times import date_of, minutes_between
 from sunledger.operators import blend, quality
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
 from sunledger.operators.cube import settle_cells
-from sunledger.operators.joins import lookup
+from sunledger.operators.joins import lookup, stack
 from sunledger.operators.observations import latest_readings
 from sunledger.operators.scoring import error_scores, known_errors
+from sunledger.operators.series import with_next
 from sunledger.schemas import (
     BACKTEST,
     CUBE,
@@ -30,7 +28,7 @@ from sunledger.schemas import (
     layout,
 )
 from sunledger.session import run_together
-from sunledger.sources.sliced_table import SlicedTable, by_backtest, by_month
+from sunledger.sources.change_table import ChangeTable
 from sunledger.workspace import pin
 
 _SERIES = {"backtest_id": LONG, "model": TEXT}
@@ -41,10 +39,10 @@ class LiveCube:
     """One row per cell, holding the value of the earliest file that has one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._cells = SlicedTable(spark, path, CUBE, by_month("init_time") | by_backtest())
+        self._cells = ChangeTable(spark, path, CUBE, settle_cells)
 
     def absorb(self, cells: DataFrame) -> None:
-        self._cells.merge(cells, settle_cells)
+        self._cells.upsert(cells)
 
     def read(self) -> DataFrame:
         return self._cells.read()
@@ -54,10 +52,10 @@ class LiveReadings:
     """The latest revision of every region and period."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._readings = SlicedTable(spark, path, READINGS, by_month("datetime_gmt"))
+        self._readings = ChangeTable(spark, path, READINGS, latest_readings)
 
     def absorb(self, readings: DataFrame) -> None:
-        self._readings.merge(readings, latest_readings)
+        self._readings.upsert(readings)
 
     def read(self) -> DataFrame:
         return self._readings.read()
@@ -75,11 +73,11 @@ class LiveBlend:
             **{f"{side}_{name}": DOUBLE for side in blend.SIDES for name in QUANTILES},
             **dict.fromkeys(QUANTILES, DOUBLE),
         )
-        self._rows = SlicedTable(spark, path, schema, by_month("init_time") | by_backtest())
+        self._rows = ChangeTable(spark, path, schema, self._settle)
         self._weight = blend.scheduled_weight(weights)
 
     def absorb(self, forecasts: DataFrame) -> None:
-        self._rows.merge(blend.as_sides(forecasts, DAY_AHEAD, INTRADAY), self._settle)
+        self._rows.upsert(blend.as_sides(forecasts, DAY_AHEAD, INTRADAY))
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         blended = {name: blend.blended_value(name, self._weight) for name in QUANTILES}
@@ -97,43 +95,55 @@ class LiveScores:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = layout(**_SERIES, horizon_mins=INT, **_SCORES)
-        self._scores = SlicedTable(spark, path, schema, by_backtest())
+        self._scores = ChangeTable(spark, path, schema, self._newest)
 
     def absorb(self, scores: DataFrame) -> None:
-        # A group's count only grows, so the row with the highest one is the newest.
+        self._scores.upsert(scores)
+
+    @staticmethod
+    def _newest(scores: DataFrame) -> DataFrame:
+        """A group's count only grows, so the row with the highest one is the newest."""
         newest = [F.max_by(name, "n").alias(name) for name in _SCORES]
-        self._scores.merge(
-            pin(scores), lambda rows: rows.groupBy(*SERIES, "horizon_mins").agg(*newest)
-        )
+        return scores.groupBy(*SERIES, "horizon_mins").agg(*newest)
 
     def read(self) -> DataFrame:
         return self._scores.read()
 
 
 class LiveGaps:
-    """The open gaps between the inits seen so far, recomputed for the backtests that got runs."""
+    """Every init seen so far with the one after it. A batch stores only the pairs that it makes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        init = _SERIES | {"init_time": TIME}
-        gap = layout(**init, next_init_time=TIME, gap_mins=LONG, missing_runs=LONG)
-        self._inits = SlicedTable(spark, f"{path}/inits", layout(**init), by_backtest())
-        self._gaps = SlicedTable(spark, f"{path}/open", gap, by_backtest())
+        schema = layout(**_SERIES, init_time=TIME, next_init_time=TIME)
+        self._steps = ChangeTable(spark, path, schema, self._nearest)
 
     def absorb(self, inits: DataFrame) -> None:
-        slices = self._inits.merge(pin(inits.distinct()), lambda rows: rows.distinct())
-        if slices:
-            gaps = quality.find_gaps(self._inits.read(slices), SERIES)
-            self._gaps.replace(slices, quality.missing_runs(gaps))
+        new = pin(inits.distinct())
+        known = lookup(self._steps.read(), new.select(*SERIES).distinct(), SERIES, "left_semi")
+        both = stack(known, new.withColumn("is_new", F.lit(True)))
+        marked = both.groupBy(*SERIES, "init_time").agg(F.max("is_new").alias("is_new"))
+        steps = with_next(marked, SERIES, "init_time", ["init_time", "is_new"])
+        changed = steps.filter(F.col("is_new") | F.col("next.is_new"))
+        self._steps.upsert(changed.withColumn("next_init_time", F.col("next.init_time")))
+
+    @staticmethod
+    def _nearest(steps: DataFrame) -> DataFrame:
+        """Inits are only ever added, so the earliest successor is the current one."""
+        nearest = F.min("next_init_time").alias("next_init_time")
+        return steps.groupBy(*SERIES, "init_time").agg(nearest)
 
     def read(self) -> DataFrame:
-        return self._gaps.read()
+        """The open gaps."""
+        gap = minutes_between("init_time", "next_init_time")
+        return quality.missing_runs(self._steps.read().withColumn("gap_mins", gap))
 
 
 class LiveDailyErrors:
-    """Daily regional scores, recomputed for the regions and dates that a batch touches.
+    """Daily regional scores. A batch reads and rescores only the dates that it touches.
 
     A batch mixes central forecasts, which have a ``file_id``, with readings, which do not. Both
-    name their period in ``datetime_gmt``.
+    name their period in ``datetime_gmt``. The scores of all models for a region and date are one
+    row, so a newer row also withdraws those that no longer have any error.
     """
 
     _DAY = ("gsp_id", "target_date")
@@ -142,45 +152,45 @@ class LiveDailyErrors:
         period = {"gsp_id": LONG, "datetime_gmt": TIME}
         forecast = layout(**_SERIES, init_time=TIME, **period, file_id=LONG, hindcast=DOUBLE)
         reading = layout(**period, generation_mw=DOUBLE, updated_gmt=TIME)
-        score = layout(model=TEXT, gsp_id=LONG, target_date=DateType(), **_SCORES)
-        month = by_month("datetime_gmt")
-        self._forecasts = SlicedTable(spark, f"{path}/forecasts", forecast, month | by_backtest())
-        self._readings = SlicedTable(spark, f"{path}/readings", reading, month)
-        self._scores = SlicedTable(spark, f"{path}/scores", score, by_month("target_date"))
+        models = ArrayType(layout(model=TEXT, **_SCORES))
+        score = layout(gsp_id=LONG, target_date=DateType(), version=LONG, models=models)
+        day = date_of("datetime_gmt")
+        self._forecasts = ChangeTable(spark, f"{path}/forecasts", forecast, settle_cells, day)
+        self._readings = ChangeTable(spark, f"{path}/readings", reading, latest_readings, day)
+        self._scores = ChangeTable(spark, f"{path}/scores", score, self._newest)
 
     def absorb(self, rows: DataFrame) -> None:
         is_forecast = F.col("file_id").isNotNull()
-        # One row per side, backtest, region and date says which slices and scores are touched.
-        outline = pin(
-            self._dated(rows)
-            .groupBy(*BACKTEST, *self._DAY)
-            .agg(F.max("file_id").alias("file_id"), F.max("datetime_gmt").alias("datetime_gmt"))
-        )
-
-        def merge(table: SlicedTable, side: Column, settle: Callable) -> Callable[[], object]:
-            return partial(table.merge, rows.filter(side), settle, outline.filter(side))
-
-        run_together(
+        touched, _, _ = run_together(
             rows.sparkSession,
-            merge(self._forecasts, is_forecast, settle_cells),
-            merge(self._readings, ~is_forecast, latest_readings),
+            lambda: pin(self._dated(rows).select(*self._DAY).distinct()),
+            lambda: self._forecasts.upsert(rows.filter(is_forecast)),
+            lambda: self._readings.upsert(rows.filter(~is_forecast)),
         )
-        days = outline.select(*self._DAY).distinct()
-        if months := self._scores.slices_of(days):
-            untouched = self._scores.read(months).join(days, list(self._DAY), "left_anti")
-            self._scores.replace(months, untouched.unionByName(self._score(days, months)))
+        scored = F.when(F.col("model").isNotNull(), F.struct("model", *_SCORES))
+        days = stack(touched, self._score(touched)).groupBy(*self._DAY)
+        version = F.lit(self._scores.updates).cast("long").alias("version")
+        self._scores.upsert(days.agg(version, F.collect_list(scored).alias("models")))
 
     @staticmethod
     def _dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("target_date", date_of("datetime_gmt"))
 
-    def _score(self, days: DataFrame, months: set[str]) -> DataFrame:
-        forecasts = lookup(self._dated(self._forecasts.read(months)), days, self._DAY, "left_semi")
-        observed = self._readings.read(months).hint("merge")
-        errors = forecasts.join(observed, ["gsp_id", "datetime_gmt"]).withColumn(
+    def _newest(self, days: DataFrame) -> DataFrame:
+        newest = [F.max_by(name, "version").alias(name) for name in ("version", "models")]
+        return days.groupBy(*self._DAY).agg(*newest)
+
+    def _score(self, touched: DataFrame) -> DataFrame:
+        dates = [str(date) for (date,) in touched.select("target_date").distinct().collect()]
+        forecasts, observed = (
+            lookup(self._dated(table.read(dates)), touched, self._DAY, "left_semi")
+            for table in (self._forecasts, self._readings)
+        )
+        errors = forecasts.join(observed.hint("merge"), [*self._DAY, "datetime_gmt"]).withColumn(
             "error_mw", F.col("hindcast") - F.col("generation_mw")
         )
         return error_scores(known_errors(errors), ["model", *self._DAY])
 
     def read(self) -> DataFrame:
-        return self._scores.read()
+        scores = self._scores.read().select(*self._DAY, F.inline("models"))
+        return scores.select("model", *self._DAY, *_SCORES)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from sunledger.files import Location
 from sunledger.plans.inputs import Inputs
 from sunledger.schemas import DOUBLE, TIME, layout
+from sunledger.sources import change_table
+from sunledger.sources.change_table import ChangeTable
 from sunledger.sources.cube_loads import GrowingCube
-from sunledger.sources.sliced_table import SlicedTable, by_month
 from sunledger.workspace import materialise, shared_folder, temporary_workspace
 from tests.support import NAN, at, cell, frame, rows_of, write_tables
 
@@ -71,34 +72,45 @@ def test_reruns_replace_whole_runs_in_any_order(spark, cube, tmp_path, order):
     assert files_under(tmp_path / "cube") == merged
 
 
-def test_an_update_rewrites_only_its_slices_and_is_all_or_nothing(spark, tmp_path, monkeypatch):
-    march, april = at(day="2022-03-01"), at(day="2022-04-01")
-    table = SlicedTable(spark, str(tmp_path), layout(time=TIME, value=DOUBLE), by_month("time"))
-
-    def rows(*items):
-        return frame(spark, "time timestamp_ntz, value double", list(items))
-
+def highest_values(spark, folder) -> ChangeTable:
     def highest(both):
         return both.groupBy("time").agg(F.max("value").alias("value"))
 
+    schema = layout(time=TIME, value=DOUBLE)
+    return ChangeTable(spark, str(folder), schema, highest, F.to_date("time"))
+
+
+def values(spark, *items):
+    return frame(spark, "time timestamp_ntz, value double", list(items))
+
+
+def test_an_update_writes_only_its_own_rows_and_is_all_or_nothing(spark, tmp_path, monkeypatch):
+    march, april = at(day="2022-03-01"), at(day="2022-04-01")
+    table = highest_values(spark, tmp_path)
     assert table.read().isEmpty()
-    table.merge(rows((march, 1.0), (april, 1.0)), highest)
-    before = table.folders()
-    assert table.merge(rows((april, 2.0)), highest) == {"month=202204"}
-    assert table.folders()["month=202203"] == before["month=202203"]
+    table.upsert(values(spark, (march, 1.0), (april, 1.0)))
+    before = files_under(tmp_path)
+    table.upsert(values(spark, (april, 2.0)))
+    assert before.items() < files_under(tmp_path).items()
+    assert len(list(tmp_path.rglob("day=2022-03-01"))) == 1
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         break_renames(patch)
-        table.merge(rows((march, 9.0)), highest)
-    with pytest.raises(ValueError, match="outside the slices"):
-        table.replace({"month=202203"}, rows((april, 9.0)))
+        table.upsert(values(spark, (march, 9.0)))
     assert rows_of(table.read()) == [(march, 1.0), (april, 2.0)]
+    assert rows_of(table.read(["2022-04-01", "2022-05-01"])) == [(april, 2.0)]
+
+
+def test_compaction_keeps_the_rows_and_removes_only_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_table, "FOLDERS_PER_COMPACTION", 2)
+    highest_values(spark, tmp_path).upsert(values(spark, (at(), 9.0)))
+    later_run = highest_values(spark, tmp_path)
+    for update in range(2, 6):
+        later_run.upsert(values(spark, (at(), float(update)), (at(30), float(update))))
 
-    table.replace({"month=202203"}, rows())
-    assert rows_of(table.read()) == [(april, 2.0)]
-    superseded = {folder.rpartition("/")[2] for folder in table.superseded_folders()}
-    assert before["month=202203"] in superseded
-    assert superseded.isdisjoint(table.folders().values())
+    assert rows_of(highest_values(spark, tmp_path).read()) == [(at(), 9), (at(30), 5)]
+    spans = sorted(tuple(map(int, path.name.split("-")[1:])) for path in tmp_path.iterdir())
+    assert spans == [(1, 1), (1, 4), (5, 5)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(spark):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sunledger.schemas import INPUT_TABLES
-from sunledger.sources.sliced_table import SlicedTable
+from sunledger.sources.change_table import ChangeTable
 from sunledger.streaming import jobs
+from sunledger.streaming.feeds import SourceChangedError
 from tests.support import NAN, arrow_table, at, cell, delivered, reading, rows_of, write_tables
 
 
@@ -33,14 +34,14 @@ def catch_up(spark, tmp_path):
 
 def fail_after_updates(monkeypatch, updates):
     """Make the stream fail once some table updates are stored but their batch is not committed."""
-    replace, calls = SlicedTable.replace, count(1)
+    upsert, calls = ChangeTable.upsert, count(1)
 
-    def replace_then_fail(*arguments):
-        replace(*arguments)
+    def upsert_then_fail(*arguments):
+        upsert(*arguments)
         if next(calls) == updates:
             raise OSError("made-up failure")
 
-    monkeypatch.setattr(SlicedTable, "replace", replace_then_fail)
+    monkeypatch.setattr(ChangeTable, "upsert", upsert_then_fail)
 
 
 def test_the_earliest_file_with_a_value_wins_however_late_it_comes(land, catch_up):
@@ -82,10 +83,12 @@ def test_late_runs_split_and_close_gaps(land, catch_up, monkeypatch):
     assert catch_up(jobs.stream_init_gaps) == []
 
 
-def test_a_replayed_batch_is_not_counted_twice(catch_up, tmp_path, monkeypatch):
+def test_a_replayed_batch_is_not_counted_twice(land, catch_up, tmp_path, monkeypatch):
     rows = [delivered("a", at(30 * run), 30, 10.0 + run) for run in range(6)]
     readings = [reading(at(30 * period), 10.0) for period in range(7)]
-    write_tables(tmp_path / "in", deliveries=rows * 2, national_readings=readings)
+    write_tables(tmp_path / "in", national_readings=readings)
+    for first in range(jobs.BATCHES):
+        land("deliveries", *rows[first :: jobs.BATCHES] * 2)
 
     fail_after_updates(monkeypatch, 2)
     with pytest.raises(StreamingQueryException):
@@ -93,7 +96,7 @@ def test_a_replayed_batch_is_not_counted_twice(catch_up, tmp_path, monkeypatch):
 
     assert catch_up(jobs.stream_error_by_horizon, "n", "mae") == [(12, 2.5)]
     assert catch_up(jobs.stream_error_by_horizon, "n", "mae") == [(12, 2.5)]
-    assert len(list((tmp_path / "out/scores/versions").glob("*.json"))) == jobs.BATCHES + 1
+    assert len(list((tmp_path / "out/scores").glob("changes-*"))) == jobs.BATCHES + 1
 
 
 def test_revisions_correct_daily_errors_and_leave_no_trace(land, catch_up):
@@ -108,3 +111,43 @@ def test_revisions_correct_daily_errors_and_leave_no_trace(land, catch_up):
     land("region_readings", reading(at(30), None, updated=at(9000)))
     land("run_cells", cell(1, "m", at(), tomorrow, 1.0))
     assert catch_up(jobs.stream_regional_daily_error, "n", "mbe") == [(1, -6)]
+
+
+def test_a_late_reading_leaves_other_days_unread_and_unwritten(land, catch_up, tmp_path):
+    land("run_cells", *[cell(1, "m", at(), 30 + 1440 * day, 10.0) for day in range(3)])
+    land("region_readings", *[reading(at(30 + 1440 * day), 9.0) for day in range(3)])
+    assert catch_up(jobs.stream_regional_daily_error, "mbe") == [(1,), (1,), (1,)]
+    tables = tmp_path / "out/daily_errors"
+    before, other_days = set(tables.rglob("*.parquet")), list(tables.rglob("day=*-0[13]/*.parquet"))
+    assert len(other_days) == 4
+    for file in other_days:
+        file.write_bytes(b"made unreadable for the test")
+
+    land("region_readings", reading(at(30 + 1440), 5.0, updated=at(9000)))
+    assert catch_up(jobs.stream_regional_daily_error, "mbe") == [(1,), (1,), (5,)]
+    written = set(tables.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2
+
+
+def test_a_table_that_is_one_file_is_followed_until_it_changes(catch_up, tmp_path):
+    write_tables(tmp_path / "in", region_readings=[reading(at(), 1.0)], national_readings=[])
+    for _ in range(2):
+        assert catch_up(jobs.stream_reading_upserts, "generation_mw") == [(1,)]
+    write_tables(tmp_path / "in", region_readings=[reading(at(), 1.0), reading(at(30), 2.0)])
+    with pytest.raises(SourceChangedError, match="region_readings.parquet"):
+        catch_up(jobs.stream_reading_upserts)
+
+
+def test_a_rewritten_file_in_a_folder_is_refused_alike(land, catch_up, tmp_path):
+    land("region_readings", reading(at(), 1.0))
+    catch_up(jobs.stream_reading_upserts)
+    (tmp_path / "in/region_readings.parquet/0.parquet").touch()
+    with pytest.raises(SourceChangedError):
+        catch_up(jobs.stream_reading_upserts)
+
+
+def test_a_stream_follows_every_input_folder(spark, land, tmp_path):
+    land("region_readings", reading(at(), 1.0))
+    other = write_tables(tmp_path / "other", region_readings=[reading(at(30), 2.0)])
+    found = jobs.stream_reading_upserts(spark, f"{tmp_path / 'in'},{other}")
+    assert rows_of(found, "generation_mw") == [(1,), (2,)]
