@@ -114,6 +114,10 @@ def missing_after_alignment(aligned: DataFrame, keys: Sequence[str]) -> DataFram
     return present.join(runs, list(keys)).select(*keys, "horizon_mins", "runs", *missing)
 
 
+def _ever_has(side: str, quantile: str, needs_value: bool) -> Column:
+    return F.bool_or(F.col(f"{side}_{quantile}").isNotNull() if needs_value else has_row(side))
+
+
 def unweighted_horizons(
     paired: DataFrame,
     keys: Sequence[str] = (),
@@ -126,12 +130,9 @@ def unweighted_horizons(
     own, and rows in which it is null do not count as having. Exceptions are rare, so this table
     stays small however many series there are.
     """
-
-    def ever_has(side: str, name: str) -> Column:
-        return F.bool_or(F.col(f"{side}_{name}").isNotNull() if needs_value else has_row(side))
-
     flags = {
-        f"unweighted_{name}": ever_has("overlay", name) & ~ever_has("base", name)
+        f"unweighted_{name}": _ever_has("overlay", name, needs_value)
+        & ~_ever_has("base", name, needs_value)
         for name in quantiles_of(paired, "base_")
     }
     return (
@@ -142,6 +143,17 @@ def unweighted_horizons(
     )
 
 
+def still_unweighted(
+    unweighted: DataFrame, more_pairs: DataFrame, keys: Sequence[str], needs_value: bool
+) -> DataFrame:
+    """Clear those ``unweighted_horizons`` that the base turns out to have in further runs."""
+    horizon, quantiles = [*keys, "horizon_mins"], quantiles_of(more_pairs, "base_")
+    flags = {f"unweighted_{name}": ~_ever_has("base", name, needs_value) for name in quantiles}
+    elsewhere = lookup(more_pairs, unweighted, horizon, "left_semi").groupBy(*horizon)
+    both = stack(unweighted, elsewhere.agg(*[flag.alias(name) for name, flag in flags.items()]))
+    return both.groupBy(*horizon).agg(*[F.bool_and(name).alias(name) for name in flags])
+
+
 def blend_forecasts(
     aligned: DataFrame,
     keys: Sequence[str] = (),

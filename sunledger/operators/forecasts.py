@@ -51,13 +51,6 @@ def first_stored(
     )
 
 
-def stack_quantiles(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per run, horizon and ``quantile_name``, with its ``value``. Nulls stay."""
-    return forecasts.unpivot(
-        [*keys, "init_time", "horizon_mins"], quantiles_of(forecasts), "quantile_name", "value"
-    )
-
-
 def pivot_quantiles(
     stacked: DataFrame,
     keys: Sequence[str] = (),

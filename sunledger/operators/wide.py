@@ -19,23 +19,24 @@ from sunledger.functions.headers import (
 )
 from sunledger.functions.numbers import to_number
 from sunledger.functions.times import to_utc, utc_text
-from sunledger.operators.forecasts import pivot_quantiles
+from sunledger.operators.forecasts import drop_empty_rows, quantiles_of
 from sunledger.operators.joins import lookup
 from sunledger.operators.text_tables import data_lines, header_lines, line_fields, pick_fields
 from sunledger.schemas import QUANTILES, SERIES
 from sunledger.session import spread
 from sunledger.workspace import pin
 
+_SPELLING_BITS = 20
+
 
 class WideText(NamedTuple):
     """Wide files ready to be written: the ``line_text`` of each file's header and of its runs.
 
-    ``inits`` has the keys and ``init_time`` of the runs too, but is far cheaper to compute.
+    ``headers`` also lists the ``years`` in which the file has runs.
     """
 
     headers: DataFrame
     runs: DataFrame
-    inits: DataFrame
 
 
 def _with_init(lines: DataFrame) -> DataFrame:
@@ -47,15 +48,8 @@ def unreadable_init_lines(lines: DataFrame) -> DataFrame:
     return _with_init(lines).filter(F.col("init_time").isNull()).drop("init_time")
 
 
-def melt_wide(
-    lines: DataFrame, keys: Sequence[str] = (), quantiles: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per line and forecast column, or per column of some ``quantiles``. Nulls stay.
-
-    Each row has its ``header`` as written, the ``normal_header`` on which two spellings of one
-    horizon agree, and a ``cell_no`` that rises through the file. A broken forecast header has no
-    ``quantile_name`` or ``horizon_mins``. Headers are parsed once per file, not once per cell.
-    """
+def _forecast_columns(quantiles: Sequence[str] | None) -> Column:
+    """From a header line, the number, header and meaning of each wanted column."""
 
     def describe(header: Column, column_no: Column) -> Column:
         return F.struct(
@@ -70,28 +64,70 @@ def melt_wide(
             return (column["column_no"] > 0) & column["header"].contains(FORECAST_WORDS)
         return (column["column_no"] > 0) & column["meaning"]["quantile_name"].isin(*quantiles)
 
-    layouts = header_lines(lines).select(
+    return F.filter(F.transform(line_fields(), describe), is_wanted).alias("columns")
+
+
+def _unfold(lines: DataFrame, layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each line's ``fields``, once for every entry in the ``columns`` of its file."""
+    runs = _with_init(spread(lines, *keys, "line_text")).filter(F.col("init_time").isNotNull())
+    split = lookup(runs, layouts, keys).withColumn("fields", line_fields())
+    return split.select(*keys, "line_no", "init_time", "fields", F.inline("columns"))
+
+
+def melt_wide(
+    lines: DataFrame, keys: Sequence[str] = (), quantiles: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per line and forecast column, or per column of some ``quantiles``. Nulls stay.
+
+    Each row has its ``header`` as written and the ``normal_header`` on which two spellings of one
+    horizon agree. A broken forecast header has no ``quantile_name`` or ``horizon_mins``. Headers
+    are parsed once per file, not once per cell; copies of a file's line 0 count as one.
+    """
+    headers = header_lines(lines).select(*keys, "line_text").distinct()
+    return _unfold(lines, headers.select(*keys, _forecast_columns(quantiles)), keys).select(
         *keys,
-        F.array_size(line_fields()).alias("width"),
-        F.filter(F.transform(line_fields(), describe), is_wanted).alias("columns"),
+        "line_no",
+        "column_no",
+        "init_time",
+        "header",
+        "normal_header",
+        "meaning.*",
+        to_number(F.get("fields", "column_no")).alias("value"),
     )
-    runs = _with_init(spread(lines, *keys, "line_no")).filter(F.col("init_time").isNotNull())
-    return (
-        lookup(runs, layouts, keys)
-        .withColumn("fields", line_fields())
-        .select(*keys, "line_no", "init_time", "width", "fields", F.inline("columns"))
-        .select(
-            *keys,
-            "line_no",
-            "column_no",
-            (F.col("line_no") * F.col("width") + F.col("column_no")).alias("cell_no"),
-            "init_time",
-            "header",
-            "normal_header",
-            "meaning.*",
-            to_number(F.get("fields", "column_no")).alias("value"),
-        )
+
+
+def _horizon_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per line and horizon, with all quantiles.
+
+    Where a file has a column under several headers, each further ``spelling`` gives another row.
+    """
+    columns = header_lines(lines).select(*keys, F.inline(_forecast_columns(QUANTILES)))
+    in_order = Window.partitionBy(*keys, "meaning").orderBy("column_no")
+    places = [
+        F.min(F.when(F.col("meaning.quantile_name") == name, F.col("column_no"))).alias(name)
+        for name in QUANTILES
+    ]
+    layouts = (
+        columns.repartition(*keys)
+        .withColumn("spelling", F.row_number().over(in_order))
+        .groupBy(*keys, "meaning.horizon_mins", "spelling")
+        .agg(*places)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("horizon_mins", "spelling", *QUANTILES)).alias("columns"))
     )
+    values = {name: to_number(F.get("fields", name)) for name in QUANTILES}
+    return _unfold(lines, layouts, keys).withColumns(values)
+
+
+def _first_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    place = F.shiftleft("line_no", _SPELLING_BITS) + F.col("spelling")
+    firsts = [F.min_by(q, F.when(F.col(q).isNotNull(), place)).alias(q) for q in QUANTILES]
+    return rows.groupBy(*keys, "init_time", "horizon_mins").agg(*firsts)
+
+
+def wide_to_forecasts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each file's forecasts that have a value. Of repeated cells the first with one counts."""
+    return drop_empty_rows(_first_values(_horizon_rows(lines, keys), keys))
 
 
 def wide_to_runs(lines: DataFrame) -> DataFrame:
@@ -101,8 +137,7 @@ def wide_to_runs(lines: DataFrame) -> DataFrame:
     one init have a fixed order even if they stand on the same line.
     """
     run_id = F.shiftleft("line_no", 32) + F.crc32(F.col("model").cast("binary"))
-    cells = melt_wide(lines, SERIES, QUANTILES)
-    runs = pivot_quantiles(cells, [*SERIES, "line_no"], order="column_no", keep_empty=True)
+    runs = _first_values(_horizon_rows(lines, SERIES), [*SERIES, "line_no"])
     return runs.withColumn("run_id", run_id).drop("line_no")
 
 
@@ -120,63 +155,73 @@ def strip_wide_quantiles(lines: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 
 def order_wide_columns(
-    stacked: DataFrame, keys: Sequence[str] = (), bare_hours: bool = False
+    forecasts: DataFrame, keys: Sequence[str] = (), keep_empty: bool = True
 ) -> DataFrame:
-    """Name and number each file's columns from 1: central, p10, p90, each by rising horizon."""
-    file = Window.partitionBy(*keys)
-    quantile_order = F.array_position(F.lit(list(QUANTILES)), F.col("quantile_name"))
-    return (
-        stacked.select(*keys, "quantile_name", "horizon_mins")
-        .distinct()
-        .withColumns(
-            {
-                "header": format_header("quantile_name", "horizon_mins", bare_hours),
-                "column_no": F.row_number().over(file.orderBy(quantile_order, "horizon_mins")),
-                "width": F.count("*").over(file).cast("int"),
-            }
-        )
+    """Per file its ``years``, and its rising ``horizons`` with the quantiles that get a column.
+
+    Without ``keep_empty``, a quantile gets one only at the horizons where it has any value.
+    """
+    wanted = [
+        (F.lit(True) if keep_empty else F.count(name) > 0).alias(name)
+        for name in quantiles_of(forecasts)
+    ]
+    per_horizon = forecasts.groupBy(*keys, "horizon_mins").agg(
+        F.struct("horizon_mins", *wanted).alias("horizon"),
+        F.collect_set(F.year("init_time")).alias("years"),
+    )
+    return per_horizon.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("horizon")).alias("horizons"),
+        F.array_distinct(F.flatten(F.collect_list("years"))).alias("years"),
     )
 
 
 def pivot_to_wide(
-    stacked: DataFrame, keys: Sequence[str] = (), bare_hours: bool = False
+    forecasts: DataFrame,
+    keys: Sequence[str] = (),
+    bare_hours: bool = False,
+    keep_empty: bool = True,
 ) -> WideText:
-    """Wide files from stacked values, which must hold each cell at most once.
+    """Wide files from forecasts, which must hold each run and horizon at most once.
 
-    A file gets the columns and runs that occur in its rows. Absent and null cells are left empty.
+    Columns run through central, p10 and p90, each by rising horizon; see ``order_wide_columns``.
+    Absent and null cells are left empty.
     """
-    columns = pin(order_wide_columns(stacked, keys, bare_hours))
-    names = F.sort_array(F.collect_list(F.struct("column_no", "header")))["header"]
-    headers = columns.groupBy(*keys).agg(
-        F.concat_ws(",", F.lit(INIT_HEADER), names).alias("line_text")
-    )
+    quantiles = quantiles_of(forecasts)
+    layouts = pin(order_wide_columns(forecasts, keys, keep_empty))
 
-    def with_leading_commas(cell: Column, index: Column) -> Column:
-        before = F.coalesce(F.get("cells", index - 1)["column_no"], F.lit(0))
-        return F.concat_ws("", F.repeat(F.lit(","), cell["column_no"] - before), cell["text"])
+    def names(quantile: str) -> Column:
+        def name(horizon: Column) -> Column:
+            header = format_header(F.lit(quantile), horizon["horizon_mins"], bare_hours)
+            return F.when(horizon[quantile], header)
 
-    cell = F.struct("column_no", F.col("value").cast("string").alias("text"))
-    line = F.concat_ws(
-        "",
-        utc_text("init_time"),
-        F.transform("cells", with_leading_commas),
-        F.repeat(F.lit(","), F.col("width") - F.element_at("cells", -1)["column_no"]),
-    )
-    runs = (
-        lookup(stacked, columns.drop("header"), [*keys, "quantile_name", "horizon_mins"])
-        .groupBy(*keys, "init_time", "width")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        .select(*keys, "init_time", line.alias("line_text"))
+        return F.transform("horizons", name)
+
+    def texts(quantile: str) -> Column:
+        def text(horizon: Column, place: Column) -> Column:
+            value = F.get("cells", place)[quantile].cast("string")
+            return F.when(horizon[quantile], F.coalesce(value, F.lit("")))
+
+        return F.zip_with("horizons", "places", text)
+
+    def place(horizon: Column) -> Column:
+        return F.array_position("present", horizon["horizon_mins"]).cast("int") - 1
+
+    header = F.concat_ws(",", F.lit(INIT_HEADER), *map(names, quantiles)).alias("line_text")
+    line = F.concat_ws(",", utc_text("init_time"), *map(texts, quantiles)).alias("line_text")
+    cells = F.collect_list(F.struct("horizon_mins", *quantiles))
+    runs = forecasts.groupBy(*keys, "init_time").agg(
+        cells.alias("cells"), cells["horizon_mins"].alias("present")
     )
-    return WideText(headers, runs, stacked.select(*keys, "init_time"))
+    placed = lookup(runs, layouts, keys).withColumn("places", F.transform("horizons", place))
+    return WideText(layouts.select(*keys, header, "years"), placed.select(*keys, "init_time", line))
 
 
-def pivot_to_wide_strict(stacked: DataFrame, keys: Sequence[str]) -> tuple[WideText, DataFrame]:
+def pivot_to_wide_strict(forecasts: DataFrame, keys: Sequence[str]) -> tuple[WideText, DataFrame]:
     """Wide files for the series that hold no cell twice, and the repeated cells of the others."""
     repeated = pin(
-        stacked.groupBy(*keys, "init_time", "quantile_name", "horizon_mins")
+        forecasts.groupBy(*keys, "init_time", "horizon_mins")
         .agg(F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    accepted = lookup(stacked, repeated.select(*keys).distinct(), keys, "left_anti")
+    accepted = lookup(forecasts, repeated.select(*keys).distinct(), keys, "left_anti")
     return pivot_to_wide(accepted, keys, bare_hours=True), repeated

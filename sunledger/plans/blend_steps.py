@@ -15,7 +15,7 @@ from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, INTRADAY, INTRADAY_NOSAT
 from sunledger.session import run_together
-from sunledger.workspace import materialise
+from sunledger.workspace import materialise, pin, pinned_bytes
 
 # The init window of the current backtest.
 WINDOW_START = "2019-01-01 00:00"
@@ -39,9 +39,11 @@ class Blender:
     needs_value: bool = False
     max_gap_mins: int | None = None
 
-    def within(self, paired: DataFrame, start: Moment, end: Moment) -> DataFrame:
+    def within(
+        self, paired: DataFrame, start: Moment, end: Moment, all_runs: DataFrame | None = None
+    ) -> DataFrame:
         """The blend of the runs from ``start`` until before ``end``, in rows that have a value."""
-        return self.blend(*self.align(paired, init_within(start, end)))
+        return self.blend(*self.align(paired, init_within(start, end), all_runs))
 
     def after_cutover(self, paired: DataFrame, cutover: Moment, end: Moment) -> DataFrame:
         """The base alone before ``cutover``, and the blend from then through ``end``."""
@@ -60,16 +62,21 @@ class Blender:
         blended = blend.overwrite_zero_horizon(recent, self.keys)
         return blend.splice_at_cutover(blend.one_side(dense, "base", self.keys), blended, cutover)
 
-    def align(self, paired: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame]:
-        """The ``wanted`` runs aligned, and the unweighted horizons, from one scan of the input.
+    def align(
+        self, paired: DataFrame, wanted: Column, all_runs: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``wanted`` runs aligned, and the unweighted horizons.
 
-        Where a weight applies is judged on all runs, so the weighted horizons of the others are
-        stored too.
+        Where a weight applies is judged on ``all_runs``, by default on ``paired``. But the runs
+        that are not wanted are read only if the wanted ones leave some horizon in doubt.
         """
-        needed = paired.filter(wanted | F.col("horizon_mins").isin(list(self.weights)))
-        stored = materialise(blend.align_models(needed, self.keys))
-        unweighted = blend.unweighted_horizons(stored, self.keys, self.weights, self.needs_value)
-        return stored.filter(wanted), unweighted
+        stored = materialise(blend.align_models(paired.filter(wanted), self.keys))
+        doubts = pin(blend.unweighted_horizons(stored, self.keys, self.weights, self.needs_value))
+        if not pinned_bytes(doubts):
+            return stored, doubts
+        others = (paired if all_runs is None else all_runs).filter(~wanted)
+        scheduled = others.filter(F.col("horizon_mins").isin(list(self.weights)))
+        return stored, blend.still_unweighted(doubts, scheduled, self.keys, self.needs_value)
 
     def blend(self, aligned: DataFrame, unweighted: DataFrame) -> DataFrame:
         """Report missing values, blend, fill the zero horizon and drop rows without a value."""

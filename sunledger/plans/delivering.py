@@ -9,7 +9,7 @@ from sunledger.functions.times import Moment
 from sunledger.operators import combine, delivery, wide
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, pair_cube_models, pair_models
 from sunledger.operators.cube import select_region_quantiles
-from sunledger.operators.forecasts import init_within, pivot_quantiles
+from sunledger.operators.forecasts import init_within
 from sunledger.operators.joins import broadcast_if_few, lookup
 from sunledger.operators.observations import normalise_actuals
 from sunledger.plans.blend_steps import WINDOW_END, WINDOW_START, Blender
@@ -21,7 +21,6 @@ from sunledger.schemas import (
     DELIVERY_ORDER,
     HOURLY,
     INTRADAY,
-    QUANTILES,
     REGION,
     SERIES,
 )
@@ -29,11 +28,16 @@ from sunledger.sources.publishing import publish_versioned
 from sunledger.workspace import pin
 
 
+def national_pairs(cube: DataFrame) -> DataFrame:
+    """The national quantiles of the day-ahead and intraday runs in a cube, side by side."""
+    return pair_cube_models(select_region_quantiles(cube), DAY_AHEAD, INTRADAY, BACKTEST)
+
+
 def national_delivery(inputs: Inputs, blender: Blender, start: Moment, end: Moment) -> DataFrame:
     """The blended national delivery of the raw runs made from ``start`` until before ``end``."""
-    cells, actuals = select_region_quantiles(inputs.cube()), inputs.national_actuals()
-    blended = blender.within(pair_cube_models(cells, DAY_AHEAD, INTRADAY, BACKTEST), start, end)
-    return delivery.format_delivery(blended, actuals, BACKTEST)
+    months, all_runs = national_pairs(inputs.cube(start, end)), national_pairs(inputs.cube())
+    actuals = inputs.national_actuals()
+    return delivery.format_delivery(blender.within(months, start, end, all_runs), actuals, BACKTEST)
 
 
 def _actuals_at_inits(readings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -43,10 +47,6 @@ def _actuals_at_inits(readings: DataFrame, runs: DataFrame) -> DataFrame:
     return broadcast_if_few(actuals, actuals.count())
 
 
-def _wide_forecasts(lines: DataFrame) -> DataFrame:
-    return pivot_quantiles(wide.melt_wide(lines, SERIES, QUANTILES), SERIES, order="cell_no")
-
-
 def backtest_to_delivery(
     spark: SparkSession,
     input_dir: str,
@@ -84,10 +84,11 @@ def regional_backtest_to_delivery(
     It is stored as a table. Runs dropped for lack of capacity are listed in a report.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    cube, readings, keys = inputs.cube(), inputs.table("region_readings"), [*BACKTEST, *REGION]
+    readings, keys = inputs.table("region_readings"), [*BACKTEST, *REGION]
     blender = Blender(outputs, weights, keys, needs_value=True, max_gap_mins=max_gap_mins)
-    paired = pair_cube_models(cube, DAY_AHEAD, INTRADAY, keys)
-    aligned, schedule = blender.align(paired, init_within(start, end))
+    cubes = inputs.cube(start, end), inputs.cube()
+    months, all_runs = (pair_cube_models(cube, DAY_AHEAD, INTRADAY, keys) for cube in cubes)
+    aligned, schedule = blender.align(months, init_within(start, end), all_runs)
 
     runs = pin(aligned.select(*keys, "init_time").distinct())
     actuals = _actuals_at_inits(readings, runs)
@@ -108,12 +109,14 @@ def blend_wide_to_delivery(
 ) -> DataFrame:
     """Produce the blended national delivery from the two models' wide files instead of raw runs.
 
-    The rules are those of ``backtest_to_delivery``. Of lines with the same init the first counts.
+    The rules are those of ``backtest_to_delivery``, with earlier lines in the place of earlier
+    files: a cell takes its first value, and a day-ahead init without any value is no run.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     lines = inputs.table("wide_lines").filter(F.col("model").isin(DAY_AHEAD, INTRADAY))
     outputs.quarantine(wide.unreadable_init_lines(lines))
-    paired = pair_models(wide.wide_to_runs(lines), DAY_AHEAD, INTRADAY, BACKTEST)
+    forecasts = wide.wide_to_forecasts(lines, SERIES).withColumn("run_id", F.lit(0))
+    paired = pair_models(forecasts, DAY_AHEAD, INTRADAY, BACKTEST)
     blender = Blender(outputs, weights, needs_value=True, max_gap_mins=max_gap_mins)
     blended = blender.within(paired, start, end)
     formatted = delivery.format_delivery(blended, inputs.national_actuals(), BACKTEST)
@@ -130,7 +133,8 @@ def format_wide_delivery(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     lines = inputs.table("wide_lines").filter(F.col("model") != HOURLY)
     outputs.quarantine(wide.unreadable_init_lines(lines))
-    formatted = delivery.format_delivery(_wide_forecasts(lines), inputs.national_actuals(), SERIES)
+    forecasts = wide.wide_to_forecasts(lines, SERIES)
+    formatted = delivery.format_delivery(forecasts, inputs.national_actuals(), SERIES)
     return outputs.export("delivery", formatted, SERIES, DELIVERY_ORDER, "gzip")
 
 
@@ -162,7 +166,7 @@ def format_quantile_delivery(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     is_hourly = F.col("model") == HOURLY
     formatted = delivery.format_probabilistic(
-        _wide_forecasts(inputs.table("wide_lines")),
+        wide.wide_to_forecasts(inputs.table("wide_lines"), SERIES),
         inputs.national_actuals(),
         SERIES,
         normalised=is_hourly,

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from sunledger.operators import cube as cube_ops
 from sunledger.operators import text_tables, wide
 from sunledger.operators.combine import compile_runs
-from sunledger.operators.forecasts import stack_quantiles
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, NATIONAL_GSP_ID, SERIES
-from sunledger.sources.text_files import read_lines, write_lines, write_wide_csv
+from sunledger.sources.text_files import read_wide_lines, write_lines, write_wide_csv
 from sunledger.workspace import materialise
 
 
 def _write_and_read_back(text: wide.WideText, path: str, keys: Sequence[str]) -> DataFrame:
     write_wide_csv(text, path, keys)
-    lines = read_lines(text.runs.sparkSession, path, text.runs.select(*keys).schema)
+    lines = read_wide_lines(text.runs.sparkSession, path, text.runs.select(*keys).schema)
     return wide.melt_wide(lines, keys).withColumnRenamed("value", "value_mw")
 
 
@@ -38,8 +37,8 @@ def export_national_wide(
     outputs = Outputs(spark, input_dir, output_dir)
     cells = cube_ops.select_region_quantiles(Inputs(spark, input_dir).cube(), [gsp_id])
     forecasts = materialise(cube_ops.cube_to_forecasts(cells, SERIES))
-    values = stack_quantiles(forecasts, SERIES).filter(F.col("value").isNotNull())
-    read = _write_and_read_back(wide.pivot_to_wide(values, SERIES), outputs.path("wide"), SERIES)
+    text = wide.pivot_to_wide(forecasts, SERIES, keep_empty=False)
+    read = _write_and_read_back(text, outputs.path("wide"), SERIES)
     return read.select(*SERIES, "init_time", "column_no", "header", "value_mw")
 
 
@@ -54,7 +53,7 @@ def export_point_wide_strict(
     outputs = Outputs(spark, input_dir, output_dir)
     sound, _ = cube_ops.split_slabs(Inputs(spark, input_dir).table("cube_slabs"))
     cells = cube_ops.flatten_cube(cube_ops.select_region_quantiles(sound, quantiles=["pred"]))
-    values = cube_ops.stack_cells(cells.filter(F.col("horizon_mins").isNotNull()))
+    values = cells.filter(F.col("horizon_mins").isNotNull()).withColumnRenamed("hindcast", "pred")
     text, repeated = wide.pivot_to_wide_strict(values, BACKTEST)
     outputs.findings("backtests_refused_for_repeated_cells", repeated, logging.ERROR)
     read = _write_and_read_back(text, outputs.path("wide"), BACKTEST)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sunledger.functions.numbers import NIGHT_THRESHOLD
 from sunledger.operators import hourly, scoring
 from sunledger.operators.delivery import unnormalise
-from sunledger.operators.forecasts import stack_quantiles, strip_quantiles
+from sunledger.operators.forecasts import strip_quantiles
 from sunledger.operators.hourly import FOLD_YEARS, HORIZON_HOURS
-from sunledger.operators.wide import WideText, pivot_to_wide
+from sunledger.operators.wide import pivot_to_wide
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, HOURLY, HOURLY_IN_MW, RUN_ORDER, SERIES
@@ -18,11 +18,9 @@ from sunledger.sources.text_files import write_wide_csv
 
 
 def _export_wide(forecasts: DataFrame, model: str, outputs: Outputs) -> DataFrame:
-    stored = outputs.table("forecasts", forecasts)
-    text = pivot_to_wide(stack_quantiles(stored, BACKTEST), BACKTEST, bare_hours=True)
-    named = WideText(*[part.withColumn("model", F.lit(model)) for part in text])
-    write_wide_csv(named, outputs.path("wide"), SERIES)
-    return stored
+    stored = outputs.table("forecasts", forecasts.withColumn("model", F.lit(model)))
+    write_wide_csv(pivot_to_wide(stored, SERIES, bare_hours=True), outputs.path("wide"), SERIES)
+    return stored.drop("model")
 
 
 def shards_in_mw(shards: DataFrame, actuals: DataFrame, threshold: float) -> DataFrame:

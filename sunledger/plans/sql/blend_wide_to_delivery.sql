@@ -1,9 +1,8 @@
 -- uses: wide_cells, national
 WITH stacked AS (
     SELECT backtest_id, model, init_time, horizon_mins, quantile_name,
-           arg_min(cell_value, column_no) FILTER (cell_value IS NOT NULL) AS mw
-    FROM (SELECT * FROM wide_cells WHERE quantile_name IS NOT NULL
-          QUALIFY line_no = min(line_no) OVER (PARTITION BY backtest_id, model, init_time))
+           arg_min(cell_value, (line_no, column_no)) AS mw
+    FROM wide_cells WHERE quantile_name IS NOT NULL AND cell_value IS NOT NULL
     GROUP BY ALL
 ), base AS (SELECT * FROM stacked WHERE model = 'day_ahead'),
 runs AS (

@@ -1,12 +1,14 @@
 """CSV files as tables of numbered lines, for files that each have their own layout."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.files import Location
+from sunledger.functions.headers import INIT_HEADER
 from sunledger.operators.joins import lookup, stack
 from sunledger.operators.text_tables import header_lines
 from sunledger.operators.wide import WideText
@@ -74,13 +76,16 @@ def number_lines(
 
 
 def _write_parts(
-    headers: DataFrame, body: DataFrame, parts: DataFrame, order: str, path: str, compression: str
+    headers: DataFrame,
+    body: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    path: str,
+    compression: str,
 ) -> None:
-    """Write one file for each row of ``parts``: its header, then its lines of ``body``."""
-    keys = [name for name in parts.columns if name != "part"]
-    headed = stack(parts.distinct().join(headers, keys or F.lit(True)), body)
+    """Write one file for each ``part`` in ``headers``: its header, then its lines of ``body``."""
     (
-        encode_keys(headed, keys)
+        encode_keys(stack(headers, body), keys)
         .withColumn("part", F.format_string("%04d", "part"))
         .repartition(*keys, "part")
         .sortWithinPartitions(*keys, "part", F.col(order).asc_nulls_first())
@@ -95,9 +100,9 @@ def write_wide_csv(
     text: WideText, path: str, keys: Sequence[str] = (), compression: str = "none"
 ) -> None:
     """Write each series in init order, in one part per calendar year, each with the header."""
-    part = F.year("init_time").alias("part")
-    runs, parts = text.runs.select("*", part), text.inits.select(*keys, part)
-    _write_parts(text.headers, runs, parts, "init_time", path, compression)
+    headers = text.headers.select(*keys, "line_text", F.explode("years").alias("part"))
+    runs = text.runs.withColumn("part", F.year("init_time"))
+    _write_parts(headers, runs, keys, "init_time", path, compression)
 
 
 def write_lines(
@@ -105,14 +110,31 @@ def write_lines(
 ) -> None:
     """Write each file of a table of lines in line order, in parts that each have the header."""
     cut = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    body, parts = cut.filter(F.col("line_no") > 0), cut.select(*keys, "part")
-    _write_parts(header_lines(lines), body, parts, "line_no", path, "none")
+    parts = cut.select(*keys, "part").distinct()
+    headers = lookup(parts, header_lines(lines), keys)
+    _write_parts(headers, cut.filter(F.col("line_no") > 0), keys, "line_no", path, "none")
 
 
-def read_lines(spark: SparkSession, path: str, keys: StructType) -> DataFrame:
-    """Read back, as a table of lines, what ``write_wide_csv`` or ``write_lines`` wrote."""
+def _read_parts(
+    spark: SparkSession, path: str, keys: StructType, as_lines: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     key_types = {key.name: key.dataType for key in keys}
     if not Location(spark, path).names():
         return empty_table(spark, layout(**key_types, line_no=LONG, line_text=TEXT))
-    scan = spark.read.schema(layout(value=TEXT, **key_types, part=LONG)).text(path)
-    return number_lines(scan, keys.names, lambda blocks: decode_keys(blocks, keys.names))
+    return as_lines(spark.read.schema(layout(value=TEXT, **key_types, part=LONG)).text(path))
+
+
+def read_lines(spark: SparkSession, path: str, keys: StructType) -> DataFrame:
+    """Read back, as a table of numbered lines, what ``write_lines`` wrote."""
+    identify = partial(decode_keys, keys=keys.names)
+    return _read_parts(spark, path, keys, lambda scan: number_lines(scan, keys.names, identify))
+
+
+def read_wide_lines(spark: SparkSession, path: str, keys: StructType) -> DataFrame:
+    """Read back what ``write_wide_csv`` wrote, without the cost of numbering the lines.
+
+    Its headers can be told by their text. They get ``line_no`` 0, and all other lines get 1.
+    """
+    is_run = ~F.col("value").startswith(INIT_HEADER)
+    line = [*keys.names, is_run.cast("long").alias("line_no"), F.col("value").alias("line_text")]
+    return _read_parts(spark, path, keys, lambda scan: decode_keys(scan, keys.names).select(*line))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.operators import wide
+from sunledger.operators.forecasts import pivot_quantiles
 from sunledger.plans import blending, cubes, delivering, evaluating, exchange, hourly_model
 from sunledger.sources import landed
 from sunledger.sources.csv_files import read_csv, write_csv
@@ -98,12 +99,17 @@ def test_melting_undoes_pivoting(spark, tmp_path):
     columns = "init_time timestamp_ntz, horizon_mins int, quantile_name string, value double"
     stacked = frame(spark, columns, [*rows, (at(), 600, "pred", None)])
 
-    write_wide_csv(wide.pivot_to_wide(stacked), str(tmp_path / "m.csv.gz"), compression="gzip")
+    text = wide.pivot_to_wide(pivot_quantiles(stacked), keep_empty=False)
+    write_wide_csv(text, str(tmp_path / "m.csv.gz"), compression="gzip")
 
     header, *lines = csv_rows(tmp_path)
-    spelt = ["0.5", "10.0", "p10 0.5", "p90 1.0"]
+    spelt = ["0.5", "p10 0.5", "p90 1.0"]
     assert header == ["Init Time", *[f"{start} Hour Forecast" for start in spelt]]
-    assert [line[1:] for line in lines] == [["1.0E-7", "", "", "3.0"], ["", "", "2.0", ""]]
+    assert [line[1:] for line in lines] == [["1.0E-7", "", "3.0"], ["", "2.0", ""]]
+    full = wide.pivot_to_wide(pivot_quantiles(stacked, keep_empty=True).drop("p90"))
+    assert full.headers.first().line_text.count("10.0 Hour Forecast") == 2
+    expected = [(f"{eve}+00:00,1.0E-7,,,,,",), (f"{at()}+00:00,,,,2.0,,",)]
+    assert rows_of(full.runs, "line_text") == expected
     melted = wide.melt_wide(landed.read_wide_csv(spark, str(tmp_path)), ["model"])
     assert rows_of(melted.dropna(), *stacked.columns) == sorted(rows)
 
