@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment, add_minutes, as_utc, instant, seconds_between
@@ -13,6 +13,8 @@ from sunledger.schemas import PERIOD_MINS, READING_MEASURES, REGION
 USABLE_STATUSES = ("ok", "seeded")
 
 _STEPS_PER_BLOCK = 336
+# This many regions fill a block together, so that a task writes to few months.
+_REGIONS_PER_LANE = 512
 
 
 def latest_readings_with_copies(readings: DataFrame) -> DataFrame:
@@ -23,8 +25,25 @@ def latest_readings_with_copies(readings: DataFrame) -> DataFrame:
     return latest_readings(revisions).drop("updated_gmt")
 
 
+def _step(start: Moment) -> Column:
+    return (seconds_between(instant(start), "datetime_gmt") / (PERIOD_MINS * 60)).alias("step")
+
+
+def outline_readings(readings: DataFrame, start: Moment) -> DataFrame:
+    """Of ``latest_readings_with_copies``, the few that decide statuses, seeds and block openings.
+
+    They are each region's last reading of every weekly block, the last one up to ``start`` among
+    them, and its reading one period after ``start``. ``copies`` is the highest of the block.
+    """
+    step = _step(start)
+    block = F.when(step != 1, F.ceil(step / _STEPS_PER_BLOCK)).alias("block")
+    closing = [F.max_by(name, "datetime_gmt").alias(name) for name in READING_MEASURES]
+    highest = [F.max(name).alias(name) for name in ("datetime_gmt", "copies")]
+    return readings.groupBy(*REGION, block).agg(*highest, *closing).drop("block")
+
+
 def region_status(readings: DataFrame, start: Moment) -> DataFrame:
-    """Whether each region of ``latest_readings_with_copies`` can fill a grid from ``start``.
+    """Whether each region of ``outline_readings`` can fill a grid from ``start``.
 
     ``repeated``: a valid reading landed twice, so the feed is not trusted. ``ok``: it has a
     reading at the start. ``seeded``: it has one a period later. ``unseeded``: it has neither.
@@ -66,55 +85,63 @@ def region_time_grid(
     return regions.withColumn("_step", F.explode(steps)).select(time, *regions.columns)
 
 
-def _block_openings(readings: DataFrame, block_starts: DataFrame) -> DataFrame:
-    """The reading in force at each block's start, found among one reading per block."""
-    closings = readings.groupBy(*REGION, F.ceil(F.col("step") / _STEPS_PER_BLOCK)).agg(
-        *[F.max_by(name, "step").alias(name) for name in ("step", *READING_MEASURES)]
-    )
+def _block_openings(closings: DataFrame, block_starts: DataFrame) -> DataFrame:
+    """The reading in force at each block's start, found among about one reading per block."""
     reading = F.struct(*READING_MEASURES).alias("reading")
     so_far = Window.partitionBy(*REGION).orderBy("step")
     return (
         stack(block_starts, closings.select(*REGION, "step", reading))
         .withColumn("in_force", F.last("reading", ignorenulls=True).over(so_far))
         .filter(F.col("reading").isNull())
-        .select(*REGION, "step", "in_force.*")
+        .select(*block_starts.columns, "in_force.*")
     )
 
 
 def asof_fill_grid(
-    readings: DataFrame, regions: DataFrame, start: Moment, end: Moment
+    readings: DataFrame, outline: DataFrame, regions: DataFrame, start: Moment, end: Moment
 ) -> DataFrame:
-    """Every half hour of every region, with its latest reading at or before it, however old.
+    """Every half hour of every row of ``regions``, with the latest reading then, however old.
 
     A reading counts as a whole: a null in it is not repaired from an earlier one. Time is cut into
-    blocks of a week that each begin with the reading then in force. Inside a block, a reading is
-    repeated up to the next one, so the grid itself is never shuffled.
+    blocks of a week that each begin with the reading of the ``outline`` then in force. Inside a
+    block, a reading is repeated up to the next one, so the grid itself is never shuffled.
     """
-    step = (seconds_between(instant(start), "datetime_gmt") / (PERIOD_MINS * 60)).alias("step")
-    last_step = _last_step(start, end, PERIOD_MINS)
-    placed = readings.select(*REGION, step, *READING_MEASURES).filter(F.col("step") <= last_step)
+    step, last_step = _step(start), _last_step(start, end, PERIOD_MINS)
     block_starts = region_time_grid(regions, start, end, _STEPS_PER_BLOCK * PERIOD_MINS)
-    inside_blocks = placed.filter((F.col("step") > 0) & (F.col("step") % _STEPS_PER_BLOCK != 0))
+    is_inside = F.col("step").between(0, last_step) & (F.col("step") % _STEPS_PER_BLOCK != 0)
+    inside_blocks = readings.select(*REGION, step, *READING_MEASURES).filter(is_inside)
 
-    next_reading = F.lead("step").over(Window.partitionBy(*REGION, "block").orderBy("step"))
+    in_block = Window.partitionBy("block", "lane", *REGION).orderBy("step")
+    from_opening = {name: F.first(name).over(in_block) for name in regions.drop(*REGION).columns}
     block_end = F.least((F.col("block") + 1) * _STEPS_PER_BLOCK, F.lit(last_step + 1))
+    until = F.coalesce(F.ceil(F.lead("step").over(in_block)), block_end)
     time = add_minutes(instant(start), F.col("step") * PERIOD_MINS).alias("datetime_gmt")
     return (
-        _block_openings(placed, block_starts.select(*REGION, step))
-        .unionByName(inside_blocks)
+        _block_openings(outline.select("*", step), block_starts.select(*regions.columns, step))
+        .unionByName(inside_blocks, allowMissingColumns=True)
         .withColumn("block", F.floor(F.col("step") / _STEPS_PER_BLOCK))
-        .withColumn("until", F.coalesce(F.ceil(next_reading), block_end))
+        .withColumn("lane", F.floor(F.col("gsp_id") / _REGIONS_PER_LANE))
+        .repartition("block", "lane")
+        .withColumns({"until": until, **from_opening})
         .filter(F.ceil("step") < F.col("until"))
         .withColumn("step", F.explode(F.sequence(F.ceil("step"), F.col("until") - 1)))
-        .select(time, *REGION, *READING_MEASURES)
+        .select(time, *REGION, *READING_MEASURES, *from_opening)
     )
 
 
 def build_region_grid(
-    readings: DataFrame, statuses: DataFrame, start: Moment, end: Moment
+    readings: DataFrame, outline: DataFrame, statuses: DataFrame, start: Moment, end: Moment
 ) -> DataFrame:
-    """A dense half-hourly grid of the regions in ``statuses``; unusable ones are all 0."""
-    filled = asof_fill_grid(seed_grid_start(readings, start), statuses.select(*REGION), start, end)
+    """A dense half-hourly grid of the regions in ``statuses``; unusable ones are all 0.
+
+    Their readings are replaced by a single one of zeros at the start, so they cost no shuffle.
+    """
     usable = F.col("status").isin(*USABLE_STATUSES)
-    measures = [F.when(usable, F.col(name)).otherwise(0.0).alias(name) for name in READING_MEASURES]
-    return lookup(filled, statuses, REGION).select("datetime_gmt", *REGION, *measures, "status")
+    zeros = statuses.filter(~usable).withColumns(
+        {"datetime_gmt": instant(start), **dict.fromkeys(READING_MEASURES, F.lit(0.0))}
+    )
+    readings, outline = (
+        lookup(table, statuses, REGION).filter(usable) for table in (readings, outline)
+    )
+    openers = stack(seed_grid_start(outline, start), zeros)
+    return asof_fill_grid(readings, openers, statuses, start, end)

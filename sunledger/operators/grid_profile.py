@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.numbers import for_ranking, percent_of
-from sunledger.functions.times import month_name
-from sunledger.operators.joins import side_by_side, stack
+from sunledger.functions.times import month_name, year_month
+from sunledger.operators.joins import lookup, side_by_side, stack
 from sunledger.operators.series_profile import year_on_year
 from sunledger.schemas import NATIONAL_GSP_ID
 
@@ -26,17 +26,62 @@ _MEASURES = {
 }
 
 
+def _totals() -> list[Column]:
+    return [
+        aggregate(column).alias(f"{short}_{name}")
+        for short, column in _MEASURES.items()
+        for name, aggregate in [("count", F.count), ("sum", F.sum), ("max", F.max)]
+    ]
+
+
 def region_totals(grid: DataFrame) -> DataFrame:
     """Per region, the count, sum and maximum of each measure."""
-    return grid.groupBy("gsp_id").agg(
-        *[
-            aggregate(column).alias(f"{short}_{name}")
-            for short, column in _MEASURES.items()
-            for name, aggregate in [("count", F.count), ("sum", F.sum), ("max", F.max)]
-        ]
+    return grid.groupBy("gsp_id").agg(*_totals())
+
+
+def monthly_totals(grid: DataFrame) -> DataFrame:
+    """Like ``region_totals``, but per ``year_month`` and with the number of stored ``cells``."""
+    month = year_month("datetime_gmt").alias("year_month")
+    return grid.groupBy("gsp_id", month).agg(F.count("*").alias("cells"), *_totals())
+
+
+def whole_span(months: DataFrame) -> DataFrame:
+    """Each region's ``monthly_totals`` merged into one row."""
+    figures = months.drop("gsp_id", "year_month").columns
+    merged = [(F.max if name.endswith("_max") else F.sum)(name).alias(name) for name in figures]
+    return months.groupBy("gsp_id").agg(*merged)
+
+
+def region_months(months: DataFrame) -> DataFrame:
+    """From ``monthly_totals``, each region's levels, gaps and share, by month and for ``all``."""
+    levels = [
+        figure
+        for short in _MEASURES
+        for figure in (
+            F.try_divide(f"{short}_sum", f"{short}_count").alias(f"{short}_mean"),
+            F.col(f"{short}_max"),
+            (F.col("cells") - F.col(f"{short}_count")).alias(f"{short}_missing"),
+        )
+    ]
+    spans = stack(months, whole_span(months).withColumn("year_month", F.lit("all")))
+    spans = spans.select("gsp_id", "year_month", "cells", *levels)
+    totals = spans.groupBy("year_month").agg(F.sum("generation_mean").alias("total"))
+    return lookup(spans, totals, ["year_month"]).select(
+        *spans.columns,
+        _capacity_factor("generation_mean", "capacity_mean").alias("capacity_factor"),
+        percent_of("generation_mean", "total").alias("share_pct"),
+        _is_active().alias("is_active"),
     )
 
 
+def _capacity_factor(generation: str, capacity: str) -> Column:
+    return F.when(F.col(capacity) == 0, 0.0).otherwise(percent_of(generation, capacity))
+
+
+def _is_active() -> Column:
+    return F.coalesce(F.col("generation_max") > 0, F.lit(False))
+
+
 def total_by_time(grid: DataFrame) -> DataFrame:
     """Generation summed over regions at each time, with and without the national estimate."""
     regional = F.when(F.col("gsp_id") != NATIONAL_GSP_ID, F.col("generation_mw"))
@@ -53,12 +98,10 @@ def region_summary(regions: DataFrame) -> DataFrame:
         F.try_divide(f"{short}_sum", f"{short}_count").alias(f"mean_{column}")
         for short, column in _MEASURES.items()
     ]
-    is_active = F.coalesce(F.col("generation_max") > 0, F.lit(False))
-    capacity = F.col("mean_capacity_mwp")
-    factor = F.when(capacity == 0, 0.0).otherwise(percent_of("mean_generation_mw", capacity))
+    factor = _capacity_factor("mean_generation_mw", "mean_capacity_mwp")
     return (
         regions.select("gsp_id", *means, "generation_max")
-        .withColumns({"capacity_factor": factor, "is_active": is_active})
+        .withColumns({"capacity_factor": factor, "is_active": _is_active()})
         .drop("generation_max")
     )
 

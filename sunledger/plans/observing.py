@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment
@@ -11,6 +11,7 @@ from sunledger.operators.joins import side_by_side
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import END, REGION
+from sunledger.sources.grids import read_grid, write_grid
 from sunledger.workspace import materialise, pin
 
 # A table without readings has no time range. Any will do, as no region gets rows.
@@ -47,15 +48,18 @@ def build_region_grid(
 
     The grid spans the readings unless ``start`` or ``end`` is given, and covers their regions and
     any ``expected_regions``. A region with no reading in the first half hour, or with a reading
-    that landed twice, is reported and filled with 0. Returns the stored grid.
+    that landed twice, is reported and filled with 0. Returns the grid, stored by month.
     """
     outputs = Outputs(spark, input_dir, output_dir)
     landed = Inputs(spark, input_dir).table("region_readings")
-    readings = materialise(grid.latest_readings_with_copies(landed))
-    first, last = _time_range(readings)
-    start, end = start or first, end or last
-
-    statuses = grid.region_status(readings, start)
+    span = Observation()
+    ends = F.min("datetime_gmt").cast("string"), F.max("datetime_gmt").cast("string")
+    readings = materialise(grid.latest_readings_with_copies(landed).observe(span, *ends))
+    first, last = span.get.values()
+    start, end = start or first or _ANY_TIME, end or last or _ANY_TIME
+
+    outline = pin(grid.outline_readings(readings, start))
+    statuses = grid.region_status(outline, start)
     if expected_regions:
         expected = spark.createDataFrame([(region,) for region in expected_regions], "gsp_id long")
         statuses = side_by_side(statuses, expected, keys=REGION).fillna({"status": "unseeded"})
@@ -63,7 +67,9 @@ def build_region_grid(
     unusable = statuses.filter(~F.col("status").isin(*grid.USABLE_STATUSES))
     outputs.findings("unusable_regions", unusable)
 
-    return outputs.table("grid", grid.build_region_grid(readings, statuses, start, end))
+    filled = grid.build_region_grid(readings, outline, statuses, start, end)
+    write_grid(filled, outputs.path("grid.parquet"))
+    return read_grid(spark, outputs.path("grid.parquet"), filled.schema).drop("year_month")
 
 
 def reading_outages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -39,13 +39,19 @@ def _grid_report(grid: DataFrame, include_national: bool, outputs: Outputs) -> D
         lambda: pin(grid_profile.region_totals(grid)),
         lambda: pin(grid_profile.total_by_time(grid)),
     )
-    summary = grid_profile.region_summary(_require_rows(regions, "regional readings"))
+    _report_leaders(_require_rows(regions, "regional readings"), times, include_national, outputs)
+    return grid_profile.grid_overview(regions, times)
+
+
+def _report_leaders(
+    regions: DataFrame, times: DataFrame, include_national: bool, outputs: Outputs
+) -> None:
+    summary = grid_profile.region_summary(regions)
     outputs.reports(
         top_regions=grid_profile.top_regions(summary),
         top_region_shares=grid_profile.top_n_contribution(summary, include_national),
         yearly_change=grid_profile.grid_yearly_profile(times),
     )
-    return grid_profile.grid_overview(regions, times)
 
 
 def national_generation_report(
@@ -103,6 +109,30 @@ def filled_grid_report(
     return _grid_report(grid, include_national, outputs)
 
 
+def profile_stored_grid(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Profile a stored regional grid by region and month, without rebuilding it.
+
+    The input is any folder with a ``grid.parquet``, such as the output of ``build_region_grid``; an
+    absent or empty grid is an error. Each region also gets a row for its whole span, with
+    ``year_month`` ``all``. The whole grid's overview, leaders and yearly totals are reported.
+    """
+    grid, outputs = Inputs(spark, input_dir).grid(), Outputs(spark, input_dir, output_dir)
+    months, times = run_together(
+        spark,
+        lambda: pin(grid_profile.monthly_totals(grid)),
+        lambda: pin(grid_profile.total_by_time(grid)),
+    )
+    regions = grid_profile.whole_span(months).drop("cells")
+    run_together(
+        spark,
+        lambda: _report_leaders(regions, times, True, outputs),
+        lambda: outputs.reports(overview=grid_profile.grid_overview(regions, times)),
+    )
+    return grid_profile.region_months(months)
+
+
 def reading_calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add calendar fields and capacity utilisation to every observed regional period.
 
