@@ -42,33 +42,41 @@ def missing_runs(gaps: DataFrame, cadence_mins: int = PERIOD_MINS) -> DataFrame:
     return long_gaps.withColumn("missing_runs", F.ceil(F.col("gap_mins") / cadence_mins) - 1)
 
 
-def rows_per_year(delivery: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Rows, not runs, for each year of creation."""
-    return (
-        delivery.filter(F.col(CREATED).isNotNull())
-        .groupBy(*keys, F.year(CREATED).alias("creation_year"))
-        .agg(F.count("*").alias("row_count"))
+def tally(delivery: DataFrame, keys: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+    """Counts and sums per series, and ``by`` ``creation_date``, ``horizon_mins`` or both.
+
+    The reports below start from a tally, so one pass over a delivery can feed them all.
+    """
+    axes = {"creation_date": date_of(CREATED), "horizon_mins": horizon_mins(CREATED, END)}
+    return delivery.groupBy(*keys, *[axes[name].alias(name) for name in by]).agg(
+        F.count("*").alias("row_count"),
+        F.sum("capacity_mwp").alias("capacity_sum"),
+        *[F.count(name).alias(f"known_{name}") for name in DELIVERY_COLUMNS],
     )
 
 
-def horizon_histogram(delivery: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _row_count() -> Column:
+    return F.sum("row_count").alias("row_count")
+
+
+def rows_per_year(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows, not runs, for each year of creation."""
+    dated = tallies.filter(F.col("creation_date").isNotNull())
+    return dated.groupBy(*keys, F.year("creation_date").alias("creation_year")).agg(_row_count())
+
+
+def horizon_histogram(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows for each known horizon."""
-    return (
-        delivery.dropna(subset=[CREATED, END])
-        .groupBy(*keys, horizon_mins(CREATED, END).alias("horizon_mins"))
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("horizon_hours", F.col("horizon_mins") / 60)
-        .select(*keys, "horizon_mins", "horizon_hours", "row_count")
-    )
+    known = tallies.filter(F.col("horizon_mins").isNotNull())
+    hours = (F.col("horizon_mins") / 60).alias("horizon_hours")
+    return known.groupBy(*keys, "horizon_mins").agg(hours, _row_count())
 
 
-def daily_mean_capacity(delivery: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def daily_mean_capacity(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Row count and row-weighted mean capacity for each creation date that has rows."""
-    return (
-        delivery.filter(F.col(CREATED).isNotNull())
-        .groupBy(*keys, date_of(CREATED).alias("creation_date"))
-        .agg(F.count("*").alias("row_count"), F.avg("capacity_mwp").alias("mean_capacity_mwp"))
-    )
+    dated = tallies.filter(F.col("creation_date").isNotNull())
+    mean = F.try_divide(F.sum("capacity_sum"), F.sum("known_capacity_mwp"))
+    return dated.groupBy(*keys, "creation_date").agg(_row_count(), mean.alias("mean_capacity_mwp"))
 
 
 def daily_counts_filled(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -89,13 +97,12 @@ def daily_counts_filled(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
-def null_counts(
-    rows: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = DELIVERY_COLUMNS
-) -> DataFrame:
+def null_counts(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per series and ``column_name``, with its ``missing_count``."""
-    counts = [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
-    per_series = rows.groupBy(*keys).agg(*counts)
-    return per_series.unpivot(list(keys), list(columns), "column_name", "missing_count")
+    columns = list(DELIVERY_COLUMNS)
+    counts = [F.sum(F.col("row_count") - F.col(f"known_{name}")).alias(name) for name in columns]
+    per_series = tallies.groupBy(*keys).agg(*counts)
+    return per_series.unpivot(list(keys), columns, "column_name", "missing_count")
 
 
 def _any_null(columns: Sequence[str]) -> Column:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.times import date_of, horizon_hours
+from sunledger.functions.numbers import for_ranking
+from sunledger.functions.times import Moment, date_of, horizon_hours, instant
 from sunledger.operators.joins import lookup
+from sunledger.operators.scoring import error_scores, known_errors, pooled_scores
 from sunledger.schemas import CREATED, END, START
 
 
@@ -30,6 +32,31 @@ def nth_init(
     return earliest.filter(F.col("run_no") == run_no).drop("run_no")
 
 
+def made_at(delivery: DataFrame, init: Moment) -> DataFrame:
+    """The rows of the runs made at one time."""
+    return delivery.filter(F.col(CREATED) == instant(init))
+
+
+def worst_runs(errors: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """For each series' worst target dates, the ``init_time`` that added most absolute error there.
+
+    Ties go to the earlier date and run. A date whose rows have no creation time gives nothing.
+    """
+    day = [*keys, "target_date"]
+    dated = known_errors(errors).withColumn("target_date", date_of(END))
+    per_run = error_scores(dated, [*day, CREATED])
+    blame = F.struct(-for_ranking(F.col("mae") * F.col("n")), CREATED)
+    culprit = F.min_by(CREATED, F.when(F.col(CREATED).isNotNull(), blame)).alias("init_time")
+    worst_first = Window.partitionBy(*keys).orderBy(for_ranking("mae").desc(), "target_date")
+    return (
+        per_run.groupBy(*day)
+        .agg(culprit, *pooled_scores())
+        .withColumn("rank_no", F.row_number().over(worst_first))
+        .filter((F.col("rank_no") <= days) & F.col("init_time").isNotNull())
+        .select(*day, "init_time")
+    )
+
+
 def run_slice(delivery: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of the runs chosen by ``nth_init``, with their ``init_time`` and horizon."""
     return (

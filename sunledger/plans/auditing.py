@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.times import Moment
 from sunledger.operators import combine, quality, spot_checks
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
@@ -18,8 +19,12 @@ def _gaps(deliveries: DataFrame, cadence_mins: int) -> DataFrame:
     return quality.find_gaps(combine.distinct_inits(deliveries, SERIES), SERIES, cadence_mins)
 
 
-def _filled_days(deliveries: DataFrame) -> DataFrame:
-    return quality.daily_counts_filled(quality.daily_mean_capacity(deliveries, SERIES), SERIES)
+def _tallies(spark: SparkSession, input_dir: str, *by: str) -> DataFrame:
+    return quality.tally(_deliveries(spark, input_dir), SERIES, by)
+
+
+def _filled_days(tallies: DataFrame) -> DataFrame:
+    return quality.daily_counts_filled(quality.daily_mean_capacity(tallies, SERIES), SERIES)
 
 
 def delivery_consistency_report(
@@ -30,11 +35,12 @@ def delivery_consistency_report(
     Returns one summary row per series; the detail behind it is written as reports.
     """
     deliveries = _deliveries(spark, input_dir)
+    tallies = pin(quality.tally(deliveries, SERIES, ["creation_date", "horizon_mins"]))
     Outputs(spark, input_dir, output_dir).reports(
-        rows_per_year=quality.rows_per_year(deliveries, SERIES),
-        rows_and_capacity_per_day=_filled_days(deliveries),
-        rows_per_horizon=quality.horizon_histogram(deliveries, SERIES),
-        missing_per_column=quality.null_counts(deliveries, SERIES),
+        rows_per_year=quality.rows_per_year(tallies, SERIES),
+        rows_and_capacity_per_day=_filled_days(tallies),
+        rows_per_horizon=quality.horizon_histogram(tallies, SERIES),
+        missing_per_column=quality.null_counts(tallies, SERIES),
         unexpected_horizons=quality.unexpected_horizons(deliveries),
     )
     return quality.integrity_summary(deliveries, SERIES)
@@ -71,7 +77,7 @@ def gap_histogram(
 
 def rows_per_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each series' rows per year of creation."""
-    return quality.rows_per_year(_deliveries(spark, input_dir), SERIES)
+    return quality.rows_per_year(_tallies(spark, input_dir, "creation_date"), SERIES)
 
 
 def horizon_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def horizon_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Every horizon should have about as many rows as there are runs.
     """
-    return quality.horizon_histogram(_deliveries(spark, input_dir), SERIES)
+    return quality.horizon_histogram(_tallies(spark, input_dir, "horizon_mins"), SERIES)
 
 
 def daily_counts_and_capacity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,12 +93,12 @@ def daily_counts_and_capacity(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Capacity should only creep upwards, so a jump points to a bad join.
     """
-    return _filled_days(_deliveries(spark, input_dir))
+    return _filled_days(_tallies(spark, input_dir, "creation_date"))
 
 
 def delivery_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each series' missing values, column by column."""
-    return quality.null_counts(_deliveries(spark, input_dir), SERIES)
+    return quality.null_counts(_tallies(spark, input_dir), SERIES)
 
 
 def unexpected_horizons(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -107,13 +113,21 @@ def overlapping_inits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def spot_check_run(
-    spark: SparkSession, input_dir: str, *, run_no: int = 11, tail_rows: int = 20
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    run_no: int = 11,
+    init: Moment | None = None,
+    tail_rows: int = 20,
 ) -> DataFrame:
     """Pull one run out of each series, numbered by period and with its last rows marked.
 
-    The run is the ``run_no``-th earliest; a series with fewer gives no rows.
+    The run is the one made at ``init``, or else the ``run_no``-th earliest. A series without such
+    a run gives no rows.
     """
     deliveries = _deliveries(spark, input_dir)
+    if init is not None:
+        deliveries, run_no = spot_checks.made_at(deliveries, init), 1
     rows = pin(spot_checks.run_slice(deliveries, spot_checks.nth_init(deliveries, run_no, SERIES)))
     return spot_checks.run_preview(rows, SERIES, tail_rows).select(
         *SERIES, "init_time", "period_no", START, END, "horizon_hours", "generation_mw", "in_tail"

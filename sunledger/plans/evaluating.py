@@ -83,15 +83,21 @@ def common_init_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return combine.init_counts(runs, common, BACKTEST)
 
 
-def comparison_series(spark: SparkSession, input_dir: str, *, run_no: int = 121) -> DataFrame:
+def comparison_series(
+    spark: SparkSession, input_dir: str, *, run_no: int = 121, init: Moment | None = None
+) -> DataFrame:
     """For one shared run per backtest, give every model's forecast beside what was observed.
 
-    The run is the ``run_no``-th that all models share, or the last if there are fewer.
+    The run is the ``run_no``-th that all models share, or the last if there are fewer. With
+    ``init`` it is the one made at that time, by whichever models have it.
     """
     inputs = Inputs(spark, input_dir)
     deliveries = inputs.table("deliveries")
-    common = _shared_runs(deliveries)[1]
-    chosen = pin(spot_checks.nth_init(common, run_no, BACKTEST, or_latest=True))
+    if init is None:
+        candidates = _shared_runs(deliveries)[1]
+    else:
+        candidates = deliveries = spot_checks.made_at(deliveries, init)
+    chosen = pin(spot_checks.nth_init(candidates, run_no, BACKTEST, or_latest=True))
     return spot_checks.comparison_series(deliveries, inputs.national_actuals(), chosen, BACKTEST)
 
 
