@@ -18,6 +18,7 @@ from sunledger.plans import (
     observing,
     profiling,
     release,
+    verifying,
 )
 from sunledger.streaming import jobs as streams
 
@@ -33,6 +34,7 @@ _MODULES = (
     legacy,
     evaluating,
     auditing,
+    verifying,
     observing,
     profiling,
     fitting,
@@ -50,5 +52,5 @@ JOBS: dict[str, Job] = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
-    if _is_job(name, member)
+    if _is_job(name, member) and member.__module__ == module.__name__
 }

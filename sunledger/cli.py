@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from sunledger.catalogue import JOBS, Job
 from sunledger.functions.times import Moment, as_utc
@@ -25,6 +25,14 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def short_names(text: str) -> dict[str, str]:
+    """Parse ``NAME=FILE,NAME=FILE``."""
+    return dict(map(setting, text.split(",")))
+
+
+# Options that a job could guess, but that a person who publishes should state.
+_REQUIRED = {("release_backtest", "model")}
+
 # How an option is read, by the annotation of the job's parameter.
 _FLAG_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -36,6 +44,8 @@ _FLAG_STYLES = {
     Moment: {"type": as_utc, "metavar": "TIME"},
     Moment | None: {"type": as_utc, "metavar": "TIME"},
     Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},
+    Sequence[Moment]: {"type": as_utc, "nargs": "+", "metavar": "TIME"},
+    Mapping[str, str] | None: {"type": short_names, "metavar": "NAME=FILE,..."},
     Weights: {"type": weights, "metavar": "MINUTES=WEIGHT,..."},
 }
 
@@ -61,10 +71,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     )
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
+            required = (job.__name__, name) in _REQUIRED
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                required=required,
+                help="required" if required else "default: %(default)s",
                 **_FLAG_STYLES[parameter.annotation],
             )
 

@@ -108,6 +108,7 @@ def error_by_band(
     by_horizon: DataFrame,
     keys: Sequence[str] = (),
     bands: Mapping[str, tuple[float | None, float]] = HORIZON_BANDS,
+    scores: Sequence[str] = ("mae", "mbe"),
 ) -> DataFrame:
     """Average the scores of ``error_by_horizon`` over bands; every horizon weighs the same."""
     hours = F.col("horizon_mins") / 60
@@ -119,7 +120,7 @@ def error_by_band(
         by_horizon.filter(F.col("n") > 0)
         .withColumn("band", F.explode(F.array_compact(F.array(*memberships))))
         .groupBy(*keys, "band")
-        .agg(F.count("*").alias("horizons"), F.avg("mae").alias("mae"), F.avg("mbe").alias("mbe"))
+        .agg(F.count("*").alias("horizons"), *[F.avg(name).alias(name) for name in scores])
     )
 
 

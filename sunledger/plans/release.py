@@ -16,8 +16,9 @@ from sunledger.plans.blend_steps import WINDOW_END, WINDOW_START, Blender
 from sunledger.plans.delivering import national_delivery
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
-from sunledger.schemas import BACKTEST, CREATED, SERIES
+from sunledger.schemas import BACKTEST, CREATED, INPUT_TABLES, SERIES
 from sunledger.sources.publishing import publish_versioned
+from sunledger.sources.tables import empty_table
 from sunledger.workspace import pin
 
 log = logging.getLogger(__name__)
@@ -53,19 +54,22 @@ def _newest_model() -> Column:
     return F.max_by("model", F.struct(number, "forecast_version", "model")).alias("model")
 
 
-def _series_to_extend(new: DataFrame, inputs: Inputs, model: str | None) -> DataFrame:
-    """For each backtest with new runs, the model under which they are released."""
-    releases = inputs.table("model_releases")
+def _series_to_extend(
+    new: DataFrame, earlier: DataFrame, releases: DataFrame, model: str | None
+) -> DataFrame:
+    """For each backtest, its ``new_rows``, the model they are released under and why that one."""
     if model is not None:
         releases = releases.filter(F.col("model") == model)
     newest = releases.agg(_newest_model()).first().model
     if newest is None:
         raise ValueError(f"model_releases does not list {model or 'any model'}")
-    delivered = inputs.table("deliveries").select(*SERIES).distinct().join(releases, "model")
-    return pin(
-        new.select(*BACKTEST)
-        .distinct()
+    delivered = earlier.select(*SERIES).distinct().join(releases, "model")
+    guess = F.when(F.col("model").isNull(), "newest release").otherwise("newest delivered")
+    return (
+        new.groupBy(*BACKTEST)
+        .agg(F.count("*").alias("new_rows"))
         .join(delivered.groupBy(*BACKTEST).agg(_newest_model()), list(BACKTEST), "left")
+        .withColumn("model_choice", guess if model is None else F.lit("given"))
         .fillna({"model": newest})
     )
 
@@ -91,11 +95,13 @@ def _score(delivery: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 
 def _publish(delivery: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
-    return publish_versioned(delivery, inputs.table("model_releases"), outputs.path("published"))[0]
+    extended = delivery.filter(F.col("batch_no") == 2).select(*SERIES).distinct()
+    changed = lookup(delivery, extended, SERIES, "left_semi")
+    return publish_versioned(changed, inputs.table("model_releases"), outputs.path("published"))[0]
 
 
 def _summary(
-    published: DataFrame, delivery: DataFrame, gaps: DataFrame, scores: DataFrame
+    series: DataFrame, published: DataFrame, delivery: DataFrame, gaps: DataFrame, scores: DataFrame
 ) -> DataFrame:
     rows = delivery.groupBy(*SERIES).agg(
         F.count_if(F.col("batch_no") == 1).alias("earlier_rows"),
@@ -107,7 +113,14 @@ def _summary(
         .agg(F.count("*").alias("gaps"), F.sum("missing_runs").alias("missing_runs"))
     )
     overall = scores.groupBy(*SERIES).agg(*scoring.pooled_scores())
-    summary = side_by_side(published, rows, holes, overall, keys=SERIES)
+    summary = side_by_side(series, published, rows, holes, overall, keys=SERIES)
+    left_out = F.col("new_rows") - F.col("added_rows")
+    status = (
+        F.when(F.col("added_rows") == 0, "nothing new")
+        .when(left_out > 0, "published in part")
+        .otherwise("published")
+    )
+    summary = summary.withColumns({"left_out_rows": left_out, "status": status}).drop("new_rows")
     return summary.fillna(0, ["gaps", "missing_runs", "n"])
 
 
@@ -125,18 +138,21 @@ def release_backtest(
 ) -> DataFrame:
     """Blend raw runs, extend the earlier delivery with them, then check, score and publish it.
 
-    Each backtest with new runs extends its delivery of ``model``, by default of the newest release
-    that it has delivered; without one it starts a delivery under the newest release of all. What
-    has been delivered never changes, so new runs whose init is taken are reported and left out,
-    or with ``refuse_overlap`` stop the release.
+    Each backtest with new runs extends its delivery of ``model``, or starts one. An earlier
+    release's output serves as input for that. The command line requires ``model``; a call without
+    it takes the newest release that the backtest has delivered, else the newest of all, and reports
+    each guess. What has been delivered never changes, so new runs whose init is taken are reported
+    and left out, or with ``refuse_overlap`` stop the release. If none is left, nothing is
+    published.
 
     Every stage is stored when it finishes. Run the job again with the same output and options,
-    and it carries on from the first unfinished stage. Returns one summary row per publication.
+    and it carries on from the first unfinished stage. Returns a summary row per backtest.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     settings = {
         "input": str(input_dir),
         "model": model,
+        "refuse_overlap": refuse_overlap,
         "window": [as_utc(start).isoformat(), as_utc(end).isoformat()],
         "weights": sorted(weights.items()),
         "max_gap_mins": max_gap_mins,
@@ -147,17 +163,28 @@ def release_backtest(
         blender = Blender(stage, weights, needs_value=True, max_gap_mins=max_gap_mins)
         return national_delivery(inputs, blender, start, end)
 
+    def delivered() -> DataFrame:
+        if inputs.has("deliveries"):
+            return inputs.table("deliveries")
+        return empty_table(spark, INPUT_TABLES["deliveries"])
+
+    def name(stage: Outputs) -> DataFrame:
+        chosen = pin(_series_to_extend(new, delivered(), inputs.table("model_releases"), model))
+        stage.findings("guessed_models", chosen.filter(F.col("model_choice") != "given"))
+        return chosen
+
     def extend(stage: Outputs) -> DataFrame:
-        series = _series_to_extend(new, inputs, model)
-        earlier = lookup(inputs.table("deliveries"), series, SERIES, "left_semi")
-        added = lookup(new, series, BACKTEST)
+        models = pin(series.select(*SERIES))
+        earlier = lookup(delivered(), models, SERIES, "left_semi")
+        added = lookup(new, models, BACKTEST)
         if refuse_overlap:
             return combine.concat_disjoint(earlier, added, SERIES)
         return combine.compile_runs(earlier, _not_yet_delivered(added, earlier, stage))
 
     new = stages.run("1_blend", blend)
-    delivery = stages.run("2_extend", extend)
-    gaps = stages.run("3_check_gaps", lambda stage: _check_gaps(delivery, stage))
-    scores = stages.run("4_score", lambda stage: _score(delivery, inputs, stage))
-    published = stages.run("5_publish", lambda _: _publish(delivery, inputs, outputs))
-    return _summary(published, delivery, gaps, scores)
+    series = stages.run("2_choose_models", name)
+    delivery = stages.run("3_extend", extend)
+    gaps = stages.run("4_check_gaps", lambda stage: _check_gaps(delivery, stage))
+    scores = stages.run("5_score", lambda stage: _score(delivery, inputs, stage))
+    published = stages.run("6_publish", lambda _: _publish(delivery, inputs, outputs))
+    return _summary(series, published, delivery, gaps, scores)

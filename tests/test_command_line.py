@@ -37,6 +37,15 @@ def test_options_are_typed():
     found = parse("assemble_cv_shards --input a --output b --years 2019 2020 --central-only")
     assert (found["years"], found["central_only"]) == ([2019, 2020], True)
     assert parse("gap_histogram --input a --conf b=c=d")["conf"] == [("b", "c=d")]
+    found = parse("compare_published_releases --input a --output b --names old=v=1,new=v=2")
+    assert found["names"] == {"old": "v=1", "new": "v=2"}
+    assert parse("inspect_worst_runs --input a --output b --inits 2022-03-01")["inits"] == [at()]
+
+
+def test_a_release_must_be_told_its_model():
+    assert parse("release_backtest --input a --output b --model m")["model"] == "m"
+    with pytest.raises(SystemExit):
+        parse("release_backtest --input a --output b")
 
 
 def test_a_job_that_writes_needs_an_output(capsys):

@@ -2,8 +2,8 @@
 
 import pytest
 
-from sunledger.plans import release
-from tests.support import at, cell, csv_rows, delivered, reading, write_tables
+from sunledger.plans import auditing, release, verifying
+from tests.support import at, cell, csv_rows, delivered, reading, rows_of, write_tables
 
 
 @pytest.fixture
@@ -36,15 +36,18 @@ def test_a_failed_release_resumes_and_extends_the_newest_delivery(
     monkeypatch.setattr(release, "national_delivery", fail)
     (summary,) = release.release_backtest(spark, folder, output, max_gap_mins=30).collect()
 
-    assert summary.model == "new"
+    assert (summary.model, summary.model_choice) == ("new", "newest delivered")
+    assert (summary.status, summary.left_out_rows) == ("published in part", 1)
     assert summary.published_name.startswith("forecast_v=10__")
     assert (summary.earlier_rows, summary.added_rows, summary.row_count) == (2, 1, 3)
     assert (summary.gaps, summary.missing_runs) == (1, 3)
     assert (summary.n, summary.mae) == (3, 4.0)
     assert [line[-1] for line in csv_rows(output / "published")[1:]] == ["12.0", "6.0", "16.0"]
-    assert csv_rows(output / "2_extend/reports")[1:] == [["1", "new", f"{at(30)}+00:00"]]
+    assert csv_rows(output / "3_extend/reports")[1:] == [["1", "new", f"{at(30)}+00:00"]]
     with pytest.raises(ValueError, match="was begun with"):
         release.release_backtest(spark, folder, output)
+    with pytest.raises(ValueError, match="was begun with"):
+        release.release_backtest(spark, folder, output, max_gap_mins=30, refuse_overlap=True)
 
 
 def test_an_unknown_model_is_refused(spark, folder):
@@ -56,3 +59,29 @@ def test_an_overlap_can_stop_the_release(spark, folder, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
         release.release_backtest(spark, folder, tmp_path / "out", refuse_overlap=True)
     assert not (tmp_path / "out/published").exists()
+
+
+def test_one_release_extends_the_one_before_and_the_result_is_scored(spark, tmp_path):
+    shared = write_tables(
+        tmp_path / "shared",
+        national_readings=[reading(at(minute), 10.0) for minute in (0, 30, 1440, 1470)],
+        model_releases=[("new", "10", "m", "2", None, None)],
+    )
+    first = write_tables(tmp_path / "runs1", run_cells=[cell(1, "day_ahead", at(), 30, 11.0)])
+    second = write_tables(tmp_path / "runs2", run_cells=[cell(2, "day_ahead", at(1440), 30, 15.0)])
+
+    def released(name, *folders):
+        summary = release.release_backtest(
+            spark, ",".join(map(str, [shared, *folders])), tmp_path / name, model="new"
+        )
+        return rows_of(summary, "status", "earlier_rows", "added_rows", "row_count")
+
+    assert released("one", first) == [("published", 0, 1, 1)]
+    assert released("two", second, tmp_path / "one") == [("published", 1, 1, 2)]
+    assert released("three", second, tmp_path / "two") == [("nothing new", 2, 0, None)]
+    assert csv_rows(tmp_path / "three/published") == []
+
+    per_year = auditing.rows_per_year(spark, tmp_path / "two/published")
+    assert rows_of(per_year) == [(1, "new", 2022, 2)]
+    scores = verifying.compare_published_releases(spark, f"{shared},{tmp_path}/one,{tmp_path}/two")
+    assert rows_of(scores, "end_date", "inits", "mae_0_8") == [(at(1440).date(), 2, 3)]
