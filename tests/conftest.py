@@ -1,9 +1,10 @@
-"""Spark sessions for the tests."""
+"""Spark sessions for the tests, and a way to run jobs on a few rows."""
 
 import pytest
 
 from sunledger.operators.joins import BROADCAST_SETTING
 from sunledger.session import build_session
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,18 @@ def harsh_spark(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(BROADCAST_SETTING, "0")
     return session
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """Store tables; then run any job on them for its sorted rows, rounded to nine decimals."""
+
+    def run(job, *columns, **options):
+        rows = rows_of(job(spark, str(tmp_path / "in"), **options), *columns)
+        return [tuple(round(x, 9) if isinstance(x, float) else x for x in row) for row in rows]
+
+    def store(**tables):
+        write_tables(tmp_path / "in", **tables)
+        return run
+
+    return store

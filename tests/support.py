@@ -2,9 +2,9 @@
 
 import csv
 import gzip
-import io
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +81,16 @@ def cell(
     return (file_id, 1, model, init, target, region, "forecast_mw", value)
 
 
+def run_row(run_id: int, model: str, init: datetime, horizon: int, value: float | None) -> tuple:
+    """A model's central forecast in backtest 1."""
+    return (run_id, 1, model, init, horizon, value, None, None)
+
+
+def lines_of(model: str, *texts: str) -> list[tuple]:
+    """The lines of a wide file in backtest 1."""
+    return [(1, model, line_no, text) for line_no, text in enumerate(texts)]
+
+
 def run_sql(input_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -129,6 +141,24 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain("formatted")
-    return printed.getvalue()
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(
+        table._jdf.queryExecution(), "formatted"
+    )
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of every frame that any thread writes or checkpoints inside the block."""
+    plans: list[str] = []
+
+    def recording(action):
+        def record_then_act(table, *arguments):
+            plans.append(plan_of(table))
+            return action(table, *arguments)
+
+        return record_then_act
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "write", property(recording(ClassicFrame.write.fget)))
+        patch.setattr(ClassicFrame, "checkpoint", recording(ClassicFrame.checkpoint))
+        yield plans

@@ -1,16 +1,17 @@
 """Every job that has a SQL statement must return exactly what the statement does."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from sunledger.catalogue import JOBS
 from sunledger.sql_statements import sql_statements
 from tests.awkward_data import write_awkward_tables
-from tests.support import assert_same_rows, plan_of, run_sql, sample_data
+from tests.support import assert_same_rows, plan_of, recorded_plans, run_sql, sample_data
 
 STATEMENTS = sql_statements()
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,13 @@ def settings(spark, harsh_spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, settings):
+def inner_plans():
+    with recorded_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, settings, inner_plans):
     """The selected jobs, started ahead of their tests; one small job alone leaves Spark idle."""
 
     def run(name, data):
@@ -50,4 +57,9 @@ def test_job_matches_its_statement(settings, results, name, data):
     assert expected.num_rows > 0
     plan, rows = results[name, data].result()
     assert_same_rows(rows, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not UNSCALABLE.search(plan)
+
+
+def test_the_plans_that_jobs_store_on_their_way_scale_too(results, inner_plans):
+    wait(results.values())
+    assert not [plan for plan in inner_plans if UNSCALABLE.search(plan)]

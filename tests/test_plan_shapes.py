@@ -6,10 +6,10 @@ import pytest
 
 from sunledger.operators import blend, hourly, wide
 from sunledger.operators.cube import select_region_quantiles
-from sunledger.plans import auditing, evaluating
+from sunledger.plans import auditing, cubes, evaluating, observing
 from sunledger.plans.inputs import Inputs
 from sunledger.schemas import BACKTEST, CREATED, DAY_AHEAD, INTRADAY, SERIES
-from tests.support import plan_of, sample_data
+from tests.support import plan_of, recorded_plans, sample_data
 
 
 def steps(plan, name):
@@ -50,5 +50,31 @@ def test_interpolation_reuses_the_partitioning_of_the_assembly(spark):
     assert steps(plan_of(interpolated), "Exchange") == steps(plan_of(assembled), "Exchange") == 2
 
 
+def scans_of(job, *arguments) -> list[tuple[str, str]]:
+    """The place and the columns of every Parquet scan in all that a job stores and returns."""
+    with recorded_plans() as plans:
+        plans.append(plan_of(job(*arguments)))
+    return re.findall(r"Location: (.*)\n(?:.*Filters: .*\n)*ReadSchema: (.*)", "".join(plans))
+
+
 def test_both_levels_of_the_gap_search_share_one_scan(spark):
-    assert steps(plan_of(auditing.gap_histogram(spark, sample_data())), "Scan parquet") == 0
+    assert len(scans_of(auditing.gap_histogram, spark, sample_data())) == 1
+
+
+def test_the_consistency_reports_share_their_scans(spark):
+    assert len(scans_of(auditing.delivery_consistency_report, spark, sample_data())) == 3
+
+
+def test_building_the_grid_and_reading_it_back_takes_four_scans(spark):
+    assert len(scans_of(observing.build_region_grid, spark, sample_data())) == 4
+
+
+@pytest.mark.parametrize("job", [cubes.resume_cube_compile, cubes.upsert_rerun_files])
+def test_a_cube_load_reads_values_twice_and_a_finished_one_only_file_names(spark, tmp_path, job):
+    def input_columns() -> list[str]:
+        scans = scans_of(job, spark, sample_data(), tmp_path)
+        return [columns for place, columns in scans if "run_cells" in place]
+
+    assert sum("hindcast" in columns for columns in input_columns()) == 2
+    (again,) = input_columns()
+    assert re.findall(r"(\w+):\w", again) == ["file_id", *SERIES, "init_time_utc"]
