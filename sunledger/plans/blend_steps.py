@@ -80,13 +80,16 @@ class Blender:
 
     def blend(self, aligned: DataFrame, unweighted: DataFrame) -> DataFrame:
         """Report missing values, blend, fill the zero horizon and drop rows without a value."""
-        missing = blend.missing_after_alignment(aligned, self.keys)
-        _, blended = run_together(
-            aligned.sparkSession,
-            lambda: self.outputs.reports(missing_before_blend=missing),
-            lambda: blend.blend_forecasts(aligned, self.keys, self.weights, unweighted),
-        )
-        return drop_empty_rows(blend.backfill_zero_horizon(blended, self.keys, self.max_gap_mins))
+
+        def report() -> None:
+            missing = blend.missing_after_alignment(aligned, self.keys)
+            self.outputs.reports(missing_before_blend=missing)
+
+        def filled() -> DataFrame:
+            blended = blend.blend_forecasts(aligned, self.keys, self.weights, unweighted)
+            return blend.backfill_zero_horizon(blended, self.keys, self.max_gap_mins)
+
+        return drop_empty_rows(run_together(aligned.sparkSession, report, filled)[1])
 
 
 def variant_runs(inputs: Inputs, outputs: Outputs) -> DataFrame:

@@ -9,6 +9,7 @@ from sunledger.operators import cube as cube_ops
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import SERIES
+from sunledger.session import run_together
 from sunledger.sources.cube_loads import GrowingCube
 from sunledger.sources.cubes import read_cube, write_cube
 from sunledger.sources.run_files import ingest_run_files
@@ -26,9 +27,9 @@ def compile_run_files(
     """
     outputs = Outputs(spark, input_dir, output_dir)
     cells, unreadable = ingest_run_files(Inputs(spark, input_dir).table("run_files"))
-    outputs.quarantine(unreadable)
-    write_cube(cells, outputs.path("cube"))
-    return read_cube(spark, outputs.path("cube")).drop("year_month")
+    path = outputs.path("cube")
+    run_together(spark, lambda: outputs.quarantine(unreadable), lambda: write_cube(cells, path))
+    return read_cube(spark, path).drop("year_month")
 
 
 def store_forecast_cube(

@@ -24,6 +24,7 @@ from sunledger.schemas import (
     REGION,
     SERIES,
 )
+from sunledger.session import run_together
 from sunledger.sources.publishing import publish_versioned
 from sunledger.workspace import pin
 
@@ -132,9 +133,13 @@ def format_wide_delivery(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     lines = inputs.table("wide_lines").filter(F.col("model") != HOURLY)
-    outputs.quarantine(wide.unreadable_init_lines(lines))
-    forecasts = wide.wide_to_forecasts(lines, SERIES)
-    formatted = delivery.format_delivery(forecasts, inputs.national_actuals(), SERIES)
+    _, forecasts, actuals = run_together(
+        spark,
+        lambda: outputs.quarantine(wide.unreadable_init_lines(lines)),
+        lambda: wide.wide_to_forecasts(lines, SERIES),
+        inputs.national_actuals,
+    )
+    formatted = delivery.format_delivery(forecasts, actuals, SERIES)
     return outputs.export("delivery", formatted, SERIES, DELIVERY_ORDER, "gzip")
 
 
@@ -185,8 +190,12 @@ def append_delivery_batches(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     accepted, overlaps = combine.split_disjoint(inputs.table("deliveries"), SERIES)
-    outputs.findings("series_refused_for_overlapping_inits", overlaps, logging.ERROR)
-    return outputs.csv("delivery", accepted, SERIES, DELIVERY_ORDER, "gzip")
+    _, written = run_together(
+        spark,
+        lambda: outputs.findings("series_refused_for_overlapping_inits", overlaps, logging.ERROR),
+        lambda: outputs.csv("delivery", accepted, SERIES, DELIVERY_ORDER, "gzip"),
+    )
+    return written
 
 
 def publish_versioned_deliveries(

@@ -11,6 +11,7 @@ from sunledger.operators.joins import side_by_side
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import END, REGION
+from sunledger.session import run_together
 from sunledger.sources.grids import read_grid, write_grid
 from sunledger.workspace import materialise, pin
 
@@ -65,10 +66,13 @@ def build_region_grid(
         statuses = side_by_side(statuses, expected, keys=REGION).fillna({"status": "unseeded"})
     statuses = pin(statuses)
     unusable = statuses.filter(~F.col("status").isin(*grid.USABLE_STATUSES))
-    outputs.findings("unusable_regions", unusable)
 
     filled = grid.build_region_grid(readings, outline, statuses, start, end)
-    write_grid(filled, outputs.path("grid.parquet"))
+    run_together(
+        spark,
+        lambda: outputs.findings("unusable_regions", unusable),
+        lambda: write_grid(filled, outputs.path("grid.parquet")),
+    )
     return read_grid(spark, outputs.path("grid.parquet"), filled.schema).drop("year_month")
 
 
