@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 
 from sunledger.llm import queries
+from sunledger.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.support import sample_rows
 from tests.support import rows_of, sample_data
@@ -109,3 +110,8 @@ def test_exact_duplicates(spark, texts):
         (key, groups[text][-1], len(groups[text]), key == groups[text][-1], digest(text.encode()))
         for key, text in texts.items()
     ]
+
+
+def test_a_job_runs_from_the_command_line(spark, texts, tmp_path):
+    main(["exact_duplicates", "--input", sample_data(), "--output", str(tmp_path / "groups")])
+    assert spark.read.parquet(str(tmp_path / "groups")).count() == len(texts)
