@@ -144,9 +144,11 @@ class Inputs:
             return [folder / "published"]
         return [folder] if folder.name == "published" or holds_publications(folder) else []
 
-    def published_folders(self) -> list[Location]:
-        """The input folders that hold published deliveries, or their ``published/``."""
-        roots = [root for folder in self._folders for root in self._publications_in(folder)]
+    def published_folders(self, or_any: bool = False) -> list[Location]:
+        """The folders with published deliveries; with ``or_any``, the other input folders too."""
+        roots = []
+        for folder in self._folders:
+            roots += self._publications_in(folder) or ([folder] if or_any else [])
         return self._found("published delivery", roots)
 
     def cube(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ def compare_published_releases(
     horizons, in which every horizon weighs the same. The error by horizon is reported.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    folders = inputs.published_folders()
+    folders = inputs.published_folders(or_any=bool(names))
     files = list_publications(spark, folders, names)
     needed = [*SERIES, CREATED, END, "generation_mw"]
     deliveries = materialise(read_publications(folders, files).select(*needed))

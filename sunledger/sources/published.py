@@ -18,7 +18,7 @@ from sunledger.sources.text_files import number_lines
 from sunledger.workspace import pin
 
 _FILE = ("folder_no", "backtest_id", "file_name")
-_STANDARD_NAME = r"(?:\A|/)(forecast_v=[^/]*)\.csv(?:\.gz)?\z"
+_STANDARD_START = "forecast_v="
 
 
 def holds_publications(folder: Location) -> bool:
@@ -26,7 +26,7 @@ def holds_publications(folder: Location) -> bool:
     names = folder.names()
     if names and names[0].startswith(("backtest_id=", "model=")):
         return holds_publications(folder / names[0])
-    return any(name.startswith("forecast_v=") for name in names)
+    return any(name.startswith(_STANDARD_START) for name in names)
 
 
 def _identify(files: DataFrame, root: Location, folder_no: int) -> DataFrame:
@@ -46,15 +46,14 @@ def _field(label: str) -> Column:
 
 
 def _candidates(spark: SparkSession, roots: Sequence[Location]) -> DataFrame:
-    """The files with standard names. Of a name's twins, gzip and then the later folder win."""
-    listings = [
-        spark.read.format("binaryFile").load(root.uri, **CSV_FILES).select("_metadata.file_path")
-        for root in roots
-    ]
-    files = stack(
-        *[_identify(listings[no].toDF("uri"), root, no) for no, root in enumerate(roots)]
-    ).filter(F.col("file_name").rlike(_STANDARD_NAME))
-    stem = F.regexp_extract("file_name", _STANDARD_NAME, 1)
+    """The CSV files under the roots. Of a name's twins, gzip and then the later folder win."""
+
+    def listing(folder_no: int, root: Location) -> DataFrame:
+        listed = spark.read.format("binaryFile").load(root.uri, **CSV_FILES)
+        return _identify(listed.select(F.col("_metadata.file_path").alias("uri")), root, folder_no)
+
+    files = stack(*[listing(*numbered) for numbered in enumerate(roots)])
+    stem = F.regexp_replace(F.substring_index("file_name", "/", -1), CSV_ENDING, "")
     in_model_folder = F.col("file_name").startswith("model=")
     model = _unescaped(F.regexp_extract("file_name", r"\Amodel=([^/]*)", 1))
     return (
@@ -80,14 +79,16 @@ def list_publications(
 ) -> DataFrame:
     """A row per published file: its series, ``batch_no``, and the version and dates in its name.
 
-    ``names`` picks files and gives them short model names; an absent one is a
-    ``FileNotFoundError``. Otherwise all are taken, under the model of their folder or else their
-    own name. A file whose dates lie within those of a longer one of its series has been extended by
-    it and is left out. The others are the series' batches, in order of their dates.
+    ``names`` picks files of any name and gives them short model names; an absent one is a
+    ``FileNotFoundError``. Otherwise all with a standard name are taken, under the model of their
+    folder or else that name. A file whose dates lie within those of a longer one of its series has
+    been extended by it and is left out. The others are the series' batches, in order of date.
     """
     files = _candidates(spark, roots)
     if names:
         files = _under_short_names(pin(files), names)
+    else:
+        files = files.filter(F.col("stem").startswith(_STANDARD_START))
     files = files.withColumns(
         {"forecast_version": _field("forecast_v")}
         | {date: _field(date).try_cast("date") for date in ("start_date", "end_date")}

@@ -105,3 +105,10 @@ def test_published_files_are_found_by_name_and_read_by_their_own_headers(spark,
     assert rows_of(scores, *columns) == [("10", "10", 1, 1, -2, None), ("9c", "9c", 2, 1, 3, None)]
     with pytest.raises(FileNotFoundError, match="forecast_v=11.csv.gz"):
         verifying.compare_published_releases(spark, folders, names={"next": "forecast_v=11"})
+
+
+def test_a_short_name_may_stand_for_a_file_without_a_standard_name(spark, tmp_path):
+    folder = write_tables(tmp_path, national_readings=[reading(at(30), 10.0)])
+    (tmp_path / "trial 3.csv").write_text(f"{CREATED},{END},generation_mw\n{at()},{at(30)},8\n")
+    scores = verifying.compare_published_releases(spark, folder, names={"new": "trial 3"})
+    assert rows_of(scores, "model", "forecast_version", "mae_0_36") == [("new", None, 2)]
