@@ -8,6 +8,7 @@ from sunledger.operators import combine, quality, spot_checks
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import DELIVERY_TIMES, END, PERIOD_MINS, SERIES, START
+from sunledger.session import run_together
 from sunledger.workspace import pin
 
 
@@ -34,16 +35,24 @@ def delivery_consistency_report(
 
     Returns one summary row per series; the detail behind it is written as reports.
     """
-    deliveries = _deliveries(spark, input_dir)
-    tallies = pin(quality.tally(deliveries, SERIES, ["creation_date", "horizon_mins"]))
-    Outputs(spark, input_dir, output_dir).reports(
-        rows_per_year=quality.rows_per_year(tallies, SERIES),
-        rows_and_capacity_per_day=_filled_days(tallies),
-        rows_per_horizon=quality.horizon_histogram(tallies, SERIES),
-        missing_per_column=quality.null_counts(tallies, SERIES),
-        unexpected_horizons=quality.unexpected_horizons(deliveries),
+    deliveries, outputs = _deliveries(spark, input_dir), Outputs(spark, input_dir, output_dir)
+
+    def report_tallies() -> None:
+        tallies = pin(quality.tally(deliveries, SERIES, ["creation_date", "horizon_mins"]))
+        outputs.reports(
+            rows_per_year=quality.rows_per_year(tallies, SERIES),
+            rows_and_capacity_per_day=_filled_days(tallies),
+            rows_per_horizon=quality.horizon_histogram(tallies, SERIES),
+            missing_per_column=quality.null_counts(tallies, SERIES),
+        )
+
+    summary, _, _ = run_together(
+        spark,
+        lambda: pin(quality.integrity_summary(deliveries, SERIES)),
+        lambda: outputs.reports(unexpected_horizons=quality.unexpected_horizons(deliveries)),
+        report_tallies,
     )
-    return quality.integrity_summary(deliveries, SERIES)
+    return summary
 
 
 def find_init_gaps(

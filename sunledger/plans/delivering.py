@@ -37,8 +37,12 @@ def national_pairs(cube: DataFrame) -> DataFrame:
 def national_delivery(inputs: Inputs, blender: Blender, start: Moment, end: Moment) -> DataFrame:
     """The blended national delivery of the raw runs made from ``start`` until before ``end``."""
     months, all_runs = national_pairs(inputs.cube(start, end)), national_pairs(inputs.cube())
-    actuals = inputs.national_actuals()
-    return delivery.format_delivery(blender.within(months, start, end, all_runs), actuals, BACKTEST)
+    blended, actuals = run_together(
+        months.sparkSession,
+        lambda: blender.within(months, start, end, all_runs),
+        inputs.national_actuals,
+    )
+    return delivery.format_delivery(blended, actuals, BACKTEST)
 
 
 def _actuals_at_inits(readings: DataFrame, runs: DataFrame) -> DataFrame:

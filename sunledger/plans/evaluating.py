@@ -17,6 +17,7 @@ from sunledger.operators.forecasts import strip_quantiles
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, CREATED, DAY_AHEAD, END, INTRADAY, SERIES
+from sunledger.session import run_together
 from sunledger.workspace import materialise, pin
 
 # From when the newer models can be compared with the older ones.
@@ -48,12 +49,19 @@ def compare_models(
     """
     inputs = Inputs(spark, input_dir)
     deliveries = inputs.table("deliveries")
-    if common_inits:
-        runs, common = _shared_runs(deliveries)
-        counts = combine.init_counts(runs, common, BACKTEST)
-        Outputs(spark, input_dir, output_dir).reports(common_inits=counts)
-        deliveries = combine.restrict_common_inits(deliveries, common, BACKTEST)
-    return _by_horizon(scoring.filter_min_target(deliveries, min_end), inputs)
+    if not common_inits:
+        return _by_horizon(scoring.filter_min_target(deliveries, min_end), inputs)
+    runs, common = _shared_runs(deliveries)
+    outputs = Outputs(spark, input_dir, output_dir)
+
+    def scores() -> DataFrame:
+        shared = combine.restrict_common_inits(deliveries, common, BACKTEST)
+        return _by_horizon(scoring.filter_min_target(shared, min_end), inputs)
+
+    def report() -> None:
+        outputs.reports(common_inits=combine.init_counts(runs, common, BACKTEST))
+
+    return run_together(spark, scores, report)[0]
 
 
 def compare_models_since(

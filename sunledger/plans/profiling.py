@@ -39,8 +39,13 @@ def _grid_report(grid: DataFrame, include_national: bool, outputs: Outputs) -> D
         lambda: pin(grid_profile.region_totals(grid)),
         lambda: pin(grid_profile.total_by_time(grid)),
     )
-    _report_leaders(_require_rows(regions, "regional readings"), times, include_national, outputs)
-    return grid_profile.grid_overview(regions, times)
+    _require_rows(regions, "regional readings")
+    overview, _ = run_together(
+        grid.sparkSession,
+        lambda: pin(grid_profile.grid_overview(regions, times)),
+        lambda: _report_leaders(regions, times, include_national, outputs),
+    )
+    return overview
 
 
 def _report_leaders(
@@ -64,16 +69,21 @@ def national_generation_report(
     landed = _require_rows(Inputs(spark, input_dir).table("national_readings"), "national readings")
     valid = latest_readings(landed, keys=()).withColumn("gsp_id", F.lit(NATIONAL_GSP_ID))
     readings = materialise(valid.drop("updated_gmt"))
-    yearly = series_profile.yearly_energy(readings, REGION)
-    Outputs(spark, input_dir, output_dir).reports(
-        summary_statistics=series_profile.describe_series(readings, REGION),
-        yearly_energy=series_profile.energy_changes(yearly, REGION),
-    )
-    overview = series_profile.series_overview(readings)
-    extremes = series_profile.series_extremes(readings, REGION).drop(*REGION)
-    return side_by_side(overview, extremes).select(
-        "first_start", "last_end", "periods", "annual_growth", *extremes.columns, "daylight_hours"
-    )
+
+    def report() -> None:
+        yearly = series_profile.yearly_energy(readings, REGION)
+        Outputs(spark, input_dir, output_dir).reports(
+            summary_statistics=series_profile.describe_series(readings, REGION),
+            yearly_energy=series_profile.energy_changes(yearly, REGION),
+        )
+
+    def summary() -> DataFrame:
+        extremes = series_profile.series_extremes(readings, REGION).drop(*REGION)
+        figures = side_by_side(series_profile.series_overview(readings), extremes)
+        coverage = ["first_start", "last_end", "periods", "annual_growth"]
+        return pin(figures.select(*coverage, *extremes.columns, "daylight_hours"))
+
+    return run_together(spark, summary, report)[0]
 
 
 def regional_generation_report(
