@@ -1,13 +1,17 @@
 """Near-duplicate vectors by random-hyperplane hashing and exact cosines.
 
 Equal vectors are first reduced to one. In each of several tables a vector's bucket is the pattern
-of its signs on a few hyperplanes. A task compares a bucket, or one tile of a crowded bucket, by a
-matrix product. A pair counts only in the first table in which it meets, so tasks report link counts
-and a spanning forest, and the pairs themselves never leave a task.
+of its signs on a few hyperplanes. A bucket is one tile, or one per pair of its chunks if it is
+crowded. Only a sketch of 256 more signs travels to every tile; the vector follows to those in which
+another sketch is close enough. There a matrix product gives the exact cosines. A pair counts only
+in the first table in which it meets, so tasks report link counts and a spanning forest, and the
+pairs themselves never leave a task.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +19,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import offsets_of
+from sunledger.llm.batches import cut_bytes, flat_bytes
 from sunledger.llm.components import connected_components
-from sunledger.llm.frames import skewed_join
+from sunledger.llm.frames import skewed_join, with_fields
 from sunledger.operators.joins import lookup
 from sunledger.workspace import materialise
 
 _MIN_PLANES = 6
 _VECTORS_PER_BUCKET = 256
+_SKETCH_BITS = 256
+# The part of the allowed misses that may be due to the sketches and not to the tables.
+_SKETCH_SHARE = 0.01
 _BUCKET = ["label", "dimensions", "table", "signs"]
+_TILE = [*_BUCKET, "low", "high"]
+
+
+class Hyperplanes(NamedTuple):
+    """Random planes in several tables. Any task can draw the same ones from the seed."""
+
+    planes: int
+    tables: int
+    seed: int
+
+    def signs(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """Table by table, each vector's signs on the planes as one number."""
+        random = np.random.default_rng(self.seed)
+        for _ in range(self.tables):
+            above = units @ random.standard_normal((units.shape[1], self.planes)) > 0
+            yield above @ (1 << np.arange(self.planes))
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's signs on further planes, packed into bytes."""
+        random = np.random.default_rng([self.seed, 1])
+        return np.packbits(units @ random.standard_normal((units.shape[1], _SKETCH_BITS)) > 0, 1)
 
 
 def hashing_plan(vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -37,6 +65,16 @@ def hashing_plan(vectors: int, threshold: float, miss_rate: float) -> tuple[int,
     return planes, math.ceil(math.log(miss_rate) / math.log(apart)) if apart else 1
 
 
+def sketch_radius(threshold: float, miss_rate: float) -> int:
+    """The sketch bits in which a pair at the threshold differs, in all but ``miss_rate`` cases."""
+    flip, tail = math.acos(threshold) / math.pi, 0.0
+    for bits in range(_SKETCH_BITS, 0, -1):
+        tail += math.comb(_SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (_SKETCH_BITS - bits)
+        if tail > miss_rate:
+            return bits
+    return 0
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -60,9 +98,12 @@ def near_duplicate_vectors(
     distinct = materialise(distinct.withColumn("dimensions", F.size("embedding")))
 
     largest = distinct.groupBy("label", "dimensions").count().agg(F.max("count")).first()[0]
-    planes, tables = hashing_plan(largest or 0, threshold, miss_rate)
-    hashed = distinct.withColumn("signature", _signature(planes, tables, seed))
-    found = materialise(_compare(_tiles(hashed, tile_rows), threshold))
+    plan = hashing_plan(largest or 0, threshold, miss_rate * (1 - _SKETCH_SHARE))
+    hyperplanes = Hyperplanes(*plan, seed)
+    tiles = _tiles(with_fields(distinct, _hashes(hyperplanes)), tile_rows)
+    plausible = _plausible(tiles, sketch_radius(threshold, miss_rate * _SKETCH_SHARE))
+    vectors = distinct.select("fingerprint", "node", "copies", "embedding")
+    found = materialise(_compare(plausible.join(vectors, "fingerprint"), hyperplanes, threshold))
 
     links = found.groupBy("fingerprint").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "root"))
@@ -90,34 +131,32 @@ def _fingerprint() -> Column:
     return F.when(usable, F.unhex(F.concat(*[F.lpad(half, 16, "0") for half in halves])))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     # Scaling by the largest component first keeps the squares within range.
-    scaled = _matrix(vectors).astype(np.float64)
+    scaled = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
     scaled /= np.abs(scaled).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _signature(planes: int, tables: int, seed: int) -> Column:
-    """Per table, the signs of the vector on its planes as one number."""
+def _hashes(hyperplanes: Hyperplanes) -> Column:
+    """A vector's ``signature``, which holds its signs in each table, and its ``sketch``."""
 
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            signatures = np.zeros((len(vectors), tables), np.int64)
+            signatures = np.zeros((len(vectors), hyperplanes.tables), np.int64)
+            sketches = np.zeros((len(vectors), _SKETCH_BITS // 8), np.uint8)
             lengths = pc.list_value_length(vectors).to_numpy()
             for dimensions in np.unique(lengths):
                 chosen = lengths == dimensions
-                units, random = _unit_vectors(vectors.filter(chosen)), np.random.default_rng(seed)
-                for table in range(tables):
-                    above = units @ random.standard_normal((dimensions, planes)) > 0
-                    signatures[chosen, table] = above @ (1 << np.arange(planes))
-            offsets = offsets_of(np.full(len(vectors), tables))
-            yield pa.ListArray.from_arrays(offsets, signatures.ravel())
+                units = _unit_vectors(vectors.filter(chosen))
+                signatures[chosen] = np.column_stack(list(hyperplanes.signs(units)))
+                sketches[chosen] = hyperplanes.sketches(units)
+            rows = np.arange(len(vectors) + 1)
+            signature = pa.ListArray.from_arrays(rows * hyperplanes.tables, signatures.ravel())
+            sketch = cut_bytes(sketches.ravel(), rows * sketches.shape[1])
+            yield pa.StructArray.from_arrays([signature, sketch], ["signature", "sketch"])
 
-    return F.arrow_udf(sign, "array<long>")("embedding")
+    return F.arrow_udf(sign, "signature array<long>, sketch binary")("embedding")
 
 
 def _tiles(hashed: DataFrame, tile_rows: int) -> DataFrame:
@@ -126,30 +165,47 @@ def _tiles(hashed: DataFrame, tile_rows: int) -> DataFrame:
     sizes = bucketed.groupBy(_BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("chunks"))
     bucketed = lookup(bucketed, sizes.filter(F.col("chunks") > 1), _BUCKET, "left")
     chunks = F.coalesce("chunks", F.lit(1))
-    return bucketed.select(
+    chunked = bucketed.select(
         *_BUCKET,
         "fingerprint",
-        "node",
-        "copies",
-        "embedding",
-        F.slice("signature", 1, F.col("table")).alias("earlier_signs"),
+        "sketch",
         F.pmod(F.xxhash64("fingerprint"), chunks).alias("chunk"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("partner"),
-    ).withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+    )
+    ends = {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
+    return chunked.withColumns(ends).drop("partner")
+
+
+def _close_pairs(tile: pa.Table, points: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows, one from each chunk of the tile, whose dot product reaches ``least``."""
+    chunk, low, high = tile["chunk"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    rows, columns = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
+    close = points[rows] @ points[columns].T >= least
+    left, right = np.nonzero(np.triu(close, 1) if low == high else close)
+    return rows[left], columns[right]
+
+
+def _plausible(tiles: DataFrame, radius: int) -> DataFrame:
+    """The rows of each tile whose sketch is within ``radius`` bits of another one there."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        packed, _ = flat_bytes(tile["sketch"].combine_chunks())
+        signs = 2 * np.unpackbits(packed).reshape(len(tile), -1).astype(np.float32) - 1
+        pairs = _close_pairs(tile, signs, _SKETCH_BITS - 2 * radius)
+        return tile.drop_columns("sketch").take(np.union1d(*pairs))
+
+    return tiles.groupBy(_TILE).applyInArrow(screen, tiles.drop("sketch").schema)
 
 
-def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+def _compare(tiles: DataFrame, hyperplanes: Hyperplanes, threshold: float) -> DataFrame:
     """Per vector and tile with links: how many, and the smallest node that they reach there."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        units, chunk = _unit_vectors(tile["embedding"]), tile["chunk"].to_numpy()
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        rows, columns = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
-        close = units[rows] @ units[columns].T >= threshold
-        left, right = np.nonzero(np.triu(close, 1) if low == high else close)
-        left, right = rows[left], columns[right]
-        for signs in _matrix(tile["earlier_signs"]).T:
+        units = _unit_vectors(tile["embedding"])
+        left, right = _close_pairs(tile, units, threshold)
+        earlier = islice(hyperplanes.signs(units), tile["table"][0].as_py())
+        while len(left) and (signs := next(earlier, None)) is not None:
             first_meeting = signs[left] != signs[right]
             left, right = left[first_meeting], right[first_meeting]
 
@@ -162,7 +218,7 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
 
     node = tiles.schema["node"].dataType.simpleString()
     result = f"fingerprint binary, node {node}, root {node}, links long"
-    return tiles.groupBy(*_BUCKET, "low", "high").applyInArrow(compare, result)
+    return tiles.groupBy(_TILE).applyInArrow(compare, result)
 
 
 def _first_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from sunledger.llm.embedding_dedup import hashing_plan, near_duplicate_vectors
+from sunledger.llm.embedding_dedup import hashing_plan, near_duplicate_vectors, sketch_radius
 from tests.llm import brute_force
 from tests.llm.support import with_clashes
 from tests.support import NAN, frame, rows_of
@@ -54,3 +54,9 @@ def test_the_miss_rate_holds_at_every_size(vectors):
     planes, tables = hashing_plan(vectors, 0.93, 1e-5)
     assert (1 - 0.8801**planes) ** tables < 1.1e-5
     assert vectors / 2**planes <= 256
+
+
+def test_the_sketch_radius_misses_as_rarely_as_asked():
+    flipped = np.random.default_rng(0).binomial(256, math.acos(0.93) / math.pi, 200_000)
+    radius = sketch_radius(0.93, 0.01)
+    assert (flipped > radius).mean() <= 0.01 < (flipped > radius - 1).mean()
