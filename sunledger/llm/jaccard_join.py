@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from sunledger.llm.batches import map_slices
-from sunledger.llm.bloom import rows_with_keys, rows_without_keys
+from sunledger.llm.bloom import BloomFilter, rows_with_keys, rows_without_keys
 from sunledger.llm.components import connected_components
 from sunledger.llm.count_tree import similar_classes
 from sunledger.llm.frames import skewed_join
@@ -190,7 +190,8 @@ def _links(sets: DataFrame, members: DataFrame, percent: int, chunk_rows: int) -
     crowded = within.filter(F.col("chunks") > 1)
     if crowded.filter(~F.col("core")).isEmpty():
         return links
-    across = _join_tiles(_remaining_tiles(crowded, chunk_rows), sets, percent)
+    needed, _ = BloomFilter.of_keys(crowded, "tag").split(sets, "tag")
+    across = _join_tiles(_remaining_tiles(crowded, chunk_rows), needed, percent)
     return links.union(across.select("node", "root"))
 
 
