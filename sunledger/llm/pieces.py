@@ -1,5 +1,6 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
+import struct
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, chain
@@ -16,6 +17,8 @@ from sunledger.llm.frames import clean_text
 
 _ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
+# A tokenizer that cannot be applied word by word gives itself away on this text.
+_PROBE = "It's  A\nTokenisation, of version2: Done!"
 
 
 def _load(definition: str) -> Tokenizer:
@@ -36,20 +39,52 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array(packed, pa.binary())
 
 
+def _fold(texts: pa.Array) -> pa.Array:
+    """Make fewer distinct words: lower A-Z, and part a-z from a following digit or stop.
+
+    A capital before a non-ASCII character stays, as an accent may compose with only one case.
+    """
+    data, offsets = flat_bytes(texts)
+    folded, _ = flat_bytes(pc.ascii_lower(texts))
+    data = np.where(np.roll(data, -1) < 0x80, folded, data)
+    is_letter, is_stop = ((data >= ord(low)) & (data <= ord(high)) for low, high in ("az", "!@"))
+    cuts = 1 + np.flatnonzero(is_letter[:-1] & is_stop[1:])
+    spaced = cut_bytes(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+    return spaced.cast(pa.string())
+
+
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
-    """Encodes each distinct word once. A space, made a token, parts the words of one call."""
+    """Encodes each distinct word once.
+
+    Words of a-z alone go straight to the model. The others pass through the whole tokenizer, many
+    in one call, parted by a space that has been made a token.
+    """
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-    space = tokenizer.token_to_id(" ")
+    space, tokenize = tokenizer.token_to_id(" "), tokenizer.model.tokenize
 
-    def encode_words(words: list[str]) -> np.ndarray:
+    def encode_plain(word: str) -> bytes:
+        ids = [token.id for token in tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_others(words: list[str]) -> np.ndarray:
         calls = [" ".join(some) + " " for some in batched(words, _WORDS_PER_CALL)]
         ids = np.fromiter(chain.from_iterable(_ids(tokenizer, calls)), _ID)
         ends = np.flatnonzero(ids == space) - np.arange(len(words))
         return cut_bytes(ids[ids != space], np.append(0, ends)).to_numpy(zero_copy_only=False)
 
+    def encode_words(words: list[str]) -> list[bytes]:
+        others = [w for w in words if not (w.isascii() and w.isalpha() and w.islower())]
+        encoded = dict(zip(others, encode_others(others), strict=True))
+        return [encoded[word] if word in encoded else encode_plain(word) for word in words]
+
     cache = WordCache(encode_words)
 
     def encode(texts: pa.Array) -> pa.Array:
+        # Special tokens count only as they are written, so folding could make or break one.
+        lowered = flat_bytes(texts)[0].tobytes().lower()
+        if not any(token.encode().lower() in lowered for token in special):
+            texts = _fold(texts)
         words = pc.ascii_split_whitespace(texts)
         return cache.translate(words.values, words.offsets.to_numpy())
 
@@ -84,10 +119,13 @@ def cut_into_pieces(
     ``capacity`` ids is cut, into full pieces and a rest. A null or empty text is one piece that
     holds the end id. Every row gives its own pieces, whether its id is null or repeated.
 
-    ``by_word`` is several times faster. It is right for tokenizers that drop white space and
-    never look across it.
+    ``by_word`` is several times faster. It is for tokenizers that lower the case, drop white space
+    and encode each run of letters on its own; others are refused with a ``ValueError``.
     """
-    definition = Path(tokenizer_file).read_text("utf-8")
+    definition, probe = Path(tokenizer_file).read_text("utf-8"), pa.array([_PROBE])
+    tried = _load(definition)
+    if by_word and _encode_whole(tried, probe) != _word_encoder(tried)(probe):
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _load(definition)

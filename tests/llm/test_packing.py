@@ -65,6 +65,22 @@ def test_pieces_hold_the_ids_of_the_library(spark, by_word):
     ]
 
 
+@pytest.mark.parametrize("special", [[], ["<|endoftext|>", "<|ENDOFTEXT|>"]])
+def test_word_by_word_gives_the_same_ids_on_dense_mixtures(spark, special):
+    parts = [*"aJjIEsStd''  \n.,!=<@[1é\u030c\u0307\u0338\u05b0\u00a0\x1c", "'ll", "'RE", *special]
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
+    assert rows_of(cut(documents(spark, texts), 999), "doc_id", "token_ids") == [
+        (key, brute_force.packed(*brute_force.pieces(text, 999))) for key, text in enumerate(texts)
+    ]
+
+
+def test_a_tokenizer_that_keeps_case_and_spaces_is_not_applied_word_by_word(spark):
+    tokenizer = brute_force.tokenizer_file("byte_bpe_50k.json")
+    with pytest.raises(ValueError, match="word by word"):
+        cut_into_pieces(documents(spark, []), tokenizer, 8, by_word=True)
+
+
 def test_sequences_join_the_ids_of_their_pieces(spark):
     texts = ["a b", "c d e f"]
     short, long = (brute_force.pieces(text, 8)[0] for text in texts)
