@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.columns import copy_separator
 from sunledger.session import shuffle_partitions
-from sunledger.workspace import pin, pinned_bytes
+from sunledger.workspace import pin, pin_measured, pinned_bytes
 
 BROADCAST_SETTING = "spark.sunledger.broadcastBytes"
 
@@ -37,7 +37,7 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     task's share are spread over salts. ``how`` is ``inner``, ``left``, ``left_semi`` or
     ``left_anti``.
     """
-    summary = pin(summary)
+    summary = pin_measured(summary)
     if pinned_bytes(summary) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(summary), list(on) or F.lit(True), how)
 

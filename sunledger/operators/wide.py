@@ -24,7 +24,7 @@ from sunledger.operators.joins import lookup
 from sunledger.operators.text_tables import data_lines, header_lines, line_fields, pick_fields
 from sunledger.schemas import QUANTILES, SERIES
 from sunledger.session import spread
-from sunledger.workspace import pin
+from sunledger.workspace import pin, pin_measured
 
 _SPELLING_BITS = 20
 
@@ -187,7 +187,7 @@ def pivot_to_wide(
     Absent and null cells are left empty.
     """
     quantiles = quantiles_of(forecasts)
-    layouts = pin(order_wide_columns(forecasts, keys, keep_empty))
+    layouts = pin_measured(order_wide_columns(forecasts, keys, keep_empty))
 
     def names(quantile: str) -> Column:
         def name(horizon: Column) -> Column:

@@ -15,7 +15,7 @@ from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, INTRADAY, INTRADAY_NOSAT
 from sunledger.session import run_together
-from sunledger.workspace import materialise, pin, pinned_bytes
+from sunledger.workspace import materialise, pin_measured, pinned_bytes
 
 # The init window of the current backtest.
 WINDOW_START = "2019-01-01 00:00"
@@ -71,7 +71,9 @@ class Blender:
         that are not wanted are read only if the wanted ones leave some horizon in doubt.
         """
         stored = materialise(blend.align_models(paired.filter(wanted), self.keys))
-        doubts = pin(blend.unweighted_horizons(stored, self.keys, self.weights, self.needs_value))
+        doubts = pin_measured(
+            blend.unweighted_horizons(stored, self.keys, self.weights, self.needs_value)
+        )
         if not pinned_bytes(doubts):
             return stored, doubts
         others = (paired if all_runs is None else all_runs).filter(~wanted)

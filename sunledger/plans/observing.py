@@ -13,7 +13,7 @@ from sunledger.plans.outputs import Outputs
 from sunledger.schemas import END, REGION
 from sunledger.session import run_together
 from sunledger.sources.grids import read_grid, write_grid
-from sunledger.workspace import materialise, pin
+from sunledger.workspace import materialise, pin, pin_measured
 
 # A table without readings has no time range. Any will do, as no region gets rows.
 _ANY_TIME = "1970-01-01"
@@ -64,7 +64,7 @@ def build_region_grid(
     if expected_regions:
         expected = spark.createDataFrame([(region,) for region in expected_regions], "gsp_id long")
         statuses = side_by_side(statuses, expected, keys=REGION).fillna({"status": "unseeded"})
-    statuses = pin(statuses)
+    statuses = pin_measured(statuses)
     unusable = statuses.filter(~F.col("status").isin(*grid.USABLE_STATUSES))
 
     filled = grid.build_region_grid(readings, outline, statuses, start, end)

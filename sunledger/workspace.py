@@ -20,7 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folders of the open ``temporary_workspace`` blocks, innermost last.
 _temporary_folders: list[str] = []
-# The size of each frame that ``pin`` has returned.
+# The size of each frame that ``pin_measured`` has returned.
 _pinned_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -71,19 +71,23 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once, as a reliable checkpoint; for few rows that beats a table."""
+    shared_folder(summary.sparkSession)
+    # Renewing the columns lets Spark tell them from those of the frame that was summarised.
+    return summary.toDF(*summary.columns).checkpoint()
+
+
+def pin_measured(summary: DataFrame) -> DataFrame:
+    """Like ``pin``, and take the size on the way. A frame that it has returned is left as it is."""
     if summary in _pinned_bytes:
         return summary
-    shared_folder(summary.sparkSession)
     size, row_bytes = Observation(), " + ".join(map(_value_bytes, summary.schema))
-    measured = summary.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
-    # Renewing the columns lets Spark tell them from those of the frame that was summarised.
-    pinned = measured.toDF(*summary.columns).checkpoint()
+    pinned = pin(summary.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
     _pinned_bytes[pinned] = size.get["bytes"]
     return pinned
 
 
 def pinned_bytes(summary: DataFrame) -> int:
-    """About how much memory the result of ``pin`` takes. It was measured on the way, so is free."""
+    """About how much memory a result of ``pin_measured`` takes."""
     return _pinned_bytes[summary]
 
 
