@@ -16,7 +16,8 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _NARROW_ROW_BYTES = 64
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library may send to every executor for one join."""
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
@@ -25,7 +26,7 @@ def broadcast_if_few(narrow: DataFrame, at_most_rows: int) -> DataFrame:
 
     Beyond the limit it is marked for a sort-merge join, which spills and has no size limit.
     """
-    fits = at_most_rows * _NARROW_ROW_BYTES <= _broadcast_limit(narrow.sparkSession)
+    fits = at_most_rows * _NARROW_ROW_BYTES <= broadcast_limit(narrow.sparkSession)
     return narrow.hint("broadcast" if fits else "merge")
 
 
@@ -38,7 +39,7 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     ``left_anti``.
     """
     summary = pin_measured(summary)
-    if pinned_bytes(summary) <= _broadcast_limit(rows.sparkSession):
+    if pinned_bytes(summary) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(summary), list(on) or F.lit(True), how)
 
     key = F.xxhash64(F.lit(0), *[F.col(name).cast(rows.schema[name].dataType) for name in on])
