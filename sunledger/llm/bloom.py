@@ -2,8 +2,8 @@
 
 A key falls into one 64-bit word and sets three of its fifteen 4-bit lanes. Adding the masks of a
 word counts the keys per lane, so one aggregate with map-side combining tells which lanes were hit
-twice. Only words with a lane set are stored. They are folded into at most ``MAX_WORDS`` rows, which
-bounds the broadcast; a fuller filter has more false positives but never a false negative.
+twice. Only words with a lane set are stored. They are folded into as many rows as the session's
+broadcast limit allows; a fuller filter has more false positives but never a false negative.
 """
 
 import operator
@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.frames import unused_name
+from sunledger.operators.joins import broadcast_limit
 
-MAX_WORDS = 1 << 21
+# What a stored word takes in the broadcast.
+BYTES_PER_WORD = 32
 
 _PROBES = 3
 _LANES_PER_PROBE = 5
@@ -41,10 +43,10 @@ def _mask(key: str) -> Column:
     return reduce(operator.add, map(bit, range(_PROBES)))
 
 
-def _fold(word: Column, mask: Column) -> tuple[Column, Column]:
+def _fold(word: Column, mask: Column, max_words: int) -> tuple[Column, Column]:
     """The stored word and bits. Words that share a row take turns among a lane's four bits."""
-    turn = F.floor(word / MAX_WORDS) % _LANE_BITS
-    return word % MAX_WORDS, _shifted(mask, turn)
+    turn = F.floor(word / max_words) % _LANE_BITS
+    return word % max_words, _shifted(mask, turn)
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,7 @@ class BloomFilter:
 
     words: DataFrame
     width: int
+    max_words: int
 
     @classmethod
     def of_keys(cls, rows: DataFrame, key: str) -> "BloomFilter":
@@ -72,18 +75,19 @@ class BloomFilter:
     @classmethod
     def _build(cls, rows: DataFrame, key: str, lanes: Column) -> "BloomFilter":
         width = max(1, _WORDS_PER_KEY * rows.count())
+        max_words = max(1, broadcast_limit(rows.sparkSession) // BYTES_PER_WORD)
         probes = rows.select(_word(key, width).alias("word"), _mask(key).alias("mask"))
         words = probes.groupBy("word").agg(lanes.alias("bits"))
         words = words.filter(F.bit_count("bits") >= _PROBES)
-        if width > MAX_WORDS:
-            word, bits = _fold(F.col("word"), F.col("bits"))
+        if width > max_words:
+            word, bits = _fold(F.col("word"), F.col("bits"), max_words)
             words = words.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-        return cls(words, width)
+        return cls(words, width, max_words)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Without a shuffle: the rows whose key may be in the set, and those whose key is not."""
         slot, stored = unused_name(rows, "bloom_word"), unused_name(rows, "bloom_bits")
-        word, mask = _fold(_word(key, self.width), _mask(key))
+        word, mask = _fold(_word(key, self.width), _mask(key), self.max_words)
         probed = rows.join(F.broadcast(self.words.toDF(slot, stored)), word == F.col(slot), "left")
         hit = F.coalesce(stored, F.lit(0)).bitwiseAND(mask) == mask
         return probed.filter(hit).drop(slot, stored), probed.filter(~hit).drop(slot, stored)

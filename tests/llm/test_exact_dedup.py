@@ -5,13 +5,19 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.llm import bloom
-from sunledger.llm.bloom import BloomFilter, rows_with_keys, rows_without_keys
+from sunledger.llm.bloom import BYTES_PER_WORD, BloomFilter, rows_with_keys, rows_without_keys
 from sunledger.llm.exact_dedup import drop_exact_copies, exact_copies
+from sunledger.operators.joins import BROADCAST_SETTING
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 from tests.support import frame, plan_of, rows_of
 
 
+def with_room_for(spark, words: int):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, words * BYTES_PER_WORD)
+    return session
+
+
 def test_the_largest_id_of_equal_texts_stays_and_null_equals_empty(spark):
     docs = documents(spark, ["a", "A", "a", None, "", "a "])
     found = exact_copies(with_clashes(docs, "digest", "keep_id"))
@@ -51,11 +57,9 @@ def test_no_python_runs_on_the_executors(spark):
         assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("max_words, most_false_hits", [(bloom.MAX_WORDS, 300), (7, 10_000)])
-def test_the_filter_finds_groups_of_every_size_even_when_folded(
-    spark, monkeypatch, max_words, most_false_hits
-):
-    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+@pytest.mark.parametrize("max_words, most_false_hits", [(1 << 21, 300), (7, 10_000)])
+def test_the_filter_finds_groups_of_every_size_even_when_folded(spark, max_words, most_false_hits):
+    spark = with_room_for(spark, max_words)
     repeated = spark.range(2, 300).select(F.explode(F.expr("array_repeat(-id, int(id))")))
     keys = spark.range(10_000).union(repeated)
     suspects, unique = BloomFilter.of_repeats(keys, "id").split(keys, "id")
@@ -64,8 +68,17 @@ def test_the_filter_finds_groups_of_every_size_even_when_folded(
     assert BloomFilter.of_repeats(keys, "id").words.count() <= max_words
 
 
-def test_gated_joins_are_exact_with_a_saturated_filter(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+def test_a_higher_broadcast_limit_keeps_more_rows_out_of_the_shuffle(spark):
+    def false_hits(words: int) -> int:
+        session = with_room_for(spark, words)
+        keys = BloomFilter.of_keys(session.range(-5000, 0), "id")
+        return keys.split(session.range(10_000), "id")[0].count()
+
+    assert false_hits(50) > 9000 and false_hits(2500) < 200
+
+
+def test_gated_joins_are_exact_with_a_saturated_filter(spark):
+    spark = with_room_for(spark, 1)
     rows, keys = spark.range(200), spark.range(0, 200, 2)
     assert rows_of(rows_with_keys(rows, keys, "id")) == rows_of(keys)
     assert rows_of(rows_without_keys(rows, keys, "id")) == rows_of(spark.range(1, 200, 2))
