@@ -28,13 +28,15 @@ KNOWN_SENTENCES = {
     "lgpl-3": _UNDER + f"(?:gnu )?(?:lesser general public license |lgpl ?){_GNU_VERSION}3",
     "gpl": _UNDER + f"(?:gnu )?(?:general public license |gpl ?){_GNU_VERSION}([123])",
     "any-gpl": _UNDER + "(?:gnu )?(?:general public license|gpl)",
-    "or-later": "or (?:at your option )?any later version",
-    "mpl": r"(?:subject to the terms of|under) the mozilla public license (?:version |v ?)?2\.0",
+    "or-later": "or (?:(?:at your option )?any later version|later license)",
+    "mpl": "(?:subject to the terms of|under) (?:the )?(?:mozilla public license|mpl) "
+    r"(?:version |v ?)?2\.0",
     "cc": _UNDER + f"cc {_CC_TERMS}",
     "cc0": _UNDER + "cc ?(?:0|zero)",
     "mit": _UNDER + "mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
+    "isc": _UNDER + "isc license",
     "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any "
     "purpose with or without fee is hereby granted",
     "bsd": _UNDER + "bsd ([234]) clause",
@@ -43,13 +45,17 @@ KNOWN_SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce",
     "bsd-advertising": "all advertising materials mentioning features or use of this software",
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
-    "unlicense": "this is free and unencumbered software released into the public domain",
+    "unlicense": _UNDER + "unlicense",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "as-is": "(?:the|this) software is provided (?:by [a-z0-9 ]{1,200} )?as is",
     "reserved": "all rights reserved",
 }
 
-# Every known sentence has one of these, so a text or sentence without any is skipped.
-_CUES = ("under", "later", "permission", "redistribution", "software", "mozilla", "reserved")
+# Every known sentence or tag has one of these, so a text or sentence without any is skipped.
+_CUES = ("under", "later", "permission", "redistribution", "software", "terms", "reserved", "spdx")
+
+# A licence in an SPDX tag: the first one, or one that is joined to the previous match.
+_TAGGED = r"(?:spdx-license-identifier:|\G(?!^)[ )]+(?:or|and)\b)[ \t(]*([\w.+-]+)(?: with \S+)?"
 
 # Spellings that mean the same, and the one that the normal form uses.
 _SPELLINGS = {
@@ -90,6 +96,7 @@ RULES = (
     Rule("MIT", "permissive", "reserved? mit-grant mit-notice as-is?"),
     Rule("MIT", "permissive", "mit"),
     Rule("ISC", "permissive", "isc-grant as-is?"),
+    Rule("ISC", "permissive", "isc"),
     Rule("Apache-2.0", "permissive", "apache"),
     Rule("AGPL-3.0-or-later", "copyleft", "agpl or-later"),
     Rule("AGPL-3.0", "copyleft", "agpl"),
@@ -105,6 +112,7 @@ RULES = (
     Rule("CC-$1", "copyleft", "cc=BY-SA[^>]*"),
     Rule("CC-$1", "permissive", "cc=BY[^>]*"),
     Rule("CC0-1.0", "public-domain", "cc0"),
+    Rule("Unlicense", "public-domain", "unlicense-grant"),
     Rule("Unlicense", "public-domain", "unlicense"),
     Rule("All-Rights-Reserved", "proprietary", "reserved"),
 )
@@ -117,7 +125,9 @@ def scan_licenses(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     - ``license_category``: the most restrictive of their ``CATEGORIES``; null without a licence.
     - ``unmatched_sentences``: known sentences that completed no rule, for a person to look at.
 
-    A null or empty text has empty lists. Rows are judged one by one, so repeats get equal results.
+    An ``SPDX-License-Identifier`` tag states each licence in it, be they joined by AND or by OR.
+    A null or empty text has empty lists. Rows are judged one by one, so repeats get equal results
+    and an empty table stays empty. Columns that already have these names are replaced.
     """
     text = F.lower(clean_text("text"))
     identifiers = once(text, lambda lowered: F.when(_has_cue(lowered), _identifiers(lowered)))
@@ -130,8 +140,10 @@ def _has_cue(lowered: Column) -> Column:
 
 
 def _normal_form(sentence: Column) -> Column:
-    """Words and version numbers, with single spaces for everything between them."""
-    words = F.regexp_replace(sentence, r"(?<![0-9])\.|\.(?![0-9])", " ")
+    """Words and version numbers, with single spaces between them and SPDX tags spelt out."""
+    words = F.regexp_replace(sentence, _TAGGED, " licensed under $1 license ")
+    words = F.regexp_replace(words, r"(gpl-[0-9.]+)\+", "$1 or later")
+    words = F.regexp_replace(words, r"(?<![0-9])\.|\.(?![0-9])", " ")
     words = F.regexp_replace(words, r"[^\p{L}0-9.]+", " ")
     for spelling, usual in _SPELLINGS.items():
         words = F.regexp_replace(words, spelling, usual)

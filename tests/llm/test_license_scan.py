@@ -54,6 +54,25 @@ def test_rules_need_their_sentences_in_a_row_and_the_longer_notice_wins(spark):
     assert scanned(spark, list(cases)) == list(cases.values())
 
 
+def test_spdx_tags(spark):
+    cases = {
+        "MIT": (["MIT"], "permissive"),
+        "ISC */": (["ISC"], "permissive"),
+        "Unlicense": (["Unlicense"], "public-domain"),
+        "MPL-2.0": (["MPL-2.0"], "copyleft"),
+        "GPL-3.0-only": (["GPL-3.0"], "copyleft"),
+        "LGPL-2.1+": (["LGPL-2.1-or-later"], "copyleft"),
+        "MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
+        "AGPL-3.0-or-later AND CC-BY-NC-4.0": (["AGPL-3.0-or-later", "CC-BY-NC-4.0"], "restricted"),
+        "((GPL-2.0 WITH An-exception) OR BSD-3-Clause)": (["GPL-2.0", "BSD-3-Clause"], "copyleft"),
+        "ISC\nand MIT is a university": (["ISC"], "permissive"),
+        "LicenseRef-Other": ([], None),
+    }
+    texts = [f"// SPDX-License-Identifier: {tag}\nint main();" for tag in cases]
+    assert scanned(spark, texts) == [(*found, []) for found in cases.values()]
+    assert scanned(spark, [" or MIT, under Python 3 or later"]) == [([], None, [])]
+
+
 def test_several_notices_in_a_very_long_text(spark):
     mit = "Released under the MIT License. "
     text = mit + "Licensed under CC BY-ND 4.0. " + "Some words. " * 50_000 + mit
