@@ -116,7 +116,8 @@ def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     ``token_ends`` holds the byte offset in the text at which each token ends, so any run of tokens
     can be traced to its source. There are no special tokens. A null or empty text has no tokens,
-    invalid UTF-8 is read as U+FFFD, and repeated rows get equal ids.
+    invalid UTF-8 is read as U+FFFD, and repeated rows get equal ids. Columns that already have
+    these names are replaced, and an empty table stays empty.
     """
     pretokeniser, merger = Pretokeniser(), PairMerger(ranks)
     widths = np.array([len(token or b"") for token in _tokens_by_id(ranks)])

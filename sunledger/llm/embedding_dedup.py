@@ -89,6 +89,7 @@ def near_duplicate_vectors(
     A row links with nothing if its id, label or vector is null, or if the vector is zero or has a
     null or non-finite component. Repeated rows link with each other, and rows that share an id are
     one node of the graph. No task compares more than about ``tile_rows`` by ``tile_rows`` vectors.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     rows = embeddings.select("vec_id", "label", "embedding", _fingerprint().alias("fingerprint"))
     usable = rows.filter(F.col("fingerprint").isNotNull())

@@ -22,7 +22,8 @@ def _digest() -> Column:
 def exact_copies(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
-    ``kept`` says that the row has the id that stays, so repeats of that very row all show it.
+    ``kept`` says that the row has the id that stays, so repeats of that very row all show it. The
+    digest covers the whole text, however long. Other columns are ignored.
     """
     digests = materialise(docs.select("doc_id", _digest()))
     suspects, unique = BloomFilter.of_repeats(digests, "digest").split(digests, "digest")

@@ -50,7 +50,8 @@ def near_duplicate_classes(
     least ``percent``. ``component_id`` is the smallest id that links lead to. A text that is null
     or has no word links with nothing, and so does a row with a null id. Rows that share an id are
     one node of the graph. No task holds more than about two chunks of ``chunk_rows`` sets at a
-    time.
+    time. Texts of any length are read whole, other columns are ignored, and an empty table gives an
+    empty result.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")

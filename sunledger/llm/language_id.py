@@ -210,7 +210,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     The score runs from 0 to 1. A prediction is ambiguous if it leads the runner-up by less than
     ``min_lead``; a tie goes to the first label in order. A text that is null or has no letter is
     ``und`` with score 0, as is every text if the model knows no language. Repeats get equal
-    results.
+    results. Columns that already have these names are replaced, and an empty table stays empty.
     """
     return with_fields(docs, _prediction(model, min_lead))
 

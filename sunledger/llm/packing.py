@@ -93,7 +93,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Every row gets
     a place of its own, repeated rows and null ids too. A length outside 1 to ``capacity`` is an
-    error. Other columns are shuffled along, so drop those that are not needed first.
+    error. Other columns are shuffled along, so drop those that are not needed first; those that
+    already have the two names are replaced. Pieces of equal length are placed in an order fixed by
+    their ids and the number of shuffle partitions. An empty table has no sequences.
     """
     spark = pieces.sparkSession
     # The salt spreads a common length, such as that of all full pieces, over the tasks.

@@ -117,7 +117,8 @@ def cut_into_pieces(
 
     A document is the ids of its whole ``text`` and then ``end_id``. Only one of more than
     ``capacity`` ids is cut, into full pieces and a rest. A null or empty text is one piece that
-    holds the end id. Every row gives its own pieces, whether its id is null or repeated.
+    holds the end id. Every row gives its own pieces, whether its id is null or repeated. Other
+    columns are ignored, and an empty table has no pieces.
 
     ``by_word`` is several times faster. It is for tokenizers that lower the case, drop white space
     and encode each run of letters on its own; others are refused with a ``ValueError``.

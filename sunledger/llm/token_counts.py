@@ -98,7 +98,8 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
 
     Words are cut at white space, and every punctuation mark or symbol is a word of its own. Case
     matters and words may have any length. A word that cannot be covered is one unknown token. A
-    null or empty text counts zero, and repeated rows get equal counts.
+    null or empty text counts zero, and repeated rows get equal counts. Columns that already have
+    these names are replaced, and an empty table stays empty.
     """
 
     def counted(chunks: list[str]) -> Iterator[bytes]:

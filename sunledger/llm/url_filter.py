@@ -38,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     own. An empty or null rule host or path fits all; a rule without a verdict is ignored. The
     longest host and path together win, then the longer host, then block over allow. Where no rule
     fits, ``rule`` is null and the verdict is ``default``. Ids may be null or repeated, and either
-    table may be empty.
+    table may be empty. Addresses of any length are compared whole; other columns are ignored.
     """
     rules = materialise(_canonical_rules(rules))
     url = clean_text("url")
