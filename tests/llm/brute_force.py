@@ -1,6 +1,7 @@
 """Slow, plain versions of the corpus operators, which share no code with them."""
 
 import base64
+import math
 import os
 import re
 import string
@@ -137,3 +138,67 @@ def greedy_pieces(word: str, beginnings: set[str], continuations: set[str]) -> i
             return 0
         word, count = word[max(map(len, fitting)) :], count + 1
     return count
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    shorter, longer = sorted((one, other), key=len)
+    if len(shorter) == len(longer):
+        return sum(a != b for a, b in zip(one, other)) == 1
+    shared = len(os.path.commonprefix([one, other]))
+    return shorter[shared:] == longer[shared + 1 :]
+
+
+def variant_groups(counts: dict[str, int]) -> list[tuple]:
+    """(word, form, root, n, n_near, form_n), from comparing every word with every other."""
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 2 * counts[word] else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, forms[word], root(word), counts[word], len(near[word]), counts.get(forms[word]))
+        for word in sorted(counts)
+    ]
+
+
+def overlap(text: str | None, items: list[tuple], min_words: int = 10, percent: int = 100) -> tuple:
+    """The number of words of a text, the places of those that are hit, and the ids that hit."""
+    words, hit, ids = terms(text), set(), set()
+    for item_id, item in items:
+        own = terms(item)
+        width = min(min_words, -(-percent * len(own) // 100))
+        windows = {tuple(own[first : first + width]) for first in range(len(own) - width + 1)}
+        for first in range(len(words) if own else 0):
+            if tuple(words[first : first + width]) in windows:
+                hit.update(range(first, first + width))
+                ids.add(item_id)
+    return len(words), sorted(hit), sorted(map(str, ids - {None}))
+
+
+def rankings(docs: list[tuple], items: list[tuple], top: int = 10) -> list[tuple]:
+    """(item_id, rank, doc_id, score), from scoring every document for every item."""
+    bags = [(key, bag) for key, text in docs if (bag := Counter(terms(text)))]
+    total, held = sum(bag.total() for _, bag in bags), Counter(t for _, bag in bags for t in bag)
+
+    def score(bag: Counter, wanted: list[str]) -> int:
+        norm = 8 * (25 + 75 * bag.total() * len(bags) // total)
+        return sum(
+            math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * held[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + norm))
+            for term in wanted
+        )
+
+    ranked = []
+    for item_id, text in dict.fromkeys(items):
+        scores = sorted((-score(bag, terms(text)), key) for key, bag in bags if key is not None)
+        best = enumerate(scores[:top], 1)
+        ranked += [(item_id, rank, key, -negated) for rank, (negated, key) in best if negated]
+    return ranked

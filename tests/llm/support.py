@@ -28,6 +28,10 @@ def documents(spark: SparkSession, texts: list | dict) -> DataFrame:
     return frame(spark, "doc_id long, text string", list(rows))
 
 
+def benchmark(spark: SparkSession, items: list[tuple]) -> DataFrame:
+    return frame(spark, "item_id long, text string", items)
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns under names that an operator uses itself, and one with a dot in its name."""
     return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in (*names, "a.b")])
