@@ -1,5 +1,6 @@
 """Running NumPy code on Arrow batches inside tasks, in bounded memory."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -7,8 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -24,6 +25,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 SliceFunction = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
 
+class _WithCode:
+    """Unpickles as the value that it wraps. Unlike a task, a broadcast does not carry classes."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size that may hold objects of this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def slice_bounds(values: pa.Array) -> list[slice]:
     """Cut strings or bytes into runs of about ``SLICE_BYTES``. A single value is never cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
