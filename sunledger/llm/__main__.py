@@ -19,6 +19,10 @@ JOBS = (
     queries.word_piece_counts,
     queries.bpe_round_trip,
     queries.packed_sequences,
+    queries.spelling_groups,
+    queries.benchmark_overlap,
+    queries.decontaminated_documents,
+    queries.benchmark_matches,
 )
 
 

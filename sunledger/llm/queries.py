@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from sunledger.llm.decontamination import find_contamination, remove_contamination
 from sunledger.llm.embedding_dedup import near_duplicate_vectors
 from sunledger.llm.exact_dedup import exact_copies
 from sunledger.llm.jaccard_join import near_duplicate_classes
 from sunledger.llm.language_id import identify_languages, train_language_model
+from sunledger.llm.lexical_search import rank_documents
 from sunledger.llm.license_scan import scan_licenses
 from sunledger.llm.packing import pack_pieces
 from sunledger.llm.pieces import cut_into_pieces
 from sunledger.llm.secret_scan import SHAPES, find_secrets
+from sunledger.llm.spelling_variants import count_words, group_variants, word_occurrences
 from sunledger.llm.token_counts import count_tokens, read_word_pieces
 from sunledger.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from sunledger.session import spread
@@ -31,7 +34,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
-    """Open ``documents``, ``pages`` or ``embeddings``."""
+    """Open ``documents``, ``pages``, ``embeddings`` or ``benchmark``."""
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
@@ -136,3 +139,33 @@ def bpe_round_trip(
 def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents with identical text, and keep the largest id of each group."""
     return exact_copies(read_corpus_table(spark, input_dir))
+
+
+def spelling_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the words of the documents under spellings that are at least twice as frequent."""
+    return group_variants(count_words(word_occurrences(_texts(spark, input_dir))))
+
+
+def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document: its words that lie in ten-word runs of benchmark items, and those items."""
+    items = read_corpus_table(spark, input_dir, "benchmark")
+    return find_contamination(_texts(spark, input_dir), items, min_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def decontaminated_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut benchmark passages out of the documents, and drop those that are mostly such passages."""
+    items = read_corpus_table(spark, input_dir, "benchmark")
+    return remove_contamination(spread(read_corpus_table(spark, input_dir)), items)
+
+
+def benchmark_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    items = read_corpus_table(spark, input_dir, "benchmark")
+    return rank_documents(_texts(spark, input_dir), items, top=10, k1_tenths=8, b_percent=75)

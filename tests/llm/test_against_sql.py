@@ -17,6 +17,9 @@ STATEMENTS = {
     queries.exact_duplicates: sql_statements.EXACT_DUPLICATES_SQL,
     queries.shingle_duplicates: sql_statements.SHINGLE_DUPLICATES_SQL,
     queries.embedding_duplicates: sql_statements.EMBEDDING_DUPLICATES_SQL,
+    queries.spelling_groups: sql_statements.SPELLING_GROUPS_SQL,
+    queries.benchmark_overlap: sql_statements.BENCHMARK_OVERLAP_SQL,
+    queries.benchmark_matches: sql_statements.BENCHMARK_MATCHES_SQL,
 }
 
 
@@ -33,9 +36,16 @@ def awkward_documents() -> pa.Table:
     texts = [edited(words(80, 1), seed % 5, seed) for seed in range(40)]
     texts += [words(200, 2)[start : start + 80] for start in range(0, 120, 9)]
     texts = [" ".join(text) for text in texts] + ODD_TEXTS * 2 + ["One two", " one\vTWO"]
+    texts += ["Colour colour COLOUR color " * 3, "Élève élève-élèves×2 " * 3]
     return pa.table({"doc_id": range(len(texts)), "text": texts})
 
 
+def awkward_benchmark() -> pa.Table:
+    texts = [" ".join(words(80, 1)[start : start + 25]) for start in range(0, 60, 5)]
+    texts += [*ODD_TEXTS, "one, two", "ONE TWO", "two", " ".join(words(200, 2)[70:79])]
+    return pa.table({"item_id": range(len(texts)), "text": texts})
+
+
 def awkward_embeddings() -> pa.Table:
     random = np.random.default_rng(3)
     centres = np.repeat(random.standard_normal((20, 16)), 6, axis=0)
@@ -58,13 +68,14 @@ def folder(request, tmp_path_factory) -> Path:
     pq.write_table(awkward_pages(), made / "pages.parquet")
     pq.write_table(awkward_documents(), made / "documents.parquet")
     pq.write_table(awkward_embeddings(), made / "embeddings.parquet")
+    pq.write_table(awkward_benchmark(), made / "benchmark.parquet")
     return made
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_a_job_matches_its_sql(spark, folder, job):
     with duckdb.connect() as connection:
-        for name in ("pages", "documents", "embeddings"):
+        for name in ("pages", "documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         expected = connection.sql(STATEMENTS[job]).to_arrow_table()
     assert_same_rows(job(spark, str(folder)).toArrow(), expected)
