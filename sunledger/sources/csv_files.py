@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.functions.columns import copy_separator
+from sunledger.operators.ranges import even_ranges
 from sunledger.schemas import TEXT
+from sunledger.session import shuffle_partitions
+
+LEAST_ROWS_PER_TASK = 10_000
 
 _FORMAT = {
     "header": True,
@@ -33,9 +37,20 @@ def decode_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def sort_forecasts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Order rows for writing. Ranges of equal size go to the tasks, however uneven the series."""
-    return rows.orderBy(*keys, *[F.col(name).asc_nulls_last() for name in order], copy_separator())
+def sort_forecasts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Order each series for writing. Ranges of equal size go to the tasks, however uneven they are.
+
+    ``counts`` gives the ``row_count`` of every series at each value of the first ``order`` column.
+    Without it, the rows are computed one more time, to sample the bounds of the ranges.
+    """
+    in_order = [*keys, *[F.col(name).asc_nulls_last() for name in order]]
+    if counts is None:
+        return rows.orderBy(*in_order, copy_separator())
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranged, tasks = even_ranges(rows, counts, keys, order, tasks, LEAST_ROWS_PER_TASK)
+    return ranged.repartitionById(tasks, "range_no").drop("range_no").sortWithinPartitions(in_order)
 
 
 def write_csv(
@@ -44,15 +59,19 @@ def write_csv(
     keys: Sequence[str] = (),
     order: Sequence[str] = (),
     compression: str = "none",
+    counts: DataFrame | None = None,
+    append: bool = False,
 ) -> None:
     """Write a folder per value of ``keys``. Its parts, taken by name, follow ``order``.
 
-    Every part has a header, and times carry their UTC offset.
+    Every part has a header, and times carry their UTC offset. For ``counts``, see
+    ``sort_forecasts``. An existing path is an error, unless ``append`` adds folders to it.
     """
     rows = encode_keys(rows, keys)
     if order:
-        rows = sort_forecasts(rows, keys, order)
-    rows.write.partitionBy(*keys).options(**_FORMAT, compression=compression).csv(path)
+        rows = sort_forecasts(rows, keys, order, counts and encode_keys(counts, keys))
+    writer = rows.write.mode("append" if append else "error").partitionBy(*keys)
+    writer.options(**_FORMAT, compression=compression).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:

@@ -118,6 +118,17 @@ def csv_rows(folder: Path) -> list[list[str]]:
     return rows
 
 
+def written_files(folder: Path) -> dict[str, int]:
+    """When each visible file under a folder was last written, by its path below the folder."""
+    files = (path for path in folder.rglob("[!._]*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+def fail(*_: object) -> None:
+    """A stand-in for any step at which a job is interrupted."""
+    raise OSError("made-up failure")
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {name: table[name] for name in table.column_names if table[name].type != pa.float64()}
     rounded = {name: pc.round(table[name], 8) for name in table.column_names if name not in exact}
