@@ -83,6 +83,10 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def touch(self) -> None:
+        """Create an empty file, which on any store appears whole or not at all."""
+        self._files.create(self._path, False).close()
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""
         if target.exists():
