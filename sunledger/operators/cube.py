@@ -59,11 +59,16 @@ def cube_to_forecasts(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pivot_quantiles(stack_cells(cube), keys, order="file_id")
 
 
+def central_cells(cube: DataFrame) -> DataFrame:
+    """The cells of all regions that hold a central forecast."""
+    central = select_region_quantiles(cube, gsp_ids=None, quantiles=["pred"])
+    return central.filter(F.col("hindcast").isNotNull())
+
+
 def central_forecasts(cube: DataFrame) -> DataFrame:
     """Every region's central forecast, ``pred``, once per run and horizon, with its ``target``."""
     return (
-        select_region_quantiles(cube, gsp_ids=None, quantiles=["pred"])
-        .filter(F.col("hindcast").isNotNull())
+        central_cells(cube)
         .groupBy(*SERIES, "gsp_id", "init_time", "horizon_mins")
         .agg(F.min_by("hindcast", "file_id").alias("pred"))
         .withColumn("target", add_minutes("init_time", "horizon_mins"))

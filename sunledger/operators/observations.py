@@ -43,7 +43,12 @@ def latest_readings(readings: DataFrame, keys: Sequence[str] = REGION) -> DataFr
 
 def normalise_actuals(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Landed readings as observed periods with a start and an end."""
-    return latest_readings(readings, keys).select(
+    return as_periods(latest_readings(readings, keys), keys)
+
+
+def as_periods(valid: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Like ``normalise_actuals``, for readings that are the valid ones already."""
+    return valid.select(
         *keys,
         add_minutes("datetime_gmt", -PERIOD_MINS).alias(START),
         F.col("datetime_gmt").alias(END),
