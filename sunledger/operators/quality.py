@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.times import date_of, horizon_hours, horizon_mins, minutes_between
+from sunledger.functions.times import (
+    date_of,
+    horizon_hours,
+    horizon_mins,
+    minutes_between,
+    week_index,
+)
 from sunledger.operators.series import with_next
 from sunledger.schemas import CREATED, DELIVERY_COLUMNS, DELIVERY_TIMES, END, PERIOD_MINS, START
 
@@ -30,6 +36,41 @@ def find_gaps(
     )
 
 
+def unbroken_stretches(
+    stretches: DataFrame, keys: Sequence[str] = (), cadence_mins: int = PERIOD_MINS
+) -> DataFrame:
+    """Merge stretches of runs, from ``init_time`` to ``last_init_time``, that have no gap between.
+
+    A single run needs no ``last_init_time``. Stretches are merged within a week only, so that no
+    task takes a whole series. The order, grouping and repetition of the input do not matter.
+    """
+    last = F.coalesce("last_init_time", "init_time").alias("last_init_time")
+    week = Window.partitionBy(*keys, "week").orderBy("init_time", "last_init_time")
+    reach = F.max("last_init_time").over(week.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.count_if(minutes_between("reach", "init_time") > cadence_mins).over(week)
+    return (
+        stretches.select(*keys, "init_time", last)
+        .distinct()
+        .withColumn("week", week_index("init_time"))
+        .withColumn("reach", reach)
+        .withColumn("stretch", breaks)
+        .groupBy(*keys, "week", "stretch")
+        .agg(F.min("init_time").alias("init_time"), F.max("last_init_time").alias("last_init_time"))
+        .drop("week", "stretch")
+    )
+
+
+def gaps_between(stretches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """From the last init of each of the ``unbroken_stretches`` to the first of the next, if any."""
+    following = F.col("next.init_time")
+    return with_next(stretches, keys, "init_time", ["init_time"]).select(
+        *keys,
+        F.col("last_init_time").alias("init_time"),
+        following.alias("next_init_time"),
+        minutes_between("last_init_time", following).alias("gap_mins"),
+    )
+
+
 def gap_histogram(gaps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """How many ``gaps`` there are of each length."""
     measured = gaps.filter(F.col("gap_mins").isNotNull())

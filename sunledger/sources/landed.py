@@ -25,6 +25,7 @@ from sunledger.sources.text_files import number_lines
 
 CSV_ENDING = r"\.csv(\.gz)?\z"
 CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
+RUN_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{npz,nc}"}
 
 _FILE = ("backtest_id", "file_name")
 _TIE_BITS = 21
@@ -110,29 +111,39 @@ def read_cv_shards(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_header(lines, headers, _FILE, schema).select(*INPUT_TABLES["shard_rows"].names)
 
 
-def read_run_files(spark: SparkSession, path: str, pattern: str = "*.{npz,nc}") -> DataFrame:
-    """Per-run array files, undecoded, from a folder per model.
+def _with_series(files: DataFrame, root: Location) -> DataFrame:
+    model = F.when(F.array_size("names") > 1, F.col("names")[0]).otherwise(root.name)
+    named = with_backtest(files, "file_path", root).withColumn("model", model)
+    return named.select(*INPUT_TABLES["run_files"].names)
+
+
+def as_run_files(scan: DataFrame, root: Location) -> DataFrame:
+    """A scan or a stream of the binary files under ``root`` as the table ``run_files``.
 
     ``file_id`` rises with a file's modification time, so that a rerun outranks the original. A
     hash of the path in its low bits parts the files of one run that landed in the same millisecond.
     It depends on the file alone, so it needs no shuffle and stays the same as more files land.
     """
-    root = Location(spark, path)
-    reader = spark.read.format("binaryFile")
     file_path = F.col("_metadata.file_path")
     tie_break = F.pmod(F.xxhash64(path_names(file_path, root.depth)), F.lit(1 << _TIE_BITS))
-    scan = reader.load(path, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+    files = scan.select(
         (F.shiftleft(F.unix_millis("modificationTime"), _TIE_BITS) + tie_break).alias("file_id"),
         file_path.alias("file_path"),
         F.col("content").alias("file_bytes"),
     )
+    return _with_series(files, root)
 
-    # A scan skips files of length 0. They are taken from its listing, to be quarantined later.
-    names = path_names(F.col("file_path"), 0).alias("names")
-    listed = listed_files(scan).select("file_path", names)
-    empty = listed.join(scan.select(names), "names", "left_anti")
 
-    files = stack(scan, empty.select("file_path"))
-    model = F.when(F.array_size("names") > 1, F.col("names")[0]).otherwise(root.name)
-    named = with_backtest(files, "file_path", root).withColumn("model", model)
-    return named.select(*INPUT_TABLES["run_files"].names)
+def empty_run_files(scan: DataFrame, root: Location) -> DataFrame:
+    """The files of length 0 that a binary scan lists but skips, as ``run_files`` without an id."""
+    listed = listed_files(scan).select("*", path_names(F.col("file_path"), 0).alias("names"))
+    scanned = scan.select(path_names(F.col("_metadata.file_path"), 0).alias("names"))
+    nulls = {"file_id": F.lit(None).cast("long"), "file_bytes": F.lit(None).cast("binary")}
+    return _with_series(listed.join(scanned, "names", "left_anti").withColumns(nulls), root)
+
+
+def read_run_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """Per-run array files, undecoded, from a folder per model. Empty ones are included."""
+    root, options = Location(spark, path), {"pathGlobFilter": pattern} if pattern else {}
+    scan = spark.read.format("binaryFile").load(path, **RUN_FILES | options)
+    return stack(as_run_files(scan, root), empty_run_files(scan, root))

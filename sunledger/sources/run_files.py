@@ -25,6 +25,8 @@ Decoder = Callable[[bytes], Mapping[str, np.ndarray]]
 AXES = {"init_time_utc": "M", "target_datetime_utc": "M", "gsp_id": "iu", "output_label": "US"}
 
 _FILE = {"file_id": LONG, "backtest_id": LONG, "model": TEXT, "file_path": TEXT}
+UNREADABLE = layout(**_FILE, reason=TEXT)
+EMPTY_FILE = "the file is empty"
 _DECODED = layout(
     **_FILE,
     reason=TEXT,
@@ -105,7 +107,7 @@ def _blocks(file: dict, decode: Decoder | None) -> Iterator[dict]:
     try:
         content = file.pop("file_bytes")
         if not content:
-            raise ValueError("the file is empty")
+            raise ValueError(EMPTY_FILE)
         run = _checked(decode(content))
     except (ImportError, MemoryError):
         # These are faults of the executor. The file may be sound, so the task must fail.
@@ -159,5 +161,5 @@ def ingest_run_files(
     work = partial(shipped(_decode_files), decode, to_arrow_schema(_DECODED))
     decoded = materialise(spread(files, "file_id").mapInArrow(work, _DECODED))
     is_readable = F.col("reason").isNull()
-    unreadable = decoded.filter(~is_readable).select(*_FILE, "reason")
+    unreadable = decoded.filter(~is_readable).select(*UNREADABLE.names)
     return _cells(decoded.filter(is_readable)), unreadable

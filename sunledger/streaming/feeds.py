@@ -5,13 +5,15 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sunledger.files import Location
 from sunledger.operators.joins import stack
-from sunledger.plans.inputs import Inputs
+from sunledger.plans.inputs import Inputs, input_folders
 from sunledger.schemas import INPUT_TABLES
-from sunledger.sources.tables import check_schema, conform
+from sunledger.sources.landed import RUN_FILES, as_run_files, empty_run_files, path_names
+from sunledger.sources.tables import check_schema, conform, empty_table
 
 _MAX_BATCH_BYTES = 256 << 30
 # By default Spark ignores a file that was written a week before the newest one it has seen.
@@ -43,13 +45,44 @@ def open_feed(
     files = _listing(spark, sources)
     _refuse_changes(files, Location(spark, f"{work_dir}/{name}"))
 
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
     schema = StructType([field for field in INPUT_TABLES[name] if field.name not in unused])
-    reader = spark.readStream.schema(schema).options(
+    reader = _reader(files, batches).schema(schema)
+    return stack(*[conform(reader.parquet(_stream_path(source)), schema) for source in sources])
+
+
+def open_run_feed(
+    spark: SparkSession, input_dir: str, work_dir: str, batches: int
+) -> tuple[DataFrame, DataFrame]:
+    """The undecoded run files of every input folder as one stream, and the empty ones as a table.
+
+    A folder holds them as ``run_files.parquet`` or else in ``runs/``. The rules are those of
+    ``open_feed``, so a file must land whole: write it under another ending, then rename it.
+    """
+    folders = {folder.uri: folder for folder in input_folders(spark, input_dir)}.values()
+    others = [folder for folder in folders if not (folder / "run_files.parquet").exists()]
+    roots = list(filter(Location.exists, [folder / "runs" for folder in others]))
+    streams, empty = [], [empty_table(spark, INPUT_TABLES["run_files"])]
+    if len(others) < len(folders) or not roots:
+        streams.append(open_feed(spark, input_dir, "run_files", work_dir, batches))
+    for root in roots:
+        scan = spark.read.format("binaryFile").load(root.uri, **RUN_FILES)
+        empty.append(empty_run_files(scan, root))
+        sized = scan.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
+        path = F.array_join(path_names(F.col("file_path"), 0), "/")
+        files = stack(sized, empty[-1].select("file_path")).withColumn("file_path", path)
+        files = files.toDF("path", "length", "modified").fillna(0)
+        _refuse_changes(files, Location(spark, f"{work_dir}/runs"))
+        reader = _reader(scan, batches).format("binaryFile").schema(scan.schema)
+        streams.append(as_run_files(reader.load(root.uri, **RUN_FILES), root))
+    return stack(*streams), stack(*empty)
+
+
+def _reader(files: DataFrame, batches: int) -> DataStreamReader:
+    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    return files.sparkSession.readStream.options(
         maxFileAge=_NO_FILE_IS_TOO_OLD,
         maxBytesPerTrigger=min(total_bytes // batches + 1, _MAX_BATCH_BYTES),
     )
-    return stack(*[conform(reader.parquet(_stream_path(source)), schema) for source in sources])
 
 
 def _stream_path(source: Location) -> str:
@@ -89,10 +122,20 @@ def follow(
 
     After a failure ``absorb`` may see a batch again, so it must be idempotent.
     """
+    follow_numbered(stream, checkpoint, lambda batch, _: absorb(batch), output_mode)
+
+
+def follow_numbered(
+    stream: DataFrame,
+    checkpoint: str,
+    absorb: Callable[[DataFrame, int], object],
+    output_mode: str = "append",
+) -> None:
+    """Like ``follow``, with each batch's number. A batch that is seen again keeps its number."""
     (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: absorb(batch))
+        .foreachBatch(absorb)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()

@@ -9,16 +9,41 @@ from pyspark.sql import functions as F
 from sunledger.operators import cube as cube_ops
 from sunledger.operators import scoring
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
-from sunledger.operators.joins import stack
+from sunledger.operators.joins import side_by_side, stack
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import SERIES
 from sunledger.streaming import live_tables
-from sunledger.streaming.feeds import follow, open_feed
+from sunledger.streaming.feeds import follow, follow_numbered, open_feed, open_run_feed
 
 BATCHES = 3
 
 
+def stream_run_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
+    """Decode run files into a cube as they land, each once, and set the damaged ones aside.
+
+    The output holds what ``compile_run_files`` makes of the same files, and serves as input to the
+    same jobs. Returns, per backtest and model, the compiled and the quarantined files so far, with
+    the totals of the cells.
+    """
+    outputs = Outputs(spark, input_dir, output_dir)
+    feed, empty = open_run_feed(spark, input_dir, outputs.path("feeds"), batches)
+    store = live_tables.LiveRunFiles(spark, outputs.folder)
+    store.set_aside_empty(empty)
+    follow_numbered(feed, outputs.path("checkpoint"), store.absorb)
+
+    files = cube_ops.cell_totals(store.read(), [*SERIES, "file_id"])
+    totals = [F.sum(name).alias(name) for name in ("cells", "missing_cells", "hindcast_sum")]
+    counted = side_by_side(
+        files.groupBy(*SERIES).agg(F.count("*").alias("files"), *totals),
+        store.quarantined().groupBy(*SERIES).agg(F.count("*").alias("quarantined_files")),
+        keys=SERIES,
+    )
+    return counted.fillna(0, ["files", "cells", "missing_cells", "quarantined_files"])
+
+
 def stream_runs_to_cube(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:

@@ -1,17 +1,19 @@
 """The tables that streams maintain. Each can ``absorb`` a batch and be ``read`` at any time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType
 
-from sunledger.functions.times import date_of, minutes_between
+from sunledger.files import Location
+from sunledger.functions.times import date_of
 from sunledger.operators import blend, quality
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
 from sunledger.operators.cube import settle_cells
 from sunledger.operators.joins import lookup, stack
 from sunledger.operators.observations import latest_readings
 from sunledger.operators.scoring import error_scores, known_errors
-from sunledger.operators.series import with_next
 from sunledger.schemas import (
     BACKTEST,
     CUBE,
@@ -29,6 +31,9 @@ from sunledger.schemas import (
 )
 from sunledger.session import run_together
 from sunledger.sources.change_table import ChangeTable
+from sunledger.sources.cubes import read_cube, write_cube
+from sunledger.sources.run_files import EMPTY_FILE, UNREADABLE, Decoder, ingest_run_files
+from sunledger.sources.tables import read_folders
 from sunledger.workspace import pin
 
 _SERIES = {"backtest_id": LONG, "model": TEXT}
@@ -48,6 +53,44 @@ class LiveCube:
         return self._cells.read()
 
 
+class LiveRunFiles:
+    """Decoded run files in ``cube/``, and damaged ones in ``quarantine.parquet``.
+
+    Each micro-batch adds one folder to both. The one in the cube comes last and appears whole, so
+    a batch that is replayed after it was stored is not decoded again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, decode: Decoder | None = None) -> None:
+        self._spark, self._decode = spark, decode
+        self._cube = Location(spark, folder) / "cube"
+        self._quarantine = Location(spark, folder) / "quarantine.parquet"
+        self._cube.make_folder()
+        self._quarantine.make_folder()
+
+    def absorb(self, files: DataFrame, batch_id: int) -> None:
+        stored, set_aside = (root / f"batch={batch_id}" for root in (self._cube, self._quarantine))
+        if stored.exists():
+            return
+        cells, unreadable = ingest_run_files(files, self._decode)
+        if not set_aside.exists():
+            with set_aside.staged() as draft:
+                unreadable.write.parquet(draft.uri)
+        with stored.staged() as draft:
+            write_cube(cells, draft.uri)
+
+    def set_aside_empty(self, files: DataFrame) -> None:
+        """Quarantine files of length 0, which no stream delivers, unless that has been done."""
+        new = files.join(self.quarantined(), "file_path", "left_anti")
+        listed = new.withColumn("reason", F.lit(EMPTY_FILE)).select(*UNREADABLE.names)
+        listed.write.mode("append").parquet((self._quarantine / "batch=-1").uri)
+
+    def read(self) -> DataFrame:
+        return read_cube(self._spark, self._cube.uri)
+
+    def quarantined(self) -> DataFrame:
+        return read_folders(self._spark, [self._quarantine.uri], UNREADABLE)
+
+
 class LiveReadings:
     """The latest revision of every region and period."""
 
@@ -111,31 +154,23 @@ class LiveScores:
 
 
 class LiveGaps:
-    """Every init seen so far with the one after it. A batch stores only the pairs that it makes."""
+    """The runs seen so far as unbroken stretches, between which lie the open gaps.
+
+    Stretches can be merged in any order, so a batch stores its own and reads no earlier one. What
+    is kept grows with the gaps and the weeks of a series, not with its runs.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = layout(**_SERIES, init_time=TIME, next_init_time=TIME)
-        self._steps = ChangeTable(spark, path, schema, self._nearest)
+        schema = layout(**_SERIES, init_time=TIME, last_init_time=TIME)
+        merge = partial(quality.unbroken_stretches, keys=SERIES)
+        self._stretches = ChangeTable(spark, path, schema, merge)
 
     def absorb(self, inits: DataFrame) -> None:
-        new = pin(inits.distinct())
-        known = lookup(self._steps.read(), new.select(*SERIES).distinct(), SERIES, "left_semi")
-        both = stack(known, new.withColumn("is_new", F.lit(True)))
-        marked = both.groupBy(*SERIES, "init_time").agg(F.max("is_new").alias("is_new"))
-        steps = with_next(marked, SERIES, "init_time", ["init_time", "is_new"])
-        changed = steps.filter(F.col("is_new") | F.col("next.is_new"))
-        self._steps.upsert(changed.withColumn("next_init_time", F.col("next.init_time")))
-
-    @staticmethod
-    def _nearest(steps: DataFrame) -> DataFrame:
-        """Inits are only ever added, so the earliest successor is the current one."""
-        nearest = F.min("next_init_time").alias("next_init_time")
-        return steps.groupBy(*SERIES, "init_time").agg(nearest)
+        self._stretches.upsert(inits.withColumn("last_init_time", F.col("init_time")))
 
     def read(self) -> DataFrame:
         """The open gaps."""
-        gap = minutes_between("init_time", "next_init_time")
-        return quality.missing_runs(self._steps.read().withColumn("gap_mins", gap))
+        return quality.missing_runs(quality.gaps_between(self._stretches.read(), SERIES))
 
 
 class LiveDailyErrors:

@@ -17,6 +17,7 @@ from sunledger.sources.cubes import read_cube
 from sunledger.sources.landed import read_run_files
 from sunledger.sources.run_files import AXES, decode_run, ingest_run_files
 from sunledger.sources.tables import read_table
+from tests.run_archives import archive, run_arrays
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -29,25 +30,6 @@ from tests.support import (
 )
 
 
-def run_arrays(regions=2, init=at()):
-    init = np.datetime64(init, "ns")
-    values = np.arange(3 * regions * 2, dtype=np.float32).reshape(1, 3, regions, 2) / 10
-    values[0, 0, 0, 1] = np.nan
-    return {
-        "init_time_utc": np.array([init]),
-        "target_datetime_utc": init + np.array([30, 60, 120], "timedelta64[m]"),
-        "gsp_id": np.arange(regions) * 2**33,
-        "output_label": np.array(["forecast_mw", "β"]),
-        "hindcast": values,
-    }
-
-
-def archive(arrays):
-    buffer = io.BytesIO()
-    np.savez(buffer, **{name: array for name, array in arrays.items() if array is not None})
-    return buffer.getvalue()
-
-
 def with_lying_header(content):
     """The archive with values that claim to fill terabytes."""
     header, buffer = io.BytesIO(), io.BytesIO()

@@ -1,6 +1,7 @@
 """Streams that follow a folder: late rows, restarts and failures in the middle of a batch."""
 
-from itertools import count
+import random
+from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,19 @@ from sunledger.schemas import INPUT_TABLES
 from sunledger.sources.change_table import ChangeTable
 from sunledger.streaming import jobs
 from sunledger.streaming.feeds import SourceChangedError
-from tests.support import NAN, arrow_table, at, cell, delivered, reading, rows_of, write_tables
+from sunledger.streaming.live_tables import LiveGaps
+from tests.support import (
+    NAN,
+    arrow_table,
+    at,
+    cell,
+    delivered,
+    frame,
+    reading,
+    recorded_plans,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -83,6 +96,28 @@ def test_late_runs_split_and_close_gaps(land, catch_up, monkeypatch):
     assert catch_up(jobs.stream_init_gaps) == []
 
 
+def test_gaps_are_kept_as_stretches_and_a_batch_reads_none_of_them(spark, tmp_path):
+    gaps = LiveGaps(spark, str(tmp_path))
+
+    def absorb(minutes):
+        rows = [(1, "m", at(minute)) for minute in minutes]
+        gaps.absorb(frame(spark, "backtest_id long, model string, init_time timestamp_ntz", rows))
+
+    four_weeks, draw = range(0, 28 * 1440, 30), random.Random(1)
+    stragglers = [draw.sample(range(-9000, 300, 15), 40) for _ in range(8)]
+    absorb(four_weeks)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 5
+    with recorded_plans() as plans:
+        absorb(stragglers[0])
+    assert len(plans) == 1 and "Scan parquet" not in plans[0]
+
+    for minutes in stragglers:
+        absorb(minutes)
+    inits = sorted({*four_weeks, *(minute for minutes in stragglers for minute in minutes)})
+    expected = [(at(one), at(other)) for one, other in pairwise(inits) if other - one > 30]
+    assert rows_of(gaps.read(), "init_time", "next_init_time") == expected
+
+
 def test_a_replayed_batch_is_not_counted_twice(land, catch_up, tmp_path, monkeypatch):
     rows = [delivered("a", at(30 * run), 30, 10.0 + run) for run in range(6)]
     readings = [reading(at(30 * period), 10.0) for period in range(7)]
