@@ -1,10 +1,13 @@
 """Jobs that check deliveries before release. A series is a backtest and model, over all batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment
-from sunledger.operators import combine, quality, spot_checks
+from sunledger.operators import combine, quality, spot_checks, timing
+from sunledger.operators.observations import normalise_actuals
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import DELIVERY_TIMES, END, PERIOD_MINS, SERIES, START
@@ -156,3 +159,18 @@ def validate_deliveries(
     clean = outputs.table("deliveries", judged.filter(is_ok))
     stored = clean.unionByName(outputs.quarantine(judged.filter(~is_ok)))
     return stored.groupBy(*SERIES, "verdict").agg(F.count("*").alias("row_count"))
+
+
+def detect_period_shift(
+    spark: SparkSession, input_dir: str, *, shift_mins: Sequence[int] = timing.SHIFT_MINS
+) -> DataFrame:
+    """Check whether a batch's periods are stamped early or late, by scoring it at several shifts.
+
+    Each forecast is held against the generation observed at its end plus each of ``shift_mins``,
+    on the rows for which all of those are known. A best shift of 30 suggests that period starts
+    were delivered as ends, and one of -60 that summer time was taken for UTC.
+    """
+    inputs, shifts = Inputs(spark, input_dir), sorted(set(shift_mins))
+    observed = timing.observed_around(normalise_actuals(inputs.table("national_readings")), shifts)
+    batch = [*SERIES, "batch_no"]
+    return timing.error_by_shift(inputs.table("deliveries"), observed, batch, shifts)
