@@ -1,147 +1,215 @@
-"""Regularising regional readings into a dense half-hourly grid."""
+"""Regularising regional readings into a dense half-hourly grid.
 
-from datetime import timedelta
+The unit of work is a region's month. Readings are shuffled once, to be settled in it. Its *state*
+holds what it needs from other months: the region's status and the reading carried in. With that,
+any month can be filled on its own, and without a further shuffle.
+
+Grid times are counted in steps of one period from the grid's start.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.times import Moment, add_minutes, as_utc, instant, seconds_between
+from sunledger.functions.columns import ColumnOrName
+from sunledger.functions.times import (
+    Moment,
+    add_minutes,
+    as_utc,
+    date_of,
+    instant,
+    seconds_between,
+    year_month,
+)
 from sunledger.operators.joins import lookup, stack
-from sunledger.operators.observations import latest_readings
 from sunledger.schemas import PERIOD_MINS, READING_MEASURES, REGION
+from sunledger.session import shuffle_partitions
 
 USABLE_STATUSES = ("ok", "seeded")
+REGION_MONTH = ("year_month", *REGION)
 
-_STEPS_PER_BLOCK = 336
-# This many regions fill a block together, so that a task writes to few months.
+# This many regions fill a month's opening stretch together, so that a task writes few files.
 _REGIONS_PER_LANE = 512
 
 
-def latest_readings_with_copies(readings: DataFrame) -> DataFrame:
-    """The valid reading of each region and period, with the ``copies`` in which it landed."""
-    revisions = readings.groupBy(*REGION, "datetime_gmt", "updated_gmt").agg(
-        *[F.max(name).alias(name) for name in READING_MEASURES], F.count("*").alias("copies")
-    )
-    return latest_readings(revisions).drop("updated_gmt")
+def valid_readings(readings: DataFrame) -> DataFrame:
+    """The latest revision of each period, with its ``year_month`` and the ``next_time`` in that.
 
+    It is ``repeated`` if it landed twice. Results of this function may be stacked and given to it
+    again; a revision that several of them hold then counts as having landed once.
+    """
+    time, was_settled = F.col("datetime_gmt"), "repeated" in readings.columns
+    revisions = [time, "updated_gmt", *(["repeated"] if was_settled else [])]
+    in_month = Window.partitionBy(*REGION_MONTH).orderBy(*revisions)
 
-def _step(start: Moment) -> Column:
-    return (seconds_between(instant(start), "datetime_gmt") / (PERIOD_MINS * 60)).alias("step")
+    def as_before(name: str) -> Column:
+        return F.lag(name).over(in_month).eqNullSafe(F.col(name))
 
+    is_copy = as_before("datetime_gmt") & as_before("updated_gmt")
+    added = {
+        "repeated": F.col("repeated") if was_settled else is_copy,
+        "next_time": F.lead(time).over(in_month),
+    }
+    by_month = readings.withColumn("year_month", year_month(time)).withColumns(added)
+    return by_month.filter(~F.col("next_time").eqNullSafe(time))
 
-def outline_readings(readings: DataFrame, start: Moment) -> DataFrame:
-    """Of ``latest_readings_with_copies``, the few that decide statuses, seeds and block openings.
 
-    They are each region's last reading of every weekly block, the last one up to ``start`` among
-    them, and its reading one period after ``start``. ``copies`` is the highest of the block.
-    """
-    step = _step(start)
-    block = F.when(step != 1, F.ceil(step / _STEPS_PER_BLOCK)).alias("block")
-    closing = [F.max_by(name, "datetime_gmt").alias(name) for name in READING_MEASURES]
-    highest = [F.max(name).alias(name) for name in ("datetime_gmt", "copies")]
-    return readings.groupBy(*REGION, block).agg(*highest, *closing).drop("block")
+def outline_months(readings: DataFrame, start: Moment) -> DataFrame:
+    """For each region and month of ``valid_readings``, an ``outline`` of what its state needs."""
+    time = F.col("datetime_gmt")
+    is_seed = time == add_minutes(instant(start), PERIOD_MINS)
+    seed = F.struct(*[F.max(F.when(is_seed, F.col(name))).alias(name) for name in READING_MEASURES])
+    outline = F.struct(
+        F.min(time).alias("first_time"),
+        F.struct(*[F.max_by(name, time).alias(name) for name in READING_MEASURES]).alias("closing"),
+        F.bool_or(time == instant(start)).alias("at_start"),
+        F.when(F.bool_or(is_seed), seed).alias("seed"),
+        F.bool_or("repeated").alias("repeated"),
+        F.bit_xor(F.xxhash64(time, "updated_gmt", "repeated")).alias("revisions"),
+    )
+    return readings.groupBy(*REGION_MONTH).agg(outline.alias("outline"))
 
 
-def region_status(readings: DataFrame, start: Moment) -> DataFrame:
-    """Whether each region of ``outline_readings`` can fill a grid from ``start``.
+def region_status() -> Column:
+    """Aggregate over a region's outlines: whether it can fill a grid.
 
     ``repeated``: a valid reading landed twice, so the feed is not trusted. ``ok``: it has a
     reading at the start. ``seeded``: it has one a period later. ``unseeded``: it has neither.
     """
-    time = F.col("datetime_gmt")
-    status = (
-        F.when(F.max("copies") > 1, "repeated")
-        .when(F.bool_or(time == instant(start)), "ok")
-        .when(F.bool_or(time == add_minutes(instant(start), PERIOD_MINS)), "seeded")
+    return (
+        F.when(F.bool_or("outline.repeated"), "repeated")
+        .when(F.bool_or("outline.at_start"), "ok")
+        .when(F.count("outline.seed") > 0, "seeded")
         .otherwise("unseeded")
     )
-    return readings.groupBy(*REGION).agg(status.alias("status"))
 
 
-def seed_grid_start(readings: DataFrame, start: Moment) -> DataFrame:
-    """Where a region has no reading at ``start``, copy back the one a period later."""
-    first, second = instant(start), add_minutes(instant(start), PERIOD_MINS)
-    seeds = (
-        readings.filter(F.col("datetime_gmt").isin(first, second))
-        .withColumn("_earliest", F.min("datetime_gmt").over(Window.partitionBy(*REGION)))
-        .filter(F.col("_earliest") == second)
-        .withColumn("datetime_gmt", first)
-    )
-    return readings.unionByName(seeds.drop("_earliest"))
+def is_usable() -> Column:
+    """Whether a region's ``status`` lets its readings into the grid."""
+    return F.col("status").isin(*USABLE_STATUSES)
+
+
+def seed_grid_start(carried: Column, start: Moment) -> Column:
+    """Where a region has no reading at ``start``, carry in the one a period later instead."""
+    opens_grid = F.col("year_month") == year_month(instant(start))
+    return F.when(opens_grid & (F.col("status") == "seeded"), F.col("seed")).otherwise(carried)
+
 
+def _step_from(start: Moment, time: ColumnOrName) -> Column:
+    """The first step at or after a time."""
+    return F.ceil(seconds_between(instant(start), time) / (PERIOD_MINS * 60))
 
-def _last_step(start: Moment, end: Moment, step_mins: int) -> int:
+
+def _last_step(start: Moment, end: Moment) -> Column:
     if as_utc(end) < as_utc(start):
         raise ValueError(f"the grid would end at {end}, before its start at {start}")
-    return (as_utc(end) - as_utc(start)) // timedelta(minutes=step_mins)
+    return F.lit((as_utc(end) - as_utc(start)) // timedelta(minutes=PERIOD_MINS))
+
 
+def _next_month(day: Column) -> Column:
+    return F.date_add(F.last_day(day), 1).cast("timestamp_ntz")
 
-def region_time_grid(
-    regions: DataFrame, start: Moment, end: Moment, step_mins: int = PERIOD_MINS
+
+def month_states(
+    outlines: DataFrame, first: Moment, last: Moment, start: Moment, end: Moment
 ) -> DataFrame:
-    """Each row of ``regions`` at every ``datetime_gmt`` from ``start`` through ``end``."""
-    steps = F.sequence(F.lit(0), F.lit(_last_step(start, end, step_mins)).cast("long"))
-    time = add_minutes(instant(start), F.col("_step") * step_mins).alias("datetime_gmt")
-    return regions.withColumn("_step", F.explode(steps)).select(time, *regions.columns)
+    """The state of every region in every month of the grid or of its readings.
+
+    The readings lie from ``first`` to ``last``. A state has the month's ``outline`` if there is
+    one, the region's ``status``, the reading that is its ``carry_in``, and the ``first_step`` and
+    ``last_step`` of the grid in it. An unusable region carries in zeros.
+    """
 
+    def month_no(moment: datetime) -> Column:
+        return F.lit(12 * moment.year + moment.month - 1)
+
+    ends = list(map(as_utc, (first, last, start, end)))
+    months = F.explode(F.sequence(month_no(min(ends)), month_no(max(ends))))
+    day = F.make_date(F.expr("int(month div 12)"), F.col("month") % 12 + 1, F.lit(1))
+    known = F.collect_list(F.when(F.col("outline").isNotNull(), F.struct("year_month", "outline")))
+    regions = outlines.groupBy(*REGION).agg(
+        region_status().alias("status"),
+        F.first("outline.seed", ignorenulls=True).alias("seed"),
+        F.map_from_entries(known).alias("outlines"),
+    )
 
-def _block_openings(closings: DataFrame, block_starts: DataFrame) -> DataFrame:
-    """The reading in force at each block's start, found among about one reading per block."""
-    reading = F.struct(*READING_MEASURES).alias("reading")
-    so_far = Window.partitionBy(*REGION).orderBy("step")
+    by_month = Window.partitionBy(*REGION).orderBy("month")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    carried = seed_grid_start(F.last("outline.closing", ignorenulls=True).over(earlier), start)
+    zeros = F.struct(*[F.lit(0.0).alias(name) for name in READING_MEASURES])
+    first_step = F.greatest(_step_from(start, day.cast("timestamp_ntz")), F.lit(0))
+    last_step = F.least(_step_from(start, _next_month(day)) - 1, _last_step(start, end))
     return (
-        stack(block_starts, closings.select(*REGION, "step", reading))
-        .withColumn("in_force", F.last("reading", ignorenulls=True).over(so_far))
-        .filter(F.col("reading").isNull())
-        .select(*block_starts.columns, "in_force.*")
+        regions.withColumn("month", months)
+        .withColumn("year_month", year_month(day))
+        .withColumn("outline", F.try_element_at("outlines", "year_month"))
+        .select(
+            *REGION_MONTH,
+            "outline",
+            "status",
+            F.when(is_usable(), carried).otherwise(zeros).alias("carry_in"),
+            first_step.alias("first_step"),
+            last_step.alias("last_step"),
+        )
     )
 
 
-def asof_fill_grid(
-    readings: DataFrame, outline: DataFrame, regions: DataFrame, start: Moment, end: Moment
-) -> DataFrame:
-    """Every half hour of every row of ``regions``, with the latest reading then, however old.
-
-    A reading counts as a whole: a null in it is not repaired from an earlier one. Time is cut into
-    blocks of a week that each begin with the reading of the ``outline`` then in force. Inside a
-    block, a reading is repeated up to the next one, so the grid itself is never shuffled.
-    """
-    step, last_step = _step(start), _last_step(start, end, PERIOD_MINS)
-    block_starts = region_time_grid(regions, start, end, _STEPS_PER_BLOCK * PERIOD_MINS)
-    is_inside = F.col("step").between(0, last_step) & (F.col("step") % _STEPS_PER_BLOCK != 0)
-    inside_blocks = readings.select(*REGION, step, *READING_MEASURES).filter(is_inside)
-
-    in_block = Window.partitionBy("block", "lane", *REGION).orderBy("step")
-    from_opening = {name: F.first(name).over(in_block) for name in regions.drop(*REGION).columns}
-    block_end = F.least((F.col("block") + 1) * _STEPS_PER_BLOCK, F.lit(last_step + 1))
-    until = F.coalesce(F.ceil(F.lead("step").over(in_block)), block_end)
+def region_time_grid(stretches: DataFrame, start: Moment) -> DataFrame:
+    """Each row at every ``datetime_gmt`` from its ``first_step`` through its ``last_step``."""
     time = add_minutes(instant(start), F.col("step") * PERIOD_MINS).alias("datetime_gmt")
     return (
-        _block_openings(outline.select("*", step), block_starts.select(*regions.columns, step))
-        .unionByName(inside_blocks, allowMissingColumns=True)
-        .withColumn("block", F.floor(F.col("step") / _STEPS_PER_BLOCK))
-        .withColumn("lane", F.floor(F.col("gsp_id") / _REGIONS_PER_LANE))
-        .repartition("block", "lane")
-        .withColumns({"until": until, **from_opening})
-        .filter(F.ceil("step") < F.col("until"))
-        .withColumn("step", F.explode(F.sequence(F.ceil("step"), F.col("until") - 1)))
-        .select(time, *REGION, *READING_MEASURES, *from_opening)
+        stretches.filter(F.col("first_step") <= F.col("last_step"))
+        .withColumn("step", F.explode(F.sequence("first_step", "last_step")))
+        .select(time, *stretches.drop("first_step", "last_step").columns)
     )
 
 
-def build_region_grid(
-    readings: DataFrame, outline: DataFrame, statuses: DataFrame, start: Moment, end: Moment
-) -> DataFrame:
-    """A dense half-hourly grid of the regions in ``statuses``; unusable ones are all 0.
+def asof_fill_grid(readings: DataFrame, states: DataFrame, start: Moment, end: Moment) -> DataFrame:
+    """Every half hour of some ``month_states``, with the latest reading then, however old.
 
-    Their readings are replaced by a single one of zeros at the start, so they cost no shuffle.
+    ``readings`` are the valid ones of those months in the usable regions, with their ``status``.
+    Each is repeated up to the next one, and the carry-in up to the first. A reading counts as a
+    whole: a null in it is not repaired from an earlier one.
     """
-    usable = F.col("status").isin(*USABLE_STATUSES)
-    zeros = statuses.filter(~usable).withColumns(
-        {"datetime_gmt": instant(start), **dict.fromkeys(READING_MEASURES, F.lit(0.0))}
+
+    def taking_over(time: str) -> Column:
+        """The step from which a reading holds. A seeded region's first step is left to its seed."""
+        return F.greatest(_step_from(start, time), (F.col("status") == "seeded").cast("long"))
+
+    following = F.coalesce("next_time", _next_month(date_of("datetime_gmt")))
+    held = readings.withColumns(
+        {
+            "first_step": taking_over("datetime_gmt"),
+            "last_step": F.least(_step_from(start, following) - 1, _last_step(start, end)),
+        }
     )
-    readings, outline = (
-        lookup(table, statuses, REGION).filter(usable) for table in (readings, outline)
+    relieved = F.when(is_usable() & F.col("outline").isNotNull(), taking_over("outline.first_time"))
+    lane = F.floor(F.col("gsp_id") / _REGIONS_PER_LANE)
+    openings = (
+        states.withColumn("last_step", F.least("last_step", relieved - 1))
+        .select("*", "carry_in.*")
+        .repartition(shuffle_partitions(states.sparkSession), "year_month", lane)
     )
-    openers = stack(seed_grid_start(outline, start), zeros)
-    return asof_fill_grid(readings, openers, statuses, start, end)
+    stretch = [*REGION, *READING_MEASURES, "status", "year_month", "first_step", "last_step"]
+    return region_time_grid(stack(held.select(stretch), openings.select(stretch)), start)
+
+
+def build_region_grid(
+    readings: DataFrame, states: DataFrame, start: Moment, end: Moment
+) -> DataFrame:
+    """The grid of some ``month_states``, from their ``valid_readings``. Unusable regions are 0."""
+    statuses = states.filter(is_usable()).select(*REGION, "status").distinct()
+    return asof_fill_grid(lookup(readings, statuses, REGION), states, start, end)
+
+
+def overlapping_regions(*grids: DataFrame) -> DataFrame:
+    """The regions and months in which the spans of time of two grids overlap."""
+
+    def spans(grid: DataFrame) -> DataFrame:
+        months = grid.groupBy(year_month("datetime_gmt").alias("year_month"), *REGION)
+        return months.agg(F.min("datetime_gmt").alias("first"), F.max("datetime_gmt").alias("last"))
+
+    previous_end = F.lag("last").over(Window.partitionBy(*REGION_MONTH).orderBy("first"))
+    marked = stack(*map(spans, grids)).withColumn("overlaps", F.col("first") <= previous_end)
+    return marked.filter("overlaps").select(*REGION_MONTH)

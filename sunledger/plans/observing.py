@@ -2,26 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment
-from sunledger.operators import grid, observations
-from sunledger.operators.joins import side_by_side
+from sunledger.operators import observations
+from sunledger.plans.grid_steps import ANY_TIME, GridBuilder
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
-from sunledger.schemas import END, REGION
-from sunledger.session import run_together
-from sunledger.sources.grids import read_grid, write_grid
-from sunledger.workspace import materialise, pin, pin_measured
-
-# A table without readings has no time range. Any will do, as no region gets rows.
-_ANY_TIME = "1970-01-01"
+from sunledger.schemas import END
+from sunledger.workspace import materialise
 
 
 def _time_range(readings: DataFrame) -> tuple[Moment, Moment]:
     first, last = readings.agg(F.min("datetime_gmt"), F.max("datetime_gmt")).first()
-    return first or _ANY_TIME, last or _ANY_TIME
+    return first or ANY_TIME, last or ANY_TIME
 
 
 def prepare_national_actuals(
@@ -50,30 +45,14 @@ def build_region_grid(
     The grid spans the readings unless ``start`` or ``end`` is given, and covers their regions and
     any ``expected_regions``. A region with no reading in the first half hour, or with a reading
     that landed twice, is reported and filled with 0. Returns the grid, stored by month.
+
+    Run it again on the same output to take in further readings; earlier ones need not be given
+    again, and do no harm if they are. Only those months of a region are written whose readings,
+    carried-in reading, status or length have changed, and the result equals a rebuild.
     """
     outputs = Outputs(spark, input_dir, output_dir)
     landed = Inputs(spark, input_dir).table("region_readings")
-    span = Observation()
-    ends = F.min("datetime_gmt").cast("string"), F.max("datetime_gmt").cast("string")
-    readings = materialise(grid.latest_readings_with_copies(landed).observe(span, *ends))
-    first, last = span.get.values()
-    start, end = start or first or _ANY_TIME, end or last or _ANY_TIME
-
-    outline = pin(grid.outline_readings(readings, start))
-    statuses = grid.region_status(outline, start)
-    if expected_regions:
-        expected = spark.createDataFrame([(region,) for region in expected_regions], "gsp_id long")
-        statuses = side_by_side(statuses, expected, keys=REGION).fillna({"status": "unseeded"})
-    statuses = pin_measured(statuses)
-    unusable = statuses.filter(~F.col("status").isin(*grid.USABLE_STATUSES))
-
-    filled = grid.build_region_grid(readings, outline, statuses, start, end)
-    run_together(
-        spark,
-        lambda: outputs.findings("unusable_regions", unusable),
-        lambda: write_grid(filled, outputs.path("grid.parquet")),
-    )
-    return read_grid(spark, outputs.path("grid.parquet"), filled.schema).drop("year_month")
+    return GridBuilder(landed, outputs, start, end, expected_regions).build()
 
 
 def reading_outages(spark: SparkSession, input_dir: str) -> DataFrame:

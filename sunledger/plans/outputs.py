@@ -39,6 +39,10 @@ class Outputs:
         earlier = Location(self._spark, self.path("attempts")).names()
         return Outputs(self._spark, self._input_dir, self.path(f"attempts/{len(earlier) + 1}"))
 
+    def for_new_reports(self) -> "Outputs":
+        """This folder if it has no reports yet, and otherwise its ``next_attempt``."""
+        return self.next_attempt() if Location(self._spark, self.path("reports")).exists() else self
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a Parquet table and return it as stored."""
         return save_table(rows, self.path(f"{name}.parquet"))

@@ -1,20 +1,90 @@
-"""Regional grids stored as Parquet, with a folder per month."""
+"""Regional grids stored as Parquet, with a folder per month, and what it takes to extend them.
+
+A folder holds ``grid.parquet``, the ``valid_readings.parquet`` behind it and the state of every
+region and month, ``grid_state.parquet``. Each later build adds the same three under
+``extensions/<build>/``, with cells and readings only for the months of a region that it changed.
+The newest state says which build holds each. A build counts once its ``grid_span.json`` is there.
+"""
+
+import json
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
+
+from sunledger.files import Location
+from sunledger.operators.grid import REGION_MONTH
+from sunledger.operators.joins import lookup, stack
+from sunledger.schemas import GRID, READINGS, TEXT, TIME, layout
+
+CELLS = "grid.parquet"
+VALID_READINGS = "valid_readings.parquet"
+STATES = "grid_state.parquet"
+
+_SPAN = "grid_span.json"
+_SCHEMAS = {
+    CELLS: StructType([*GRID, *layout(status=TEXT, year_month=TEXT)]),
+    VALID_READINGS: StructType(
+        [*READINGS, *layout(repeated=BooleanType(), next_time=TIME, year_month=TEXT)]
+    ),
+}
+
+
+class Span(NamedTuple):
+    """The times of the first and last reading, if any, and those of the grid's ends, as text."""
+
+    first: str | None
+    last: str | None
+    start: str
+    end: str
+
+
+class StoredGrid:
+    """The builds that were finished under a folder when it was opened. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._root = Location(spark, folder)
+        begun = [0, *sorted(map(int, (self._root / "extensions").names()))]
+        self.builds = [build for build in begun if (self._folder(build) / _SPAN).exists()]
+        self.next_build = begun[-1] + 1 if self.builds else 0
+
+    def _folder(self, build: int) -> Location:
+        return self._root / f"extensions/{build}" if build else self._root
+
+    def span(self) -> Span:
+        """The span of the newest build."""
+        return Span(**json.loads((self._folder(self.builds[-1]) / _SPAN).read_text()))
+
+    def states(self) -> DataFrame:
+        """The ``month_states`` of the whole grid, each with the ``build`` that holds its rows."""
+        return self._spark.read.parquet((self._folder(self.builds[-1]) / STATES).uri)
 
-from sunledger.functions.times import year_month
-from sunledger.schemas import TEXT
+    def read(self, table: str = CELLS, months: Collection[str] | None = None) -> DataFrame:
+        """The current cells or valid readings: all of them, or those of some ``yyyy-MM``."""
+        builds = [self._scan(table, no).withColumn("build", F.lit(no)) for no in self.builds]
+        wanted = F.lit(True) if months is None else F.col("year_month").isin(*months)
+        rows, key = stack(*builds).filter(wanted), [*REGION_MONTH, "build"]
+        if len(builds) > 1:
+            rows = lookup(rows, self.states().filter(wanted).select(*key), key, "left_semi")
+        return rows.select(*_SCHEMAS[table].names)
 
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store cells or valid readings for the next build, and return them as stored."""
+        path = (self._folder(self.next_build) / table).uri
+        rows.select(*_SCHEMAS[table].names).write.parquet(path, partitionBy="year_month")
+        return self._scan(table, self.next_build)
 
-def write_grid(grid: DataFrame, path: str) -> None:
-    """Store a grid so that later jobs can read single months."""
-    grid.withColumn("year_month", year_month("datetime_gmt")).write.parquet(
-        path, partitionBy="year_month"
-    )
+    def write_states(self, states: DataFrame) -> None:
+        """Store the states for the next build."""
+        states.write.parquet((self._folder(self.next_build) / STATES).uri)
 
+    def finish(self, span: Span) -> "StoredGrid":
+        """Make the next build count, and open the folder again."""
+        (self._folder(self.next_build) / _SPAN).write_text(json.dumps(span._asdict()))
+        return StoredGrid(self._spark, self._root.uri)
 
-def read_grid(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Open a grid that ``write_grid`` stored, with its ``year_month``."""
-    stored = StructType([*schema.fields, StructField("year_month", TEXT)])
-    return spark.read.schema(stored).parquet(path)
+    def _scan(self, table: str, build: int) -> DataFrame:
+        return self._spark.read.schema(_SCHEMAS[table]).parquet((self._folder(build) / table).uri)
