@@ -9,7 +9,6 @@ from sunledger.functions.columns import ColumnOrName
 from sunledger.operators.forecasts import drop_empty_rows, quantiles_of
 from sunledger.operators.joins import lookup, stack
 from sunledger.schemas import CREATED
-from sunledger.workspace import pin
 
 
 def compile_runs(*parts: DataFrame) -> DataFrame:
@@ -24,26 +23,58 @@ def distinct_inits(rows: DataFrame, keys: Sequence[str] = (), init: str = CREATE
 
 
 def overlapping_inits(
-    rows: DataFrame, keys: Sequence[str] = (), batch: ColumnOrName = "batch_no", init: str = CREATED
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    batch: ColumnOrName = "batch_no",
+    init: str = CREATED,
+    weight: str | None = None,
 ) -> DataFrame:
-    """The init times that a series has in more than one ``batch``."""
+    """The init times that a series has in more than one ``batch``.
+
+    If the rows are counted already, ``weight`` names the column that says how many each stands for.
+    """
     return (
         rows.filter(F.col(init).isNotNull())
         .groupBy(*keys, F.col(init).alias("init_time"))
         .agg(
             F.min(batch).alias("first_batch"),
             F.max(batch).alias("last_batch"),
-            F.count("*").alias("row_count"),
+            (F.sum(weight) if weight else F.count("*")).alias("row_count"),
         )
         .filter(F.col("first_batch") != F.col("last_batch"))
     )
 
 
-def split_disjoint(batches: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of the series whose batches share no init, and the overlaps of the others."""
-    overlaps = pin(overlapping_inits(batches, keys))
-    accepted = lookup(batches, overlaps.select(*keys).distinct(), keys, "left_anti")
-    return accepted.drop("batch_no"), overlaps
+def batch_runs(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of every series, batch and creation time, null included."""
+    return batches.groupBy(*keys, "batch_no", CREATED).agg(F.count("*").alias("row_count"))
+
+
+def repeated_batches(offered: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of ``batch_runs``, the batches whose number, inits and rows per init were delivered before.
+
+    ``delivered`` has the same columns, and any others that tell its batches of one number apart.
+    """
+
+    def shapes(runs: DataFrame) -> DataFrame:
+        batch = runs.drop(CREATED, "row_count").columns
+        return runs.groupBy(*batch).agg(F.bit_xor(F.xxhash64(CREATED, "row_count")).alias("shape"))
+
+    same = [*keys, "batch_no", "shape"]
+    return shapes(offered).join(shapes(delivered), same, "left_semi").drop("shape")
+
+
+def inits_within_delivered(
+    offered: DataFrame, delivered: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The series whose offered runs reach into the span of time of those delivered before."""
+
+    def span(runs: DataFrame, name: str) -> DataFrame:
+        ends = F.min(CREATED).alias(f"first_{name}"), F.max(CREATED).alias(f"last_{name}")
+        return runs.groupBy(*keys).agg(*ends)
+
+    spans = span(offered, "offered").join(span(delivered, "delivered"), list(keys))
+    return spans.filter("first_offered < last_delivered AND first_delivered < last_offered")
 
 
 def concat_disjoint(earlier: DataFrame, later: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

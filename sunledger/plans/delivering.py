@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import Moment
-from sunledger.operators import combine, delivery, wide
+from sunledger.operators import combine, delivery, lineage, wide
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, pair_cube_models, pair_models
 from sunledger.operators.cube import select_region_quantiles
 from sunledger.operators.forecasts import init_within
-from sunledger.operators.joins import broadcast_if_few, lookup
+from sunledger.operators.joins import broadcast_if_few, lookup, stack
 from sunledger.operators.observations import normalise_actuals
 from sunledger.plans.blend_steps import WINDOW_END, WINDOW_START, Blender
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import (
     BACKTEST,
+    CREATED,
     DAY_AHEAD,
     DELIVERY_ORDER,
     HOURLY,
@@ -25,7 +26,8 @@ from sunledger.schemas import (
     SERIES,
 )
 from sunledger.session import run_together
-from sunledger.sources.publishing import publish_versioned
+from sunledger.sources.growing_delivery import GrowingDelivery
+from sunledger.sources.publishing import ROWS_PER_PART, publish_versioned
 from sunledger.workspace import pin
 
 
@@ -184,6 +186,26 @@ def format_quantile_delivery(
     return outputs.export("delivery", formatted, SERIES, DELIVERY_ORDER, "gzip")
 
 
+def _hold_against_index(
+    offered: DataFrame, store: GrowingDelivery, outputs: Outputs
+) -> tuple[DataFrame, DataFrame]:
+    """The runs of the batches that are new, and those among them whose init has been delivered."""
+    delivered = lookup(store.runs(), offered.select(*SERIES).distinct(), SERIES, "left_semi")
+    repeats = pin(combine.repeated_batches(offered, delivered, SERIES))
+    new = lookup(offered, repeats, repeats.columns, "left_anti")
+    run = [*SERIES, CREATED]
+    taken = pin(lookup(delivered.select(*run), new, run).withColumnRenamed(CREATED, "init_time"))
+    free = new.join(taken, list(SERIES), "left_anti")
+    interleaved = combine.inits_within_delivered(free, delivered, SERIES)
+    run_together(
+        offered.sparkSession,
+        lambda: outputs.findings("batches_appended_before", repeats),
+        lambda: outputs.findings("series_refused_for_delivered_inits", taken, logging.ERROR),
+        lambda: outputs.findings("series_whose_parts_overlap_in_time", interleaved),
+    )
+    return new, taken
+
+
 def append_delivery_batches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -191,28 +213,49 @@ def append_delivery_batches(
 
     A series with an init in two batches would deliver that run twice. It is refused and reported
     with those inits, while the other series go ahead.
+
+    Run it again on the same output to add further batches. They are held against a stored index of
+    the delivered inits, and only their own rows are written. A batch with the number and the rows
+    per init of one that was appended before is reported and passed over. One that fills gaps gets
+    parts of its own too, and is reported because those overlap earlier ones in time.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    accepted, overlaps = combine.split_disjoint(inputs.table("deliveries"), SERIES)
-    _, written = run_together(
+    outputs = Outputs(spark, input_dir, output_dir)
+    batches = Inputs(spark, input_dir).table("deliveries")
+    store, reports = GrowingDelivery(spark, outputs.folder), outputs.for_new_reports()
+    store.recover()
+    offered, taken = pin(combine.batch_runs(batches, SERIES)), []
+    if store.appends:
+        offered, *taken = _hold_against_index(offered, store, reports)
+    overlaps = pin(combine.overlapping_inits(offered, SERIES, weight="row_count"))
+    refused = stack(overlaps, *taken).select(*SERIES).distinct()
+    run_together(
         spark,
-        lambda: outputs.findings("series_refused_for_overlapping_inits", overlaps, logging.ERROR),
-        lambda: outputs.csv("delivery", accepted, SERIES, DELIVERY_ORDER, "gzip"),
+        lambda: reports.findings("series_refused_for_overlapping_inits", overlaps, logging.ERROR),
+        lambda: store.append(batches, lookup(offered, refused, SERIES, "left_anti")),
     )
-    return written
+    return store.read()
 
 
 def publish_versioned_deliveries(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    every_batch: bool = False,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Publish each delivery under the name that carries its version, models and date range.
 
     Returns the names with the rows read back under each. Series that cannot be named are reported.
-    Running it again on the same output leaves one copy.
+    Running it again on the same output completes what was interrupted and leaves one copy. With
+    ``every_batch``, a delivery is published as it stood after each of its batches, side by side.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
+    deliveries, keys = inputs.table("deliveries"), SERIES
+    if every_batch:
+        deliveries, keys = lineage.as_of_each_batch(deliveries, SERIES), (*SERIES, "batch_no")
     published, unnamed = publish_versioned(
-        inputs.table("deliveries"), inputs.table("model_releases"), outputs.path("published")
+        deliveries, inputs.table("model_releases"), outputs.path("published"), keys, rows_per_part
     )
     outputs.next_attempt().findings("series_not_published", unnamed)
     return published

@@ -9,15 +9,29 @@ from sunledger.files import Location
 from sunledger.functions.times import Moment, as_utc
 from sunledger.operators.cube import central_forecasts, derive_horizon_mins
 from sunledger.operators.forecasts import first_stored
+from sunledger.operators.grid import overlapping_regions
 from sunledger.operators.joins import broadcast_if_few, stack
-from sunledger.operators.observations import as_readings, latest_readings, normalise_actuals
+from sunledger.operators.observations import (
+    as_periods,
+    as_readings,
+    latest_readings,
+    normalise_actuals,
+)
 from sunledger.operators.scoring import forecast_errors, join_actuals, known_errors
 from sunledger.operators.wide import wide_to_runs
 from sunledger.schemas import BACKTEST, CREATED, CUBE, END, GRID, INPUT_TABLES, REGION, SERIES
 from sunledger.sources import landed
+from sunledger.sources.bucketed import read_bucketed
 from sunledger.sources.cubes import read_cube
-from sunledger.sources.published import holds_publications, list_publications, read_publications
+from sunledger.sources.grids import StoredGrid
+from sunledger.sources.growing_delivery import INDEX, GrowingDelivery
+from sunledger.sources.published import holds_publications, read_published
 from sunledger.sources.tables import check_schema, conform, read_table
+from sunledger.sources.versions import as_deliveries
+
+# The tables that are stored for regional scoring, bucketed alike on region and period.
+SCORING_FORECASTS = "scoring_forecasts.parquet"
+SCORING_READINGS = "scoring_readings.parquet"
 
 # For each table that may come as files instead: the folder to look for and its reader.
 _FILE_SOURCES: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] = {
@@ -82,7 +96,8 @@ class Inputs:
     """A job's input. Every folder that holds a table adds its rows.
 
     A folder holds a table as ``<table>.parquet``, or else as the Parquet product of an earlier job,
-    or else as a folder of files. Deliveries of later folders become later batches.
+    or else as a folder of files. Deliveries of later folders become later batches. The publications
+    of all folders are read together, so that one that extends another does not double its rows.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str) -> None:
@@ -119,14 +134,24 @@ class Inputs:
             self._opened[folder.uri, name] = self._open(folder, name)
         return self._opened[folder.uri, name]
 
+    @staticmethod
+    def _tables_in(folder: Location, name: str) -> list[Location]:
+        """The table as Parquet under its own name, or else the products that stand for it."""
+        places = [folder / f"{table}.parquet" for table in (name, *_PRODUCTS.get(name, ()))]
+        return places[:1] if places[0].exists() else list(filter(Location.exists, places[1:]))
+
     def _open(self, folder: Location, name: str) -> list[DataFrame]:
-        if (folder / f"{name}.parquet").exists():
-            return [read_table(self._spark, folder.uri, name)]
-        places = [folder / f"{product}.parquet" for product in _PRODUCTS.get(name, ())]
-        if products := [place for place in places if place.exists()]:
-            return [self._product(place, name) for place in products]
-        if name == "deliveries" and (roots := self._publications_in(folder)):
-            return [read_publications(roots, list_publications(self._spark, roots))]
+        if tables := self._tables_in(folder, name):
+            if tables[0].name == f"{name}.parquet":
+                return [read_table(self._spark, folder.uri, name)]
+            return [self._product(place, name) for place in tables]
+        if name == "deliveries" and self._publications_in(folder):
+            folders = [other for other in self._folders if not self._tables_in(other, name)]
+            roots = [root for other in folders for root in self._publications_in(other)]
+            is_first = folder is next(filter(self._publications_in, folders))
+            return [as_deliveries(read_published(self._spark, roots))] if is_first else []
+        if name == "deliveries" and (folder / INDEX).exists():
+            return [_completed(GrowingDelivery(self._spark, folder.uri).read(), name, "delivery")]
         entry, read_files = _FILE_SOURCES.get(name, (None, None))
         if entry and (folder / entry).exists():
             return [_completed(read_files(self._spark, (folder / entry).uri), name, entry)]
@@ -169,14 +194,22 @@ class Inputs:
         return stack(*self._found("run_cells.parquet", parts)).select(*CUBE.names)
 
     def grid(self) -> DataFrame:
-        """The stored regional grid, ``grid.parquet``. One without rows is a ``ValueError``."""
+        """The stored regional grid, ``grid.parquet``, with any extensions of it.
+
+        A grid without rows is a ``ValueError``, and so are grids in two folders that overlap.
+        """
         parts = []
-        for place in filter(Location.names, self.locate("grid")):
-            stored = self._spark.read.parquet(place.uri)
+        for place in self.locate("grid"):
+            store = StoredGrid(self._spark, place.parent.uri)
+            if not store.builds and not place.names():
+                continue
+            stored = store.read() if store.builds else self._spark.read.parquet(place.uri)
             check_schema(stored.schema, GRID, place.uri)
             parts.append(conform(stored, GRID))
         if not parts or stack(*parts).isEmpty():
             raise ValueError(f"the grid in {self._input_dir} is empty")
+        if len(parts) > 1 and (shared := overlapping_regions(*parts).first()):
+            raise ValueError(f"several input folders have a grid for {shared.asDict()}")
         return stack(*parts)
 
     def model(self, name: str) -> DataFrame:
@@ -192,13 +225,32 @@ class Inputs:
         readings = self.table("national_readings")
         return broadcast_if_few(normalise_actuals(readings), readings.count())
 
+    def _for_scoring(self, name: str) -> list[DataFrame]:
+        places = filter(Location.exists, [folder / name for folder in self._folders])
+        return [read_bucketed(self._spark, place.uri) for place in places]
+
     def regional_actuals(self) -> DataFrame:
-        """Observed regional periods for joining.
+        """Observed regional periods for joining, from landed readings and those stored for scoring.
 
         They grow with the data and compress so well that Spark, judging by file size, would
         broadcast millions of them. They are partitioned by the join key already.
         """
-        return normalise_actuals(self.table("region_readings"), REGION).hint("merge")
+        parts = self._for_scoring(SCORING_READINGS)
+        if not parts or self.has("region_readings"):
+            parts.append(self.table("region_readings"))
+        elif len(parts) == 1:
+            return as_periods(parts[0], REGION).hint("merge")
+        return normalise_actuals(stack(*parts), REGION).hint("merge")
+
+    def regional_forecasts(self) -> DataFrame:
+        """The ``central_forecasts`` of the raw runs and of those stored for scoring."""
+        parts = self._for_scoring(SCORING_FORECASTS)
+        has_cube = any((folder / "cube").exists() for folder in self._folders)
+        if not parts or has_cube or self.has("run_cells"):
+            parts.append(self.cube())
+        elif len(parts) == 1:
+            return parts[0].withColumnRenamed("hindcast", "pred").drop("file_id", "output_label")
+        return central_forecasts(stack(*parts))
 
     def delivery_errors(self) -> DataFrame:
         """Every delivered row whose period was observed, with its horizon and error."""
@@ -206,7 +258,7 @@ class Inputs:
 
     def regional_errors(self) -> DataFrame:
         """Every region's raw central forecasts that have an observed value, with their errors."""
-        forecasts = central_forecasts(self.cube()).withColumnsRenamed(
+        forecasts = self.regional_forecasts().withColumnsRenamed(
             {"init_time": CREATED, "target": END, "pred": "generation_mw"}
         )
         return known_errors(forecast_errors(join_actuals(forecasts, self.regional_actuals())))

@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, CREATED, INPUT_TABLES, SERIES
 from sunledger.sources.publishing import publish_versioned
 from sunledger.sources.tables import empty_table
+from sunledger.sources.versions import at_released_versions, version_order
 from sunledger.workspace import pin
 
 log = logging.getLogger(__name__)
@@ -49,17 +51,13 @@ class _Stages:
 
 
 def _newest_model() -> Column:
-    """Aggregate over releases. Versions read like 9, 9c, 10, so their number is compared first."""
-    number = F.regexp_extract("forecast_version", r"\A\d+", 0).try_cast("long")
-    return F.max_by("model", F.struct(number, "forecast_version", "model")).alias("model")
+    return F.max_by("model", F.struct(version_order(), "model")).alias("model")
 
 
 def _series_to_extend(
     new: DataFrame, earlier: DataFrame, releases: DataFrame, model: str | None
 ) -> DataFrame:
     """For each backtest, its ``new_rows``, the model they are released under and why that one."""
-    if model is not None:
-        releases = releases.filter(F.col("model") == model)
     newest = releases.agg(_newest_model()).first().model
     if newest is None:
         raise ValueError(f"model_releases does not list {model or 'any model'}")
@@ -143,7 +141,7 @@ def release_backtest(
     it takes the newest release that the backtest has delivered, else the newest of all, and reports
     each guess. What has been delivered never changes, so new runs whose init is taken are reported
     and left out, or with ``refuse_overlap`` stop the release. If none is left, nothing is
-    published.
+    published. Of a model's published versions, the one in ``model_releases`` is extended.
 
     Every stage is stored when it finishes. Run the job again with the same output and options,
     and it carries on from the first unfinished stage. Returns a summary row per backtest.
@@ -163,13 +161,18 @@ def release_backtest(
         blender = Blender(stage, weights, needs_value=True, max_gap_mins=max_gap_mins)
         return national_delivery(inputs, blender, start, end)
 
+    def releases() -> DataFrame:
+        listed = inputs.table("model_releases")
+        return listed if model is None else listed.filter(F.col("model") == model)
+
+    @cache
     def delivered() -> DataFrame:
         if inputs.has("deliveries"):
-            return inputs.table("deliveries")
+            return at_released_versions(inputs.table("deliveries"), releases())
         return empty_table(spark, INPUT_TABLES["deliveries"])
 
     def name(stage: Outputs) -> DataFrame:
-        chosen = pin(_series_to_extend(new, delivered(), inputs.table("model_releases"), model))
+        chosen = pin(_series_to_extend(new, delivered(), releases(), model))
         stage.findings("guessed_models", chosen.filter(F.col("model_choice") != "given"))
         return chosen
 

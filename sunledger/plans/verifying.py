@@ -9,14 +9,15 @@ from sunledger.functions.times import Moment, instant
 from sunledger.operators import combine, scoring, spot_checks, verification
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
 from sunledger.operators.cube import central_forecasts, select_region_quantiles
-from sunledger.operators.joins import lookup, side_by_side
+from sunledger.operators.joins import lookup, side_by_side, stack
 from sunledger.plans.blend_steps import WINDOW_END, WINDOW_START, Blender
 from sunledger.plans.delivering import national_delivery, national_pairs
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, CREATED, END, NATIONAL_GSP_ID, SERIES
-from sunledger.sources.published import list_publications, read_publications
-from sunledger.workspace import materialise, pin
+from sunledger.sources.published import read_published
+from sunledger.sources.versions import each_on_its_own
+from sunledger.workspace import materialise, pin, pin_measured
 
 
 def verify_delivered_blend(
@@ -65,15 +66,18 @@ def compare_published_releases(
     to file names; without it every published file is taken, under the model of its folder. Returns
     a row per file with the version and dates in its name, its runs, and its errors by band of
     horizons, in which every horizon weighs the same. The error by horizon is reported.
+
+    Several versions of one model are scored apart, as ``<model>@<version>``. A file is left out
+    only if another of the same model and version holds every one of its rows.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
-    folders = inputs.published_folders(or_any=bool(names))
-    files = list_publications(spark, folders, names)
-    needed = [*SERIES, CREATED, END, "generation_mw"]
-    deliveries = materialise(read_publications(folders, files).select(*needed))
+    published = read_published(spark, inputs.published_folders(or_any=bool(names)), names)
+    files = each_on_its_own(published)
+    series = pin_measured(files.select("publication", *SERIES))
+    deliveries = lookup(published.rows, series, ["publication"])
 
     # A file without rows is a model without runs, which leaves its backtest none in common.
-    listed = deliveries.unionByName(files.select(*SERIES), allowMissingColumns=True)
+    listed = stack(lookup(published.runs, series, ["publication"]), series)
     runs = pin(combine.model_runs(listed, BACKTEST))
     common = combine.common_inits(runs, BACKTEST)
     shared = combine.restrict_common_inits(deliveries, common, BACKTEST)

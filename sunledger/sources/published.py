@@ -1,114 +1,235 @@
-"""Reading deliveries back from under their published names.
+"""Finding deliveries under their published names, and reading them.
 
-A folder may hold what ``publish_versioned`` wrote, or plain files with standard names, directly
-or in a numbered folder per backtest.
+A folder may hold what ``publish_versioned`` wrote, or CSV files from elsewhere, directly or in a
+numbered folder per backtest. A *publication* is one name in one place: a file, or a folder of
+parts. The library's own parts carry the publication's checksum in their names, and count only once
+a marker with that checksum lies beside them.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunledger.files import Location
+from sunledger.files import Location, listed_files
+from sunledger.operators import lineage
 from sunledger.operators.joins import lookup, stack
 from sunledger.operators.text_tables import bind_by_header, header_lines
-from sunledger.schemas import BACKTEST, DELIVERY, SERIES
+from sunledger.schemas import BACKTEST, CREATED, DELIVERY, LONG, layout
+from sunledger.sources.csv_files import scan_csv
 from sunledger.sources.landed import CSV_ENDING, CSV_FILES, with_backtest
+from sunledger.sources.tables import empty_table
 from sunledger.sources.text_files import number_lines
-from sunledger.workspace import pin
+from sunledger.workspace import materialise, pin
 
-_FILE = ("folder_no", "backtest_id", "file_name")
+log = logging.getLogger(__name__)
+
+# Readers of CSV pass over a marker, as it is empty and hidden. The "=" keeps it in Spark's listing.
+PART_NAME = "part-%06d-%s.csv.gz"
+MARKER_NAME = "_complete=%s"
+
+_OWN_PART = r"\Apart-\d{6}-([0-9a-f]{16})\.csv\.gz\z"
+_OWN_PARTS = {**CSV_FILES, "pathGlobFilter": f"part-{'?' * 6}-{'?' * 16}.csv.gz"}
+_MARKER = r"\A_complete=([0-9a-f]{16})\z"
+_PARTS_AND_MARKERS = {**CSV_FILES, "pathGlobFilter": "{*.csv,*.csv.gz,_complete=*}"}
+# Below a backtest: the path of a publication, its model and batch, and the name of a part in it.
+_PATH = r"\A((?:model=([^/]*)/)?(?:batch_no=(-?\d+)/)?.*?\.csv(?:\.gz)?)(?:/(.*))?\z"
 _STANDARD_START = "forecast_v="
+_LATER_LABELS = r"model_name_\d|model_version_\d|start_date|end_date"
+_FILE_BUCKETS = 1 << 16
+
+
+class PublicationError(RuntimeError):
+    """What lies under a published name is not the delivery that the name stands for."""
+
+
+class Published(NamedTuple):
+    """Publications as listed, their rows, and the ``lineage.row_sums`` of each of their runs."""
+
+    files: DataFrame
+    rows: DataFrame
+    runs: DataFrame
 
 
 def holds_publications(folder: Location) -> bool:
     """Whether a folder is itself one of published deliveries."""
     names = folder.names()
-    if names and names[0].startswith(("backtest_id=", "model=")):
+    if names and names[0].startswith(("backtest_id=", "model=", "batch_no=")):
         return holds_publications(folder / names[0])
     return any(name.startswith(_STANDARD_START) for name in names)
 
 
-def _identify(files: DataFrame, root: Location, folder_no: int) -> DataFrame:
-    """Add the keys of the published file that each ``uri`` is, or is a part of."""
-    below_backtest = F.array_join("names", "/")
-    file_name = F.regexp_replace(below_backtest, r"(?<=\.csv|\.csv\.gz)/.*", "")
-    named = with_backtest(files, "uri", root)
-    return named.withColumns({"folder_no": F.lit(folder_no), "file_name": file_name})
+def _file_key(uri: str = "_metadata.file_path") -> Column:
+    """A number for a scanned file; joining rows on their long path costs more than parsing them."""
+    return F.xxhash64(uri).alias("file")
+
+
+def _group(text: Column | str, pattern: str, group: int = 1) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(text), text)
 
 
-def _field(label: str) -> Column:
-    return F.nullif(F.regexp_extract("stem", rf"(?:\A|__){label}=(.*?)(?=__\w+=|\z)", 1), F.lit(""))
-
+def list_parts(spark: SparkSession, roots: Sequence[Location]) -> DataFrame:
+    """Every CSV ``file`` and marker under some folders, without opening any.
 
-def _candidates(spark: SparkSession, roots: Sequence[Location]) -> DataFrame:
-    """The CSV files under the roots. Of a name's twins, gzip and then the later folder win."""
+    Each has the id of its ``publication``, and that one's ``folder_no``, ``backtest_id`` and
+    ``file_name`` below the backtest. The library's own parts say which checksum they are
+    ``part_of``. A marker has no ``file``, and says which checksum it has ``marked``.
+    """
 
     def listing(folder_no: int, root: Location) -> DataFrame:
-        listed = spark.read.format("binaryFile").load(root.uri, **CSV_FILES)
-        return _identify(listed.select(F.col("_metadata.file_path").alias("uri")), root, folder_no)
-
-    files = stack(*[listing(*numbered) for numbered in enumerate(roots)])
-    stem = F.regexp_replace(F.substring_index("file_name", "/", -1), CSV_ENDING, "")
-    in_model_folder = F.col("file_name").startswith("model=")
-    model = _unescaped(F.regexp_extract("file_name", r"\Amodel=([^/]*)", 1))
-    return (
-        files.groupBy(*BACKTEST, F.regexp_replace("file_name", CSV_ENDING, ""))
-        .agg(F.max(F.struct("file_name", "folder_no")).alias("chosen"))
-        .select(*BACKTEST, "chosen.*")
-        .withColumn("stem", F.when(in_model_folder, _unescaped(stem)).otherwise(stem))
-        .withColumn("model", F.when(in_model_folder, model).otherwise(stem))
+        scan = spark.read.format("binaryFile").load(root.uri, **_PARTS_AND_MARKERS)
+        markers = listed_files(scan).filter(F.col("file_path").contains("/_complete="))
+        files = stack(scan.select("_metadata.file_path", _file_key()), markers)
+        return with_backtest(files, "file_path", root).withColumn("folder_no", F.lit(folder_no))
+
+    path = F.array_join("names", "/")
+    file_name, part = _group(path, _PATH), _group(path, _PATH, 4)
+    # "1" and "backtest_id=1" are one backtest but two places.
+    backtest_folder = F.try_element_at(F.split("file_path", "/"), -F.array_size("names") - 1)
+    parts = stack(*[listing(*numbered) for numbered in enumerate(roots)]).select(
+        F.xxhash64("folder_no", backtest_folder, file_name).alias("publication"),
+        "folder_no",
+        *BACKTEST,
+        file_name.alias("file_name"),
+        "file",
+        _group(part, _OWN_PART).alias("part_of"),
+        _group(part, _MARKER).alias("marked"),
     )
+    return pin(parts.filter(F.col("file_name").isNotNull()))
+
+
+def _finished(parts: DataFrame) -> DataFrame:
+    """A row per publication, without those that were begun and have no marker."""
+    places = parts.groupBy("publication", "folder_no", *BACKTEST, "file_name").agg(
+        F.max("marked").alias("marked"), F.count("part_of").alias("own_parts")
+    )
+    unfinished = (F.col("own_parts") > 0) & F.col("marked").isNull()
+    if begun := places.filter(unfinished).first():
+        log.warning("passing over unfinished publications, such as %s", begun.file_name)
+    return places.filter(~unfinished).drop("own_parts")
 
 
 def _under_short_names(files: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    pairs = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    wanted = files.sparkSession.range(1).select(F.explode(pairs).alias("model", "stem"))
+    stems = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
+    wanted = files.sparkSession.range(1).select(F.explode(stems).alias("model", "stem"))
     wanted = wanted.withColumn("stem", F.regexp_replace("stem", CSV_ENDING, ""))
     if absent := wanted.join(files, "stem", "left_anti").first():
         raise FileNotFoundError(f"there is neither {absent.stem}.csv.gz nor {absent.stem}.csv")
     return files.drop("model").join(wanted, "stem")
 
 
-def list_publications(
-    spark: SparkSession, roots: Sequence[Location], names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """A row per published file: its series, ``batch_no``, and the version and dates in its name.
+def list_publications(parts: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+    """The finished publications among some parts, with what their folders and names say of them.
 
     ``names`` picks files of any name and gives them short model names; an absent one is a
     ``FileNotFoundError``. Otherwise all with a standard name are taken, under the model of their
-    folder or else that name. A file whose dates lie within those of a longer one of its series has
-    been extended by it and is left out. The others are the series' batches, in order of date.
+    folder or else that name. A ``.csv`` is passed over where its name also exists as ``.csv.gz``.
     """
-    files = _candidates(spark, roots)
+    name = F.col("file_name")
+    stem = F.regexp_replace(F.substring_index(name, "/", -1), CSV_ENDING, "")
+    in_model_folder = name.startswith("model=")
+    twins = Window.partitionBy(*BACKTEST, F.regexp_replace(name, CSV_ENDING, ""))
+    files = (
+        _finished(parts)
+        .withColumn("is_stale", name < F.max(name).over(twins))
+        .filter(~F.col("is_stale"))
+        .drop("is_stale")
+        .withColumn("stem", F.when(in_model_folder, _unescaped(stem)).otherwise(stem))
+        .withColumn("model", F.when(in_model_folder, _unescaped(F.regexp_extract(name, _PATH, 2))))
+        .withColumn("batch_no", _group(name, _PATH, 3).try_cast("int"))
+    )
     if names:
         files = _under_short_names(pin(files), names)
     else:
         files = files.filter(F.col("stem").startswith(_STANDARD_START))
-    files = files.withColumns(
-        {"forecast_version": _field("forecast_v")}
-        | {date: _field(date).try_cast("date") for date in ("start_date", "end_date")}
+
+    def field(label: str) -> Column:
+        return _group("stem", rf"(?:\A|_){label}=(.*?)(?=__?(?:{_LATER_LABELS})=|\z)")
+
+    return files.withColumns(
+        {"model": F.coalesce("model", "stem"), "forecast_version": field("forecast_v")}
+        | {"model_name_1": field("model_name_1")}
+        | {date: field(date).try_cast("date") for date in ("start_date", "end_date")}
     )
-    span = F.struct(F.col("end_date"), -F.unix_date("start_date"))
-    longest = F.max(span).over(Window.partitionBy(*SERIES).orderBy("start_date"))
-    in_order = Window.partitionBy(*SERIES).orderBy("start_date", "folder_no", "file_name")
-    current = files.withColumn("current", span == longest).filter("current").drop("current")
-    return pin(current.withColumn("batch_no", F.row_number().over(in_order)))
 
 
-def read_publications(roots: Sequence[Location], files: DataFrame) -> DataFrame:
-    """The deliveries in the ``files`` of ``list_publications``, each read by its own header."""
-    reader = files.sparkSession.read
+def _about_these_files(parts: DataFrame) -> Column | None:
+    """A filter of bounded size that keeps a scan from opening most other files; None if none."""
+    buckets = parts.select(F.pmod("file", F.lit(_FILE_BUCKETS))).dropna().distinct().collect()
+    wanted = ", ".join(str(bucket) for (bucket,) in buckets)
+    bucket = f"pmod(xxhash64(_metadata.file_path), {_FILE_BUCKETS})"
+    return F.expr(f"{bucket} IN ({wanted})") if buckets else None
+
+
+def read_numbered(roots: Sequence[Location], parts: DataFrame) -> DataFrame:
+    """The rows of some parts by ``publication`` and ``line_no``, each read by its own header."""
+    spark, key = parts.sparkSession, ["publication"]
+    if (wanted := _about_these_files(parts)) is None:
+        columns = {field.name: field.dataType for field in DELIVERY}
+        return empty_table(spark, layout(publication=LONG, line_no=LONG, **columns))
 
     def lines_in(folder_no: int, root: Location) -> DataFrame:
-        scan = reader.text(root.uri, **CSV_FILES)
-        return number_lines(scan, _FILE, lambda blocks: _identify(blocks, root, folder_no))
+        owners = parts.filter(F.col("folder_no") == folder_no).select("file", *key)
+
+        def identify(blocks: DataFrame) -> DataFrame:
+            return blocks.select("*", _file_key("uri")).join(owners, "file")
+
+        return number_lines(spark.read.text(root.uri, **CSV_FILES).filter(wanted), key, identify)
 
     lines = stack(*[lines_in(*numbered) for numbered in enumerate(roots)])
-    headers = header_lines(lines).join(files, list(_FILE), "left_semi")
-    rows = lookup(bind_by_header(lines, headers, _FILE, DELIVERY), files, _FILE)
-    return rows.select(*SERIES, "batch_no", *DELIVERY.names)
+    return bind_by_header(lines, header_lines(lines), key, DELIVERY).drop("unreadable_fields")
+
+
+def read_parts(roots: Sequence[Location], parts: DataFrame) -> DataFrame:
+    """The rows of some parts by ``publication``.
+
+    The library's own parts share one layout and are scanned directly. One that is cut short does
+    not stop the scan, as it may belong to an unfinished publication; it shows in the checksum.
+    """
+    is_own = F.col("part_of").isNotNull()
+    found = [read_numbered(roots, parts.filter(~is_own)).drop("line_no")]
+    if (wanted := _about_these_files(parts.filter(is_own))) is not None:
+        for folder_no, root in enumerate(roots):
+            options = {"ignoreCorruptFiles": True, **_OWN_PARTS}
+            scan = scan_csv(parts.sparkSession, root.uri, DELIVERY, **options).filter(wanted)
+            owners = parts.filter(is_own & (F.col("folder_no") == folder_no))
+            rows = scan.select(_file_key(), *DELIVERY.names)
+            found.append(lookup(rows, owners.select("file", "publication"), ["file"]).drop("file"))
+    return stack(*found)
+
+
+def with_checksums(files: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add to each ``publication`` the ``checksum`` of its ``lineage.row_sums``, even of none."""
+    pooled = sums.groupBy("publication").agg(*lineage.pooled_sums())
+    summed = files.join(pooled, "publication", "left")
+    return summed.select(*files.columns, lineage.checksum().alias("checksum"))
+
+
+def read_published(
+    spark: SparkSession, roots: Sequence[Location], names: Mapping[str, str] | None = None
+) -> Published:
+    """Read every publication of ``list_publications``, each on its own.
+
+    One whose rows do not give the checksum in its marker is a ``PublicationError``.
+    """
+    parts = list_parts(spark, roots)
+    # Several short names may stand for one file, which then is a publication for each of them.
+    listed = list_publications(parts, names).withColumnRenamed("publication", "place")
+    files = pin(listed.withColumn("publication", F.xxhash64("place", "model")))
+    ids = files.select("place", "publication")
+    chosen = pin(parts.withColumnRenamed("publication", "place").join(ids, "place"))
+
+    rows = materialise(read_parts(roots, chosen))
+    runs = pin(lineage.row_sums(rows, ["publication", CREATED]))
+    checked = with_checksums(files.dropna(subset="marked"), runs)
+    if damaged := checked.filter(~F.col("marked").eqNullSafe(F.col("checksum"))).first():
+        raise PublicationError(
+            f"{damaged.file_name} of backtest {damaged.backtest_id} has changed or lost a part"
+        )
+    return Published(files.drop("place", "marked"), rows, runs)

@@ -1,28 +1,50 @@
-"""Publishing deliveries under names that say what they are."""
+"""Publishing deliveries under names that say what they are, and handing them over as single files.
 
-from collections.abc import Iterator
-from functools import partial
+Nothing is renamed, and the driver touches no publication. Tasks write the parts under the final
+name; they are read back and held against the delivery; and only then do tasks add the markers that
+make the publications count.
+"""
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
-from sunledger.functions.times import date_of
-from sunledger.operators.joins import lookup
-from sunledger.schemas import CREATED, DELIVERY, DELIVERY_COLUMNS, END, SERIES
-from sunledger.session import shipped
-from sunledger.sources.csv_files import scan_csv, write_csv
-from sunledger.sources.landed import path_names
-from sunledger.workspace import pin
-
-# The stores on which tasks can rename a folder. Others are reached only through the session.
-_ARROW_STORES = ("file:", "hdfs:")
-
-
-class PublicationError(RuntimeError):
-    """What lies under a published name is not the delivery that the name stands for."""
+from sunledger.functions.columns import copy_separator
+from sunledger.functions.times import date_of, utc_text
+from sunledger.operators import lineage
+from sunledger.operators.joins import lookup, stack
+from sunledger.operators.ranges import series_ranges
+from sunledger.schemas import (
+    BACKTEST,
+    CREATED,
+    DELIVERY_COLUMNS,
+    DELIVERY_MEASURES,
+    DELIVERY_ORDER,
+    DELIVERY_TIMES,
+    SERIES,
+    START,
+)
+from sunledger.sources import task_files
+from sunledger.sources.landed import CSV_ENDING
+from sunledger.sources.published import (
+    MARKER_NAME,
+    PART_NAME,
+    PublicationError,
+    Published,
+    list_parts,
+    read_numbered,
+    read_parts,
+    with_checksums,
+)
+from sunledger.sources.task_files import TaskFolder, task_folder
+from sunledger.workspace import materialise, pin
+
+ROWS_PER_PART = 1_000_000
+
+_PLACE = [*BACKTEST, "file_name"]
+_LINE_ORDER = (*DELIVERY_ORDER, START, *DELIVERY_MEASURES)
 
 
 def published_name() -> Column:
@@ -44,114 +66,153 @@ def published_name() -> Column:
 
 
 def _path_safe(text: str) -> Column:
-    encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
+    encoded = F.replace(F.url_encode(F.col(text).cast("string")), F.lit("*"), F.lit("%2A"))
     return F.replace(encoded, F.lit("%3D"), F.lit("="))
 
 
-def _contents() -> list[Column]:
-    checksum = F.sum(F.hash(*DELIVERY_COLUMNS).cast("long"))
-    return [F.count("*").alias("row_count"), checksum.alias("checksum")]
+def _path(*below: Column) -> Column:
+    backtest = F.format_string("backtest_id=%d", "backtest_id")
+    return F.concat_ws("/", backtest, "file_name", *below).alias("path")
+
+
+def _line_order() -> list[Column]:
+    """File by file: first the row with the path, which stands for the header, then the others."""
+    return [F.col(name).asc_nulls_last() for name in ("file", "path", *_LINE_ORDER)]
+
+
+def _as_lines(rows: DataFrame) -> DataFrame:
+    measures = [F.col(name).cast("string") for name in DELIVERY_MEASURES]
+    line = F.array_join(F.array(*map(utc_text, DELIVERY_TIMES), *measures), ",", "")
+    header = ",".join(DELIVERY_COLUMNS)
+    return rows.withColumn("line", F.when(F.col("path").isNull(), line).otherwise(header))
 
 
-def _catalogue(deliveries: DataFrame, releases: DataFrame) -> DataFrame:
+def _catalogue(runs: DataFrame, releases: DataFrame, keys: Sequence[str]) -> DataFrame:
     dates = [F.min(date_of(CREATED)).alias("start_date"), F.max(date_of(CREATED)).alias("end_date")]
     reason = F.when(F.col("forecast_version").isNull(), "the model has no release").when(
         F.col("start_date").isNull(), "no creation time is known"
     )
-    folder = F.format_string(
-        "backtest_id=%d/model=%s/%s",
-        "backtest_id",
-        _path_safe("model"),
-        _path_safe("published_name"),
-    )
+    folders = [F.concat(F.lit(f"{key}="), _path_safe(key)) for key in keys if key not in BACKTEST]
     return (
-        deliveries.groupBy(*SERIES)
-        .agg(*dates, *_contents())
+        runs.groupBy(*keys)
+        .agg(*dates, *lineage.pooled_sums())
         .join(releases, "model", "left")
         .withColumns({"reason": reason, "published_name": published_name()})
-        .withColumn("folder", folder)
+        .withColumn("checksum", lineage.checksum())
+        .withColumn("file_name", F.concat_ws("/", *folders, _path_safe("published_name")))
     )
 
 
-def _file_key() -> Column:
-    """A number for the scanned file; grouping rows by their long path costs more than parsing."""
-    return F.xxhash64("_metadata.file_path").alias("file")
-
-
-def _published_files(spark: SparkSession, root: Location) -> DataFrame:
-    names = path_names(F.col("_metadata.file_path"), root.depth)
-    listing = spark.read.format("binaryFile").load(root.uri, recursiveFileLookup=True)
-    return listing.select(_file_key(), F.array_join(F.slice(names, 1, 3), "/").alias("folder"))
-
-
-def _rename_drafts(
-    store: str, root: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Give drafts their names. A retried task passes over those that it has moved already."""
-    files, _ = fs.FileSystem.from_uri(store)
-    for batch in batches:
-        for series in batch.to_pylist():
-            target = f"{root}/{series['folder']}"
-            if files.get_file_info(target).type == fs.FileType.NotFound:
-                files.create_dir(target.rpartition("/")[0])
-                files.move(f"{root}/{series['draft']}", target)
-        yield batch
-
-
-def _write_missing(deliveries: DataFrame, wanted: DataFrame, root: Location) -> None:
-    missing = wanted.join(_published_files(wanted.sparkSession, root), "folder", "left_anti")
-    missing = pin(missing.select(*SERIES, "folder", F.sha1("folder").alias("draft")))
-    with root.scratch() as drafts:
-        rows = lookup(deliveries, missing, SERIES).select("draft", *DELIVERY_COLUMNS)
-        write_csv(rows, (drafts / "all").uri, ["draft"], [CREATED, END], "gzip")
-
-        # Spark escapes "=" in the folder names it makes, so each series takes one rename.
-        draft = F.concat(F.lit(f"{drafts.name}/all/draft="), "draft").alias("draft")
-        moves = missing.select(draft, "folder")
-        if root.store.startswith(_ARROW_STORES):
-            rename = partial(shipped(_rename_drafts), root.store, root.path)
-            moves.mapInArrow(rename, moves.schema).write.format("noop").mode("append").save()
-        else:
-            for move in moves.toLocalIterator():
-                (root / move.draft).move_to(root / move.folder)
-
-
-def _read_back(wanted: DataFrame, root: Location) -> DataFrame:
-    found = (
-        scan_csv(wanted.sparkSession, root.uri, DELIVERY, recursiveFileLookup=True)
-        .groupBy(_file_key())
-        .agg(*_contents())
-        .join(_published_files(wanted.sparkSession, root), "file")
-        .groupBy("folder")
-        .agg(F.sum("row_count").alias("rows_found"), F.sum("checksum").alias("checksum_found"))
-    )
-    intact = F.col("rows_found").eqNullSafe(F.col("row_count")) & (
-        F.col("checksum_found") == F.col("checksum")
-    )
-    return wanted.join(found, "folder", "left").select(
-        *SERIES, "published_name", F.col("rows_found").alias("row_count"), intact.alias("intact")
-    )
+def _still_to_write(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The names under which there is nothing, or only unmarked parts of the very same rows."""
+    is_begun_here = F.col("part_of").eqNullSafe(F.col("checksum"))
+    taken = stored.join(wanted.select(*_PLACE, "checksum"), _PLACE).filter(~is_begun_here)
+    return wanted.join(taken.select(*_PLACE), _PLACE, "left_anti")
+
+
+def _write_parts(
+    rows: DataFrame, pending: DataFrame, keys: Sequence[str], size: int, folder: TaskFolder
+) -> None:
+    numbers = F.explode(F.sequence(F.lit(0), F.expr(f"int((row_count - 1) div {size})")))
+    part = F.xxhash64(*keys, "range_no").alias("file")
+    path = _path(F.format_string(PART_NAME, "range_no", "checksum"))
+    headers = pending.withColumn("range_no", numbers).select(part, path)
+    lines = stack(headers, rows.select(part, *DELIVERY_COLUMNS)).repartition("file")
+    task_files.write_small_files(_as_lines(lines.sortWithinPartitions(_line_order())), folder)
+
+
+def _with_verdict(expected: DataFrame, parts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add whether the ``rows`` that were read from each name's ``parts`` are ``intact``."""
+    places = parts.select("publication", *_PLACE).distinct()
+    found = with_checksums(places, lineage.row_sums(rows, ["publication"]))
+    found = found.select(*_PLACE, "checksum", F.lit(True).alias("intact"))
+    return pin(expected.join(found, [*_PLACE, "checksum"], "left").fillna(False, "intact"))
+
+
+def _refuse_other_rows(verdicts: DataFrame) -> None:
+    if wrong := verdicts.filter(~F.col("intact")).first():
+        raise PublicationError(
+            f"{wrong.published_name} of backtest {wrong.backtest_id} holds other rows than these"
+        )
 
 
 def publish_versioned(
-    deliveries: DataFrame, releases: DataFrame, path: str
+    deliveries: DataFrame,
+    releases: DataFrame,
+    path: str,
+    keys: Sequence[str] = SERIES,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish each series as gzip CSV in ``<path>/<series>/<published_name>/``.
+    """Publish each series as ordered parts of gzip CSV in ``<path>/<keys>/<published_name>/``.
 
-    Returns the published series with the ``row_count`` read back, and those that cannot be named
-    with a ``reason``. A name appears whole or not at all and is never written twice, so publishing
-    again changes nothing. If the files under a name differ from the delivery, that is a
-    ``PublicationError``: changed forecasts need a new version.
+    ``keys`` may end in ``batch_no``. Returns the published series with the ``row_count`` that was
+    read back, and those that cannot be named with a ``reason``. An interrupted publication is
+    invisible to the library's readers, and publishing again completes it. A finished one is never
+    written again. If the files under a name differ from the delivery, the other series go ahead
+    and then it is a ``PublicationError``: changed forecasts need a new version.
     """
-    root = Location(deliveries.sparkSession, path)
+    spark = deliveries.sparkSession
+    root = Location(spark, path)
     root.make_folder()
-    catalogue = pin(_catalogue(deliveries, releases))
+    folder = task_folder(spark, root)
+    runs = pin(lineage.row_sums(deliveries, [*keys, CREATED]))
+    catalogue = pin(_catalogue(runs, releases, keys))
     wanted = catalogue.filter(F.col("reason").isNull())
-    _write_missing(deliveries, wanted, root)
-    published = pin(_read_back(wanted, root))
-    if (wrong := published.filter(~F.col("intact")).first()) is not None:
+
+    pending = pin(_still_to_write(wanted, list_parts(spark, [root])))
+    counts = lookup(runs, pending.select(*keys), keys, "left_semi")
+    in_parts = series_ranges(deliveries, counts, keys, DELIVERY_ORDER, rows_per_part)
+    _write_parts(in_parts, pending, keys, rows_per_part, folder)
+
+    parts = pin(list_parts(spark, [root]).join(wanted, _PLACE, "left_semi"))
+    verdicts = _with_verdict(wanted, parts, read_parts([root], parts))
+    sound = verdicts.filter("intact").join(pending, _PLACE, "left_semi")
+    task_files.write_markers(sound.select(_path(F.format_string(MARKER_NAME, "checksum"))), folder)
+    _refuse_other_rows(verdicts)
+    unnamed = catalogue.filter(F.col("reason").isNotNull()).select(*keys, "reason")
+    return verdicts.select(*keys, "published_name", "row_count"), unnamed
+
+
+def _one_per_name(published: Published) -> DataFrame:
+    """What goes to each name at a destination. Equal publications in two folders go there once."""
+    named = with_checksums(published.files, published.runs)
+    gzipped = F.regexp_replace("file_name", CSV_ENDING, ".csv.gz").alias("file_name")
+    name = F.concat("stem", F.lit(".csv.gz")).alias("published_name")
+    targets = pin(
+        named.groupBy(*SERIES, gzipped, name).agg(
+            F.min("publication").alias("file"),
+            F.min("checksum").alias("checksum"),
+            F.count_distinct("checksum").alias("contents"),
+        )
+    )
+    if clash := targets.filter(F.col("contents") > 1).first():
         raise PublicationError(
-            f"{wrong.published_name} of backtest {wrong.backtest_id} holds other rows than these"
+            f"{clash.published_name} of backtest {clash.backtest_id} differs between the folders"
         )
-    unnamed = catalogue.filter(F.col("reason").isNotNull()).select(*SERIES, "reason")
-    return published.drop("intact"), unnamed
+    return targets
+
+
+def hand_over(published: Published, destination: str) -> DataFrame:
+    """Write each publication as one gzip CSV file with one header, and return the files read back.
+
+    A file lies at the same path below ``destination`` as its publication does below its folder.
+    Lines are ordered by creation time, end, start and then the measures, with nulls last, and are
+    numbered from 1 in ``line_no``. All tasks sort and compress; see ``write_large_files``. A file
+    that is there already is left alone, and is a ``PublicationError`` if it holds other rows.
+    """
+    spark = published.rows.sparkSession
+    root = Location(spark, destination)
+    root.make_folder()
+    folder, targets = task_folder(spark, root), _one_per_name(published)
+
+    headers = task_files.unwritten(targets.select("file", _path()), folder)
+    rows = published.rows.withColumnRenamed("publication", "file")
+    lines = stack(headers, lookup(rows, headers.select("file"), ["file"], "left_semi"))
+    task_files.write_large_files(_as_lines(lines.orderBy(*_line_order(), copy_separator())), folder)
+
+    parts = pin(list_parts(spark, [root]).join(targets.drop("file"), _PLACE))
+    found = materialise(read_numbered([root], parts))
+    _refuse_other_rows(_with_verdict(targets, parts, found))
+    names = parts.select("publication", *SERIES, "published_name")
+    named = lookup(found, names, ["publication"])
+    return named.select(*SERIES, "published_name", "line_no", *DELIVERY_COLUMNS)
