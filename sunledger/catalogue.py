@@ -19,6 +19,7 @@ from sunledger.plans import (
     profiling,
     release,
     verifying,
+    versioning,
 )
 from sunledger.streaming import jobs as streams
 
@@ -35,6 +36,7 @@ _MODULES = (
     evaluating,
     auditing,
     verifying,
+    versioning,
     observing,
     profiling,
     fitting,
