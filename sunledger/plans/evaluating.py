@@ -5,19 +5,23 @@ that was delivered twice counts twice.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.times import Moment
-from sunledger.operators import blend, combine, scoring, spot_checks
+from sunledger.functions.times import Moment, add_minutes
+from sunledger.operators import blend, combine, scoring, spot_checks, timing
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights
+from sunledger.operators.cube import central_cells, settle_cells
 from sunledger.operators.delivery import delivery_layout
 from sunledger.operators.forecasts import strip_quantiles
-from sunledger.plans.inputs import Inputs
+from sunledger.operators.observations import latest_readings
+from sunledger.plans.inputs import SCORING_FORECASTS, SCORING_READINGS, Inputs
 from sunledger.plans.outputs import Outputs
-from sunledger.schemas import BACKTEST, CREATED, DAY_AHEAD, END, INTRADAY, SERIES
-from sunledger.session import run_together
+from sunledger.schemas import BACKTEST, CREATED, DAY_AHEAD, END, INTRADAY, REGION, SERIES
+from sunledger.session import run_together, shuffle_partitions
+from sunledger.sources.bucketed import write_bucketed
 from sunledger.workspace import materialise, pin
 
 # From when the newer models can be compared with the older ones.
@@ -188,6 +192,60 @@ def blend_error_by_horizon(
     return scores.filter(F.col("n") > 0)
 
 
+def replay_latest_forecasts(
+    spark: SparkSession, input_dir: str, *, lead_hours: Sequence[int] = timing.LEAD_HOURS
+) -> DataFrame:
+    """Replay each delivery as its user would have seen it some hours before every period.
+
+    For each of the ``lead_hours``, a period takes the newest forecast made at least that long
+    before its end, however old, so an earlier run covers for a missing one. Repeated rows are
+    averaged. The observed generation stands beside each forecast.
+    """
+    inputs = Inputs(spark, input_dir)
+    latest = timing.latest_forecasts(inputs.table("deliveries"), SERIES, lead_hours)
+    observed = inputs.national_actuals().select(END, F.col("generation_mw").alias("observed_mw"))
+    return latest.join(observed, END, "left").select(*latest.columns, "observed_mw")
+
+
+def store_scoring_tables(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store regional forecasts and readings so that every later score joins them without a shuffle.
+
+    Reruns and revisions are settled once, and both tables go into the same number of ``buckets``
+    by region and period: by default, one per shuffle partition. Give the output as the only input
+    of ``regional_error_by_horizon`` or ``approx_error_quantiles``. Returns, per model and region,
+    how many forecasts were stored and how many of them have an observed value.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
+    buckets = buckets or shuffle_partitions(spark)
+    target = add_minutes("init_time", "horizon_mins")
+    cells = central_cells(inputs.cube()).withColumn("target", target)
+    tables = [
+        (cells, SCORING_FORECASTS, "target", settle_cells),
+        (inputs.table("region_readings"), SCORING_READINGS, "datetime_gmt", latest_readings),
+    ]
+    writes = [
+        partial(write_bucketed, rows, outputs.path(name), [*REGION, time], buckets, settle)
+        for rows, name, time, settle in tables
+    ]
+    run_together(spark, *writes)
+
+    stored = Inputs(spark, outputs.folder)
+    observed = stored.regional_actuals().withColumnRenamed(END, "target")
+    joined = stored.regional_forecasts().join(observed, [*REGION, "target"], "left")
+    return joined.groupBy("model", *REGION).agg(
+        F.count("*").alias("forecasts"),
+        F.count("generation_mw").alias("observed_forecasts"),
+        F.min("target").alias("first_target"),
+        F.max("target").alias("last_target"),
+    )
+
+
 def regional_error_by_horizon(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each region's raw forecasts by horizon, in MW and as a percentage of its capacity.
 

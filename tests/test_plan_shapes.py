@@ -6,10 +6,10 @@ import pytest
 
 from sunledger.operators import blend, hourly, wide
 from sunledger.operators.cube import select_region_quantiles
-from sunledger.plans import auditing, cubes, evaluating, observing
+from sunledger.plans import auditing, cubes, delivering, evaluating, observing
 from sunledger.plans.inputs import Inputs
 from sunledger.schemas import BACKTEST, CREATED, DAY_AHEAD, INTRADAY, SERIES
-from tests.support import plan_of, recorded_plans, sample_data
+from tests.support import assert_same_rows, plan_of, recorded_plans, sample_data
 
 
 def steps(plan, name):
@@ -69,6 +69,42 @@ def test_building_the_grid_and_reading_it_back_takes_four_scans(spark):
     assert len(scans_of(observing.build_region_grid, spark, sample_data())) == 4
 
 
+def test_the_grid_shuffles_its_readings_once(spark):
+    with recorded_plans() as plans:
+        observing.build_region_grid(spark, sample_data())
+    (settling,) = [plan for plan in plans if "region_readings" in plan]
+    (filling,) = [plan for plan in plans if "next_time" in plan and "Generate" in plan]
+    assert steps(settling, "Exchange") == 1
+    shuffled = re.findall(r"\) Exchange\nInput.*", filling)
+    assert shuffled and not any("datetime_gmt" in columns for columns in shuffled)
+
+
+def test_appending_reads_the_values_once_and_samples_nothing(spark):
+    with recorded_plans() as plans:
+        delivering.append_delivery_batches(spark, sample_data())
+    scanning = [plan for plan in plans if "deliveries.parquet" in plan]
+    assert ["generation_mw" in plan for plan in scanning] == [False, True]
+    assert steps(scanning[1], "Exchange") == 1 and "rangepartitioning" not in "".join(plans)
+
+
+def test_stored_scoring_tables_join_without_a_shuffle_in_any_session(spark, harsh_spark, tmp_path):
+    stored = tmp_path / "it's stored"
+    with recorded_plans() as plans:
+        evaluating.store_scoring_tables(spark, sample_data(), stored, buckets=5)
+    assert [steps(plan, "Exchange") for plan in plans] == [1, 1]
+    assert len(list(stored.rglob("part-*"))) == 10 and not spark.catalog.listTables()
+
+    plan = plan_of(Inputs(harsh_spark, stored).regional_errors())
+    joins = [steps(plan, name) for name in ("SortMergeJoin", "Exchange", "BroadcastExchange")]
+    assert joins == [1, 0, 0]
+    expected = evaluating.regional_error_by_horizon(spark, sample_data()).toArrow()
+    for folders in (stored, f"{stored},{sample_data()}"):
+        found = evaluating.regional_error_by_horizon(harsh_spark, folders)
+        assert_same_rows(found.toArrow(), expected)
+    with pytest.raises(FileExistsError):
+        evaluating.store_scoring_tables(spark, sample_data(), stored)
+
+
 @pytest.mark.parametrize("job", [cubes.resume_cube_compile, cubes.upsert_rerun_files])
 def test_a_cube_load_reads_values_twice_and_a_finished_one_only_file_names(spark, tmp_path, job):
     def input_columns() -> list[str]:
