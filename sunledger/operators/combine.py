@@ -9,6 +9,7 @@ from sunledger.functions.columns import ColumnOrName
 from sunledger.operators.forecasts import drop_empty_rows, quantiles_of
 from sunledger.operators.joins import lookup, stack
 from sunledger.schemas import CREATED
+from sunledger.workspace import pin
 
 
 def compile_runs(*parts: DataFrame) -> DataFrame:
@@ -23,23 +24,16 @@ def distinct_inits(rows: DataFrame, keys: Sequence[str] = (), init: str = CREATE
 
 
 def overlapping_inits(
-    rows: DataFrame,
-    keys: Sequence[str] = (),
-    batch: ColumnOrName = "batch_no",
-    init: str = CREATED,
-    weight: str | None = None,
+    rows: DataFrame, keys: Sequence[str] = (), batch: ColumnOrName = "batch_no", init: str = CREATED
 ) -> DataFrame:
-    """The init times that a series has in more than one ``batch``.
-
-    If the rows are counted already, ``weight`` names the column that says how many each stands for.
-    """
+    """The init times that a series has in more than one ``batch``."""
     return (
         rows.filter(F.col(init).isNotNull())
         .groupBy(*keys, F.col(init).alias("init_time"))
         .agg(
             F.min(batch).alias("first_batch"),
             F.max(batch).alias("last_batch"),
-            (F.sum(weight) if weight else F.count("*")).alias("row_count"),
+            F.count("*").alias("row_count"),
         )
         .filter(F.col("first_batch") != F.col("last_batch"))
     )
@@ -50,6 +44,25 @@ def batch_runs(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batches.groupBy(*keys, "batch_no", CREATED).agg(F.count("*").alias("row_count"))
 
 
+def split_disjoint(runs: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Of ``batch_runs``, those of the series whose batches share no init, and the others' overlaps.
+
+    The former gain their series' ``first_init``; the latter are as in ``overlapping_inits``.
+    """
+    series = Window.partitionBy(*keys)
+    same_init = series.orderBy(CREATED).rangeBetween(Window.currentRow, Window.currentRow)
+    refused, first_init = F.bool_or("is_shared").over(series), F.min(CREATED).over(series)
+    marked = runs.withColumn("is_shared", F.count(CREATED).over(same_init) > 1)
+    marked = pin(marked.withColumns({"refused": refused, "first_init": first_init}))
+    shared = marked.filter("is_shared").groupBy(*keys, F.col(CREATED).alias("init_time"))
+    overlaps = shared.agg(
+        F.min("batch_no").alias("first_batch"),
+        F.max("batch_no").alias("last_batch"),
+        F.sum("row_count").alias("row_count"),
+    )
+    return marked.filter(~F.col("refused")).drop("is_shared", "refused"), overlaps
+
+
 def repeated_batches(offered: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of ``batch_runs``, the batches whose number, inits and rows per init were delivered before.
 

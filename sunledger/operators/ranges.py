@@ -7,8 +7,9 @@ the bounds are joined to the rows, and each row finds its range by bisection.
 A run stays in one range unless it would fill half of it. Such a crowded run is counted again by the
 whole order, and rows that are equal even in that are divided by a hash.
 
-``counts`` has one row per series and value of the first ``order`` column, with its ``row_count``.
-Series that it lacks are dropped. Nulls come last.
+``counts`` gives the ``row_count`` of each series at each value of the first ``order`` column, in
+one row or a few. Series that it lacks are dropped. A key that only ``counts`` has must follow from
+the other keys, and is added to the rows. Nulls come last.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.columns import copy_separator
 from sunledger.operators.joins import lookup, stack
+from sunledger.workspace import pin_measured
 
 _MOST_LANES = 1024
 _SALTS = 1 << 30
@@ -67,12 +69,8 @@ def series_ranges(
 
 def _place(order: Sequence[str]) -> list[Column]:
     """A row's ``_run`` and its ``_cell`` in it, as values that compare with nulls last."""
-
-    def nulls_last(names: Sequence[str]) -> Column:
-        pairs = [(F.isnull(name).alias(f"no_{name}"), F.col(name)) for name in names]
-        return F.struct(*[field for pair in pairs for field in pair])
-
-    return [nulls_last(order[:1]).alias("_run"), nulls_last(order).alias("_cell")]
+    fields = [f"{name} IS NULL AS no_{name}, {name}" for name in order]
+    return [F.expr(f"struct({fields[0]}) AS _run"), F.expr(f"struct({', '.join(fields)}) AS _cell")]
 
 
 def _is_crowded(size: int) -> Column:
@@ -88,15 +86,19 @@ def _cells(
     largest_run: int,
 ) -> DataFrame:
     """The ``row_count`` of whole runs, whose ``_cell`` is null, and of crowded runs' cells."""
-    run = [*keys, "_run"]
     runs = counts.select(*keys, _place(order)[0], "row_count")
-    placed = rows.select(*keys, *_place(order))
-    if largest_run > size // 2:
-        crowded = lookup(placed, runs.filter(_is_crowded(size)).select(*run), run, "left_semi")
-    else:
-        crowded = placed.limit(0)
-    finer = crowded.groupBy(*run, "_cell").agg(F.count("*").alias("row_count"))
-    return stack(runs.filter(~_is_crowded(size)), finer)
+    placed = rows.select(*_held(keys, rows), *_place(order))
+    if largest_run <= size // 2:
+        return runs.withColumn("_cell", F.lit(None).cast(placed.schema["_cell"].dataType))
+    run = [*keys, "_run"]
+    crowded = pin_measured(runs.filter(_is_crowded(size)).select(*run).distinct())
+    inside = lookup(placed, crowded, _held(run, placed))
+    finer = inside.groupBy(*run, "_cell").agg(F.count("*").alias("row_count"))
+    return stack(lookup(runs, crowded, run, "left_anti"), finer)
+
+
+def _held(names: Sequence[str], rows: DataFrame) -> list[str]:
+    return [name for name in names if name in rows.columns]
 
 
 def _rows_before(in_order: WindowSpec) -> Column:
@@ -123,11 +125,13 @@ def _with_range(
         F.sort_array(F.collect_list(F.when(F.col("cut").isNotNull(), bound))).alias("_bounds"),
     )
 
-    share = F.pmod(F.hash(*rows.columns, copy_separator()), F.lit(_SALTS)) / _SALTS
-    place, passed = F.struct(*_place(order), share.alias("_share")), F.col("_passed")
-    located = lookup(rows, bounds, keys).withColumns({"_place": place, "_passed": F.lit(0)})
+    share = F.pmod(F.hash(*rows.drop(*keys).columns, copy_separator()), F.lit(_SALTS)) / _SALTS
+    place = F.struct(*_place(order), share.alias("_share"))
+    located = lookup(rows, bounds, _held(keys, rows))
+    located = located.withColumns({"_place": place, "_passed": F.lit(0)})
     for power in reversed(range(most_bounds.bit_length())):
-        further = passed + (1 << power)
-        reached = F.get("_bounds", further - 1) <= F.col("_place")
-        located = located.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    return located.select(*rows.columns, (F.col("range_no") + passed).cast("int").alias("range_no"))
+        further = f"_passed + {1 << power}"
+        passed = F.expr(f"if(get(_bounds, {further} - 1) <= _place, {further}, _passed)")
+        located = located.withColumn("_passed", passed)
+    columns = dict.fromkeys([*rows.columns, *keys])
+    return located.select(*columns, F.expr("int(range_no + _passed) AS range_no"))

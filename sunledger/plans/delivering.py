@@ -10,7 +10,7 @@ from sunledger.operators import combine, delivery, lineage, wide
 from sunledger.operators.blend import HANDOVER_WEIGHTS, Weights, pair_cube_models, pair_models
 from sunledger.operators.cube import select_region_quantiles
 from sunledger.operators.forecasts import init_within
-from sunledger.operators.joins import broadcast_if_few, lookup, stack
+from sunledger.operators.joins import broadcast_if_few, lookup
 from sunledger.operators.observations import normalise_actuals
 from sunledger.plans.blend_steps import WINDOW_END, WINDOW_START, Blender
 from sunledger.plans.inputs import Inputs
@@ -28,7 +28,7 @@ from sunledger.schemas import (
 from sunledger.session import run_together
 from sunledger.sources.growing_delivery import GrowingDelivery
 from sunledger.sources.publishing import ROWS_PER_PART, publish_versioned
-from sunledger.workspace import pin
+from sunledger.workspace import pin, pin_measured
 
 
 def national_pairs(cube: DataFrame) -> DataFrame:
@@ -186,16 +186,16 @@ def format_quantile_delivery(
     return outputs.export("delivery", formatted, SERIES, DELIVERY_ORDER, "gzip")
 
 
-def _hold_against_index(
-    offered: DataFrame, store: GrowingDelivery, outputs: Outputs
+def _not_in_index(
+    batches: DataFrame, offered: DataFrame, store: GrowingDelivery, outputs: Outputs
 ) -> tuple[DataFrame, DataFrame]:
-    """The runs of the batches that are new, and those among them whose init has been delivered."""
+    """The new batches, and their runs in the series that have delivered none of those inits."""
     delivered = lookup(store.runs(), offered.select(*SERIES).distinct(), SERIES, "left_semi")
-    repeats = pin(combine.repeated_batches(offered, delivered, SERIES))
+    repeats = pin_measured(combine.repeated_batches(offered, delivered, SERIES))
     new = lookup(offered, repeats, repeats.columns, "left_anti")
     run = [*SERIES, CREATED]
     taken = pin(lookup(delivered.select(*run), new, run).withColumnRenamed(CREATED, "init_time"))
-    free = new.join(taken, list(SERIES), "left_anti")
+    free = lookup(new, taken.select(*SERIES).distinct(), SERIES, "left_anti")
     interleaved = combine.inits_within_delivered(free, delivered, SERIES)
     run_together(
         offered.sparkSession,
@@ -203,7 +203,7 @@ def _hold_against_index(
         lambda: outputs.findings("series_refused_for_delivered_inits", taken, logging.ERROR),
         lambda: outputs.findings("series_whose_parts_overlap_in_time", interleaved),
     )
-    return new, taken
+    return lookup(batches, repeats, repeats.columns, "left_anti"), free
 
 
 def append_delivery_batches(
@@ -223,15 +223,14 @@ def append_delivery_batches(
     batches = Inputs(spark, input_dir).table("deliveries")
     store, reports = GrowingDelivery(spark, outputs.folder), outputs.for_new_reports()
     store.recover()
-    offered, taken = pin(combine.batch_runs(batches, SERIES)), []
+    offered = combine.batch_runs(batches, SERIES)
     if store.appends:
-        offered, *taken = _hold_against_index(offered, store, reports)
-    overlaps = pin(combine.overlapping_inits(offered, SERIES, weight="row_count"))
-    refused = stack(overlaps, *taken).select(*SERIES).distinct()
+        batches, offered = _not_in_index(batches, pin(offered), store, reports)
+    accepted, overlaps = combine.split_disjoint(offered, SERIES)
     run_together(
         spark,
         lambda: reports.findings("series_refused_for_overlapping_inits", overlaps, logging.ERROR),
-        lambda: store.append(batches, lookup(offered, refused, SERIES, "left_anti")),
+        lambda: store.append(batches, accepted),
     )
     return store.read()
 

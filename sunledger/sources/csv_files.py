@@ -22,7 +22,7 @@ _FORMAT = {
 
 
 def _text_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [key for key in keys if rows.schema[key].dataType == TEXT]
+    return [field.name for field in rows.schema if field.name in keys and field.dataType == TEXT]
 
 
 def encode_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,16 +2,15 @@
 
 ``delivery/<series>/since=<first init>-<append>/`` holds the ordered parts that one append added to
 a series, so parts taken by name follow each other in time. ``delivered_inits/<append>/`` lists that
-append's runs. The list is written first, then the rows, and last a marker that makes both count.
+append's runs. Both count only once a marker of the same name lies beside the list.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.files import Location
-from sunledger.operators.joins import lookup
 from sunledger.schemas import (
     CREATED,
     DELIVERY,
@@ -23,9 +22,9 @@ from sunledger.schemas import (
     TIME,
     layout,
 )
+from sunledger.session import run_together
 from sunledger.sources.csv_files import read_csv, write_csv
 from sunledger.sources.tables import read_folders
-from sunledger.workspace import save_table
 
 log = logging.getLogger(__name__)
 
@@ -70,16 +69,17 @@ class GrowingDelivery:
                 log.warning("the folders since=*-%s are incomplete and are not read", last)
 
     def append(self, batches: DataFrame, runs: DataFrame) -> None:
-        """Write those batches that ``runs`` lists, as ``combine.batch_runs`` does."""
+        """Write the series of ``batches`` whose ``runs`` ``combine.split_disjoint`` accepted."""
         name = f"{len({name.removesuffix(_MARKER) for name in self._index.names()}) + 1:06d}"
+        index, listed = self._index / name, runs.withColumn("since", _since(name))
         self._files.make_folder()
-        listed = runs.withColumn("since", _since(name)).select(*_RUNS.names)
-        listed = save_table(listed, (self._index / name).uri)
-
-        batch = [*SERIES, "batch_no"]
-        rows = lookup(batches, listed.select(*batch, "since").distinct(), batch).select(_ROWS.names)
-        counts = listed.groupBy(*_FOLDER, CREATED).agg(F.sum("row_count").alias("row_count"))
-        write_csv(rows, self._files.uri, list(_FOLDER), DELIVERY_ORDER, "gzip", counts, append=True)
+        index.make_folder()
+        rows, files = batches.drop("batch_no"), self._files.uri
+        run_together(
+            self._spark,
+            lambda: listed.select(*_RUNS.names).write.mode("append").parquet(index.uri),
+            lambda: write_csv(rows, files, [*_FOLDER], DELIVERY_ORDER, "gzip", listed, append=True),
+        )
         (self._index / f"{name}{_MARKER}").touch()
 
     def _runs_of(self, appends: list[str]) -> DataFrame:
@@ -91,6 +91,5 @@ class GrowingDelivery:
 
 
 def _since(append: str) -> Column:
-    first = F.min(CREATED).over(Window.partitionBy(*SERIES)).cast("string")
-    stamp = F.coalesce(F.translate(first, " -:", "T"), F.lit("undated"))
-    return F.concat(stamp, F.lit(f"-{append}"))
+    stamp = F.translate(F.col("first_init").cast("string"), " -:", "T")
+    return F.concat(F.coalesce(stamp, F.lit("undated")), F.lit(f"-{append}"))
