@@ -4,23 +4,26 @@ Every language has a codeword. For each bit, a binary naive Bayes classifier ove
 n-grams tells the languages with that bit set from the others. A text gets the language whose
 codeword is nearest to the classifiers' margins, so a few wrong bits are corrected. The distance is
 the loss-weighted one of Escalera et al.: per language, a bit counts as much as it proved right.
+
+The code's length grows with the logarithm of the number of languages. N-gram frequencies are summed
+per bit in Spark, so no table of languages by n-grams is ever held in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.batches import code_points, every_character, flat_bytes, map_slices
-from sunledger.llm.frames import clean_text, with_fields
+from sunledger.llm.frames import clean_text, unused_name, with_fields
+from sunledger.operators.joins import lookup
 from sunledger.workspace import materialise
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 128
 
 _LONGEST_NGRAM = 4
 _SLOT_BITS = 17
@@ -28,19 +31,28 @@ _SLOTS = 1 << _SLOT_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _NGRAMS_AT_ONCE = 1 << 15
 _MOST_FOR_EXHAUSTIVE_CODE = 5
+_CODE_BITS_PER_DOUBLING = 11
 # The share of all languages' n-gram frequencies that is mixed into those of each one.
 _SMOOTHING = 0.02
 # Margins grow with the root of a text's n-gram count until it has this many, to this size.
 _ENOUGH_NGRAMS, _FULL_MARGIN = 400, 6.0
+# Two sides whose mean log-odds lie closer than this differ only by rounding.
+_ROUNDING = 1e-7
 
 
 def codewords(languages: int) -> np.ndarray:
-    """A row of signs per language: every split for a few languages, else a Hadamard code."""
+    """A row of signs per language: every split for a few languages, else a Hadamard code.
+
+    Of a long Hadamard code, only the bits of the language's number and some random ones are kept.
+    """
     rows = np.arange(languages)[:, None]
     if languages <= _MOST_FOR_EXHAUSTIVE_CODE:
         bits = np.arange(1, 1 << max(languages - 1, 0)) >> rows & 1
     else:
-        bits = np.bitwise_count(rows & np.arange(1, 1 << (languages - 1).bit_length())) & 1
+        doublings = (languages - 1).bit_length()
+        masks = np.random.default_rng(0).permutation(np.arange(1, 1 << doublings))
+        masks = masks[np.argsort(np.bitwise_count(masks) > 1, kind="stable")]
+        bits = np.bitwise_count(rows & np.sort(masks[: _CODE_BITS_PER_DOUBLING * doublings])) & 1
     return np.where(bits, 1.0, -1.0)
 
 
@@ -66,7 +78,11 @@ def _ngram_slots(text: str, letters: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Bit classifiers and decoding weights. The size depends only on the number of languages."""
+    """Bit classifiers and decoding weights. The size depends only on the number of languages.
+
+    ``ngram_weights`` has a column per bit, and a last one that is 1 for the *familiar* n-grams:
+    those that some language uses more often than chance would.
+    """
 
     languages: list[str]
     letters: np.ndarray
@@ -74,15 +90,16 @@ class LanguageModel:
     ngram_weights: np.ndarray
     bit_weights: np.ndarray
 
-    def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Every classifier's margin on each text, and the number of n-grams behind it."""
-        sums, ngrams = np.zeros((len(texts), self.codes.shape[1])), np.zeros(len(texts))
+    def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: every classifier's margin, its number of n-grams, and the familiar share."""
+        sums, ngrams = np.zeros((len(texts), self.ngram_weights.shape[1])), np.zeros(len(texts))
         for row, text in enumerate(texts):
             for slots in _ngram_slots(text.as_py(), self.letters):
                 sums[row] += np.ones(len(slots), np.float32) @ self.ngram_weights.take(slots, 0)
                 ngrams[row] += len(slots)
+        means = sums / np.maximum(ngrams, 1)[:, None]
         evidence = _FULL_MARGIN * np.sqrt(np.minimum(1, ngrams / _ENOUGH_NGRAMS))
-        return sums * (evidence / np.maximum(ngrams, 1))[:, None], ngrams
+        return means[:, :-1] * evidence[:, None], ngrams, means[:, -1]
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """Per text, a share for each language that falls with the distance from its codeword."""
@@ -95,89 +112,103 @@ class LanguageModel:
         return closeness / closeness.sum(axis=1, keepdims=True)
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
-    for batch in batches:
-        for language in batch["language"].unique():
-            yield language.as_py(), batch["text"].filter(pc.equal(batch["language"], language))
+def _summed_cells(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Add up the vectors that ``measure`` makes of a language's rows: ``language, cell, total``."""
 
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language in batch["language"].unique():
+                values = measure(batch.filter(pc.equal(batch["language"], language)))
+                used = np.flatnonzero(values)
+                columns = [pa.repeat(language, len(used)), used, values[used].astype(np.float64)]
+                yield pa.record_batch(columns, ["language", "cell", "total"])
 
-def _sum_by_language(sample: DataFrame, measure, shape: tuple[int, int]) -> np.ndarray:
-    """Add up ``measure(texts)``, a vector of counts, over the sample: one row per language."""
+    measured = rows.mapInArrow(cells, "language long, cell long, total double")
+    return measured.groupBy("language", "cell").agg(F.sum("total").alias("total"))
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, texts in _by_language(batches):
-            counts = measure(texts)
-            used = np.flatnonzero(counts)
-            yield pa.record_batch(
-                {"row": np.full(len(used), language), "cell": used, "count": counts[used]}
-            )
 
-    counted = sample.mapInArrow(cells, "row long, cell long, count long")
-    summed = counted.groupBy("row", "cell").sum("count").toArrow()
-    rows, cell, count = (column.to_numpy() for column in summed.columns)
-    totals = np.zeros(shape, np.float32)
-    totals[rows, cell] = count
-    return totals
+def _as_matrix(cells: DataFrame, languages: int, width: int) -> np.ndarray:
+    language, cell, total = (column.to_numpy() for column in cells.toArrow().columns)
+    matrix = np.zeros((languages, width))
+    matrix[language, cell] = total
+    return matrix
+
+
+def _ngram_shares(sample: DataFrame, letters: np.ndarray) -> DataFrame:
+    """The ``share`` that each slot, its ``cell``, has of a language's n-grams."""
+
+    def ngram_counts(rows: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros(_SLOTS, np.int64)
+        for text in rows["text"]:
+            for slots in _ngram_slots(text.as_py(), letters):
+                np.add.at(counts, slots, 1)
+        return counts
+
+    share = (F.col("total") / F.sum("total").over(Window.partitionBy("language"))).alias("share")
+    return materialise(_summed_cells(sample, ngram_counts).select("language", "cell", share))
 
 
-def _bit_classifiers(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _ngram_weights(shares: DataFrame, labels: DataFrame, codes: np.ndarray) -> np.ndarray:
     """Log-odds per n-gram and bit, scaled so that the two sides average about +1 and -1.
 
-    An n-gram that no language showed has no weight.
+    An n-gram that no language showed has no weight. ``labels`` has each language's ``bits``.
     """
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    weights = np.zeros((_SLOTS, codes.shape[1]), np.float32)
-    seen = counts.any(axis=0)
-    shares = shares[:, seen]
-    for bit, sides in enumerate(codes.T > 0):
-        floor = _SMOOTHING * shares.mean(axis=0)
-        odds = np.log((shares[sides].mean(axis=0) + floor) / (shares[~sides].mean(axis=0) + floor))
-        typical = shares @ odds
-        border = (typical[sides].min() + typical[~sides].max()) / 2
-        spread = (typical[sides].mean() - typical[~sides].mean()) / 2
-        weights[seen, bit] = (odds - border) / spread if spread > 0 else 0
+    sides = codes.T > 0
+    with_bit = [F.sum(F.col("share") * F.col("bits")[bit]) for bit in range(len(sides))]
+    familiar = F.max("share") > 1 / _SLOTS
+    per_slot = lookup(shares, labels.select("language", "bits"), ["language"]).groupBy("cell")
+    summed = per_slot.agg(familiar, *[total.cast("float") for total in (F.sum("share"), *with_bit)])
+    seen, familiar, total, *with_bit = (column.to_numpy() for column in summed.toArrow().columns)
+
+    weights, floor = np.zeros((_SLOTS, len(sides) + 1), np.float32), _SMOOTHING * total / len(codes)
+    weights[seen, -1] = familiar
+    for bit, (side, own) in enumerate(zip(sides, with_bit, strict=True)):
+        others = np.maximum(total - own, 0) / (~side).sum()
+        weights[seen, bit] = np.log((own / side.sum() + floor) / (others + floor))
+
+    def mean_odds(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["share"].to_numpy() @ weights[rows["cell"].to_numpy(), :-1]
+
+    typical = _as_matrix(_summed_cells(shares, mean_odds), *codes.shape)
+    for bit, (side, odds) in enumerate(zip(sides, typical.T, strict=True)):
+        border = (odds[side].min() + odds[~side].max()) / 2
+        spread = (odds[side].mean() - odds[~side].mean()) / 2
+        weights[seen, bit] = (weights[seen, bit] - border) / spread if spread > _ROUNDING else 0
     return weights
 
 
 def train_language_model(labelled: DataFrame, docs_per_language: int = 4000) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows with a null label are left out.
+    """Learn from ``text`` and ``lang``, which may have any number of labels. Nulls are left out.
 
     A language is learned from the whole texts of about ``docs_per_language`` documents at most,
     picked by a hash of ``doc_id``; copies of a text count once. Without any labelled row the model
-    knows no language. More than ``MAX_LANGUAGES`` labels are an error.
+    knows no language.
     """
-    labelled = labelled.filter(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
+    labelled = labelled.filter(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").count().toArrow().sort_by("lang")
     codes, letters = codewords(len(sizes)), _letter_table()
-    no_weights = np.zeros((_SLOTS, codes.shape[1]), np.float32)
-    model = LanguageModel(list(sizes), letters, codes, no_weights, np.ones_like(codes))
+    all_familiar = np.ones((_SLOTS, 1), np.float32)
+    names = sizes["lang"].to_pylist()
+    model = LanguageModel(names, letters, codes, all_familiar, np.ones_like(codes))
     if len(sizes) < 2:
         return model
 
-    language = F.array_position(F.lit(model.languages), F.col("lang")) - 1
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(list(sizes.values()))[language])
-    picked = labelled.filter(draw < docs_per_language)
-    sample = materialise(
-        picked.select(language.alias("language"), clean_text("text").alias("text")).distinct()
+    numbered = sizes.append_column("language", pa.array(range(len(sizes))))
+    coded = numbered.append_column("bits", pa.array(list((codes > 0).astype(np.int8))))
+    labels = labelled.sparkSession.createDataFrame(coded)
+    picked = lookup(labelled, labels.drop("bits"), ["lang"]).filter(
+        F.pmod(F.xxhash64("doc_id"), F.col("count")) < docs_per_language
     )
+    sample = materialise(picked.select("language", clean_text("text").alias("text")).distinct())
+    weights = _ngram_weights(_ngram_shares(sample, letters), labels, codes)
+    model = replace(model, ngram_weights=weights)
 
-    def ngram_counts(texts: pa.Array) -> np.ndarray:
-        counts = np.zeros(_SLOTS, np.int64)
-        for text in texts:
-            for slots in _ngram_slots(text.as_py(), letters):
-                np.add.at(counts, slots, 1)
-        return counts
-
-    counts = _sum_by_language(sample, ngram_counts, (len(codes), _SLOTS))
-    model = replace(model, ngram_weights=_bit_classifiers(counts, codes))
-
-    def votes(texts: pa.Array) -> np.ndarray:
-        margins, _ = model.margins(texts)
+    def votes(rows: pa.RecordBatch) -> np.ndarray:
+        margins, _, _ = model.margins(rows["text"])
         return np.concatenate([(margins > 0).sum(axis=0), (margins < 0).sum(axis=0)])
 
-    ayes, noes = np.hsplit(_sum_by_language(sample, votes, (len(codes), 2 * codes.shape[1])), 2)
+    counted = _as_matrix(_summed_cells(sample, votes), len(codes), 2 * codes.shape[1])
+    ayes, noes = np.hsplit(counted, 2)
     accuracy = (np.where(codes > 0, ayes, noes) + 1) / (ayes + noes + 2)
     return replace(model, bit_weights=accuracy / accuracy.sum(axis=1, keepdims=True))
 
@@ -187,40 +218,52 @@ def _prediction(model: LanguageModel, min_lead: float) -> Column:
 
     def predict(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices:
-            margins, ngrams = model.margins(texts)
+            margins, ngrams, familiar = model.margins(texts)
             # The extra column of zeros is the runner-up of a model with a single language.
             shares = np.pad(model.decode(margins), ((0, 0), (0, 1))) * (ngrams > 0)[:, None]
             runner_up, score = np.sort(shares, axis=1)[:, -2:].T
             best = np.where(ngrams > 0, shares.argmax(axis=1), -1)
             ambiguous = (ngrams > 0) & (score - runner_up < min_lead)
             yield pa.StructArray.from_arrays(
-                [pa.array(names[best], pa.string()), pa.array(score), pa.array(ambiguous)],
-                ["lang_pred", "score", "ambiguous"],
+                [pa.array(names[best], pa.string()), *map(pa.array, (score, ambiguous, familiar))],
+                ["lang_pred", "score", "ambiguous", "familiar"],
             )
 
-    result = "struct<lang_pred: string, score: double, ambiguous: boolean>"
+    result = "struct<lang_pred: string, score: double, ambiguous: boolean, familiar: double>"
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(False)).cast(result)
+        return F.struct(*map(F.lit, (UNDETERMINED, 0.0, False, 0.0))).cast(result)
     return map_slices(predict, clean_text("text"), result)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
-    """Add ``lang_pred, score, ambiguous``, from the whole ``text`` and nothing else.
+    """Add ``lang_pred, score, ambiguous, familiar``, from the whole ``text`` and nothing else.
 
     The score runs from 0 to 1. A prediction is ambiguous if it leads the runner-up by less than
-    ``min_lead``; a tie goes to the first label in order. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if the model knows no language. Repeats get equal
-    results. Columns that already have these names are replaced, and an empty table stays empty.
+    ``min_lead``; a tie goes to the first label in order. ``familiar`` is the share of the text's
+    n-grams that some learned language uses. A text that is null or has no letter is ``und`` with
+    score 0, as is every text if the model knows no language. Repeats get equal results. Columns
+    that already have these names are replaced, and an empty table stays empty.
     """
     return with_fields(docs, _prediction(model, min_lead))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
-    """Drop the rows whose text has no letter or whose language is ambiguous.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_lead: float = 0.05, min_familiar: float = 0.5
+) -> DataFrame:
+    """Drop the rows whose text is null, has no letter, or is both ambiguous and unfamiliar.
 
-    A model that knows no language cannot judge, so it drops only the texts without a letter.
+    A text that is ambiguous because it fits several labels well stays. Where ``lang`` is null, it
+    becomes the predicted label. A model that knows no language cannot judge, so it drops only the
+    texts without a letter. All columns and repeats stay, and an empty table stays empty.
     """
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    prediction = _prediction(model, min_lead)
-    return docs.filter((prediction["score"] > 0) & ~prediction["ambiguous"])
+    name = unused_name(docs, "prediction")
+    found = F.col(name)
+    # A generator keeps the filter above the prediction, which it would otherwise repeat.
+    judged = docs.withColumn(name, F.explode(F.array(_prediction(model, min_lead))))
+    is_unknown = found["ambiguous"] & (found["familiar"] < min_familiar)
+    kept = judged.filter((found["score"] > 0) & ~is_unknown)
+    if "lang" in docs.columns:
+        kept = kept.withColumn("lang", F.coalesce("lang", found["lang_pred"]))
+    return kept.drop(name)

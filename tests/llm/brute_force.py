@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
 from pathlib import Path
+from statistics import fmean
 
 import numpy as np
 import tiktoken
@@ -202,3 +203,79 @@ def rankings(docs: list[tuple], items: list[tuple], top: int = 10) -> list[tuple
         best = enumerate(scores[:top], 1)
         ranked += [(item_id, rank, key, -negated) for rank, (negated, key) in best if negated]
     return ranked
+
+
+def _ngrams(text: str) -> Counter:
+    """The hashed runs of one to four letters or blanks, with any other characters as one blank."""
+    letters, slots = re.sub(r"[\W\d_]+", "\0", f" {text.lower()} "), Counter()
+    for first in range(len(letters)):
+        value = 0
+        for letter in letters[first : first + 4]:
+            value = (value + ord(letter) + 1) * 0x9E3779B1 % 2**32
+            slots[value >> 15] += 1
+    return slots
+
+
+def languages(labelled: list[tuple], texts: list[str]) -> list[tuple]:
+    """From (text, label), the label and score of each text, with a classifier for every split."""
+    names = sorted({label for _, label in labelled})
+    own = {name: [text for text, label in labelled if label == name] for name in names}
+    counts = {name: sum(map(_ngrams, own[name]), Counter()) for name in names}
+    totals = {name: counts[name].total() for name in names}
+
+    def share(slot: int, among) -> float:
+        return fmean(counts[name][slot] / totals[name] for name in among)
+
+    def classifier(ayes: tuple):
+        noes, odds = set(names) - set(ayes), {}
+        for slot in sum(counts.values(), Counter()):
+            floor = 0.02 * share(slot, names)
+            odds[slot] = math.log((share(slot, ayes) + floor) / (share(slot, noes) + floor))
+        high, low = (
+            [sum(share(slot, [name]) * odds[slot] for slot in odds) for name in side]
+            for side in (ayes, noes)
+        )
+        border, spread = (min(high) + max(low)) / 2, (fmean(high) - fmean(low)) / 2
+
+        def margin(text: str) -> float:
+            slots = list(_ngrams(text).elements())
+            mean = fmean(odds.get(slot, border) - border for slot in slots) / spread
+            return 6 * math.sqrt(min(1, len(slots) / 400)) * mean
+
+        return lambda text, name: margin(text) * (1 if name in ayes else -1)
+
+    splits = [split for size in range(1, len(names)) for split in combinations(names[1:], size)]
+    bits = list(map(classifier, splits))
+    accuracy = {
+        name: [1 + sum(bit(text, name) > 0 for text in own[name]) for bit in bits] for name in names
+    }
+
+    def nearest(text: str) -> tuple:
+        losses = {name: [math.log1p(math.exp(-bit(text, name))) for bit in bits] for name in names}
+        closeness = {name: math.exp(-2 * fmean(losses[name], accuracy[name])) for name in names}
+        return max(names, key=closeness.get), max(closeness.values()) / sum(closeness.values())
+
+    return list(map(nearest, texts))
+
+
+def all_secrets(text: str | None, allow_list) -> list[tuple]:
+    """The known shapes and the random runs, with the entropy of every window counted afresh."""
+
+    def entropy(window: str) -> float:
+        return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())
+
+    def allowed(candidate: str) -> bool:
+        return any(re.fullmatch(pattern, candidate) for pattern in allow_list)
+
+    spans = known_secrets(text)
+    classes = {"hex": ("[0-9A-Fa-f]", 3.0), "base32": ("[A-Z2-7]", 3.5), "base64": (".", 3.8)}
+    for candidate in re.finditer("[A-Za-z0-9+/_-]{20,}", text or ""):
+        if allowed(candidate[0]) or all(map(allowed, candidate[0].split("/"))):
+            continue
+        for name, (letter, bits) in classes.items():
+            for run in re.compile(letter + "{20,}").finditer(text, *candidate.span()):
+                covered = {place for _, start, end in spans for place in range(start, end)}
+                peak = max(entropy(run[0][end - 20 : end]) for end in range(20, len(run[0]) + 1))
+                if peak >= bits and not covered.issuperset(range(*run.span())):
+                    spans.append((f"entropy_{name}", *run.span()))
+    return sorted(spans, key=lambda span: span[1])

@@ -1,7 +1,8 @@
 """Language identification on made-up languages that share an alphabet."""
 
+import math
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from sunledger.llm.language_id import (
     keep_identified,
     train_language_model,
 )
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 from tests.support import frame, rows_of
 
@@ -78,3 +80,44 @@ def test_no_language_one_language_and_a_tie(spark, labels, expected):
     found = identify_languages(documents(spark, ["same text"]), small)
     assert rows_of(found, "lang_pred", "score", "ambiguous") == [expected]
     assert identify_languages(documents(spark, []), small).count() == 0
+
+
+@pytest.mark.parametrize("languages", [65, 200, 5000])
+def test_a_code_for_many_languages_is_short_and_still_corrects_errors(languages):
+    codes = codewords(languages)
+    assert codes.shape[1] == 11 * math.ceil(math.log2(languages))
+    assert (codes[1:] != codes[0]).sum(axis=1).min() > codes.shape[1] / 4
+    assert (np.abs(codes.sum(axis=0)) < languages).all()
+
+
+def test_two_hundred_languages_are_learned(spark):
+    labels = [f"l{number}" for number in range(200)]
+    rows = [(key, sentence(label, key, 150), label) for key, label in enumerate(labels * 4)]
+    many = train_language_model(frame(spark, LABELLED, rows))
+    unseen = documents(spark, [sentence(label, 9000, 80) for label in labels])
+    found = rows_of(identify_languages(unseen, many), "doc_id", "lang_pred")
+    assert sum(labels[key] == label for key, label in found) >= 198
+    assert many.ngram_weights.nbytes < 50e6
+
+
+@pytest.mark.parametrize("others", [0, 3])
+def test_two_labels_for_one_language_do_not_remove_each_other(spark, others):
+    labels = ["l0", "l0-twin", *LANGUAGES[1 : others + 1]] * 60
+    rows = [(key, sentence(label[:2], key), label) for key, label in enumerate(labels)]
+    unlabelled = (-1, sentence("l0", 1), None)
+    docs = with_clashes(frame(spark, LABELLED, [*rows, unlabelled]), "prediction")
+    kept = rows_of(keep_identified(docs, train_language_model(docs)), "doc_id", "lang")
+    assert kept[0][1].startswith("l0") and kept[1:] == list(enumerate(labels))
+
+
+def test_training_and_decoding_equal_a_plain_version(spark):
+    labels = LANGUAGES[:4] * 6
+    rows = [(key, sentence(label, key, 1 + key), label) for key, label in enumerate(labels)]
+    texts = [f"{sentence(a, 50, 3)}, {sentence(b, 51, 2).upper()}" for a, b in pairwise(labels)]
+    texts += [sentence("l1", 52, 90) + sentence("l2", 53, 80)]
+    trained = train_language_model(frame(spark, LABELLED, rows))
+    found = identify_languages(documents(spark, texts), trained)
+    expected = brute_force.languages([row[1:] for row in rows], texts)
+    assert rows_of(found, "doc_id", "lang_pred", "score") == [
+        (key, label, pytest.approx(score, abs=1e-4)) for key, (label, score) in enumerate(expected)
+    ]
