@@ -1,16 +1,22 @@
 """Every corpus job on the sample tables, against a brute-force version."""
 
 import math
+import random
+import re
+import string
 import zlib
 from collections import defaultdict
+from functools import cache
 from hashlib import sha256
 
 import pytest
+import sentencepiece
 
 from sunledger.llm import queries
 from sunledger.llm.__main__ import main
+from sunledger.llm.secret_scan import ALLOW_LIST
 from tests.llm import brute_force
-from tests.llm.support import sample_rows
+from tests.llm.support import ODD_TEXTS, documents, sample_rows
 from tests.support import rows_of, sample_data
 
 
@@ -45,6 +51,22 @@ def test_secret_findings(spark, texts):
     assert rows_of(found) == [(key, *summary(text)) for key, text in texts.items()]
 
 
+def test_all_spans_of_documents_with_random_runs(spark, texts, tmp_path):
+    # The keys are made up for the test.
+    draw, alphabets = random.Random(7), (string.hexdigits, string.ascii_uppercase + "234567")
+    alphabets += (string.ascii_letters + string.digits + "+/", "abc12")
+    keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(15, 50))) for _ in texts]
+    leads = draw.choices([" ", " token=", " /example/", " é", " AKIA"], k=len(keys))
+    planted = [*map("".join, zip(texts.values(), leads, keys)), *ODD_TEXTS]
+    documents(spark, planted).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = rows_of(queries.secret_findings(spark, str(tmp_path)), "doc_id", "spans")
+
+    spans = [brute_force.all_secrets(text, ALLOW_LIST) for text in planted]
+    listed = [",".join(":".join(map(str, span)) for span in own) for own in spans]
+    assert found == list(enumerate(listed)) and sum("entropy" in own for own in listed) > 200
+
+
 def test_shingle_duplicates(spark, texts):
     found = queries.shingle_duplicates(spark, sample_data())
     assert rows_of(found) == brute_force.shingle_classes(texts)
@@ -60,11 +82,21 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_word_piece_counts(spark, texts):
-    counted = queries.word_piece_counts(spark, sample_data())
-    found = rows_of(counted, "doc_id", "n_words", "n_tokens")
-    assert [row[0] for row in found] == list(texts)
-    for key, words, tokens in found:
-        assert len(texts[key].split()) <= words <= tokens <= len("".join(texts[key].split()))
+    model = sentencepiece.SentencePieceProcessor(brute_force.tokenizer_file("piece_bpe_32k.model"))
+    vocabulary = set(map(model.id_to_piece, range(len(model))))
+
+    @cache
+    def pieces(word: str) -> int:
+        parts = {word[start:end] for end in range(len(word) + 1) for start in range(end)}
+        beginnings = {part for part in parts if f"▁{part}" in vocabulary} | set(word) & vocabulary
+        return brute_force.greedy_pieces(word, beginnings, parts & vocabulary)
+
+    def summary(text: str) -> tuple:
+        counts = list(map(pieces, re.findall(r"[^\W_]+|\S", text)))
+        return len(counts), sum(counts) + counts.count(0), counts.count(0)
+
+    found = rows_of(queries.word_piece_counts(spark, sample_data()))
+    assert found == [(key, *summary(text)) for key, text in texts.items()]
 
 
 def test_packed_sequences(spark, texts):
