@@ -15,31 +15,57 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.frames import clean_text, once, with_fields
 
-_UNDER = "(?:licensed|released|distributed|available|published|modify it) under "
-_UNDER += "(?:the terms of )?(?:the |an? )?"
+_GRANTED = "(?:(?:licensed|released|distributed|available|published|modify (?:it|this document)) "
+_GRANTED += "under|governed by)"
+# The optional part is an earlier licence in a list of two.
+_UNDER = _GRANTED + " (?:the terms of )?(?:[a-z0-9. ]{1,40}? (?:or|and) )??"
+_UNDER += "(?:either )?(?:the |an? )?"
+_END_OF_NAME = r"(?: style| like)?(?= licenses?\b| or | and | *$)"
 _GNU_VERSION = r"(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
 _CC_TERMS = "(by(?: nc)?(?: sa| nd)?(?: [1-4][.][05])?)"
+_DATE = "(?:[0-9]+ )?[a-z]+ [0-9]{4}"
+
+# A grant that is denied, and what stands for it in the normal form.
+_NEGATED = rf"\b(?:not|never|no longer|[a-z]+n t) (?!only )(?:[a-z]+ ){{0,2}}{_GRANTED}"
+_DENIED = "DENIED"
+
+# Words from the last sentences of the full texts of licences.
+_LAST_SENTENCES = (
+    "limitations under the license",
+    "how to apply and follow the gnu agpl",
+    "if this is what you want to do use the gnu",
+    "that s all there is to it",
+    "authorization for you to choose that version for the library",
+    "to permit their use in free software",
+    "this package is provided as is",
+    "use the text of this exhibit a",
+    "with secondary licenses as defined by the mozilla public license",
+)
 
 # Wordings of well-known licence notices in normal form. A group is the variant or version.
 KNOWN_SENTENCES = {
     "apache": _UNDER + r"apache (?:software )?(?:license )?(?:version |v ?)?2(?:\.0)?",
     "agpl": _UNDER + f"(?:gnu )?(?:affero general public license |agpl ?){_GNU_VERSION}3",
+    "lgpl-2": _UNDER + "(?:gnu )?(?:(?:library|lesser) general public license |lgpl ?)"
+    f"{_GNU_VERSION}2(?:[.]0)?(?![.])",
     "lgpl-2.1": _UNDER + f"(?:gnu )?(?:lesser general public license |lgpl ?){_GNU_VERSION}2[.]1",
     "lgpl-3": _UNDER + f"(?:gnu )?(?:lesser general public license |lgpl ?){_GNU_VERSION}3",
     "gpl": _UNDER + f"(?:gnu )?(?:general public license |gpl ?){_GNU_VERSION}([123])",
     "any-gpl": _UNDER + "(?:gnu )?(?:general public license|gpl)",
+    "gfdl": _UNDER + f"(?:gnu )?(?:free documentation license |g?fdl ?){_GNU_VERSION}(1[.][123])",
     "or-later": "or (?:(?:at your option )?any later version|later license)",
     "mpl": "(?:subject to the terms of|under) (?:the )?(?:mozilla public license|mpl) "
-    r"(?:version |v ?)?2\.0",
+    r"(?:version |v ?)?(1\.1|2\.0)",
     "cc": _UNDER + f"cc {_CC_TERMS}",
     "cc0": _UNDER + "cc ?(?:0|zero)",
-    "mit": _UNDER + "mit license",
+    "mit": _UNDER + f"mit{_END_OF_NAME}",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
-    "isc": _UNDER + "isc license",
+    "isc": _UNDER + f"isc{_END_OF_NAME}",
     "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any "
     "purpose with or without fee is hereby granted",
     "bsd": _UNDER + "bsd ([234]) clause",
+    "any-bsd": _UNDER + f"(?:new |modified |simplified )?bsd{_END_OF_NAME}",
     "bsd-grant": "redistribution and use in source and binary forms",
     "bsd-source": "redistributions of source code must retain",
     "bsd-binary": "redistributions in binary form must reproduce",
@@ -48,14 +74,32 @@ KNOWN_SENTENCES = {
     "unlicense": _UNDER + "unlicense",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "as-is": "(?:the|this) software is provided (?:by [a-z0-9 ]{1,200} )?as is",
+    "artistic": _UNDER + "artistic license",
+    "artistic-intent": "state the conditions under which a package may be copied",
     "reserved": "all rights reserved",
+    "negated": _DENIED,
+    "apache-title": r"^apache license version 2\.0 january 2004",
+    "agpl-title": "^gnu affero general public license version 3 19 november 2007",
+    "gpl-title": f"^gnu general public license version ([123]) {_DATE}",
+    "lgpl-title": f"^gnu (?:library|lesser) general public license version ([23]) {_DATE}",
+    "lgpl-2.1-title": f"^gnu lesser general public license version 2[.]1 {_DATE}",
+    "gfdl-title": f"^gnu free documentation license version (1[.][123]) {_DATE}",
+    "mpl-title": r"^mozilla public license version (1\.1|2\.0)(?= 1 definitions|$)",
+    "cc0-title": r"^(?:cc legal code )?cc0 1\.0 universal",
+    "text-end": f"(?:{'|'.join(_LAST_SENTENCES)})",
 }
 
+# A grant of a licence that has a name, for sentences in which no known wording is found.
+_ANY_LICENSE = rf"\b{_GRANTED} (?:the terms (?:and conditions )?of )?+(?:the |an? )?+"
+_ANY_LICENSE += r"(?!this |that |same |its |license)(?:\S+ ){1,6}license"
+
 # Every known sentence or tag has one of these, so a text or sentence without any is skipped.
-_CUES = ("under", "later", "permission", "redistribution", "software", "terms", "reserved", "spdx")
+_CUES = ("licen", "under", "later", "permission", "redistribution", "software", "terms", "reserved")
+_CUES += ("governed", "cc0", "all there", "authorization", "package", "exhibit")
 
 # A licence in an SPDX tag: the first one, or one that is joined to the previous match.
 _TAGGED = r"(?:spdx-license-identifier:|\G(?!^)[ )]+(?:or|and)\b)[ \t(]*([\w.+-]+)(?: with \S+)?"
+_TAG_SENTENCE = "TAG licensed under {} license"
 
 # Spellings that mean the same, and the one that the normal form uses.
 _SPELLINGS = {
@@ -71,14 +115,15 @@ _SPELLINGS = {
 _SENTENCE_END = r"(?<!\bv|[\s*#][0-9])[.!?](?=\s)|\n[ \t\r]*\n"
 
 # From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
+CATEGORIES = ("public-domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
 
 class Rule(NamedTuple):
     """Sentences that, in a row, state a licence.
 
     ``name?`` is optional, ``name=pattern`` captures the sentence's variant, and ``$1`` in the
-    licence stands for that variant.
+    licence stands for that variant. ``...`` takes the rest of a full licence text, with any
+    licences that it quotes, if its last sentence follows before another title.
     """
 
     license: str
@@ -88,11 +133,27 @@ class Rule(NamedTuple):
 
 _BSD = "reserved? bsd-grant bsd-source bsd-binary"
 
+_REST_OF_TEXT = r"(?:(?:(?!-title=|\[).){0,2000}?<text-end=>)?"
+
+# Within a few sentences of a licence, "all rights reserved" is part of a copyright line.
+_NEARBY = "(?:-|<reserved=>|<text-end=>){0,6}"
+_COPYRIGHT_LINE = rf"<reserved=>(?={_NEARBY}(?:\[|<unknown))|(?<=\]){_NEARBY}<reserved=>"
+_RESERVED = Rule("All-Rights-Reserved", "proprietary", "reserved")
+
 RULES = (
+    Rule("Apache-2.0", "permissive", "apache-title ..."),
+    Rule("AGPL-3.0", "copyleft", "agpl-title ..."),
+    Rule("GPL-$1.0", "copyleft", "gpl-title=[123] ..."),
+    Rule("LGPL-$1.0", "copyleft", "lgpl-title=[23] ..."),
+    Rule("LGPL-2.1", "copyleft", "lgpl-2.1-title ..."),
+    Rule("GFDL-$1", "copyleft", "gfdl-title=[^>]+ ..."),
+    Rule("MPL-$1", "copyleft", "mpl-title=[^>]+ ..."),
+    Rule("CC0-1.0", "public-domain", "cc0-title"),
     Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement? as-is?"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement as-is?"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD} as-is?"),
     Rule("BSD-$1-Clause", "permissive", "bsd=[234]"),
+    Rule("BSD", "permissive", "any-bsd"),
     Rule("MIT", "permissive", "reserved? mit-grant mit-notice as-is?"),
     Rule("MIT", "permissive", "mit"),
     Rule("ISC", "permissive", "isc-grant as-is?"),
@@ -100,6 +161,8 @@ RULES = (
     Rule("Apache-2.0", "permissive", "apache"),
     Rule("AGPL-3.0-or-later", "copyleft", "agpl or-later"),
     Rule("AGPL-3.0", "copyleft", "agpl"),
+    Rule("LGPL-2.0-or-later", "copyleft", "lgpl-2 or-later"),
+    Rule("LGPL-2.0", "copyleft", "lgpl-2"),
     Rule("LGPL-2.1-or-later", "copyleft", "lgpl-2.1 or-later"),
     Rule("LGPL-2.1", "copyleft", "lgpl-2.1"),
     Rule("LGPL-3.0-or-later", "copyleft", "lgpl-3 or-later"),
@@ -107,14 +170,18 @@ RULES = (
     Rule("GPL-$1.0-or-later", "copyleft", "any-gpl? gpl=[123] or-later"),
     Rule("GPL-$1.0", "copyleft", "any-gpl? gpl=[123]"),
     Rule("GPL", "copyleft", "any-gpl"),
-    Rule("MPL-2.0", "copyleft", "mpl"),
+    Rule("GFDL-$1-or-later", "copyleft", "gfdl=[^>]+ or-later"),
+    Rule("GFDL-$1", "copyleft", "gfdl=[^>]+"),
+    Rule("MPL-$1", "copyleft", "mpl=[^>]+"),
+    Rule("Artistic-1.0", "copyleft", "artistic-intent ..."),
+    Rule("Artistic", "copyleft", "artistic"),
     Rule("CC-$1", "restricted", "cc=BY-N[CD][^>]*"),
     Rule("CC-$1", "copyleft", "cc=BY-SA[^>]*"),
     Rule("CC-$1", "permissive", "cc=BY[^>]*"),
     Rule("CC0-1.0", "public-domain", "cc0"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),
     Rule("Unlicense", "public-domain", "unlicense"),
-    Rule("All-Rights-Reserved", "proprietary", "reserved"),
+    Rule("$1", "unknown", "tag=[^>]+"),
 )
 
 
@@ -124,14 +191,19 @@ def scan_licenses(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     - ``licenses``: the distinct licences, in order of appearance.
     - ``license_category``: the most restrictive of their ``CATEGORIES``; null without a licence.
     - ``unmatched_sentences``: known sentences that completed no rule, for a person to look at.
+      Among them are ``negated``, for a grant that is denied, and ``unknown-license``.
+
+    An ``SPDX-License-Identifier`` tag states each licence in it, be they joined by AND or by OR; an
+    id that no rule knows is listed in capitals. Any unknown licence has the category ``unknown``.
+    "All rights reserved" counts only where no licence is stated near it.
 
-    An ``SPDX-License-Identifier`` tag states each licence in it, be they joined by AND or by OR.
     A null or empty text has empty lists. Rows are judged one by one, so repeats get equal results
     and an empty table stays empty. Columns that already have these names are replaced.
     """
     text = F.lower(clean_text("text"))
     identifiers = once(text, lambda lowered: F.when(_has_cue(lowered), _identifiers(lowered)))
-    rewritten = F.coalesce(reduce(_apply_rule, rules, identifiers), F.lit(""))
+    stated = F.regexp_replace(reduce(_apply_rule, rules, identifiers), _COPYRIGHT_LINE, "")
+    rewritten = F.coalesce(_apply_rule(stated, _RESERVED), F.lit(""))
     return with_fields(docs, once(rewritten, _findings))
 
 
@@ -140,43 +212,61 @@ def _has_cue(lowered: Column) -> Column:
 
 
 def _normal_form(sentence: Column) -> Column:
-    """Words and version numbers, with single spaces between them and SPDX tags spelt out."""
-    words = F.regexp_replace(sentence, _TAGGED, " licensed under $1 license ")
-    words = F.regexp_replace(words, r"(gpl-[0-9.]+)\+", "$1 or later")
+    """Words and version numbers, with single spaces between them and denied grants marked."""
+    words = F.regexp_replace(sentence, r"(gpl-[0-9.]+)\+", "$1 or later")
     words = F.regexp_replace(words, r"(?<![0-9])\.|\.(?![0-9])", " ")
     words = F.regexp_replace(words, r"[^\p{L}0-9.]+", " ")
     for spelling, usual in _SPELLINGS.items():
         words = F.regexp_replace(words, spelling, usual)
-    return words
+    return F.trim(F.regexp_replace(words, _NEGATED, _DENIED))
 
 
 def _identify(sentence: Column) -> Column:
     """``<name=VARIANT>`` for each known wording in a normalised sentence, in order; else ``-``."""
 
+    def as_variant(words: Column) -> Column:
+        return F.upper(F.translate(words, " ", "-"))
+
     def match(name: str, wording: str) -> Column:
         # The empty group is the variant of a wording that has none.
         pattern = rf"\b{wording}\b()"
-        variant = F.upper(F.translate(F.regexp_extract(sentence, pattern, 1), " ", "-"))
-        return F.struct(
-            F.regexp_instr(sentence, F.lit(pattern)).alias("position"),
+        variant = as_variant(F.regexp_extract(sentence, pattern, 1))
+        length = F.length(F.regexp_extract(sentence, pattern, 0))
+        found = F.struct(
+            (F.regexp_instr(sentence, F.lit(pattern)) + length).alias("end"),
             F.concat(F.lit(f"<{name}="), variant, F.lit(">")).alias("identifier"),
         )
+        return F.when(sentence.rlike(pattern), found)
+
+    def named(found: Column) -> Column:
+        tag = F.regexp_extract(sentence, f"^{_TAG_SENTENCE.format('(.+)')}$", 1)
+        rest = F.substr(sentence, F.coalesce(F.array_max(found["end"]), F.lit(1)))
+        is_unknown_tag = (tag != "") & ~rest.rlike(r"^(\.0)?( only)?( license)?$")
+        return (
+            F.when(is_unknown_tag, F.format_string("<tag=%s>", as_variant(tag)))
+            .when(F.size(found) > 0, F.array_join(found["identifier"], ""))
+            .when(sentence.rlike(_ANY_LICENSE), "<unknown-license=>")
+            .otherwise("-")
+        )
 
     tried = F.array(*[match(name, wording) for name, wording in KNOWN_SENTENCES.items()])
-    found = F.array_sort(F.filter(tried, lambda attempt: attempt["position"] > 0))
-    return F.regexp_replace(F.array_join(found["identifier"], ""), "^$", "-")
+    return once(F.array_sort(F.array_compact(tried)), named)
 
 
 def _identifiers(lowered: Column) -> Column:
     def of_sentence(sentence: Column) -> Column:
         return F.when(_has_cue(sentence), once(_normal_form(sentence), _identify)).otherwise("-")
 
-    sentences = F.filter(F.split(lowered, _SENTENCE_END), lambda part: part.rlike(r"\p{L}"))
+    spelt_out = F.regexp_replace(lowered, _TAGGED, f"\n\n{_TAG_SENTENCE.format('$1')}\n\n")
+    text = F.when(lowered.contains("spdx"), spelt_out).otherwise(lowered)
+    sentences = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(r"\p{L}"))
     return F.array_join(F.transform(sentences, of_sentence), "")
 
 
 def _apply_rule(identifiers: Column, rule: Rule) -> Column:
     def pattern(sentence: str) -> str:
+        if sentence == "...":
+            return _REST_OF_TEXT
         if sentence.endswith("?"):
             return f"(?:<{sentence[:-1]}=>)?"
         name, _, variant = sentence.partition("=")
@@ -190,9 +280,10 @@ def _findings(rewritten: Column) -> Column:
     def every(pattern: str) -> Column:
         return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(pattern)))
 
-    categories = F.array_intersect(F.lit(list(CATEGORIES)), every(r" ([^\]]+)\]"))
+    found = F.array_union(every(r" ([^\]]+)\]"), every("<(unknown)-license="))
+    categories = F.array_intersect(F.lit(list(CATEGORIES)), found)
     return F.struct(
         every(r"\[(\S+) ").alias("licenses"),
         F.try_element_at(categories, F.lit(-1)).alias("license_category"),
-        every("<([^=]+)=").alias("unmatched_sentences"),
+        every("<(?!text-end=)([^=]+)=").alias("unmatched_sentences"),
     )

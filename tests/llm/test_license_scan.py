@@ -1,5 +1,10 @@
 """Recognising licence notices. Holders are made up, and long notices are shortened."""
 
+import random
+from pathlib import Path
+
+import pytest
+
 from sunledger.llm.license_scan import scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 from tests.support import plan_of, rows_of
@@ -14,6 +19,13 @@ BSD = """/* Copyright (c) 2020 Nobody. All rights reserved.
 NO_ENDORSEMENT = """ * 3. The names of its contributors may not be used to
  *    endorse or promote products derived from this software.
  * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS". */"""
+APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# Unless required by law, software distributed under the License is distributed on an "AS IS" BASIS.
+# See the License for the specific language governing permissions and limitations under the License.
+"""
+COPYRIGHT = "Copyright 2020 Nobody Inc. All Rights Reserved.\n"
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it.\n"
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in it.\n"
 
@@ -66,13 +78,70 @@ def test_spdx_tags(spark):
         "AGPL-3.0-or-later AND CC-BY-NC-4.0": (["AGPL-3.0-or-later", "CC-BY-NC-4.0"], "restricted"),
         "((GPL-2.0 WITH An-exception) OR BSD-3-Clause)": (["GPL-2.0", "BSD-3-Clause"], "copyleft"),
         "ISC\nand MIT is a university": (["ISC"], "permissive"),
-        "LicenseRef-Other": ([], None),
+        "LicenseRef-Other": (["LICENSEREF-OTHER"], "unknown"),
+        "EPL-2.0": (["EPL-2.0"], "unknown"),
+        "MIT AND SSPL-1.0": (["MIT", "SSPL-1.0"], "unknown"),
+        "BSD-3-Clause-No-Nuclear-Warranty": (["BSD-3-CLAUSE-NO-NUCLEAR-WARRANTY"], "unknown"),
     }
     texts = [f"// SPDX-License-Identifier: {tag}\nint main();" for tag in cases]
     assert scanned(spark, texts) == [(*found, []) for found in cases.values()]
     assert scanned(spark, [" or MIT, under Python 3 or later"]) == [([], None, [])]
 
 
+def test_reserved_rights_count_only_where_no_grant_goes_with_them(spark):
+    grants = {
+        APACHE: "Apache-2.0",
+        "Licensed under the MIT License.": "MIT",
+        "SPDX-License-Identifier: ISC": "ISC",
+        "Use of this source code is governed by a BSD-style\n// license, see LICENSE.": "BSD",
+    }
+    expected = [([name], "permissive", []) for name in grants.values()]
+    assert scanned(spark, [f"{COPYRIGHT * 2}By Nobody. {grant}" for grant in grants]) == expected
+    assert scanned(spark, [f"{grant}\n{COPYRIGHT}" for grant in grants]) == expected
+    far_apart = "The font is released under the MIT License. " + "More words. " * 20 + COPYRIGHT
+    assert scanned(spark, [far_apart]) == [(["MIT", "All-Rights-Reserved"], "proprietary", [])]
+
+
+def test_denied_unknown_and_dual_grants(spark):
+    dual = "Dual licensed under the MIT or GPL Version 2 licenses."
+    cases = {
+        "This code is not licensed under the MIT License.": ([], None, ["negated"]),
+        "It isn't released under the GPL.": ([], None, ["negated"]),
+        "It may no longer be distributed under the MPL 2.0.": ([], None, ["negated"]),
+        "Released under the Made Up Public License.": ([], "unknown", ["unknown-license"]),
+        dual: (["MIT", "GPL-2.0"], "copyleft", []),
+        "The report is available under the usual address.": ([], None, []),
+    }
+    assert scanned(spark, list(cases)) == list(cases.values())
+
+
+def test_a_full_text_is_one_licence_whatever_it_quotes(spark):
+    title = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n\n"
+    body = "Parts may be distributed under the GNU GPL. " + "More terms. " * 300 + COPYRIGHT
+    text = f"{title}{body}That's all there is to it!\n\nThe icons are released under CC0."
+    assert scanned(spark, [text]) == [(["LGPL-2.1", "CC0-1.0"], "copyleft", [])]
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.exists(), reason="this system keeps no licence texts")
+def test_the_full_texts_that_the_system_keeps(spark):
+    names = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    names |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    files = [file for file in SYSTEM_TEXTS.iterdir() if not file.is_symlink()]
+    found = scanned(spark, [file.read_text() for file in files])
+    assert [row[::2] for row in found] == [([names.get(one.name, one.name)], []) for one in files]
+
+
+def test_documents_put_together_from_notices_state_exactly_those(spark):
+    notices = {BSD: "BSD-2-Clause", MIT_GRANT + MIT_NOTICE: "MIT", COPYRIGHT + APACHE: "Apache-2.0"}
+    notices |= {COPYRIGHT: "All-Rights-Reserved", "SPDX-License-Identifier: Zlib": "ZLIB"}
+    notices |= {"Released under GPLv3.": "GPL-3.0", "Not licensed under CC0.": None}
+    draw, prose = random.Random(8), "\n\n" + "Under the trees they talked of software. " * 9
+    picks = [draw.choices(list(notices), k=draw.randrange(5)) for _ in range(150)]
+    found = scanned(spark, [prose.join(pick) for pick in picks])
+    expected = [[*dict.fromkeys(filter(None, map(notices.get, pick)))] for pick in picks]
+    assert [row[0] for row in found] == expected
+
+
 def test_several_notices_in_a_very_long_text(spark):
     mit = "Released under the MIT License. "
     text = mit + "Licensed under CC BY-ND 4.0. " + "Some words. " * 50_000 + mit
