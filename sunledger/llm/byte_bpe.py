@@ -117,7 +117,8 @@ def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
     ``token_ends`` holds the byte offset in the text at which each token ends, so any run of tokens
     can be traced to its source. There are no special tokens. A null or empty text has no tokens,
     invalid UTF-8 is read as U+FFFD, and repeated rows get equal ids. Columns that already have
-    these names are replaced, and an empty table stays empty.
+    these names are replaced, and an empty table stays empty. A very long text is encoded whole,
+    in about twenty times its size of memory.
     """
     pretokeniser, merger = Pretokeniser(), PairMerger(ranks)
     widths = np.array([len(token or b"") for token in _tokens_by_id(ranks)])
@@ -141,6 +142,7 @@ def decode_tokens(rows: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``decoded``: the bytes that ``token_ids`` stands for; empty where that is null or empty.
 
     They are bytes because a run of tokens may end inside a character. An unknown id is an error.
+    A column already named ``decoded`` is replaced, and an empty table stays empty.
     """
     vocabulary = pa.array(_tokens_by_id(ranks), pa.binary())
 

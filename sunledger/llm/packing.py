@@ -127,7 +127,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: ``sequence_id, doc_ids, offsets, token_ids``.
 
-    A group holds at most ``capacity`` pieces and tokens.
+    A group holds at most ``capacity`` pieces and tokens. Other columns are ignored, and an empty
+    table has no sequences.
     """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))

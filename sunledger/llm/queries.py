@@ -96,12 +96,17 @@ def word_piece_counts(
     return count_tokens(_texts(spark, input_dir), automaton).drop("text")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of the documents in a sequence, with a checksum of its ids."""
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """The place of every piece of the documents in a sequence, with a checksum of its ids.
+
+    ``with_ids`` keeps the ``token_ids`` themselves, which are then shuffled along.
+    """
     tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, by_word=True)
-    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_pieces(checked, SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack_pieces(checked if with_ids else checked.drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def packed_sequences(
