@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences.
 
+Run it as ``python corpus_pipeline.py --input DIR --output DIR``.
+
 Each stage takes the documents that the one before it kept. All but the last return documents with
-the columns that they were given, extra ones included. An empty table passes through every stage.
+the columns that they were given, extra ones included. Every stage reads whole texts, however long,
+and passes an empty table through.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,29 +17,47 @@ from sunledger.llm.exact_dedup import drop_exact_copies
 from sunledger.llm.frames import unused_name
 from sunledger.llm.jaccard_join import drop_near_duplicates
 from sunledger.llm.language_id import keep_identified, train_language_model
+from sunledger.llm.packing import assemble_sequences
 from sunledger.llm.queries import packing_manifest, read_corpus_table
 from sunledger.llm.secret_scan import redact_secrets
-from sunledger.session import spread
-from sunledger.workspace import materialise
+from sunledger.llm.stage_reports import dropped_rows, label_counts
+from sunledger.operators.joins import stack
+from sunledger.session import build_session, spread
+from sunledger.sources.csv_files import write_csv
+from sunledger.workspace import materialise, save_table, temporary_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts that are null, letterless or ambiguous."""
+    """Learn the labelled languages, and drop texts that are null, letterless or like none of them.
+
+    A text that fits several labels stays, and a null ``lang`` is filled in. Repeated rows stay.
+    """
     return keep_identified(spread(docs), train_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text: the one with the largest id, and only once if that row repeats."""
+    """Keep one row per text: the one with the largest id, and only once if that row repeats.
+
+    A null text equals an empty one, and a null id is the smallest.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts whose 5-word shingles are 75% alike."""
+    """Keep the smallest id of each group of texts whose 5-word shingles are 75% alike.
+
+    Rows without words or without an id link with nothing and stay. So do repeats of a kept row.
+    """
     return drop_near_duplicates(docs, width=5, percent=75)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and correct ``n_chars`` by the change in length."""
+    """Replace credentials by a marker, and correct ``n_chars``, if present, by the change.
+
+    All rows stay, repeated ones too. Null and empty texts are unchanged.
+    """
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
     before = unused_name(docs, "length_before")
     redacted = redact_secrets(docs.withColumn(before, F.length("text")))
     change = F.coalesce(F.length("text") - F.col(before), F.lit(0))
@@ -41,7 +65,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and give every piece of a document its place in a sequence of 2,048 tokens."""
+    """Tokenise, and give every piece of a document its place in a sequence of 2,048 tokens.
+
+    A longer text is cut into pieces, a null or empty one is just the end token, and each repeat of
+    a row gets a place of its own.
+    """
     return packing_manifest(docs)
 
 
@@ -53,6 +81,13 @@ STAGES = [
     ("best_fit_packing", pack_sequences),
 ]
 
+# Why the stages that drop documents do so.
+REASONS = {
+    "language_id": "the text has no letter, or is like no learned language",
+    "exact_dedup": "a document with a larger id has the same text",
+    "ngram_jaccard_join": "near copies link it to a document with a smaller id",
+}
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet and read by the next."""
@@ -60,3 +95,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def store(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, and keep under ``output_dir`` all that a training run and its audit need.
+
+    - ``documents.parquet``: the documents that stay, redacted.
+    - ``sequences.parquet``: the token ids of every sequence, and where its documents begin.
+    - ``manifest.parquet``: the place of every piece, which is also returned.
+    - ``dropped.parquet``: the id and label of every dropped document, with stage and reason.
+    - ``stage_counts``: as CSV, the rows of each label before and after each stage.
+    """
+    docs, dropped, counts = read_corpus_table(spark, input_dir), [], []
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, docs, input_dir)
+        is_last = name == STAGES[-2][0]
+        kept = save_table(kept, f"{output_dir}/documents.parquet") if is_last else materialise(kept)
+        counts.append(label_counts(name, docs, kept))
+        if name in REASONS:
+            dropped.append(dropped_rows(name, docs, kept, REASONS[name]))
+        docs = kept
+    stack(*dropped).write.parquet(f"{output_dir}/dropped.parquet")
+    write_csv(stack(*counts), f"{output_dir}/stage_counts")
+
+    placed = materialise(packing_manifest(docs, with_ids=True))
+    assemble_sequences(placed).write.parquet(f"{output_dir}/sequences.parquet")
+    return save_table(placed.drop("token_ids"), f"{output_dir}/manifest.parquet")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run ``store``, on this machine unless ``spark-submit`` names a cluster."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="DIR", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="DIR", help="a new folder to write to")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    with temporary_workspace(spark):
+        store(spark, arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
