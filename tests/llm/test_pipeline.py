@@ -1,10 +1,13 @@
 """The stages from documents to packed sequences. The planted password is made up."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import sample_rows, with_clashes
-from tests.support import frame, rows_of
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, sample_rows, with_clashes
+from tests.support import csv_rows, frame, rows_of, sample_data
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -55,3 +58,53 @@ def test_a_run_packs_the_surviving_documents(spark, corpus, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [4, 5, 6, 7, 8, 20, 21, 21, None]),
+        ("exact_dedup", [1, 2, 3, 4, 5, 6, 7, 8, 20, 21, None]),
+        ("ngram_jaccard_join", [*range(9), 20, 21, 21, None]),
+        ("secret_scan", [*range(9), 20, 21, 21, None]),
+        ("best_fit_packing", [*range(9), 20, 21, 21, None]),
+    ],
+)
+def test_a_stage_on_its_own_takes_null_empty_very_long_and_repeated_rows(spark, name, expected):
+    long_text = " ".join(f"word{number}" for number in range(150_000))
+    texts = [*enumerate(ODD_TEXTS), (20, long_text), (21, "twice"), (21, "twice"), (None, "no id")]
+    rows = [(key, text, "en") for key, text in texts]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    found = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(docs, "row", "length"), "")
+    firsts = found.filter("piece = 0") if name == "best_fit_packing" else found
+    assert [key for (key,) in rows_of(firsts, "doc_id")] == expected
+
+
+def test_a_language_under_two_labels_is_kept(spark):
+    docs = spark.read.parquet(f"{sample_data()}/documents.parquet")
+    twin = "if(lang = 'en' AND doc_id % 2 = 0, 'en-US', lang) AS lang"
+    kept = corpus_pipeline.keep_known_languages(spark, docs.selectExpr("doc_id", "text", twin), "")
+    assert kept.filter("lang LIKE 'en%'").count() >= 0.99 * docs.filter("lang = 'en'").count()
+
+
+def test_the_command_line_stores_what_training_needs_and_what_was_dropped(spark, corpus, tmp_path):
+    corpus.write.parquet(str(tmp_path / "in/documents.parquet"))
+    corpus_pipeline.main(["--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
+
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(str(tmp_path / f"out/{name}.parquet")), *columns)
+
+    texts = dict(stored("documents", "doc_id", "text"))
+    sequences = dict(stored("sequences", "sequence_id", "token_ids"))
+    places = stored("manifest", "doc_id", "piece", "sequence_id", "offset", "length", "ids_crc32")
+    assert {place[0] for place in places} == set(texts) and texts[10].endswith("[SECRET]")
+    for key, piece, sequence, offset, length, checksum in places:
+        ids = sequences[sequence][4 * offset : 4 * (offset + length)]
+        assert ids == brute_force.packed(brute_force.pieces(texts[key], 2048)[piece])
+        assert zlib.crc32(ids) == checksum
+
+    dropped = [(0, "exact_dedup"), (9, "ngram_jaccard_join")]
+    dropped += [(key, "language_id") for key in (11, 12, 13)]
+    assert stored("dropped", "doc_id", "stage") == dropped
+    assert all(reason for (reason,) in stored("dropped", "reason"))
+    assert ["language_id", "en", "5", "4"] in csv_rows(tmp_path / "out/stage_counts")
