@@ -1,16 +1,21 @@
 """Near-duplicate vectors by random-hyperplane hashing and exact cosines.
 
 Equal vectors are first reduced to one. In each of several tables a vector's bucket is the pattern
-of its signs on a few hyperplanes. A bucket is one tile, or one per pair of its chunks if it is
-crowded. Only a sketch of 256 more signs travels to every tile; the vector follows to those in which
-another sketch is close enough. There a matrix product gives the exact cosines. A pair counts only
-in the first table in which it meets, so tasks report link counts and a spanning forest, and the
-pairs themselves never leave a task.
+of its signs on a few hyperplanes; how many of both follows from the size of its own label. A bucket
+is one tile, or one per pair of its chunks if it is crowded. A pair counts only in the first table
+in which it meets.
+
+Tiles are narrowed in three passes. Only a sketch of 256 more signs travels to every tile. The signs
+in earlier tables follow where another sketch is close enough, and the vector where such a pair
+meets for the first time. There a matrix product gives the exact cosines. Tasks report link counts
+and a spanning forest, so the pairs themselves never leave a task.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunledger.llm.batches import cut_bytes, flat_bytes
 from sunledger.llm.components import connected_components
@@ -30,7 +36,8 @@ _VECTORS_PER_BUCKET = 256
 _SKETCH_BITS = 256
 # The part of the allowed misses that may be due to the sketches and not to the tables.
 _SKETCH_SHARE = 0.01
-_BUCKET = ["label", "dimensions", "table", "signs"]
+_PEERS = ["label", "dimensions"]
+_BUCKET = [*_PEERS, "table", "signs"]
 _TILE = [*_BUCKET, "low", "high"]
 
 
@@ -41,12 +48,14 @@ class Hyperplanes(NamedTuple):
     tables: int
     seed: int
 
-    def signs(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """Table by table, each vector's signs on the planes as one number."""
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """Per vector and table, its signs on the planes as one number."""
         random = np.random.default_rng(self.seed)
-        for _ in range(self.tables):
+        signs = np.zeros((len(units), self.tables), np.int64)
+        for table in range(self.tables):
             above = units @ random.standard_normal((units.shape[1], self.planes)) > 0
-            yield above @ (1 << np.arange(self.planes))
+            signs[:, table] = above @ (1 << np.arange(self.planes))
+        return signs.astype(np.int32)
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
         """Each vector's signs on further planes, packed into bytes."""
@@ -98,13 +107,22 @@ def near_duplicate_vectors(
     )
     distinct = materialise(distinct.withColumn("dimensions", F.size("embedding")))
 
-    largest = distinct.groupBy("label", "dimensions").count().agg(F.max("count")).first()[0]
-    plan = hashing_plan(largest or 0, threshold, miss_rate * (1 - _SKETCH_SHARE))
-    hyperplanes = Hyperplanes(*plan, seed)
-    tiles = _tiles(with_fields(distinct, _hashes(hyperplanes)), tile_rows)
-    plausible = _plausible(tiles, sketch_radius(threshold, miss_rate * _SKETCH_SHARE))
+    sizes = distinct.groupBy(_PEERS).agg(F.count("*").alias("peers")).filter(F.col("peers") > 1)
+    hashes = _hashes(threshold, miss_rate * (1 - _SKETCH_SHARE), seed)
+    hashed = with_fields(lookup(distinct, sizes, _PEERS), hashes)
+    hashed = materialise(hashed.select("fingerprint", *_PEERS, "signature", "sketch"))
+
+    screen = partial(_screen, sketch_radius(threshold, miss_rate * _SKETCH_SHARE))
+    tiles = _tiles(hashed, tile_rows)
+    close = _by_tile(tiles, screen, tiles.schema)
+    close = close.join(hashed.select("fingerprint", "signature"), "fingerprint")
+    close = close.withColumn("signature", F.slice("signature", 1, F.col("table")))
+    meeting = _by_tile(close, screen, close.schema).drop("sketch")
     vectors = distinct.select("fingerprint", "node", "copies", "embedding")
-    found = materialise(_compare(plausible.join(vectors, "fingerprint"), hyperplanes, threshold))
+    node = distinct.schema["node"].dataType.simpleString()
+    result = f"fingerprint binary, node {node}, root {node}, links long"
+    compare = partial(_compare, threshold)
+    found = materialise(_by_tile(meeting.join(vectors, "fingerprint"), compare, result, "node"))
 
     links = found.groupBy("fingerprint").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "root"))
@@ -139,25 +157,26 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _hashes(hyperplanes: Hyperplanes) -> Column:
+def _hashes(threshold: float, miss_rate: float, seed: int) -> Column:
     """A vector's ``signature``, which holds its signs in each table, and its ``sketch``."""
 
-    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            signatures = np.zeros((len(vectors), hyperplanes.tables), np.int64)
+    def sign(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, peers in batches:
+            alike, lengths = defaultdict(list), vectors.value_lengths().to_pylist()
+            plans = {n: hashing_plan(n, threshold, miss_rate) for n in peers.unique().to_pylist()}
+            for row, (length, n) in enumerate(zip(lengths, peers.to_pylist(), strict=True)):
+                alike[length, plans[n]].append(row)
+            signatures = np.empty(len(vectors), object)
             sketches = np.zeros((len(vectors), _SKETCH_BITS // 8), np.uint8)
-            lengths = pc.list_value_length(vectors).to_numpy()
-            for dimensions in np.unique(lengths):
-                chosen = lengths == dimensions
-                units = _unit_vectors(vectors.filter(chosen))
-                signatures[chosen] = np.column_stack(list(hyperplanes.signs(units)))
-                sketches[chosen] = hyperplanes.sketches(units)
-            rows = np.arange(len(vectors) + 1)
-            signature = pa.ListArray.from_arrays(rows * hyperplanes.tables, signatures.ravel())
-            sketch = cut_bytes(sketches.ravel(), rows * sketches.shape[1])
+            for (_, plan), rows in alike.items():
+                hyperplanes, units = Hyperplanes(*plan, seed), _unit_vectors(vectors.take(rows))
+                signatures[rows] = np.fromiter(hyperplanes.signatures(units), object)
+                sketches[rows] = hyperplanes.sketches(units)
+            signature = pa.array(signatures, pa.list_(pa.int32()))
+            sketch = cut_bytes(sketches.ravel(), np.arange(len(vectors) + 1) * sketches.shape[1])
             yield pa.StructArray.from_arrays([signature, sketch], ["signature", "sketch"])
 
-    return F.arrow_udf(sign, "signature array<long>, sketch binary")("embedding")
+    return F.arrow_udf(sign, "signature array<int>, sketch binary")("embedding", "peers")
 
 
 def _tiles(hashed: DataFrame, tile_rows: int) -> DataFrame:
@@ -174,52 +193,92 @@ def _tiles(hashed: DataFrame, tile_rows: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("partner"),
     )
     ends = {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
-    return chunked.withColumns(ends).drop("partner")
+    return chunked.withColumns(ends).select(
+        F.xxhash64(*_TILE).alias("tile"),
+        *_PEERS,
+        "table",
+        (F.col("chunk") > F.col("partner")).alias("is_high"),
+        (F.col("chunk") == F.col("partner")).alias("is_whole"),
+        "fingerprint",
+        "sketch",
+    )
 
 
-def _close_pairs(tile: pa.Table, points: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows, one from each chunk of the tile, whose dot product reaches ``least``."""
-    chunk, low, high = tile["chunk"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    rows, columns = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
-    close = points[rows] @ points[columns].T >= least
-    left, right = np.nonzero(np.triu(close, 1) if low == high else close)
-    return rows[left], columns[right]
+def _by_tile(
+    rows: DataFrame, work: Callable[[pa.Table], pa.Table], result: StructType | str, *order: str
+) -> DataFrame:
+    """Apply ``work`` to tables that each hold many whole tiles, one after the other."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_tile = []
+        for batch in batches:
+            held = pa.Table.from_batches([*last_tile, batch]).combine_chunks()
+            cut = _tile_bounds(held)[-2]
+            last_tile = held[cut:].to_batches()
+            yield from work(held[:cut]).to_batches()
+        if last_tile:
+            yield from work(pa.Table.from_batches(last_tile)).to_batches()
 
-def _plausible(tiles: DataFrame, radius: int) -> DataFrame:
-    """The rows of each tile whose sketch is within ``radius`` bits of another one there."""
+    in_tiles = rows.repartition("tile", *_PEERS).sortWithinPartitions("tile", *order)
+    return in_tiles.mapInArrow(run, result)
 
-    def screen(tile: pa.Table) -> pa.Table:
-        packed, _ = flat_bytes(tile["sketch"].combine_chunks())
-        signs = 2 * np.unpackbits(packed).reshape(len(tile), -1).astype(np.float32) - 1
-        pairs = _close_pairs(tile, signs, _SKETCH_BITS - 2 * radius)
-        return tile.drop_columns("sketch").take(np.union1d(*pairs))
 
-    return tiles.groupBy(_TILE).applyInArrow(screen, tiles.drop("sketch").schema)
+def _tile_bounds(rows: pa.Table) -> list[int]:
+    tiles = rows["tile"].to_numpy()
+    return [0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1).tolist(), len(tiles)]
 
 
-def _compare(tiles: DataFrame, hyperplanes: Hyperplanes, threshold: float) -> DataFrame:
-    """Per vector and tile with links: how many, and the smallest node that they reach there."""
+def _close_pairs(
+    rows: pa.Table, points_of: Callable[[slice], np.ndarray], least: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Per tile, the pairs of its rows, one from each chunk, whose dot product reaches ``least``.
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        units = _unit_vectors(tile["embedding"])
-        left, right = _close_pairs(tile, units, threshold)
-        earlier = islice(hyperplanes.signs(units), tile["table"][0].as_py())
-        while len(left) and (signs := next(earlier, None)) is not None:
-            first_meeting = signs[left] != signs[right]
-            left, right = left[first_meeting], right[first_meeting]
-
-        copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        roots = tile["node"].take(_first_reachable(len(tile), left, right))
-        found = tile.select(["fingerprint", "node"]).append_column("root", roots)
-        return found.append_column("links", pa.array(links)).filter(links > 0)
-
-    node = tiles.schema["node"].dataType.simpleString()
-    result = f"fingerprint binary, node {node}, root {node}, links long"
-    return tiles.groupBy(_TILE).applyInArrow(compare, result)
+    If the rows have their ``signature`` in the earlier tables, pairs that met there are left out.
+    """
+    is_high, is_whole = rows["is_high"].to_numpy(), rows["is_whole"].to_numpy()
+    earlier = rows["signature"].to_numpy() if "signature" in rows.column_names else None
+    for first, end in pairwise(_tile_bounds(rows)):
+        if end - first < 2:
+            continue
+        tile = slice(first, end)
+        points = points_of(tile)
+        if is_whole[first]:
+            left, right = np.nonzero(points @ points.T >= least)
+            left, right = left[left < right], right[left < right]
+        else:
+            low, high = np.flatnonzero(~is_high[tile]), np.flatnonzero(is_high[tile])
+            left, right = np.nonzero(points[low] @ points[high].T >= least)
+            left, right = low[left], high[right]
+        for signs in () if earlier is None else np.array(earlier[tile].tolist()).T:
+            if not len(left):
+                break
+            apart = signs[left] != signs[right]
+            left, right = left[apart], right[apart]
+        if len(left):
+            yield tile, left, right
+
+
+def _screen(radius: int, rows: pa.Table) -> pa.Table:
+    """The rows whose sketch is within ``radius`` bits of a partner's in their tile."""
+    packed, _ = flat_bytes(rows["sketch"].combine_chunks())
+    signs = 2 * np.unpackbits(packed).reshape(-1, _SKETCH_BITS).astype(np.float32) - 1
+    paired, least = np.zeros(len(rows), bool), _SKETCH_BITS - 2 * radius
+    for tile, left, right in _close_pairs(rows, lambda tile: signs[tile], least):
+        paired[tile][left] = paired[tile][right] = True
+    return rows.filter(paired)
+
+
+def _compare(threshold: float, rows: pa.Table) -> pa.Table:
+    """Per vector and tile with links: how many, and the smallest node that they reach there."""
+    vectors, copies = rows["embedding"].combine_chunks(), rows["copies"].to_numpy()
+    links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    linked = _close_pairs(rows, lambda tile: _unit_vectors(vectors[tile]), threshold)
+    for tile, left, right in linked:
+        np.add.at(links[tile], left, copies[tile][right])
+        np.add.at(links[tile], right, copies[tile][left])
+        roots[tile] = tile.start + _first_reachable(tile.stop - tile.start, left, right)
+    found = rows.select(["fingerprint", "node"]).append_column("root", rows["node"].take(roots))
+    return found.append_column("links", pa.array(links)).filter(links > 0)
 
 
 def _first_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

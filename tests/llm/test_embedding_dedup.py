@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from sunledger.llm import embedding_dedup
 from sunledger.llm.embedding_dedup import hashing_plan, near_duplicate_vectors, sketch_radius
 from tests.llm import brute_force
 from tests.llm.support import with_clashes
@@ -60,3 +61,28 @@ def test_the_sketch_radius_misses_as_rarely_as_asked():
     flipped = np.random.default_rng(0).binomial(256, math.acos(0.93) / math.pi, 200_000)
     radius = sketch_radius(0.93, 0.01)
     assert (flipped > radius).mean() <= 0.01 < (flipped > radius - 1).mean()
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0] * 4, 1), (3, [1.0, -1.0, -1.0, -1.001], 1)]
+    found = near_duplicate_vectors(frame(spark, VECTORS, rows), threshold=0.5)
+    assert rows_of(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
+def test_small_labels_keep_their_own_plan_and_tiles_may_span_batches(spark, monkeypatch):
+    session, random = spark.newSession(), np.random.default_rng(6)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    monkeypatch.setattr(embedding_dedup, "_VECTORS_PER_BUCKET", 1)
+    tiles, hashed = embedding_dedup._tiles, []
+    monkeypatch.setattr(
+        embedding_dedup, "_tiles", lambda rows, size: hashed.append(rows) or tiles(rows, size)
+    )
+    centres = np.repeat(random.standard_normal((160, 16)), 4, axis=0)
+    vectors = (centres + 0.25 * random.standard_normal(centres.shape)).astype(np.float32)
+    rows = [(key, vector.tolist(), min(key // 20, 2)) for key, vector in enumerate(vectors)]
+
+    found = near_duplicate_vectors(frame(session, VECTORS, rows))
+
+    assert rows_of(found) == brute_force.vector_links(rows)
+    tables = hashed[0].selectExpr("label", "size(signature)").distinct()
+    assert rows_of(tables) == [(0, 19), (1, 19), (2, 36)]
