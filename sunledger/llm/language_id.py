@@ -81,7 +81,8 @@ class LanguageModel:
     """Bit classifiers and decoding weights. The size depends only on the number of languages.
 
     ``ngram_weights`` has a column per bit, and a last one that is 1 for the *familiar* n-grams:
-    those that some language uses more often than chance would.
+    those that some language uses more often than chance would. ``usually_familiar`` is the share of
+    those among each language's own n-grams.
     """
 
     languages: list[str]
@@ -89,6 +90,7 @@ class LanguageModel:
     codes: np.ndarray
     ngram_weights: np.ndarray
     bit_weights: np.ndarray
+    usually_familiar: np.ndarray
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: every classifier's margin, its number of n-grams, and the familiar share."""
@@ -148,33 +150,33 @@ def _ngram_shares(sample: DataFrame, letters: np.ndarray) -> DataFrame:
     return materialise(_summed_cells(sample, ngram_counts).select("language", "cell", share))
 
 
-def _ngram_weights(shares: DataFrame, labels: DataFrame, codes: np.ndarray) -> np.ndarray:
-    """Log-odds per n-gram and bit, scaled so that the two sides average about +1 and -1.
+def _with_classifiers(model: LanguageModel, shares: DataFrame, labels: DataFrame) -> LanguageModel:
+    """Fit log-odds per n-gram and bit, scaled so that the two sides average about +1 and -1.
 
     An n-gram that no language showed has no weight. ``labels`` has each language's ``bits``.
     """
-    sides = codes.T > 0
+    languages, sides = len(model.languages), model.codes.T > 0
     with_bit = [F.sum(F.col("share") * F.col("bits")[bit]) for bit in range(len(sides))]
     familiar = F.max("share") > 1 / _SLOTS
     per_slot = lookup(shares, labels.select("language", "bits"), ["language"]).groupBy("cell")
     summed = per_slot.agg(familiar, *[total.cast("float") for total in (F.sum("share"), *with_bit)])
     seen, familiar, total, *with_bit = (column.to_numpy() for column in summed.toArrow().columns)
 
-    weights, floor = np.zeros((_SLOTS, len(sides) + 1), np.float32), _SMOOTHING * total / len(codes)
+    weights, floor = np.zeros((_SLOTS, len(sides) + 1), np.float32), _SMOOTHING * total / languages
     weights[seen, -1] = familiar
     for bit, (side, own) in enumerate(zip(sides, with_bit, strict=True)):
         others = np.maximum(total - own, 0) / (~side).sum()
         weights[seen, bit] = np.log((own / side.sum() + floor) / (others + floor))
 
-    def mean_odds(rows: pa.RecordBatch) -> np.ndarray:
-        return rows["share"].to_numpy() @ weights[rows["cell"].to_numpy(), :-1]
+    def mean_weights(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["share"].to_numpy() @ weights[rows["cell"].to_numpy()]
 
-    typical = _as_matrix(_summed_cells(shares, mean_odds), *codes.shape)
-    for bit, (side, odds) in enumerate(zip(sides, typical.T, strict=True)):
+    *typical, usual = _as_matrix(_summed_cells(shares, mean_weights), languages, len(sides) + 1).T
+    for bit, (side, odds) in enumerate(zip(sides, typical, strict=True)):
         border = (odds[side].min() + odds[~side].max()) / 2
         spread = (odds[side].mean() - odds[~side].mean()) / 2
         weights[seen, bit] = (weights[seen, bit] - border) / spread if spread > _ROUNDING else 0
-    return weights
+    return replace(model, ngram_weights=weights, usually_familiar=np.where(usual > 0, usual, 1))
 
 
 def train_language_model(labelled: DataFrame, docs_per_language: int = 4000) -> LanguageModel:
@@ -187,9 +189,8 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 4000) ->
     labelled = labelled.filter(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     sizes = labelled.groupBy("lang").count().toArrow().sort_by("lang")
     codes, letters = codewords(len(sizes)), _letter_table()
-    all_familiar = np.ones((_SLOTS, 1), np.float32)
-    names = sizes["lang"].to_pylist()
-    model = LanguageModel(names, letters, codes, all_familiar, np.ones_like(codes))
+    names, no_bits = sizes["lang"].to_pylist(), np.ones((_SLOTS, 1), np.float32)
+    model = LanguageModel(names, letters, codes, no_bits, np.ones_like(codes), np.ones(len(names)))
     if len(sizes) < 2:
         return model
 
@@ -200,8 +201,7 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 4000) ->
         F.pmod(F.xxhash64("doc_id"), F.col("count")) < docs_per_language
     )
     sample = materialise(picked.select("language", clean_text("text").alias("text")).distinct())
-    weights = _ngram_weights(_ngram_shares(sample, letters), labels, codes)
-    model = replace(model, ngram_weights=weights)
+    model = _with_classifiers(model, _ngram_shares(sample, letters), labels)
 
     def votes(rows: pa.RecordBatch) -> np.ndarray:
         margins, _, _ = model.margins(rows["text"])
@@ -224,6 +224,7 @@ def _prediction(model: LanguageModel, min_lead: float) -> Column:
             runner_up, score = np.sort(shares, axis=1)[:, -2:].T
             best = np.where(ngrams > 0, shares.argmax(axis=1), -1)
             ambiguous = (ngrams > 0) & (score - runner_up < min_lead)
+            familiar = np.minimum(1, familiar / model.usually_familiar[best])
             yield pa.StructArray.from_arrays(
                 [pa.array(names[best], pa.string()), *map(pa.array, (score, ambiguous, familiar))],
                 ["lang_pred", "score", "ambiguous", "familiar"],
@@ -240,9 +241,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     The score runs from 0 to 1. A prediction is ambiguous if it leads the runner-up by less than
     ``min_lead``; a tie goes to the first label in order. ``familiar`` is the share of the text's
-    n-grams that some learned language uses. A text that is null or has no letter is ``und`` with
-    score 0, as is every text if the model knows no language. Repeats get equal results. Columns
-    that already have these names are replaced, and an empty table stays empty.
+    n-grams that learned languages use, relative to what is usual for the predicted one and at most
+    1. A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Repeats get equal results. Columns that already have these names are
+    replaced, and an empty table stays empty.
     """
     return with_fields(docs, _prediction(model, min_lead))
 
@@ -250,11 +252,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_lead: float = 0.05, min_familiar: float = 0.5
 ) -> DataFrame:
-    """Drop the rows whose text is null, has no letter, or is both ambiguous and unfamiliar.
+    """Drop the rows whose text is null, has no letter, or is like no learned language.
 
-    A text that is ambiguous because it fits several labels well stays. Where ``lang`` is null, it
-    becomes the predicted label. A model that knows no language cannot judge, so it drops only the
-    texts without a letter. All columns and repeats stay, and an empty table stays empty.
+    An ambiguous text must be ``min_familiar``, so one that fits several labels well stays. For a
+    clear prediction half of that is enough. Where ``lang`` is null, it becomes the predicted label.
+    A model of fewer than two languages cannot judge, so it drops only the texts without a letter.
+    All columns and repeats stay, and an empty table stays empty.
     """
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -262,8 +265,8 @@ def keep_identified(
     found = F.col(name)
     # A generator keeps the filter above the prediction, which it would otherwise repeat.
     judged = docs.withColumn(name, F.explode(F.array(_prediction(model, min_lead))))
-    is_unknown = found["ambiguous"] & (found["familiar"] < min_familiar)
-    kept = judged.filter((found["score"] > 0) & ~is_unknown)
+    needed = F.when(found["ambiguous"], min_familiar).otherwise(min_familiar / 2)
+    kept = judged.filter((found["score"] > 0) & (found["familiar"] >= needed))
     if "lang" in docs.columns:
         kept = kept.withColumn("lang", F.coalesce("lang", found["lang_pred"]))
     return kept.drop(name)

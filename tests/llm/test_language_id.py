@@ -110,6 +110,14 @@ def test_two_labels_for_one_language_do_not_remove_each_other(spark, others):
     assert kept[0][1].startswith("l0") and kept[1:] == list(enumerate(labels))
 
 
+def test_two_labels_for_a_language_of_thousands_of_letters_are_kept(spark):
+    draw, letters = random.Random(1), [chr(0x4E00 + number) for number in range(3000)]
+    weights = [1 / rank for rank in range(1, 3001)]
+    texts = ["".join(draw.choices(letters, weights, k=2000)) for _ in range(300)]
+    docs = frame(spark, LABELLED, [(key, text, "ab"[key % 2]) for key, text in enumerate(texts)])
+    assert keep_identified(docs, train_language_model(docs, 100)).count() == 300
+
+
 def test_training_and_decoding_equal_a_plain_version(spark):
     labels = LANGUAGES[:4] * 6
     rows = [(key, sentence(label, key, 1 + key), label) for key, label in enumerate(labels)]

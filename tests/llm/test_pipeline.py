@@ -87,6 +87,14 @@ def test_a_language_under_two_labels_is_kept(spark):
     assert kept.filter("lang LIKE 'en%'").count() >= 0.99 * docs.filter("lang = 'en'").count()
 
 
+def test_texts_in_scripts_that_nobody_labelled_go(spark):
+    foreign = ["Вчера вечером мы долго гуляли по старому городу.", "昨日の夜、私たちは古い町を散歩しました。"]
+    unlabelled = frame(spark, DOCUMENTS, [(-1, text, None, None, len(text)) for text in foreign])
+    docs = spark.read.parquet(f"{sample_data()}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(unlabelled), "")
+    assert rows_of(kept, "doc_id") == rows_of(docs, "doc_id")
+
+
 def test_the_command_line_stores_what_training_needs_and_what_was_dropped(spark, corpus, tmp_path):
     corpus.write.parquet(str(tmp_path / "in/documents.parquet"))
     corpus_pipeline.main(["--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
