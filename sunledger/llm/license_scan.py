@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.frames import clean_text, once, with_fields
 
-_GRANTED = "(?:(?:licensed|released|distributed|available|published|modify (?:it|this document)) "
-_GRANTED += "under|governed by)"
-# The optional part is an earlier licence in a list of two.
-_UNDER = _GRANTED + " (?:the terms of )?(?:[a-z0-9. ]{1,40}? (?:or|and) )??"
-_UNDER += "(?:either )?(?:the |an? )?"
+_VERBS = "licensed|licenses this file to you|released|distributed|available|published|provided"
+_GRANTED = f"(?:(?:{_VERBS}|modify it|modify this document) under|governed by|subject to)"
+# The lazy part is an earlier licence in a list.
+_UNDER = _GRANTED + " (?:the terms of )?(?:[a-z0-9. ]{1,120}? (?:or|and) )??"
+_UNDER += "(?:either (?:of )?)?(?:the |an? )?"
 _END_OF_NAME = r"(?: style| like)?(?= licenses?\b| or | and | *$)"
 _GNU_VERSION = r"(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
 _CC_TERMS = "(by(?: nc)?(?: sa| nd)?(?: [1-4][.][05])?)"
@@ -54,7 +54,7 @@ KNOWN_SENTENCES = {
     "any-gpl": _UNDER + "(?:gnu )?(?:general public license|gpl)",
     "gfdl": _UNDER + f"(?:gnu )?(?:free documentation license |g?fdl ?){_GNU_VERSION}(1[.][123])",
     "or-later": "or (?:(?:at your option )?any later version|later license)",
-    "mpl": "(?:subject to the terms of|under) (?:the )?(?:mozilla public license|mpl) "
+    "mpl": "(?:subject to|the terms of|under) (?:the )?(?:mozilla public license|mpl) "
     r"(?:version |v ?)?(1\.1|2\.0)",
     "cc": _UNDER + f"cc {_CC_TERMS}",
     "cc0": _UNDER + "cc ?(?:0|zero)",
@@ -89,16 +89,20 @@ KNOWN_SENTENCES = {
     "text-end": f"(?:{'|'.join(_LAST_SENTENCES)})",
 }
 
-# A grant of a licence that has a name, for sentences in which no known wording is found.
-_ANY_LICENSE = rf"\b{_GRANTED} (?:the terms (?:and conditions )?of )?+(?:the |an? )?+"
-_ANY_LICENSE += r"(?!this |that |same |its |license)(?:\S+ ){1,6}license"
+# A licence that has a name but no known wording: on its own, or in a list after a known one.
+_NOT_A_NAME = r"(?!(?:this|that|same|its|laws?|licenses?)\b)"
+_ARTICLE = f"(?:the terms (?:and conditions )?of )?+(?:the |an? )?+{_NOT_A_NAME}"
+_UNKNOWN = rf"\b(?:licensed under {_ARTICLE}|{_GRANTED} {_ARTICLE}(?:\S+ ){{1,6}}license)"
+_UNKNOWN_IN_LIST = rf"^(?: license)? (?:or|and) the {_NOT_A_NAME}(?:\S+ ){{1,4}}(?:license|clause)"
 
 # Every known sentence or tag has one of these, so a text or sentence without any is skipped.
 _CUES = ("licen", "under", "later", "permission", "redistribution", "software", "terms", "reserved")
 _CUES += ("governed", "cc0", "all there", "authorization", "package", "exhibit")
 
-# A licence in an SPDX tag: the first one, or one that is joined to the previous match.
-_TAGGED = r"(?:spdx-license-identifier:|\G(?!^)[ )]+(?:or|and)\b)[ \t(]*([\w.+-]+)(?: with \S+)?"
+# What opens an SPDX tag, or a line of package metadata that holds one licence id.
+_TAG = r"spdx-license-identifier:|(?m:^[ \t#*]*+license:(?= *[\w.+-]+ *$))"
+# A licence in a tag: the first one, or one that is joined to the previous match.
+_TAGGED = rf"(?:{_TAG}|\G(?!^)[ )]+(?:or|and)\b)[ \t(]*([\w.+-]+)(?: with \S+)?"
 _TAG_SENTENCE = "TAG licensed under {} license"
 
 # Spellings that mean the same, and the one that the normal form uses.
@@ -242,10 +246,12 @@ def _identify(sentence: Column) -> Column:
         tag = F.regexp_extract(sentence, f"^{_TAG_SENTENCE.format('(.+)')}$", 1)
         rest = F.substr(sentence, F.coalesce(F.array_max(found["end"]), F.lit(1)))
         is_unknown_tag = (tag != "") & ~rest.rlike(r"^(\.0)?( only)?( license)?$")
+        known, unknown = F.array_join(found["identifier"], ""), F.lit("<unknown-license=>")
         return (
             F.when(is_unknown_tag, F.format_string("<tag=%s>", as_variant(tag)))
-            .when(F.size(found) > 0, F.array_join(found["identifier"], ""))
-            .when(sentence.rlike(_ANY_LICENSE), "<unknown-license=>")
+            .when(rest.rlike(_UNKNOWN_IN_LIST), F.concat(known, unknown))
+            .when(known != "", known)
+            .when(sentence.rlike(_UNKNOWN), unknown)
             .otherwise("-")
         )
 
@@ -258,7 +264,8 @@ def _identifiers(lowered: Column) -> Column:
         return F.when(_has_cue(sentence), once(_normal_form(sentence), _identify)).otherwise("-")
 
     spelt_out = F.regexp_replace(lowered, _TAGGED, f"\n\n{_TAG_SENTENCE.format('$1')}\n\n")
-    text = F.when(lowered.contains("spdx"), spelt_out).otherwise(lowered)
+    has_tag = lowered.contains("spdx") | lowered.contains("license:")
+    text = F.when(has_tag, spelt_out).otherwise(lowered)
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(r"\p{L}"))
     return F.array_join(F.transform(sentences, of_sentence), "")
 

@@ -48,6 +48,9 @@ def test_single_sentence_notices(spark):
         "Subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "copyleft"),
         "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "restricted"),
         "Licensed under Creative Commons Attribution-ShareAlike 3.0.": ("CC-BY-SA-3.0", "copyleft"),
+        "It licenses this file to You under the Apache License 2.0": ("Apache-2.0", "permissive"),
+        "It is subject to the Mozilla Public License Version 1.1.": ("MPL-1.1", "copyleft"),
+        "Name: tool\nLicense: MIT\nVersion: 1": ("MIT", "permissive"),
         "Published under CC0.": ("CC0-1.0", "public-domain"),
         "All rights reserved.": ("All-Rights-Reserved", "proprietary"),
     }
@@ -110,6 +113,10 @@ def test_denied_unknown_and_dual_grants(spark):
         "It may no longer be distributed under the MPL 2.0.": ([], None, ["negated"]),
         "Released under the Made Up Public License.": ([], "unknown", ["unknown-license"]),
         dual: (["MIT", "GPL-2.0"], "copyleft", []),
+        "Licensed under the SSPL.": ([], "unknown", ["unknown-license"]),
+        "Licensed under MIT and the Commons Clause.": (["MIT"], "unknown", ["unknown-license"]),
+        "Licensed under either of Apache 2.0 or MIT.": (["Apache-2.0", "MIT"], "permissive", []),
+        "It is governed by the laws of Nowhere, as is the license.": ([], None, []),
         "The report is available under the usual address.": ([], None, []),
     }
     assert scanned(spark, list(cases)) == list(cases.values())
