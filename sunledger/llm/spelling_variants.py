@@ -23,6 +23,8 @@ LATIN_WORD = "[A-Za-zÀ-ÿ]+"
 # The words of a block begin with ``head`` and end with ``tail``. Between the two, its shorter words
 # have ``open`` letters, and its longer ones one more.
 _BLOCK = ["head", "tail", "open"]
+# A block may hold this many times more grams than chunks.
+_GRAMS_PER_CHUNK = 64
 
 
 def word_occurrences(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
@@ -99,8 +101,9 @@ def near_words(words: DataFrame, block_words: int = 64) -> DataFrame:
     crowded = entries.filter(F.col("open") > 1)
     while True:
         entries = materialise(_signatures(crowded))
-        sizes = entries.filter("longer_by = 0 AND open > 1").groupBy(_BLOCK).count()
-        too_large = pin_measured(sizes.filter(F.col("count") > block_words).drop("count"))
+        load = F.greatest(F.count_if(F.col("longer_by") == 0), F.count("*") / _GRAMS_PER_CHUNK)
+        loads = entries.filter(F.col("open") > 1).groupBy(_BLOCK).agg(load.alias("load"))
+        too_large = pin_measured(loads.filter(F.col("load") > block_words).drop("load"))
         if not pinned_bytes(too_large):
             return _verified(stack(*settled, entries))
         settled.append(lookup(entries, too_large, _BLOCK, "left_anti"))
