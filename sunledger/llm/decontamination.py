@@ -8,7 +8,7 @@ the findings of contaminated texts are handed from one pass to the next.
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import groupby
 from typing import NamedTuple
@@ -27,25 +27,19 @@ from sunledger.llm.terms import ItemBlock, item_blocks, split_terms
 from sunledger.workspace import materialise
 
 
-class _Span(NamedTuple):
-    first_word: int
-    end_word: int
-    first_byte: int
-    end_byte: int
-
-
 class _Index(NamedTuple):
     item_ids: list
     vocabulary: pa.Array
     automaton: SuffixAutomaton
 
 
+_SPAN = ("first_word", "end_word", "first_byte", "end_byte")
 _FINDING = pa.struct(
     {
         "n_words": pa.int64(),
         "n_hit": pa.int64(),
         "item_ids": pa.list_(pa.string()),
-        "spans": pa.list_(pa.struct(dict.fromkeys(_Span._fields, pa.int64()))),
+        "spans": pa.list_(pa.struct(dict.fromkeys(_SPAN, pa.int64()))),
     }
 )
 
@@ -170,23 +164,22 @@ def _findings(index: _Index, texts: pa.Array, earlier: list[dict | None]) -> lis
         words = np.array([firsts, lasts + 1]) - first_words[row]
         places = np.array([terms.starts[firsts], terms.ends[lasts]]) - terms.first_bytes[row]
         finding = findings[row]
-        spans = [*map(_Span, *words.tolist(), *places.tolist())]
-        spans = _joined(spans + [_Span(**span) for span in finding["spans"]])
+        known = [list(span.values()) for span in finding["spans"]]
+        spans = _joined(np.vstack([np.vstack([words, places]).T, *known])).tolist()
         items = {index.item_ids[item] for item in index.automaton.items_with(set(windows.tolist()))}
         finding.update(
-            n_hit=sum(span.end_word - span.first_word for span in spans),
+            n_hit=sum(end - first for first, end, _, _ in spans),
             item_ids=sorted(items.union(finding["item_ids"]) - {None}),
-            spans=[span._asdict() for span in spans],
+            spans=[dict(zip(_SPAN, span, strict=True)) for span in spans],
         )
     return findings
 
 
-def _joined(spans: Iterable[_Span]) -> list[_Span]:
-    """Spans in order, with those that touch or overlap made one."""
-    joined: list[_Span] = []
-    for span in sorted(spans):
-        if not joined or span.first_word > joined[-1].end_word:
-            joined.append(span)
-        elif span.end_word > joined[-1].end_word:
-            joined[-1] = joined[-1]._replace(end_word=span.end_word, end_byte=span.end_byte)
+def _joined(spans: np.ndarray) -> np.ndarray:
+    """Rows of ``_SPAN`` in order, with those that touch or overlap made one."""
+    spans = spans[np.argsort(spans[:, 0])]
+    reach = np.maximum.accumulate(spans[:, 1])
+    openers = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
+    joined = np.maximum.reduceat(spans, openers)
+    joined[:, ::2] = spans[openers, ::2]
     return joined
