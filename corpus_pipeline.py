@@ -8,6 +8,7 @@ and passes an empty table through.
 """
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,9 @@ from sunledger.llm.stage_reports import dropped_rows, label_counts
 from sunledger.operators.joins import stack
 from sunledger.session import build_session, spread
 from sunledger.sources.csv_files import write_csv
-from sunledger.workspace import materialise, save_table, temporary_workspace
+from sunledger.workspace import fresh_folder, materialise, pin, save_table, temporary_workspace
+
+log = logging.getLogger(__name__)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,20 +92,12 @@ REASONS = {
 }
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+def clean(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Apply all stages but the last. Each result is stored as Parquet and read by the next.
 
+    A stage that drops most of a label is logged. These are kept under ``output_dir``:
 
-def store(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Like ``run``, and keep under ``output_dir`` all that a training run and its audit need.
-
-    - ``documents.parquet``: the documents that stay, redacted.
-    - ``sequences.parquet``: the token ids of every sequence, and where its documents begin.
-    - ``manifest.parquet``: the place of every piece, which is also returned.
+    - ``documents.parquet``: the documents that stay, redacted, which are also returned.
     - ``dropped.parquet``: the id and label of every dropped document, with stage and reason.
     - ``stage_counts``: as CSV, the rows of each label before and after each stage.
     """
@@ -116,9 +111,27 @@ def store(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
             dropped.append(dropped_rows(name, docs, kept, REASONS[name]))
         docs = kept
     stack(*dropped).write.parquet(f"{output_dir}/dropped.parquet")
-    write_csv(stack(*counts), f"{output_dir}/stage_counts")
+    counted = pin(stack(*counts))
+    write_csv(counted, f"{output_dir}/stage_counts")
+    if loss := counted.filter("lang IS NOT NULL AND 2 * rows_out < rows_in").first():
+        log.warning("%s dropped most documents of %s; see %s", loss.stage, loss.lang, output_dir)
+    return docs
+
 
-    placed = materialise(packing_manifest(docs, with_ids=True))
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, with the results of ``clean`` in the shared folder."""
+    _, last_stage = STAGES[-1]
+    docs = clean(spark, sf_dir, fresh_folder(spark, "corpus"))
+    return materialise(last_stage(spark, docs, sf_dir))
+
+
+def store(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep all results under ``output_dir``. Beside those of ``clean``:
+
+    - ``sequences.parquet``: the token ids of every sequence, and where its documents begin.
+    - ``manifest.parquet``: the place of every piece, which is also returned.
+    """
+    placed = materialise(packing_manifest(clean(spark, input_dir, output_dir), with_ids=True))
     assemble_sequences(placed).write.parquet(f"{output_dir}/sequences.parquet")
     return save_table(placed.drop("token_ids"), f"{output_dir}/manifest.parquet")
 
