@@ -63,6 +63,10 @@ class Location:
         """The number of names in the path."""
         return self._path.depth()
 
+    def behind_mounts(self) -> str:
+        """The URI of this existing path on the store that really holds it."""
+        return self._files.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -205,10 +205,10 @@ def read_parts(roots: Sequence[Location], parts: DataFrame) -> DataFrame:
 
 
 def with_checksums(files: DataFrame, sums: DataFrame) -> DataFrame:
-    """Add to each ``publication`` the ``checksum`` of its ``lineage.row_sums``, even of none."""
+    """Add each publication's ``row_count`` and ``checksum`` from its ``lineage.row_sums``."""
     pooled = sums.groupBy("publication").agg(*lineage.pooled_sums())
     summed = files.join(pooled, "publication", "left")
-    return summed.select(*files.columns, lineage.checksum().alias("checksum"))
+    return summed.select(*files.columns, "row_count", lineage.checksum().alias("checksum"))
 
 
 def read_published(

@@ -1,8 +1,7 @@
 """Publishing deliveries under names that say what they are, and handing them over as single files.
 
-Nothing is renamed, and the driver touches no publication. Tasks write the parts under the final
-name; they are read back and held against the delivery; and only then do tasks add the markers that
-make the publications count.
+Publishing renames nothing. Tasks write the parts under the final name; they are read back and held
+against the delivery; and only then do tasks add the markers that make the publications count.
 """
 
 from collections.abc import Sequence
@@ -122,10 +121,10 @@ def _write_parts(
 
 
 def _with_verdict(expected: DataFrame, parts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add whether the ``rows`` that were read from each name's ``parts`` are ``intact``."""
+    """Add whether the ``rows`` read from each name's ``parts`` are ``intact``, and their count."""
     places = parts.select("publication", *_PLACE).distinct()
     found = with_checksums(places, lineage.row_sums(rows, ["publication"]))
-    found = found.select(*_PLACE, "checksum", F.lit(True).alias("intact"))
+    found = found.select(*_PLACE, "checksum", "row_count", F.lit(True).alias("intact"))
     return pin(expected.join(found, [*_PLACE, "checksum"], "left").fillna(False, "intact"))
 
 
@@ -165,7 +164,7 @@ def publish_versioned(
     _write_parts(in_parts, pending, keys, rows_per_part, folder)
 
     parts = pin(list_parts(spark, [root]).join(wanted, _PLACE, "left_semi"))
-    verdicts = _with_verdict(wanted, parts, read_parts([root], parts))
+    verdicts = _with_verdict(wanted.drop("row_count"), parts, read_parts([root], parts))
     sound = verdicts.filter("intact").join(pending, _PLACE, "left_semi")
     task_files.write_markers(sound.select(_path(F.format_string(MARKER_NAME, "checksum"))), folder)
     _refuse_other_rows(verdicts)

@@ -34,8 +34,9 @@ from sunledger.workspace import pin
 # Followed by a scheme, it names the PyArrow URI of such a store's root. "{}" stands for the bucket.
 STORE_SETTING = "spark.sunledger.store."
 
-# Hadoop's schemes that PyArrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Hadoop's schemes that PyArrow can open, and its names for them.
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "s3", "gs", "abfs", "abfss")}
+_ARROW_SCHEMES |= {"s3a": "s3", "s3n": "s3"}
 # Where a file can be seen while it grows, and a rename is atomic and free.
 _FILE_SYSTEMS = ("file", "hdfs")
 
@@ -109,8 +110,12 @@ class TaskFolder:
 def task_folder(spark: SparkSession, folder: Location) -> TaskFolder:
     """How tasks reach a folder that the session knows."""
     scheme, bucket = folder.store.removesuffix("/").split("://")
-    usual = _ARROW_SCHEMES.get(scheme, scheme) + "://{}/"
-    root = spark.conf.get(STORE_SETTING + scheme, usual).replace("{}", bucket)
+    root = spark.conf.get(STORE_SETTING + scheme, None)
+    if root is None and scheme not in _ARROW_SCHEMES:
+        if (mounted := folder.behind_mounts()) == folder.uri:
+            raise ValueError(f"tasks cannot open {folder.store}; set {STORE_SETTING}{scheme}")
+        return task_folder(spark, Location(spark, mounted))
+    root = (root or _ARROW_SCHEMES[scheme] + "://{}/").replace("{}", bucket)
     return TaskFolder(root, folder.path, scheme in _FILE_SYSTEMS)
 
 

@@ -15,7 +15,7 @@ from sunledger.plans.versioning import hand_over_deliveries
 from sunledger.schemas import CREATED, DELIVERY_COLUMNS, END
 from sunledger.sources import task_files
 from sunledger.sources.published import PublicationError
-from sunledger.sources.task_files import STORE_SETTING, TaskFolder
+from sunledger.sources.task_files import STORE_SETTING, TaskFolder, task_folder
 from tests.support import NAN, at, csv_rows, delivered, fail, rows_of, write_tables, written_files
 
 RELEASES = [("a", "1", "m", "1", None, None), ("b.csv/ü", "2", "m", "1", None, None)]
@@ -24,17 +24,22 @@ FILE = f"backtest_id=1/model=a/{NAME}.csv.gz"
 ROWS = [delivered("a", at(30 * (n // 2)), 30 + 30 * (n % 2), float(n)) for n in range(12)]
 
 
+def mounted(spark, folder) -> str:
+    """A second URI for a local folder, with another scheme and a bucket."""
+    bucket = f"bucket{abs(hash(folder))}"
+    link = f"fs.viewfs.mounttable.{bucket}.link./{folder.name}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, folder.as_uri())
+    return f"viewfs://{bucket}/{folder.name}"
+
+
 @pytest.fixture(params=["disk", "bucket"])
 def store(request, spark, tmp_path, monkeypatch) -> str:
     """The test's folder: as it is, or as a store of another scheme, in which nothing is renamed."""
     if request.param == "disk":
         return str(tmp_path)
-    bucket = f"bucket{abs(hash(tmp_path))}"
-    mount = f"fs.viewfs.mounttable.{bucket}.link./{tmp_path.name}"
-    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     spark.conf.set(f"{STORE_SETTING}viewfs", tmp_path.parent.as_uri())
     monkeypatch.setattr(Location, "move_to", fail)
-    return f"viewfs://{bucket}/{tmp_path.name}"
+    return mounted(spark, tmp_path)
 
 
 @pytest.fixture
@@ -80,6 +85,12 @@ def test_an_interrupted_publication_is_invisible_until_it_is_repeated(
     assert [float(line[-1]) for line in csv_rows(parts)[1:]] == list(range(12))
 
 
+def test_tasks_find_the_store_behind_a_mount_without_a_setting(spark, tmp_path):
+    folder = task_folder(spark.newSession(), Location(spark, mounted(spark, tmp_path)))
+    folder.put("a b/c%20d", b"content")
+    assert (tmp_path / "a b/c%20d").read_bytes() == b"content"
+
+
 def test_a_publication_that_has_lost_a_part_is_an_error(spark, publish, tmp_path):
     publish(ROWS, tmp_path / "out", rows_per_part=4)
     leave_out = shutil.ignore_patterns("part-000002*")
