@@ -39,6 +39,16 @@ def overlapping_inits(
     )
 
 
+def as_one_model(deliveries: DataFrame, model: str, keys: Sequence[str] = ()) -> DataFrame:
+    """All models as one, whose batches are theirs, numbered from 1 by their first creation time."""
+    batch = [*keys, "model", "batch_no"]
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("first"), "model", "batch_no")
+    firsts = deliveries.groupBy(*batch).agg(F.min(CREATED).alias("first"))
+    numbers = firsts.select(*batch, F.row_number().over(in_order).alias("number"))
+    renamed = {"model": F.lit(model), "batch_no": F.col("number")}
+    return lookup(deliveries, numbers, batch).withColumns(renamed).drop("number")
+
+
 def batch_runs(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every series, batch and creation time, null included."""
     return batches.groupBy(*keys, "batch_no", CREATED).agg(F.count("*").alias("row_count"))

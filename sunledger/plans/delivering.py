@@ -207,12 +207,17 @@ def _not_in_index(
 
 
 def append_delivery_batches(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    join_as: str | None = None,
 ) -> DataFrame:
     """Extend each delivery with its later batch, and return the written files read back.
 
     A series with an init in two batches would deliver that run twice. It is refused and reported
-    with those inits, while the other series go ahead.
+    with those inits, while the other series go ahead. With ``join_as``, a backtest's deliveries
+    are all batches of one model of that name, which joins versions that were published one by one.
 
     Run it again on the same output to add further batches. They are held against a stored index of
     the delivered inits, and only their own rows are written. A batch with the number and the rows
@@ -221,6 +226,8 @@ def append_delivery_batches(
     """
     outputs = Outputs(spark, input_dir, output_dir)
     batches = Inputs(spark, input_dir).table("deliveries")
+    if join_as is not None:
+        batches = combine.as_one_model(batches, join_as, BACKTEST)
     store, reports = GrowingDelivery(spark, outputs.folder), outputs.for_new_reports()
     store.recover()
     offered = combine.batch_runs(batches, SERIES)

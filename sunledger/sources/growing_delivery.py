@@ -43,6 +43,8 @@ class GrowingDelivery:
         self._spark = spark
         self._files = Location(spark, folder) / "delivery"
         self._index = Location(spark, folder) / INDEX
+        if not self._index.exists() and self._files.names():
+            raise FileExistsError(f"{self._files.uri} has no index; give it as input instead")
 
     @property
     def appends(self) -> list[str]:

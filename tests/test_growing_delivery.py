@@ -81,3 +81,9 @@ def test_an_interrupted_append_does_not_count_and_can_be_repeated(
 
 def test_an_empty_input_gives_an_empty_delivery(append):
     assert values(append([])) == []
+
+
+def test_a_delivery_that_another_job_wrote_is_not_added_to(append, tmp_path):
+    (tmp_path / "out/delivery/backtest_id=1").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no index"):
+        append(FIRST)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sunledger.plans.delivering import publish_versioned_deliveries
+from sunledger.plans.delivering import append_delivery_batches, publish_versioned_deliveries
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.release import release_backtest
 from sunledger.plans.verifying import compare_published_releases
@@ -80,6 +80,15 @@ def test_one_name_with_other_rows_in_two_folders_is_two_versions(spark, land, ob
     assert rows_of(diff_release_versions(spark, folders), *columns) == [(1, 2, 1, 1, 4)]
 
 
+def test_versions_that_follow_each_other_can_be_joined_unless_they_overlap(spark, land):
+    folder = land("9b", {2: 13})
+    land("9a", {0: 11, 1: 12})
+    joined = append_delivery_batches(spark, folder, join_as="9c")
+    assert rows_of(joined, "model", "generation_mw") == [("9c", 11), ("9c", 12), ("9c", 13)]
+    land("10", {2: 14, 3: 15})
+    assert append_delivery_batches(spark, folder, join_as="9c").count() == 0
+
+
 def test_a_release_extends_the_version_that_is_listed(spark, land, observed, tmp_path):
     def release(version):
         runs = write_tables(
