@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.functions.columns import copy_separator
 from sunledger.operators.ranges import even_ranges
-from sunledger.schemas import TEXT
+from sunledger.schemas import TEXT, TIME, layout
 from sunledger.session import shuffle_partitions
 
 LEAST_ROWS_PER_TASK = 10_000
@@ -77,7 +77,17 @@ def write_csv(
 def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
     """Scan files in this library's CSV format. A wrong header or a malformed line is an error."""
     strict = {"mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**_FORMAT, **strict, **options).csv(path)
+    times = [field.name for field in schema if field.dataType == TIME]
+    kinds = {field.name: field.dataType for field in schema} | dict.fromkeys(times, TEXT)
+    scan = spark.read.schema(layout(**kinds)).options(**_FORMAT, **strict, **options).csv(path)
+    return scan.withColumns({name: _written_time(F.col(name)) for name in times})
+
+
+def _written_time(text: Column) -> Column:
+    """Read a time as ``write_csv`` writes it. A cast is much faster than the reader's patterns."""
+    time = F.when(text.endswith("+00:00"), text.substr(1, 19).try_cast("timestamp_ntz"))
+    unreadable = F.raise_error(F.concat(F.lit("malformed time: "), text))
+    return F.coalesce(time, F.when(text.isNotNull(), unreadable))
 
 
 def read_csv(

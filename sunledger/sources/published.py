@@ -39,6 +39,7 @@ _PATH = r"\A((?:model=([^/]*)/)?(?:batch_no=(-?\d+)/)?.*?\.csv(?:\.gz)?)(?:/(.*)
 _STANDARD_START = "forecast_v="
 _LATER_LABELS = r"model_name_\d|model_version_\d|start_date|end_date"
 _FILE_BUCKETS = 1 << 16
+_ROWS = layout(publication=LONG, row_id=LONG, **{field.name: field.dataType for field in DELIVERY})
 
 
 class PublicationError(RuntimeError):
@@ -167,12 +168,10 @@ def _about_these_files(parts: DataFrame) -> Column | None:
     return F.expr(f"{bucket} IN ({wanted})") if buckets else None
 
 
-def read_numbered(roots: Sequence[Location], parts: DataFrame) -> DataFrame:
-    """The rows of some parts by ``publication`` and ``line_no``, each read by its own header."""
+def _by_own_header(roots: Sequence[Location], parts: DataFrame) -> list[DataFrame]:
     spark, key = parts.sparkSession, ["publication"]
     if (wanted := _about_these_files(parts)) is None:
-        columns = {field.name: field.dataType for field in DELIVERY}
-        return empty_table(spark, layout(publication=LONG, line_no=LONG, **columns))
+        return []
 
     def lines_in(folder_no: int, root: Location) -> DataFrame:
         owners = parts.filter(F.col("folder_no") == folder_no).select("file", *key)
@@ -183,25 +182,43 @@ def read_numbered(roots: Sequence[Location], parts: DataFrame) -> DataFrame:
         return number_lines(spark.read.text(root.uri, **CSV_FILES).filter(wanted), key, identify)
 
     lines = stack(*[lines_in(*numbered) for numbered in enumerate(roots)])
-    return bind_by_header(lines, header_lines(lines), key, DELIVERY).drop("unreadable_fields")
+    return [bind_by_header(lines, header_lines(lines), key, DELIVERY).select(*key, *DELIVERY.names)]
 
 
-def read_parts(roots: Sequence[Location], parts: DataFrame) -> DataFrame:
-    """The rows of some parts by ``publication``.
+def _in_own_layout(roots: Sequence[Location], parts: DataFrame, files: dict) -> list[DataFrame]:
+    """Scan files that the library wrote, with a ``row_id`` that counts up within each.
 
-    The library's own parts share one layout and are scanned directly. One that is cut short does
-    not stop the scan, as it may belong to an unfinished publication; it shows in the checksum.
+    A file that is cut short does not stop the scan, as it may belong to an unfinished publication
+    beside these. It shows in the checksum.
     """
+    if (wanted := _about_these_files(parts)) is None:
+        return []
+
+    def rows_in(folder_no: int, root: Location) -> DataFrame:
+        scan = scan_csv(parts.sparkSession, root.uri, DELIVERY, ignoreCorruptFiles=True, **files)
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        rows = scan.filter(wanted).select(_file_key(), row_id, *DELIVERY.names)
+        owners = parts.filter(F.col("folder_no") == folder_no).select("file", "publication")
+        return lookup(rows, owners, ["file"]).drop("file")
+
+    return [rows_in(*numbered) for numbered in enumerate(roots)]
+
+
+def read_parts(roots: Sequence[Location], parts: DataFrame) -> DataFrame:
+    """The rows of some parts by ``publication``. Those of other writers go by their own header."""
     is_own = F.col("part_of").isNotNull()
-    found = [read_numbered(roots, parts.filter(~is_own)).drop("line_no")]
-    if (wanted := _about_these_files(parts.filter(is_own))) is not None:
-        for folder_no, root in enumerate(roots):
-            options = {"ignoreCorruptFiles": True, **_OWN_PARTS}
-            scan = scan_csv(parts.sparkSession, root.uri, DELIVERY, **options).filter(wanted)
-            owners = parts.filter(is_own & (F.col("folder_no") == folder_no))
-            rows = scan.select(_file_key(), *DELIVERY.names)
-            found.append(lookup(rows, owners.select("file", "publication"), ["file"]).drop("file"))
-    return stack(*found)
+    own = _in_own_layout(roots, parts.filter(is_own), _OWN_PARTS)
+    others = _by_own_header(roots, parts.filter(~is_own))
+    return stack(empty_table(parts.sparkSession, _ROWS), *own, *others).drop("row_id")
+
+
+def read_single_files(root: Location, files: DataFrame) -> DataFrame:
+    """The rows of whole gzip files that the library wrote, by ``publication`` and ``line_no``."""
+    scans = _in_own_layout([root], files, CSV_FILES)
+    rows = materialise(stack(empty_table(files.sparkSession, _ROWS), *scans))
+    firsts = rows.groupBy("publication").agg(F.min("row_id").alias("first_id"))
+    line_no = (F.col("row_id") - F.col("first_id") + 1).alias("line_no")
+    return lookup(rows, firsts, ["publication"]).select("publication", line_no, *DELIVERY.names)
 
 
 def with_checksums(files: DataFrame, sums: DataFrame) -> DataFrame:

@@ -33,12 +33,12 @@ from sunledger.sources.published import (
     PublicationError,
     Published,
     list_parts,
-    read_numbered,
     read_parts,
+    read_single_files,
     with_checksums,
 )
 from sunledger.sources.task_files import TaskFolder, task_folder
-from sunledger.workspace import materialise, pin
+from sunledger.workspace import pin
 
 ROWS_PER_PART = 1_000_000
 
@@ -210,7 +210,7 @@ def hand_over(published: Published, destination: str) -> DataFrame:
     task_files.write_large_files(_as_lines(lines.orderBy(*_line_order(), copy_separator())), folder)
 
     parts = pin(list_parts(spark, [root]).join(targets.drop("file"), _PLACE))
-    found = materialise(read_numbered([root], parts))
+    found = read_single_files(root, parts)
     _refuse_other_rows(_with_verdict(targets, parts, found))
     names = parts.select("publication", *SERIES, "published_name")
     named = lookup(found, names, ["publication"])
