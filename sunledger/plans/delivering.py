@@ -186,12 +186,25 @@ def format_quantile_delivery(
     return outputs.export("delivery", formatted, SERIES, DELIVERY_ORDER, "gzip")
 
 
+def _appended_before(alike: DataFrame, batches: DataFrame, store: GrowingDelivery) -> DataFrame:
+    """Of the batches that look like delivered ones, those whose series has no changed value."""
+    alike = pin_measured(alike)
+    if alike.isEmpty():
+        return alike
+    run = [*SERIES, CREATED]
+    again = lookup(batches, alike, alike.columns, "left_semi")
+    stored = lookup(store.read(), alike.select(*SERIES).distinct(), SERIES, "left_semi")
+    contents = lineage.row_sums(again, run).union(lineage.row_sums(stored, run)).distinct()
+    changed = contents.groupBy(*run, "row_count").count().filter(F.col("count") > 1)
+    return pin_measured(alike.join(changed, list(SERIES), "left_anti"))
+
+
 def _not_in_index(
     batches: DataFrame, offered: DataFrame, store: GrowingDelivery, outputs: Outputs
 ) -> tuple[DataFrame, DataFrame]:
     """The new batches, and their runs in the series that have delivered none of those inits."""
     delivered = lookup(store.runs(), offered.select(*SERIES).distinct(), SERIES, "left_semi")
-    repeats = pin_measured(combine.repeated_batches(offered, delivered, SERIES))
+    repeats = _appended_before(combine.repeated_batches(offered, delivered, SERIES), batches, store)
     new = lookup(offered, repeats, repeats.columns, "left_anti")
     run = [*SERIES, CREATED]
     taken = pin(lookup(delivered.select(*run), new, run).withColumnRenamed(CREATED, "init_time"))
@@ -220,9 +233,9 @@ def append_delivery_batches(
     are all batches of one model of that name, which joins versions that were published one by one.
 
     Run it again on the same output to add further batches. They are held against a stored index of
-    the delivered inits, and only their own rows are written. A batch with the number and the rows
-    per init of one that was appended before is reported and passed over. One that fills gaps gets
-    parts of its own too, and is reported because those overlap earlier ones in time.
+    the delivered inits, and only their own rows are written. A batch that was appended before is
+    reported and passed over, unless its values have changed, which refuses the series. One that
+    fills gaps gets parts of its own too, and is reported as those overlap earlier ones in time.
     """
     outputs = Outputs(spark, input_dir, output_dir)
     batches = Inputs(spark, input_dir).table("deliveries")

@@ -66,6 +66,14 @@ def test_batches_that_were_appended_before_are_passed_over(append, tmp_path):
     assert csv_rows(reports / "series_whose_parts_overlap_in_time")[1][:2] == ["1", "a"]
 
 
+def test_a_batch_that_comes_again_with_other_values_is_refused(append, tmp_path):
+    append(FIRST)
+    assert values(append([FIRST[0], delivered("a", at(120), 30, 99.0), *SECOND])) == [2, 3]
+    reports = tmp_path / "out/attempts/1/reports"
+    assert len(csv_rows(reports / "series_refused_for_delivered_inits")) == 3
+    assert csv_rows(reports / "batches_appended_before")[1:] == []
+
+
 @pytest.mark.parametrize("step", [(growing_delivery, "write_csv"), (Location, "touch")])
 def test_an_interrupted_append_does_not_count_and_can_be_repeated(
     spark, append, tmp_path, monkeypatch, step
