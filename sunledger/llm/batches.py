@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 CACHE_BYTES = 96 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _CACHE_ENTRY_OVERHEAD = 120
 _CODE_POINTS = 0x110000
@@ -40,6 +41,16 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand Python about one slice at a time, unless the session has chosen a size.
+
+    By default a batch is 10,000 texts. It is held twice outside the JVM's heap and once more by the
+    worker, although only a slice of it is worked on. A longer text still arrives whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
+
+
 def slice_bounds(values: pa.Array) -> list[slice]:
     """Cut strings or bytes into runs of about ``SLICE_BYTES``. A single value is never cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
