@@ -16,6 +16,7 @@ _MAX_REMEMBERED_SETS = 1 << 18
 _MAX_HOT_SHINGLES = 1 << 21
 # Added to a hot shingle's count, to rank it behind all others.
 _HOT_RANK = 1 << 48
+_PACKED_TYPES = {"tags": np.int64, "runs": np.int32, "codes": np.uint32}
 
 
 class HotShingles(NamedTuple):
@@ -135,19 +136,30 @@ def _postings(sets: dict[int, np.ndarray], buckets: int, hot: np.ndarray) -> pa.
     )
 
 
-def _distinct_runs(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of a bucket. Those that copies of a set posted from other tasks go as they come."""
-    tags, runs, codes = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint32)
+def _distinct_runs(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The tags, runs and codes of a bucket, without what copies of a set posted from other tasks.
+
+    A bucket is sorted once. Only if copies swell it are they dropped on the way, when it doubles.
+    """
+    parts, held, room = [], 0, 2 * _POSTINGS_PER_BUCKET
     for batch in batches:
-        tags = np.append(tags, flat_bytes(batch["tags"])[0].view(tags.dtype))
-        runs = np.append(runs, flat_bytes(batch["runs"])[0].view(runs.dtype))
-        codes = np.append(codes, flat_bytes(batch["codes"])[0].view(codes.dtype))
-        # Mixing in the first code keeps two different sets apart even if their tags collide.
-        _, first = np.unique(tags ^ codes[offsets_of(runs)[:-1]], return_index=True)
-        kept = np.zeros(len(tags), bool)
-        kept[first] = True
-        tags, runs, codes = tags[kept], runs[kept], codes[np.repeat(kept, runs)]
-    return tags, runs, codes
+        part = [flat_bytes(batch[name])[0].view(kind) for name, kind in _PACKED_TYPES.items()]
+        parts.append(part)
+        held += len(part[-1])
+        if held > room:
+            parts = [_without_copies(parts)]
+            held = len(parts[0][-1])
+            room = max(room, 2 * held)
+    return _without_copies(parts)
+
+
+def _without_copies(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    tags, runs, codes = map(np.concatenate, zip(*parts, strict=True))
+    # Mixing in the first code keeps two different sets apart even if their tags collide.
+    _, first = np.unique(tags ^ codes[offsets_of(runs)[:-1]], return_index=True)
+    kept = np.zeros(len(tags), bool)
+    kept[first] = True
+    return [tags[kept], runs[kept], codes[np.repeat(kept, runs)]]
 
 
 def _holders(tags: np.ndarray, runs: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
