@@ -4,7 +4,7 @@ Run it as ``python corpus_pipeline.py --input DIR --output DIR``.
 
 Each stage takes the documents that the one before it kept. All but the last return documents with
 the columns that they were given, extra ones included. Every stage reads whole texts, however long,
-and passes an empty table through.
+and passes an empty table through. Those that run Python limit the session's Arrow batches first.
 """
 
 import argparse
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.llm.batches import limit_batch_bytes
 from sunledger.llm.exact_dedup import drop_exact_copies
 from sunledger.llm.frames import unused_name
 from sunledger.llm.jaccard_join import drop_near_duplicates
@@ -35,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text that fits several labels stays, and a null ``lang`` is filled in. Repeated rows stay.
     """
+    limit_batch_bytes(spark)
     return keep_identified(spread(docs), train_language_model(docs))
 
 
@@ -51,6 +53,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows without words or without an id link with nothing and stay. So do repeats of a kept row.
     """
+    limit_batch_bytes(spark)
     return drop_near_duplicates(docs, width=5, percent=75)
 
 
@@ -59,6 +62,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     All rows stay, repeated ones too. Null and empty texts are unchanged.
     """
+    limit_batch_bytes(spark)
     if "n_chars" not in docs.columns:
         return redact_secrets(docs)
     before = unused_name(docs, "length_before")
@@ -73,6 +77,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A longer text is cut into pieces, a null or empty one is just the end token, and each repeat of
     a row gets a place of its own.
     """
+    limit_batch_bytes(spark)
     return packing_manifest(docs)
 
 
