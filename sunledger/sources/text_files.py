@@ -13,6 +13,7 @@ from sunledger.operators.joins import lookup, stack
 from sunledger.operators.text_tables import header_lines
 from sunledger.operators.wide import WideText
 from sunledger.schemas import LONG, TEXT, layout
+from sunledger.session import shuffle_partitions
 from sunledger.sources.csv_files import decode_keys, encode_keys
 from sunledger.sources.tables import empty_table
 from sunledger.workspace import materialise
@@ -83,11 +84,14 @@ def _write_parts(
     path: str,
     compression: str,
 ) -> None:
-    """Write one file for each ``part`` in ``headers``: its header, then its lines of ``body``."""
+    """Write one file for each ``part`` in ``headers``: its header, then its lines of ``body``.
+
+    The number of tasks is fixed. Spark would merge them by bytes, but a small file takes time too.
+    """
     (
         encode_keys(stack(headers, body), keys)
         .withColumn("part", F.format_string("%04d", "part"))
-        .repartition(*keys, "part")
+        .repartition(shuffle_partitions(body.sparkSession), *keys, "part")
         .sortWithinPartitions(*keys, "part", F.col(order).asc_nulls_first())
         .select(*keys, "part", "line_text")
         .write.partitionBy(*keys, "part")
