@@ -23,7 +23,7 @@ from sunledger.operators.forecasts import drop_empty_rows, quantiles_of
 from sunledger.operators.joins import lookup
 from sunledger.operators.text_tables import data_lines, header_lines, line_fields, pick_fields
 from sunledger.schemas import QUANTILES, SERIES
-from sunledger.session import spread
+from sunledger.session import run_together, spread
 from sunledger.workspace import pin, pin_measured
 
 _SPELLING_BITS = 20
@@ -67,10 +67,15 @@ def _forecast_columns(quantiles: Sequence[str] | None) -> Column:
     return F.filter(F.transform(line_fields(), describe), is_wanted).alias("columns")
 
 
-def _unfold(lines: DataFrame, layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each line's ``fields``, once for every entry in the ``columns`` of its file."""
+def _with_layout(lines: DataFrame, layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lines that are runs, each with the ``columns`` of its file."""
     runs = _with_init(spread(lines, *keys, "line_text")).filter(F.col("init_time").isNotNull())
-    split = lookup(runs, layouts, keys).withColumn("fields", line_fields())
+    return lookup(runs, layouts, keys)
+
+
+def _unfold(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each line's ``fields``, once for every entry in its ``columns``."""
+    split = runs.withColumn("fields", line_fields())
     return split.select(*keys, "line_no", "init_time", "fields", F.inline("columns"))
 
 
@@ -84,7 +89,8 @@ def melt_wide(
     are parsed once per file, not once per cell; copies of a file's line 0 count as one.
     """
     headers = header_lines(lines).select(*keys, "line_text").distinct()
-    return _unfold(lines, headers.select(*keys, _forecast_columns(quantiles)), keys).select(
+    layouts = headers.select(*keys, _forecast_columns(quantiles))
+    return _unfold(_with_layout(lines, layouts, keys), keys).select(
         *keys,
         "line_no",
         "column_no",
@@ -96,27 +102,35 @@ def melt_wide(
     )
 
 
-def _horizon_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per line and horizon, with all quantiles.
+def _horizon_layouts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per file its ``columns``: an entry for each horizon, with the places of all quantiles.
 
-    Where a file has a column under several headers, each further ``spelling`` gives another row.
+    Where a file has a column under several headers, each further ``spelling`` gives another entry,
+    and all entries of that horizon are ``respelt``.
     """
     columns = header_lines(lines).select(*keys, F.inline(_forecast_columns(QUANTILES)))
     in_order = Window.partitionBy(*keys, "meaning").orderBy("column_no")
+    respelt = F.count("*").over(Window.partitionBy(*keys, "horizon_mins")) > 1
+    entry = F.struct("horizon_mins", "spelling", "respelt", *QUANTILES)
     places = [
         F.min(F.when(F.col("meaning.quantile_name") == name, F.col("column_no"))).alias(name)
         for name in QUANTILES
     ]
-    layouts = (
+    return (
         columns.repartition(*keys)
         .withColumn("spelling", F.row_number().over(in_order))
         .groupBy(*keys, "meaning.horizon_mins", "spelling")
         .agg(*places)
+        .withColumn("respelt", respelt)
         .groupBy(*keys)
-        .agg(F.collect_list(F.struct("horizon_mins", "spelling", *QUANTILES)).alias("columns"))
+        .agg(F.collect_list(entry).alias("columns"))
     )
+
+
+def _horizon_rows(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per line and entry of its ``_horizon_layouts``, with all quantiles."""
     values = {name: to_number(F.get("fields", name)) for name in QUANTILES}
-    return _unfold(lines, layouts, keys).withColumns(values)
+    return _unfold(runs, keys).withColumns(values)
 
 
 def _first_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,8 +140,26 @@ def _first_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def wide_to_forecasts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each file's forecasts that have a value. Of repeated cells the first with one counts."""
-    return drop_empty_rows(_first_values(_horizon_rows(lines, keys), keys))
+    """Each file's forecasts that have a value. Of repeated cells the first with one counts.
+
+    Cells are shuffled only where they can repeat: in an init that stands on several lines, and at a
+    horizon that a file spells in several ways.
+    """
+    run = [*keys, "init_time"]
+    inits = _with_init(lines).groupBy(*run).agg((F.count("*") > 1).alias("repeated"))
+    layouts, repeated = run_together(
+        lines.sparkSession,
+        lambda: pin_measured(_horizon_layouts(lines, keys)),
+        lambda: pin_measured(inits.filter("repeated")),
+    )
+    runs = lookup(_with_layout(lines, layouts, keys), repeated, run, "left")
+    rows = _horizon_rows(runs, [*keys, "repeated"])
+    has_rivals = F.col("repeated").isNotNull() | F.col("respelt")
+    settled = _first_values(rows.filter(has_rivals), keys)
+    # A generator keeps later filters above the parsing of the values, which they would repeat.
+    values = F.inline(F.array(F.struct(*QUANTILES)))
+    unrivalled = rows.filter(~has_rivals).select(*run, "horizon_mins", values)
+    return drop_empty_rows(unrivalled.unionByName(settled))
 
 
 def wide_to_runs(lines: DataFrame) -> DataFrame:
@@ -137,7 +169,8 @@ def wide_to_runs(lines: DataFrame) -> DataFrame:
     one init have a fixed order even if they stand on the same line.
     """
     run_id = F.shiftleft("line_no", 32) + F.crc32(F.col("model").cast("binary"))
-    runs = _first_values(_horizon_rows(lines, SERIES), [*SERIES, "line_no"])
+    rows = _horizon_rows(_with_layout(lines, _horizon_layouts(lines, SERIES), SERIES), SERIES)
+    runs = _first_values(rows, [*SERIES, "line_no"])
     return runs.withColumn("run_id", run_id).drop("line_no")
 
 
@@ -197,22 +230,22 @@ def pivot_to_wide(
         return F.transform("horizons", name)
 
     def texts(quantile: str) -> Column:
-        def text(horizon: Column, place: Column) -> Column:
-            value = F.get("cells", place)[quantile].cast("string")
-            return F.when(horizon[quantile], F.coalesce(value, F.lit("")))
+        def text(horizon: Column, cell: Column) -> Column:
+            return F.when(horizon[quantile], F.coalesce(cell[quantile].cast("string"), F.lit("")))
 
-        return F.zip_with("horizons", "places", text)
+        return F.zip_with("horizons", "cells", text)
 
-    def place(horizon: Column) -> Column:
-        return F.array_position("present", horizon["horizon_mins"]).cast("int") - 1
+    def empty_cell(horizon_mins: Column) -> Column:
+        return F.struct(horizon_mins.alias("horizon_mins"), *map(F.lit(None).alias, quantiles))
 
     header = F.concat_ws(",", F.lit(INIT_HEADER), *map(names, quantiles)).alias("line_text")
     line = F.concat_ws(",", utc_text("init_time"), *map(texts, quantiles)).alias("line_text")
     cells = F.collect_list(F.struct("horizon_mins", *quantiles))
-    runs = forecasts.groupBy(*keys, "init_time").agg(
-        cells.alias("cells"), cells["horizon_mins"].alias("present")
-    )
-    placed = lookup(runs, layouts, keys).withColumn("places", F.transform("horizons", place))
+    runs = forecasts.groupBy(*keys, "init_time").agg(cells.alias("cells"))
+    # With an empty cell for each horizon that it lacks, a sorted run lines up with its layout.
+    absent = F.transform(F.array_except("horizons.horizon_mins", "cells.horizon_mins"), empty_cell)
+    in_order = F.sort_array(F.concat("cells", absent))
+    placed = lookup(runs, layouts, keys).withColumn("cells", in_order)
     return WideText(layouts.select(*keys, header, "years"), placed.select(*keys, "init_time", line))
 
 
