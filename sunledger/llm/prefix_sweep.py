@@ -10,7 +10,7 @@ copied to every block that it touches, and equal keys are spread over blocks by
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.frames import once
@@ -26,16 +26,25 @@ _PLACING_BYTES = 128
 _AFTER_BYTES, _AFTER_DIGITS = b"\xff", "G"
 
 
-def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+def sample_share(spark: SparkSession, rows: int) -> float:
+    """The share of so many points and prefixes that is enough to cut them into blocks."""
+    blocks = min(_MAX_BLOCKS, _BLOCKS_PER_TASK * shuffle_partitions(spark))
+    return min(1.0, blocks * _SAMPLES_PER_BLOCK / max(1, rows))
+
+
+def enclosing_prefixes(
+    points: DataFrame, prefixes: DataFrame, sample: DataFrame, share: float
+) -> DataFrame:
     """``point, stack`` per point: the entries of all prefixes of its key, shortest first.
 
     ``points`` has ``key, point`` and ``prefixes`` has ``key, entry`` with distinct keys. Keys are
-    valid, non-null strings. Both tables are read several times, so they should be cheap to scan.
+    valid, non-null strings. The points are read once and the prefixes several times. ``sample``
+    holds about a ``sample_share`` of the points, and only decides where the blocks begin.
     """
     key = F.col("key").cast("binary")
     place = F.hex(F.substring(key, 1, _PLACING_BYTES))
     salted_place = F.concat(place, F.hex(F.xxhash64("point")))
-    fences = _fences(points.select(salted_place).union(prefixes.select(place)))
+    fences = _fences(sample.select(salted_place).union(prefixes.sample(share, 0).select(place)))
 
     last_place = F.concat(place, F.lit(_AFTER_DIGITS))
     touched = F.sequence(_block(place, fences), _block(last_place, fences))
@@ -63,9 +72,7 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _fences(places: DataFrame) -> list[str]:
     """The places at which blocks begin, from a sample of bounded size. Any choice is correct."""
-    blocks = min(_MAX_BLOCKS, _BLOCKS_PER_TASK * shuffle_partitions(places.sparkSession))
-    share = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(1, places.count()))
-    sample = sorted(row[0] for row in places.sample(share, seed=0).collect())
+    sample = sorted(row[0] for row in places.collect())
     return sample[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
 
 

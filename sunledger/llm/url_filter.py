@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.frames import clean_text
-from sunledger.llm.prefix_sweep import enclosing_prefixes
-from sunledger.workspace import materialise
+from sunledger.llm.prefix_sweep import enclosing_prefixes, sample_share
+from sunledger.workspace import fresh_folder, materialise
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -47,29 +47,43 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    by_host = enclosing_prefixes(
-        addresses.select(_host_key("host").alias("key"), F.struct("*").alias("point")),
-        rules.select(F.col("host_key").alias("key"), F.col("host_key").alias("entry")).distinct(),
-    )
-    # The serial number tells repeated rows apart. Storing it keeps it the same on every read.
-    by_host = materialise(
-        by_host.select("point.*", "stack", F.monotonically_increasing_id().alias("serial"))
-    )
+    share = sample_share(pages.sparkSession, pages.count() + rules.count())
+    by_host = _sweep_hosts(addresses, rules, share)
+    unruled = by_host.filter("kind = 'unruled'")
 
-    under_rules = by_host.withColumn("host_key", F.explode("stack"))
-    page = F.struct("serial", *addresses.columns)
+    page = F.struct("serial", *addresses.columns).alias("point")
+    under_rules = by_host.filter("kind != 'unruled'").withColumn("host_key", F.explode("stack"))
     rank = F.struct(F.length("rule"), F.length("host_key"), "rule", "verdict")
     by_path = enclosing_prefixes(
-        under_rules.select(_path_key(), page.alias("point")),
+        under_rules.select(_path_key(), page),
         rules.select(_path_key(), rank.alias("entry")),
+        under_rules.filter("kind = 'sampled'").select(_path_key(), page),
+        share,
     )
     best = by_path.groupBy("point").agg(F.max(F.array_max("stack")).alias("best"))
     ruled = best.select("point.*", "best.rule", "best.verdict")
-    judged = ruled.unionByName(by_host.filter(F.size("stack") == 0), allowMissingColumns=True)
+    judged = ruled.unionByName(unruled, allowMissingColumns=True)
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
     return judged.select(*addresses.columns, "rule", verdict)
 
 
+def _sweep_hosts(addresses: DataFrame, rules: DataFrame, share: float) -> DataFrame:
+    """Store each address with the ``stack`` of ruled hosts above it, in a folder per ``kind``.
+
+    It is ``unruled``, ``ruled``, or ruled and ``sampled``. Later steps open only their own kinds.
+    """
+    points = addresses.select(_host_key("host").alias("key"), F.struct("*").alias("point"))
+    hosts = rules.select(F.col("host_key").alias("key"), F.col("host_key").alias("entry"))
+    swept = enclosing_prefixes(points, hosts.distinct(), points.sample(share, 0), share)
+    kind = F.when(F.size("stack") == 0, "unruled").when(F.rand(0) < share, "sampled")
+    # The serial number tells repeated rows apart. Storing it keeps it the same on every read.
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = swept.select("point.*", "stack", serial, kind.otherwise("ruled").alias("kind"))
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder, partitionBy="kind")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     host, path = _ascii_lower(clean_text("host")).alias("host"), clean_text("path").alias("path")
     decided = rules.filter(F.col("verdict").isNotNull())
