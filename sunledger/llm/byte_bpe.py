@@ -8,6 +8,7 @@ import base64
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
@@ -111,14 +112,29 @@ class PairMerger:
         return np.array([ranks[piece[start:end]] for start, end in ends.items()], _ID).tobytes()
 
 
+def _joined(windows: Iterator[pa.Array], texts: int, widths: np.ndarray) -> pa.Array:
+    """``token_ids`` and ``token_ends`` of some texts, from the ids that each has in each window."""
+    ids, ends = bytearray(), bytearray()
+    first_tokens, covered = np.zeros(texts + 1, np.int64), np.zeros(texts, np.int64)
+    for packed, offsets in map(flat_bytes, windows):
+        firsts, reached = offsets // _ID.itemsize, offsets_of(widths[packed.view(_ID)])
+        shifts = np.repeat(covered - reached[firsts[:-1]], np.diff(firsts))
+        ids += packed.data
+        ends += (reached[1:] + shifts).astype(_ID).data
+        first_tokens += firsts
+        covered += np.diff(reached[firsts])
+    columns = [cut_bytes(np.frombuffer(column, _ID), first_tokens) for column in (ids, ends)]
+    return pa.StructArray.from_arrays(columns, ["token_ids", "token_ends"])
+
+
 def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``token_ids`` for the whole ``text``, and ``token_ends``, packed alike.
 
     ``token_ends`` holds the byte offset in the text at which each token ends, so any run of tokens
     can be traced to its source. There are no special tokens. A null or empty text has no tokens,
     invalid UTF-8 is read as U+FFFD, and repeated rows get equal ids. Columns that already have
-    these names are replaced, and an empty table stays empty. A very long text is encoded whole,
-    in about twenty times its size of memory.
+    these names are replaced, and an empty table stays empty. A very long text is encoded whole but
+    scanned in windows, so it takes little more memory than itself and its result.
     """
     pretokeniser, merger = Pretokeniser(), PairMerger(ranks)
     widths = np.array([len(token or b"") for token in _tokens_by_id(ranks)])
@@ -126,13 +142,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
     def encode(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = WordCache(merger.encode)
         for texts in slices:
-            token_ids = cache.translate(*pretokeniser.slices(texts))
-            packed, offsets = flat_bytes(token_ids)
-            first_tokens = offsets // _ID.itemsize
-            reached = offsets_of(widths[packed.view(_ID)])
-            ends = reached[1:] - np.repeat(reached[first_tokens[:-1]], np.diff(first_tokens))
-            token_ends = cut_bytes(ends.astype(_ID), first_tokens)
-            yield pa.StructArray.from_arrays([token_ids, token_ends], ["token_ids", "token_ends"])
+            yield _joined(starmap(cache.translate, pretokeniser.windows(texts)), len(texts), widths)
 
     result = "token_ids binary, token_ends binary"
     return with_fields(docs, map_slices(encode, clean_text("text"), result))

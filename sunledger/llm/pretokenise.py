@@ -9,6 +9,7 @@ is a function from state to state. Composing functions is associative, so a pref
 state at every position of a batch in a logarithmic number of array operations.
 """
 
+from collections.abc import Iterator
 from enum import IntEnum
 
 import numpy as np
@@ -66,6 +67,9 @@ _OPENS = {
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Arrow counts these separators as space; Unicode's White_Space property does not.
 _INFORMATION_SEPARATORS = slice(0x1C, 0x20)
+_WINDOW_BYTES = 1 << 20
+# The pattern looks at most two characters past a match, so a cut can change only so many slices.
+_UNSURE_SLICES = 2
 
 
 def _step(state: State, kind: Kind) -> tuple[State, bool]:
@@ -121,6 +125,27 @@ class Pretokeniser:
         offsets = character_bytes[np.append(starts, True)]
         return cut_bytes(data, offsets), np.searchsorted(offsets, text_bytes)
 
+    def windows(
+        self, texts: pa.Array, size: int = _WINDOW_BYTES
+    ) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Like ``slices``, for about ``size`` bytes at a time. A text may span several windows.
+
+        The pattern never looks back, so each window begins at the first slice that the one before
+        was unsure of. A window grows only for a slice that is longer than it.
+        """
+        data, text_bytes = flat_bytes(texts)
+        start, reach = 0, size
+        while start < len(data):
+            end = min(start + reach, len(data))
+            end += character_offsets(data[end : end + 4])[0]
+            slices, firsts = self.slices(cut_bytes(data, text_bytes.clip(start, end)))
+            sure = len(slices) if end == len(data) else len(slices) - _UNSURE_SLICES
+            if sure > 0:
+                yield slices[:sure], np.minimum(firsts, sure)
+                start, reach = start + slices[:sure].total_values_length, size
+            else:
+                reach *= 2
+
     def _classify(self, codes: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
         """The classes of all characters, with ``END_OF_TEXT`` inserted after each text."""
         kinds = np.insert(self._kinds[codes], text_ends, Kind.END_OF_TEXT)

@@ -1,5 +1,6 @@
 """Byte-level BPE against the split pattern and the tiktoken library."""
 
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -49,6 +50,29 @@ def test_slices_are_the_matches_of_the_pattern(pretokeniser, texts):
     assert found == [regex.findall(brute_force.SPLIT_PATTERN, text) for text in texts]
 
 
+@settings(max_examples=600, deadline=None)
+@given(st.lists(TRICKY_TEXT | st.text("'relv ", max_size=25), max_size=5), st.integers(1, 12))
+def test_windows_of_any_size_give_the_same_slices(pretokeniser, texts, size):
+    found = [[] for _ in texts]
+    for slices, offsets in pretokeniser.windows(pa.array(["skipped", *texts])[1:], size):
+        for own, (start, end) in zip(found, pairwise(offsets), strict=True):
+            own += slices[start:end].cast(pa.string()).to_pylist()
+    assert found == [regex.findall(brute_force.SPLIT_PATTERN, text) for text in texts]
+
+
+def test_the_memory_of_a_scan_does_not_grow_with_the_text(pretokeniser):
+    def peak(repeats: int) -> int:
+        text = pa.array(["many wörds " * repeats])
+        tracemalloc.start()
+        try:
+            assert sum(len(slices) for slices, _ in pretokeniser.windows(text)) == 2 * repeats + 1
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(1_500_000) < 1.1 * peak(300_000)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text() | st.text("aehnt", max_size=120) | TRICKY_TEXT, min_size=1, max_size=5))
 def test_ids_are_those_of_the_library(encode, texts):
@@ -79,6 +103,11 @@ def test_the_round_trip_and_the_offsets_on_odd_rows(spark, ranks):
     assert decode_tokens(encode_texts(documents(spark, []), ranks), ranks).collect() == []
 
 
+def test_a_table_of_only_null_and_empty_texts_has_no_tokens(spark, ranks):
+    found = encode_texts(documents(spark, [None, ""]), ranks)
+    assert rows_of(found, "token_ids", "token_ends") == [(b"", b"")] * 2
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark, ranks):
     assert decode_tokens(frame(spark, "token_ids binary", [(None,)]), ranks).first().decoded == b""
     unknown = frame(spark, "token_ids binary", [(brute_force.packed([1]),)])
