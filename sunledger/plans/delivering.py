@@ -266,8 +266,9 @@ def publish_versioned_deliveries(
     """Publish each delivery under the name that carries its version, models and date range.
 
     Returns the names with the rows read back under each. Series that cannot be named are reported.
-    Running it again on the same output completes what was interrupted and leaves one copy. With
-    ``every_batch``, a delivery is published as it stood after each of its batches, side by side.
+    Running it again on the same output completes what was interrupted, restores parts that were
+    lost or damaged, and leaves one copy. With ``every_batch``, a delivery is published as it stood
+    after each of its batches, side by side.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     deliveries, keys = inputs.table("deliveries"), SERIES

@@ -2,8 +2,8 @@
 
 A folder may hold what ``publish_versioned`` wrote, or CSV files from elsewhere, directly or in a
 numbered folder per backtest. A *publication* is one name in one place: a file, or a folder of
-parts. The library's own parts carry the publication's checksum in their names, and count only once
-a marker with that checksum lies beside them.
+parts. The library's own parts carry the publication's checksum and its rows per part in their
+names, and count only once a marker with that checksum lies beside them.
 """
 
 import logging
@@ -27,11 +27,11 @@ from sunledger.workspace import materialise, pin
 log = logging.getLogger(__name__)
 
 # Readers of CSV pass over a marker, as it is empty and hidden. The "=" keeps it in Spark's listing.
-PART_NAME = "part-%06d-%s.csv.gz"
+PART_NAME = "part-%06d-%s-%d.csv.gz"
 MARKER_NAME = "_complete=%s"
 
-_OWN_PART = r"\Apart-\d{6}-([0-9a-f]{16})\.csv\.gz\z"
-_OWN_PARTS = {**CSV_FILES, "pathGlobFilter": f"part-{'?' * 6}-{'?' * 16}.csv.gz"}
+_OWN_PART = r"\Apart-\d{6}-([0-9a-f]{16})(?:-([1-9]\d*))?\.csv\.gz\z"
+_OWN_PARTS = {**CSV_FILES, "pathGlobFilter": f"part-{'?' * 6}-{'?' * 16}*.csv.gz"}
 _MARKER = r"\A_complete=([0-9a-f]{16})\z"
 _PARTS_AND_MARKERS = {**CSV_FILES, "pathGlobFilter": "{*.csv,*.csv.gz,_complete=*}"}
 # Below a backtest: the path of a publication, its model and batch, and the name of a part in it.
@@ -80,7 +80,8 @@ def list_parts(spark: SparkSession, roots: Sequence[Location]) -> DataFrame:
 
     Each has the id of its ``publication``, and that one's ``folder_no``, ``backtest_id`` and
     ``file_name`` below the backtest. The library's own parts say which checksum they are
-    ``part_of``. A marker has no ``file``, and says which checksum it has ``marked``.
+    ``part_of``, and the ``part_rows`` that it was cut by. A marker has no ``file``, and says which
+    checksum it has ``marked``.
     """
 
     def listing(folder_no: int, root: Location) -> DataFrame:
@@ -100,6 +101,7 @@ def list_parts(spark: SparkSession, roots: Sequence[Location]) -> DataFrame:
         file_name.alias("file_name"),
         "file",
         _group(part, _OWN_PART).alias("part_of"),
+        _group(part, _OWN_PART, 2).try_cast("long").alias("part_rows"),
         _group(part, _MARKER).alias("marked"),
     )
     return pin(parts.filter(F.col("file_name").isNotNull()))

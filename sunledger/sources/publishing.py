@@ -4,6 +4,7 @@ Publishing renames nothing. Tasks write the parts under the final name; they are
 against the delivery; and only then do tasks add the markers that make the publications count.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,8 @@ from sunledger.sources.published import (
 from sunledger.sources.task_files import TaskFolder, task_folder
 from sunledger.workspace import pin
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_PART = 1_000_000
 
 _PLACE = [*BACKTEST, "file_name"]
@@ -102,22 +105,43 @@ def _catalogue(runs: DataFrame, releases: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def _still_to_write(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The names under which there is nothing, or only unmarked parts of the very same rows."""
-    is_begun_here = F.col("part_of").eqNullSafe(F.col("checksum"))
-    taken = stored.join(wanted.select(*_PLACE, "checksum"), _PLACE).filter(~is_begun_here)
-    return wanted.join(taken.select(*_PLACE), _PLACE, "left_anti")
+def _own_names(wanted: DataFrame, stored: DataFrame, rows_per_part: int) -> DataFrame:
+    """The names under which there is nothing, or only what the very same rows were published as.
+
+    Each says whether it is ``finished``. One that has parts already keeps their ``part_rows``, so
+    that writing it again gives the same files.
+    """
+    is_own = F.coalesce("part_of", "marked").eqNullSafe(F.col("checksum"))
+    return (
+        wanted.join(stored, _PLACE, "left")
+        .groupBy(*wanted.columns)
+        .agg(
+            F.bool_and(F.col("publication").isNull() | is_own).alias("is_own"),
+            (F.count("marked") > 0).alias("finished"),
+            F.coalesce(F.max("part_rows"), F.lit(rows_per_part)).alias("part_rows"),
+        )
+        .filter("is_own")
+    )
 
 
 def _write_parts(
-    rows: DataFrame, pending: DataFrame, keys: Sequence[str], size: int, folder: TaskFolder
+    deliveries: DataFrame,
+    runs: DataFrame,
+    names: DataFrame,
+    keys: Sequence[str],
+    folder: TaskFolder,
 ) -> None:
-    numbers = F.explode(F.sequence(F.lit(0), F.expr(f"int((row_count - 1) div {size})")))
+    """Write the parts of some ``_own_names``. Those that are there and right are not touched."""
     part = F.xxhash64(*keys, "range_no").alias("file")
-    path = _path(F.format_string(PART_NAME, "range_no", "checksum"))
-    headers = pending.withColumn("range_no", numbers).select(part, path)
-    lines = stack(headers, rows.select(part, *DELIVERY_COLUMNS)).repartition("file")
-    task_files.write_small_files(_as_lines(lines.sortWithinPartitions(_line_order())), folder)
+    path = _path(F.format_string(PART_NAME, "range_no", "checksum", "part_rows"))
+    numbers = F.explode(F.sequence(F.lit(0), F.expr("int((row_count - 1) div part_rows)")))
+    for (size,) in names.select("part_rows").distinct().collect():
+        alike = names.filter(F.col("part_rows") == size)
+        counts = lookup(runs, alike.select(*keys), keys, "left_semi")
+        rows = series_ranges(deliveries, counts, keys, DELIVERY_ORDER, size)
+        headers = alike.withColumn("range_no", numbers).select(part, path)
+        lines = stack(headers, rows.select(part, *DELIVERY_COLUMNS)).repartition("file")
+        task_files.write_small_files(_as_lines(lines.sortWithinPartitions(_line_order())), folder)
 
 
 def _with_verdict(expected: DataFrame, parts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -128,6 +152,11 @@ def _with_verdict(expected: DataFrame, parts: DataFrame, rows: DataFrame) -> Dat
     return pin(expected.join(found, [*_PLACE, "checksum"], "left").fillna(False, "intact"))
 
 
+def _read_back(wanted: DataFrame, root: Location) -> DataFrame:
+    parts = pin(list_parts(wanted.sparkSession, [root]).join(wanted, _PLACE, "left_semi"))
+    return _with_verdict(wanted.drop("row_count"), parts, read_parts([root], parts))
+
+
 def _refuse_other_rows(verdicts: DataFrame) -> None:
     if wrong := verdicts.filter(~F.col("intact")).first():
         raise PublicationError(
@@ -146,10 +175,13 @@ def publish_versioned(
 
     ``keys`` may end in ``batch_no``. Returns the published series with the ``row_count`` that was
     read back, and those that cannot be named with a ``reason``. An interrupted publication is
-    invisible to the library's readers, and publishing again completes it. A finished one is never
-    written again. If the files under a name differ from the delivery, the other series go ahead
-    and then it is a ``PublicationError``: changed forecasts need a new version.
+    invisible to the library's readers, and publishing again completes it in parts of the size that
+    it was begun with. Of a finished one, only parts that have since been lost or damaged are
+    written again. If a name was published with other rows, the other series go ahead and then it
+    is a ``PublicationError``: changed forecasts need a new version.
     """
+    if rows_per_part < 1:
+        raise ValueError("rows_per_part must be at least 1")
     spark = deliveries.sparkSession
     root = Location(spark, path)
     root.make_folder()
@@ -158,13 +190,18 @@ def publish_versioned(
     catalogue = pin(_catalogue(runs, releases, keys))
     wanted = catalogue.filter(F.col("reason").isNull())
 
-    pending = pin(_still_to_write(wanted, list_parts(spark, [root])))
-    counts = lookup(runs, pending.select(*keys), keys, "left_semi")
-    in_parts = series_ranges(deliveries, counts, keys, DELIVERY_ORDER, rows_per_part)
-    _write_parts(in_parts, pending, keys, rows_per_part, folder)
-
-    parts = pin(list_parts(spark, [root]).join(wanted, _PLACE, "left_semi"))
-    verdicts = _with_verdict(wanted.drop("row_count"), parts, read_parts([root], parts))
+    own = pin(_own_names(wanted, list_parts(spark, [root]), rows_per_part))
+    pending = own.filter(~F.col("finished"))
+    _write_parts(deliveries, runs, pending, keys, folder)
+
+    verdicts = _read_back(wanted, root)
+    if not (faulty := verdicts.filter(~F.col("intact"))).isEmpty():
+        damaged = pin(own.filter("finished").join(faulty, _PLACE, "left_semi"))
+        if example := damaged.first():
+            log.warning("restoring lost or damaged parts, such as of %s", example.published_name)
+            _write_parts(deliveries, runs, damaged, keys, folder)
+            mended = _read_back(damaged.select(*wanted.columns), root)
+            verdicts = pin(stack(verdicts.join(damaged, _PLACE, "left_anti"), mended))
     sound = verdicts.filter("intact").join(pending, _PLACE, "left_semi")
     task_files.write_markers(sound.select(_path(F.format_string(MARKER_NAME, "checksum"))), folder)
     _refuse_other_rows(verdicts)

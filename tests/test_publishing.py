@@ -99,6 +99,38 @@ def test_a_publication_that_has_lost_a_part_is_an_error(spark, publish, tmp_path
         values_in(spark, tmp_path / "copy")
 
 
+def test_publishing_again_restores_only_the_bad_parts_in_their_own_size(spark, publish, tmp_path):
+    publish(ROWS, tmp_path / "out", rows_per_part=4)
+    leave_out = shutil.ignore_patterns("part-000002*")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=leave_out)
+    whole, damaged = (tmp_path / name / "published" / FILE for name in ("out", "copy"))
+    sound, cut = sorted(damaged.glob("part-*"))
+    cut.write_bytes(cut.read_bytes()[:40])
+    before = written_files(damaged)
+
+    with pytest.raises(PublicationError, match="other rows"):
+        publish(ROWS[:-1], tmp_path / "copy")
+    assert written_files(damaged) == before
+
+    assert publish(ROWS, tmp_path / "copy", rows_per_part=5) == [(12,)]
+    assert written_files(damaged).keys() == written_files(whole).keys()
+    assert all(part.read_bytes() == (damaged / part.name).read_bytes() for part in whole.iterdir())
+    assert written_files(damaged)[sound.name] == before[sound.name]
+
+
+def test_an_interrupted_publication_is_completed_whatever_size_is_asked_for(
+    publish, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(task_files, "write_markers", fail)
+        publish(ROWS, tmp_path / "out", rows_per_part=4)
+    second_backtest = [(2, *row[1:]) for row in ROWS]
+    assert publish(ROWS + second_backtest, tmp_path / "out", rows_per_part=6) == [(12,), (12,)]
+    folders = [tmp_path / "out/published" / FILE.replace("1", backtest, 1) for backtest in "12"]
+    sizes = [[len(pd.read_csv(part)) for part in folder.glob("part-*")] for folder in folders]
+    assert sizes == [[4, 4, 4], [6, 6]]
+
+
 def test_parts_from_another_writer_need_no_marker_and_are_not_doubled(spark, publish, tmp_path):
     parts = tmp_path / "out/published" / FILE
     parts.mkdir(parents=True)
