@@ -123,6 +123,12 @@ def pair_summary(pairs: DataFrame, compared: DataFrame) -> DataFrame:
 
 
 def superseded(summary: DataFrame) -> DataFrame:
-    """Of a ``pair_summary``, each ``publication`` that another holds; of equals, the first."""
+    """Of a ``pair_summary``, each ``publication`` that another holds, with every final ``holder``.
+
+    Of equal publications the last holds the others. A holder that is itself held is not listed;
+    holding is transitive, so the one at the end of its line is.
+    """
     held = F.when(F.col("a_within_b"), F.col("a")).when(F.col("b_within_a"), F.col("b"))
-    return summary.select(held.alias("publication")).dropna().distinct()
+    holder = F.when(F.col("a_within_b"), F.col("b")).otherwise(F.col("a"))
+    links = pin(summary.select(held.alias("publication"), holder.alias("holder")).dropna())
+    return links.join(links.select("publication").toDF("holder"), "holder", "left_anti")

@@ -16,7 +16,7 @@ from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, CREATED, END, NATIONAL_GSP_ID, SERIES
 from sunledger.sources.published import read_published
-from sunledger.sources.versions import each_on_its_own
+from sunledger.sources.versions import each_on_its_own, left_out, trace_lineage
 from sunledger.workspace import materialise, pin, pin_measured
 
 
@@ -68,11 +68,13 @@ def compare_published_releases(
     horizons, in which every horizon weighs the same. The error by horizon is reported.
 
     Several versions of one model are scored apart, as ``<model>@<version>``. A file is left out
-    only if another of the same model and version holds every one of its rows.
+    only if another of the same model and version holds every one of its rows. Such files are
+    reported with their holder, as are unfinished ones and a ``.csv`` beside its ``.csv.gz``.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
     published = read_published(spark, inputs.published_folders(or_any=bool(names)), names)
-    files = each_on_its_own(published)
+    traced = trace_lineage(published)
+    files = each_on_its_own(traced)
     series = pin_measured(files.select("publication", *SERIES))
     deliveries = lookup(published.rows, series, ["publication"])
 
@@ -83,7 +85,7 @@ def compare_published_releases(
     shared = combine.restrict_common_inits(deliveries, common, BACKTEST)
     errors = scoring.forecast_errors(scoring.join_actuals(shared, inputs.national_actuals()))
     by_horizon = pin(scoring.error_by_horizon(errors, SERIES))
-    outputs.reports(error_by_horizon=by_horizon)
+    outputs.reports(error_by_horizon=by_horizon, files_left_out=left_out(published, traced))
 
     columns = [
         F.when(F.col("band") == band, F.col(score)).alias(f"{score}_{band.replace('-', '_')}")

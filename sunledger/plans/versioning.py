@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.times import date_of
 from sunledger.operators import lineage, scoring
-from sunledger.operators.joins import lookup, side_by_side
+from sunledger.operators.joins import lookup, side_by_side, stack
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import Outputs
 from sunledger.schemas import BACKTEST, CREATED, SERIES
 from sunledger.sources.published import read_published
 from sunledger.sources.publishing import hand_over
-from sunledger.sources.versions import numbered_versions
+from sunledger.sources.versions import numbered_versions, trace_lineage, with_states
 from sunledger.workspace import pin, pin_measured
 
 _BAND = "0-36"
@@ -81,6 +82,48 @@ def diff_release_versions(
     return side_by_side(named, *summaries, keys=lineage.PAIR).drop(*lineage.PAIR)
 
 
+def audit_publications(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """List all that lies in some published folders, and say which files can be relied on.
+
+    Returns a row per publication, with its folder counted from 0 and one of these states:
+
+    - ``current``: no other file of its model and version shares a run with it.
+    - ``superseded``: the file in ``held_by`` has every one of its rows, so it can be archived.
+    - ``conflicting``: it shares runs with a file of its version, and neither holds the other.
+    - ``damaged``: its rows no longer give its checksum. Publishing it again restores it.
+    - ``unfinished``: it was begun and has no marker. Publishing it again completes it.
+    - ``stale``: a ``.csv`` beside the ``.csv.gz`` of the same name.
+
+    The first three also have their rows and inits, and whether the dates in the name are those of
+    the first and last run. A damaged file supersedes nothing. Files from other writers have no
+    checksum, so only their dates are checked. Whatever needs attention is reported, and nothing is
+    changed. ``names`` picks files and gives them short model names.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, input_dir, output_dir)
+    roots = inputs.published_folders(or_any=bool(names))
+    published = read_published(spark, roots, names, pass_over_damaged=True)
+    every_file = stack(published.runs, published.files.select("publication"))
+    contents = every_file.groupBy("publication").agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.count(CREATED).alias("inits"),
+        F.array(F.min(date_of(CREATED)), F.max(date_of(CREATED))).alias("dates"),
+    )
+    files = with_states(published, trace_lineage(published)).join(contents, "publication", "left")
+    dates_agree = (F.col("dates") == F.array("start_date", "end_date")).alias("dates_agree")
+    place = [*SERIES, "folder_no", "batch_no", F.col("stem").alias("name")]
+    audit = files.select(*place, "state", "held_by", "row_count", "inits", dates_agree)
+    stored = outputs.table("publications", audit)
+    is_faulty = ~F.col("state").isin("current", "superseded") | ~F.col("dates_agree")
+    outputs.findings("publications_that_need_attention", stored.filter(is_faulty))
+    return stored
+
+
 def hand_over_deliveries(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from sunledger.sources.csv_files import scan_csv
 from sunledger.sources.landed import CSV_ENDING, CSV_FILES, with_backtest
 from sunledger.sources.tables import empty_table
 from sunledger.sources.text_files import number_lines
-from sunledger.workspace import materialise, pin
+from sunledger.workspace import materialise, pin, pin_measured
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +47,15 @@ class PublicationError(RuntimeError):
 
 
 class Published(NamedTuple):
-    """Publications as listed, their rows, and the ``lineage.row_sums`` of each of their runs."""
+    """Publications as listed, their rows, and the ``lineage.row_sums`` of each of their runs.
+
+    ``passed_over`` lists those that do not count, with the reason as their ``state``.
+    """
 
     files: DataFrame
     rows: DataFrame
     runs: DataFrame
+    passed_over: DataFrame
 
 
 def holds_publications(folder: Location) -> bool:
@@ -107,42 +111,43 @@ def list_parts(spark: SparkSession, roots: Sequence[Location]) -> DataFrame:
     return pin(parts.filter(F.col("file_name").isNotNull()))
 
 
-def _finished(parts: DataFrame) -> DataFrame:
-    """A row per publication, without those that were begun and have no marker."""
+def _places(parts: DataFrame) -> DataFrame:
+    """A row per publication. One that does not count has a ``state``."""
     places = parts.groupBy("publication", "folder_no", *BACKTEST, "file_name").agg(
         F.max("marked").alias("marked"), F.count("part_of").alias("own_parts")
     )
     unfinished = (F.col("own_parts") > 0) & F.col("marked").isNull()
     if begun := places.filter(unfinished).first():
         log.warning("passing over unfinished publications, such as %s", begun.file_name)
-    return places.filter(~unfinished).drop("own_parts")
+    name = F.col("file_name")
+    twins = Window.partitionBy(*BACKTEST, F.regexp_replace(name, CSV_ENDING, ""))
+    stale = name < F.max(F.when(~unfinished, name)).over(twins)
+    state = F.when(unfinished, "unfinished").when(stale, "stale")
+    return places.withColumn("state", state).drop("own_parts")
 
 
 def _under_short_names(files: DataFrame, names: Mapping[str, str]) -> DataFrame:
     stems = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
     wanted = files.sparkSession.range(1).select(F.explode(stems).alias("model", "stem"))
     wanted = wanted.withColumn("stem", F.regexp_replace("stem", CSV_ENDING, ""))
-    if absent := wanted.join(files, "stem", "left_anti").first():
+    if absent := wanted.join(files.filter(F.isnull("state")), "stem", "left_anti").first():
         raise FileNotFoundError(f"there is neither {absent.stem}.csv.gz nor {absent.stem}.csv")
     return files.drop("model").join(wanted, "stem")
 
 
 def list_publications(parts: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
-    """The finished publications among some parts, with what their folders and names say of them.
+    """The publications among some parts, with what their folders and names say of them.
 
     ``names`` picks files of any name and gives them short model names; an absent one is a
     ``FileNotFoundError``. Otherwise all with a standard name are taken, under the model of their
-    folder or else that name. A ``.csv`` is passed over where its name also exists as ``.csv.gz``.
+    folder or else that name. The ``state`` is null for those that count. It is ``unfinished``
+    without a marker, and ``stale`` for a ``.csv`` whose name also exists as ``.csv.gz``.
     """
     name = F.col("file_name")
     stem = F.regexp_replace(F.substring_index(name, "/", -1), CSV_ENDING, "")
     in_model_folder = name.startswith("model=")
-    twins = Window.partitionBy(*BACKTEST, F.regexp_replace(name, CSV_ENDING, ""))
     files = (
-        _finished(parts)
-        .withColumn("is_stale", name < F.max(name).over(twins))
-        .filter(~F.col("is_stale"))
-        .drop("is_stale")
+        _places(parts)
         .withColumn("stem", F.when(in_model_folder, _unescaped(stem)).otherwise(stem))
         .withColumn("model", F.when(in_model_folder, _unescaped(F.regexp_extract(name, _PATH, 2))))
         .withColumn("batch_no", _group(name, _PATH, 3).try_cast("int"))
@@ -231,24 +236,36 @@ def with_checksums(files: DataFrame, sums: DataFrame) -> DataFrame:
 
 
 def read_published(
-    spark: SparkSession, roots: Sequence[Location], names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    roots: Sequence[Location],
+    names: Mapping[str, str] | None = None,
+    pass_over_damaged: bool = False,
 ) -> Published:
-    """Read every publication of ``list_publications``, each on its own.
+    """Read every publication that counts in ``list_publications``, each on its own.
 
-    One whose rows do not give the checksum in its marker is a ``PublicationError``.
+    One whose rows do not give the checksum in its marker is a ``PublicationError``, or on request
+    is passed over as ``damaged``.
     """
     parts = list_parts(spark, roots)
     # Several short names may stand for one file, which then is a publication for each of them.
     listed = list_publications(parts, names).withColumnRenamed("publication", "place")
-    files = pin(listed.withColumn("publication", F.xxhash64("place", "model")))
-    ids = files.select("place", "publication")
+    listed = pin(listed.withColumn("publication", F.xxhash64("place", "model")))
+    ids = listed.filter(F.isnull("state")).select("place", "publication")
     chosen = pin(parts.withColumnRenamed("publication", "place").join(ids, "place"))
 
     rows = materialise(read_parts(roots, chosen))
     runs = pin(lineage.row_sums(rows, ["publication", CREATED]))
-    checked = with_checksums(files.dropna(subset="marked"), runs)
-    if damaged := checked.filter(~F.col("marked").eqNullSafe(F.col("checksum"))).first():
+    checked, marked = with_checksums(listed, runs), F.col("marked")
+    is_damaged = F.isnull("state") & marked.isNotNull() & ~marked.eqNullSafe(F.col("checksum"))
+    if pass_over_damaged:
+        state = F.when(is_damaged, "damaged").otherwise(F.col("state"))
+        listed = pin(checked.withColumn("state", state).select(*listed.columns))
+        sound = pin_measured(listed.filter(F.isnull("state")).select("publication"))
+        rows, runs = (lookup(table, sound, ["publication"], "left_semi") for table in (rows, runs))
+    elif damaged := checked.filter(is_damaged).first():
         raise PublicationError(
             f"{damaged.file_name} of backtest {damaged.backtest_id} has changed or lost a part"
         )
-    return Published(files.drop("place", "marked"), rows, runs)
+    files = listed.drop("place", "marked")
+    counted = files.filter(F.isnull("state")).drop("state")
+    return Published(counted, rows, runs, files.dropna(subset="state"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators import lineage
-from sunledger.operators.joins import lookup
+from sunledger.operators.joins import lookup, side_by_side, stack
 from sunledger.schemas import BACKTEST, DELIVERY_COLUMNS, SERIES
 from sunledger.sources.published import Published
 from sunledger.workspace import pin
@@ -25,22 +25,52 @@ def version_order() -> Column:
     return F.struct(number, "forecast_version")
 
 
-def _current(published: Published) -> DataFrame:
-    """The publications that no other holds, and whether each ``overlaps`` one of its release."""
+def trace_lineage(published: Published) -> DataFrame:
+    """Every publication that counts, with its place among the others of its release.
+
+    ``held_by`` names the latest one that holds all its rows and is not itself held. If there is
+    none, ``overlaps`` says whether it shares an init with another that is not held either.
+    """
     release = F.regexp_replace("stem", r"__?(start|end)_date=[^_]*", "")
     files = published.files.withColumn("release", release)
     pairs = pin(lineage.version_pairs(files, _RELEASE, _BY_DATE))
     if pairs.isEmpty():
-        return files.withColumn("overlaps", F.lit(False))
+        return files.withColumns({"held_by": F.lit(None).cast("string"), "overlaps": F.lit(False)})
 
     compared = pin(lineage.compare_runs(pairs, published.rows, published.runs))
-    held = pin(lineage.superseded(lineage.pair_summary(pairs, compared)))
+    holders = files.select("publication", "stem", F.struct(*_BY_DATE)).toDF("holder", "name", "at")
+    held = pin(
+        lineage.superseded(lineage.pair_summary(pairs, compared))
+        .join(holders, "holder")
+        .groupBy("publication")
+        .agg(F.max_by("name", "at").alias("held_by"))
+    )
     rivals = compared.filter(lineage.is_shared_init()).select(*lineage.PAIR).distinct()
     for side in lineage.PAIR:
-        rivals = rivals.join(held.toDF(side), side, "left_anti")
+        rivals = rivals.join(held.select("publication").toDF(side), side, "left_anti")
     overlapping = lineage.by_side(rivals).select("publication", F.lit(True).alias("overlaps"))
-    remaining = files.join(held, "publication", "left_anti")
-    return remaining.join(overlapping.distinct(), "publication", "left").fillna(False, "overlaps")
+    places = side_by_side(held, overlapping, keys=["publication"])
+    return pin(files.join(places, "publication", "left").fillna(False, "overlaps"))
+
+
+def _current(traced: DataFrame) -> DataFrame:
+    return traced.filter(F.isnull("held_by")).drop("held_by")
+
+
+def with_states(published: Published, traced: DataFrame) -> DataFrame:
+    """The publications of ``trace_lineage`` and those passed over, each with its ``state``."""
+    state = (
+        F.when(F.col("held_by").isNotNull(), "superseded")
+        .when(F.col("overlaps"), "conflicting")
+        .otherwise("current")
+    )
+    return stack(traced.withColumn("state", state), published.passed_over)
+
+
+def left_out(published: Published, traced: DataFrame) -> DataFrame:
+    """The publications that give no series their rows, and why."""
+    unread = with_states(published, traced).filter(~F.col("state").isin("current", "conflicting"))
+    return unread.select(*SERIES, "folder_no", "file_name", "state", "held_by")
 
 
 def _labelled(files: DataFrame, stands_alone: Column) -> DataFrame:
@@ -62,9 +92,9 @@ def _labelled(files: DataFrame, stands_alone: Column) -> DataFrame:
     return files.withColumn("unit", unit).withColumn("model", label).drop("unit")
 
 
-def each_on_its_own(published: Published) -> DataFrame:
-    """The publications that no other of their release holds, each under a ``model`` of its own."""
-    return pin(_labelled(_current(published), F.lit(True)))
+def each_on_its_own(traced: DataFrame) -> DataFrame:
+    """Of ``trace_lineage``, the publications that none holds, each under a ``model`` of its own."""
+    return pin(_labelled(_current(traced), F.lit(True)))
 
 
 def as_deliveries(published: Published) -> DataFrame:
@@ -73,7 +103,8 @@ def as_deliveries(published: Published) -> DataFrame:
     The files of a release are the batches of one series, unless any two of them share an init.
     """
     any_overlap = F.bool_or("overlaps").over(Window.partitionBy(*_RELEASE))
-    files = _labelled(_current(published).withColumn("overlaps", any_overlap), F.col("overlaps"))
+    current = _current(trace_lineage(published))
+    files = _labelled(current.withColumn("overlaps", any_overlap), F.col("overlaps"))
     batch = F.row_number().over(Window.partitionBy(*SERIES).orderBy(*_BY_DATE))
     series = files.select("publication", *SERIES, batch.alias("batch_no"))
     rows = lookup(published.rows, series, ["publication"])
