@@ -1,9 +1,9 @@
 """Bloom filters made of DataFrame aggregates, to keep most rows out of a shuffle.
 
 A key falls into one 64-bit word and sets three of its fifteen 4-bit lanes. Adding the masks of a
-word counts the keys per lane, so one aggregate with map-side combining tells which lanes were hit
-twice. Only words with a lane set are stored. They are folded into as many rows as the session's
-broadcast limit allows; a fuller filter has more false positives but never a false negative.
+word counts the keys per lane, so one aggregate tells which lanes were hit twice. Only words with a
+lane set are stored. They are folded into as many rows as the session's broadcast limit allows; a
+fuller filter has more false positives but never a false negative.
 """
 
 import operator
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.frames import unused_name
 from sunledger.operators.joins import broadcast_limit
+from sunledger.session import shuffle_partitions
 
 # What a stored word takes in the broadcast.
 BYTES_PER_WORD = 32
@@ -26,6 +27,12 @@ _LANE_CAPACITY = (1 << _LANE_BITS) - 1
 _LOWEST_BIT_OF_EACH_LANE = int("1" * _PROBES * _LANES_PER_PROBE, 16)
 _WORDS_PER_KEY = 2
 
+# A packed probe holds, from the top: its word's place in a range, its lanes, and its witness.
+_WORDS_PER_RANGE = 1 << 15
+_CHOICE_BITS = 3
+_WITNESS_BITS = 32
+_RANGES_PER_TASK = 4
+
 
 def _shifted(bits: Column, places: Column) -> Column:
     return F.call_function("shiftleft", bits.cast("long"), places.cast("int"))
@@ -35,14 +42,49 @@ def _word(key: str, width: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(width))
 
 
-def _mask(key: str) -> Column:
+def _lanes(key: str) -> list[Column]:
+    hashes = [F.xxhash64(key, F.lit(probe)) for probe in range(_PROBES)]
+    return [F.pmod(hashed, F.lit(_LANES_PER_PROBE)) for hashed in hashes]
+
+
+def _mask(lanes: list[Column]) -> Column:
     def bit(probe: int) -> Column:
-        lane = F.pmod(F.xxhash64(key, F.lit(probe)), F.lit(_LANES_PER_PROBE))
-        return _shifted(F.lit(1), (probe * _LANES_PER_PROBE + lane) * _LANE_BITS)
+        return _shifted(F.lit(1), (probe * _LANES_PER_PROBE + lanes[probe]) * _LANE_BITS)
 
     return reduce(operator.add, map(bit, range(_PROBES)))
 
 
+def _witnessed_probes(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """The ``word`` and ``mask`` of each key, at most twice per task, partitioned by ``range``.
+
+    Most words get a single key, so combining them one by one would save nothing. Instead a task
+    sends one record per range of words: the set of its probes, packed into a number each. Sorting
+    puts the copies of a probe side by side, where they take turns between the task's two
+    witnesses. A set thus keeps two of them, however many there are.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranges = max(_RANGES_PER_TASK * tasks, -(-width // _WORDS_PER_RANGE))
+    *lane_shifts, place_shift = (_WITNESS_BITS + _CHOICE_BITS * n for n in range(_PROBES + 1))
+    fields = zip([*_lanes(key), F.floor(_word(key, width) / ranges)], [*lane_shifts, place_shift])
+    packed = reduce(operator.add, (F.shiftleft(field, shift) for field, shift in fields))
+    witness = F.spark_partition_id().cast("long") * 2 + F.monotonically_increasing_id() % 2
+    probes = (
+        rows.select((_word(key, width) % ranges).alias("range"), packed.alias("probe"))
+        .sortWithinPartitions("range", "probe")
+        .withColumn("probe", F.col("probe") + witness)
+        .groupBy("range")
+        .agg(F.collect_set("probe").alias("probes"))
+        .select("range", F.explode("probes").alias("probe"))
+    )
+    word = F.shiftright("probe", place_shift) * ranges + F.col("range")
+    lanes = [F.shiftright("probe", shift) % (1 << _CHOICE_BITS) for shift in lane_shifts]
+    return probes.select("range", word.alias("word"), _mask(lanes).alias("mask"))
+
+
+def _width(rows: DataFrame) -> int:
+    return max(1, _WORDS_PER_KEY * rows.count())
+
+
 def _fold(word: Column, mask: Column, max_words: int) -> tuple[Column, Column]:
     """The stored word and bits. Words that share a row take turns among a lane's four bits."""
     turn = F.floor(word / max_words) % _LANE_BITS
@@ -60,7 +102,9 @@ class BloomFilter:
     @classmethod
     def of_keys(cls, rows: DataFrame, key: str) -> "BloomFilter":
         """Holds every value of ``key``."""
-        return cls._build(rows, key, F.bit_or("mask"))
+        width = _width(rows)
+        probes = rows.select(_word(key, width).alias("word"), _mask(_lanes(key)).alias("mask"))
+        return cls._folded(probes.groupBy("word").agg(F.bit_or("mask").alias("bits")), width)
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: str) -> "BloomFilter":
@@ -70,14 +114,14 @@ class BloomFilter:
         any_upper = reduce(lambda bits, more: bits.bitwiseOR(more), upper_bits)
         twice = any_upper.bitwiseAND(_LOWEST_BIT_OF_EACH_LANE)
         overflowed = F.count("*") > _LANE_CAPACITY
-        return cls._build(rows, key, F.when(overflowed, F.bit_or("mask")).otherwise(twice))
+        bits = F.when(overflowed, F.bit_or("mask")).otherwise(twice).alias("bits")
+        width = _width(rows)
+        words = _witnessed_probes(rows, key, width).groupBy("range", "word").agg(bits)
+        return cls._folded(words.drop("range"), width)
 
     @classmethod
-    def _build(cls, rows: DataFrame, key: str, lanes: Column) -> "BloomFilter":
-        width = max(1, _WORDS_PER_KEY * rows.count())
-        max_words = max(1, broadcast_limit(rows.sparkSession) // BYTES_PER_WORD)
-        probes = rows.select(_word(key, width).alias("word"), _mask(key).alias("mask"))
-        words = probes.groupBy("word").agg(lanes.alias("bits"))
+    def _folded(cls, words: DataFrame, width: int) -> "BloomFilter":
+        max_words = max(1, broadcast_limit(words.sparkSession) // BYTES_PER_WORD)
         words = words.filter(F.bit_count("bits") >= _PROBES)
         if width > max_words:
             word, bits = _fold(F.col("word"), F.col("bits"), max_words)
@@ -87,7 +131,7 @@ class BloomFilter:
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Without a shuffle: the rows whose key may be in the set, and those whose key is not."""
         slot, stored = unused_name(rows, "bloom_word"), unused_name(rows, "bloom_bits")
-        word, mask = _fold(_word(key, self.width), _mask(key), self.max_words)
+        word, mask = _fold(_word(key, self.width), _mask(_lanes(key)), self.max_words)
         probed = rows.join(F.broadcast(self.words.toDF(slot, stored)), word == F.col(slot), "left")
         hit = F.coalesce(stored, F.lit(0)).bitwiseAND(mask) == mask
         return probed.filter(hit).drop(slot, stored), probed.filter(~hit).drop(slot, stored)

@@ -68,6 +68,35 @@ def test_the_filter_finds_groups_of_every_size_even_when_folded(spark, max_words
     assert BloomFilter.of_repeats(keys, "id").words.count() <= max_words
 
 
+def test_a_pair_is_found_wherever_its_two_rows_lie(spark):
+    def missed(keys):
+        return BloomFilter.of_repeats(keys, "key").split(keys, "key")[1].count()
+
+    an_even_distance_apart = spark.range(0, 4000, numPartitions=1).selectExpr("id % 2000 AS key")
+    at_one_place_in_two_tasks = spark.range(0, 4000, numPartitions=2).selectExpr("id % 2000 AS key")
+    assert missed(an_even_distance_apart) == missed(at_one_place_in_two_tasks) == 0
+
+
+def test_the_first_pass_shuffles_few_records_and_two_probes_per_task_of_a_hot_key(spark):
+    def shuffled(key: str) -> tuple[int, int]:
+        keys = session.range(0, 90_000, numPartitions=4).selectExpr(f"{key} AS key")
+        words = BloomFilter.of_repeats(keys, "key").words
+        words.collect()
+        step, exchanges = words._jdf.queryExecution().executedPlan(), []
+        while step.children().nonEmpty():
+            step = step.children().head()
+            exchanges += [step.metrics()] * (step.nodeName() == "Exchange")
+        (metrics,) = exchanges
+        return metrics.apply("shuffleRecordsWritten").value(), metrics.apply("dataSize").value()
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    records, size = shuffled("id")
+    assert records <= 48 and size < 9 * 90_000
+    records, size = shuffled("id % 1")
+    assert records == 4 and size < 500
+
+
 def test_a_higher_broadcast_limit_keeps_more_rows_out_of_the_shuffle(spark):
     def false_hits(words: int) -> int:
         session = with_room_for(spark, words)
