@@ -104,7 +104,8 @@ def known_secrets(text: str | None) -> list[tuple]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     assignment += "([A-Za-z0-9+/_.=-]+)"
     text = text or ""
-    found = [("assign", m.span(2), 12) for m in re.finditer(assignment, text.translate(_LOWER))]
+    assignments = re.finditer(assignment, text.translate(_LOWER))
+    found = [("assign", m.span(), 12) for m in assignments if len(m[2]) >= 12]
     found += [("access", m.span(), 18) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [("hex", m.span(), 16) for m in re.finditer("[0-9a-f]+", text)]
     spans = [(kind, start, end) for kind, (start, end), least in found if end - start >= least]

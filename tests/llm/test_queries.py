@@ -51,6 +51,17 @@ def test_secret_findings(spark, texts):
     assert rows_of(found) == [(key, *summary(text)) for key, text in texts.items()]
 
 
+def test_the_digest_takes_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    planted = [f'é Token = "{"ab" * 8}"', f"secret:AKIA{'Q' * 14} password = 'too-short'", None]
+    documents(spark, planted).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_findings(spark, str(tmp_path)).drop("spans")) == [
+        (0, 1, 0, 1, digest(b"assign:2:27,hex:11:27")),
+        (1, 1, 1, 0, digest(b"assign:0:25,access:7:25")),
+        (2, 0, 0, 0, digest(b"")),
+    ]
+
+
 def test_all_spans_of_documents_with_random_runs(spark, texts, tmp_path):
     # The keys are made up for the test.
     draw, alphabets = random.Random(7), (string.hexdigits, string.ascii_uppercase + "234567")
