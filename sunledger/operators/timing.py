@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.times import add_minutes, seconds_between
 from sunledger.operators.joins import lookup
 from sunledger.schemas import CREATED, DELIVERY_NAMES, END
+from sunledger.shares import in_shares
 
 LEAD_HOURS = (0, 1, 2, 4, 8, 12, 24, 36)
 SHIFT_MINS = (-60, -30, 0, 30, 60)
@@ -33,9 +34,9 @@ def latest_forecasts(
         return F.when((lead >= hours * 3600) & is_newest, hours)
 
     served = F.array_compact(F.array(*map(if_served, sorted(set(lead_hours)))))
+    forecasts = deliveries.dropna(subset=[CREATED, END, "generation_mw"])
     return (
-        deliveries.dropna(subset=[CREATED, END, "generation_mw"])
-        .repartition(*period)
+        in_shares(forecasts, *period, row_count=deliveries.count())
         .groupBy(*period, CREATED)
         .agg(*[F.avg(name).alias(name) for name in measures])
         .withColumn("next_lead", next_lead)
