@@ -26,6 +26,7 @@ from sunledger.sources.text_files import number_lines
 CSV_ENDING = r"\.csv(\.gz)?\z"
 CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
 RUN_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{npz,nc}"}
+RUN_ENDINGS = (".npz", ".nc")
 
 _FILE = ("backtest_id", "file_name")
 _TIE_BITS = 21
@@ -117,14 +118,14 @@ def _with_series(files: DataFrame, root: Location) -> DataFrame:
     return named.select(*INPUT_TABLES["run_files"].names)
 
 
-def as_run_files(scan: DataFrame, root: Location) -> DataFrame:
+def as_run_files(scan: DataFrame, root: Location, uri: str = "_metadata.file_path") -> DataFrame:
     """A scan or a stream of the binary files under ``root`` as the table ``run_files``.
 
     ``file_id`` rises with a file's modification time, so that a rerun outranks the original. A
     hash of the path in its low bits parts the files of one run that landed in the same millisecond.
     It depends on the file alone, so it needs no shuffle and stays the same as more files land.
     """
-    file_path = F.col("_metadata.file_path")
+    file_path = F.col(uri)
     tie_break = F.pmod(F.xxhash64(path_names(file_path, root.depth)), F.lit(1 << _TIE_BITS))
     files = scan.select(
         (F.shiftleft(F.unix_millis("modificationTime"), _TIE_BITS) + tie_break).alias("file_id"),

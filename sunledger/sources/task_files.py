@@ -1,22 +1,25 @@
-"""Files that tasks write themselves, under exactly the names that they are given.
+"""Files that tasks list, read and write themselves, under exactly the names that they are given.
 
 Spark's writers choose the names of their files, escape those of their folders, and commit by
 renaming, which on an object store is a copy. The tasks here open the store through PyArrow instead.
-Writing again gives the same files, so a retried task or a repeated job is harmless.
+Writing again gives the same files, so a retried task or a repeated job is harmless. Spark's readers
+gather the status of every file on the driver; a listing made here stays a table.
 
 A table of *lines* has a number for each ``file`` and a ``line`` of text. The first line of a file
 also has its ``path`` below the folder; on the others that is null.
 """
 
 import gzip
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from functools import cached_property
-from itertools import chain, groupby, pairwise
+from functools import cached_property, partial
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +28,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sunledger.files import Location
 from sunledger.schemas import BYTES, LONG, TEXT, layout
 from sunledger.session import shipped, shuffle_partitions
-from sunledger.workspace import pin
+from sunledger.workspace import materialise, pin
 
 # Followed by a scheme, it names the PyArrow URI of such a store's root. "{}" stands for the bucket.
 STORE_SETTING = "spark.sunledger.store."
@@ -46,6 +50,15 @@ _LAST_BLOCK = b"\x03\x00"
 _PIECE = layout(file=LONG, path=TEXT, deflated=BYTES, crc=LONG, size=LONG)
 _READ_BYTES = 1 << 20
 
+# An entry of a listing. A folder has no length.
+_ENTRY = layout(path=TEXT, uri=TEXT, length=LONG, modified=LONG)
+# The names that Spark's readers pass over, and the characters that they escape in a file's URI.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_ESCAPED = re.compile(r"[^\w/:@&=+$,;!~*'().-]")
+# The levels of folders that are dealt out to tasks: the root, its backtests and their models.
+_DEALT_LEVELS = 3
+_ENTRIES_PER_BATCH = 10_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -65,6 +78,18 @@ class TaskFolder:
             self._files.create_dir(path.rpartition("/")[0])
         return self._files.open_output_stream(path, compression=None)
 
+    def entries(self, path: str, deep: bool) -> Iterator[fs.FileInfo]:
+        """What a folder visibly holds; if ``deep``, the files under its folders in their place."""
+        for entry in self._files.get_file_info(fs.FileSelector(path)):
+            if not _HIDDEN.fullmatch(entry.base_name):
+                is_opened = deep and entry.type == fs.FileType.Directory
+                yield from self.entries(entry.path, deep) if is_opened else [entry]
+
+    def get(self, path: str) -> bytes:
+        """The content of a file."""
+        with self._files.open_input_stream(path, compression=None) as stored:
+            return stored.read()
+
     def put(self, path: str, content: bytes) -> None:
         """Write a file in place, unless it is there with this content."""
         if self._files.get_file_info(path).size == len(content):
@@ -119,6 +144,51 @@ def task_folder(spark: SparkSession, folder: Location) -> TaskFolder:
     return TaskFolder(root, folder.path, scheme in _FILE_SYSTEMS)
 
 
+def list_files(spark: SparkSession, root: Location, endings: tuple[str, ...]) -> DataFrame:
+    """The files with some endings under a folder, as they are now.
+
+    Each has its ``path`` below the folder, its ``uri``, its ``length`` and the time when it was
+    ``modified``, in milliseconds.
+    """
+    folder, root_uri, schema = task_folder(spark, root), root.uri, to_arrow_schema(_ENTRY)
+
+    def inside(path: str, deep: bool) -> Iterator[dict]:
+        for entry in folder.entries(path, deep):
+            if entry.type == fs.FileType.Directory:
+                yield {"path": entry.path}
+            elif entry.is_file and entry.path.endswith(endings):
+                uri = _ESCAPED.sub(lambda unsafe: quote(unsafe[0]), f"{root_uri}/{entry.path}")
+                modified = entry.mtime_ns // 1_000_000
+                yield {"path": entry.path, "uri": uri, "length": entry.size, "modified": modified}
+
+    def descend(deep: bool, batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(batch["length"].is_valid()).cast(schema)
+            for path in batch.filter(batch["length"].is_null())["path"].to_pylist():
+                for entries in batched(inside(path, deep), _ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(entries), schema)
+
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _ENTRY]
+    found = spark.range(1, numPartitions=1).select(*nulls).withColumn("path", F.lit(""))
+    for level in range(1, _DEALT_LEVELS + 1):
+        if level > 1:
+            found = found.repartition(spark.sparkContext.defaultParallelism, "path")
+        found = found.mapInArrow(partial(shipped(descend), level == _DEALT_LEVELS), _ENTRY)
+    return materialise(found)
+
+
+def with_contents(files: DataFrame, folder: TaskFolder) -> DataFrame:
+    """Add the ``content`` of the file at every ``path``, to a table or a stream."""
+
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            for place, path in enumerate(batch["path"].to_pylist()):
+                content = pa.array([folder.get(path)], pa.binary())
+                yield batch.take([place]).append_column("content", content)
+
+    return files.mapInArrow(shipped(read), StructType([*files.schema, *layout(content=BYTES)]))
+
+
 def _pieces(lines: Batches) -> Iterator[dict]:
     """Compress each batch's lines of a file on their own, so that pieces can be laid end to end."""
     for batch in lines:

@@ -12,10 +12,12 @@ from sunledger.files import Location
 from sunledger.operators.joins import stack
 from sunledger.plans.inputs import Inputs, input_folders
 from sunledger.schemas import INPUT_TABLES
-from sunledger.sources.landed import RUN_FILES, as_run_files, empty_run_files, path_names
+from sunledger.sources.landed import RUN_ENDINGS, as_run_files
 from sunledger.sources.tables import check_schema, conform, empty_table
+from sunledger.sources.task_files import list_files, task_folder, with_contents
 
 _MAX_BATCH_BYTES = 256 << 30
+_TASK_BYTES = 128 << 20
 # By default Spark ignores a file that was written a week before the newest one it has seen.
 _NO_FILE_IS_TOO_OLD = "36500d"
 
@@ -43,7 +45,8 @@ def open_feed(
     for source in sources:
         check_schema(spark.read.parquet(source.uri).schema, INPUT_TABLES[name], source.uri)
     files = _listing(spark, sources)
-    _refuse_changes(files, Location(spark, f"{work_dir}/{name}"))
+    record = Location(spark, f"{work_dir}/{name}")
+    _unrecorded(files, record).write.mode("append").parquet(record.uri)
 
     schema = StructType([field for field in INPUT_TABLES[name] if field.name not in unused])
     reader = _reader(files, batches).schema(schema)
@@ -56,7 +59,8 @@ def open_run_feed(
     """The undecoded run files of every input folder as one stream, and the empty ones as a table.
 
     A folder holds them as ``run_files.parquet`` or else in ``runs/``. The rules are those of
-    ``open_feed``, so a file must land whole: write it under another ending, then rename it.
+    ``open_feed``, so a file must land whole: write it under another ending, then rename it. Tasks
+    list and read the files of ``runs/``, so that their names never gather on the driver.
     """
     folders = {folder.uri: folder for folder in input_folders(spark, input_dir)}.values()
     others = [folder for folder in folders if not (folder / "run_files.parquet").exists()]
@@ -64,24 +68,49 @@ def open_run_feed(
     streams, empty = [], [empty_table(spark, INPUT_TABLES["run_files"])]
     if len(others) < len(folders) or not roots:
         streams.append(open_feed(spark, input_dir, "run_files", work_dir, batches))
-    for root in roots:
-        scan = spark.read.format("binaryFile").load(root.uri, **RUN_FILES)
-        empty.append(empty_run_files(scan, root))
-        sized = scan.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
-        path = F.array_join(path_names(F.col("file_path"), 0), "/")
-        files = stack(sized, empty[-1].select("file_path")).withColumn("file_path", path)
-        files = files.toDF("path", "length", "modified").fillna(0)
-        _refuse_changes(files, Location(spark, f"{work_dir}/runs"))
-        reader = _reader(scan, batches).format("binaryFile").schema(scan.schema)
-        streams.append(as_run_files(reader.load(root.uri, **RUN_FILES), root))
+    if roots and Location(spark, f"{work_dir}/runs").exists():
+        raise SourceChangedError(
+            "this stream was begun without lists of its run files; start with a new output folder"
+        )
+    for number, root in enumerate(roots):
+        files = list_files(spark, root, RUN_ENDINGS)
+        arriving = _listed_stream(files, Location(spark, f"{work_dir}/run_lists/{number}"), batches)
+        streams.append(_as_runs(with_contents(arriving, task_folder(spark, root)), root))
+        hollow = files.filter("length = 0").withColumn("content", F.lit(None).cast("binary"))
+        empty.append(_as_runs(hollow, root).withColumn("file_id", F.lit(None).cast("long")))
     return stack(*streams), stack(*empty)
 
 
-def _reader(files: DataFrame, batches: int) -> DataStreamReader:
+def _as_runs(files: DataFrame, root: Location) -> DataFrame:
+    timed = files.withColumn("modificationTime", F.timestamp_millis("modified"))
+    return as_run_files(timed, root, "uri")
+
+
+def _listed_stream(files: DataFrame, record: Location, batches: int) -> DataFrame:
+    """Record the new files in a list per micro-batch, oldest first, and stream those lists.
+
+    Spark keeps the name of every file that it follows on the driver. These are only the lists.
+    """
+    spark, batch_bytes = files.sparkSession, _batch_bytes(files, batches)
+    unknown = _unrecorded(files, record, "uri")
+    new_files, new_bytes = unknown.agg(F.count("*"), F.sum("length")).first()
+    if new_files:
+        lists = unknown.repartitionByRange(new_bytes // batch_bytes + 1, "modified", "path")
+        lists.write.mode("append").parquet(record.uri)
+    reader = spark.readStream.options(maxFileAge=_NO_FILE_IS_TOO_OLD, maxFilesPerTrigger=1)
+    listed = reader.schema(files.schema).parquet(record.uri).filter("length > 0")
+    tasks = max(spark.sparkContext.defaultParallelism, batch_bytes // _TASK_BYTES)
+    return listed.repartition(tasks, "path")
+
+
+def _batch_bytes(files: DataFrame, batches: int) -> int:
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    return min(total_bytes // batches + 1, _MAX_BATCH_BYTES)
+
+
+def _reader(files: DataFrame, batches: int) -> DataStreamReader:
     return files.sparkSession.readStream.options(
-        maxFileAge=_NO_FILE_IS_TOO_OLD,
-        maxBytesPerTrigger=min(total_bytes // batches + 1, _MAX_BATCH_BYTES),
+        maxFileAge=_NO_FILE_IS_TOO_OLD, maxBytesPerTrigger=_batch_bytes(files, batches)
     )
 
 
@@ -99,17 +128,17 @@ def _listing(spark: SparkSession, sources: list[Location]) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
-def _refuse_changes(files: DataFrame, record: Location) -> None:
-    """Hold the files against the record of earlier runs, and add the new ones to it."""
+def _unrecorded(files: DataFrame, record: Location, key: str = "path") -> DataFrame:
+    """The files that the record of earlier runs lacks. One that it has otherwise is refused."""
     record.make_folder()
-    known = files.sparkSession.read.schema(files.schema).parquet(record.uri)
+    known = files.sparkSession.read.schema(files.schema).parquet(record.uri).hint("merge")
     unknown = files.join(known, files.columns, "left_anti")
-    if changed := unknown.join(known, "path", "left_semi").first():
+    if changed := unknown.join(known, key, "left_semi").first():
         raise SourceChangedError(
-            f"{changed.path} has changed since this stream was given it; "
+            f"{changed[key]} has changed since this stream was given it; "
             "land new rows as new files, or start again with a new output folder"
         )
-    unknown.write.mode("append").parquet(record.uri)
+    return unknown
 
 
 def follow(

@@ -70,3 +70,27 @@ def test_a_table_of_run_files_can_be_followed_too(catch_up, tmp_path):
     files = [(1, 7, "m", "a.npz", archive(run_arrays())), (2, 7, "m", "b.npz", None)]
     write_tables(tmp_path / "in", run_files=files)
     assert catch_up() == [("m", 1, 12, 1)]
+
+
+def test_spark_follows_a_few_lists_however_many_files_land(spark, land, catch_up, tmp_path):
+    deeper = tmp_path / "in/runs/7/day ahead/2022/50% + é"
+    for folder in (deeper, deeper / "_temporary"):
+        folder.mkdir(parents=True)
+        (folder / "cut.npz").write_bytes(archive(run_arrays())[:100])
+    for name in (*range(20), ".hidden"):
+        land(f"{name}.npz", archive(run_arrays()))
+    assert catch_up() == [("day ahead", 20, 240, 1)]
+
+    logs = (tmp_path / "out/checkpoint/sources/0").glob("[0-9]*")
+    followed = [line for log in logs for line in log.read_text().splitlines() if "path" in line]
+    assert len(followed) == 3 and not any(".npz" in line for line in followed)
+    scan = spark.read.format("binaryFile").load(str(deeper / "cut.npz"))
+    set_aside = spark.read.parquet(str(tmp_path / "out/quarantine.parquet"))
+    assert rows_of(set_aside, "file_path") == rows_of(scan, "_metadata.file_path")
+
+
+def test_a_stream_that_was_begun_without_lists_is_not_decoded_again(land, catch_up, tmp_path):
+    land("first.npz", archive(run_arrays()))
+    (tmp_path / "out/feeds/runs").mkdir(parents=True)
+    with pytest.raises(SourceChangedError, match="new output folder"):
+        catch_up()
