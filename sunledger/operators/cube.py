@@ -9,6 +9,7 @@ from sunledger.functions.numbers import nan_to_null
 from sunledger.functions.times import add_minutes, horizon_mins
 from sunledger.operators.forecasts import pivot_quantiles
 from sunledger.schemas import NATIONAL_GSP_ID, OUTPUT_LABELS, PERIOD_MINS, QUANTILES, SERIES
+from sunledger.shares import in_shares
 
 # Names that model output gives to the init time, in order of preference.
 INIT_COLUMNS = ("forecast_init_time", "init_time_utc", "Init Time")
@@ -75,11 +76,15 @@ def central_forecasts(cube: DataFrame) -> DataFrame:
     )
 
 
-def settle_cells(cube: DataFrame) -> DataFrame:
+def settle_cells(cube: DataFrame, *, partitioned: bool = False) -> DataFrame:
     """One row per cell: its value from the earliest file that has one, else null without a file.
 
-    Settling settled cells together with new ones equals settling them all at once.
+    Settling settled cells together with new ones equals settling them all at once. The cells of a
+    run and region are shuffled together, as they differ in little and so compress well. A cube that
+    is ``partitioned`` by some of its coordinates already is settled where it lies.
     """
+    if not partitioned:
+        cube = in_shares(cube, *SERIES, "init_time", "gsp_id")
     source = F.when(F.col("hindcast").isNotNull(), F.col("file_id"))
     coordinates = [name for name in cube.columns if name not in ("file_id", "hindcast")]
     return cube.groupBy(*coordinates).agg(

@@ -225,9 +225,10 @@ def store_scoring_tables(
     buckets = buckets or shuffle_partitions(spark)
     target = add_minutes("init_time", "horizon_mins")
     cells = central_cells(inputs.cube()).withColumn("target", target)
+    readings = inputs.table("region_readings")
     tables = [
-        (cells, SCORING_FORECASTS, "target", settle_cells),
-        (inputs.table("region_readings"), SCORING_READINGS, "datetime_gmt", latest_readings),
+        (cells, SCORING_FORECASTS, "target", partial(settle_cells, partitioned=True)),
+        (readings, SCORING_READINGS, "datetime_gmt", latest_readings),
     ]
     writes = [
         partial(write_bucketed, rows, outputs.path(name), [*REGION, time], buckets, settle)

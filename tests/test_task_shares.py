@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.operators import timing
+from sunledger.operators import cube, timing
 from sunledger.schemas import INPUT_TABLES, SERIES
 from sunledger.shares import SHARE_SETTING, in_shares
 from tests import support
@@ -41,3 +41,16 @@ def test_replayed_forecasts_are_picked_in_shares(session):
     latest = timing.latest_forecasts(table(session, "deliveries", rows), SERIES, [0])
     assert largest_task(latest) < 2 * SHARE
     assert rows_of(latest, "generation_mw") == [(run,) for run in range(20 * SHARE)]
+
+
+def test_cells_are_settled_in_shares_and_travel_with_their_run(session):
+    rows = [
+        support.cell(file_id, "m", at(30 * run), horizon, value)
+        for run in range(5 * SHARE)
+        for file_id, horizon, value in [(1, 30, 1.0), (1, 60, None), (2, 30, 2.0), (2, 60, 2.0)]
+    ]
+    settled = cube.settle_cells(cube.derive_horizon_mins(table(session, "run_cells", rows)))
+    assert largest_task(settled) < SHARE
+    (key,) = re.findall("hashpartitioning.*", plan_of(settled))
+    assert "horizon_mins" not in key and "output_label" not in key
+    assert rows_of(settled, "horizon_mins", "hindcast") == sorted([(30, 1), (60, 2)] * 5 * SHARE)
