@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.joins import lookup, side_by_side, stack
-from sunledger.schemas import CREATED, DELIVERY_COLUMNS
+from sunledger.schemas import CREATED, DELIVERY_COLUMNS, END
+from sunledger.shares import in_shares
 from sunledger.workspace import pin
 
 PAIR = ("a", "b")
@@ -85,9 +86,12 @@ def compare_runs(pairs: DataFrame, rows: DataFrame, runs: DataFrame) -> DataFram
 
     # Inside a struct, a null creation time equals itself.
     run_key = F.struct(CREATED).alias("run")
-    suspects = by_side(compared.filter("differs").select(*PAIR, run_key))
+    differing = compared.filter("differs")
+    suspects = by_side(differing.select(*PAIR, run_key))
+    signed = lookup(rows.select("*", run_key), suspects, ["publication", "run"])
+    row_count = differing.agg(F.sum(F.col("rows_a") + F.col("rows_b"))).first()[0] or 0
     moved = (
-        lookup(rows.select("*", run_key), suspects, ["publication", "run"])
+        in_shares(signed, *run, END, row_count=row_count)
         .groupBy(*PAIR, *DELIVERY_COLUMNS)
         .agg(F.sum("sign").alias("surplus"))
         .groupBy(*run)

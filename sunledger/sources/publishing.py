@@ -26,6 +26,7 @@ from sunledger.schemas import (
     SERIES,
     START,
 )
+from sunledger.shares import in_shares
 from sunledger.sources import task_files
 from sunledger.sources.landed import CSV_ENDING
 from sunledger.sources.published import (
@@ -135,12 +136,13 @@ def _write_parts(
     part = F.xxhash64(*keys, "range_no").alias("file")
     path = _path(F.format_string(PART_NAME, "range_no", "checksum", "part_rows"))
     numbers = F.explode(F.sequence(F.lit(0), F.expr("int((row_count - 1) div part_rows)")))
-    for (size,) in names.select("part_rows").distinct().collect():
+    for size, row_count in names.groupBy("part_rows").agg(F.sum("row_count")).collect():
         alike = names.filter(F.col("part_rows") == size)
         counts = lookup(runs, alike.select(*keys), keys, "left_semi")
         rows = series_ranges(deliveries, counts, keys, DELIVERY_ORDER, size)
         headers = alike.withColumn("range_no", numbers).select(part, path)
-        lines = stack(headers, rows.select(part, *DELIVERY_COLUMNS)).repartition("file")
+        lines = stack(headers, rows.select(part, *DELIVERY_COLUMNS))
+        lines = in_shares(lines, "file", row_count=row_count)
         task_files.write_small_files(_as_lines(lines.sortWithinPartitions(_line_order())), folder)
 
 

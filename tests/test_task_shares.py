@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.operators import cube, timing
-from sunledger.schemas import INPUT_TABLES, SERIES
+from sunledger.operators import cube, lineage, timing
+from sunledger.schemas import CREATED, INPUT_TABLES, SERIES
 from sunledger.shares import SHARE_SETTING, in_shares
 from tests import support
 from tests.support import at, frame, plan_of, rows_of
@@ -54,3 +54,18 @@ def test_cells_are_settled_in_shares_and_travel_with_their_run(session):
     (key,) = re.findall("hashpartitioning.*", plan_of(settled))
     assert "horizon_mins" not in key and "output_label" not in key
     assert rows_of(settled, "horizon_mins", "hindcast") == sorted([(30, 1), (60, 2)] * 5 * SHARE)
+
+
+def test_the_rows_of_changed_runs_are_compared_in_shares(session):
+    rows = [
+        support.delivered("m", at(30 * run), horizon, float(version * (horizon == 30)), version)
+        for run in range(SHARE)
+        for horizon in (30, 60)
+        for version in (1, 2)
+    ]
+    versions = table(session, "deliveries", rows).withColumnRenamed("batch_no", "publication")
+    runs = lineage.row_sums(versions, ["publication", CREATED])
+    compared = lineage.compare_runs(frame(session, "a int, b int", [(1, 2)]), versions, runs)
+    (shuffle,) = re.findall("hashpartitioning.*end_datetime_utc.*", plan_of(compared))
+    assert "REPARTITION_BY_NUM" in shuffle
+    assert rows_of(compared, "change", "rows_lost", "rows_added") == [("changed", 1, 1)] * SHARE
