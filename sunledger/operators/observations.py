@@ -27,14 +27,21 @@ from sunledger.schemas import (
     REGION,
     START,
 )
+from sunledger.shares import in_shares
 
 
-def latest_readings(readings: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
+def latest_readings(
+    readings: DataFrame, keys: Sequence[str] = REGION, *, partitioned: bool = False
+) -> DataFrame:
     """The valid reading of each period: its latest revision, whole, even where that is null.
 
-    Rows of one revision must be copies of each other.
+    Rows of one revision must be copies of each other. Few periods are revised, so grouping before
+    the shuffle would hold a whole input split in memory and save next to nothing. Readings that are
+    ``partitioned`` by their period or a part of it already are settled where they lie.
     """
     period = [*keys, "datetime_gmt"]
+    if not partitioned:
+        readings = in_shares(readings, *period)
     others = [name for name in readings.columns if name not in period]
     return readings.groupBy(*period).agg(
         *[F.max_by(name, "updated_gmt").alias(name) for name in others]

@@ -228,7 +228,7 @@ def store_scoring_tables(
     readings = inputs.table("region_readings")
     tables = [
         (cells, SCORING_FORECASTS, "target", partial(settle_cells, partitioned=True)),
-        (readings, SCORING_READINGS, "datetime_gmt", latest_readings),
+        (readings, SCORING_READINGS, "datetime_gmt", partial(latest_readings, partitioned=True)),
     ]
     writes = [
         partial(write_bucketed, rows, outputs.path(name), [*REGION, time], buckets, settle)

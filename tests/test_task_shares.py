@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.operators import cube, lineage, timing
 from sunledger.schemas import CREATED, INPUT_TABLES, SERIES
 from sunledger.shares import SHARE_SETTING, in_shares
+from sunledger.streaming import live_tables
 from tests import support
 from tests.support import at, frame, plan_of, rows_of
 
@@ -69,3 +70,22 @@ def test_the_rows_of_changed_runs_are_compared_in_shares(session):
     (shuffle,) = re.findall("hashpartitioning.*end_datetime_utc.*", plan_of(compared))
     assert "REPARTITION_BY_NUM" in shuffle
     assert rows_of(compared, "change", "rows_lost", "rows_added") == [("changed", 1, 1)] * SHARE
+
+
+def revised_readings(session):
+    """Readings of many regions, each first 1 and then revised to 2."""
+    rows = [
+        support.reading(at(30 * period), float(revision), region, updated=at(900 * revision))
+        for region in range(5 * SHARE)
+        for period in range(2)
+        for revision in (1, 2)
+    ]
+    return table(session, "region_readings", rows)
+
+
+def test_live_readings_are_settled_in_shares(session, tmp_path):
+    readings = live_tables.LiveReadings(session, str(tmp_path))
+    readings.absorb(revised_readings(session))
+    assert len(list(tmp_path.rglob("part-*"))) >= 20
+    assert largest_task(readings.read()) < 2 * SHARE
+    assert rows_of(readings.read(), "generation_mw") == [(2,)] * 10 * SHARE
