@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sunledger.catalogue import JOBS
 from sunledger.operators import cube, lineage, timing
 from sunledger.schemas import CREATED, INPUT_TABLES, SERIES
 from sunledger.shares import SHARE_SETTING, in_shares
+from sunledger.sql_statements import sql_statements
 from sunledger.streaming import live_tables
 from tests import support
 from tests.support import at, frame, plan_of, rows_of
@@ -89,3 +91,25 @@ def test_live_readings_are_settled_in_shares(session, tmp_path):
     assert len(list(tmp_path.rglob("part-*"))) >= 20
     assert largest_task(readings.read()) < 2 * SHARE
     assert rows_of(readings.read(), "generation_mw") == [(2,)] * 10 * SHARE
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "region_summary",
+    ],
+)
+def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
+    rows = [
+        support.reading(at(30 * period), value, region, updated=at(9000 + revision))
+        for region in range(3)
+        for period in range(SHARE // 2)
+        for revision, value in enumerate([99.0, period + region if period != region else None])
+    ]
+    folder = support.write_tables(tmp_path, region_readings=rows, national_readings=rows[:10])
+    with support.recorded_plans() as plans:
+        result = JOBS[name](session, folder)
+        plans.append(plan_of(result))
+    shuffles = re.findall("hashpartitioning.*gsp_id.*datetime_gmt.*", "".join(plans))
+    assert shuffles and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+    support.assert_same_rows(result.toArrow(), support.run_sql(folder, sql_statements()[name]))
