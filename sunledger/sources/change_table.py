@@ -56,7 +56,11 @@ class ChangeTable:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The valid rows: all of them, or those of some days given as ``yyyy-MM-dd``."""
-        return self._settle(self._scan(self._spans(), days))
+        return self._settle(self.changes(days))
+
+    def changes(self, days: Collection[str] | None = None) -> DataFrame:
+        """Every stored version of those rows, for readers that drop some before they settle."""
+        return self._scan(self._spans(), days)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add new rows and new versions of stored ones."""

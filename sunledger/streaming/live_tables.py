@@ -30,6 +30,7 @@ from sunledger.schemas import (
     layout,
 )
 from sunledger.session import run_together
+from sunledger.shares import in_shares
 from sunledger.sources.change_table import ChangeTable
 from sunledger.sources.cubes import read_cube, write_cube
 from sunledger.sources.run_files import EMPTY_FILE, UNREADABLE, Decoder, ingest_run_files
@@ -190,8 +191,8 @@ class LiveDailyErrors:
         models = ArrayType(layout(model=TEXT, **_SCORES))
         score = layout(gsp_id=LONG, target_date=DateType(), version=LONG, models=models)
         day = date_of("datetime_gmt")
-        self._forecasts = ChangeTable(spark, f"{path}/forecasts", forecast, settle_cells, day)
-        self._readings = ChangeTable(spark, f"{path}/readings", reading, latest_readings, day)
+        self._forecasts = ChangeTable(spark, f"{path}/forecasts", forecast, self._first_files, day)
+        self._readings = ChangeTable(spark, f"{path}/readings", reading, self._last_revisions, day)
         self._scores = ChangeTable(spark, f"{path}/scores", score, self._newest)
 
     def absorb(self, rows: DataFrame) -> None:
@@ -211,18 +212,34 @@ class LiveDailyErrors:
     def _dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("target_date", date_of("datetime_gmt"))
 
+    def _first_files(self, forecasts: DataFrame, row_count: int | None = None) -> DataFrame:
+        by_day = in_shares(self._dated(forecasts), *self._DAY, row_count=row_count)
+        return settle_cells(by_day, partitioned=True)
+
+    def _last_revisions(self, readings: DataFrame, row_count: int | None = None) -> DataFrame:
+        by_day = in_shares(self._dated(readings), *self._DAY, row_count=row_count)
+        return latest_readings(by_day, self._DAY, partitioned=True)
+
     def _newest(self, days: DataFrame) -> DataFrame:
         newest = [F.max_by(name, "version").alias(name) for name in ("version", "models")]
         return days.groupBy(*self._DAY).agg(*newest)
 
     def _score(self, touched: DataFrame) -> DataFrame:
+        """Settle, match and score the rows of some regions and dates, in one shuffle by those."""
         dates = [str(date) for (date,) in touched.select("target_date").distinct().collect()]
-        forecasts, observed = (
-            lookup(self._dated(table.read(dates)), touched, self._DAY, "left_semi")
-            for table in (self._forecasts, self._readings)
-        )
-        errors = forecasts.join(observed.hint("merge"), [*self._DAY, "datetime_gmt"]).withColumn(
-            "error_mw", F.col("hindcast") - F.col("generation_mw")
+
+        def stored(table: ChangeTable, days: DataFrame) -> DataFrame:
+            return lookup(self._dated(table.changes(dates)), days, self._DAY, "left_semi")
+
+        forecasts = stored(self._forecasts, touched)
+        readings = stored(self._readings, forecasts.select(*self._DAY).distinct())
+        row_count = stack(forecasts, readings).count()
+        by_period = F.map_from_entries(F.collect_list(F.struct("datetime_gmt", "generation_mw")))
+        days = self._last_revisions(readings, row_count).groupBy(*self._DAY)
+        observed = days.agg(by_period.alias("observed")).hint("merge")
+        matched = self._first_files(forecasts, row_count).join(observed, list(self._DAY))
+        errors = matched.withColumn(
+            "error_mw", F.col("hindcast") - F.try_element_at("observed", "datetime_gmt")
         )
         return error_scores(known_errors(errors), ["model", *self._DAY])
 

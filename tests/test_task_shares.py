@@ -113,3 +113,17 @@ def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
     shuffles = re.findall("hashpartitioning.*gsp_id.*datetime_gmt.*", "".join(plans))
     assert shuffles and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
     support.assert_same_rows(result.toArrow(), support.run_sql(folder, sql_statements()[name]))
+
+
+def test_daily_errors_are_settled_and_matched_in_one_shuffle_a_side(session, tmp_path):
+    periods = range(30, 30 * (SHARE + 1), 30)
+    folder = support.write_tables(
+        tmp_path,
+        run_cells=[support.cell(no, "m", at(), end, 3.0 * no) for end in periods for no in (1, 2)],
+        region_readings=[support.reading(at(end), 1.0, no) for end in periods for no in (0, 1)],
+    )
+    with support.recorded_plans() as plans:
+        scores = JOBS["stream_regional_daily_error"](session, folder)
+    assert rows_of(scores, "n", "mbe") == [(5, 2), (47, 2), (48, 2)]
+    (scoring,) = [plan for plan in plans if "error_mw" in plan]
+    assert len(re.findall(r"\) Exchange\nInput.*(?:datetime_gmt|observed)", scoring)) == 2
