@@ -97,6 +97,7 @@ def test_live_readings_are_settled_in_shares(session, tmp_path):
     "name",
     [
         "region_summary",
+        "yearly_energy_change",
     ],
 )
 def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
