@@ -25,6 +25,7 @@ from sunledger.functions.times import (
 from sunledger.operators.joins import lookup, stack
 from sunledger.schemas import PERIOD_MINS, READING_MEASURES, REGION
 from sunledger.session import shuffle_partitions
+from sunledger.shares import in_shares
 
 USABLE_STATUSES = ("ok", "seeded")
 REGION_MONTH = ("year_month", *REGION)
@@ -51,8 +52,8 @@ def valid_readings(readings: DataFrame) -> DataFrame:
         "repeated": F.col("repeated") if was_settled else is_copy,
         "next_time": F.lead(time).over(in_month),
     }
-    by_month = readings.withColumn("year_month", year_month(time)).withColumns(added)
-    return by_month.filter(~F.col("next_time").eqNullSafe(time))
+    by_month = in_shares(readings.withColumn("year_month", year_month(time)), *REGION_MONTH)
+    return by_month.withColumns(added).filter(~F.col("next_time").eqNullSafe(time))
 
 
 def outline_months(readings: DataFrame, start: Moment) -> DataFrame:

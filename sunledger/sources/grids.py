@@ -18,6 +18,7 @@ from sunledger.files import Location
 from sunledger.operators.grid import REGION_MONTH
 from sunledger.operators.joins import lookup, stack
 from sunledger.schemas import GRID, READINGS, TEXT, TIME, layout
+from sunledger.workspace import save_partitioned
 
 CELLS = "grid.parquet"
 VALID_READINGS = "valid_readings.parquet"
@@ -74,7 +75,7 @@ class StoredGrid:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store cells or valid readings for the next build, and return them as stored."""
         path = (self._folder(self.next_build) / table).uri
-        rows.select(*_SCHEMAS[table].names).write.parquet(path, partitionBy="year_month")
+        save_partitioned(rows.select(*_SCHEMAS[table].names), path, "year_month")
         return self._scan(table, self.next_build)
 
     def write_states(self, states: DataFrame) -> None:

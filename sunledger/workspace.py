@@ -7,7 +7,7 @@ executor never loses an intermediate result.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +17,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from sunledger.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+_OPEN_FILES = 64
 
 # The folders of the open ``temporary_workspace`` blocks, innermost last.
 _temporary_folders: list[str] = []
@@ -64,6 +67,20 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_partitioned(rows: DataFrame, path: str, by: str) -> None:
+    """Write a new Parquet table with a folder for each of the few values of a column.
+
+    A task keeps a file open per value, where by default it would first sort all its rows. Spark has
+    no write option for that, so it is set on the session meanwhile, unless the session has chosen.
+    """
+    settings = rows.sparkSession.conf
+    with ExitStack() as afterwards:
+        if settings.get(OPEN_FILES_SETTING, None) is None:
+            settings.set(OPEN_FILES_SETTING, _OPEN_FILES)
+            afterwards.callback(settings.unset, OPEN_FILES_SETTING)
+        rows.write.parquet(path, partitionBy=by)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute a large frame once, as a scratch table that later passes can prune and filter."""
     return save_table(rows, fresh_folder(rows.sparkSession, "scratch"))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.catalogue import JOBS
-from sunledger.operators import cube, lineage, timing
+from sunledger.operators import cube, grid, lineage, timing
 from sunledger.schemas import CREATED, INPUT_TABLES, SERIES
 from sunledger.shares import SHARE_SETTING, in_shares
 from sunledger.sql_statements import sql_statements
 from sunledger.streaming import live_tables
+from sunledger.workspace import OPEN_FILES_SETTING
 from tests import support
 from tests.support import at, frame, plan_of, rows_of
 
@@ -130,3 +131,25 @@ def test_daily_errors_are_settled_and_matched_in_one_shuffle_a_side(session, tmp
     assert rows_of(scores, "n", "mbe") == [(5, 2), (47, 2), (48, 2)]
     (scoring,) = [plan for plan in plans if "error_mw" in plan]
     assert len(re.findall(r"\) Exchange\nInput.*(?:datetime_gmt|observed)", scoring)) == 2
+
+
+def test_the_readings_of_a_grid_are_sorted_in_shares(session):
+    valid = grid.valid_readings(revised_readings(session))
+    assert largest_task(valid) < SHARE
+    assert rows_of(valid, "generation_mw", "repeated") == [(2, False)] * 10 * SHARE
+
+
+def test_a_grid_is_written_with_a_file_open_per_month(spark, tmp_path, monkeypatch):
+    writer, open_files = type(spark.range(0).write), []
+    parquet = writer.parquet
+
+    def recording(self, path, **options):
+        if "partitionBy" in options:
+            open_files.append(int(spark.conf.get(OPEN_FILES_SETTING)))
+        parquet(self, path, **options)
+
+    monkeypatch.setattr(writer, "parquet", recording)
+    folder = support.write_tables(tmp_path, region_readings=[support.reading(at())])
+    assert JOBS["build_region_grid"](spark, folder).count() == 1
+    assert len(open_files) == 2 and min(open_files) >= 12
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
