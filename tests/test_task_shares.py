@@ -101,6 +101,7 @@ def test_live_readings_are_settled_in_shares(session, tmp_path):
         "yearly_energy_change",
         "regional_generation_report",
         "top_region_shares",
+        "region_monthly_profile",
     ],
 )
 def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
