@@ -102,6 +102,7 @@ def test_live_readings_are_settled_in_shares(session, tmp_path):
         "regional_generation_report",
         "top_region_shares",
         "region_monthly_profile",
+        "top_regions",
     ],
 )
 def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
