@@ -103,6 +103,7 @@ def test_live_readings_are_settled_in_shares(session, tmp_path):
         "top_region_shares",
         "region_monthly_profile",
         "top_regions",
+        "national_against_regions",
     ],
 )
 def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
