@@ -104,6 +104,7 @@ def test_live_readings_are_settled_in_shares(session, tmp_path):
         "region_monthly_profile",
         "top_regions",
         "national_against_regions",
+        "impute_missing_generation",
     ],
 )
 def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
