@@ -106,6 +106,7 @@ def test_live_readings_are_settled_in_shares(session, tmp_path):
         "national_against_regions",
         "impute_missing_generation",
         "reading_calendar_features",
+        "describe_generation",
     ],
 )
 def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
