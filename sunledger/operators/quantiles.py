@@ -8,6 +8,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.joins import lookup
+from sunledger.shares import in_shares, share_rows
+from sunledger.workspace import pin_measured
+
+_ACCURACY = 2000
+# Pieces reach tasks by their hash, so tasks come out even only if each gets several.
+_PIECES_PER_SHARE = 8
+
+
+def quantile_brackets(
+    rows: DataFrame, keys: Sequence[str], levels: Mapping[str, float], accuracy: int = _ACCURACY
+) -> DataFrame:
+    """Per group, every other column as an array of a low and a high edge for each of ``levels``.
+
+    The edges come from a sketch, and lie further apart than its guaranteed rank error of
+    1 / ``accuracy``. A task that sketches many groups sorts all its rows first, so it is given a
+    bounded share of them instead of a whole input split. ``rows`` is read twice.
+    """
+    margin = 3 / accuracy
+    probes = [
+        probe
+        for level in levels.values()
+        for probe in (max(level - margin, 0.0), min(level + margin, 1.0))
+    ]
+    measures = [name for name in rows.columns if name not in keys]
+    sketches = [F.percentile_approx(name, probes, accuracy).alias(name) for name in measures]
+    return _groups_in_shares(rows, keys).groupBy(*keys).agg(*sketches)
+
+
+def _groups_in_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep a small group together, so that it needs one sketch, and cut a large one into pieces."""
+    sizes = pin_measured(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
+    row_count = sizes.agg(F.sum("_size")).first()[0] or 0
+    pieces = F.col("_size") * _PIECES_PER_SHARE / share_rows(rows.sparkSession)
+    cut = lookup(rows, sizes, keys).withColumn("_piece", F.floor(F.rand(0) * pieces))
+    return in_shares(cut.drop("_size"), *keys, "_piece", row_count=row_count).drop("_piece")
 
 
 def exact_quantiles(
@@ -15,25 +50,23 @@ def exact_quantiles(
     keys: Sequence[str],
     column: str,
     levels: Mapping[str, float],
-    accuracy: int = 2000,
+    accuracy: int = _ACCURACY,
+    *,
+    sketched: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, a column for each of ``levels``: the value interpolated at level * (n - 1).
 
-    A sketch first brackets each quantile, more widely than its guaranteed rank error of
-    1 / ``accuracy``. A second pass keeps the distinct values inside the brackets and shrinks
+    ``quantile_brackets`` first brackets each quantile, unless its result is given as
+    ``sketched``. A further pass keeps the distinct values inside the brackets and shrinks
     everything between them to a count and two extremes. ``accuracy`` therefore sets how little
     is sorted, not how exact the answer is. Groups without a value give no row.
     """
     value = F.col(column)
     present = rows.filter(value.isNotNull()).select(*keys, column)
-    margin = 3 / accuracy
-    probes = [
-        probe
-        for level in levels.values()
-        for probe in (max(level - margin, 0.0), min(level + margin, 1.0))
-    ]
-    edges = present.groupBy(*keys).agg(F.percentile_approx(value, probes, accuracy).alias("edges"))
-    brackets = [(F.col("edges")[i], F.col("edges")[i + 1]) for i in range(0, len(probes), 2)]
+    if sketched is None:
+        sketched = quantile_brackets(present, keys, levels, accuracy)
+    edges = sketched.select(*keys, value.alias("edges"))
+    brackets = [(F.col("edges")[2 * i], F.col("edges")[2 * i + 1]) for i in range(len(levels))]
     inside = reduce(operator.or_, [value.between(low, high) for low, high in brackets])
     passed = reduce(operator.add, [(value > high).cast("int") for _, high in brackets])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.numbers import capacity_utilisation, for_ranking, percent_of
 from sunledger.functions.times import add_minutes, date_of
 from sunledger.operators.joins import side_by_side
-from sunledger.operators.quantiles import exact_quantiles
+from sunledger.operators.quantiles import exact_quantiles, quantile_brackets
 from sunledger.schemas import PERIOD_HOURS, PERIOD_MINS
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -36,10 +36,14 @@ def calendar_features(rows: DataFrame, time: str = "datetime_gmt") -> DataFrame:
 def describe_series(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of generation and utilisation.
 
-    ``readings`` is read three times.
+    ``readings`` is read four times. Both measures are sketched in one shuffle.
     """
-    measures = ["generation_mw", capacity_utilisation().alias("capacity_utilisation")]
-    values = readings.unpivot(list(keys), measures, "measure_name", "value")
+    utilisation = capacity_utilisation().alias("capacity_utilisation")
+    measures = readings.select(*keys, "generation_mw", utilisation)
+    values, brackets = (
+        wide.unpivot(list(keys), None, "measure_name", "value")
+        for wide in (measures, quantile_brackets(measures, keys, QUARTILES))
+    )
     group = [*keys, "measure_name"]
     moments = values.groupBy(*group).agg(
         F.count("value").alias("n"),
@@ -48,9 +52,10 @@ def describe_series(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    return side_by_side(
-        moments, exact_quantiles(values, group, "value", QUARTILES), keys=group
-    ).select(*group, "n", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    quartiles = exact_quantiles(values, group, "value", QUARTILES, sketched=brackets)
+    return side_by_side(moments, quartiles, keys=group).select(
+        *group, "n", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
+    )
 
 
 def coverage() -> list[Column]:

@@ -28,8 +28,13 @@ def in_shares(rows: DataFrame, *by: str, row_count: int | None = None) -> DataFr
     return rows.repartition(tasks, *by) if tasks > 1 else rows.repartition(*by)
 
 
+def share_rows(spark: SparkSession) -> int:
+    """How many rows the session would have one task group or sort."""
+    return int(spark.conf.get(SHARE_SETTING, str(_DEFAULT_SHARE)))
+
+
 def _tasks_for(spark: SparkSession, row_count: int) -> int:
-    shares = row_count / int(spark.conf.get(SHARE_SETTING, str(_DEFAULT_SHARE)))
+    shares = row_count / share_rows(spark)
     if shares <= 1:
         return 1
     cores = spark.sparkContext.defaultParallelism

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from sunledger.catalogue import JOBS
-from sunledger.operators import cube, grid, lineage, timing
+from sunledger.operators import cube, grid, lineage, series_profile, timing
 from sunledger.schemas import CREATED, INPUT_TABLES, SERIES
 from sunledger.shares import SHARE_SETTING, in_shares
 from sunledger.sql_statements import sql_statements
@@ -125,6 +126,31 @@ def test_jobs_settle_revisions_in_shares(session, tmp_path, name):
     support.assert_same_rows(result.toArrow(), support.run_sql(folder, sql_statements()[name]))
 
 
+@pytest.mark.parametrize("sizes", [[9] * 2 * SHARE, [20 * SHARE + 1]], ids=["many", "one long"])
+def test_quartiles_are_sketched_in_shares(session, monkeypatch, sizes):
+    rows = [
+        support.reading(at(30 * period), float(period), region, capacity=50.0)
+        for region, size in enumerate(sizes)
+        for period in range(size)
+    ]
+    one_split = table(session, "region_readings", rows).coalesce(1)
+    aggregate, sketched = GroupedData.agg, []
+
+    def recording(groups, *figures):
+        if "percentile_approx" in str(figures):
+            sketched.append(groups._df)
+        return aggregate(groups, *figures)
+
+    monkeypatch.setattr(GroupedData, "agg", recording)
+    described = series_profile.describe_series(one_split, ["gsp_id"])
+    assert [largest_task(rows) < 3 * SHARE for rows in sketched] == [True]
+    assert rows_of(described, "gsp_id", "measure_name", "n", "q25", "q50", "q75") == [
+        (region, measure, size, *[factor * (size - 1) * level for level in (0.25, 0.5, 0.75)])
+        for region, size in enumerate(sizes)
+        for measure, factor in [("capacity_utilisation", 2), ("generation_mw", 1)]
+    ]
+
+
 def test_daily_errors_are_settled_and_matched_in_one_shuffle_a_side(session, tmp_path):
     periods = range(30, 30 * (SHARE + 1), 30)
     folder = support.write_tables(
